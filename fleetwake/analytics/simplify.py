@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import fixes
 from fleetwake.functions.geo import METRES_PER_DEGREE
+from fleetwake.functions.values import clamp
 from fleetwake.operators.sequences import along_time, row_number
 from fleetwake.schema import JOURNEY
 from fleetwake.workspace import broadcast_if_small, materialize
@@ -102,8 +103,7 @@ def _offset_m() -> Column:
         return METRES_PER_DEGREE * east, METRES_PER_DEGREE * (F.col(name)["lat"] - F.col("first.lat"))
 
     (x, y), (end_x, end_y) = from_first("fix"), from_first("last")
-    along = F.try_divide(x * end_x + y * end_y, end_x * end_x + end_y * end_y)
-    along = F.least(F.greatest(along, F.lit(0.0)), F.lit(1.0))
+    along = clamp(F.try_divide(x * end_x + y * end_y, end_x * end_x + end_y * end_y), 0.0, 1.0)
     return F.hypot(x - along * end_x, y - along * end_y)
 
 

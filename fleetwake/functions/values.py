@@ -32,6 +32,17 @@ def holds(condition: ColumnLike) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def clamp(value: Column, low: float, high: float) -> Column:
+    """The value, brought within the limits; ``low`` for null."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
+def nulls_last(name: str, value: Column | None = None) -> list[Column]:
+    """Struct fields that order by the column ``name``, or by ``value`` under that name, with nulls last."""
+    value = F.col(name) if value is None else value
+    return [value.isNull().alias(f"no_{name}"), value.alias(name)]
+
+
 def floor_div(value: Column, divisor: int) -> Column:
     """Exact integer division that goes down, also for negative values."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))

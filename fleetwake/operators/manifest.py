@@ -15,7 +15,7 @@ from fleetwake.files import Folder
 from fleetwake.functions.names import trim_slashes
 from fleetwake.functions.times import HOUR_S, format_date, parse_date, utc_instant
 from fleetwake.functions.values import holds
-from fleetwake.operators.requests import BadRequest, Day, Feed, parse_day, requested_feeds, require_places
+from fleetwake.operators.requests import BadRequest, Day, Feed, parse_day, requested_feeds
 from fleetwake.operators.runs import find_runs
 from fleetwake.workspace import listing_frame
 
@@ -30,20 +30,21 @@ def hourly_manifest(
     spark: SparkSession,
     day: Day,
     storage_url: str,
-    target_dir: str,
+    target_dir: str | None = None,
     feeds: Sequence[Feed] = (Feed(),),
     last_day: Day | None = None,
 ) -> DataFrame:
     """The manifest of one run: 24 rows per feed for ``day``, or for each date up to ``last_day``.
 
-    Refuses anything but real dates, and a target folder that does not exist.
+    Refuses anything but real dates, and a target folder that does not exist. Without a target,
+    ``local_path`` is null.
     """
-    require_places(storage_url, target_dir)
     first, last = parse_day(day), parse_day(day if last_day is None else last_day)
     if last < first:
         raise BadRequest("bad_date", f"{last} is before {first}")
-    Folder(spark, target_dir).require()
-    places = {"storage_url": F.lit(str(storage_url)), "target_dir": F.lit(str(target_dir))}
+    if target_dir is not None:
+        Folder(spark, target_dir).require()
+    places = {"storage_url": F.lit(storage_url), "target_dir": F.lit(target_dir and str(target_dir)).cast("string")}
     return multi_feed_manifest(feeds_frame(spark, feeds).withColumns(places), F.lit(first), F.lit(last))
 
 

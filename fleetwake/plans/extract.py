@@ -64,7 +64,7 @@ def backfill(
 
 def extract_dumps(dumps: DumpSelection, outputs: OutputFolder, spec: ExtractSpec = STANDARD_EXTRACT) -> ExtractReport:
     """Extract those of the selected dumps that ``outputs`` lacks."""
-    available = {dump.csv_name: dump for dump in dumps.available(outputs.folder.uri)}
+    available = {dump.csv_name: dump for dump in dumps.available()}
     pending = outputs.unseen(available, spec.describe())
     log.info("%d of %d dumps are available, %d of them new", len(available), dumps.hours_expected(), len(pending))
     for batch in dumps.in_batches([available[name] for name in pending]):

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import millis_to_date, millis_to_timestamp, time_slot
-from fleetwake.functions.values import holds
+from fleetwake.functions.values import holds, nulls_last
 from fleetwake.operators.requests import Day, parse_day
 from fleetwake.operators.transforms import has_values
 from fleetwake.schema import VEHICLE
@@ -21,8 +21,7 @@ def dedupe_events(raw: DataFrame, out_dir: str) -> DataFrame:
     """
     identified = has_values(raw, [*VEHICLE, "event_type", "tst"])
     events = raw.filter(identified).groupBy(*VEHICLE, "event_type", millis_to_timestamp("tst").alias("tst"))
-    received_at = millis_to_timestamp("received_at")
-    delivery = [*_nulls_last(received_at, "received_at"), *_nulls_last(F.col("uuid"), "uuid")]
+    delivery = [*nulls_last("received_at", millis_to_timestamp("received_at")), *nulls_last("uuid")]
 
     first_row = F.min(F.struct(*delivery, F.struct(*raw.columns).alias("row")))
     write_table(events.agg(first_row.alias("first")).select("first.row.*"), f"{out_dir}/events")
@@ -66,7 +65,3 @@ def thin_old_positions(raw: DataFrame, before: Day, path: str, every_s: int = 60
             F.count_if(F.col("after") & is_position).alias("vp_after"),
         )
     )
-
-
-def _nulls_last(value: Column, name: str) -> list[Column]:
-    return [value.isNull().alias(f"no_{name}"), value.alias(name)]

@@ -43,7 +43,7 @@ class EventWarehouse(BatchFolder):
 
     def load(self, dumps: DumpSelection) -> int:
         """Take in the dumps not loaded before, and return their number. Both tables grow in one commit."""
-        available = {dump.csv_name: dump for dump in dumps.available(self.folder.uri)}
+        available = {dump.csv_name: dump for dump in dumps.available()}
         pending = self.unseen(available)
         for batch in dumps.in_batches([available[name] for name in pending]):
             with cached(judge_lines(dumps.store.lines(batch))) as judged, self.batch(d.csv_name for d in batch) as path:

@@ -77,7 +77,7 @@ def verify_mirror(dumps: DumpSelection, mirror: Mirror, repair: bool = False) ->
 
     The result describes the state before any repair. Hours that the store lacks are left alone.
     """
-    available = {dump.csv_name: dump for dump in dumps.available(mirror.url)}
+    available = {dump.csv_name: dump for dump in dumps.available()}
     copies = mirror.copies(available)
     comparison = compare_lines(
         listing_frame(dumps.spark, csv_name=[copy.csv_name for copy in copies]),
@@ -110,6 +110,6 @@ def mirror_then_extract(
     copied = update_mirror(dumps, mirror).copied
     local = dumps.read_from(mirror)
     extract_dumps(local, outputs, spec)
-    sources = output_sources(mirror.lines(local.available(mirror.url)), copied, spec)
+    sources = output_sources(mirror.lines(local.available()), copied, spec)
     written = outputs.read(spec.schema).groupBy(OUTFILE).agg(F.count("*").alias("row_count"))
     return written.join(sources, OUTFILE, "left").fillna(0)

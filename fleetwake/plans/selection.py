@@ -17,6 +17,7 @@ from fleetwake.operators.requests import (
     pair_feeds,
     parse_day,
 )
+from fleetwake.schema import ColumnChoice
 from fleetwake.sources.stores import Store, open_store
 from fleetwake.workspace import collect_listing
 
@@ -54,16 +55,20 @@ class DumpSelection:
         elsewhere.store = store
         return elsewhere
 
-    def manifest(self, target_dir: str) -> DataFrame:
+    def manifest(self, target_dir: str | None = None) -> DataFrame:
         """A row for every hour, with ``remote_file_exists``."""
         hours = hourly_manifest(self.spark, self.first_day, self.store.url, target_dir, self.feeds, self.last_day)
         return self.store.locate(hours)
 
-    def available(self, target_dir: str) -> list[Row]:
+    def available(self) -> list[Row]:
         """The manifest rows of the dumps that exist, oldest first."""
-        found = collect_listing(self.manifest(target_dir).filter("remote_file_exists"))
+        found = collect_listing(self.manifest().filter("remote_file_exists"))
         return sorted(found, key=lambda dump: (dump.date_hour_str, dump.csv_name))
 
+    def rows(self, columns: ColumnChoice = None) -> DataFrame:
+        """Chosen typed columns of all dumps that exist, with each row's ``csv_name``."""
+        return self.store.rows(self.available(), columns)
+
     def in_batches(self, dumps: list[Row]) -> Iterator[list[Row]]:
         for start in range(0, len(dumps), self.dumps_per_batch):
             yield dumps[start : start + self.dumps_per_batch]

@@ -30,17 +30,18 @@ class MessageArchive:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self._folder = Folder(spark, path).require()
         self._messages = KeyedTable(spark, self._folder.path("messages"), ["uuid"])
+        self._messages.create(raw_schema().add("action", "string"))
         self._set_aside = BatchFolder(spark, self._folder.create("set_aside"))
 
     def seed(self, raw: DataFrame) -> None:
         """Start from existing events, unless the archive has been started already."""
         self._put_aside(raw.withColumn("csv_name", F.lit(_SEED)), [_SEED])
-        if not self._messages.exists():
+        if self._messages.is_unwritten():
             self._messages.upsert(latest_deliveries(raw).withColumn("action", F.lit(UNCHANGED)))
 
     def merge(self, dumps: DumpSelection) -> None:
         """Merge dumps one file date at a time. The order of dates is immaterial, as is merging one twice."""
-        for _, of_date in groupby(dumps.available(self._folder.uri), key=lambda dump: dump.file_date):
+        for _, of_date in groupby(dumps.available(), key=lambda dump: dump.file_date):
             of_date = list(of_date)
             with cached(dumps.store.rows(of_date)) as rows:
                 self._put_aside(rows, [dump.csv_name for dump in of_date])
@@ -55,8 +56,6 @@ class MessageArchive:
 
     def _winners(self, deliveries: DataFrame) -> DataFrame:
         """The deliveries that beat what the table holds. Only the table's ranking columns are read."""
-        if not self._messages.exists():
-            return deliveries.withColumn("action", F.lit(INSERTED))
         held = self.messages().select("uuid", "action", _precedence(F.col("action") == UNCHANGED).alias("held"))
         return (
             deliveries.join(held, "uuid", "left")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwake.files import Folder, WorkFolder, literal_path
-from fleetwake.sinks.batches import CommitLog, Note
+from fleetwake.sinks.batches import CommitLog
 
 _DATA = "data"
 _VERSION, _LIVE = "_version", "_live"
@@ -28,24 +28,27 @@ class KeyedTable:
         self._keys = list(keys)
         self._max_changes = max_changes
         self._log = CommitLog(self._folder)
-        self._state = self._log.last()
+        # "layers" names the folder of the full copy, and then those of the changes since.
+        self._state = self._log.last() or {"schema": None, "layers": [], "batch_id": -1}
 
-    def exists(self) -> bool:
-        return self._state is not None
+    def create(self, schema: T.StructType | str) -> None:
+        """Start an empty table, unless there is a table already."""
+        if self._state["schema"] is None:
+            self._commit(schema=(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema).jsonValue())
+
+    def is_unwritten(self) -> bool:
+        return not self._state["layers"]
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is already in the table. Spark repeats the last batch after a crash."""
-        return self.exists() and self._state["batch_id"] is not None and self._state["batch_id"] >= batch_id
+        return self._state["batch_id"] >= batch_id
 
     def read(self) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"no table at {self._folder.uri}")
-        schema = T.StructType.fromJson(self._state["schema"])
-        full = self._scan([self._state["full"]], schema)
-        if not self._state["changes"]:
-            return full
-        marks = [T.StructField(_VERSION, T.IntegerType()), T.StructField(_LIVE, T.BooleanType())]
-        changes = self._scan(self._state["changes"], T.StructType(schema.fields + marks))
+        schema, layers = self._schema(), self._state["layers"]
+        full = self._scan(layers[:1], schema)
+        if len(layers) < 2:
+            return full if layers else full.limit(0)
+        changes = self._scan(layers[1:], self._schema().add(_VERSION, "integer").add(_LIVE, "boolean"))
         newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION), F.desc(_LIVE))
         newest = changes.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1").filter(_LIVE)
         untouched = full.join(changes.select(*self._keys), self._keys, "left_anti")
@@ -54,30 +57,34 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Take out the keys of ``withdrawn``, then insert or replace ``rows``, in one step."""
         if batch_id is not None and self.has_batch(batch_id):
-            # Spark commits a batch's state only once the batch has been read to its end.
+            # Spark commits a stream's state only once the batch has been read to its end.
             rows.write.format("noop").mode("append").save()
             return
-        if not self.exists():
-            self._commit({"schema": rows.schema.jsonValue(), "full": self._write(rows), "changes": []}, batch_id)
-            return
-        changes = rows.withColumn(_LIVE, F.lit(True))
-        if withdrawn is not None:
-            gone = withdrawn.select(*self._keys, F.lit(False).alias(_LIVE))
-            changes = changes.unionByName(gone, allowMissingColumns=True)
-        written = self._write(changes.withColumn(_VERSION, F.lit(self._log.length)))
-        self._commit(self._state | {"changes": [*self._state["changes"], written]}, batch_id)
-        if len(self._state["changes"]) >= self._max_changes:
+        layer = rows.to(self._schema())
+        if not self.is_unwritten():
+            layer = layer.withColumn(_LIVE, F.lit(True))
+            if withdrawn is not None:
+                gone = withdrawn.select(*self._keys, F.lit(False).alias(_LIVE))
+                layer = layer.unionByName(gone, allowMissingColumns=True)
+            layer = layer.withColumn(_VERSION, F.lit(self._log.length))
+        progress = {} if batch_id is None else {"batch_id": batch_id}
+        self._commit(layers=[*self._state["layers"], self._write(layer)], **progress)
+        if len(self._state["layers"]) > self._max_changes:
             self.fold()
 
     def fold(self) -> None:
         """Write the current rows as a new full copy."""
-        self._commit(self._state | {"full": self._write(self.read()), "changes": []}, self._state["batch_id"])
+        self._commit(layers=[self._write(self.read())])
 
     def superseded(self) -> list[str]:
         """Data folders that the current state does not use. Their owner may clear them out between runs."""
-        in_use = {self._state["full"], *self._state["changes"]} if self.exists() else set()
         names = (f"{_DATA}/{name}" for name in self._folder.names(_DATA))
-        return [self._folder.path(name) for name in names if name not in in_use]
+        return [self._folder.path(name) for name in names if name not in self._state["layers"]]
+
+    def _schema(self) -> T.StructType:
+        if self._state["schema"] is None:
+            raise FileNotFoundError(f"no table at {self._folder.uri}")
+        return T.StructType.fromJson(self._state["schema"]).toNullable()
 
     def _scan(self, names: Sequence[str], schema: T.StructType) -> DataFrame:
         return self._folder.spark.read.schema(schema).parquet(*(literal_path(self._folder.path(n)) for n in names))
@@ -87,7 +94,6 @@ class KeyedTable:
         rows.write.mode("append").parquet(place.uri)
         return place.name
 
-    def _commit(self, state: Note, batch_id: int | None) -> None:
-        state = state | {"batch_id": batch_id}
-        self._log.append(state)
-        self._state = state
+    def _commit(self, **changed) -> None:
+        self._log.append(self._state | changed)
+        self._state |= changed

@@ -30,8 +30,6 @@ _CSV_OPTIONS = {
     "maxColumns": "200000",
 }
 
-_HOUR_LABEL_LENGTH = len("yyyy-MM-dd-HH")
-
 
 class DumpFile(NamedTuple):
     """Where one hour of one feed lies. ``path`` ends in ``yyyy-MM-dd-HH.csv``, perhaps plus ``.gz``."""
@@ -86,10 +84,11 @@ def typed_fields(columns: ColumnChoice = None) -> list[Column]:
     return [parse_field(name, kind).alias(name) for name, kind in column_types(columns).items()]
 
 
-def hour_of_file() -> Column:
-    """The ``yyyy-MM-dd-HH`` before the last ``.csv`` in the path that a row was read from."""
+def csv_name_of_file(result_prefix: str) -> Column:
+    """A row's ``csv_name``, from the hour that stands before the last ``.csv`` in its file's path."""
     up_to_the_hour = F.substring_index(F.substring_index("_metadata.file_path", ".csv", -2), ".csv", 1)
-    return F.right(up_to_the_hour, F.lit(_HOUR_LABEL_LENGTH))
+    hour = F.right(up_to_the_hour, F.lit(len("yyyy-MM-dd-HH")))
+    return F.concat(F.lit(f"{result_prefix}_"), hour, F.lit(".csv")).alias("csv_name")
 
 
 def _scan_fields(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -101,9 +100,5 @@ def _scan_by_feed(files: Iterable[DumpFile], scan: Callable[[list[str], Column],
     paths_by_prefix = defaultdict(list)
     for csv_name, path in files:
         paths_by_prefix[csv_name.rpartition("_")[0]].append(literal_path(path))
-    hour = hour_of_file()
-    scans = [
-        scan(paths, F.concat(F.lit(f"{prefix}_"), hour, F.lit(".csv")).alias("csv_name"))
-        for prefix, paths in paths_by_prefix.items()
-    ]
+    scans = [scan(paths, csv_name_of_file(prefix)) for prefix, paths in paths_by_prefix.items()]
     return reduce(DataFrame.union, scans) if scans else scan([], F.lit("").alias("csv_name"))
