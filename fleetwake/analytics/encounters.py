@@ -11,6 +11,7 @@ from fleetwake.analytics.basics import is_type, timed_rows, vehicle_id, visits
 from fleetwake.functions.geo import cube_of, cubes_near, distance_m, is_located
 from fleetwake.functions.times import add_seconds, seconds_between, slot_start, time_slot
 from fleetwake.schema import JOURNEY, LINE
+from fleetwake.workspace import materialize
 
 
 def transfer_waits(events: DataFrame, min_wait_s: int = 60, max_wait_s: int = 1800) -> DataFrame:
@@ -71,6 +72,7 @@ def vehicle_bunching(events: DataFrame, within_m: float = 300, slot_s: int = 30)
         .agg(F.min(F.struct("tst", "lat", "long")).dropFields("tst").alias("place"))
         .withColumns({"vehicle": vehicle_id(), "cube": cube_of("place", 0.999 * within_m / math.sqrt(3))})
     )
+    positions = materialize(positions, "slot-positions")
     cubes = positions.groupBy(*scene, "cube").agg((F.min("vehicle") < F.max("vehicle")).alias("shared"))
     marked = positions.join(cubes, [*scene, "cube"])
 

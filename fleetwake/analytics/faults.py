@@ -49,19 +49,20 @@ def frozen_positions(events: DataFrame, at_least_s: float = 30, moving_above: fl
         .groupBy("tst", *JOURNEY)
         .agg(fix_of_instant().dropFields("tst").alias("place"), F.max(finite("spd")).alias("spd"))
     )
+    place, before, after = F.col("place"), F.col("before"), F.col("after")
     # A message without a position belongs to a spell if the fixes on both sides of it agree.
-    enclosing = F.when(F.col("before") == F.col("after"), F.col("before"))
-    placed = (
-        along_time(instants, JOURNEY, before=previous("place"), after=following("place"))
-        .withColumn("spot", F.coalesce("place", enclosing))
-        .filter(F.col("spot").isNotNull())
-    )
-    is_fix = F.col("place").isNotNull().cast("int")
+    in_spell = F.when(place.isNull(), before == after).otherwise((place == before) | (place == after))
+    stuck = along_time(instants, JOURNEY, before=previous("place"), after=following("place")).filter(in_spell)
+    measures = {
+        "fixes": (F.sum, place.isNotNull().cast("int")),
+        "lat": (F.max, place["lat"]),
+        "long": (F.max, place["long"]),
+        "max_spd": (F.max, "spd"),
+    }
     return (
-        find_runs(placed, JOURNEY, same=["spot"], fixes=(F.sum, is_fix), max_spd=(F.max, "spd"))
+        find_runs(stuck, JOURNEY, starts=place.isNotNull() & ~place.eqNullSafe(before), **measures)
         .filter((seconds_between("began", "ended") >= at_least_s) & (F.col("max_spd") > moving_above))
         .withColumnsRenamed({"began": "frozen_from", "ended": "frozen_to"})
-        .select(*JOURNEY, "frozen_from", "frozen_to", "fixes", "spot.lat", "spot.long", "max_spd")
     )
 
 

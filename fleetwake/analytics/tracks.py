@@ -48,18 +48,15 @@ def standstill_episodes(
             F.bool_or(F.col("stop").isNotNull() | holds("drst")).alias("at_stop"),
         )
     )
-    is_reading = F.col("still").isNotNull()
-    reading = F.when(is_reading, F.struct("tst", "still"))
-    # Other messages count towards an episode when they fall between two of its readings.
-    enclosed = F.col("before.still") & F.col("after.still") & (seconds_between("before.tst", "after.tst") <= max_gap_s)
-    relevant = (
-        along_time(instants, JOURNEY, before=previous(reading), after=following(reading))
-        .filter(is_reading | enclosed)
-        .fillna(True, "still")
+    reading = F.when(F.col("still").isNotNull(), F.struct("tst", "still"))
+    # A reading goes on from the one before it; any other message, if the readings on both sides of it do.
+    onward = F.coalesce(reading, "after")
+    goes_on = holds(F.col("before.still") & onward["still"] & (seconds_between("before.tst", onward["tst"]) <= max_gap_s))
+    standing = along_time(instants, JOURNEY, before=previous(reading), after=following(reading)).filter(
+        F.col("still") | goes_on
     )
     return (
-        find_runs(relevant, JOURNEY, same=["still"], max_gap_s=max_gap_s, at_stop=(F.max, "at_stop"))
-        .filter("still")
+        find_runs(standing, JOURNEY, starts=~goes_on, at_stop=(F.max, "at_stop"))
         .select(*JOURNEY, "began", "ended", seconds_between("began", "ended").alias("duration_s"), "at_stop")
         .filter(F.col("duration_s") >= at_least_s)
     )

@@ -7,18 +7,13 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.values import ColumnLike
 
-# A cast alone accepts too much ("1d", "0x1p3", "infinity", "yes"), so the text is checked first. The
-# check also spares the exception that each failed cast would cost. These are SQL text because a
-# projection of 44 of them is built far faster that way than call by call.
-_INTEGER = "'^[+-]?[0-9]++\\\\z'"
-_DECIMAL = "'^(?:[+-]?(?:[0-9]++[.]?[0-9]*+|[.][0-9]++)(?:[eE][+-]?[0-9]++)?|NaN|-?Inf)\\\\z'"
+# A cast alone accepts too much ("1d", "0x1p3", "infinity", "yes"), so the characters are checked first.
+# These are SQL text because a projection of 44 of them is built far faster that way than call by call.
 _CONVERSIONS = {
     "string": "{0}",
-    "int": f"CASE WHEN {{0}} RLIKE {_INTEGER} THEN try_cast({{0}} AS INT) END",
-    "bigint": f"CASE WHEN {{0}} RLIKE {_INTEGER} THEN try_cast({{0}} AS BIGINT) END",
-    "double": f"CASE WHEN {{0}} RLIKE {_DECIMAL} THEN try_cast({{0}} AS DOUBLE) END",
-    "boolean": "CASE WHEN lower({0}) IN ('true', 't', '1') THEN true"
-    " WHEN lower({0}) IN ('false', 'f', '0') THEN false END",
+    "int": "CASE WHEN {0} NOT RLIKE '[^-+0-9]' THEN try_cast({0} AS INT) END",
+    "double": "CASE WHEN {0} NOT RLIKE '[^-+0-9.eE]' OR {0} IN ('NaN', 'Inf', '-Inf') THEN try_cast({0} AS DOUBLE) END",
+    "boolean": "CASE WHEN lower({0}) IN ('true', 't', '1', 'false', 'f', '0') THEN try_cast({0} AS BOOLEAN) END",
 }
 
 _QUOTED_FIELD = r'(^|,) *+"[^"]*+(?:""[^"]*+)*+"'

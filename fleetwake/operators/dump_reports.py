@@ -15,7 +15,7 @@ from fleetwake.functions.times import millis_to_date
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
 from fleetwake.operators.transforms import has_values, is_one_of, readable_times
 from fleetwake.schema import RAW_COLUMNS
-from fleetwake.sources.dumps import parse_lines, split_lines
+from fleetwake.sources.dumps import parse_lines
 from fleetwake.workspace import broadcast_if_small
 
 
@@ -98,7 +98,7 @@ def parse_problems(lines: DataFrame) -> DataFrame:
     taken apart afterwards, instead of making 44 rows of every line.
     """
     states = ("absent", "empty", "unparsable", "parsed")
-    fields = split_lines(lines.select("line_text")).withColumn("_fields", field_count("line_text"))
+    fields = parse_lines(lines, dict.fromkeys(RAW_COLUMNS, "string")).withColumn("_fields", field_count("line_text"))
     # Per field: null if it has no text, empty if its text parses, and else the text that does not.
     residues = [
         F.when(parse_field(name, kind).isNull(), F.col(name)).otherwise("") for name, kind in RAW_COLUMNS.items()

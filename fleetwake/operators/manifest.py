@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from fleetwake.files import Folder
 from fleetwake.functions.names import trim_slashes
-from fleetwake.functions.times import HOUR_S, format_date, parse_date, utc_instant
-from fleetwake.functions.values import holds
+from fleetwake.functions.times import format_date, parse_date
 from fleetwake.operators.requests import BadRequest, Day, Feed, parse_day, requested_feeds
 from fleetwake.operators.runs import find_runs
+from fleetwake.operators.sequences import ordered_scan, previous
 from fleetwake.workspace import listing_frame
 
 ADDRESS_COLUMNS = ("date_hour_str", "csv_name", "local_path", "full_url")
@@ -127,19 +127,18 @@ def availability_report(manifest: DataFrame) -> DataFrame:
 
 def outages(manifest: DataFrame) -> DataFrame:
     """Each feed's stretches of hours without a dump, and how many of them survive in the mirror."""
-    missing = manifest.filter(~F.col("remote_file_exists"))
-    return find_runs(
-        missing.withColumn("hour_start", utc_instant("file_date", F.col("hour") * HOUR_S)),
-        ["result_prefix"],
-        "hour_start",
-        max_gap_s=HOUR_S,
-        first_hour=(F.min, "date_hour_str"),
-        last_hour=(F.max, "date_hour_str"),
+    feed = ["result_prefix"]
+    hours = ordered_scan(manifest, feed, ["date_hour_str"], "file_date", had_dump=previous("remote_file_exists"))
+    runs = find_runs(
+        hours.filter(~F.col("remote_file_exists")),
+        feed,
+        starts=F.coalesce("had_dump", F.lit(True)),
+        time="date_hour_str",
         hours=(F.sum, F.lit(1)),
         hours_mirrored=(F.sum, F.col("local_file_exists").cast("int")),
-    ).select(
-        "result_prefix", "first_hour", "last_hour", F.col("hours").cast("int"), F.col("hours_mirrored").cast("int")
     )
+    counts = {name: F.col(name).cast("int") for name in ("hours", "hours_mirrored")}
+    return runs.withColumnsRenamed({"began": "first_hour", "ended": "last_hour"}).withColumns(counts)
 
 
 def _with_addresses(hours: DataFrame) -> DataFrame:
@@ -157,5 +156,5 @@ def _with_addresses(hours: DataFrame) -> DataFrame:
 
 
 def _flag(manifest: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
-    found = listing.select(key, F.lit(True).alias(flag)).distinct()
-    return manifest.join(found, key, "left").select(*manifest.columns, holds(flag).alias(flag))
+    """An existence join, which cannot repeat a manifest row however often the listing names it."""
+    return manifest.withColumn(flag, F.col(key).isin(listing.select(key)))

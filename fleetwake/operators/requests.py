@@ -27,6 +27,10 @@ class Feed(NamedTuple):
     blob_prefix: str = DEFAULT_BLOB_PREFIX
     result_prefix: str = DEFAULT_RESULT_PREFIX
 
+    @property
+    def folder(self) -> str:
+        return self.blob_prefix.removesuffix("/").removeprefix("/")
+
 
 class BadRequest(ValueError):
     """Arguments that no run accepts. ``verdict`` is the reason that :func:`check_requests` gives."""

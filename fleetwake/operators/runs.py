@@ -4,70 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.times import HOUR_S, seconds_between, time_slot
-from fleetwake.functions.values import ColumnLike, as_column
+from fleetwake.functions.values import ColumnLike
 from fleetwake.operators.sequences import CHUNK
 
 Measure = tuple[Callable[[ColumnLike], Column], ColumnLike]
 
 
-def find_runs(
-    df: DataFrame,
-    keys: Sequence[str],
-    time: str = "tst",
-    same: Sequence[str] = (),
-    max_gap_s: float | None = None,
-    **measures: Measure,
-) -> DataFrame:
-    """One row per maximal run of rows with equal ``same`` values, at most ``max_gap_s`` apart.
+def find_runs(df: DataFrame, keys: Sequence[str], starts: Column, time: str = "tst", **measures: Measure) -> DataFrame:
+    """One row per run, which lasts from a row where ``starts`` holds until just before the next such row.
 
-    ``df`` has one row per key and instant. The result has the keys, the ``same`` columns, ``began``,
-    ``ended`` and the measures. A measure pairs ``F.sum``, ``F.min`` or ``F.max`` with a column.
+    ``df`` is a result of ``along_time``, perhaps filtered, and each group's first row starts a run. The
+    result has the keys, ``began``, ``ended`` and the measures. A measure pairs ``F.sum``, ``F.min`` or
+    ``F.max`` with a column.
 
-    Runs are first found hour by hour. Only an hour's first and last run can go on in another hour, so
-    those two alone are brought together per key and joined up.
+    Runs are first found chunk by chunk. Only a chunk's last run can go on, in the rows that later chunks
+    have before any start, so those pieces alone are brought together per key and joined up.
     """
-
-    def merge(pieces: DataFrame, lane: str, **flags: Column) -> DataFrame:
-        in_order = Window.partitionBy(*keys, lane).orderBy("began")
-        starts = F.when(_continues(in_order, same, max_gap_s) & F.col("_adjacent"), 0).otherwise(1)
-        return (
-            pieces.withColumns(flags | {"_starts": starts})
-            .withColumn("_run", F.sum("_starts").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*keys, lane, "_run", *same)
-            .agg(
-                F.min("began").alias("began"),
-                F.max("ended").alias("ended"),
-                *(combine(name).alias(name) for name, (combine, _) in measures.items()),
-                *(F.max(name).alias(name) for name in flags),
-            )
-        )
-
-    rows = df.select(
-        *keys,
-        *same,
-        CHUNK if CHUNK in df.columns else time_slot(time, HOUR_S).alias(CHUNK),
-        F.col(time).alias("began"),
-        F.col(time).alias("ended"),
-        F.lit(True).alias("_adjacent"),
-        *(as_column(value).alias(name) for name, (_, value) in measures.items()),
-    )
-    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy("began")
-    pieces = merge(
-        rows, CHUNK, _first=F.lag("began").over(in_chunk).isNull(), _last=F.lead("began").over(in_chunk).isNull()
+    measures = {"ended": (F.max, time)} | measures
+    in_chunk = Window.partitionBy(CHUNK, *keys).orderBy(time)
+    pieces = (
+        df.withColumn("began", F.max(F.when(starts, F.col(time))).over(in_chunk))
+        .withColumn("_last", F.lead(time).over(in_chunk).isNull())
+        .groupBy(*keys, CHUNK, "began")
+        .agg(F.max("_last").alias("_last"), *(combine(v).alias(name) for name, (combine, v) in measures.items()))
     )
-    inner_chunk = F.when(~F.col("_first") & ~F.col("_last"), F.col(CHUNK))
-    return merge(pieces.withColumns({"_lane": inner_chunk, "_adjacent": F.col("_first")}), "_lane").drop(
-        "_lane", "_run"
+    is_whole = F.col("began").isNotNull() & ~F.col("_last")
+    return (
+        pieces.withColumn("_lane", F.when(is_whole, F.col(CHUNK)))
+        .withColumn("began", F.max("began").over(Window.partitionBy(*keys, "_lane").orderBy("ended")))
+        .groupBy(*keys, "_lane", "began")
+        .agg(*(combine(name).alias(name) for name, (combine, _) in measures.items()))
+        .drop("_lane")
     )
-
-
-def _continues(in_order: WindowSpec, same: Sequence[str], max_gap_s: float | None) -> Column:
-    gap_s = seconds_between(F.lag("ended").over(in_order), "began")
-    condition = gap_s.isNotNull() if max_gap_s is None else gap_s <= max_gap_s
-    for name in same:
-        condition &= F.lag(name).over(in_order).eqNullSafe(F.col(name))
-    return condition

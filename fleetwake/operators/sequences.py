@@ -9,8 +9,11 @@ ordinary window over the chunk gives the same answer as a window over the whole
 
 from __future__ import annotations
 
+import operator
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -34,23 +37,23 @@ class Step:
     value: ColumnLike
     summarise: Callable[[str, Column], Column]
     within_chunk: _OverWindow
-    from_earlier: _OverWindow | None = None
-    from_later: _OverWindow | None = None
+    across_chunks: _OverWindow
+    side: int = _BEFORE
 
 
 def previous(value: ColumnLike) -> Step:
     """The nearest non-null value before the row."""
-    return Step(value, _last_in_chunk, _last_before, from_earlier=_last_before)
+    return Step(value, _last_in_chunk, _last_before, _last_before)
 
 
 def following(value: ColumnLike) -> Step:
     """The nearest non-null value after the row."""
-    return Step(value, _first_in_chunk, _first_after, from_later=_first_after)
+    return Step(value, _first_in_chunk, _first_after, _first_after, _AFTER)
 
 
 def running_sum(value: ColumnLike) -> Step:
     """The sum up to and including the row."""
-    return Step(value, _sum_of_chunk, _sum_through, from_earlier=_sum_before)
+    return Step(value, _sum_of_chunk, _sum_through, _sum_before)
 
 
 def row_number() -> Step:
@@ -60,7 +63,7 @@ def row_number() -> Step:
 
 def group_sum(value: ColumnLike) -> Step:
     """The sum of a whole number over the row's entire group."""
-    return Step(value, _sum_of_chunk, _sum_of_all, from_earlier=_sum_of_others)
+    return Step(value, _sum_of_chunk, _sum_of_all, _sum_of_others)
 
 
 def ordered_scan(
@@ -72,22 +75,21 @@ def ordered_scan(
     task holds one chunk, or one row for each chunk of a group. The result keeps the chunk in ``CHUNK``
     and is partitioned by it, so that further work per chunk needs no shuffle.
     """
-    inputs = {name: f"_in_{name}" for name in steps}
+    inputs = {name: _input_column(name, step) for name, step in steps.items()}
     rows = df.withColumns({CHUNK: as_column(chunk)} | {inputs[n]: as_column(step.value) for n, step in steps.items()})
 
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     summaries = rows.groupBy(*keys, CHUNK).agg(
-        *(step.summarise(inputs[name], position).alias(inputs[name]) for name, step in steps.items())
+        *(step.summarise(inputs[name], position).alias(name) for name, step in steps.items())
     )
-    margins = _margin_rows(summaries, keys, {inputs[name]: step for name, step in steps.items()})
-
-    in_chunk = Window.partitionBy(*keys, CHUNK).orderBy(_SIDE, *order)
+    # Spark's sort compares the first column fastest, so it is the one that tells most rows apart.
+    in_chunk = Window.partitionBy(CHUNK, *keys).orderBy(_SIDE, *order)
     return (
         rows.withColumn(_SIDE, F.lit(_OWN))
-        .unionByName(margins, allowMissingColumns=True)
+        .unionByName(_margin_rows(summaries, keys, steps), allowMissingColumns=True)
         .withColumns({name: step.within_chunk(inputs[name], in_chunk) for name, step in steps.items()})
         .filter(F.col(_SIDE) == _OWN)
-        .drop(_SIDE, *inputs.values())
+        .select(*df.drop(CHUNK).columns, CHUNK, *steps)
     )
 
 
@@ -106,22 +108,25 @@ def along_order(df: DataFrame, keys: Sequence[str], order: Sequence[str], **step
     return ordered_scan(materialize(ranged, "ranges"), keys, order, CHUNK, **steps).drop(CHUNK)
 
 
+def _input_column(name: str, step: Step) -> str:
+    """The column that holds a step's values. Look-ups in a plain column share it instead of shuffling copies."""
+    is_lookup = step.within_chunk in (_last_before, _first_after)
+    return step.value if is_lookup and isinstance(step.value, str) else f"_in_{name}"
+
+
 def _margin_rows(summaries: DataFrame, keys: Sequence[str], steps: dict[str, Step]) -> DataFrame:
     """For each chunk, a row that stands in for the earlier chunks and one for the later, where needed."""
     across = Window.partitionBy(*keys).orderBy(CHUNK)
-    sides = {
-        _BEFORE: {name: step.from_earlier for name, step in steps.items()},
-        _AFTER: {name: step.from_later for name, step in steps.items()},
-    }
+    blank = {_input_column(name, step): F.lit(None) for name, step in steps.items()}
+    sides = defaultdict(dict)
+    for name, step in steps.items():
+        sides[step.side][_input_column(name, step)] = step.across_chunks(name, across)
     margins = [
-        F.struct(
-            F.lit(side).alias(_SIDE),
-            *((carry(name, across) if carry else F.lit(None)).alias(name) for name, carry in carries.items()),
-        )
-        for side, carries in sides.items()
-        if any(carries.values())
+        F.struct(F.lit(side).alias(_SIDE), *(value.alias(name) for name, value in (blank | carried).items()))
+        for side, carried in sides.items()
     ]
-    return summaries.withColumn("_margins", F.array(*margins)).select(*keys, CHUNK, F.inline("_margins"))
+    rows = summaries.withColumn("_margins", F.array(*margins)).select(*keys, CHUNK, F.inline("_margins"))
+    return rows.filter(reduce(operator.or_, (F.col(name).isNotNull() for name in blank)))
 
 
 def _first_in_chunk(name: str, position: Column) -> Column:

@@ -51,10 +51,14 @@ def mirror_raw(
     return update_mirror(dumps, Mirror(spark, target_dir))
 
 
+def mirror_status(dumps: DumpSelection, mirror: Mirror) -> DataFrame:
+    """The manifest of the selected hours, with whether the store and the mirror hold each, and its ``status``."""
+    return manifest_status(flag_local(dumps.manifest(mirror.url), mirror.listing()))
+
+
 def update_mirror(dumps: DumpSelection, mirror: Mirror) -> MirrorReport:
     """Copy and compress the dumps that the mirror lacks. What it holds is never touched."""
-    manifest = manifest_status(flag_local(dumps.manifest(mirror.url), mirror.listing()))
-    hours = sorted(collect_listing(manifest), key=lambda hour: hour.csv_name)
+    hours = sorted(collect_listing(mirror_status(dumps, mirror)), key=lambda hour: hour.csv_name)
     report = MirrorReport(*([h.csv_name for h in hours if h.status == s] for s in ("missing", "present", "pending")))
     if report.missing:
         log.info("not in the store: %s", ", ".join(report.missing))

@@ -58,7 +58,7 @@ class DumpSelection:
     def manifest(self, target_dir: str | None = None) -> DataFrame:
         """A row for every hour, with ``remote_file_exists``."""
         hours = hourly_manifest(self.spark, self.first_day, self.store.url, target_dir, self.feeds, self.last_day)
-        return self.store.locate(hours)
+        return self.store.locate(hours, self.feeds)
 
     def available(self) -> list[Row]:
         """The manifest rows of the dumps that exist, oldest first."""

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from fleetwake.files import Folder, WorkFolder
 from fleetwake.functions.times import parse_date
 from fleetwake.operators.manifest import HOURLY_FILE, flag_local, mirrored_names
+from fleetwake.operators.requests import Feed
 from fleetwake.schema import ColumnChoice
 from fleetwake.sinks.batches import REPLACED
 from fleetwake.sources.dumps import DumpFile, scan_lines, scan_manifest
@@ -34,7 +35,7 @@ class Mirror:
         self.folder = Folder(spark, path).require()
         self.url = self.folder.uri
 
-    def locate(self, manifest: DataFrame) -> DataFrame:
+    def locate(self, manifest: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         return flag_local(manifest, self.listing()).withColumnRenamed("local_file_exists", "remote_file_exists")
 
     def lines(self, dumps: Sequence[Row]) -> DataFrame:

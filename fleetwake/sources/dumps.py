@@ -13,13 +13,13 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetwake.files import literal_path
 from fleetwake.functions.fields import is_blank, parse_field
 from fleetwake.schema import RAW_COLUMNS, ColumnChoice, column_types, raw_schema
 
-# Spark splits the fields; their types are applied afterwards, by stricter rules than its own.
-_TEXT_SCHEMA = raw_schema(dict.fromkeys(RAW_COLUMNS, "string"))
+_WHOLE_NUMBERS = ("int", "bigint")
 _CSV_OPTIONS = {
     "escape": '"',
     "nullValue": "NA",
@@ -45,13 +45,13 @@ def scan_raw(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def scan_columns(spark: SparkSession, paths: str | Sequence[str], columns: ColumnChoice) -> DataFrame:
     """Chosen columns of the files at ``paths``, in the caller's order and types (see ``column_types``)."""
-    return _scan_fields(spark, paths).select(typed_fields(columns))
+    return _scan_fields(spark, paths, columns).select(_typed_fields(columns))
 
 
 def scan_manifest(spark: SparkSession, files: Iterable[DumpFile], columns: ColumnChoice = None) -> DataFrame:
     """Chosen columns of many feeds' dumps, with each row's ``csv_name``."""
-    fields = _scan_by_feed(files, lambda paths, name: _scan_fields(spark, paths).select("*", name))
-    return fields.select(*typed_fields(columns), "csv_name")
+    fields = _scan_by_feed(files, lambda paths, name: _scan_fields(spark, paths, columns).select("*", name))
+    return fields.select(*_typed_fields(columns), "csv_name")
 
 
 def scan_lines(spark: SparkSession, files: Iterable[DumpFile], allow_broken_files: bool = False) -> DataFrame:
@@ -68,20 +68,12 @@ def scan_lines(spark: SparkSession, files: Iterable[DumpFile], allow_broken_file
     return _scan_by_feed(files, scan)
 
 
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Add the 44 fields of each non-blank ``line_text``, as text."""
-    fields = F.from_csv("line_text", _TEXT_SCHEMA.simpleString(), _CSV_OPTIONS)
-    # Through a generator the line is parsed once; in a projection, every later filter would parse it again.
-    return lines.filter(~is_blank("line_text")).select("*", F.inline(F.array(fields)))
-
-
 def parse_lines(lines: DataFrame, columns: ColumnChoice = None) -> DataFrame:
     """Chosen typed columns of each non-blank ``line_text``, followed by the columns of ``lines``."""
-    return split_lines(lines).select(*typed_fields(columns), *lines.columns)
-
-
-def typed_fields(columns: ColumnChoice = None) -> list[Column]:
-    return [parse_field(name, kind).alias(name) for name, kind in column_types(columns).items()]
+    fields = F.from_csv("line_text", _reader_schema(columns).simpleString(), _CSV_OPTIONS)
+    # Through a generator the line is parsed once; in a projection, every later filter would parse it again.
+    split = lines.filter(~is_blank("line_text")).select("*", F.inline(F.array(fields)))
+    return split.select(*_typed_fields(columns), *lines.columns)
 
 
 def csv_name_of_file(result_prefix: str) -> Column:
@@ -91,8 +83,24 @@ def csv_name_of_file(result_prefix: str) -> Column:
     return F.concat(F.lit(f"{result_prefix}_"), hour, F.lit(".csv")).alias("csv_name")
 
 
-def _scan_fields(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    return spark.read.schema(_TEXT_SCHEMA).options(**_CSV_OPTIONS).csv(paths if isinstance(paths, str) else list(paths))
+def _reader_schema(columns: ColumnChoice) -> T.StructType:
+    """All 44 fields, because they bind by position.
+
+    Spark's reader converts the whole numbers. It takes too much for a double and too little for a boolean,
+    so those come as text for :func:`_typed_fields` to convert.
+    """
+    chosen = column_types(columns)
+    return raw_schema({name: chosen[name] if chosen.get(name) in _WHOLE_NUMBERS else "string" for name in RAW_COLUMNS})
+
+
+def _typed_fields(columns: ColumnChoice) -> list[Column | str]:
+    chosen = column_types(columns).items()
+    return [name if kind in _WHOLE_NUMBERS else parse_field(name, kind).alias(name) for name, kind in chosen]
+
+
+def _scan_fields(spark: SparkSession, paths: str | Sequence[str], columns: ColumnChoice) -> DataFrame:
+    reader = spark.read.schema(_reader_schema(columns)).options(**_CSV_OPTIONS)
+    return reader.csv(paths if isinstance(paths, str) else list(paths))
 
 
 def _scan_by_feed(files: Iterable[DumpFile], scan: Callable[[list[str], Column], DataFrame]) -> DataFrame:

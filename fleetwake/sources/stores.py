@@ -9,12 +9,12 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from fleetwake.files import Folder
-from fleetwake.functions.names import trim_slashes
 from fleetwake.operators.manifest import flag_remote
+from fleetwake.operators.requests import Feed
 from fleetwake.schema import ColumnChoice
 from fleetwake.sources.dumps import DumpFile, scan_lines, scan_manifest
 from fleetwake.sources.web import WebStore
-from fleetwake.workspace import collect_listing, listing_frame
+from fleetwake.workspace import listing_frame
 
 
 class Store(Protocol):
@@ -22,8 +22,8 @@ class Store(Protocol):
 
     url: str
 
-    def locate(self, manifest: DataFrame) -> DataFrame:
-        """Add ``remote_file_exists`` to a manifest."""
+    def locate(self, manifest: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        """Add ``remote_file_exists`` to a manifest of these feeds."""
 
     def lines(self, dumps: Sequence[Row]) -> DataFrame:
         """The unparsed lines of dumps, as ``csv_name``, ``piece`` and ``line_text``."""
@@ -44,8 +44,8 @@ class FolderStore:
         self._inventory = inventory
         self.url = self._folder.uri
 
-    def locate(self, manifest: DataFrame) -> DataFrame:
-        return flag_remote(manifest, self._list_feeds(manifest) if self._inventory is None else self._inventory)
+    def locate(self, manifest: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+        return flag_remote(manifest, self.listing(feeds) if self._inventory is None else self._inventory)
 
     def lines(self, dumps: Sequence[Row]) -> DataFrame:
         return scan_lines(self._folder.spark, self._files(dumps))
@@ -53,9 +53,10 @@ class FolderStore:
     def rows(self, dumps: Sequence[Row], columns: ColumnChoice = None) -> DataFrame:
         return scan_manifest(self._folder.spark, self._files(dumps), columns)
 
-    def _list_feeds(self, manifest: DataFrame) -> DataFrame:
-        prefixes = collect_listing(manifest.select(trim_slashes("blob_prefix")).distinct())
-        blob_paths = (f"{prefix}/{name}" for (prefix,) in prefixes for name in self._folder.names(prefix))
+    def listing(self, feeds: Sequence[Feed]) -> DataFrame:
+        """The ``blob_path`` of everything in the feeds' folders, empty files included."""
+        folders = {feed.folder for feed in feeds}
+        blob_paths = (f"{folder}/{name}" for folder in folders for name in self._folder.names(folder))
         return listing_frame(self._folder.spark, blob_path=blob_paths)
 
     def _files(self, dumps: Sequence[Row]) -> list[DumpFile]:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fleetwake.operators.requests import Feed
 from fleetwake.schema import ColumnChoice
 from fleetwake.sources.dumps import parse_lines
 from fleetwake.sources.http import ABSENT, FOUND, PROBE_SCHEMA, HttpClient
@@ -45,7 +46,7 @@ class WebStore:
         schema = T.StructType(manifest.schema.fields + from_arrow_schema(PROBE_SCHEMA).fields)
         return materialize(manifest.repartition(self._connections).mapInArrow(self._client.probe_all, schema), "probes")
 
-    def locate(self, manifest: DataFrame) -> DataFrame:
+    def locate(self, manifest: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         """Add ``remote_file_exists``. Only "not found" means absent: an outage must not pass for a quiet hour."""
         probed = self.probe(manifest)
         if doubt := probed.filter(~F.col("outcome").isin(FOUND, ABSENT)).first():

@@ -26,7 +26,7 @@ def dump_stream(spark: SparkSession, store_dir: str, feeds: Sequence[Feed], dump
     store = Folder(spark, store_dir).require()
 
     def lines_of(feed: Feed) -> DataFrame:
-        folder = literal_path(store.path(feed.blob_prefix.strip("/")))
+        folder = literal_path(store.path(feed.folder))
         text = file_stream(spark, dumps_per_batch).text(f"{folder}/{_DUMP_GLOB}")
         return text.select(csv_name_of_file(feed.result_prefix), F.col("value").alias("line_text"))
 
