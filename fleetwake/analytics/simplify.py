@@ -8,7 +8,7 @@ arrays. The result is the same as for the whole track at once.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import reduce
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.basics import fixes
+from fleetwake.analytics.basics import fixes, timed_rows
 from fleetwake.functions.geo import METRES_PER_DEGREE
 from fleetwake.functions.values import clamp
 from fleetwake.operators.sequences import along_time, row_number
@@ -40,17 +40,22 @@ def simplify_tracks(events: DataFrame, tolerance_m: float = 10, max_section_fixe
     """
     if max_section_fixes < 2:
         raise ValueError("a section has at least its two ends")
-    points = fixes(events)
-    long_tracks = _too_long(points, JOURNEY, max_section_fixes)
+    # Rows are cheaper to count than fixes, and a journey never has fewer.
+    sizes = timed_rows(events).groupBy(*JOURNEY).count()
+    long_tracks = materialize(sizes.filter(F.col("count") > max_section_fixes).drop("count"), "long-tracks")
     if long_tracks.isEmpty():
-        return _simplify_whole(points, tolerance_m)
+        return _simplify_whole(fixes(events), tolerance_m)
 
-    origins = long_tracks.select(*JOURNEY, F.col("first.tst").alias("section"), F.col("first.lat").alias("origin_lat"))
-    origins = broadcast_if_small(origins)
-    sections = _short_sections(points.join(origins, list(JOURNEY)), tolerance_m, max_section_fixes)
+    points, long_tracks = materialize(fixes(events), "fixes"), broadcast_if_small(long_tracks)
+    origins = (
+        points.join(long_tracks, list(JOURNEY), "left_semi")
+        .groupBy(*JOURNEY)
+        .agg(F.min("tst").alias("section"), F.min_by("fix.lat", "tst").alias("origin_lat"))
+    )
+    sections = _short_sections(points.join(broadcast_if_small(origins), list(JOURNEY)), tolerance_m, max_section_fixes)
     kept = _kept_fixes(reduce(DataFrame.unionByName, sections), [*_SECTION, "origin_lat"], "origin_lat", tolerance_m)
     numbered = along_time(kept.drop("point_no").distinct(), JOURNEY, point_no=row_number())
-    whole = _simplify_whole(points.join(origins, list(JOURNEY), "left_anti"), tolerance_m)
+    whole = _simplify_whole(points.join(long_tracks, list(JOURNEY), "left_anti"), tolerance_m)
     return whole.union(numbered.withColumn("point_no", F.col("point_no").cast("int")).select(whole.columns))
 
 
@@ -58,19 +63,19 @@ def _simplify_whole(points: DataFrame, tolerance_m: float) -> DataFrame:
     return _kept_fixes(points, JOURNEY, F.col("track")[0]["lat"], tolerance_m)
 
 
-def _too_long(points: DataFrame, keys, max_fixes: int) -> DataFrame:
-    """The groups with more than ``max_fixes``, each with its ``first`` and ``last`` fix."""
-    sizes = points.groupBy(*keys).agg(
+def _too_long(points: DataFrame, max_fixes: int) -> DataFrame:
+    """The sections with more than ``max_fixes``, each with its ``first`` and ``last`` fix."""
+    sizes = points.groupBy(*_SECTION).agg(
         F.count("*").alias("fixes"), F.min("fix").alias("first"), F.max("fix").alias("last")
     )
-    return materialize(sizes.filter(F.col("fixes") > max_fixes).drop("fixes"), "long-tracks")
+    return materialize(sizes.filter(F.col("fixes") > max_fixes).drop("fixes"), "long-sections")
 
 
 def _short_sections(points: DataFrame, tolerance_m: float, max_fixes: int) -> Iterator[DataFrame]:
     """Split sections until none is too long. A section is named by its first instant and has both its ends."""
     while True:
         points = materialize(points, "sections")
-        long_sections = _too_long(points, _SECTION, max_fixes)
+        long_sections = _too_long(points, max_fixes)
         if long_sections.isEmpty():
             yield points
             return
@@ -107,7 +112,7 @@ def _offset_m() -> Column:
     return F.hypot(x - along * end_x, y - along * end_y)
 
 
-def _kept_fixes(points: DataFrame, keys, origin_lat: Column | str, tolerance_m: float) -> DataFrame:
+def _kept_fixes(points: DataFrame, keys: Sequence[str], origin_lat: Column | str, tolerance_m: float) -> DataFrame:
     """Simplify groups that are known to be short."""
 
     @F.arrow_udf("array<int>")

@@ -12,7 +12,7 @@ from fleetwake.functions.times import seconds_between
 from fleetwake.functions.values import holds
 from fleetwake.operators.sequences import along_order, row_number
 from fleetwake.schema import JOURNEY, LINE
-from fleetwake.workspace import materialize
+from fleetwake.workspace import materialize, shared
 
 # What a journey is measured by, each with the least spread assumed for it. Without that floor, a
 # trifle would stand out on a route whose journeys happen to be all alike.
@@ -79,7 +79,7 @@ def unusual_journeys(events: DataFrame) -> DataFrame:
 
 def _off_path_shares(positions: DataFrame, rare_below: float = 0.2) -> DataFrame:
     """The share of each journey's map cells that few other journeys of its route and direction enter."""
-    entered = positions.filter(is_located()).select(*JOURNEY, *grid_cell(1000, 2000)).distinct()
+    entered = shared(positions.filter(is_located()).select(*JOURNEY, *grid_cell(1000, 2000)).distinct())
     cell = [*LINE, "cell_lat", "cell_long"]
     visitors = entered.groupBy(*cell).agg((F.count("*") - 1).alias("others"))
     busiest = visitors.groupBy(*LINE).agg(F.max("others").alias("most"))

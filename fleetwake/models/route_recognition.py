@@ -12,6 +12,7 @@ from fleetwake.functions.geo import grid_cell
 from fleetwake.models.holdout import split_at
 from fleetwake.operators.requests import Day
 from fleetwake.schema import JOURNEY
+from fleetwake.workspace import shared
 
 
 def track_clues(events: DataFrame, min_fixes: int = 10, grid: tuple[int, int] = (1000, 2000)) -> DataFrame:
@@ -20,7 +21,7 @@ def track_clues(events: DataFrame, min_fixes: int = 10, grid: tuple[int, int] =
     Routes that share a street differ in where they end, so the combined clues tell them apart. The plain
     cells still serve when a track is cut short.
     """
-    cells = (
+    cells = shared(
         fixes(events)
         .select(*JOURNEY, "fix.*")
         .groupBy(*JOURNEY, F.xxhash64(*grid_cell(*grid)).alias("cell"))

@@ -27,7 +27,7 @@ def smooth_tracks(events: DataFrame, reach_s: int = 45, neighbours: int = 4) ->
     """An estimate of ``lat`` and ``long`` for each position message of each vehicle.
 
     It draws on up to ``neighbours`` messages either side within ``reach_s``, so a message without a fix
-    gets a position too. ``shift_m`` is how far the message's own fix was moved.
+    gets a position too, unless none of those has one. ``shift_m`` is how far its own fix was moved.
     """
     instants = (
         timed_rows(events, VEHICLE)
@@ -46,11 +46,14 @@ def smooth_tracks(events: DataFrame, reach_s: int = 45, neighbours: int = 4) ->
     reckoned = _reckon(instants.withColumn("hour", F.explode(hours)), in_order, reach_s)
 
     anchor = F.when(F.col("fix").isNotNull() & ~F.col("frozen"), F.struct("fix.*", "north_m", "east_m", "doubt"))
+    nearby = {f"near_{i}": F.lag("anchor", neighbours - i).over(in_order) for i in range(2 * neighbours + 1)}
     return (
-        reckoned.withColumn("anchors", F.collect_list(anchor).over(in_order.rowsBetween(-neighbours, neighbours)))
+        reckoned.withColumn("anchor", anchor)
+        .withColumns(nearby)
         .filter(F.col("hour") == time_slot("tst", HOUR_S))
-        .withColumn("anchors", F.filter("anchors", lambda a: F.abs(seconds_between(a["tst"], "tst")) <= reach_s))
-        .transform(_blend)
+        .withColumns({name: _opinion(F.col(name), reach_s) for name in nearby})
+        .select(*VEHICLE, "tst", "fix", *nearby)
+        .transform(_blend, list(nearby))
         .select(*VEHICLE, "tst", "estimate.*", distance_m("fix", "estimate").alias("shift_m"), "fixes_used")
     )
 
@@ -87,32 +90,39 @@ def _reckon(instants: DataFrame, in_order: WindowSpec, max_step_s: int) -> DataF
     )
 
 
-def _blend(rows: DataFrame) -> DataFrame:
-    """Turn each row's ``anchors`` into an ``estimate``; rows without any are left out."""
+def _opinion(anchor: Column, reach_s: int) -> Column:
+    """Where the row's vehicle is according to a nearby fix, with a ``variance``; null if that is out of reach."""
+    north_m, east_m, doubt = (F.col(name) - anchor[name] for name in ("north_m", "east_m", "doubt"))
+    carried = F.struct(
+        (anchor["lat"] + north_m / METRES_PER_DEGREE).alias("lat"),
+        (anchor["long"] + east_m / METRES_PER_DEGREE / F.cos(F.radians(anchor["lat"]))).alias("long"),
+        (_FIX_ERROR_M**2 + F.abs(doubt)).alias("variance"),
+    )
+    return F.when(F.abs(seconds_between(anchor["tst"], "tst")) <= reach_s, carried)
+
 
-    def opinion(anchor: Column) -> Column:
-        lat = anchor["lat"] + (F.col("north_m") - anchor["north_m"]) / METRES_PER_DEGREE
-        east_degrees = (F.col("east_m") - anchor["east_m"]) / METRES_PER_DEGREE / F.cos(F.radians(anchor["lat"]))
-        variance = _FIX_ERROR_M**2 + F.abs(F.col("doubt") - anchor["doubt"])
-        return F.struct(lat.alias("lat"), (anchor["long"] + east_degrees).alias("long"), variance.alias("variance"))
+def _blend(rows: DataFrame, opinions: list[str]) -> DataFrame:
+    """Average the opinions that lie near their median into an ``estimate``, which is null without any."""
 
-    def total(opinions: str, term) -> Column:
-        return F.aggregate(opinions, F.lit(0.0), lambda sum_so_far, one: sum_so_far + term(one) / one["variance"])
+    def median(axis: str) -> Column:
+        values = F.sort_array(F.array(*(f"{name}.{axis}" for name in opinions)), asc=False)
+        return F.get(values, F.shiftright(sum(F.col(name).isNotNull().cast("int") for name in opinions), 1))
 
-    def agree(one: Column, other: Column) -> Column:
-        north, east = one["lat"] - other["lat"], (one["long"] - other["long"]) * F.col("shrink")
-        return north * north + east * east <= (_OUTLIER_M / METRES_PER_DEGREE) ** 2
+    def weight(name: str) -> Column:
+        north, east = (F.col(f"{name}.{axis}") - F.col(f"median_{axis}") for axis in ("lat", "long"))
+        away_m = METRES_PER_DEGREE * F.sqrt(north**2 + (east * F.cos(F.radians("median_lat"))) ** 2)
+        variance = F.col(f"{name}.variance")
+        return F.when(away_m <= _OUTLIER_M + F.sqrt(variance), 1 / variance).otherwise(0.0)
 
-    def backed(one: Column) -> Column:
-        return F.struct(total("opinions", lambda other: agree(one, other).cast("int")), one.alias("opinion"))
+    weights = [F.col(f"{name}_weight") for name in opinions]
 
-    def mean(name: str) -> Column:
-        return total("agreed", lambda one: one[name]) / total("agreed", lambda _: F.lit(1))
+    def mean(axis: str) -> Column:
+        terms = (F.coalesce(F.col(f"{name}.{axis}") * w, F.lit(0.0)) for name, w in zip(opinions, weights))
+        return F.coalesce(F.try_divide(sum(terms), sum(weights)), f"fix.{axis}")
 
     return (
-        rows.filter(F.size("anchors") > 0)
-        .withColumns({"opinions": F.transform("anchors", opinion), "shrink": F.cos(F.radians(F.col("anchors.lat")[0]))})
-        .withColumn("consensus", F.array_max(F.transform("opinions", backed))["opinion"])
-        .withColumn("agreed", F.filter("opinions", lambda one: agree(one, F.col("consensus"))))
-        .withColumns({"estimate": place(mean("lat"), mean("long")), "fixes_used": F.size("agreed")})
+        rows.withColumns({f"median_{axis}": median(axis) for axis in ("lat", "long")})
+        .withColumns({f"{name}_weight": weight(name) for name in opinions})
+        .withColumn("estimate", place(mean("lat"), mean("long")))
+        .withColumn("fixes_used", sum((w > 0).cast("int") for w in weights))
     )

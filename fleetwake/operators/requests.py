@@ -53,25 +53,32 @@ def parse_day(day: Day) -> datetime.date:
 
 
 def pair_feeds(blob_prefixes: Prefixes, result_prefixes: Prefixes) -> list[Feed]:
-    """Pair two lists, or two comma-separated texts, by position.
-
-    Result prefixes must differ: all feeds name their dumps alike, so the prefix is what tells them apart.
-    """
+    """Pair two lists, or two comma-separated texts, by position."""
     blobs, results = _items(blob_prefixes), _items(result_prefixes)
     if not blobs or not results:
         raise BadRequest("no_feeds", "name at least one blob prefix and one result prefix")
     if len(blobs) != len(results):
         raise BadRequest("unequal_lists", f"{len(blobs)} blob prefixes but {len(results)} result prefixes")
-    if len(set(results)) < len(results):
-        raise BadRequest("repeated_prefix", f"result prefixes must differ: {results}")
     return [Feed(*pair) for pair in zip(blobs, results)]
 
 
-def require_places(storage_url: object, target_dir: object) -> None:
-    if not storage_url:
+def require_distinct(feeds: list[Feed]) -> list[Feed]:
+    """All feeds name their dumps alike, so a job can only tell them apart by their result prefixes."""
+    prefixes = [feed.result_prefix for feed in feeds]
+    if len(set(prefixes)) < len(prefixes):
+        raise BadRequest("repeated_prefix", f"result prefixes must differ: {prefixes}")
+    return feeds
+
+
+def check_request(day: Day, blob_prefixes: Prefixes, result_prefixes: Prefixes, store: object, target_dir: str) -> None:
+    """Raise ``BadRequest`` for the first fault in the arguments of one run."""
+    if not store:
         raise BadRequest("no_storage_url", "name the store that holds the dumps")
     if not target_dir:
         raise BadRequest("no_target_dir", "name the folder to write to")
+    feeds = pair_feeds(blob_prefixes, result_prefixes)
+    parse_day(day)
+    require_distinct(feeds)
 
 
 def check_requests(requests: DataFrame) -> DataFrame:

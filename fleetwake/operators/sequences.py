@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.times import HOUR_S, time_slot
 from fleetwake.functions.values import ColumnLike, as_column
-from fleetwake.workspace import materialize
+from fleetwake.workspace import materialize, shared
 
 CHUNK = "_chunk"
 
@@ -76,7 +76,8 @@ def ordered_scan(
     and is partitioned by it, so that further work per chunk needs no shuffle.
     """
     inputs = {name: _input_column(name, step) for name, step in steps.items()}
-    rows = df.withColumns({CHUNK: as_column(chunk)} | {inputs[n]: as_column(step.value) for n, step in steps.items()})
+    values = {inputs[name]: as_column(step.value) for name, step in steps.items()}
+    rows = shared(df).withColumns({CHUNK: as_column(chunk)} | values)
 
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     summaries = rows.groupBy(*keys, CHUNK).agg(

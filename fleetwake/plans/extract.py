@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.names import render_output_name
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec, extract_lines, extract_rows
-from fleetwake.operators.requests import Day, Prefixes, require_places
+from fleetwake.operators.requests import Day, Prefixes, check_request
 from fleetwake.plans.selection import DUMPS_PER_BATCH, DumpSelection
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder, write_partitioned
 from fleetwake.sources.stores import Store
@@ -57,7 +57,7 @@ def backfill(
     dumps_per_batch: int = DUMPS_PER_BATCH,
 ) -> ExtractReport:
     """Extract the dumps of a range of file dates, both ends included."""
-    require_places(store, target_dir)
+    check_request(first_day, blob_prefixes, result_prefixes, store, target_dir)
     dumps = DumpSelection(spark, store, first_day, last_day, blob_prefixes, result_prefixes, dumps_per_batch)
     return extract_dumps(dumps, OutputFolder(spark, target_dir), spec)
 

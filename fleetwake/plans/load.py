@@ -2,18 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.files import literal_path
 from fleetwake.functions.fields import field_count
 from fleetwake.operators.transforms import cast_datetime_columns
 from fleetwake.plans.selection import DumpSelection
-from fleetwake.schema import RAW_COLUMNS
+from fleetwake.schema import RAW_COLUMNS, event_schema
 from fleetwake.sinks.batches import BatchFolder
-from fleetwake.sinks.tables import write_table
-from fleetwake.sources.dumps import parse_lines, scan_lines
-from fleetwake.workspace import cached
+from fleetwake.sources.dumps import parse_lines
 
 LOADED = "loaded"
 
@@ -35,44 +33,35 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 class EventWarehouse(BatchFolder):
-    """An existing folder with the Parquet tables ``events``, split by ``oday``, and ``quarantine``."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path)
-        self._schemas = {name: df.schema for name, df in _split(judge_lines(scan_lines(spark, []))).items()}
+    """An existing folder with the Parquet tables ``table=events``, split by ``oday``, and ``table=quarantine``."""
 
     def load(self, dumps: DumpSelection) -> int:
-        """Take in the dumps not loaded before, and return their number. Both tables grow in one commit."""
+        """Take in the dumps not loaded before, and return their number.
+
+        One write fills both tables, so each line is read once and both grow in the same commit.
+        """
         available = {dump.csv_name: dump for dump in dumps.available()}
         pending = self.unseen(available)
+        is_loaded = F.col("verdict") == LOADED
+        folders = {"table": F.when(is_loaded, "events").otherwise("quarantine"), "oday": F.when(is_loaded, F.col("oday"))}
         for batch in dumps.in_batches([available[name] for name in pending]):
-            with cached(judge_lines(dumps.store.lines(batch))) as judged, self.batch(d.csv_name for d in batch) as path:
-                tables = _split(judged)
-                write_table(tables["events"], f"{path}/events", split_by="oday")
-                write_table(tables["quarantine"].hint("rebalance"), f"{path}/quarantine")
+            judged = judge_lines(dumps.store.lines(batch)).withColumns(folders)
+            with self.batch([dump.csv_name for dump in batch]) as path:
+                judged.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
         return len(pending)
 
     def events(self) -> DataFrame:
-        return self._read("events")
+        return self._read().filter(F.col("table") == "events").select(*RAW_COLUMNS, "csv_name")
 
     def quarantine(self) -> DataFrame:
-        return self._read("quarantine")
+        return self._read().filter(F.col("table") == "quarantine").select("csv_name", "verdict", "line_text")
 
     def verdict_counts(self) -> DataFrame:
         """The lines of each dump by verdict, as counted in the two tables."""
-        loaded = self.events().select("csv_name", F.lit(LOADED).alias("verdict"))
-        lines = loaded.union(self.quarantine().select("csv_name", "verdict"))
-        return lines.groupBy("csv_name", "verdict").agg(F.count("*").alias("line_count"))
-
-    def _read(self, table: str) -> DataFrame:
-        paths = [literal_path(self.folder.path(table))] if self.folder.exists(table) else []
-        schema = self._schemas[table]
-        return self.folder.spark.read.schema(schema).parquet(*paths).select(schema.names)
-
+        return self._read().groupBy("csv_name", "verdict").agg(F.count("*").alias("line_count"))
 
-def _split(judged: DataFrame) -> dict[str, DataFrame]:
-    is_loaded = F.col("verdict") == LOADED
-    return {
-        "events": judged.filter(is_loaded).select(*RAW_COLUMNS, "csv_name"),
-        "quarantine": judged.filter(~is_loaded).select("csv_name", "verdict", "line_text"),
-    }
+    def _read(self) -> DataFrame:
+        schema = event_schema()
+        for name in ("csv_name", "verdict", "line_text", "table"):
+            schema.add(name, "string")
+        return self.folder.spark.read.schema(schema).parquet(literal_path(self.folder.uri))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetwake.operators.dump_reports import compare_lines
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
 from fleetwake.operators.manifest import flag_local, manifest_status
-from fleetwake.operators.requests import Day, Prefixes, require_places
+from fleetwake.operators.requests import Day, Prefixes, check_request
 from fleetwake.operators.transforms import cast_datetime_columns
 from fleetwake.plans.extract import extract_dumps, output_sources
 from fleetwake.plans.selection import DumpSelection
@@ -46,7 +46,7 @@ def mirror_raw(
     last_day: Day | None = None,
 ) -> MirrorReport:
     """Copy one date's dumps, or those up to ``last_day``, into the existing mirror folder ``target_dir``."""
-    require_places(store, target_dir)
+    check_request(day, blob_prefixes, result_prefixes, store, target_dir)
     dumps = DumpSelection(spark, store, day, last_day, blob_prefixes, result_prefixes)
     return update_mirror(dumps, Mirror(spark, target_dir))
 

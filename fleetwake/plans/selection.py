@@ -11,11 +11,11 @@ from fleetwake.operators.manifest import hourly_manifest
 from fleetwake.operators.requests import (
     DEFAULT_BLOB_PREFIX,
     DEFAULT_RESULT_PREFIX,
-    BadRequest,
     Day,
     Prefixes,
     pair_feeds,
     parse_day,
+    require_distinct,
 )
 from fleetwake.schema import ColumnChoice
 from fleetwake.sources.stores import Store, open_store
@@ -40,10 +40,8 @@ class DumpSelection:
         result_prefixes: Prefixes = DEFAULT_RESULT_PREFIX,
         dumps_per_batch: int = DUMPS_PER_BATCH,
     ) -> None:
-        if not store:
-            raise BadRequest("no_storage_url", "name the store that holds the dumps")
         self.spark = spark
-        self.feeds = pair_feeds(blob_prefixes, result_prefixes)
+        self.feeds = require_distinct(pair_feeds(blob_prefixes, result_prefixes))
         self.first_day = parse_day(first_day)
         self.last_day = self.first_day if last_day is None else parse_day(last_day)
         self.store = open_store(spark, store)

@@ -14,7 +14,7 @@ from fleetwake.plans.selection import DumpSelection
 from fleetwake.schema import RAW_COLUMNS, raw_schema
 from fleetwake.sinks.batches import BatchFolder
 from fleetwake.sinks.keyed import KeyedTable
-from fleetwake.workspace import cached
+from fleetwake.workspace import broadcast_if_small, cached
 
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
@@ -45,7 +45,7 @@ class MessageArchive:
             of_date = list(of_date)
             with cached(dumps.store.rows(of_date)) as rows:
                 self._put_aside(rows, [dump.csv_name for dump in of_date])
-                self._messages.upsert(self._winners(latest_deliveries(rows)))
+                self._messages.upsert(self._winners(rows))
 
     def messages(self) -> DataFrame:
         return self._messages.read()
@@ -54,11 +54,13 @@ class MessageArchive:
         schema = raw_schema().add("csv_name", "string")
         return self._folder.spark.read.schema(schema).parquet(literal_path(self._set_aside.folder.uri))
 
-    def _winners(self, deliveries: DataFrame) -> DataFrame:
+    def _winners(self, rows: DataFrame) -> DataFrame:
         """The deliveries that beat what the table holds. Only the table's ranking columns are read."""
-        held = self.messages().select("uuid", "action", _precedence(F.col("action") == UNCHANGED).alias("held"))
+        known = self._messages.lookup(broadcast_if_small(rows.select("uuid")))
+        held = known.select("uuid", "action", _precedence(F.col("action") == UNCHANGED).alias("held"))
         return (
-            deliveries.join(held, "uuid", "left")
+            latest_deliveries(rows)
+            .join(held, "uuid", "left")
             .filter(F.col("held").isNull() | (_precedence(F.lit(False)) > F.col("held")))
             .select(*RAW_COLUMNS, F.when(F.col("action") != INSERTED, UPDATED).otherwise(INSERTED).alias("action"))
         )

@@ -100,6 +100,12 @@ def raw_schema(columns: ColumnChoice = None) -> T.StructType:
     return T.StructType([T.StructField(name, _SPARK_TYPES[kind]) for name, kind in column_types(columns).items()])
 
 
+def event_schema() -> T.StructType:
+    """Schema of rows whose times have been cast to instants and dates."""
+    times = dict.fromkeys(TIMESTAMP_COLUMNS, T.TimestampType()) | dict.fromkeys(DATE_COLUMNS, T.DateType())
+    return T.StructType([T.StructField(field.name, times.get(field.name, field.dataType)) for field in raw_schema()])
+
+
 def export_schema(columns: ColumnChoice = None) -> T.StructType:
     """Schema of rows as written to CSV outputs, with times as ISO text."""
     times = TIMESTAMP_COLUMNS + DATE_COLUMNS

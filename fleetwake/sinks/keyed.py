@@ -17,7 +17,7 @@ from fleetwake.files import Folder, WorkFolder, literal_path
 from fleetwake.sinks.batches import CommitLog
 
 _DATA = "data"
-_VERSION, _LIVE = "_version", "_live"
+_VERSION, _WITHDRAWN = "_version", "_withdrawn"
 
 
 class KeyedTable:
@@ -44,15 +44,16 @@ class KeyedTable:
         return self._state["batch_id"] >= batch_id
 
     def read(self) -> DataFrame:
-        schema, layers = self._schema(), self._state["layers"]
-        full = self._scan(layers[:1], schema)
+        layers, columns = self._state["layers"], self._schema().names
+        full, changes = self._scan(layers[:1]), self._scan(layers[1:])
         if len(layers) < 2:
-            return full if layers else full.limit(0)
-        changes = self._scan(layers[1:], self._schema().add(_VERSION, "integer").add(_LIVE, "boolean"))
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION), F.desc(_LIVE))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).filter("_age = 1").filter(_LIVE)
+            return full.select(columns)
         untouched = full.join(changes.select(*self._keys), self._keys, "left_anti")
-        return untouched.select(schema.names).union(newest.select(schema.names))
+        return untouched.select(columns).union(self._newest(changes))
+
+    def lookup(self, wanted: DataFrame) -> DataFrame:
+        """The rows that match ``wanted``, which holds some or all of the key columns."""
+        return self._newest(self._scan(self._state["layers"]).join(wanted, wanted.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None, batch_id: int | None = None) -> None:
         """Take out the keys of ``withdrawn``, then insert or replace ``rows``, in one step."""
@@ -62,9 +63,8 @@ class KeyedTable:
             return
         layer = rows.to(self._schema())
         if not self.is_unwritten():
-            layer = layer.withColumn(_LIVE, F.lit(True))
             if withdrawn is not None:
-                gone = withdrawn.select(*self._keys, F.lit(False).alias(_LIVE))
+                gone = withdrawn.select(*self._keys, F.lit(True).alias(_WITHDRAWN))
                 layer = layer.unionByName(gone, allowMissingColumns=True)
             layer = layer.withColumn(_VERSION, F.lit(self._log.length))
         progress = {} if batch_id is None else {"batch_id": batch_id}
@@ -86,8 +86,16 @@ class KeyedTable:
             raise FileNotFoundError(f"no table at {self._folder.uri}")
         return T.StructType.fromJson(self._state["schema"]).toNullable()
 
-    def _scan(self, names: Sequence[str], schema: T.StructType) -> DataFrame:
-        return self._folder.spark.read.schema(schema).parquet(*(literal_path(self._folder.path(n)) for n in names))
+    def _scan(self, layers: Sequence[str]) -> DataFrame:
+        """The rows of some layers. In the full copy, the two marks of a change read as null."""
+        reader = self._folder.spark.read.schema(self._schema().add(_VERSION, "integer").add(_WITHDRAWN, "boolean"))
+        rows = reader.parquet(*(literal_path(self._folder.path(layer)) for layer in layers))
+        return rows if layers else rows.limit(0)
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION), _WITHDRAWN)
+        newest = rows.withColumn("_age", F.row_number().over(newest_first)).filter(F.col("_age") == 1)
+        return newest.filter(F.col(_WITHDRAWN).isNull()).select(self._schema().names)
 
     def _write(self, rows: DataFrame) -> str:
         place = WorkFolder(self._folder, _DATA)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import fnmatch
+import posixpath
+import uuid
 from collections.abc import Iterable
 from urllib.parse import unquote
 
@@ -23,7 +26,9 @@ _MAX_NAME_BYTES = 240
 class OutputFolder(BatchFolder):
     """A folder of outputs. Any CSV reader that understands partition folders can read it."""
 
-    def append(self, rows: DataFrame, template: str = OUTPUT_TEMPLATE, sources: Iterable[str] = (), settings: str = ""):
+    def append(
+        self, rows: DataFrame, template: str = OUTPUT_TEMPLATE, sources: Iterable[str] = (), settings: str = ""
+    ) -> None:
         """Add each row to the output that ``template`` names for it, as one batch."""
         if unknown := [name for name in template_columns(template) if name not in rows.columns]:
             raise ValueError(f"the template {template!r} names columns that the rows lack: {unknown}")
@@ -39,6 +44,18 @@ class OutputFolder(BatchFolder):
         with self.batch(replaces=old_parts) as path:
             _write_outputs(rows, path, compression_of(min(outfiles)))
 
+    def adopt_single_files(self, template: str = OUTPUT_TEMPLATE) -> list[str]:
+        """Make each loose file named like an output a part of that output, and return their names.
+
+        This carries on a target that was kept as one file per output.
+        """
+        pattern = template.format_map(dict.fromkeys(template_columns(template), "*"))
+        loose = [name for name in fnmatch.filter(self.folder.names(), pattern) if not self.folder.is_folder(name)]
+        for name in loose:
+            self.folder.create(f"{OUTFILE}={name}")
+            self.folder.move(name, f"{OUTFILE}={name}/part-{uuid.uuid4()}{posixpath.splitext(name)[1]}")
+        return loose
+
     def read(self, schema: T.StructType) -> DataFrame:
         """The rows that the outputs hold now, each with its ``outfile``. Later appends do not show in it."""
         with_name = T.StructType([*schema.fields, T.StructField(OUTFILE, T.StringType())])

@@ -62,12 +62,10 @@ def stream_delay_alerts(
             new.hint("rebalance", "oday").write.partitionBy("oday").mode("append").parquet(history_dir)
             history = batch.sparkSession.read.schema(new.schema).parquet(literal_path(history_dir))
             touched = broadcast_if_small(new.select(*JOURNEY).distinct())
-
-            def of_touched(rows: DataFrame) -> DataFrame:
-                return rows.filter(F.col("oday").between(first_day, last_day)).join(touched, list(JOURNEY), "left_semi")
-
-            current = delay_alerts(_one_per_instant(of_touched(history)), open_at_dl, close_at_dl)
-            alerts.upsert(current, withdrawn=of_touched(alerts.read()), batch_id=batch_id)
+            on_those_days = F.col("oday").between(first_day, last_day)
+            readings = _one_per_instant(history.filter(on_those_days).join(touched, list(JOURNEY), "left_semi"))
+            outdated = alerts.lookup(touched).filter(on_those_days)
+            alerts.upsert(delay_alerts(readings, open_at_dl, close_at_dl), withdrawn=outdated, batch_id=batch_id)
 
     delays = timed_rows(events, [*JOURNEY, "dl"]).filter(is_type("VP")).select(*JOURNEY, "tst", "dl")
     return for_each_batch(delays, target_dir, update)

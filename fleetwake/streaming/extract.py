@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetwake.files import Folder, literal_path
 from fleetwake.functions.times import parse_date
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec, extract_lines
-from fleetwake.operators.requests import Feed, Prefixes, pair_feeds, require_places
+from fleetwake.operators.requests import Feed, Prefixes, pair_feeds, require_distinct
 from fleetwake.sinks.outputs import OutputFolder
 from fleetwake.sources.dumps import csv_name_of_file
 from fleetwake.streaming.common import file_stream, for_each_batch
@@ -47,8 +47,8 @@ def stream_extract(
     The target's own record of dumps decides what is new. So a batch that Spark repeats after a crash adds
     nothing, and a stream can take over a target that a backfill has filled.
     """
-    require_places(store_dir, target_dir)
-    lines = dump_stream(spark, store_dir, pair_feeds(blob_prefixes, result_prefixes), dumps_per_batch)
+    feeds = require_distinct(pair_feeds(blob_prefixes, result_prefixes))
+    lines = dump_stream(spark, store_dir, feeds, dumps_per_batch)
     outputs = OutputFolder(spark, target_dir)
 
     def append(batch: DataFrame, _batch_id: int) -> None:

@@ -52,6 +52,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession, label))
 
 
+def shared(df: DataFrame) -> DataFrame:
+    """Let several branches of one plan share the scan and the shuffles behind ``df``.
+
+    Spark reuses a shuffle only if it is the same for all its readers, but pushes each reader's own columns
+    and filters down into it. Nothing is pushed through a generator, so this passes the rows through one.
+    """
+    return df.select(F.inline(F.array(F.struct("*"))))
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the several actions in a block. What a lost executor held is computed again."""

@@ -1,9 +1,10 @@
 import os
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests.awkward_tables import write_awkward_tables
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +13,10 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        # Tests run each plan once on few rows, so optimising compilation and call tracing would not pay off.
+        .config("spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Far from UTC and with clock changes, so that any reliance on the session's zone shows.
@@ -40,11 +45,28 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def store(tmp_path) -> Path:
+    (tmp_path / "store").mkdir()
+    return tmp_path / "store"
+
+
+@pytest.fixture
+def target(tmp_path) -> Path:
+    (tmp_path / "target").mkdir()
+    return tmp_path / "target"
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 @pytest.fixture(scope="session")
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
+def awkward_dir(tmp_path_factory) -> str:
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request, data_root) -> str:
-    return f"{data_root}/{request.param}"
+@pytest.fixture(params=["sample", "awkward"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")

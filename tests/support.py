@@ -4,15 +4,20 @@ from __future__ import annotations
 
 import datetime
 import gzip
+import itertools
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from fleetwake.files import Folder
 from fleetwake.operators.transforms import cast_datetime_columns
 from fleetwake.schema import RAW_COLUMNS, raw_schema
 
@@ -53,6 +58,34 @@ def write_lines(path: Path, lines: Iterable[str]) -> Path:
     return path
 
 
+def upload(store: Path, blob: str, *messages: dict) -> Path:
+    """Put a dump such as ``positions/2024-10-29-05`` in a store."""
+    return write_lines(store / f"{blob}.csv", map(dump_line, messages))
+
+
+class Killed(BaseException):
+    """Stands for the end of the process: no error handling in the library sees it."""
+
+
+@contextmanager
+def killed_at_move(number: int) -> Iterator[None]:
+    """Run a job that is killed in place of its move with this number, counted from 0."""
+    moves, real_move = itertools.count(), Folder.move
+
+    def move(folder: Folder, source: str, destination: str) -> None:
+        if next(moves) >= number:
+            raise Killed
+        real_move(folder, source, destination)
+
+    with mock.patch.object(Folder, "move", move), pytest.raises(Killed):
+        yield
+
+
+def snapshot(folder: Path) -> dict[Path, tuple[int, bytes]]:
+    """Every file below a folder, with its time and content."""
+    return {path: (path.stat().st_mtime_ns, path.read_bytes()) for path in folder.rglob("*") if path.is_file()}
+
+
 def read_lines(path: Path) -> list[str]:
     """The lines of a file, or of a folder's visible files in name order."""
     if path.is_dir():
@@ -86,15 +119,19 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and bag of rows. Doubles may differ in their last digits."""
     actual, expected = _naive(actual), _naive(expected)
-    assert list(zip(actual.column_names, actual.schema.types)) == list(zip(expected.column_names, expected.schema.types))
-    for got, wanted in zip(rows_of(actual), rows_of(expected)):
+    assert actual.schema == expected.schema, f"got\n{actual.schema}\nwanted\n{expected.schema}"
+    # As numbers, because Python has no datetime for an instant just past the year 9999.
+    for got, wanted in zip(*(rows_of(_instants_as(pa.int64(), table)) for table in (actual, expected))):
         assert all(map(_same_value, got, wanted)), f"\n   got {got}\nwanted {wanted}"
-    assert actual.num_rows == expected.num_rows
+    assert actual.num_rows == expected.num_rows, f"got {actual.num_rows} rows, wanted {expected.num_rows}"
 
 
 def _naive(result: DataFrame | pa.Table) -> pa.Table:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    kinds = [pa.timestamp("us") if pa.types.is_timestamp(kind) else kind for kind in table.schema.types]
+    return _instants_as(pa.timestamp("us"), result.toArrow() if isinstance(result, DataFrame) else result)
+
+
+def _instants_as(kind: pa.DataType, table: pa.Table) -> pa.Table:
+    kinds = [kind if pa.types.is_timestamp(own) else own for own in table.schema.types]
     return table.cast(pa.schema(zip(table.column_names, kinds)))
 
 
