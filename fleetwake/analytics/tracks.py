@@ -51,7 +51,8 @@ def standstill_episodes(
     reading = F.when(F.col("still").isNotNull(), F.struct("tst", "still"))
     # A reading goes on from the one before it; any other message, if the readings on both sides of it do.
     onward = F.coalesce(reading, "after")
-    goes_on = holds(F.col("before.still") & onward["still"] & (seconds_between("before.tst", onward["tst"]) <= max_gap_s))
+    gap_s = seconds_between("before.tst", onward["tst"])
+    goes_on = holds(F.col("before.still") & onward["still"] & (gap_s <= max_gap_s))
     standing = along_time(instants, JOURNEY, before=previous(reading), after=following(reading)).filter(
         F.col("still") | goes_on
     )

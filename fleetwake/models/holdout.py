@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.operators.requests import Day, parse_day
+from fleetwake.operators.requests import Day, day_literal
 from fleetwake.workspace import materialize
 
 
 def split_at(examples: DataFrame, day: Day) -> tuple[DataFrame, DataFrame]:
     """The examples of operating days before ``day``, and the rest. They are worked out once for all readers."""
-    examples, is_past = materialize(examples, "examples"), F.col("oday") < parse_day(day)
+    examples, is_past = materialize(examples, "examples"), F.col("oday") < day_literal(day)
     return examples.filter(is_past), examples.filter(~is_past)

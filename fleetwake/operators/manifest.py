@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetwake.files import Folder
 from fleetwake.functions.names import trim_slashes
 from fleetwake.functions.times import format_date, parse_date
-from fleetwake.operators.requests import BadRequest, Day, Feed, parse_day, requested_feeds
+from fleetwake.operators.requests import BadRequest, Day, Feed, day_literal, parse_day, requested_feeds
 from fleetwake.operators.runs import find_runs
 from fleetwake.operators.sequences import ordered_scan, previous
 from fleetwake.workspace import listing_frame
@@ -45,7 +45,7 @@ def hourly_manifest(
     if target_dir is not None:
         Folder(spark, target_dir).require()
     places = {"storage_url": F.lit(storage_url), "target_dir": F.lit(target_dir and str(target_dir)).cast("string")}
-    return multi_feed_manifest(feeds_frame(spark, feeds).withColumns(places), F.lit(first), F.lit(last))
+    return multi_feed_manifest(feeds_frame(spark, feeds).withColumns(places), day_literal(first), day_literal(last))
 
 
 def feeds_frame(spark: SparkSession, feeds: Sequence[Feed]) -> DataFrame:

@@ -52,6 +52,11 @@ def parse_day(day: Day) -> datetime.date:
         raise BadRequest("bad_date", f"{day} is not in the calendar") from error
 
 
+def day_literal(day: Day) -> Column:
+    """The date as a constant column. It goes as text, because Java's old date class misreads early years."""
+    return F.lit(parse_day(day).isoformat()).cast("date")
+
+
 def pair_feeds(blob_prefixes: Prefixes, result_prefixes: Prefixes) -> list[Feed]:
     """Pair two lists, or two comma-separated texts, by position."""
     blobs, results = _items(blob_prefixes), _items(result_prefixes)

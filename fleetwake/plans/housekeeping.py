@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.times import millis_to_date, millis_to_timestamp, time_slot
 from fleetwake.functions.values import holds, nulls_last
-from fleetwake.operators.requests import Day, parse_day
+from fleetwake.operators.requests import Day, day_literal
 from fleetwake.operators.transforms import has_values
 from fleetwake.schema import VEHICLE
 from fleetwake.sinks.tables import write_table
@@ -43,7 +43,7 @@ def thin_old_positions(raw: DataFrame, before: Day, path: str, every_s: int = 60
     """
     dated = raw.withColumn("operating_day", millis_to_date("oday"))
     is_position = F.col("event_type") == "VP"
-    thinnable = holds(is_position & has_values(raw, [*VEHICLE, "tst"]) & (F.col("operating_day") < parse_day(before)))
+    thinnable = holds(is_position & has_values(raw, [*VEHICLE, "tst"]) & (F.col("operating_day") < day_literal(before)))
     earliest = (
         dated.filter(thinnable)
         .groupBy("operating_day", *VEHICLE, time_slot(millis_to_timestamp("tst"), every_s))

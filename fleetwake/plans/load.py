@@ -43,7 +43,10 @@ class EventWarehouse(BatchFolder):
         available = {dump.csv_name: dump for dump in dumps.available()}
         pending = self.unseen(available)
         is_loaded = F.col("verdict") == LOADED
-        folders = {"table": F.when(is_loaded, "events").otherwise("quarantine"), "oday": F.when(is_loaded, F.col("oday"))}
+        folders = {
+            "table": F.when(is_loaded, "events").otherwise("quarantine"),
+            "oday": F.when(is_loaded, F.col("oday")),
+        }
         for batch in dumps.in_batches([available[name] for name in pending]):
             judged = judge_lines(dumps.store.lines(batch)).withColumns(folders)
             with self.batch([dump.csv_name for dump in batch]) as path:

@@ -22,7 +22,8 @@ _SCHEMA = "oper int, veh int, first_tst timestamp, last_tst timestamp, row_count
 
 def read_vehicle_sessions(spark: SparkSession, target_dir: str) -> DataFrame:
     """Every session so far, each vehicle's unfinished one included."""
-    return _table(spark, target_dir).read().withColumn("routes", F.size("route_names").cast("bigint")).drop("route_names")
+    sessions = _table(spark, target_dir).read()
+    return sessions.withColumn("routes", F.size("route_names").cast("bigint")).drop("route_names")
 
 
 def stream_vehicle_sessions(events: DataFrame, target_dir: str, max_silence_s: int = 300) -> DataStreamWriter:

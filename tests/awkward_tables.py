@@ -28,10 +28,16 @@ ODD_VALUES = {
     "string": ODD_TEXTS,
 }
 ODD_FIELDS = [
-    *("", " ", "NA", '"NA"', '""', "na", "null", " 2 ", '"2"', ' "2" ', '" 2"', "+2", "-0", "007", "6.0", "1e3", "1E+3"),
-    *(".5", "5.", ".", "-", "1e", "1d", "2f", "0x1p3", "NaN", "nan", "Inf", "-Inf", "+Inf", "Infinity", "1_000"),
-    *("2147483647", "2147483648", "-2147483648", "T", "tRuE", "F", "yes", "n", '"1,5"', '"a ""b"", c"', "1056", "ä"),
+    *("", " ", "NA", '"NA"', '""', "na", "null"),
+    *(" 2 ", '"2"', ' "2" ', '" 2"', "+2", "-0", "007"),
+    *("6.0", "1e3", "1E+3", ".5", "5.", ".", "-", "1e", "1d", "2f", "0x1p3"),
+    *("NaN", "nan", "Inf", "-Inf", "+Inf", "Infinity"),
+    *("1_000", "2147483647", "2147483648", "-2147483648"),
+    *("T", "tRuE", "F", "yes", "n"),
+    *('"1,5"', '"a ""b"", c"', "1056", "ä"),
 ]
+# Milliseconds between two messages, and how often each occurs.
+PAUSES = {0: 20, 0.5: 1, 5000: 50, 15_000: 20, 30_000: 6, 60_000: 3, 300_000: 1, 2 * HOUR_MS: 0.5}
 PLACES = [(57.2, 25.6), (57.2, 25.6), (57.2, 25.6), (-0.0012, -0.0012), (-16.5, 179.999), (89.9985, 10.0)]
 
 
@@ -59,7 +65,7 @@ def _journey(rng: random.Random) -> list[dict]:
     now = oday + rng.choice([12, 24]) * HOUR_MS - 15_000 * rng.randrange(40)
     (lat, long), stop, odo, dl, spd, rows = rng.choice(PLACES), rng.randrange(4), 0, -150, 0.0, []
     for _ in range(rng.choice([1, 2, 40, 80, 120])):
-        now += rng.choices([0, 0.5, 5000, 15_000, 30_000, 60_000, 300_000, 2 * HOUR_MS], [20, 1, 50, 20, 6, 3, 1, 0.5])[0]
+        now += rng.choices(list(PAUSES), list(PAUSES.values()))[0]
         if rng.random() < 0.3:
             lat = round(lat + rng.choice([-0.0002, 0, 0.0002, 0.0004]), 6)
             long = round((long + rng.choice([0, 0.0004]) + 180) % 360 - 180, 6)
@@ -119,7 +125,8 @@ def _files(rng: random.Random, messages: list[dict]) -> dict[str, pa.Table]:
         "vp_2020-02-29-12.csv.gz": third,
         **dict.fromkeys(["vp_2023-02-29-12.csv", "xvp_2024-10-29-23.csv", "vp_2024-10-29-23.csv.gz.gz"], first[:2]),
     }
-    uploads = [datetime.datetime(2024, 10, 29, tzinfo=datetime.UTC) + datetime.timedelta(hours=12 * n) for n in range(6)]
+    first_upload = datetime.datetime(2024, 10, 29, tzinfo=datetime.UTC)
+    uploads = [first_upload + datetime.timedelta(hours=12 * n) for n in range(6)]
 
     def listing(column: str, names) -> pa.Table:
         return pa.table({column: list(names), "modified_at": [rng.choice(uploads) for _ in names]})

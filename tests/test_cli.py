@@ -17,7 +17,8 @@ def test_mirror_then_extract_with_options(spark, tmp_path, store, target, capsys
 
 def test_a_report_is_saved_whole(spark, sample_dir, target):
     main(["report", "run_request_checks", "--tables", sample_dir, "--save", f"{target}/checks"])
-    assert spark.read.parquet(f"{target}/checks").count() == spark.read.parquet(f"{sample_dir}/run_requests.parquet").count()
+    requests = spark.read.parquet(f"{sample_dir}/run_requests.parquet")
+    assert spark.read.parquet(f"{target}/checks").count() == requests.count()
 
 
 def test_a_bad_argument_ends_with_a_message(spark, store, target, capsys):

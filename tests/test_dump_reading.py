@@ -17,7 +17,10 @@ FIELDS = {
         **dict.fromkeys(["1d", "0x1p3", "nan", "Infinity", "+Inf", "-", "1e", '"1,5"', "7.5 m/s", ""]),
     },
     "drst": {"true": True, "T": True, "1": True, "FALSE": False, "f": False, "0": False, "yes": None, "n": None},
-    "headsign": {"1006 3": "1006 3", ' "a,""b""" ': 'a,"b"', '" x "': " x ", "Töölö\\": "Töölö\\", '""': None, '"NA"': None},
+    "headsign": {
+        **{"1006 3": "1006 3", ' "a,""b""" ': 'a,"b"', '" x "': " x ", "Töölö\\": "Töölö\\"},
+        **dict.fromkeys(['""', '"NA"']),
+    },
 }
 
 
@@ -75,6 +78,7 @@ def test_no_files_give_no_rows(spark):
 
 
 def test_commas_inside_quotes_separate_no_fields(spark):
-    cases = {"": 1, "a,b": 2, ",,": 3, '"a,b","c,""d,"': 2, ' "a,b" ,c': 2, 'a"b,c"d': 2, '"' + 'x,""' * 9000 + '",y': 2}
+    cases = {"": 1, "a,b": 2, ",,": 3, '"a,b","c,""d,"': 2, ' "a,b" ,c': 2, 'a"b,c"d': 2}
+    cases['"' + 'x,""' * 9000 + '",y'] = 2
     lines = spark.createDataFrame([(line,) for line in cases], "line string")
     assert dict(lines.select("line", field_count("line")).collect()) == cases

@@ -116,10 +116,11 @@ def test_stop_clusters_are_settled_and_explain_half_the_variance(spark, data_dir
 @pytest.mark.parametrize(("dwells", "clusters"), [([], 0), ([5, 5], 1), ([5, 5, 9, 90], 3)])
 def test_few_kinds_of_stop_give_few_clusters(spark, dwells, clusters):
     rows = [message(s, kind, stop=n) for n, dwell in enumerate(dwells) for s, kind in ((0, "ARS"), (dwell, "PDE"))]
-    assert {row.cluster_id for row in stop_types.cluster_stops(events_frame(spark, rows)).collect()} == set(range(clusters))
+    result = stop_types.cluster_stops(events_frame(spark, rows))
+    assert {row.cluster_id for row in result.collect()} == set(range(clusters))
 
 
-def round_the_corner(driven_m: float) -> dict:
+def on_the_road(driven_m: float) -> dict:
     """The true place and heading on a road that runs 1,000 m north and then east."""
     return position(min(driven_m, 1000), max(driven_m - 1000, 0)) | {"hdg": 0 if driven_m < 1000 else 90}
 
@@ -127,7 +128,7 @@ def round_the_corner(driven_m: float) -> dict:
 def noisy_journey(rng: random.Random, veh: int, speed: float = 10, length_m: float = 2000) -> list[dict]:
     rows = []
     for n in range(round(length_m / speed / 5) + 1):
-        true = round_the_corner(n * 5 * speed)
+        true = on_the_road(n * 5 * speed)
         noise = {"lat": true["lat"] + rng.gauss(0, 5) * METRE, "long": true["long"] + rng.gauss(0, 5) * METRE / SHRINK}
         rows.append(message(5 * n - 100, veh=veh, spd=speed, odo=round(n * 5 * speed), dl=0, **true | noise))
     return rows
@@ -145,8 +146,8 @@ def test_smoothing_halves_the_error_and_mends_faulty_fixes(spark):
 
     result = rows_of(smoothing.smooth_tracks(events_frame(spark, [*rows, *rows, message(veh=9, lat=None)])))
     assert result.pop()[3:] == (None, None, None, 0)
-    errors = [metres_apart(*found[3:5], round_the_corner(row["odo"])) for found, row in zip(result, rows, strict=True)]
-    raw_errors = [metres_apart(row["lat"], row["long"], round_the_corner(row["odo"])) for row in rows]
+    errors = [metres_apart(*found[3:5], on_the_road(row["odo"])) for found, row in zip(result, rows, strict=True)]
+    raw_errors = [metres_apart(row["lat"], row["long"], on_the_road(row["odo"])) for row in rows if row["lat"]]
     assert np.median(errors) < 0.5 * np.median(raw_errors)
     assert max(errors) < 20
 
@@ -157,7 +158,7 @@ def test_a_route_shape_follows_the_road_despite_short_runs(spark):
     rows += noisy_journey(rng, 20, length_m=600)
     shape = sorted(route_shapes.infer_route_shapes(events_frame(spark, rows), points=21).collect())
     assert [(point.point_no, point.journeys) for point in shape] == [(n, 10) for n in range(1, 22)]
-    assert max(metres_apart(p.lat, p.long, round_the_corner(100 * n)) for n, p in enumerate(shape)) < 25
+    assert max(metres_apart(p.lat, p.long, on_the_road(100 * n)) for n, p in enumerate(shape)) < 25
     assert shape[-1].along_m == pytest.approx(2000, rel=0.02)
 
 

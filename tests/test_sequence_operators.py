@@ -44,7 +44,8 @@ def test_a_scan_gives_the_same_whatever_the_chunks(spark, chunk_width):
             expected.add((key, t, [None, *before][-1], [*after, None][0], index + 1, so_far, so_far + sum(after)))
 
     amount = F.coalesce("v", F.lit(0))
-    steps = {"a": previous("v"), "b": following("v"), "c": row_number(), "d": running_sum(amount), "e": group_sum(amount)}
+    steps = {"a": previous("v"), "b": following("v"), "c": row_number()}
+    steps |= {"d": running_sum(amount), "e": group_sum(amount)}
     result = ordered_scan(frame(spark, groups), ["key"], ["t"], F.floor(F.col("t") / chunk_width), **steps)
     assert sorted(rows_of(result.select("key", "t", *steps)), key=repr) == sorted(expected, key=repr)
 
@@ -60,7 +61,7 @@ def test_runs_are_joined_across_any_number_of_chunks(spark, chunk_width):
 
 def test_one_huge_group_is_spread_over_all_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
-    rows = spark.range(20_000).select((F.col("id") < 0).alias("key"), F.timestamp_seconds(F.col("id") * 60).alias("tst"))
+    rows = spark.range(20_000).selectExpr("id < 0 AS key", "timestamp_seconds(id * 60) AS tst")
     per_task = along_time(rows, ["key"], n=row_number()).groupBy(F.spark_partition_id()).agg(F.count("n"), F.max("n"))
     _, sizes, highest = zip(*per_task.collect())
     assert max(sizes) < 20_000 / 4

@@ -43,7 +43,7 @@ def test_tracks_too_long_for_one_task_come_out_the_same(spark):
     rng = random.Random(1)
     shapes = {
         "arc": [(57.2 + 0.01 * math.sin(n / 30) + rng.gauss(0, 1e-4), 25.6 + n * 2e-4) for n in range(90)],
-        "loop": [(57.2 + 0.01 * math.sin(n * math.pi / 30), 25.6 + 0.02 * math.cos(n * math.pi / 30)) for n in range(61)],
+        "loop": [(57.2 + 0.01 * math.sin(a), 25.6 + 0.02 * math.cos(a)) for a in map(math.radians, range(0, 361, 6))],
         "plateau": [(57.2 + 0.001 * (20 <= n < 40), 25.6 + n * 2e-4) for n in range(60)],
         "short": [(57.2, 25.6), (57.21, 25.6), (57.2, 25.61)],
         "straight": [(57.2, 25.6 + n * 2e-4) for n in range(50)],

@@ -66,7 +66,8 @@ def test_each_dump_is_extracted_once_by_stream_or_batch(spark, store, target):
 
 
 def test_a_message_is_passed_on_once_however_late_its_repeat(spark, feed):
-    first = [message(uuid="a", dl=1), message(uuid="a", dl=1), message(1e8, uuid="b"), message(), message(math.nan, uuid="c")]
+    unidentified = [message(), message(math.nan, uuid="c")]
+    first = [message(uuid="a", dl=1), message(uuid="a", dl=1), message(1e8, uuid="b"), *unidentified]
     later = [message(uuid="a", dl=2), message(uuid="A"), message(-1e8, uuid="a")]
     table = spark.read.parquet(feed(messages.stream_dedupe, first, later))
     assert rows_of(table.select("uuid", "tst", "dl")) == [

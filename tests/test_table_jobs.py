@@ -99,10 +99,11 @@ def test_a_keyed_table_follows_inserts_updates_and_withdrawals(spark, target):
 
 def test_deduplication_writes_whole_first_deliveries_and_the_rest_apart(spark, target):
     kept = [message(uuid="b", received_at=1, dl=1), message(event_type="vp")]
-    repeats = [kept[0], message(uuid="a", received_at=math.nan), message(received_at=1), message(uuid="c", received_at=1)]
+    repeats = [kept[0], *(message(uuid=u, received_at=r) for u, r in (("a", math.nan), (None, 1), ("c", 1)))]
     aside = [message(veh=None), message(tst=1e300), message(event_type=None)]
     report = dedupe_events(raw_frame(spark, repeats + aside + kept), str(target))
-    assert rows_of(report.select("event_type", "uuid", "copies", "distinct_uuids")) == [("VP", "b", 5, 3), ("vp", None, 1, 0)]
+    counts = report.select("event_type", "uuid", "copies", "distinct_uuids")
+    assert rows_of(counts) == [("VP", "b", 5, 3), ("vp", None, 1, 0)]
     assert_same_table(spark.read.parquet(f"{target}/events"), raw_table(kept))
     assert_same_table(spark.read.parquet(f"{target}/set_aside"), raw_table(aside))
 
@@ -114,7 +115,8 @@ def test_thinning_keeps_rows_whole_and_a_second_pass_removes_nothing(spark, targ
     assert [row[1:] for row in rows_of(report)] == [(1, 1, 1), (6, 4, 3), (2, 2, 2)]
     thinned = spark.read.parquet(f"{target}/once").drop("operating_day")
     assert_same_table(thinned, raw_table(kept))
-    assert all(row.rows_before == row.rows_after for row in thin_old_positions(thinned, "2024-10-30", f"{target}/twice").collect())
+    again = thin_old_positions(thinned, "2024-10-30", f"{target}/twice")
+    assert all(row.rows_before == row.rows_after for row in again.collect())
 
 
 def test_a_violating_row_is_listed_once_with_all_its_rules(spark):

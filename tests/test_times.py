@@ -41,7 +41,8 @@ def test_conversions_and_formats_ignore_the_session_zone(spark, configure, zone)
 
     def expected(text):
         moment = datetime.datetime.fromisoformat(text)
-        return moment, moment.date(), f"{text[:23]}Z", text[:10], f"{text[:4]}/{text[11:19]}", text[:10].replace("-", "")
+        custom = (f"{text[:4]}/{text[11:19]}", text[:10].replace("-", ""))
+        return moment, moment.date(), f"{text[:23]}Z", text[:10], *custom
 
     assert rows_of(result) == sorted(map(expected, INSTANTS.values()))
 

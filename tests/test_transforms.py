@@ -5,7 +5,7 @@ import pytest
 from fleetwake.functions.names import render_output_name, template_columns, trim_slashes
 from fleetwake.operators import transforms
 from fleetwake.operators.extract import EXTRACT_COLUMNS, ExtractSpec, extract_lines, extract_rows
-from fleetwake.schema import RAW_COLUMNS, column_types, event_schema, export_schema, raw_schema
+from fleetwake.schema import column_types, event_schema, export_schema, raw_schema
 from tests.support import dump_line, message, raw_frame, rows_of
 
 
@@ -59,7 +59,8 @@ def test_the_extract_matches_exactly_and_keeps_repeats(spark):
         *(message(oday=oday) for oday in (None, math.nan, math.inf, 1e300)),
         message(dir=None),
     ]
-    result = extract_rows(raw_frame(spark, [message(), message(), message(route="1059", dir=0, tst=math.nan), *dropped]))
+    kept = [message(), message(), message(route="1059", dir=0, tst=math.nan)]
+    result = extract_rows(raw_frame(spark, kept + dropped))
     assert tuple(result.columns) == EXTRACT_COLUMNS
     assert rows_of(result.select("route", "dir", "oday", "tst")) == [
         ("1056", 1, "2024-10-29", "2024-10-29T12:00:00.000Z"),

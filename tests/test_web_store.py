@@ -35,7 +35,8 @@ def answering(by_hour: dict[int, bytes | int | None]):
             raise HTTPError(request.full_url, answer, "error", {}, None)
         start = int(request.get_header("Range", "bytes=0-")[6:-1])
         headers = {"Content-Length": str(len(answer) - start), "Accept-Ranges": "bytes"}
-        return addinfourl(io.BytesIO(answer[start:]), headers, request.full_url, 206 if "Range" in request.headers else 200)
+        status = 206 if "Range" in request.headers else 200
+        return addinfourl(io.BytesIO(answer[start:]), headers, request.full_url, status)
 
     return open_url
 
