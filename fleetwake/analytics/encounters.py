@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.basics import is_type, timed_rows, vehicle_id, visits
 from fleetwake.functions.geo import cube_of, cubes_near, distance_m, is_located
 from fleetwake.functions.times import add_seconds, seconds_between, slot_start, time_slot
+from fleetwake.operators.joins import join_totals
 from fleetwake.schema import JOURNEY, LINE
 from fleetwake.workspace import materialize
 
@@ -74,7 +75,7 @@ def vehicle_bunching(events: DataFrame, within_m: float = 300, slot_s: int = 30)
     )
     positions = materialize(positions, "slot-positions")
     cubes = positions.groupBy(*scene, "cube").agg((F.min("vehicle") < F.max("vehicle")).alias("shared"))
-    marked = positions.join(cubes, [*scene, "cube"])
+    marked = join_totals(positions, cubes, [*scene, "cube"])
 
     area_m = 8 * within_m
     searching = marked.filter(~F.col("shared")).withColumn("area", F.explode(cubes_near("place", within_m, area_m)))

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.basics import fixes, is_type, on_their_day, step_m, time_of, timed_rows
-from fleetwake.functions.times import HOUR_S, add_seconds, millis_to_date, planned_start, seconds_between, time_slot
+from fleetwake.analytics.basics import fix_of_instant, fixes, is_type, on_their_day, step_m, time_of, timed_rows
+from fleetwake.functions.geo import is_located
+from fleetwake.functions.times import (
+    HOUR_S,
+    add_seconds,
+    millis_to_date,
+    planned_start,
+    seconds_between,
+    time_slot,
+    utc_date,
+)
+from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.operators.sequences import along_time, group_sum, ordered_scan, previous, row_number, running_sum
 from fleetwake.schema import JOURNEY, LOCAL_ZONE, TRIP, VEHICLE
-from fleetwake.workspace import broadcast_if_small
 
 _ONE_MICROSECOND = 1e-6
 
@@ -49,7 +58,7 @@ def double_signed_trips(events: DataFrame) -> DataFrame:
     primary = F.min(F.struct(-F.col("message_times"), *VEHICLE, "first", "last"))
     trips = journeys.groupBy(*TRIP).agg(F.count("*").alias("vehicles"), primary.alias("primary"))
     overlaps = (F.col("first") <= F.col("primary.last")) & (F.col("last") >= F.col("primary.first"))
-    return journeys.join(trips.filter(F.col("vehicles") > 1), list(TRIP)).select(
+    return join_totals(journeys, trips.filter(F.col("vehicles") > 1), TRIP).select(
         *JOURNEY,
         "vehicles",
         "message_times",
@@ -140,6 +149,29 @@ def peak_vehicles_in_service(events: DataFrame) -> DataFrame:
     )
 
 
+def dead_running(events: DataFrame, max_gap_s: float = 60) -> DataFrame:
+    """Per operator and UTC date, the metres driven in service and out of it, such as to and from the depot.
+
+    A step between two fixes is in service if a message at its end says so. Longer gaps count for neither.
+    """
+    instants = (
+        timed_rows(events, VEHICLE)
+        .filter(is_type("VP") & is_located())
+        .groupBy("tst", *VEHICLE)
+        .agg(fix_of_instant().alias("fix"), F.bool_or(F.col("journey_type").eqNullSafe("journey")).alias("in_service"))
+    )
+    driven_m = F.when(seconds_between("before.tst", "tst") <= max_gap_s, step_m("before", "fix")).otherwise(0.0)
+    return (
+        along_time(instants, VEHICLE, before=previous("fix"))
+        .groupBy("oper", utc_date("tst").alias("utc_date"))
+        .agg(
+            F.sum(F.when(F.col("in_service"), driven_m).otherwise(0.0)).alias("service_m"),
+            F.sum(F.when(F.col("in_service"), 0.0).otherwise(driven_m)).alias("dead_m"),
+        )
+        .withColumn("dead_share", F.try_divide("dead_m", F.col("service_m") + F.col("dead_m")))
+    )
+
+
 def sample_journeys(events: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:
     """Draw exactly one in ``one_in`` of each route's journeys, rounded up.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.basics import MAX_SPEED_M_S, is_type, timed_rows, vehicle_id
 from fleetwake.functions.geo import grid_cell, is_located
 from fleetwake.operators.graphs import connected_components
+from fleetwake.operators.joins import join_totals
 from fleetwake.operators.similarity import similar_sets
 from fleetwake.schema import JOURNEY, VEHICLE
 from fleetwake.workspace import materialize
@@ -74,7 +75,7 @@ def route_footprints(events: DataFrame, min_percent: int = 1, grid: Grid = (2000
     positions = events.filter(is_type("VP") & is_located() & F.col("route").isNotNull())
     cells = positions.groupBy("route", *grid_cell(*grid)).count()
     totals = cells.groupBy("route").agg(F.sum("count").alias("total"))
-    major = cells.join(totals, "route").filter(100 * F.col("count") >= min_percent * F.col("total"))
+    major = join_totals(cells, totals, ["route"]).filter(100 * F.col("count") >= min_percent * F.col("total"))
     return major.select("route", F.struct("cell_lat", "cell_long").alias("cell"))
 
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import MAX_SPEED_M_S, is_type, timed_rows
 from fleetwake.functions.geo import is_located
-from fleetwake.functions.times import HOUR_S, micros_between, millis_to_date, slot_start
+from fleetwake.functions.times import DAY_S, HOUR_S, micros_between, millis_to_date, seconds_between, slot_start
 from fleetwake.functions.values import finite, holds, is_finite
 from fleetwake.operators.asof import asof_join
+from fleetwake.operators.joins import broadcast_if_small, sealed
 from fleetwake.operators.quantiles import percentile, rank_values, value_count
 from fleetwake.operators.transforms import has_values, require_keys
 from fleetwake.schema import RAW_COLUMNS, VEHICLE
+from fleetwake.workspace import materialize
 
 _MINUTE_MS = 60_000
 
@@ -166,3 +168,39 @@ def repair_missing_keys(events: DataFrame, within_s: float = 300) -> DataFrame:
         F.coalesce("dir", "match.dir").alias("dir"),
         F.col("match").isNotNull().alias("repaired"),
     )
+
+
+def repair_event_times(events: DataFrame, credible_s: float = 2 * DAY_S, within_s: float = 300) -> DataFrame:
+    """Rows whose clock gave no time or one far from their receipt, each with a ``repaired_tst``.
+
+    That is the time of receipt less the latency of the vehicle's nearest sound message within
+    ``within_s``. Without such a message it is the time of receipt, and ``latency_ms`` is null.
+    """
+    rows = require_keys(events, [*VEHICLE, "received_at"]).select("uuid", *VEHICLE, "received_at", "tst")
+    is_sound = holds(F.abs(seconds_between("tst", "received_at")) <= credible_s)
+    sound = rows.filter(is_sound).withColumn("latency_us", micros_between("tst", "received_at"))
+    matched = asof_join(rows.filter(~is_sound), sound, VEHICLE, ["latency_us"], within_s, True, "received_at")
+    repaired = F.timestamp_micros(F.unix_micros("received_at") - F.coalesce("match.latency_us", F.lit(0)))
+    latency_ms = F.col("match.latency_us") / 1000
+    return matched.select(*rows.columns, repaired.alias("repaired_tst"), latency_ms.alias("latency_ms"))
+
+
+def message_corrections(raw: DataFrame) -> DataFrame:
+    """For each column, in how many of the messages delivered more than once the deliveries disagree.
+
+    This shows what is at stake in keeping the first or the latest delivery. Repeated ids are found
+    first, so only their rows are compared column by column.
+    """
+    repeated = raw.dropna(subset="uuid").groupBy("uuid").count().filter(F.col("count") > 1)
+    repeated = broadcast_if_small(materialize(repeated.select("uuid"), "repeated-ids"))
+    columns = [name for name in RAW_COLUMNS if name != "uuid"]
+    disagreements = [F.expr(f"min(`{n}`) < max(`{n}`) OR count(`{n}`) NOT IN (0, count(*)) AS `{n}`") for n in columns]
+    return (
+        raw.join(repeated, "uuid", "left_semi")
+        .transform(sealed)
+        .groupBy("uuid")
+        .agg(*disagreements)
+        .unpivot([], columns, "column_name", "differs")
+        .groupBy("column_name")
+        .agg(F.count("*").alias("repeated_messages"), F.count_if("differs").alias("changed_messages"))
+    )

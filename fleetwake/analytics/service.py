@@ -6,9 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import MAX_RIDE_S, hops, is_type, timed_rows, visits
-from fleetwake.functions.times import add_seconds, seconds_between, time_slot
+from fleetwake.functions.times import HOUR_S, add_seconds, seconds_between, time_slot
+from fleetwake.operators.joins import join_totals, sealed
 from fleetwake.operators.quantiles import excess_over_percentile, percentile, rank_values, value_count
-from fleetwake.operators.sequences import along_order, along_time, group_sum, previous, row_number
+from fleetwake.operators.sequences import (
+    along_order,
+    along_time,
+    following,
+    group_sum,
+    ordered_scan,
+    previous,
+    row_number,
+)
 from fleetwake.schema import JOURNEY, LINE
 
 _CALL = (*JOURNEY, "stop")
@@ -42,10 +51,11 @@ def stop_pair_travel_times(events: DataFrame, max_ride_s: int = MAX_RIDE_S) -> D
     arriving = calls.select(
         *JOURNEY, F.col("stop").alias("to_stop"), "arrival", time_slot("arrival", max_ride_s).alias("slot")
     )
-    rides = (
+    rides = sealed(
         leaving.join(arriving, [*JOURNEY, "slot"])
         .withColumn("ride_s", seconds_between("departure", "arrival"))
         .filter((F.col("from_stop") != F.col("to_stop")) & (F.col("ride_s") > 0) & (F.col("ride_s") <= max_ride_s))
+        .select("from_stop", "to_stop", "route", "ride_s")
     )
     pair = ["from_stop", "to_stop"]
     times = (
@@ -111,6 +121,30 @@ def route_punctuality(events: DataFrame, early_s: int = 60, late_s: int = 180, c
     )
 
 
+def traffic_light_requests(events: DataFrame, within_s: float = 60) -> DataFrame:
+    """Per route and direction, the requests for a green light, and how many were answered and how fast.
+
+    An answer (TLA) belongs to the journey's latest request (TLR) before it, if that is recent enough.
+    """
+    signals = (
+        timed_rows(events).filter(is_type("TLR", "TLA")).select(*JOURNEY, "tst", is_type("TLA").alias("is_answer"))
+    )
+    order = ["tst", "is_answer"]
+    wait_s = seconds_between("tst", "next.tst")
+    answer_s = F.when(F.col("next.is_answer") & (wait_s <= within_s), wait_s)
+    return (
+        ordered_scan(signals.distinct(), JOURNEY, order, time_slot("tst", HOUR_S), next=following(F.struct(*order)))
+        .filter(~F.col("is_answer"))
+        .groupBy(*LINE)
+        .agg(
+            F.count("*").alias("requests"),
+            F.count(answer_s).alias("answered"),
+            F.avg(answer_s).alias("mean_answer_s"),
+            F.max(answer_s).alias("max_answer_s"),
+        )
+    )
+
+
 def occupancy_profile(events: DataFrame, crowded_from: int = 80) -> DataFrame:
     """How full vehicles leave each stop of a route, and at which stop the mean load peaks."""
     stops = (
@@ -127,7 +161,7 @@ def occupancy_profile(events: DataFrame, crowded_from: int = 80) -> DataFrame:
         )
     )
     peaks = stops.groupBy(*LINE).agg(F.min(F.struct(-F.col("mean_occu"), "stop"))["stop"].alias("peak"))
-    return stops.join(peaks, list(LINE)).select(*stops.columns, (F.col("stop") == F.col("peak")).alias("is_peak"))
+    return join_totals(stops, peaks, LINE).select(*stops.columns, (F.col("stop") == F.col("peak")).alias("is_peak"))
 
 
 def route_stop_patterns(events: DataFrame) -> DataFrame:

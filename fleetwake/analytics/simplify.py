@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.basics import fixes, timed_rows
 from fleetwake.functions.geo import METRES_PER_DEGREE
 from fleetwake.functions.values import clamp
+from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.sequences import along_time, row_number
 from fleetwake.schema import JOURNEY
-from fleetwake.workspace import broadcast_if_small, materialize
+from fleetwake.workspace import materialize
 
 # The array functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,10 +9,11 @@ from fleetwake.analytics.basics import dwells, fixes, is_type, time_of, timed_ro
 from fleetwake.functions.geo import cube_of, cubes_near, distance_m, is_located, place
 from fleetwake.functions.times import HOUR_S, local_hour, seconds_between, time_slot
 from fleetwake.operators.asof import asof_join
+from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.operators.quantiles import mean, medians, percentile, rank_values, value_count
 from fleetwake.operators.sequences import following, ordered_scan, previous, row_number
 from fleetwake.schema import JOURNEY, LOCAL_ZONE, VEHICLE
-from fleetwake.workspace import broadcast_if_small, materialize
+from fleetwake.workspace import materialize
 
 # About ten metres, in degrees: the range of coordinates that one task ranks for a median.
 COORDINATE_STEP = 1e-4
@@ -78,8 +79,7 @@ def stop_locations(events: DataFrame, far_m: float = 30) -> DataFrame:
     """Each stop's position, and how far its door points scatter about it."""
     offset_m = distance_m(place(), "position")
     return (
-        door_points(events)
-        .join(stop_positions(events), "stop")
+        join_totals(door_points(events), stop_positions(events), ["stop"])
         .groupBy("stop", "points", F.col("position.lat").alias("stop_lat"), F.col("position.long").alias("stop_long"))
         .agg(F.count_if(offset_m > far_m).alias("far_points"), F.max(offset_m).alias("max_offset_m"))
     )

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _PARALLEL_MOVES = 16
@@ -76,10 +77,22 @@ class Folder:
         if not self._fs.rename(self._handle(source), target):
             raise OSError(f"could not move {self.path(source)} to {self.path(destination)}")
 
-    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
-        """Rename many entries at once, which hides the latency of a remote file system."""
+    def move_all(self, moves: Iterable[tuple[str, str]], done_ok: bool = False) -> None:
+        """Rename many entries at once, which hides the latency of a remote file system.
+
+        With ``done_ok``, a move that another process has just made is no error.
+        """
+
+        def move(source: str, destination: str) -> None:
+            try:
+                self.move(source, destination)
+            except (OSError, Py4JJavaError):
+                if not done_ok or self.exists(source) or not self.exists(destination):
+                    raise
+
         with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            list(pool.map(lambda move: self.move(*move), moves))
+            for started in [pool.submit(move, *ends) for ends in moves]:
+                started.result()
 
     def _handle(self, name: str):
         return self._new_path(self.path(name))

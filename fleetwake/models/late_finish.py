@@ -10,10 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import readings
-from fleetwake.functions.times import add_seconds
+from fleetwake.functions.times import seconds_between
 from fleetwake.functions.values import clamp
 from fleetwake.models.holdout import split_at
+from fleetwake.operators.joins import join_totals
 from fleetwake.operators.requests import Day
+from fleetwake.operators.sequences import along_time, running_min
 from fleetwake.schema import JOURNEY, LINE
 
 LATE_MINUTES = 2
@@ -26,18 +28,18 @@ _PRIOR_JOURNEYS = 20
 
 def journey_outsets(events: DataFrame, watch_s: float = 120) -> DataFrame:
     """Each journey that lasts beyond ``watch_s``, with its ``dl`` at first, at that moment, and at last."""
-    delays = readings(events, "dl")
-    ends = delays.groupBy(*JOURNEY).agg(
-        add_seconds(F.min("tst"), watch_s).alias("cut_off"),
-        F.max("tst").alias("last_tst"),
-        F.min_by("dl", "tst").alias("first_dl"),
-        F.max_by("dl", "tst").alias("last_dl"),
-    )
+    watched_tst = F.when(seconds_between("first_tst", "tst") <= watch_s, F.col("tst"))
     return (
-        delays.join(ends.filter(F.col("last_tst") > F.col("cut_off")), list(JOURNEY))
-        .filter(F.col("tst") <= F.col("cut_off"))
-        .groupBy(*JOURNEY, "first_dl", "last_dl")
-        .agg(F.max_by("dl", "tst").alias("early_dl"))
+        along_time(readings(events, "dl"), JOURNEY, first_tst=running_min("tst"))
+        .groupBy(*JOURNEY)
+        .agg(
+            F.min_by("dl", "tst").alias("first_dl"),
+            F.max_by("dl", watched_tst).alias("early_dl"),
+            F.max_by("dl", "tst").alias("last_dl"),
+            F.bool_or(watched_tst.isNull()).alias("goes_on"),
+        )
+        .filter("goes_on")
+        .drop("goes_on")
         .withColumn("finished_late", F.col("last_dl") <= -60 * LATE_MINUTES)
     )
 
@@ -70,8 +72,9 @@ class LateFinishModel:
 
     def _with_features(self, outsets: DataFrame) -> DataFrame:
         so_far = _minutes_late("early_dl")
-        features = F.array(so_far, so_far - _minutes_late("first_dl"), F.coalesce("usual_growth", F.lit(0.0)))
-        return outsets.join(self.usual_growth, list(LINE), "left").select(*outsets.columns, features.alias("features"))
+        growth = so_far - _minutes_late("first_dl")
+        features = F.array(so_far, growth, F.coalesce("usual_growth", F.lit(0.0))).alias("features")
+        return join_totals(outsets, self.usual_growth, LINE, "left").select(*outsets.columns, features)
 
 
 def predict_late_finish(events: DataFrame, from_day: Day) -> DataFrame:

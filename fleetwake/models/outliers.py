@@ -10,9 +10,10 @@ from fleetwake.analytics.journeys import track_lengths
 from fleetwake.functions.geo import grid_cell, is_located
 from fleetwake.functions.times import seconds_between
 from fleetwake.functions.values import holds
+from fleetwake.operators.joins import join_totals, sealed
 from fleetwake.operators.sequences import along_order, row_number
 from fleetwake.schema import JOURNEY, LINE
-from fleetwake.workspace import materialize, shared
+from fleetwake.workspace import materialize
 
 # What a journey is measured by, each with the least spread assumed for it. Without that floor, a
 # trifle would stand out on a route whose journeys happen to be all alike.
@@ -69,7 +70,7 @@ def unusual_journeys(events: DataFrame) -> DataFrame:
         return F.struct((F.abs(F.col(name) - median) / spread).alias("score"), F.lit(name).alias("reason"))
 
     scored = (
-        measures.join(usual, list(LINE))
+        join_totals(measures, usual, LINE)
         .withColumn("worst", F.greatest(*(departure(name, spread) for name, spread in MEASURES.items())))
         .select(*JOURNEY, "worst.*", (-F.col("worst.score")).alias("usualness"), "peers", *MEASURES)
     )
@@ -79,13 +80,13 @@ def unusual_journeys(events: DataFrame) -> DataFrame:
 
 def _off_path_shares(positions: DataFrame, rare_below: float = 0.2) -> DataFrame:
     """The share of each journey's map cells that few other journeys of its route and direction enter."""
-    entered = shared(positions.filter(is_located()).select(*JOURNEY, *grid_cell(1000, 2000)).distinct())
+    entered = sealed(positions.filter(is_located()).select(*JOURNEY, *grid_cell(1000, 2000)).distinct())
     cell = [*LINE, "cell_lat", "cell_long"]
     visitors = entered.groupBy(*cell).agg((F.count("*") - 1).alias("others"))
     busiest = visitors.groupBy(*LINE).agg(F.max("others").alias("most"))
     is_rare = F.col("others") < rare_below * F.col("most")
     return (
-        entered.join(visitors.join(busiest, list(LINE)), cell)
+        join_totals(entered, join_totals(visitors, busiest, LINE), cell)
         .groupBy(*JOURNEY)
         .agg(F.avg(is_rare.cast("int")).alias("off_path_share"))
     )

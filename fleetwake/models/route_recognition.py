@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.basics import fixes
 from fleetwake.functions.geo import grid_cell
 from fleetwake.models.holdout import split_at
+from fleetwake.operators.joins import join_totals, sealed
 from fleetwake.operators.requests import Day
 from fleetwake.schema import JOURNEY
-from fleetwake.workspace import shared
 
 
 def track_clues(events: DataFrame, min_fixes: int = 10, grid: tuple[int, int] = (1000, 2000)) -> DataFrame:
@@ -21,7 +21,7 @@ def track_clues(events: DataFrame, min_fixes: int = 10, grid: tuple[int, int] =
     Routes that share a street differ in where they end, so the combined clues tell them apart. The plain
     cells still serve when a track is cut short.
     """
-    cells = shared(
+    cells = sealed(
         fixes(events)
         .select(*JOURNEY, "fix.*")
         .groupBy(*JOURNEY, F.xxhash64(*grid_cell(*grid)).alias("cell"))
@@ -31,7 +31,7 @@ def track_clues(events: DataFrame, min_fixes: int = 10, grid: tuple[int, int] =
     tracks = cells.groupBy(*JOURNEY).agg(ends.alias("ends"), F.sum("fixes").alias("total"))
     one, other = F.col("ends")[0], F.col("ends")[1]
     clues = F.array(*(F.xxhash64("cell", *context) for context in ([], [one], [other], [one, other])))
-    return cells.join(tracks.filter(F.col("total") >= min_fixes), list(JOURNEY)).select(
+    return join_totals(cells, tracks.filter(F.col("total") >= min_fixes), JOURNEY).select(
         *JOURNEY, F.explode(F.array_distinct(clues)).alias("clue")
     )
 
@@ -58,7 +58,7 @@ class RouteRecogniser:
         """Each journey's ``predicted_route``; for a track on unknown ground, the route seen most."""
         commonest = self.routes.agg(F.max(F.struct("sightings", "route"))["route"]).scalar()
         return (
-            clues.join(self.votes, "clue", "left")
+            join_totals(clues, self.votes, ["clue"], "left")
             .groupBy(*JOURNEY, "candidate")
             .agg(F.sum("weight").alias("support"))
             .groupBy(*JOURNEY)
@@ -71,5 +71,5 @@ def infer_route_from_track(events: DataFrame, from_day: Day) -> DataFrame:
     """Learn from the journeys before ``from_day``, and name the route of each later one."""
     past, future = split_at(track_clues(events), from_day)
     model = RouteRecogniser.fit(past)
-    predicted = model.predict(future).join(model.routes, "route", "left")
+    predicted = join_totals(model.predict(future), model.routes, ["route"], "left")
     return predicted.select(*JOURNEY, F.col("sightings").isNotNull().alias("route_known"), "predicted_route")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import hops
 from fleetwake.models.holdout import split_at
+from fleetwake.operators.joins import join_totals
 from fleetwake.operators.requests import Day
 from fleetwake.schema import JOURNEY
 
@@ -42,7 +43,7 @@ class RunTimeModel:
 
     def predict(self, rides: DataFrame) -> DataFrame:
         """Add ``predicted_s``, from nothing but ``from_stop`` and ``to_stop``."""
-        return rides.join(self.links, ["from_stop", "to_stop"], "left").fillna(self.network_s, "predicted_s")
+        return join_totals(rides, self.links, ["from_stop", "to_stop"], "left").fillna(self.network_s, "predicted_s")
 
 
 def predict_run_times(events: DataFrame, from_day: Day) -> DataFrame:

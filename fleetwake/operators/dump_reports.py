@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.fields import field_count, parse_field
 from fleetwake.functions.names import render_output_name
-from fleetwake.functions.times import millis_to_date
+from fleetwake.functions.times import HOUR_S, millis_to_date, millis_to_timestamp, slot_start, time_slot, utc_instant
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
+from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.transforms import has_values, is_one_of, readable_times
 from fleetwake.schema import RAW_COLUMNS
 from fleetwake.sources.dumps import parse_lines
-from fleetwake.workspace import broadcast_if_small
 
 
 def lines_of_dumps(dumps: DataFrame, blob_lines: DataFrame) -> DataFrame:
@@ -59,6 +59,32 @@ def operating_day_lineage(dumps: DataFrame, lines: DataFrame) -> DataFrame:
     return per_date.withColumns({"days_after": F.datediff("file_date", "oday"), "share": share})
 
 
+def dump_coverage(dumps: DataFrame, lines: DataFrame) -> DataFrame:
+    """How much of its hour each dump covers, and how many of its rows were received in another hour.
+
+    A dump that exists may still be cut short or hold the wrong hour, which no listing shows.
+    """
+    received_at = millis_to_timestamp("received_at")
+    minutes = (
+        parse_lines(lines, ["received_at"])
+        .groupBy("csv_name", time_slot(received_at, 60).alias("minute"))
+        .agg(F.count("*").alias("rows"), F.min(received_at).alias("first"), F.max(received_at).alias("last"))
+    )
+    in_its_hour = slot_start("first", HOUR_S) == utc_instant("file_date", F.col("hour") * HOUR_S)
+    return (
+        dumps.join(minutes, "csv_name", "left")
+        .groupBy("csv_name")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(~in_its_hour, F.col("rows"))).alias("misfiled_rows"),
+            F.count_if(in_its_hour).alias("minutes_covered"),
+            F.min(F.when(in_its_hour, F.col("first"))).alias("first_received"),
+            F.max(F.when(in_its_hour, F.col("last"))).alias("last_received"),
+        )
+        .fillna(0)
+    )
+
+
 def cross_feed_overlap(feeds: DataFrame, lines: DataFrame) -> DataFrame:
     """For each pair of feeds, their distinct message ids and how many they share.
 

@@ -102,3 +102,26 @@ def group_keys(events: DataFrame, keys: Sequence[str] = OUTPUT_KEYS, template: s
     groups = transforms.format_datetime_columns(transforms.require_keys(events, keys).select(*keys).distinct())
     numbered = along_order(groups, [], keys, group_no=row_number())
     return numbered.select(*keys, render_output_name(template).alias("outfile"), "group_no")
+
+
+def reconcile(raw: DataFrame, extracted: DataFrame, spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:
+    """Per output, how the rows ``extracted`` earlier differ from what an extract of ``raw`` gives now.
+
+    Distinct rows are compared, so that doubled runs count as ``repeats`` instead of hiding what is lost.
+    """
+    columns = spec.schema.names
+    due, held = F.col("due"), F.col("copies") > 0
+    return (
+        extract_rows(raw, spec)
+        .withColumn("due", F.lit(True))
+        .union(extracted.select(*columns, F.lit(False)))
+        .groupBy(*columns)
+        .agg(F.bool_or(due).alias("due"), F.count_if(~due).alias("copies"))
+        .groupBy(render_output_name(spec.template).alias("outfile"))
+        .agg(
+            F.count_if(due & held).alias("in_both"),
+            F.count_if(~held).alias("only_in_archive"),
+            F.count_if(~due).alias("only_in_output"),
+            (F.sum("copies") - F.count_if(held)).alias("repeats"),
+        )
+    )

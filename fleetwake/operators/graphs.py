@@ -16,6 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.operators.joins import join_totals
 from fleetwake.workspace import materialize
 
 # The block functions travel with the job, so executors need no copy of this package.
@@ -37,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     everyone = first.select("node", F.col("node").alias("parent"))
     labels = links.union(everyone).groupBy("node").agg(F.min("parent").alias("component"))
     sizes = labels.groupBy("component").agg(F.count("*").alias("size"))
-    return labels.join(sizes, "component").select("node", "component", "size")
+    return join_totals(labels, sizes, ["component"]).select("node", "component", "size")
 
 
 def shortest_paths(links: DataFrame, sources: DataFrame, keep_together: Sequence[str] = ()) -> DataFrame:
@@ -79,8 +80,7 @@ def _large_star(links: DataFrame) -> DataFrame:
     """Point each link at the least neighbour of its parent. Links always run from greater to less."""
     least = links.groupBy(F.col("node").alias("via")).agg(F.min("parent").alias("least"))
     return (
-        links.withColumnRenamed("parent", "via")
-        .join(least, "via", "left")
+        join_totals(links.withColumnRenamed("parent", "via"), least, ["via"], "left")
         .select("node", F.coalesce("least", "via").alias("parent"))
         .distinct()
     )
@@ -90,7 +90,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     """Point each node, and all its other parents, at the least of its parents."""
     least = links.groupBy("node").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return links.join(least, "node").select(moved.alias("node"), F.col("least").alias("parent")).distinct()
+    return join_totals(links, least, ["node"]).select(moved.alias("node"), F.col("least").alias("parent")).distinct()
 
 
 def _numbered_ends(block: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -157,4 +157,5 @@ def _with_addresses(hours: DataFrame) -> DataFrame:
 
 def _flag(manifest: DataFrame, listing: DataFrame, key: str, flag: str) -> DataFrame:
     """An existence join, which cannot repeat a manifest row however often the listing names it."""
-    return manifest.withColumn(flag, F.col(key).isin(listing.select(key)))
+    is_listed = listing.filter(F.col(key) == F.col("_wanted").outer()).exists()
+    return manifest.withColumn("_wanted", F.col(key)).withColumn(flag, is_listed).drop("_wanted")

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.times import HOUR_S, time_slot
 from fleetwake.functions.values import ColumnLike, as_column
-from fleetwake.workspace import materialize, shared
+from fleetwake.operators.joins import sealed
+from fleetwake.workspace import materialize
 
 CHUNK = "_chunk"
 
@@ -53,7 +54,12 @@ def following(value: ColumnLike) -> Step:
 
 def running_sum(value: ColumnLike) -> Step:
     """The sum up to and including the row."""
-    return Step(value, _sum_of_chunk, _sum_through, _sum_before)
+    return _running(F.sum, value)
+
+
+def running_min(value: ColumnLike) -> Step:
+    """The least value up to and including the row."""
+    return _running(F.min, value)
 
 
 def row_number() -> Step:
@@ -63,7 +69,7 @@ def row_number() -> Step:
 
 def group_sum(value: ColumnLike) -> Step:
     """The sum of a whole number over the row's entire group."""
-    return Step(value, _sum_of_chunk, _sum_of_all, _sum_of_others)
+    return Step(value, lambda name, _: F.sum(name), _sum_of_all, _sum_of_others)
 
 
 def ordered_scan(
@@ -77,7 +83,7 @@ def ordered_scan(
     """
     inputs = {name: _input_column(name, step) for name, step in steps.items()}
     values = {inputs[name]: as_column(step.value) for name, step in steps.items()}
-    rows = shared(df).withColumns({CHUNK: as_column(chunk)} | values)
+    rows = sealed(df).withColumns({CHUNK: as_column(chunk)} | values)
 
     position = F.col(order[0]) if len(order) == 1 else F.struct(*order)
     summaries = rows.groupBy(*keys, CHUNK).agg(
@@ -138,10 +144,6 @@ def _last_in_chunk(name: str, position: Column) -> Column:
     return F.max_by(name, F.when(F.col(name).isNotNull(), position))
 
 
-def _sum_of_chunk(name: str, _position: Column) -> Column:
-    return F.sum(name)
-
-
 def _last_before(name: str, window: WindowSpec) -> Column:
     return F.last(name, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
 
@@ -151,12 +153,11 @@ def _first_after(name: str, window: WindowSpec) -> Column:
     return F.expr(f"lead(`{name}`) IGNORE NULLS").over(window)
 
 
-def _sum_before(name: str, window: WindowSpec) -> Column:
-    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1))
-
+def _running(combine: Callable[[str], Column], value: ColumnLike) -> Step:
+    def up_to(end: int) -> _OverWindow:
+        return lambda name, window: combine(name).over(window.rowsBetween(Window.unboundedPreceding, end))
 
-def _sum_through(name: str, window: WindowSpec) -> Column:
-    return F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, 0))
+    return Step(value, lambda name, _: combine(name), within_chunk=up_to(0), across_chunks=up_to(-1))
 
 
 def _sum_of_all(name: str, window: WindowSpec) -> Column:

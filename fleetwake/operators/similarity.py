@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.operators.joins import join_totals
 from fleetwake.workspace import materialize
 
 
@@ -18,7 +19,7 @@ def similar_sets(members: DataFrame, key: str, item: str, threshold: float) -> D
     members = materialize(members.select(key, item), "set-members")
     frequencies = members.groupBy(item).count()
     rarest_first = F.sort_array(F.collect_list(F.struct("count", item)))[item]
-    sets = members.join(frequencies, item).groupBy(key).agg(rarest_first.alias("items"))
+    sets = join_totals(members, frequencies, [item]).groupBy(key).agg(rarest_first.alias("items"))
 
     def telling_items(side: str, min_overlap_share: float) -> DataFrame:
         spare = F.size("items") - F.ceil(F.size("items") * min_overlap_share - 1e-9).cast("int")

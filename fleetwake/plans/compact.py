@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
+from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder
-from fleetwake.workspace import broadcast_if_small, cached, collect_listing, materialize
+from fleetwake.workspace import cached, collect_listing, materialize
 
 
 def compact_outputs(outputs: OutputFolder, spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:

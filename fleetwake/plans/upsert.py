@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from fleetwake.files import Folder, literal_path
 from fleetwake.functions.times import millis_to_timestamp
+from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.plans.selection import DumpSelection
 from fleetwake.schema import RAW_COLUMNS, raw_schema
 from fleetwake.sinks.batches import BatchFolder
 from fleetwake.sinks.keyed import KeyedTable
-from fleetwake.workspace import broadcast_if_small, cached
+from fleetwake.workspace import cached
 
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
@@ -56,7 +57,7 @@ class MessageArchive:
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         """The deliveries that beat what the table holds. Only the table's ranking columns are read."""
-        known = self._messages.lookup(broadcast_if_small(rows.select("uuid")))
+        known = self._messages.lookup(broadcast_if_small(rows.select("uuid").distinct()))
         held = known.select("uuid", "action", _precedence(F.col("action") == UNCHANGED).alias("held"))
         return (
             latest_deliveries(rows)

@@ -41,6 +41,22 @@ SELECT oday, result_prefix, file_date, count(*) AS row_count, min(hour) AS first
 FROM dated JOIN dumps USING (csv_name) WHERE oday IS NOT NULL GROUP BY oday, result_prefix, file_date"""
 
 
+def dump_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per dump, the minutes of its hour that it covers and the rows that belong to another hour."""
+    return dump_reports.dump_coverage(*_dumps_and_lines(spark, data_dir))
+
+
+DUMP_COVERAGE_SQL = f"""{DUMP_TERMS},
+receipts AS (
+    SELECT csv_name, field_count, {instant("received_at")} AS received,
+        received::DATE = file_date AND hour(received) = hour AS in_its_hour
+    FROM dumps LEFT JOIN dump_rows USING (csv_name))
+SELECT csv_name, count(field_count) AS row_count, count(*) FILTER (NOT in_its_hour) AS misfiled_rows,
+    count(DISTINCT minute(received)) FILTER (in_its_hour) AS minutes_covered,
+    min(received) FILTER (in_its_hour) AS first_received, max(received) FILTER (in_its_hour) AS last_received
+FROM receipts GROUP BY csv_name"""
+
+
 def cross_feed_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages two feeds share, and a merged extract would therefore hold twice."""
     _, lines = _dumps_and_lines(spark, data_dir)

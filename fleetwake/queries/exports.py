@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import is_type, vehicle_id
 from fleetwake.functions.values import holds
-from fleetwake.operators.extract import WHOLE_ARCHIVE, ExtractSpec, extract_rows, group_keys
+from fleetwake.operators.extract import WHOLE_ARCHIVE, ExtractSpec, extract_rows, group_keys, reconcile
 from fleetwake.operators.transforms import format_datetime_columns
 from fleetwake.plans.extract import extract_archive
 from fleetwake.queries.sql_terms import EVENT_TERMS, extract, iso_date, iso_instant
 from fleetwake.schema import export_schema
 from fleetwake.sinks.delimited import read_csv, write_csv
-from fleetwake.sources.tables import read_archive, read_events
+from fleetwake.sources.tables import read_archive, read_events, read_table
 from fleetwake.workspace import output_folder
 
 
@@ -28,6 +28,24 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVE_EXTRACT_SQL = f"SELECT * EXCLUDE (outfile) FROM ({extract('vehicle_events')})"
 
 
+def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per output of earlier runs, the rows that it shares with the archive, lacks, or alone holds."""
+    return reconcile(read_archive(spark, data_dir), read_table(spark, data_dir, "past_extracts"))
+
+
+EXTRACT_RECONCILIATION_SQL = f"""
+WITH due AS ({ARCHIVE_EXTRACT_SQL}),
+sorted AS (
+    SELECT *, 'both' AS side FROM (FROM due INTERSECT FROM past_extracts)
+    UNION ALL SELECT *, 'archive' FROM (FROM due EXCEPT FROM past_extracts)
+    UNION ALL SELECT *, 'output' FROM (FROM past_extracts EXCEPT FROM due)
+    UNION ALL SELECT *, 'repeat' FROM (FROM past_extracts EXCEPT ALL SELECT DISTINCT * FROM past_extracts))
+SELECT 'hfp_' || oday || '_' || route || '_' || dir || '.csv.gz' AS outfile,
+    count(*) FILTER (side = 'both') AS in_both, count(*) FILTER (side = 'archive') AS only_in_archive,
+    count(*) FILTER (side = 'output') AS only_in_output, count(*) FILTER (side = 'repeat') AS repeats
+FROM sorted GROUP BY outfile"""
+
+
 def cast_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive with its epoch milliseconds as UTC instants and dates."""
     return read_events(spark, data_dir)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.analytics import journeys, simplify, tracks
-from fleetwake.queries.sql_terms import EVENT_TERMS, JOURNEY, seconds, track_lengths
+from fleetwake.queries.sql_terms import EVENT_TERMS, JOURNEY, metres, seconds, track_lengths
 from fleetwake.sinks.tables import write_table
 from fleetwake.sources.tables import read_events
 from fleetwake.workspace import output_folder
@@ -95,6 +95,24 @@ SELECT oper, oday, count(*) AS journeys, count(DISTINCT veh) AS vehicles, peak_v
 FROM spans JOIN peaks USING (oper, oday) GROUP BY ALL"""
 
 
+def dead_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each operator's vehicles drove per day without carrying passengers."""
+    return journeys.dead_running(read_events(spark, data_dir))
+
+
+DEAD_RUNNING_SQL = f"""{EVENT_TERMS},
+steps AS (
+    SELECT oper, tst, {metres("lag(lat) OVER w", "lag(long) OVER w", "lat", "long")} AS step_m,
+        {seconds("lag(tst) OVER w", "tst")} AS step_s,
+        IF(step_s <= 60 AND step_m / step_s <= 60, step_m, 0) AS driven_m,
+        EXISTS (FROM vehicle_rows r WHERE r.oper = f.oper AND r.veh = f.veh AND r.tst = f.tst
+            AND event_type = 'VP' AND located AND journey_type = 'journey') AS in_service
+    FROM vehicle_fixes f WINDOW w AS (PARTITION BY oper, veh ORDER BY tst))
+SELECT oper, tst::DATE AS utc_date, sum(IF(in_service, driven_m, 0)) AS service_m,
+    sum(IF(in_service, 0, driven_m)) AS dead_m, dead_m / nullif(service_m + dead_m, 0) AS dead_share
+FROM steps GROUP BY oper, utc_date"""
+
+
 def resample_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every journey's track on a common 15-second clock."""
     return tracks.resample_tracks(read_events(spark, data_dir))

@@ -111,6 +111,41 @@ FROM lacking r LEFT JOIN journey_rows d ON d.oper = r.oper AND d.veh = r.veh AND
 QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY abs({seconds("d.tst", "r.tst")}), d.tst, d.oday, d.dir) = 1"""
 
 
+def repair_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows whose vehicle clock was reset or gave no time, each with its likely true instant."""
+    return quality.repair_event_times(read_events(spark, data_dir))
+
+
+_RECEIVED_APART_S = f"abs({seconds('s.received_at', 'r.received_at')})"
+REPAIR_EVENT_TIMES_SQL = f"""{EVENT_TERMS},
+received AS (
+    SELECT *, row_number() OVER () AS row_id, epoch_us(received_at) - epoch_us(tst) AS latency_us,
+        coalesce(abs(latency_us) <= 172800e6, false) AS sound
+    FROM events WHERE oper IS NOT NULL AND veh IS NOT NULL AND received_at IS NOT NULL)
+SELECT r.uuid, r.oper, r.veh, r.received_at, r.tst,
+    make_timestamp(epoch_us(r.received_at) - coalesce(s.latency_us, 0)) AS repaired_tst,
+    s.latency_us / 1000 AS latency_ms
+FROM received r LEFT JOIN received s ON s.sound AND s.oper = r.oper AND s.veh = r.veh AND {_RECEIVED_APART_S} <= 300
+WHERE NOT r.sound
+QUALIFY row_number() OVER (PARTITION BY r.row_id ORDER BY {_RECEIVED_APART_S}, s.received_at, s.latency_us) = 1"""
+
+
+def message_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns in which later deliveries of a message differ from earlier ones."""
+    return quality.message_corrections(read_archive(spark, data_dir))
+
+
+MESSAGE_CORRECTIONS_SQL = " UNION ALL".join(
+    f"""
+    SELECT '{name}' AS column_name, count(*) AS repeated_messages, count(*) FILTER (variants > 1) AS changed_messages
+    FROM (SELECT count(DISTINCT ["{name}"]) AS variants FROM vehicle_events WHERE uuid IS NOT NULL
+        GROUP BY uuid HAVING count(*) > 1)
+    HAVING count(*) > 0"""
+    for name in RAW_COLUMNS
+    if name != "uuid"
+)
+
+
 def signal_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches of more than a minute in which a journey sent no position."""
     return faults.signal_gaps(read_events(spark, data_dir))

@@ -69,6 +69,21 @@ SELECT CASE grouping(oper, route, oday) WHEN 0 THEN 'day' WHEN 1 THEN 'route' WH
 FROM leavings WHERE abs(delay_s) <= 3600 GROUP BY ROLLUP (oper, route, oday) HAVING count(*) > 0"""
 
 
+def traffic_light_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast traffic lights answer each route's requests for priority."""
+    return service.traffic_light_requests(read_events(spark, data_dir))
+
+
+TRAFFIC_LIGHT_REQUESTS_SQL = f"""{EVENT_TERMS},
+signals AS (
+    SELECT *, {seconds("tst", "lead(tst) OVER w")} AS wait_s, lead(event_type) OVER w = 'TLA' AND wait_s <= 60 AS heard
+    FROM (SELECT DISTINCT {JOURNEY}, tst, event_type FROM journey_rows WHERE event_type IN ('TLR', 'TLA'))
+    WINDOW w AS (PARTITION BY {JOURNEY} ORDER BY tst, event_type DESC))
+SELECT route, dir, count(*) AS requests, count(*) FILTER (heard) AS answered,
+    avg(wait_s) FILTER (heard) AS mean_answer_s, max(wait_s) FILTER (heard) AS max_answer_s
+FROM signals WHERE event_type = 'TLR' GROUP BY route, dir"""
+
+
 def occupancy_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How full vehicles leave each stop of a route, and where the load peaks."""
     return service.occupancy_profile(read_events(spark, data_dir))

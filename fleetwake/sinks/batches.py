@@ -106,15 +106,15 @@ class BatchFolder:
             self._settings_by_source |= dict.fromkeys(note["sources"], note["settings"])
 
     def _publish(self, note: Note) -> None:
-        """Carry out a committed batch's moves. Safe to repeat."""
+        """Carry out a committed batch's moves. Safe to repeat, also while its own run is still at it."""
         if not self.folder.exists(note["staging"]):
             return
-        self.folder.move_all(list(self._merge_moves(f"{note['staging']}/files", "")))
+        self.folder.move_all(list(self._merge_moves(f"{note['staging']}/files", "")), done_ok=True)
         shelf = f"{REPLACED}/{posixpath.basename(note['staging'])}"
         leaving = [name for name in note["replaces"] if self.folder.exists(name)]
         for parent in {posixpath.dirname(name) for name in leaving}:
             self.folder.create(f"{shelf}/{parent}")
-        self.folder.move_all((name, f"{shelf}/{name}") for name in leaving)
+        self.folder.move_all([(name, f"{shelf}/{name}") for name in leaving], done_ok=True)
 
     def _merge_moves(self, source: str, destination: str) -> Iterator[tuple[str, str]]:
         for name in self.folder.names(source):

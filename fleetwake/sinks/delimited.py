@@ -74,6 +74,8 @@ def csv_writer(
     for field in df.schema:
         if isinstance(field.dataType, T.DoubleType):
             texts[field.name] = _plain_number(column_named(field.name))
+        elif isinstance(field.dataType, T.BooleanType):
+            texts[field.name] = F.upper(column_named(field.name).cast("string"))
         elif isinstance(field.dataType, T.StringType) and quote == "none":
             texts[field.name] = _needing_no_quotes(field.name, delimiter)
     return (
@@ -101,7 +103,12 @@ def csv_writer(
 def _plain_number(value: Column) -> Column:
     """Whole numbers without fraction or exponent: epoch seconds as 1730073999, not 1.730073999E9."""
     is_whole = (F.abs(value) < 1e15) & (value == F.rint(value)) & (value != 0)
-    return F.when(is_whole, value.cast("bigint").cast("string")).otherwise(value.cast("string"))
+    text = value.cast("string")
+    return (
+        F.when(is_whole, value.cast("bigint").cast("string"))
+        .when(value == 0, F.substring_index(text, ".", 1))
+        .otherwise(F.replace(text, F.lit("Infinity"), F.lit("Inf")))
+    )
 
 
 def _needing_no_quotes(name: str, delimiter: str) -> Column:

@@ -28,6 +28,9 @@ _BATCH_BYTES = 4 << 20
 PROBE_SCHEMA = pa.schema(
     {"outcome": pa.string(), "http_status": pa.int32(), "size": pa.int64(), "ranged": pa.bool_(), "tries": pa.int32()}
 )
+PIECE_SCHEMA = pa.schema(
+    dict.fromkeys(["csv_name", "blob_path"], pa.string()) | dict.fromkeys(["size", "piece", "piece_end"], pa.int64())
+)
 
 
 class Probe(NamedTuple):

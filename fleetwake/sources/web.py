@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import urlsplit
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -13,7 +14,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from fleetwake.operators.requests import Feed
 from fleetwake.schema import ColumnChoice
 from fleetwake.sources.dumps import parse_lines
-from fleetwake.sources.http import ABSENT, FOUND, PROBE_SCHEMA, HttpClient
+from fleetwake.sources.http import ABSENT, FOUND, PIECE_SCHEMA, PROBE_SCHEMA, HttpClient
 from fleetwake.workspace import collect_listing, materialize
 
 
@@ -54,14 +55,12 @@ class WebStore:
         return probed.withColumn("remote_file_exists", F.col("outcome") == FOUND)
 
     def lines(self, dumps: Sequence[Row]) -> DataFrame:
-        pieces = [(dump.csv_name, dump.blob_path, dump.size, *span) for dump in dumps for span in self._spans(dump)]
+        pieces = [
+            dump.asDict() | {"piece": start, "piece_end": end} for dump in dumps for start, end in self._spans(dump)
+        ]
         total_bytes = sum(self._piece_bytes if dump.size is None else dump.size for dump in dumps)
-        tasks = max(self._connections, 2 * total_bytes // self._piece_bytes)
-        # Slicing the list deals the pieces out evenly, which hashing would not.
-        work = self._spark.createDataFrame(
-            self._spark.sparkContext.parallelize(pieces, max(min(tasks, len(pieces)), 1)),
-            "csv_name string, blob_path string, size bigint, piece bigint, piece_end bigint",
-        )
+        tasks = max(self._connections, total_bytes // self._piece_bytes)
+        work = self._spark.createDataFrame(pa.Table.from_pylist(pieces, PIECE_SCHEMA)).repartition(tasks)
         fetched = work.mapInArrow(self._client.fetch_all, "csv_name string, piece bigint, line_text binary")
         return fetched.withColumn("line_text", F.col("line_text").cast("string"))
 

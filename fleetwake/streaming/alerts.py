@@ -8,11 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwake.analytics.basics import is_type, timed_rows
 from fleetwake.files import literal_path
+from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.sequences import along_time, following, previous
 from fleetwake.schema import JOURNEY
 from fleetwake.sinks.keyed import KeyedTable
 from fleetwake.streaming.common import for_each_batch
-from fleetwake.workspace import broadcast_if_small, cached
+from fleetwake.workspace import cached
 
 _SCHEMA = (
     "oday date, route string, dir int, start string, oper int, veh int, "

@@ -13,16 +13,29 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwake.analytics.basics import is_type, timed_rows
 from fleetwake.functions.times import add_seconds, seconds_between, time_slot
-from fleetwake.schema import VEHICLE
+from fleetwake.operators.transforms import has_values
+from fleetwake.schema import VEHICLE, event_schema
 from fleetwake.streaming.common import checkpointed
 
+_MESSAGE = ["uuid", "tst"]
 _CALL = [*VEHICLE, "stop"]
 _MATCH_SCHEMA = "oper int, veh int, stop int, arrived_at timestamp, opened_at timestamp"
 
 
 def stream_dedupe(events: DataFrame, target_dir: str) -> DataStreamWriter:
-    """Append the first delivery of each message, known by its id and instant, to the table ``target_dir``."""
-    return _append_to(timed_rows(events, ["uuid"]).dropDuplicates(["uuid", "tst"]), target_dir)
+    """Append the first delivery of each message, known by its id and instant, to the table ``target_dir``.
+
+    Rows that lack either cannot be told from their repeats. They are all kept, marked ``set_aside``.
+    """
+    marked = events.withColumn("set_aside", ~has_values(events, _MESSAGE))
+    firsts = marked.filter(~F.col("set_aside")).dropDuplicates(_MESSAGE)
+    return _append_to(firsts.union(marked.filter("set_aside")), target_dir)
+
+
+def read_messages(spark: SparkSession, target_dir: str, set_aside: bool = False) -> DataFrame:
+    """The messages that :func:`stream_dedupe` has passed on so far, or else the rows that it set aside."""
+    table = spark.read.schema(event_schema().add("set_aside", "boolean")).parquet(target_dir)
+    return table.filter(F.col("set_aside") == set_aside).drop("set_aside")
 
 
 def stream_arrival_door_match(events: DataFrame, target_dir: str, within_s: int = 60) -> DataStreamWriter:

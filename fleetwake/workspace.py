@@ -1,4 +1,4 @@
-"""Intermediate results on shared storage, and size-checked ways to handle small tables."""
+"""Intermediate results on shared storage, and the lists of files that jobs are planned with."""
 
 from __future__ import annotations
 
@@ -9,12 +9,10 @@ from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 from fleetwake.files import Folder
 from fleetwake.sinks.tables import write_table
 
-MAX_BROADCAST_ROWS = 500_000
 MAX_LISTED_FILES = 2_000_000
 
 
@@ -52,15 +50,6 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return write_table(df, scratch_path(df.sparkSession, label))
 
 
-def shared(df: DataFrame) -> DataFrame:
-    """Let several branches of one plan share the scan and the shuffles behind ``df``.
-
-    Spark reuses a shuffle only if it is the same for all its readers, but pushes each reader's own columns
-    and filters down into it. Nothing is pushed through a generator, so this passes the rows through one.
-    """
-    return df.select(F.inline(F.array(F.struct("*"))))
-
-
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the several actions in a block. What a lost executor held is computed again."""
@@ -71,11 +60,6 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it has at most ``max_rows``; else it is shuffled as usual."""
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 def listing_frame(spark: SparkSession, **columns: Iterable[str]) -> DataFrame:
     """Lists of names as a DataFrame. Through Arrow, Spark knows their size and needs no Python worker."""
     return spark.createDataFrame(pa.table({name: pa.array(list(v), pa.string()) for name, v in columns.items()}))

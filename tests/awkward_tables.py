@@ -72,7 +72,8 @@ def _journey(rng: random.Random) -> list[dict]:
             stop, spd = (stop + (rng.random() < 0.4)) % 9, rng.choice([0.0, 0.0, 0.4, 0.5, 2.0, 9.0, 60.0])
             odo, dl = rng.choice([odo + 40] * 5 + [0]), rng.choice([-3601, -181, -180, -150, -120, 0, 60, 61])
         row = key | {
-            "event_type": rng.choice(["VP"] * 9 + ["ARS", "ARS", "PDE", "PDE", "DOO", "DOO", "DOC", "PAS", "vp"]),
+            "event_type": rng.choice(["VP"] * 10 + ["ARS", "PDE", "DOO"] * 2 + ["DOC", "PAS", "TLR", "TLA", "vp"]),
+            "journey_type": rng.choice(["journey", "journey", "deadrun"]),
             "tst": now,
             "tsi": now // 1000,
             "received_at": now + rng.choice([-1, 0, 250, 60_000, 60_001, 600_000, 600_001]),

@@ -34,7 +34,7 @@ def test_the_extension_picks_the_compression(spark, target):
 
 def test_any_value_survives_a_round_trip(spark, target):
     texts = [*ODD_TEXTS, '"', '""', "a\r\nb", "\t", '\\"', "x" * 50_000]
-    numbers = [None, math.nan, math.inf, -math.inf, 1e300, 1e-7, 0.1 + 0.2, 1e15, -5.0, 0.0]
+    numbers = [None, math.nan, math.inf, -math.inf, 1e300, 1e-7, 0.1 + 0.2, 1e15, -5.0, 0.0, -0.0]
     rows = [(text, numbers[n % len(numbers)], text) for n, text in enumerate(texts)]
     df = spark.createDataFrame(rows, "first string, number double, last string")
     write_csv(df, target / "out.csv.gz")

@@ -4,6 +4,7 @@ import pytest
 
 from fleetwake import workspace
 from fleetwake.operators.extract import EXTRACT_COLUMNS, extract_lines, extract_rows
+from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.queries import exports, journeys, quality, service, stops
 from fleetwake.sources.dumps import scan_raw
 from tests.support import message, upload
@@ -54,10 +55,25 @@ def test_chunked_windows_scan_once_and_gather_nothing_in_one_task(spark, plan_of
 def test_only_a_table_that_was_counted_small_is_broadcast(spark, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     for max_rows, expected in ((10, True), (9, False)):
-        joined = spark.range(100).join(workspace.broadcast_if_small(spark.range(10), max_rows), "id")
+        joined = spark.range(100).join(broadcast_if_small(spark.range(10), max_rows), "id")
         assert ("Broadcast" in plan_of(joined)) == expected
 
 
+def test_a_huge_group_is_split_when_it_gets_its_total(spark, configure, capsys):
+    configure(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        }
+    )
+    rows = spark.range(0, 50_000, 1, 8).selectExpr("id", "IF(id % 50 = 0, id, -1) AS key")
+    result = join_totals(rows, rows.groupBy("key").count(), ["key"]).groupBy("key", "count").max("id")
+    assert min(result.collect()) == (-1, 49_000, 49_999)
+    result.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_a_listing_that_is_too_long_is_refused_not_cut(spark):
     assert len(workspace.collect_listing(spark.range(5), max_rows=5)) == 5
     with pytest.raises(ValueError, match="more than 4"):

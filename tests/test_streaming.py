@@ -69,8 +69,9 @@ def test_a_message_is_passed_on_once_however_late_its_repeat(spark, feed):
     unidentified = [message(), message(math.nan, uuid="c")]
     first = [message(uuid="a", dl=1), message(uuid="a", dl=1), message(1e8, uuid="b"), *unidentified]
     later = [message(uuid="a", dl=2), message(uuid="A"), message(-1e8, uuid="a")]
-    table = spark.read.parquet(feed(messages.stream_dedupe, first, later))
-    assert rows_of(table.select("uuid", "tst", "dl")) == [
+    table = feed(messages.stream_dedupe, first, later)
+    assert messages.read_messages(spark, table, set_aside=True).count() == len(unidentified)
+    assert rows_of(messages.read_messages(spark, table).select("uuid", "tst", "dl")) == [
         ("A", at(0), None),
         ("a", at(-1e8), None),
         ("a", at(0), 1),
