@@ -179,7 +179,8 @@ def repair_event_times(events: DataFrame, credible_s: float = 2 * DAY_S, within_
     rows = require_keys(events, [*VEHICLE, "received_at"]).select("uuid", *VEHICLE, "received_at", "tst")
     is_sound = holds(F.abs(seconds_between("tst", "received_at")) <= credible_s)
     sound = rows.filter(is_sound).withColumn("latency_us", micros_between("tst", "received_at"))
-    matched = asof_join(rows.filter(~is_sound), sound, VEHICLE, ["latency_us"], within_s, True, "received_at")
+    broken = rows.filter(~is_sound)
+    matched = asof_join(broken, sound, VEHICLE, ["latency_us"], within_s, look_ahead=True, time="received_at")
     repaired = F.timestamp_micros(F.unix_micros("received_at") - F.coalesce("match.latency_us", F.lit(0)))
     latency_ms = F.col("match.latency_us") / 1000
     return matched.select(*rows.columns, repaired.alias("repaired_tst"), latency_ms.alias("latency_ms"))

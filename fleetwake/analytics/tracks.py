@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import fixes, is_type, timed_rows
@@ -23,7 +23,7 @@ def resample_tracks(events: DataFrame, every_s: int = 15, max_gap_s: float = 60)
     interpolated = F.col("tick") != F.col("tst")
     progress = micros_between("before.tst", "tick") / micros_between("before.tst", "tst")
 
-    def coordinate(name: str):
+    def coordinate(name: str) -> Column:
         earlier, later = F.col("before")[name], F.col("fix")[name]
         return F.when(interpolated, earlier + (later - earlier) * progress).otherwise(later).alias(name)
 

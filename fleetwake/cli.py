@@ -24,6 +24,8 @@ from fleetwake.plans.upsert import MessageArchive
 from fleetwake.sinks.mirror import Mirror
 from fleetwake.sinks.outputs import OutputFolder
 from fleetwake.sinks.tables import write_table
+from fleetwake.streaming.common import run_available
+from fleetwake.streaming.extract import stream_extract
 
 _ROWS_SHOWN = 100
 
@@ -76,6 +78,20 @@ def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{report.dumps_extracted} extracted, {report.dumps_available} available, {report.dumps_tried} tried")
 
 
+def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Extract each dump as it appears in a store folder."""
+    job = stream_extract(spark, args.blob_prefixes, args.result_prefixes, args.store, args.target, _spec(args))
+    if args.once:
+        run_available(job)
+    else:
+        job.trigger(processingTime=args.every).start().awaitTermination()
+
+
+def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Turn outputs that are single files into folders that later extracts add to."""
+    print(f"{len(OutputFolder(spark, args.target).adopt_single_files(args.template))} outputs adopted")
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load dumps into a typed table, with a quarantine for unusable lines."""
     print(f"{EventWarehouse(spark, args.target).load(_dumps(spark, args))} dumps loaded")
@@ -122,10 +138,14 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="the existing folder to work on")
 
-    dumps = argparse.ArgumentParser(add_help=False, parents=[target])
-    dumps.add_argument("date", help="the file date, as yyyy-MM-dd")
-    dumps.add_argument("blob_prefixes", nargs="?", default=DEFAULT_BLOB_PREFIX, help="the feeds' folders: a,b,...")
-    dumps.add_argument("result_prefixes", nargs="?", default=DEFAULT_RESULT_PREFIX, help="the feeds' names: a,b,...")
+    date = argparse.ArgumentParser(add_help=False)
+    date.add_argument("date", help="the file date, as yyyy-MM-dd")
+
+    feeds = argparse.ArgumentParser(add_help=False)
+    feeds.add_argument("blob_prefixes", nargs="?", default=DEFAULT_BLOB_PREFIX, help="the feeds' folders: a,b,...")
+    feeds.add_argument("result_prefixes", nargs="?", default=DEFAULT_RESULT_PREFIX, help="the feeds' names: a,b,...")
+
+    dumps = argparse.ArgumentParser(add_help=False, parents=[date, feeds, target])
     dumps.add_argument("--until", metavar="DATE", help="the last file date of a range")
     origin = dumps.add_mutually_exclusive_group(required=True)
     origin.add_argument("--store", help="a folder or an http(s) address")
@@ -152,7 +172,12 @@ def _parser() -> argparse.ArgumentParser:
         command(job, dumps)
     command(_verify, dumps).add_argument("--repair", action="store_true", help="copy anew what is not intact")
     command(_extract, dumps, spec)
+    watch = command(_watch, feeds, target, spec)
+    watch.add_argument("--store", required=True, help="a folder")
+    watch.add_argument("--every", default="1 minute", help="how often to look for new dumps: %(default)s")
+    watch.add_argument("--once", action="store_true", help="catch up and stop")
     command(_compact, target, spec)
+    command(_adopt, target, spec)
     report = command(_report)
     report.add_argument("name", choices=sorted(reports()), metavar="name", help="one of: %(choices)s")
     report.add_argument("--tables", required=True, help="the folder of Parquet tables")

@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Iterable
 from concurrent.futures import ThreadPoolExecutor
 
+from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
@@ -23,7 +24,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._new_path = self._java("org.apache.hadoop.fs.Path")
         given = self._new_path(str(path))
         self._fs = given.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.uri = self._fs.makeQualified(given).toString().removesuffix("/")
@@ -51,7 +52,10 @@ class Folder:
         """Sorted entries of a folder, without the hidden ones that Spark's readers skip too."""
         if not self.is_folder(name):
             return []
-        entries = (status.getPath().getName() for status in self._fs.listStatus(self._handle(name)))
+        # The paths cross over from the JVM as one text; one call per entry would take long in a large folder.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle(name)))
+        listed = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        entries = (path.rpartition("/")[2] for path in listed.split("\0") if path)
         return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
 
     def read_bytes(self, name: str) -> bytes:
@@ -94,7 +98,10 @@ class Folder:
             for started in [pool.submit(move, *ends) for ends in moves]:
                 started.result()
 
-    def _handle(self, name: str):
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
+    def _handle(self, name: str) -> JavaObject:
         return self._new_path(self.path(name))
 
 

@@ -116,10 +116,13 @@ def format_date(date: ColumnLike, pattern: str = ISO_DATE) -> Column:
 def format_in_utc(value: ColumnLike, pattern: str) -> Column:
     """A date or a timestamp of either kind in any pattern.
 
-    ``date_format`` is bound to the session time zone, whereas the JSON writer takes a zone of its own.
+    ``date_format`` is bound to the session time zone. Unless that is UTC, the slower JSON writer does the
+    work, because it takes a zone of its own. The optimizer settles the choice before any row is read.
     """
     options = {"timeZone": "UTC", "timestampFormat": pattern, "timestampNTZFormat": pattern, "dateFormat": pattern}
-    return F.get_json_object(F.to_json(F.struct(as_column(value).alias("value")), options), "$.value")
+    by_json = F.get_json_object(F.to_json(F.struct(as_column(value).alias("value")), options), "$.value")
+    session_is_utc = F.date_format(F.timestamp_seconds(F.lit(0)), "VV").isin("UTC", "Etc/UTC")
+    return F.when(session_is_utc, F.date_format(value, pattern)).otherwise(by_json)
 
 
 def planned_start(oday: ColumnLike, start: ColumnLike, zone: str, day_begins_hour: int = 4) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import MAX_SPEED_M_S, is_type, timed_rows
@@ -64,7 +64,7 @@ def unusual_journeys(events: DataFrame) -> DataFrame:
         *(F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(f"usual_{name}") for name in MEASURES),
     )
 
-    def departure(name: str, least_spread: float):
+    def departure(name: str, least_spread: float) -> Column:
         low, median, high = (F.col(f"usual_{name}")[i] for i in range(3))
         spread = F.greatest((high - low) / _NORMAL_IQR, F.lit(least_spread))
         return F.struct((F.abs(F.col(name) - median) / spread).alias("score"), F.lit(name).alias("reason"))

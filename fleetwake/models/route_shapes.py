@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import fixes, on_their_day, step_m
@@ -34,7 +34,7 @@ def infer_route_shapes(events: DataFrame, points: int = 51, min_length_m: float
     last = F.floor(F.col("end_cm") * (points - 1) / F.col("total_cm"))
     progress = (F.col("index") * spacing_cm - start_cm) / F.col("step_cm")
 
-    def quartiles(name: str):
+    def quartiles(name: str) -> Column:
         sample = F.col("before")[name] + (F.col("fix")[name] - F.col("before")[name]) * progress
         return F.percentile_approx(sample, [0.25, 0.5, 0.75], 1000).alias(name)
 

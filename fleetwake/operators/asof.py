@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.times import seconds_between
@@ -38,7 +38,7 @@ def asof_join(
     )
     steps = {"_earlier": previous("_fact")} | ({"_later": following("_fact")} if look_ahead else {})
 
-    def candidate(name: str):
+    def candidate(name: str) -> Column:
         away_s = F.abs(seconds_between(F.col(name)[time], time))
         return F.when(away_s <= tolerance_s, F.struct(away_s.alias("away_s"), F.col(name).alias("fact")))
 

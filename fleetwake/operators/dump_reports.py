@@ -9,11 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.fields import field_count, parse_field
+from fleetwake.functions.fields import field_count, is_blank, parse_field
 from fleetwake.functions.names import render_output_name
 from fleetwake.functions.times import HOUR_S, millis_to_date, millis_to_timestamp, slot_start, time_slot, utc_instant
-from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec, may_be_extracted
+from fleetwake.operators.joins import broadcast_if_small, sealed
 from fleetwake.operators.transforms import has_values, is_one_of, readable_times
 from fleetwake.schema import RAW_COLUMNS
 from fleetwake.sources.dumps import parse_lines
@@ -27,7 +27,10 @@ def lines_of_dumps(dumps: DataFrame, blob_lines: DataFrame) -> DataFrame:
 
 def stage_counts(dumps: DataFrame, lines: DataFrame, spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:
     """Per dump, the rows that an extract reads, those left after each filter, and the outputs they reach."""
-    rows = parse_lines(lines, spec.columns_read)
+    # A line that names none of the routes only has to be counted, so a row of empty fields stands in for it.
+    needs_parsing = may_be_extracted(spec) | is_blank("line_text")
+    text = F.when(needs_parsing, F.col("line_text")).otherwise("," * (len(RAW_COLUMNS) - 1))
+    rows = parse_lines(sealed(lines.withColumn("line_text", text)), spec.columns_read)
     on_route = is_one_of("route", spec.routes)
     of_type = on_route & is_one_of("event_type", spec.event_types)
     stages = {

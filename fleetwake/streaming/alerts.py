@@ -8,12 +8,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwake.analytics.basics import is_type, timed_rows
 from fleetwake.files import literal_path
+from fleetwake.functions.times import format_date
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.sequences import along_time, following, previous
 from fleetwake.schema import JOURNEY
 from fleetwake.sinks.keyed import KeyedTable
 from fleetwake.streaming.common import for_each_batch
-from fleetwake.workspace import cached
+from fleetwake.workspace import cached, collect_listing
 
 _SCHEMA = (
     "oday date, route string, dir int, start string, oper int, veh int, "
@@ -56,21 +57,27 @@ def stream_delay_alerts(
         if alerts.has_batch(batch_id):
             return
         with cached(_one_per_instant(batch)) as new:
-            first_day, last_day = new.agg(F.min("oday").cast("string"), F.max("oday").cast("string")).first()
-            if first_day is None:
-                return
-            # A batch repeated after a crash appends its readings twice, which changes no maximum.
-            new.hint("rebalance", "oday").write.partitionBy("oday").mode("append").parquet(history_dir)
-            history = batch.sparkSession.read.schema(new.schema).parquet(literal_path(history_dir))
             touched = broadcast_if_small(new.select(*JOURNEY).distinct())
-            on_those_days = F.col("oday").between(first_day, last_day)
-            readings = _one_per_instant(history.filter(on_those_days).join(touched, list(JOURNEY), "left_semi"))
-            outdated = alerts.lookup(touched).filter(on_those_days)
-            alerts.upsert(delay_alerts(readings, open_at_dl, close_at_dl), withdrawn=outdated, batch_id=batch_id)
+            readings = _one_per_instant(_extend_history(new, history_dir).join(touched, list(JOURNEY), "left_semi"))
+            current = delay_alerts(readings, open_at_dl, close_at_dl)
+            alerts.upsert(current, withdrawn=alerts.lookup(touched), batch_id=batch_id)
 
     delays = timed_rows(events, [*JOURNEY, "dl"]).filter(is_type("VP")).select(*JOURNEY, "tst", "dl")
     return for_each_batch(delays, target_dir, update)
 
 
+def _extend_history(new: DataFrame, history_dir: str) -> DataFrame:
+    """Store readings, and return all that are stored for their operating days.
+
+    A batch that is repeated after a crash stores its readings twice, which changes no maximum.
+    """
+    days = [day for (day,) in collect_listing(new.select(format_date("oday")).distinct())]
+    if not days:
+        return new
+    new.hint("rebalance", "oday").write.partitionBy("oday").mode("append").parquet(history_dir)
+    reader = new.sparkSession.read.schema(new.schema).option("basePath", history_dir)
+    return reader.parquet(*(literal_path(f"{history_dir}/oday={day}") for day in days))
+
+
 def _one_per_instant(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*JOURNEY, "tst").agg(F.max("dl").alias("dl"))

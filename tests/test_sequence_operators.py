@@ -68,6 +68,16 @@ def test_one_huge_group_is_spread_over_all_tasks(spark, configure):
     assert max(highest) == 20_000
 
 
+def test_look_ups_stay_right_when_a_chunk_spills_to_disk(spark, configure):
+    buffer = "spark.sql.windowExec.buffer"
+    configure({f"{buffer}.in.memory.threshold": 10, f"{buffer}.spill.threshold": 300})
+    rows = spark.range(3000).selectExpr("id < 0 AS key", "id", "IF(id % 7 = 0, struct(string(id) AS text), NULL) AS v")
+    result = ordered_scan(rows, ["key"], ["id"], F.floor(F.col("id") / 1000), a=previous("v"), b=following("v"))
+    sevens = {n: str(n) for n in range(0, 3000, 7)}
+    expected = [(n, sevens.get((n - 1) // 7 * 7), sevens.get(n // 7 * 7 + 7)) for n in range(3000)]
+    assert rows_of(result.select("id", F.col("a.text").alias("a"), "b.text")) == expected
+
+
 def test_text_is_numbered_in_code_point_order_across_tasks(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": False})
     words = ["".join(letters) for letters in itertools.product("a Z0ä￮🚋", repeat=2)]
