@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.geo import distance_m, is_located
 from fleetwake.functions.times import HOUR_S, seconds_between, time_slot, utc_date
-from fleetwake.functions.values import ColumnLike, as_column
 from fleetwake.operators.sequences import following, ordered_scan
 from fleetwake.operators.transforms import require_keys
 from fleetwake.schema import JOURNEY
@@ -45,9 +44,14 @@ def timed_rows(events: DataFrame, keys: Sequence[str] = JOURNEY) -> DataFrame:
     return require_keys(events, [*keys, "tst"])
 
 
+def is_on_its_day() -> Column:
+    """Whether a row's instant falls on its operating day or the next (UTC), as with a working clock."""
+    return F.datediff(utc_date("tst"), "oday").between(0, 1)
+
+
 def on_their_day(events: DataFrame) -> DataFrame:
-    """Drop rows from a clock gone wrong: those on neither their operating day nor the next (UTC)."""
-    return events.filter(F.datediff(utc_date("tst"), "oday").between(0, 1))
+    """Drop the rows from a clock gone wrong."""
+    return events.filter(is_on_its_day())
 
 
 def fix_of_instant() -> Column:
@@ -61,14 +65,17 @@ def fixes(events: DataFrame, keys: Sequence[str] = JOURNEY) -> DataFrame:
     return located.groupBy("tst", *keys).agg(F.min(F.struct("tst", "lat", "long")).alias("fix"))
 
 
-def implied_speed(earlier: ColumnLike, later: ColumnLike) -> Column:
+def implied_speed(earlier: str, later: str) -> Column:
     """Metres per second from one fix to a later one."""
-    return distance_m(earlier, later) / seconds_between(as_column(earlier)["tst"], as_column(later)["tst"])
+    return distance_m(earlier, later) / seconds_between(f"{earlier}.tst", f"{later}.tst")
 
 
-def step_m(earlier: ColumnLike, later: ColumnLike) -> Column:
-    """The distance between two fixes; 0 if one is null or no vehicle could have been that fast."""
-    return F.when(implied_speed(earlier, later) <= MAX_SPEED_M_S, distance_m(earlier, later)).otherwise(0.0)
+def step_m(earlier: str, later: str, max_gap_s: float | None = None) -> Column:
+    """The distance between two fixes; 0 if one is null, if no vehicle is that fast, or after a longer gap."""
+    credible = implied_speed(earlier, later) <= MAX_SPEED_M_S
+    if max_gap_s is not None:
+        credible &= seconds_between(f"{earlier}.tst", f"{later}.tst") <= max_gap_s
+    return F.when(credible, distance_m(earlier, later)).otherwise(0.0)
 
 
 def readings(events: DataFrame, name: str) -> DataFrame:

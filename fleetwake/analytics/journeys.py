@@ -23,10 +23,11 @@ from fleetwake.schema import JOURNEY, LOCAL_ZONE, TRIP, VEHICLE
 _ONE_MICROSECOND = 1e-6
 
 
-def track_lengths(events: DataFrame) -> DataFrame:
+def track_lengths(events: DataFrame, max_gap_s: float | None = None) -> DataFrame:
     """Each journey's number of ``fixes`` and the ``distance_m`` along them, without impossible steps."""
     steps = along_time(fixes(events), JOURNEY, before=previous("fix"))
-    return steps.groupBy(*JOURNEY).agg(F.count("*").alias("fixes"), F.sum(step_m("before", "fix")).alias("distance_m"))
+    distance_m = F.sum(step_m("before", "fix", max_gap_s))
+    return steps.groupBy(*JOURNEY).agg(F.count("*").alias("fixes"), distance_m.alias("distance_m"))
 
 
 def journey_summary(events: DataFrame) -> DataFrame:
@@ -160,7 +161,7 @@ def dead_running(events: DataFrame, max_gap_s: float = 60) -> DataFrame:
         .groupBy("tst", *VEHICLE)
         .agg(fix_of_instant().alias("fix"), F.bool_or(F.col("journey_type").eqNullSafe("journey")).alias("in_service"))
     )
-    driven_m = F.when(seconds_between("before.tst", "tst") <= max_gap_s, step_m("before", "fix")).otherwise(0.0)
+    driven_m = step_m("before", "fix", max_gap_s)
     return (
         along_time(instants, VEHICLE, before=previous("fix"))
         .groupBy("oper", utc_date("tst").alias("utc_date"))

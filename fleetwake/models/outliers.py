@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.basics import MAX_SPEED_M_S, is_type, timed_rows
+from fleetwake.analytics.basics import MAX_SPEED_M_S, is_on_its_day, is_type, timed_rows
 from fleetwake.analytics.journeys import track_lengths
 from fleetwake.functions.geo import grid_cell, is_located
-from fleetwake.functions.times import seconds_between
+from fleetwake.functions.times import DAY_S, seconds_between
 from fleetwake.functions.values import holds
 from fleetwake.operators.joins import join_totals, sealed
 from fleetwake.operators.sequences import along_order, row_number
@@ -24,6 +24,7 @@ MEASURES = {
     "mean_delay_s": 60.0,
     "unlocated_share": 0.1,
     "bad_speed_share": 0.05,
+    "wrong_clock_share": 0.05,
 }
 
 # The interquartile range of a normal distribution, in standard deviations.
@@ -33,6 +34,7 @@ _NORMAL_IQR = 1.349
 def journey_measures(events: DataFrame) -> DataFrame:
     """The ``MEASURES`` of each journey that sent positions."""
     positions = timed_rows(events).filter(is_type("VP"))
+    sound_tst = F.when(is_on_its_day(), F.col("tst"))
     sensors = (
         positions.groupBy(*JOURNEY, "tst")
         .agg(
@@ -42,13 +44,15 @@ def journey_measures(events: DataFrame) -> DataFrame:
         )
         .groupBy(*JOURNEY)
         .agg(
-            seconds_between(F.min("tst"), F.max("tst")).alias("duration_s"),
+            seconds_between(F.min(sound_tst), F.max(sound_tst)).alias("duration_s"),
             (-F.avg("dl")).alias("mean_delay_s"),
             F.avg((~F.col("located")).cast("int")).alias("unlocated_share"),
             F.avg((~F.col("credible")).cast("int")).alias("bad_speed_share"),
+            F.avg(sound_tst.isNull().cast("int")).alias("wrong_clock_share"),
         )
     )
-    joined = sensors.join(track_lengths(positions), list(JOURNEY), "left")
+    # A step of more than a day is a clock being reset, not a stretch that was driven.
+    joined = sensors.join(track_lengths(positions, max_gap_s=DAY_S), list(JOURNEY), "left")
     return joined.join(_off_path_shares(positions), list(JOURNEY), "left").select(*JOURNEY, *MEASURES)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.times import millis_to_date, millis_to_timestamp, time_slot
 from fleetwake.functions.values import holds, nulls_last
+from fleetwake.operators.ranking import first_per_key
 from fleetwake.operators.requests import Day, day_literal
 from fleetwake.operators.transforms import has_values
 from fleetwake.schema import VEHICLE
@@ -20,19 +21,20 @@ def dedupe_events(raw: DataFrame, out_dir: str) -> DataFrame:
     for rows that lack one of those, and returns each event's number of copies and of message ids.
     """
     identified = has_values(raw, [*VEHICLE, "event_type", "tst"])
-    events = raw.filter(identified).groupBy(*VEHICLE, "event_type", millis_to_timestamp("tst").alias("tst"))
+    copies, event = raw.filter(identified), [*VEHICLE, "event_type", millis_to_timestamp("tst").alias("tst")]
     delivery = [*nulls_last("received_at", millis_to_timestamp("received_at")), *nulls_last("uuid")]
 
-    first_row = F.min(F.struct(*delivery, F.struct(*raw.columns).alias("row")))
-    write_table(events.agg(first_row.alias("first")).select("first.row.*"), f"{out_dir}/events")
+    # The hash settles remaining ties, so that the row kept does not depend on the order of the input.
+    write_table(first_per_key(copies, event, [*delivery, F.xxhash64(*raw.columns)]), f"{out_dir}/events")
     write_table(raw.filter(~identified), f"{out_dir}/set_aside")
 
     # Counting distinct ids takes a second shuffle, so it is done apart from the wide rows.
-    return events.agg(
+    counted = copies.groupBy(*event).agg(
         F.min(F.struct(*delivery)).alias("first"),
         F.count("*").alias("copies"),
         F.count_distinct("uuid").alias("distinct_uuids"),
-    ).select(*VEHICLE, "event_type", "tst", "first.uuid", "first.received_at", "copies", "distinct_uuids")
+    )
+    return counted.select(*VEHICLE, "event_type", "tst", "first.uuid", "first.received_at", "copies", "distinct_uuids")
 
 
 def thin_old_positions(raw: DataFrame, before: Day, path: str, every_s: int = 60) -> DataFrame:
@@ -44,12 +46,8 @@ def thin_old_positions(raw: DataFrame, before: Day, path: str, every_s: int = 60
     dated = raw.withColumn("operating_day", millis_to_date("oday"))
     is_position = F.col("event_type") == "VP"
     thinnable = holds(is_position & has_values(raw, [*VEHICLE, "tst"]) & (F.col("operating_day") < day_literal(before)))
-    earliest = (
-        dated.filter(thinnable)
-        .groupBy("operating_day", *VEHICLE, time_slot(millis_to_timestamp("tst"), every_s))
-        .agg(F.min_by(F.struct(*dated.columns), "tst").alias("row"))
-        .select("row.*")
-    )
+    minute = time_slot(millis_to_timestamp("tst"), every_s)
+    earliest = first_per_key(dated.filter(thinnable), [minute, "operating_day", *VEHICLE], ["tst"])
     written = write_table(dated.filter(~thinnable).union(earliest), path, split_by="operating_day")
 
     def tally(rows: DataFrame, is_after: bool) -> DataFrame:

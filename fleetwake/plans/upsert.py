@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetwake.files import Folder, literal_path
 from fleetwake.functions.times import millis_to_timestamp
 from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.ranking import first_per_key
 from fleetwake.plans.selection import DumpSelection
 from fleetwake.schema import RAW_COLUMNS, raw_schema
 from fleetwake.sinks.batches import BatchFolder
@@ -74,8 +75,8 @@ class MessageArchive:
 
 def latest_deliveries(raw: DataFrame) -> DataFrame:
     """For each message id, the row that was received last; then the greatest ``version``, then ``dl``."""
-    latest = F.max_by(F.struct(*RAW_COLUMNS), _precedence(F.lit(False)))
-    return raw.dropna(subset="uuid").groupBy("uuid").agg(latest.alias("row")).select("row.*")
+    identified = raw.dropna(subset="uuid").select(*RAW_COLUMNS)
+    return first_per_key(identified, ["uuid"], [_precedence(F.lit(False)).desc()])
 
 
 def _precedence(from_initial_archive: Column) -> Column:

@@ -21,9 +21,10 @@ MAX_ROWS_PER_FILE = 2_000_000
 _CODECS = {".gz": "gzip", ".bz2": "bzip2", ".deflate": "deflate"}
 _UNSUPPORTED_EXTENSIONS = (".xz", ".zip", ".zst")
 
-# A code point that Unicode keeps out of all text. As the reader's null marker it matches nothing, which
-# leaves a bare empty field null and a quoted one empty.
-_NO_MARKER = "\uffff"
+# A code point that Unicode keeps out of all text, for switching off options that must have a value. As
+# the reader's null marker it leaves a bare empty field null and a quoted one empty; as the escape of the
+# escape it replaces a default that would swallow NUL characters.
+_NOTHING = "\uffff"
 
 
 def write_csv(df: DataFrame, path: str, delimiter: str = ",", null_marker: str = "", quote: str = "needed") -> None:
@@ -36,11 +37,16 @@ def write_csv(df: DataFrame, path: str, delimiter: str = ",", null_marker: str =
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType | str, delimiter: str = ",", null_marker: str = ""
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType | str,
+    delimiter: str = ",",
+    null_marker: str | None = "",
 ) -> DataFrame:
     """Read back what :func:`write_csv` wrote. A part whose header differs from ``schema`` is an error.
 
-    With a null marker, empty text is null as well; without one, it stays empty.
+    The null marker and empty text both read as null. With ``null_marker=None`` only a bare empty field
+    does, and a quoted one stays empty text.
     """
     return spark.read.csv(
         literal_path(str(path)),
@@ -49,8 +55,9 @@ def read_csv(
         header=True,
         enforceSchema=False,
         escape='"',
+        charToEscapeQuoteEscaping=_NOTHING,
         multiLine=True,
-        nullValue=null_marker or _NO_MARKER,
+        nullValue=_NOTHING if null_marker is None else null_marker,
         emptyValue=null_marker,
         mode="FAILFAST",
     )
@@ -69,6 +76,9 @@ def csv_writer(
     """A writer that doubles inner quotes and keeps outer spaces, unlike Spark's default."""
     if quote not in QUOTING_MODES:
         raise ValueError(f"quote must be one of {QUOTING_MODES}, not {quote!r}")
+    if len(df.columns) == 1 and not null_marker and quote != "all":
+        # A lone empty field would make a blank line, which is no row.
+        null_marker = '""'
     df = format_datetime_columns(df)
     texts = {}
     for field in df.schema:
@@ -89,9 +99,9 @@ def csv_writer(
             quoteAll=quote == "all",
             escapeQuotes=quote != "none",
             # Without another comment sign, a first field that begins with "#" would be quoted.
-            comment=_NO_MARKER,
+            comment=_NOTHING,
             nullValue=null_marker,
-            emptyValue='""' if quote == "needed" else "",
+            emptyValue='""' if quote == "needed" else null_marker,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
             compression=compression,

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwake.files import Folder, WorkFolder, literal_path
+from fleetwake.operators.ranking import first_per_key
 from fleetwake.sinks.batches import CommitLog
 
 _DATA = "data"
@@ -93,8 +94,7 @@ class KeyedTable:
         return rows if layers else rows.limit(0)
 
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest_first = Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION), _WITHDRAWN)
-        newest = rows.withColumn("_age", F.row_number().over(newest_first)).filter(F.col("_age") == 1)
+        newest = first_per_key(rows, self._keys, [F.desc(_VERSION), _WITHDRAWN])
         return newest.filter(F.col(_WITHDRAWN).isNull()).select(self._schema().names)
 
     def _write(self, rows: DataFrame) -> str:

@@ -59,7 +59,7 @@ class OutputFolder(BatchFolder):
     def read(self, schema: T.StructType) -> DataFrame:
         """The rows that the outputs hold now, each with its ``outfile``. Later appends do not show in it."""
         with_name = T.StructType([*schema.fields, T.StructField(OUTFILE, T.StringType())])
-        return read_csv(self.folder.spark, self.folder.uri, with_name)
+        return read_csv(self.folder.spark, self.folder.uri, with_name, null_marker=None)
 
 
 def write_partitioned(rows: DataFrame, target_dir: str, template: str = OUTPUT_TEMPLATE) -> DataFrame:

@@ -4,7 +4,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwake.sinks.delimited import read_csv, write_csv
+from fleetwake.sinks.delimited import QUOTING_MODES, read_csv, write_csv
 from fleetwake.sinks.outputs import write_partitioned
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_table, events_frame, message, read_lines, rows_of, visible
@@ -33,12 +33,20 @@ def test_the_extension_picks_the_compression(spark, target):
 
 
 def test_any_value_survives_a_round_trip(spark, target):
-    texts = [*ODD_TEXTS, '"', '""', "a\r\nb", "\t", '\\"', "x" * 50_000]
+    texts = [*ODD_TEXTS, '"', '""', "a\r\nb", "\t", '\\"', ",\0", "x" * 50_000]
     numbers = [None, math.nan, math.inf, -math.inf, 1e300, 1e-7, 0.1 + 0.2, 1e15, -5.0, 0.0, -0.0]
     rows = [(text, numbers[n % len(numbers)], text) for n, text in enumerate(texts)]
     df = spark.createDataFrame(rows, "first string, number double, last string")
     write_csv(df, target / "out.csv.gz")
-    assert repr(rows_of(read_csv(spark, target / "out.csv.gz", df.schema))) == repr(rows_of(df))
+    assert repr(rows_of(read_csv(spark, target / "out.csv.gz", df.schema, null_marker=None))) == repr(rows_of(df))
+
+
+@pytest.mark.parametrize("quote", QUOTING_MODES)
+@pytest.mark.parametrize("columns", [["number"], ["text"], ["number", "text"]])
+def test_a_row_of_nulls_survives_in_every_quoting_mode(spark, target, quote, columns):
+    df = spark.sql("VALUES (1, 'a'), (NULL, NULL) AS rows(number, text)").select(columns)
+    write_csv(df, target / "out.csv", quote=quote)
+    assert rows_of(read_csv(spark, target / "out.csv", df.schema)) == rows_of(df)
 
 
 def test_with_a_null_marker_empty_text_is_null_too(spark, target):

@@ -168,10 +168,12 @@ def test_planted_oddities_rank_first_each_for_its_own_reason(spark):
     rows += [row | {"long": row["long"] + 0.05} for row in noisy_journey(rng, 20)]
     rows += noisy_journey(rng, 21, speed=2.5)
     rows += [row | {"spd": 300.0} for row in noisy_journey(rng, 22)]
+    rows += [row | {"tst": row["odo"] * 100} if row["odo"] > 1500 else row for row in noisy_journey(rng, 23)]
     ranked = outliers.unusual_journeys(events_frame(spark, rows))
-    assert rows_of(ranked.filter(F.col("unusual_rank") <= 3).select("veh", "reason")) == [
+    assert rows_of(ranked.filter(F.col("unusual_rank") <= 4).select("veh", "reason")) == [
         (20, "off_path_share"),
         (21, "duration_s"),
         (22, "bad_speed_share"),
+        (23, "wrong_clock_share"),
     ]
-    assert rows_of(ranked.filter(F.col("score") < 3).select("unusual_rank")) == [(n,) for n in range(4, 16)]
+    assert rows_of(ranked.filter(F.col("score") < 3).select("unusual_rank")) == [(n,) for n in range(5, 17)]

@@ -1,10 +1,12 @@
 """Properties of the physical plans that matter only on large data."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwake import workspace
 from fleetwake.operators.extract import EXTRACT_COLUMNS, extract_lines, extract_rows
 from fleetwake.operators.joins import broadcast_if_small, join_totals
+from fleetwake.operators.ranking import first_per_key
 from fleetwake.queries import exports, journeys, quality, service, stops
 from fleetwake.sources.dumps import scan_raw
 from tests.support import message, upload
@@ -52,6 +54,11 @@ def test_chunked_windows_scan_once_and_gather_nothing_in_one_task(spark, plan_of
     assert not any(word in plan for word in ("SinglePartition", "Cartesian", "NestedLoop", "Python", "headsign"))
 
 
+def test_copies_are_thinned_out_before_the_shuffle(spark, plan_of):
+    plan = plan_of(first_per_key(spark.range(100), [F.col("id") % 2], [F.desc("id")]))
+    assert "WindowGroupLimit" in plan.partition("Exchange")[2]
+
+
 def test_only_a_table_that_was_counted_small_is_broadcast(spark, configure, plan_of):
     configure({"spark.sql.autoBroadcastJoinThreshold": -1})
     for max_rows, expected in ((10, True), (9, False)):
