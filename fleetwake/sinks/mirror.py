@@ -99,7 +99,7 @@ class Mirror:
 
 def _compress_pieces(lines: DataFrame, staging: Folder) -> dict[str, list[str]]:
     """Write a gzip file per piece, and list each dump's files in the order of its lines."""
-    label = F.concat("csv_name", F.lit("~"), F.lpad(F.col("piece").cast("string"), 19, "0"))
+    label = F.concat_ws("/", "csv_name", "piece")
     (
         lines.select(label.alias("piece"), F.monotonically_increasing_id().alias("line_no"), "line_text")
         .sortWithinPartitions("piece", "line_no")
@@ -110,7 +110,7 @@ def _compress_pieces(lines: DataFrame, staging: Folder) -> dict[str, list[str]]:
     )
     files = defaultdict(list)
     for piece in staging.names("pieces"):
-        csv_name = unquote(piece.removeprefix("piece=")).rpartition("~")[0]
+        csv_name = unquote(piece.removeprefix("piece=")).rpartition("/")[0]
         files[csv_name] += [f"pieces/{piece}/{part}" for part in staging.names(f"pieces/{piece}")]
     return files
 

@@ -57,17 +57,22 @@ def scan_manifest(spark: SparkSession, files: Iterable[DumpFile], columns: Colum
 def scan_lines(spark: SparkSession, files: Iterable[DumpFile], allow_broken_files: bool = False) -> DataFrame:
     """The unparsed lines of dumps.
 
-    A ``piece`` is the byte offset of a stretch of a file that one task reads, in order. With
-    ``allow_broken_files``, a gzip file that breaks off gives the lines before the break.
+    A ``piece`` is a stretch of a dump that one task reads in order; its label sorts as the stretches follow
+    each other. With ``allow_broken_files``, a gzip file that breaks off gives the lines before the break.
     """
+    piece = F.concat("_metadata.file_name", piece_label("_metadata.file_block_start"))
 
     def scan(paths: list[str], name: Column) -> DataFrame:
         text = spark.read.option("ignoreCorruptFiles", allow_broken_files).text(paths)
-        return text.select(name, F.col("_metadata.file_block_start").alias("piece"), F.col("value").alias("line_text"))
+        return text.select(name, piece.alias("piece"), F.col("value").alias("line_text"))
 
     return _scan_by_feed(files, scan)
 
 
+def piece_label(byte_offset: str) -> Column:
+    return F.lpad(F.col(byte_offset).cast("string"), 19, "0")
+
+
 def parse_lines(lines: DataFrame, columns: ColumnChoice = None) -> DataFrame:
     """Chosen typed columns of each non-blank ``line_text``, followed by the columns of ``lines``."""
     fields = F.from_csv("line_text", _reader_schema(columns).simpleString(), _CSV_OPTIONS)

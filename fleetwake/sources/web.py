@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from fleetwake.operators.requests import Feed
 from fleetwake.schema import ColumnChoice
-from fleetwake.sources.dumps import parse_lines
+from fleetwake.sources.dumps import parse_lines, piece_label
 from fleetwake.sources.http import ABSENT, FOUND, PIECE_SCHEMA, PROBE_SCHEMA, HttpClient
 from fleetwake.workspace import collect_listing, materialize
 
@@ -62,7 +62,7 @@ class WebStore:
         tasks = max(self._connections, total_bytes // self._piece_bytes)
         work = self._spark.createDataFrame(pa.Table.from_pylist(pieces, PIECE_SCHEMA)).repartition(tasks)
         fetched = work.mapInArrow(self._client.fetch_all, "csv_name string, piece bigint, line_text binary")
-        return fetched.withColumn("line_text", F.col("line_text").cast("string"))
+        return fetched.withColumns({"piece": piece_label("piece"), "line_text": F.col("line_text").cast("string")})
 
     def rows(self, dumps: Sequence[Row], columns: ColumnChoice = None) -> DataFrame:
         return parse_lines(self.lines(dumps), columns).drop("piece", "line_text")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 
@@ -18,6 +19,8 @@ from fleetwake.sources.dumps import csv_name_of_file
 from fleetwake.streaming.common import file_stream, for_each_batch
 from fleetwake.workspace import cached, collect_listing
 
+log = logging.getLogger(__name__)
+
 _DUMP_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]-{[01][0-9],2[0-3]}.csv"
 
 
@@ -58,5 +61,6 @@ def stream_extract(
             if new := outputs.unseen((row.csv_name for row in names), spec.describe()):
                 rows = batch.filter(F.col("csv_name").isin(new)).drop("csv_name")
                 outputs.append(rows, spec.template, new, spec.describe())
+                log.info("extracted %d new dumps", len(new))
 
     return for_each_batch(extract_lines(lines, spec, also=["csv_name"]), target_dir, append)

@@ -65,7 +65,7 @@ def test_bad_arguments_are_refused(spark, store, target):
         jobs.mirror_raw(spark, DAY, store, "csv", "vp", target / "absent")
 
 
-def test_a_large_dump_is_copied_by_many_tasks_and_keeps_its_order(configure, store, target, dumps, mirror):
+def test_a_large_dump_is_copied_in_ordered_parts(spark, configure, tmp_path, store, target, dumps, mirror):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     lines = [f"{number * 7919 % 1000} line" for number in range(3000)]
     put(store, 0, lines)
@@ -74,6 +74,10 @@ def test_a_large_dump_is_copied_by_many_tasks_and_keeps_its_order(configure, sto
     assert read_lines(target / f"{name(0)}.gz") == lines
     assert rows_of(mirror.measure([name(0)]).drop("char_count")) == [(name(0), 3000)]
 
+    (tmp_path / "second").mkdir()
+    jobs.update_mirror(dumps.read_from(mirror), Mirror(spark, tmp_path / "second"))
+    assert read_lines(tmp_path / "second" / f"{name(0)}.gz") == lines
+
 
 @pytest.mark.parametrize("move", [0, 2])
 def test_a_killed_run_leaves_only_whole_copies(store, target, dumps, mirror, move):

@@ -1,23 +1,34 @@
 """Every query that has a SQL statement beside it gives the same table as that statement."""
 
-import importlib
-import pkgutil
+import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-import fleetwake.queries
+from fleetwake.cli import reports
 from tests.support import assert_same_table, run_sql
 
+QUERIES = reports()
+STATEMENTS = {name: getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None) for name, query in QUERIES.items()}
 
-def stated_queries():
-    for found in pkgutil.iter_modules(fleetwake.queries.__path__, "fleetwake.queries."):
-        members = vars(importlib.import_module(found.name))
-        for constant, sql in members.items():
-            if constant.endswith("_SQL"):
-                name = constant.removesuffix("_SQL").lower()
-                yield pytest.param(members[name], sql, id=name)
 
+@pytest.fixture(scope="module")
+def results(request, spark, sample_dir, awkward_dir):
+    """Both tables of each selected test. Small queries leave most cores idle, so several run at once."""
+    folders = {"sample": sample_dir, "awkward": awkward_dir}
 
-@pytest.mark.parametrize(("query", "sql"), list(stated_queries()))
-def test_query_matches_its_sql(spark, data_dir, query, sql):
-    assert_same_table(query(spark, data_dir), run_sql(sql, data_dir))
+    def compute(name: str, tables: str):
+        return QUERIES[name](spark, folders[tables]).toArrow(), run_sql(STATEMENTS[name], folders[tables])
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {(case["name"], case["tables"]): pool.submit(compute, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+@pytest.mark.parametrize("name", [name for name, sql in STATEMENTS.items() if sql])
+def test_query_matches_its_sql(results, name, tables):
+    actual, expected = results[name, tables].result()
+    assert expected.num_rows > 0, "these tables give the query nothing to find"
+    assert_same_table(actual, expected)
