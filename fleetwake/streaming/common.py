@@ -6,8 +6,10 @@ progress is kept in ``<target>/_checkpoint``: building the job again with the sa
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
@@ -44,6 +46,23 @@ def event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return cast_datetime_columns(file_stream(spark, files_per_batch).schema(raw_schema()).parquet(literal_path(folder)))
 
 
+def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+    """One row for each combination of ``keys``, by default all columns, that the stream has not had before.
+
+    A stream's ``dropDuplicates`` shuffles every row, which would send all copies of one key to one task.
+    So the copies within each block of rows are dropped first, where they are read.
+    """
+    keys = list(keys or stream.columns)
+
+    def thin_out(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in blocks:
+            numbered = pa.table(block.select(keys)).append_column("_row", pa.array(np.arange(len(block))))
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield block.take(firsts["_row_min"].combine_chunks())
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+
+
 def checkpointed(stream: DataFrame, target_dir: str) -> DataStreamWriter:
     return stream.writeStream.option("checkpointLocation", f"{target_dir}/_checkpoint")
 

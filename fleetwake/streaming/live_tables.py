@@ -12,7 +12,7 @@ from fleetwake.functions.times import seconds_between, slot_start
 from fleetwake.functions.values import holds, nulls_last
 from fleetwake.schema import VEHICLE
 from fleetwake.sinks.keyed import KeyedTable
-from fleetwake.streaming.common import for_each_batch
+from fleetwake.streaming.common import first_sightings, for_each_batch
 
 _ACTIVITY_KEYS = ["window_start", "route"]
 
@@ -51,7 +51,7 @@ def stream_route_activity(
         .withColumn("window_start", slot_start("tst", window_s))
         .withColumn("timely", ~holds(seconds_between("tst", "received_at") > late_after_s))
     )
-    sightings = rows.filter("timely").select(*_ACTIVITY_KEYS, *VEHICLE).dropna().dropDuplicates()
+    sightings = first_sightings(rows.filter("timely").select(*_ACTIVITY_KEYS, *VEHICLE).dropna())
     credible_speed = F.when(F.col("timely") & F.col("spd").between(0, MAX_SPEED_M_S), F.col("spd"))
     activity = (
         rows.select(*_ACTIVITY_KEYS, "timely", "spd")

@@ -15,7 +15,7 @@ from fleetwake.analytics.basics import is_type, timed_rows
 from fleetwake.functions.times import add_seconds, seconds_between, time_slot
 from fleetwake.operators.transforms import has_values
 from fleetwake.schema import VEHICLE, event_schema
-from fleetwake.streaming.common import checkpointed
+from fleetwake.streaming.common import checkpointed, first_sightings
 
 _MESSAGE = ["uuid", "tst"]
 _CALL = [*VEHICLE, "stop"]
@@ -25,11 +25,12 @@ _MATCH_SCHEMA = "oper int, veh int, stop int, arrived_at timestamp, opened_at ti
 def stream_dedupe(events: DataFrame, target_dir: str) -> DataStreamWriter:
     """Append the first delivery of each message, known by its id and instant, to the table ``target_dir``.
 
-    Rows that lack either cannot be told from their repeats. They are all kept, marked ``set_aside``.
+    A row that lacks either is known only by its whole content. It is kept too, marked ``set_aside``.
     """
-    marked = events.withColumn("set_aside", ~has_values(events, _MESSAGE))
-    firsts = marked.filter(~F.col("set_aside")).dropDuplicates(_MESSAGE)
-    return _append_to(firsts.union(marked.filter("set_aside")), target_dir)
+    set_aside = ~has_values(events, _MESSAGE)
+    content = F.to_json(F.struct(*events.columns), {"timeZone": "UTC", "timestampFormat": "yyyyMMddHHmmss.SSSSSS"})
+    marked = events.withColumns({"set_aside": set_aside, "_content": F.when(set_aside, F.sha2(content, 256))})
+    return _append_to(first_sightings(marked, [*_MESSAGE, "_content"]).drop("_content"), target_dir)
 
 
 def read_messages(spark: SparkSession, target_dir: str, set_aside: bool = False) -> DataFrame:
@@ -48,9 +49,9 @@ def stream_arrival_door_match(events: DataFrame, target_dir: str, within_s: int
     openings = rows.filter(is_type("DOO")).select(*_CALL, F.col("tst").alias("opened_at"))
     slots = F.array(time_slot("arrived_at", within_s), time_slot(add_seconds("arrived_at", within_s), within_s))
     matches = (
-        arrivals.dropDuplicates()
+        first_sightings(arrivals)
         .withColumn("slot", F.explode(slots))
-        .join(openings.dropDuplicates().withColumn("slot", time_slot("opened_at", within_s)), [*_CALL, "slot"])
+        .join(first_sightings(openings).withColumn("slot", time_slot("opened_at", within_s)), [*_CALL, "slot"])
         .filter(seconds_between("arrived_at", "opened_at").between(0, within_s))
         .drop("slot")
     )

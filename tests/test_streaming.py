@@ -66,9 +66,9 @@ def test_each_dump_is_extracted_once_by_stream_or_batch(spark, store, target):
 
 
 def test_a_message_is_passed_on_once_however_late_its_repeat(spark, feed):
-    unidentified = [message(), message(math.nan, uuid="c")]
+    unidentified = [message(), message(dl=1), message(math.nan, uuid="c")]
     first = [message(uuid="a", dl=1), message(uuid="a", dl=1), message(1e8, uuid="b"), *unidentified]
-    later = [message(uuid="a", dl=2), message(uuid="A"), message(-1e8, uuid="a")]
+    later = [message(uuid="a", dl=2), message(uuid="A"), message(-1e8, uuid="a"), *unidentified]
     table = feed(messages.stream_dedupe, first, later)
     assert messages.read_messages(spark, table, set_aside=True).count() == len(unidentified)
     assert rows_of(messages.read_messages(spark, table).select("uuid", "tst", "dl")) == [
