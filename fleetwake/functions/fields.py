@@ -5,18 +5,19 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetwake.functions.values import ColumnLike
+from fleetwake.functions.values import ColumnLike, as_column
 
 # A cast alone accepts too much ("1d", "0x1p3", "infinity", "yes"), so the characters are checked first.
 # These are SQL text because a projection of 44 of them is built far faster that way than call by call.
 _CONVERSIONS = {
     "string": "{0}",
-    "int": "CASE WHEN {0} NOT RLIKE '[^-+0-9]' THEN try_cast({0} AS INT) END",
-    "double": "CASE WHEN {0} NOT RLIKE '[^-+0-9.eE]' OR {0} IN ('NaN', 'Inf', '-Inf') THEN try_cast({0} AS DOUBLE) END",
-    "boolean": "CASE WHEN lower({0}) IN ('true', 't', '1', 'false', 'f', '0') THEN try_cast({0} AS BOOLEAN) END",
+    "int": "CASE WHEN {0} RLIKE '^[-+0-9]++$' THEN try_cast({0} AS INT) END",
+    "double": "CASE WHEN {0} RLIKE '^(?:[-+0-9.eE]++|NaN|-?Inf)$' THEN try_cast({0} AS DOUBLE) END",
+    "boolean": "CASE WHEN {0} RLIKE '^(?i:true|t|1|false|f|0)$' THEN try_cast({0} AS BOOLEAN) END",
 }
 
-_QUOTED_FIELD = r'(^|,) *+"[^"]*+(?:""[^"]*+)*+"'
+# A quote that opens a field, up to the quote that closes it.
+_QUOTED_FIELD = r'"(?<![^, ]")[^"]*+(?:""[^"]*+)*+"'
 
 
 def parse_field(name: str, kind: str) -> Column:
@@ -26,7 +27,8 @@ def parse_field(name: str, kind: str) -> Column:
 
 def field_count(line: ColumnLike) -> Column:
     """The number of comma-separated fields in a line. Commas inside a quoted field do not count."""
-    bare = F.regexp_replace(line, _QUOTED_FIELD, "$1")
+    line = as_column(line)
+    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
     return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.basics import MAX_SPEED_M_S, fix_of_instant, is_type, timed_rows
 from fleetwake.functions.geo import METRES_PER_DEGREE, distance_m, place
 from fleetwake.functions.times import HOUR_S, add_seconds, seconds_between, time_slot
+from fleetwake.operators.joins import sealed
 from fleetwake.schema import VEHICLE
 
 # The usual error of a fix, and how far one may lie from the consensus before it is ignored.
@@ -45,7 +46,9 @@ def smooth_tracks(events: DataFrame, reach_s: int = 45, neighbours: int = 4) ->
     in_order = Window.partitionBy(*VEHICLE, "hour").orderBy("tst")
     reckoned = _reckon(instants.withColumn("hour", F.explode(hours)), in_order, reach_s)
 
-    anchor = F.when(F.col("fix").isNotNull() & ~F.col("frozen"), F.struct("fix.*", "north_m", "east_m", "doubt"))
+    long_per_m = (1 / METRES_PER_DEGREE / F.cos(F.radians("fix.lat"))).alias("long_per_m")
+    is_anchor = F.col("fix").isNotNull() & ~F.col("frozen")
+    anchor = F.when(is_anchor, F.struct("fix.*", "north_m", "east_m", "doubt", long_per_m))
     nearby = {f"near_{i}": F.lag("anchor", neighbours - i).over(in_order) for i in range(2 * neighbours + 1)}
     return (
         reckoned.withColumn("anchor", anchor)
@@ -94,11 +97,11 @@ def _opinion(anchor: Column, reach_s: int) -> Column:
     """Where the row's vehicle is according to a nearby fix, with a ``variance``; null if that is out of reach."""
     north_m, east_m, doubt = (F.col(name) - anchor[name] for name in ("north_m", "east_m", "doubt"))
     carried = F.struct(
-        (anchor["lat"] + north_m / METRES_PER_DEGREE).alias("lat"),
-        (anchor["long"] + east_m / METRES_PER_DEGREE / F.cos(F.radians(anchor["lat"]))).alias("long"),
+        (anchor["lat"] + north_m * (1 / METRES_PER_DEGREE)).alias("lat"),
+        (anchor["long"] + east_m * anchor["long_per_m"]).alias("long"),
         (_FIX_ERROR_M**2 + F.abs(doubt)).alias("variance"),
     )
-    return F.when(F.abs(seconds_between(anchor["tst"], "tst")) <= reach_s, carried)
+    return F.when(anchor["tst"].between(add_seconds("tst", -reach_s), add_seconds("tst", reach_s)), carried)
 
 
 def _blend(rows: DataFrame, opinions: list[str]) -> DataFrame:
@@ -121,8 +124,11 @@ def _blend(rows: DataFrame, opinions: list[str]) -> DataFrame:
         return F.coalesce(F.try_divide(sum(terms), sum(weights)), f"fix.{axis}")
 
     return (
-        rows.withColumns({f"median_{axis}": median(axis) for axis in ("lat", "long")})
+        sealed(rows)
+        .withColumns({f"median_{axis}": median(axis) for axis in ("lat", "long")})
+        .transform(sealed)
         .withColumns({f"{name}_weight": weight(name) for name in opinions})
+        .transform(sealed)
         .withColumn("estimate", place(mean("lat"), mean("long")))
         .withColumn("fixes_used", sum((w > 0).cast("int") for w in weights))
     )

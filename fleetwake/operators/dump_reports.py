@@ -129,10 +129,13 @@ def parse_problems(lines: DataFrame) -> DataFrame:
     states = ("absent", "empty", "unparsable", "parsed")
     fields = parse_lines(lines, dict.fromkeys(RAW_COLUMNS, "string")).withColumn("_fields", field_count("line_text"))
     # Per field: null if it has no text, empty if its text parses, and else the text that does not.
-    residues = [
-        F.when(parse_field(name, kind).isNull(), F.col(name)).otherwise("") for name, kind in RAW_COLUMNS.items()
-    ]
-    patterns = fields.groupBy("_fields", F.array(*residues).alias("residues")).count()
+    residues = fields.select("_fields", *RAW_COLUMNS)
+    for kind in sorted(set(RAW_COLUMNS.values())):
+        names = [name for name in RAW_COLUMNS if RAW_COLUMNS[name] == kind]
+        parsed = {name: F.when(parse_field(name, kind).isNull(), F.col(name)).otherwise("") for name in names}
+        residues = sealed(residues.withColumns(parsed))
+    patterns = sealed(residues.select("_fields", F.array(*RAW_COLUMNS).alias("residues")))
+    patterns = patterns.groupBy("_fields", "residues").count()
     state = (
         F.when(F.col("index") >= F.col("_fields"), "absent")
         .when(F.col("residue").isNull(), "empty")

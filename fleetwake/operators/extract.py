@@ -83,7 +83,8 @@ def extract_rows(raw: DataFrame, spec: ExtractSpec = STANDARD_EXTRACT, also: Seq
 
 def extract_lines(lines: DataFrame, spec: ExtractSpec = STANDARD_EXTRACT, also: Sequence[str] = ()) -> DataFrame:
     """:func:`extract_rows` for unparsed dump lines."""
-    return extract_rows(parse_lines(lines.filter(may_be_extracted(spec)), spec.columns_read), spec, also)
+    candidates = lines.filter(may_be_extracted(spec)).select("line_text", *also)
+    return extract_rows(parse_lines(candidates, spec.columns_read), spec, also)
 
 
 def may_be_extracted(spec: ExtractSpec) -> Column:

@@ -20,6 +20,9 @@ def sealed(df: DataFrame) -> DataFrame:
 
     Spark pushes each reader's own columns and filters down into a DataFrame, and so scans and shuffles it
     once per reader. Sealed, it is the same for all readers, and they share that work.
+
+    What lies behind a seal also compiles to a method of its own. That matters for many expressions in a row:
+    the JVM never optimises a method of more than 8,000 bytes, which then runs several times slower.
     """
     return df.select(F.inline(F.array(F.struct("*"))))
 

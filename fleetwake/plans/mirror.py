@@ -100,7 +100,8 @@ def convert_mirror(mirror: Mirror, result_prefixes: Sequence[str], path: str) ->
     """Save all mirrored rows of the feeds as CSV with a header and readable times, and read them back."""
     spark = mirror.folder.spark
     raw = scan_manifest(spark, mirror.copies(mirror.hours_held(result_prefixes))).drop("csv_name")
-    write_csv(cast_datetime_columns(raw), path)
+    # A gzip copy is read by one task however large it is, so the costlier formatting and writing is spread anew.
+    write_csv(cast_datetime_columns(raw).hint("rebalance"), path)
     return read_csv(spark, path, export_schema())
 
 

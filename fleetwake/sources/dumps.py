@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from fleetwake.files import literal_path
 from fleetwake.functions.fields import is_blank, parse_field
+from fleetwake.operators.joins import sealed
 from fleetwake.schema import RAW_COLUMNS, ColumnChoice, column_types, raw_schema
 
 _WHOLE_NUMBERS = ("int", "bigint")
@@ -78,12 +79,14 @@ def parse_lines(lines: DataFrame, columns: ColumnChoice = None) -> DataFrame:
     fields = F.from_csv("line_text", _reader_schema(columns).simpleString(), _CSV_OPTIONS)
     # Through a generator the line is parsed once; in a projection, every later filter would parse it again.
     split = lines.filter(~is_blank("line_text")).select("*", F.inline(F.array(fields)))
-    return split.select(*_typed_fields(columns), *lines.columns)
+    return sealed(split.select(*_typed_fields(columns), *lines.columns))
 
 
 def csv_name_of_file(result_prefix: str) -> Column:
-    """A row's ``csv_name``, from the hour that stands before the last ``.csv`` in its file's path."""
-    up_to_the_hour = F.substring_index(F.substring_index("_metadata.file_path", ".csv", -2), ".csv", 1)
+    """A row's ``csv_name``, from the hour in the name of its file or, for a part, of the part's folder."""
+    file_name = F.col("_metadata.file_name")
+    named = F.when(file_name.contains(".csv"), file_name).otherwise(F.col("_metadata.file_path"))
+    up_to_the_hour = F.substring_index(F.substring_index(named, ".csv", -2), ".csv", 1)
     hour = F.right(up_to_the_hour, F.lit(len("yyyy-MM-dd-HH")))
     return F.concat(F.lit(f"{result_prefix}_"), hour, F.lit(".csv")).alias("csv_name")
 

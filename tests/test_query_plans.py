@@ -1,14 +1,18 @@
 """Properties of the physical plans that matter only on large data."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from fleetwake import workspace
-from fleetwake.operators.extract import EXTRACT_COLUMNS, extract_lines, extract_rows
+from fleetwake.operators.dump_reports import parse_problems
+from fleetwake.operators.extract import EXTRACT_COLUMNS, WHOLE_ARCHIVE, extract_lines, extract_rows
 from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.operators.ranking import first_per_key
-from fleetwake.queries import exports, journeys, quality, service, stops
-from fleetwake.sources.dumps import scan_raw
+from fleetwake.plans.load import judge_lines
+from fleetwake.queries import exports, journeys, models, quality, service, stops
+from fleetwake.sources.dumps import DumpFile, scan_lines, scan_raw
 from tests.support import message, upload
 
 
@@ -54,6 +58,16 @@ def test_chunked_windows_scan_once_and_gather_nothing_in_one_task(spark, plan_of
     assert not any(word in plan for word in ("SinglePartition", "Cartesian", "NestedLoop", "Python", "headsign"))
 
 
+def test_wide_plans_compile_to_methods_that_the_jvm_optimises(spark, configure, capsys, sample_dir, store):
+    configure({"spark.sql.adaptive.enabled": False})
+    path = str(upload(store, "2024-10-29-00", message()))
+    lines = scan_lines(spark, [DumpFile("vp_2024-10-29-00.csv", path)])
+    from_dumps = [scan_raw(spark, path), extract_lines(lines, WHOLE_ARCHIVE), judge_lines(lines), parse_problems(lines)]
+    for df in [*from_dumps, models.smooth_tracks(spark, sample_dir)]:
+        df.explain("codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_copies_are_thinned_out_before_the_shuffle(spark, plan_of):
     plan = plan_of(first_per_key(spark.range(100), [F.col("id") % 2], [F.desc("id")]))
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
