@@ -129,6 +129,7 @@ def parse_problems(lines: DataFrame) -> DataFrame:
     states = ("absent", "empty", "unparsable", "parsed")
     fields = parse_lines(lines, dict.fromkeys(RAW_COLUMNS, "string")).withColumn("_fields", field_count("line_text"))
     # Per field: null if it has no text, empty if its text parses, and else the text that does not.
+    # One sealed step per type keeps the generated methods short.
     residues = fields.select("_fields", *RAW_COLUMNS)
     for kind in sorted(set(RAW_COLUMNS.values())):
         names = [name for name in RAW_COLUMNS if RAW_COLUMNS[name] == kind]

@@ -89,7 +89,7 @@ def ordered_scan(
     summaries = rows.groupBy(*keys, CHUNK).agg(
         *(step.summarise(inputs[name], position).alias(name) for name, step in steps.items())
     )
-    # Spark's sort compares the first column fastest, so it is the one that tells most rows apart.
+    # The chunk comes first because it tells most rows apart, and Spark sorts fastest on the first column.
     in_chunk = Window.partitionBy(CHUNK, *keys).orderBy(_SIDE, *order)
     return (
         rows.withColumn(_SIDE, F.lit(_OWN))
