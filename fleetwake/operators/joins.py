@@ -4,15 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetwake.functions.values import column_named
 
 MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64 << 20
+
+_FIELD_BYTES = 8
+
 
+def broadcast_if_small(
+    df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS, max_bytes: int = MAX_BROADCAST_BYTES
+) -> DataFrame:
+    """Mark a table for broadcast if it is within both limits; else it is shuffled as usual.
 
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark a narrow table for broadcast if it has at most ``max_rows``; else it is shuffled as usual."""
-    return F.broadcast(df) if df.count() <= max_rows else df
+    Counting rows is not enough, because a garbled text field can be of any length.
+    """
+    row_bytes = sum(map(_field_bytes, df.schema), F.lit(0).cast("bigint"))
+    rows, size = df.agg(F.count("*"), F.zeroifnull(F.sum(row_bytes))).first()
+    return F.broadcast(df) if rows <= max_rows and size <= max_bytes else df
 
 
 def sealed(df: DataFrame) -> DataFrame:
@@ -34,3 +47,13 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     its partitioning, and an aggregation on the same keys does. Sealing hides the partitioning from them.
     """
     return sealed(sealed(rows).join(sealed(totals), list(keys), how))
+
+
+def _field_bytes(field: T.StructField) -> Column:
+    """The room that a value takes in a row. A nested value is measured by its JSON text."""
+    value = column_named(field.name)
+    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+        value = F.to_json(value)
+    elif not isinstance(field.dataType, T.StringType | T.BinaryType):
+        return F.lit(_FIELD_BYTES)
+    return F.zeroifnull(F.octet_length(value)) + _FIELD_BYTES

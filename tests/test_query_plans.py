@@ -80,6 +80,15 @@ def test_only_a_table_that_was_counted_small_is_broadcast(spark, configure, plan
         assert ("Broadcast" in plan_of(joined)) == expected
 
 
+@pytest.mark.parametrize("value", ["repeat('ä', 500)", "array(repeat('ä', 500))"])
+def test_a_few_very_wide_rows_are_not_broadcast(spark, configure, plan_of, value):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    wide = spark.range(3).selectExpr("id", f"IF(id > 0, {value}, NULL) AS value")
+    for max_bytes, expected in ((2100, True), (2000, False)):
+        joined = spark.range(100).join(broadcast_if_small(wide, max_bytes=max_bytes), "id")
+        assert ("Broadcast" in plan_of(joined)) == expected
+
+
 def test_a_huge_group_is_split_when_it_gets_its_total(spark, configure, capsys):
     configure(
         {
