@@ -52,11 +52,15 @@ class Folder:
         """Sorted entries of a folder, without the hidden ones that Spark's readers skip too."""
         if not self.is_folder(name):
             return []
-        # The paths cross over from the JVM as one text; one call per entry would take long in a large folder.
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(self._handle(name)))
-        listed = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
-        entries = (path.rpartition("/")[2] for path in listed.split("\0") if path)
-        return sorted(entry for entry in entries if not entry.startswith(("_", ".")))
+        return self._visible(self._fs.listStatus(self._handle(name)), depth=1)
+
+    def nested_names(self, name: str) -> list[str]:
+        """The entries of all folders within a folder, as sorted ``<folder>/<entry>``, without hidden ones."""
+        return self._visible(self._fs.globStatus(self._new_path(f"{literal_path(self.path(name))}/*/*")), depth=2)
+
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of everything below a folder."""
+        return self._fs.getContentSummary(self._handle(name)).getLength()
 
     def read_bytes(self, name: str) -> bytes:
         stream = self._fs.open(self._handle(name))
@@ -98,6 +102,13 @@ class Folder:
             for started in [pool.submit(move, *ends) for ends in moves]:
                 started.result()
 
+    def _visible(self, statuses: JavaObject, depth: int) -> list[str]:
+        # The paths cross over from the JVM as one text; one call per entry would take long in a large folder.
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = self._java("scala.Predef").genericWrapArray(paths).mkString("\0")
+        entries = (path.split("/")[-depth:] for path in listed.split("\0") if path)
+        return ["/".join(steps) for steps in sorted(entries) if not any(step.startswith(("_", ".")) for step in steps)]
+
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)
 

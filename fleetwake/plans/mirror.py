@@ -6,6 +6,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +21,7 @@ from fleetwake.schema import export_schema
 from fleetwake.sinks.delimited import read_csv, write_csv
 from fleetwake.sinks.mirror import Mirror
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder
-from fleetwake.sources.dumps import scan_lines, scan_manifest
+from fleetwake.sources.dumps import DumpFile, is_read_failure, scan_lines, scan_manifest, unreadable_files
 from fleetwake.sources.stores import Store
 from fleetwake.workspace import collect_listing, listing_frame, materialize
 
@@ -79,16 +80,12 @@ def mirror_inventory(report: MirrorReport, mirror: Mirror) -> DataFrame:
 def verify_mirror(dumps: DumpSelection, mirror: Mirror, repair: bool = False) -> DataFrame:
     """Compare each copy with its dump, line by line, and with ``repair`` copy anew those not intact.
 
-    The result describes the state before any repair. Hours that the store lacks are left alone.
+    The result describes the state before any repair. Hours that the store lacks are left alone. A gzip
+    copy that has all its lines but breaks off after them, which would fail other jobs, is ``unreadable``.
     """
     available = {dump.csv_name: dump for dump in dumps.available()}
     copies = mirror.copies(available)
-    comparison = compare_lines(
-        listing_frame(dumps.spark, csv_name=[copy.csv_name for copy in copies]),
-        dumps.store.lines([available[copy.csv_name] for copy in copies]),
-        scan_lines(dumps.spark, copies, allow_broken_files=True),
-    )
-    findings = materialize(comparison, "verification")
+    findings = _compare_copies(dumps.store.lines([available[copy.csv_name] for copy in copies]), copies)
     if repair:
         damaged = collect_listing(findings.filter(F.col("verdict") != "intact"))
         for batch in dumps.in_batches([available[finding.csv_name] for finding in damaged]):
@@ -118,3 +115,25 @@ def mirror_then_extract(
     sources = output_sources(mirror.lines(local.available()), copied, spec)
     written = outputs.read(spec.schema).groupBy(OUTFILE).agg(F.count("*").alias("row_count"))
     return written.join(sources, OUTFILE, "left").fillna(0)
+
+
+def _compare_copies(source_lines: DataFrame, copies: Sequence[DumpFile]) -> DataFrame:
+    """One pass if every copy can be read to its end, as is usual; else more, to find those that cannot."""
+    spark = source_lines.sparkSession
+    names = listing_frame(spark, csv_name=[copy.csv_name for copy in copies])
+
+    def compare(allow_broken_files: bool) -> DataFrame:
+        local_lines = scan_lines(spark, copies, allow_broken_files)
+        return materialize(compare_lines(names, source_lines, local_lines), "verification")
+
+    try:
+        return compare(allow_broken_files=False)
+    except Py4JJavaError as error:
+        if not is_read_failure(error):
+            raise
+    log.info("a file breaks off; comparing as much of each copy as can be read")
+    findings = compare(allow_broken_files=True)
+    complete = {finding.csv_name for finding in collect_listing(findings.filter(F.col("verdict") == "intact"))}
+    broken = unreadable_files(spark, [copy for copy in copies if copy.csv_name in complete])
+    is_broken = F.col("csv_name").isin([copy.csv_name for copy in broken])
+    return findings.withColumn("verdict", F.when(is_broken, "unreadable").otherwise(F.col("verdict")))

@@ -109,9 +109,9 @@ def _compress_pieces(lines: DataFrame, staging: Folder) -> dict[str, list[str]]:
         .text(staging.path("pieces"), compression="gzip")
     )
     files = defaultdict(list)
-    for piece in staging.names("pieces"):
-        csv_name = unquote(piece.removeprefix("piece=")).rpartition("/")[0]
-        files[csv_name] += [f"pieces/{piece}/{part}" for part in staging.names(f"pieces/{piece}")]
+    for part in staging.nested_names("pieces"):
+        csv_name = unquote(posixpath.dirname(part).removeprefix("piece=")).rpartition("/")[0]
+        files[csv_name].append(f"pieces/{part}")
     return files
 
 

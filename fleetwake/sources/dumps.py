@@ -11,6 +11,7 @@ from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -70,6 +71,25 @@ def scan_lines(spark: SparkSession, files: Iterable[DumpFile], allow_broken_file
     return _scan_by_feed(files, scan)
 
 
+def is_read_failure(error: Py4JJavaError) -> bool:
+    """Whether a job failed on the content of a file, rather than for want of executors, memory or room."""
+    return "FAILED_READ_FILE" in str(error)
+
+
+def unreadable_files(spark: SparkSession, files: Sequence[DumpFile]) -> list[DumpFile]:
+    """Those of ``files`` that cannot be read to their end. They are found by halving, so they should be few."""
+    try:
+        scan_lines(spark, files).count()
+    except Py4JJavaError as error:
+        if not is_read_failure(error):
+            raise
+        if len(files) == 1:
+            return list(files)
+        middle = len(files) // 2
+        return unreadable_files(spark, files[:middle]) + unreadable_files(spark, files[middle:])
+    return []
+
+
 def piece_label(byte_offset: str) -> Column:
     return F.lpad(F.col(byte_offset).cast("string"), 19, "0")
 

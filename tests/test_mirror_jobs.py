@@ -113,6 +113,29 @@ def test_damaged_copies_are_found_and_replaced(store, target, dumps, mirror):
     assert sorted(path.name for path in target.glob("_replaced/*/vp*")) == [f"{name(2)}.gz", f"{name(3)}.gz"]
 
 
+def test_a_copy_that_breaks_off_after_its_last_line_is_replaced(store, target, dumps, mirror):
+    for hour in range(2):
+        put(store, hour, LINES)
+    whole = write_lines(target / f"{name(0)}.gz", LINES)
+    (target / f"{name(1)}.gz").write_bytes(whole.read_bytes()[:-3])
+
+    assert rows_of(jobs.verify_mirror(dumps, mirror, repair=True)) == [
+        (name(0), 6, 6, 0, 0, "intact"),
+        (name(1), 6, 6, 0, 0, "unreadable"),
+    ]
+    assert read_lines(target / f"{name(1)}.gz") == LINES
+    assert [path.name for path in target.glob("_replaced/*/vp*")] == [f"{name(1)}.gz"]
+
+
+@pytest.mark.parametrize("lines", [LINES, []], ids=["some lines", "no lines"])
+def test_a_mirror_may_have_a_name_that_looks_like_a_pattern(spark, store, target, dumps, lines):
+    folder = target / "raw [1] {a,b} 100%*"
+    folder.mkdir()
+    put(store, 0, lines)
+    jobs.update_mirror(dumps, Mirror(spark, folder))
+    assert read_lines(folder / f"{name(0)}.gz") == lines
+
+
 def test_conversion_reads_one_copy_of_each_hour(tmp_path, target, mirror):
     files = [f"{name(0)}.gz", name(0), "vp_2020-02-29-23.csv", "vp_2021-02-29-23.csv", f"x{name(1)}", name(24)]
     for number, file_name in enumerate(files):
