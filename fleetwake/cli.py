@@ -99,7 +99,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge dumps into an archive with one row per message id."""
-    MessageArchive(spark, args.target).merge(_dumps(spark, args))
+    print(f"{MessageArchive(spark, args.target).merge(_dumps(spark, args))} dumps merged")
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:

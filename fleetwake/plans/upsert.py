@@ -41,13 +41,20 @@ class MessageArchive:
         if self._messages.is_unwritten():
             self._messages.upsert(latest_deliveries(raw).withColumn("action", F.lit(UNCHANGED)))
 
-    def merge(self, dumps: DumpSelection) -> None:
-        """Merge dumps one file date at a time. The order of dates is immaterial, as is merging one twice."""
-        for _, of_date in groupby(dumps.available(), key=lambda dump: dump.file_date):
+    def merge(self, dumps: DumpSelection) -> int:
+        """Merge the dumps that the archive lacks, one file date at a time, and return how many they were.
+
+        The order of dates is immaterial. A date without new dumps costs no read of dumps or messages.
+        """
+        held = self._messages.sources()
+        pending = [dump for dump in dumps.available() if dump.csv_name not in held]
+        for _, of_date in groupby(pending, key=lambda dump: dump.file_date):
             of_date = list(of_date)
+            names = [dump.csv_name for dump in of_date]
             with cached(dumps.store.rows(of_date)) as rows:
-                self._put_aside(rows, [dump.csv_name for dump in of_date])
-                self._messages.upsert(self._winners(rows))
+                self._put_aside(rows, names)
+                self._messages.upsert(self._winners(rows), sources=names)
+        return len(pending)
 
     def messages(self) -> DataFrame:
         return self._messages.read()

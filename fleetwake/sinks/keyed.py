@@ -1,8 +1,8 @@
 """A Parquet table whose rows can be inserted, replaced and withdrawn by key.
 
 An update writes only the rows that change, so its cost does not grow with the table. Readers lay the
-changes over the last full copy, and every so often the two are folded into a new full copy. Each state
-is committed by one note, so a stopped update leaves the previous state readable.
+changes over the last full copy, which is rewritten only once they amount to a fair share of it. Each
+state is committed by one note, so a stopped update leaves the previous state readable.
 """
 
 from __future__ import annotations
@@ -20,9 +20,12 @@ from fleetwake.sinks.batches import CommitLog
 _DATA = "data"
 _VERSION, _WITHDRAWN = "_version", "_withdrawn"
 
+# Changes are folded in at this share of the full copy, so a fold writes at most six bytes per changed byte.
+_FOLD_SHARE = 0.2
+
 
 class KeyedTable:
-    """One row per non-null key. ``max_changes`` is how many updates pile up before they are folded in."""
+    """One row per non-null key. ``max_changes`` is how many updates pile up before they are combined."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 16) -> None:
         self._folder = Folder(spark, path)
@@ -44,6 +47,10 @@ class KeyedTable:
         """Whether a stream's batch is already in the table. Spark repeats the last batch after a crash."""
         return self._state["batch_id"] >= batch_id
 
+    def sources(self) -> set[str]:
+        """Everything that an update has named as its source."""
+        return {name for note in self._log.notes() for name in note.get("sources", ())}
+
     def read(self) -> DataFrame:
         layers, columns = self._state["layers"], self._schema().names
         full, changes = self._scan(layers[:1]), self._scan(layers[1:])
@@ -56,8 +63,14 @@ class KeyedTable:
         """The rows that match ``wanted``, which holds some or all of the key columns."""
         return self._newest(self._scan(self._state["layers"]).join(wanted, wanted.columns, "left_semi"))
 
-    def upsert(self, rows: DataFrame, withdrawn: DataFrame | None = None, batch_id: int | None = None) -> None:
-        """Take out the keys of ``withdrawn``, then insert or replace ``rows``, in one step."""
+    def upsert(
+        self,
+        rows: DataFrame,
+        withdrawn: DataFrame | None = None,
+        batch_id: int | None = None,
+        sources: Sequence[str] = (),
+    ) -> None:
+        """Take out the keys of ``withdrawn``, insert or replace ``rows`` and record their ``sources``, in one step."""
         if batch_id is not None and self.has_batch(batch_id):
             # Spark commits a stream's state only once the batch has been read to its end.
             rows.write.format("noop").mode("append").save()
@@ -69,9 +82,9 @@ class KeyedTable:
                 layer = layer.unionByName(gone, allowMissingColumns=True)
             layer = layer.withColumn(_VERSION, F.lit(self._log.length))
         progress = {} if batch_id is None else {"batch_id": batch_id}
-        self._commit(layers=[*self._state["layers"], self._write(layer)], **progress)
+        self._commit(layers=[*self._state["layers"], self._write(layer)], sources=list(sources), **progress)
         if len(self._state["layers"]) > self._max_changes:
-            self.fold()
+            self._combine_changes()
 
     def fold(self) -> None:
         """Write the current rows as a new full copy."""
@@ -82,6 +95,14 @@ class KeyedTable:
         names = (f"{_DATA}/{name}" for name in self._folder.names(_DATA))
         return [self._folder.path(name) for name in names if name not in self._state["layers"]]
 
+    def _combine_changes(self) -> None:
+        """Fold the changes in if that pays; else merge them with each other and leave the full copy alone."""
+        full, *changes = self._state["layers"]
+        if sum(map(self._folder.size, changes)) >= _FOLD_SHARE * self._folder.size(full):
+            self.fold()
+        else:
+            self._commit(layers=[full, self._write(self._last_changes(self._scan(changes)))])
+
     def _schema(self) -> T.StructType:
         if self._state["schema"] is None:
             raise FileNotFoundError(f"no table at {self._folder.uri}")
@@ -93,9 +114,12 @@ class KeyedTable:
         rows = reader.parquet(*(literal_path(self._folder.path(layer)) for layer in layers))
         return rows if layers else rows.limit(0)
 
+    def _last_changes(self, rows: DataFrame) -> DataFrame:
+        """The last word on each key, which may be that it was withdrawn."""
+        return first_per_key(rows, self._keys, [F.desc(_VERSION), _WITHDRAWN])
+
     def _newest(self, rows: DataFrame) -> DataFrame:
-        newest = first_per_key(rows, self._keys, [F.desc(_VERSION), _WITHDRAWN])
-        return newest.filter(F.col(_WITHDRAWN).isNull()).select(self._schema().names)
+        return self._last_changes(rows).filter(F.col(_WITHDRAWN).isNull()).select(self._schema().names)
 
     def _write(self, rows: DataFrame) -> str:
         place = WorkFolder(self._folder, _DATA)

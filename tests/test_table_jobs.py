@@ -73,6 +73,38 @@ def test_the_latest_delivery_wins_in_any_order_and_after_a_kill(spark, store, ta
     assert rows_of(MessageArchive(spark, target).set_aside().select("dl")) == [(1,), (2,)]
 
 
+def test_a_merge_takes_in_only_the_dumps_that_are_new(spark, store, target):
+    dumps = DumpSelection(spark, store, "2024-10-29", blob_prefixes="feed")
+    upload(store, "feed/2024-10-29-05", message(uuid="a"))
+    assert MessageArchive(spark, target).merge(dumps) == 1
+
+    before = snapshot(target)
+    assert MessageArchive(spark, target).merge(dumps) == 0
+    assert snapshot(target) == before
+
+    upload(store, "feed/2024-10-29-01", message(uuid="b"))
+    assert MessageArchive(spark, target).merge(dumps) == 1
+    assert rows_of(MessageArchive(spark, target).messages().select("uuid")) == [("a",), ("b",)]
+
+
+def test_small_changes_never_rewrite_a_large_keyed_table(spark, target):
+    def rows(first, last, value):
+        return spark.range(first, last + 1, numPartitions=1).selectExpr("id AS key", f"{value} AS value")
+
+    table = KeyedTable(spark, target, ["key"], max_changes=2)
+    table.create("key bigint, value string")
+    table.upsert(rows(1, 5000, "sha(string(id))"))
+    (full_copy,) = visible(target / "data")
+
+    table.upsert(rows(1, 2, "'b'"), withdrawn=rows(3, 4, "NULL"))
+    table.upsert(rows(2, 2, "'c'"))
+    table.upsert(rows(4, 4, "'d'"))
+    assert len(table.superseded()) == 4 and not any(path.endswith(full_copy) for path in table.superseded())
+    now = rows_of(KeyedTable(spark, target, ["key"]).read())
+    assert len(now) == 4999 and now[:3] == [(1, "b"), (2, "c"), (4, "d")]
+    assert rows_of(table.lookup(rows(1, 4, "NULL").select("key"))) == now[:3]
+
+
 def test_a_keyed_table_follows_inserts_updates_and_withdrawals(spark, target):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "key int, value string")
