@@ -11,12 +11,15 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from fleetwake.files import literal_path
 from fleetwake.operators.transforms import cast_datetime_columns
 from fleetwake.schema import raw_schema
 
+READ_AT = "_read_at"
+
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -46,11 +49,14 @@ def event_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return cast_datetime_columns(file_stream(spark, files_per_batch).schema(raw_schema()).parquet(literal_path(folder)))
 
 
-def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
+def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None, memory_s: int | None = None) -> DataFrame:
     """One row for each combination of ``keys``, by default all columns, that the stream has not had before.
 
     A stream's ``dropDuplicates`` shuffles every row, which would send all copies of one key to one task.
     So the copies within each block of rows are dropped first, where they are read.
+
+    With ``memory_s``, a key is remembered for at least that many seconds instead of for ever, and rows get
+    the watermarked column ``READ_AT``. That is the time of their batch, so no row is ever late by it.
     """
     keys = list(keys or stream.columns)
 
@@ -60,7 +66,13 @@ def first_sightings(stream: DataFrame, keys: Sequence[str] | None = None) -> Dat
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
             yield block.take(firsts["_row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(keys)
+    thinned = stream.mapInArrow(thin_out, stream.schema)
+    if memory_s is None:
+        return thinned.dropDuplicates(keys)
+    if memory_s <= 0:
+        raise ValueError(f"memory_s must be positive, not {memory_s}")
+    stamped = thinned.withColumn(READ_AT, F.current_timestamp()).withWatermark(READ_AT, f"{memory_s} seconds")
+    return stamped.dropDuplicatesWithinWatermark(keys)
 
 
 def checkpointed(stream: DataFrame, target_dir: str) -> DataStreamWriter:

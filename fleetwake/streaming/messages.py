@@ -1,8 +1,9 @@
 """Streams that pass on single messages, or pairs of them, by appending to a Parquet table.
 
-A repeat or a partner may come at any later time, so these streams forget nothing and their state grows
-with the messages seen: run them in a ``streaming_session``. A watermark would bound the state, but one
-vehicle with its clock set ahead would then make every other vehicle's rows late, and Spark would drop them.
+A repeat or a partner may come at any later time, so by default these streams forget nothing and their
+state grows with the messages seen: run them in a ``streaming_session``. Where deliveries are known to come
+within some time of each other, ``memory_s`` bounds the state. It counts from when a row is read. By the
+rows' own times, one vehicle with its clock set ahead would make all others late, and Spark would drop them.
 """
 
 from __future__ import annotations
@@ -15,22 +16,24 @@ from fleetwake.analytics.basics import is_type, timed_rows
 from fleetwake.functions.times import add_seconds, seconds_between, time_slot
 from fleetwake.operators.transforms import has_values
 from fleetwake.schema import VEHICLE, event_schema
-from fleetwake.streaming.common import checkpointed, first_sightings
+from fleetwake.streaming.common import READ_AT, checkpointed, first_sightings
 
 _MESSAGE = ["uuid", "tst"]
 _CALL = [*VEHICLE, "stop"]
 _MATCH_SCHEMA = "oper int, veh int, stop int, arrived_at timestamp, opened_at timestamp"
 
 
-def stream_dedupe(events: DataFrame, target_dir: str) -> DataStreamWriter:
+def stream_dedupe(events: DataFrame, target_dir: str, memory_s: int | None = None) -> DataStreamWriter:
     """Append the first delivery of each message, known by its id and instant, to the table ``target_dir``.
 
     A row that lacks either is known only by its whole content. It is kept too, marked ``set_aside``.
+    With ``memory_s``, a repeat that comes later than that may be passed on again; no message is lost.
     """
     set_aside = ~has_values(events, _MESSAGE)
     content = F.to_json(F.struct(*events.columns), {"timeZone": "UTC", "timestampFormat": "yyyyMMddHHmmss.SSSSSS"})
     marked = events.withColumns({"set_aside": set_aside, "_content": F.when(set_aside, F.sha2(content, 256))})
-    return _append_to(first_sightings(marked, [*_MESSAGE, "_content"]).drop("_content"), target_dir)
+    firsts = first_sightings(marked, [*_MESSAGE, "_content"], memory_s)
+    return _append_to(firsts.drop("_content", READ_AT), target_dir)
 
 
 def read_messages(spark: SparkSession, target_dir: str, set_aside: bool = False) -> DataFrame:
@@ -39,30 +42,40 @@ def read_messages(spark: SparkSession, target_dir: str, set_aside: bool = False)
     return table.filter(F.col("set_aside") == set_aside).drop("set_aside")
 
 
-def stream_arrival_door_match(events: DataFrame, target_dir: str, within_s: int = 60) -> DataStreamWriter:
+def stream_arrival_door_match(
+    events: DataFrame, target_dir: str, within_s: int = 60, memory_s: int | None = None
+) -> DataStreamWriter:
     """Record each stop arrival, and each door opening there up to ``within_s`` later, whichever comes first.
 
     The join key includes a time slot, so a new row is compared only with the state of about its own time.
+    With ``memory_s``, the two match only if they are read within that time of each other.
     """
     rows = timed_rows(events, _CALL)
     arrivals = rows.filter(is_type("ARS")).select(*_CALL, F.col("tst").alias("arrived_at"))
     openings = rows.filter(is_type("DOO")).select(*_CALL, F.col("tst").alias("opened_at"))
+    openings = first_sightings(openings, memory_s=memory_s).withColumnRenamed(READ_AT, "_opening_read_at")
+    belong_together = seconds_between("arrived_at", "opened_at").between(0, within_s)
+    if memory_s is not None:
+        # Spark works out from this range when each side's state can go.
+        memory = F.expr(f"INTERVAL {memory_s} SECONDS")
+        belong_together &= F.col("_opening_read_at").between(F.col(READ_AT) - memory, F.col(READ_AT) + memory)
     slots = F.array(time_slot("arrived_at", within_s), time_slot(add_seconds("arrived_at", within_s), within_s))
     matches = (
-        first_sightings(arrivals)
+        first_sightings(arrivals, memory_s=memory_s)
         .withColumn("slot", F.explode(slots))
-        .join(first_sightings(openings).withColumn("slot", time_slot("opened_at", within_s)), [*_CALL, "slot"])
-        .filter(seconds_between("arrived_at", "opened_at").between(0, within_s))
-        .drop("slot")
+        .join(openings.withColumn("slot", time_slot("opened_at", within_s)), [*_CALL, "slot"])
+        .filter(belong_together)
+        .select(*_CALL, "arrived_at", "opened_at")
     )
+    # Repeated arrivals are left for the reader to drop; doing it here would hold every arrival in state once more.
     return _append_to(matches.unionByName(arrivals, allowMissingColumns=True), target_dir)
 
 
 def read_arrival_door_matches(spark: SparkSession, target_dir: str) -> DataFrame:
     """One row per matching pair so far, and one without ``opened_at`` per arrival that has none."""
-    records = spark.read.schema(_MATCH_SCHEMA).parquet(target_dir)
+    records = spark.read.schema(_MATCH_SCHEMA).parquet(target_dir).distinct()
     matches = records.filter(F.col("opened_at").isNotNull())
-    unmatched = records.distinct().join(matches, [*_CALL, "arrived_at"], "left_anti")
+    unmatched = records.join(matches, [*_CALL, "arrived_at"], "left_anti")
     return matches.unionByName(unmatched).withColumn("lag_s", seconds_between("arrived_at", "opened_at"))
 
 

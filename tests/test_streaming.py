@@ -1,6 +1,8 @@
 """Streams fed with late and repeated rows, and restarted between deliveries."""
 
 import math
+import time
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -86,6 +88,31 @@ def test_arrivals_and_openings_match_whichever_comes_first(spark, feed):
     assert rows_of(matches.select("stop", "lag_s")) == [(1, 0.0), (1, 60.0), (2, 30.0), (3, None)]
 
 
+def test_a_bounded_memory_changes_nothing_within_its_time(spark, feed):
+    first = [message(0, "ARS", stop=1), message(530, "DOO", stop=2), message(1e8, "ARS", stop=3)]
+    later = [*first, message(500, "ARS", stop=2), message(60, "DOO", stop=1)]
+    table = feed(partial(messages.stream_arrival_door_match, memory_s=3600), first, later)
+    matches = messages.read_arrival_door_matches(spark, table)
+    assert rows_of(matches.select("stop", "lag_s")) == [(1, 60.0), (2, 30.0), (3, None)]
+
+
+@pytest.mark.parametrize("job", [messages.stream_dedupe, messages.stream_arrival_door_match])
+def test_a_bounded_memory_frees_state_and_drops_no_old_row(spark, store, target, job):
+    events = event_stream(streaming_session(spark, state_partitions=1), str(store))
+
+    def deliver(stop: int, at_s: float) -> list[int]:
+        call = [message(at_s, event_type, uuid=event_type, stop=stop) for event_type in ("ARS", "DOO")]
+        pq.write_table(raw_table(call), store / f"{stop}.parquet")
+        query = job(events, str(target), memory_s=1).trigger(availableNow=True).start()
+        query.awaitTermination()
+        return [operator.numRowsTotal for operator in query.lastProgress.stateOperators]
+
+    state_of_one_call = deliver(1, 1e8)
+    time.sleep(2)
+    assert deliver(2, -1e8) == state_of_one_call
+    assert rows_of(spark.read.parquet(str(target)).select("stop")) == [(1,), (1,), (2,), (2,)]
+
+
 def test_an_older_position_never_replaces_a_newer(spark, feed):
     first = [message(10, veh=1, dl=1), message(10, veh=2, dl=1), message(10, veh=3, route=None)]
     later = [message(5, veh=1, dl=2), message(20, veh=1, lat=None), message(11, veh=2, dl=2), message(10, veh=3, dl=2)]
