@@ -6,7 +6,9 @@ whether it comes from a store's files or from a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.fields import field_count, is_blank, parse_field
@@ -51,10 +53,8 @@ def stage_counts(dumps: DataFrame, lines: DataFrame, spec: ExtractSpec = STANDAR
 
 def operating_day_lineage(dumps: DataFrame, lines: DataFrame) -> DataFrame:
     """Which feeds and file dates hold each operating day's rows, and what share of them."""
-    per_dump = parse_lines(lines, ["oday"]).groupBy("csv_name", millis_to_date("oday").alias("oday")).count()
     per_date = (
-        per_dump.dropna(subset="oday")
-        .join(dumps, "csv_name")
+        _days_in_dumps(dumps, lines)
         .groupBy("oday", "result_prefix", "file_date")
         .agg(F.sum("count").alias("row_count"), F.min("hour").alias("first_hour"), F.max("hour").alias("last_hour"))
     )
@@ -62,6 +62,26 @@ def operating_day_lineage(dumps: DataFrame, lines: DataFrame) -> DataFrame:
     return per_date.withColumns({"days_after": F.datediff("file_date", "oday"), "share": share})
 
 
+def operating_day_readiness(dumps: DataFrame, lines: DataFrame, percents: Sequence[int] = (90, 99, 100)) -> DataFrame:
+    """By when the store held each of ``percents`` of an operating day's rows, going by the dumps' ``modified_at``.
+
+    Late messages and late uploads keep a day growing, so this shows how long an extract should wait for it.
+    """
+
+    def reached(percent: int) -> Column:
+        is_reached = 100 * F.col("so_far") >= percent * F.col("row_count")
+        return F.min(F.when(is_reached, F.col("modified_at"))).alias(f"p{percent}_at")
+
+    day = Window.partitionBy("oday")
+    totals = {"so_far": F.sum("count").over(day.orderBy("modified_at")), "row_count": F.sum("count").over(day)}
+    return (
+        _days_in_dumps(dumps, lines)
+        .withColumns(totals)
+        .groupBy("oday", "row_count")
+        .agg(F.count("*").alias("source_files"), *map(reached, percents))
+    )
+
+
 def dump_coverage(dumps: DataFrame, lines: DataFrame) -> DataFrame:
     """How much of its hour each dump covers, and how many of its rows were received in another hour.
 
@@ -192,3 +212,9 @@ def compare_lines(names: DataFrame, source_lines: DataFrame, local_lines: DataFr
         )
         .withColumn("verdict", verdict.otherwise("intact"))
     )
+
+
+def _days_in_dumps(dumps: DataFrame, lines: DataFrame) -> DataFrame:
+    """A dump's manifest row for each ``oday`` that it has rows of, with their ``count``."""
+    counts = parse_lines(lines, ["oday"]).groupBy("csv_name", millis_to_date("oday").alias("oday")).count()
+    return counts.dropna(subset="oday").join(dumps, "csv_name")

@@ -105,6 +105,26 @@ def group_keys(events: DataFrame, keys: Sequence[str] = OUTPUT_KEYS, template: s
     return numbered.select(*keys, render_output_name(template).alias("outfile"), "group_no")
 
 
+def near_misses(raw: DataFrame, spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:
+    """Count the rows that an extract only just leaves out, by route, event type and the first ``reason`` of:
+
+    ``route_variant``, the number of a chosen route with a suffix or padding, such as ``1056 3`` or ``01056``;
+    ``type_spelling``, a chosen event type in other case or padded; and ``missing_key``.
+    """
+    on_route, of_type = transforms.is_one_of("route", spec.routes), transforms.is_one_of("event_type", spec.event_types)
+    numbers = [_route_number(F.lit(route)) for route in spec.routes or ()]
+    spellings = [event_type.upper() for event_type in spec.event_types or ()]
+    reason = F.when(~on_route, "route_variant").when(~of_type, "type_spelling").when(~F.col("keyed"), "missing_key")
+    return (
+        raw.withColumn("keyed", transforms.has_values(raw, spec.required))
+        .filter(of_type | F.upper(F.trim("event_type")).isin(spellings))
+        .filter(on_route | _route_number(F.col("route")).isin(numbers))
+        .groupBy("route", "event_type", reason.alias("reason"))
+        .agg(F.count("*").alias("row_count"))
+        .dropna(subset="reason")
+    )
+
+
 def reconcile(raw: DataFrame, extracted: DataFrame, spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:
     """Per output, how the rows ``extracted`` earlier differ from what an extract of ``raw`` gives now.
 
@@ -126,3 +146,8 @@ def reconcile(raw: DataFrame, extracted: DataFrame, spec: ExtractSpec = STANDARD
             (F.sum("copies") - F.count_if(held)).alias("repeats"),
         )
     )
+
+
+def _route_number(route: Column) -> Column:
+    """The number that a route code begins with; null if it begins with none."""
+    return F.regexp_extract(route, "^ *([0-9]+)", 1).try_cast("bigint")

@@ -21,7 +21,7 @@ from fleetwake.schema import export_schema
 from fleetwake.sinks.delimited import read_csv, write_csv
 from fleetwake.sinks.mirror import Mirror
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder
-from fleetwake.sources.dumps import DumpFile, is_read_failure, scan_lines, scan_manifest, unreadable_files
+from fleetwake.sources.dumps import DumpFile, is_read_failure, parse_lines, scan_lines, unreadable_files
 from fleetwake.sources.stores import Store
 from fleetwake.workspace import collect_listing, listing_frame, materialize
 
@@ -96,9 +96,9 @@ def verify_mirror(dumps: DumpSelection, mirror: Mirror, repair: bool = False) ->
 def convert_mirror(mirror: Mirror, result_prefixes: Sequence[str], path: str) -> DataFrame:
     """Save all mirrored rows of the feeds as CSV with a header and readable times, and read them back."""
     spark = mirror.folder.spark
-    raw = scan_manifest(spark, mirror.copies(mirror.hours_held(result_prefixes))).drop("csv_name")
-    # A gzip copy is read by one task however large it is, so the costlier formatting and writing is spread anew.
-    write_csv(cast_datetime_columns(raw).hint("rebalance"), path)
+    lines = scan_lines(spark, mirror.copies(mirror.hours_held(result_prefixes))).select("line_text")
+    # A gzip copy is unpacked by one task however large it is, so its lines are spread out before they are parsed.
+    write_csv(cast_datetime_columns(parse_lines(lines.hint("rebalance")).drop("line_text")), path)
     return read_csv(spark, path, export_schema())
 
 

@@ -41,6 +41,23 @@ SELECT oday, result_prefix, file_date, count(*) AS row_count, min(hour) AS first
 FROM dated JOIN dumps USING (csv_name) WHERE oday IS NOT NULL GROUP BY oday, result_prefix, file_date"""
 
 
+def operating_day_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By when 90, 99 and 100 percent of each operating day's rows had been uploaded, to time its extract."""
+    return dump_reports.operating_day_readiness(*_dumps_and_lines(spark, data_dir))
+
+
+OPERATING_DAY_READINESS_SQL = f"""{DUMP_TERMS},
+dated AS (SELECT ({instant("oday")})::DATE AS oday, csv_name, modified_at FROM dump_rows JOIN dumps USING (csv_name)),
+queued AS (
+    SELECT *, row_number() OVER (PARTITION BY oday ORDER BY modified_at) AS place,
+        count(*) OVER (PARTITION BY oday) AS row_count
+    FROM dated WHERE oday IS NOT NULL)
+SELECT oday, row_count, count(DISTINCT csv_name) AS source_files,
+    min(modified_at) FILTER (100 * place >= 90 * row_count) AS p90_at,
+    min(modified_at) FILTER (100 * place >= 99 * row_count) AS p99_at, max(modified_at) AS p100_at
+FROM queued GROUP BY oday, row_count"""
+
+
 def dump_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dump, the minutes of its hour that it covers and the rows that belong to another hour."""
     return dump_reports.dump_coverage(*_dumps_and_lines(spark, data_dir))

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import is_type, vehicle_id
 from fleetwake.functions.values import holds
-from fleetwake.operators.extract import WHOLE_ARCHIVE, ExtractSpec, extract_rows, group_keys, reconcile
+from fleetwake.operators.extract import WHOLE_ARCHIVE, ExtractSpec, extract_rows, group_keys, near_misses, reconcile
 from fleetwake.operators.transforms import format_datetime_columns
 from fleetwake.plans.extract import extract_archive
-from fleetwake.queries.sql_terms import EVENT_TERMS, extract, iso_date, iso_instant
+from fleetwake.queries.sql_terms import EVENT_TERMS, extract, instant, iso_date, iso_instant
 from fleetwake.schema import export_schema
 from fleetwake.sinks.delimited import read_csv, write_csv
 from fleetwake.sources.tables import read_archive, read_events, read_table
@@ -28,6 +28,23 @@ def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
 ARCHIVE_EXTRACT_SQL = f"SELECT * EXCLUDE (outfile) FROM ({extract('vehicle_events')})"
 
 
+def extract_near_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the standard extract loses to route variants, misspelt event types and missing keys."""
+    return near_misses(read_archive(spark, data_dir))
+
+
+EXTRACT_NEAR_MISSES_SQL = f"""
+SELECT route, event_type, reason, count(*) AS row_count
+FROM (
+    SELECT route, event_type, CASE WHEN route NOT IN ('1056', '1059') THEN 'route_variant'
+        WHEN event_type NOT IN ('VP', 'DOO', 'DOC', 'PDE', 'ARS') THEN 'type_spelling'
+        WHEN {instant("oday")} IS NULL OR dir IS NULL THEN 'missing_key' END AS reason
+    FROM vehicle_events
+    WHERE regexp_matches(route, '^ *0*(1056|1059)([^0-9]|$)')
+        AND upper(trim(event_type, ' ')) IN ('VP', 'DOO', 'DOC', 'PDE', 'ARS'))
+WHERE reason IS NOT NULL GROUP BY ALL"""
+
+
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per output of earlier runs, the rows that it shares with the archive, lacks, or alone holds."""
     return reconcile(read_archive(spark, data_dir), read_table(spark, data_dir, "past_extracts"))
