@@ -18,7 +18,11 @@ def test_a_near_miss_is_counted_once_under_its_first_reason(spark):
         ("1056 3", "VP", "route_variant", 2),
         ("1059B", "vp", "route_variant", 1),
     ]
-    assert rows_of(near_misses(raw, WHOLE_ARCHIVE).select("reason")) == [("missing_key",)] * 2
+    assert rows_of(near_misses(raw, WHOLE_ARCHIVE)) == [
+        (None, "VP", "missing_key", 1),
+        ("1056", " vp", "missing_key", 1),
+        ("1056", "VP", "missing_key", 1),
+    ]
     assert rows_of(near_misses(raw, ExtractSpec(routes=["M2"]))) == []
 
 
