@@ -70,6 +70,16 @@ def shortest_paths(links: DataFrame, sources: DataFrame, keep_together: Sequence
             return best.select("node", "cost")
 
 
+def least_reached(nodes: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each node of one block, numbered from 0, the least node that it reaches over the given edges."""
+    root = np.arange(nodes)
+    while (root[one] != root[other]).any():
+        np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _all_stars(links: DataFrame) -> bool:
     """Whether every node has one parent at most, and no parent has a parent of its own."""
     claims = links.union(links.select("parent", "parent"))
@@ -103,12 +113,7 @@ def _link_to_least(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """Replace each block of edges by one link per node, to the least node it reaches within the block."""
     for block in blocks:
         nodes, one, other = _numbered_ends(block)
-        root = np.arange(len(nodes))
-        while (root[one] != root[other]).any():
-            np.minimum.at(root, np.maximum(root[one], root[other]), np.minimum(root[one], root[other]))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "parent": nodes[root]})
+        yield pa.record_batch({"node": nodes, "parent": nodes[least_reached(len(nodes), one, other)]})
 
 
 def _relax(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

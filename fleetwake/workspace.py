@@ -41,13 +41,13 @@ def output_folder(spark: SparkSession, out_dir: str | None = None) -> str:
     return Folder(spark, out_dir or scratch_path(spark, "output")).create()
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
+def materialize(df: DataFrame, label: str, compression: str | None = None) -> DataFrame:
     """Write ``df`` to shared storage and read it back.
 
     This cuts the lineage in a way that survives lost executors, and gives the optimizer true sizes
     where estimates would compound from one iteration to the next.
     """
-    return write_table(df, scratch_path(df.sparkSession, label))
+    return write_table(df, scratch_path(df.sparkSession, label), compression=compression)
 
 
 @contextmanager
