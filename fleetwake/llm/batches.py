@@ -6,12 +6,14 @@ elements from ``bounds[i]`` up to ``bounds[i + 1]``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SPACE = 0x20
 SLICE_BYTES = 1 << 20
@@ -68,6 +70,15 @@ def slices(values: Texts, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     return map(slice, cuts, cuts[1:])
 
 
+def parts(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """A task's rows, in :func:`slices` of one column."""
+    return (batch[rows] for batch in batches for rows in slices(batch[column], max_bytes))
+
+
+def arrow_schema(ddl: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(ddl))
+
+
 def bounds_of(counts: np.ndarray | list[int]) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(counts, dtype=np.int64)])
 

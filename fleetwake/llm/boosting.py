@@ -99,12 +99,13 @@ def _round_up(feature: str, cuts: Sequence[float]) -> Column:
 def _histogram(binned: DataFrame, features: Sequence[str], model: BoostedTrees, tree: Tree, level: int) -> list[Row]:
     """Gradients per node of the level, feature and bin: at most ``2 ** level * features * bins`` rows."""
     rows, chance = F.col("_rows"), F.col("_chance")
+    pull, mass = F.col("_positives") - rows * chance, rows * chance * (1 - chance)
     sums = (
         binned.withColumns({"_chance": model.probability(), "_node": F.expr(tree.sql(str))})
         .filter(F.col("_node") >= 2**level)
         .select("_node", "_chance", "_rows", "_positives", F.posexplode(F.array(*features)).alias("feature", "cut"))
         .groupBy(F.col("_node").alias("node"), "feature", "cut")
-        .agg(F.sum(F.col("_positives") - rows * chance).alias("pull"), F.sum(rows * chance * (1 - chance)).alias("mass"))
+        .agg(F.sum(pull).alias("pull"), F.sum(mass).alias("mass"))
     )
     return sorted(sums.coalesce(1).collect())
 

@@ -19,19 +19,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetwake.functions.values import column_named, floor_div
-from fleetwake.llm.batches import slices
+from fleetwake.llm import latent
+from fleetwake.llm.batches import arrow_schema, parts
 from fleetwake.llm.documents import Fields, match_rows
 from fleetwake.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, cut_passages
-from fleetwake.llm.latent import passage_matrix, right_singular_vectors, term_weights
 from fleetwake.llm.offsets import with_offsets
 from fleetwake.operators.joins import join_totals
 from fleetwake.workspace import materialize
 
-_LEAK = T.StructType.fromDDL(
+_LEAK = (
     "doc_id bigint, digest binary, item_id bigint, cosine double, overlap double, excerpt double, answer_found boolean"
 )
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -85,15 +83,15 @@ def find_leaks(
     items = with_offsets(items, F.octet_length(F.concat("text", "answer")), order=["item_id", "text", "answer"])
     items = materialize(items.withColumn("block", floor_div(F.col("offset"), search.block_bytes)), "items")
 
-    weights, n_passages = term_weights(texts)
-    background = passage_matrix(texts, weights, search.corpus_passages / max(n_passages, 1))
+    weights, n_passages = latent.term_weights(texts)
+    background = latent.passage_matrix(texts, weights, search.corpus_passages / max(n_passages, 1))
     n_background = max(background.count(), search.corpus_passages, 1)
-    leaks = [spark.createDataFrame(to_arrow_schema(_LEAK).empty_table(), _LEAK)]
+    leaks = [spark.createDataFrame(arrow_schema(_LEAK).empty_table(), _LEAK)]
     for (number,) in sorted(items.select("block").distinct().collect()):
         block = items.filter(F.col("block") == number)
-        own = passage_matrix(block, weights)
+        own = latent.passage_matrix(block, weights)
         scaled = background.withColumn("scale", F.lit(math.sqrt(own.count() / n_background)))
-        basis = right_singular_vectors(own.withColumn("scale", F.lit(1.0)).union(scaled), search.dimensions)
+        basis = latent.right_singular_vectors(own.withColumn("scale", F.lit(1.0)).union(scaled), search.dimensions)
         leaks.append(_search_block(texts, block.toArrow(), LatentSpace(weights, basis), search))
     return reduce(DataFrame.union, leaks)
 
@@ -129,8 +127,8 @@ class Subsequences:
     def stretches(self, text: np.ndarray, likely_starts: list[int]) -> Iterator[tuple[float, slice]]:
         """The overlap of each stretch that begins within a passage of a likely start. They lie on a fixed grid."""
         length, step = math.ceil(1.5 * self.size), math.ceil(self.size / 4)
-        near = (range(max(at - PASSAGE_WORDS - step, 0) // step, max(at + PASSAGE_WORDS, 0) // step + 1) for at in likely_starts)
-        for number in set().union(*near):
+        ends = ((max(at - PASSAGE_WORDS - step, 0), max(at + PASSAGE_WORDS, 0)) for at in likely_starts)
+        for number in {number for low, high in ends for number in range(low // step, high // step + 1)}:
             stretch = slice(number * step, number * step + length)
             yield self.longest(text[stretch].tolist()) / self.size, stretch
 
@@ -199,12 +197,12 @@ def _words(passages: Passages, text: int) -> np.ndarray:
 
 
 def _search_block(texts: DataFrame, items: pa.Table, space: LatentSpace, search: Search) -> DataFrame:
-    shared, schema = texts.sparkSession.sparkContext.broadcast((items, *space)), to_arrow_schema(_LEAK)
+    shared, schema = texts.sparkSession.sparkContext.broadcast((items, *space)), arrow_schema(_LEAK)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = _Block(shared.value[0], LatentSpace(*shared.value[1:]), search)
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([leak for rows in slices(batch["text"]) for leak in block.leaks(batch[rows])], schema)
+        for part in parts(batches, "text"):
+            yield pa.RecordBatch.from_pylist(list(block.leaks(part)), schema)
 
     leaks = materialize(texts.mapInArrow(scan, _LEAK), "leaks")
     shared.destroy()

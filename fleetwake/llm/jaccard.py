@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.values import floor_div, nulls_last
 from fleetwake.llm import minhash
-from fleetwake.llm.batches import binary_array, slices, split_words, unpack_binary
+from fleetwake.llm.batches import binary_array, parts, split_words, unpack_binary
 from fleetwake.llm.documents import Fields, match_rows
 from fleetwake.llm.minhash import HASH_TYPE, HASHES, exact_similarities, prune_pairs, signatures
 from fleetwake.llm.offsets import with_offsets
@@ -85,7 +85,9 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), f
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), fields: Fields = Fields()) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), fields: Fields = Fields()
+) -> DataFrame:
     """Exactly one row of each class of :func:`similarity_classes`, in the input's columns."""
     kept = materialize(similarity_classes(docs, similarity, fields).filter("kept"), "kept")
     return first_per_key(match_rows(docs, kept, "left_semi", fields), ["name"], ["name"]).select("row.*")
@@ -95,9 +97,10 @@ def _sign_texts(docs: DataFrame, similarity: Similarity, fields: Fields) -> Data
     """Each distinct text as a numbered ``node``, with its signature, its ``copies`` and their least id."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
+        for part in parts(batches, "text", _SLICE_BYTES):
             words = split_words(part["text"])
-            packed = binary_array(signatures(words, similarity.shingle_words).ravel(), HASHES * np.arange(len(part) + 1))
+            hashes = signatures(words, similarity.shingle_words)
+            packed = binary_array(hashes.ravel(), HASHES * np.arange(len(part) + 1))
             columns = [part["doc_id"], part["digest"], np.diff(words.bounds), packed]
             yield pa.record_batch(columns, ["doc_id", "digest", "n_words", "signature"])
 

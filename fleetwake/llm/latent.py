@@ -16,8 +16,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.llm.batches import AT_PUNCTUATION, Texts, binary_array, bounds_of, owners, places_within, scramble
-from fleetwake.llm.batches import slices, split_words, unpack_binary
+from fleetwake.llm.batches import (
+    AT_PUNCTUATION,
+    Texts,
+    binary_array,
+    bounds_of,
+    owners,
+    parts,
+    places_within,
+    scramble,
+    split_words,
+    unpack_binary,
+)
 from fleetwake.workspace import materialize
 
 PASSAGE_WORDS = 32
@@ -166,12 +176,12 @@ def _bucket(hashes: np.ndarray) -> np.ndarray:
 
 
 def _all_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Passages]:
-    return (cut_passages(batch["text"][rows]) for batch in batches for rows in slices(batch["text"]))
+    return (cut_passages(part["text"]) for part in parts(batches, "text"))
 
 
 def _striped(values: np.ndarray) -> pa.RecordBatch:
-    stripes = np.arange(_STRIPES + 1)
-    return pa.record_batch({"stripe": stripes[:-1], "values": binary_array(values.ravel(), values.size // _STRIPES * stripes)})
+    bounds = values.size // _STRIPES * np.arange(_STRIPES + 1)
+    return pa.record_batch({"stripe": np.arange(_STRIPES), "values": binary_array(values.ravel(), bounds)})
 
 
 def _add_up(stripes: DataFrame, dtype: str) -> np.ndarray:

@@ -17,15 +17,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from fleetwake.llm.batches import AT_PUNCTUATION, Words, slices, split_words
+from fleetwake.llm.batches import AT_PUNCTUATION, Words, arrow_schema, parts, split_words
 from fleetwake.llm.documents import Fields
 
 MAX_PRIORITY = 100
 
-_SCAN = T.StructType.fromDDL(
+_SCAN = (
     "doc_id bigint, n_words bigint, detections array<struct<"
     "rule: int, label: string, priority: int, start: bigint, end: bigint, suppressed: boolean>>"
 )
@@ -70,10 +68,10 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None, fields:
     rules = standard_rules() if rules is None else list(rules)
     if not all(0 < rule.priority <= MAX_PRIORITY and rule.keywords for rule in rules):
         raise ValueError(f"every rule needs a keyword, and a priority from 1 to {MAX_PRIORITY}")
-    scanner, schema = _Scanner(rules), to_arrow_schema(_SCAN)
+    scanner, schema = _Scanner(rules), arrow_schema(_SCAN)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
+        for part in parts(batches, "text"):
             words = split_words(part["text"], AT_PUNCTUATION)
             yield pa.record_batch([part["doc_id"], np.diff(words.bounds), scanner.detections(words)], schema=schema)
 
@@ -117,7 +115,7 @@ class _Scanner:
     def _resolve(self, matches: Iterator[tuple[int, int, int]], n_words: int) -> Iterator[tuple]:
         """Each word remembers the highest priority and the farthest end of the detections that took it."""
         claimed, reach = np.zeros(n_words, np.int8), np.zeros(n_words, np.int64)
-        ranked = sorted((-self.rules[number].priority, start - end, number, start, end) for number, start, end in matches)
+        ranked = sorted((-self.rules[n].priority, start - end, n, start, end) for n, start, end in matches)
         for _, _, number, start, end in ranked:
             label, priority = self.rules[number][:2]
             suppressed = bool(reach[start] >= end or claimed[start:end].max() > priority)

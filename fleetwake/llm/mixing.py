@@ -128,7 +128,8 @@ def _budgets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
         level = raised
     target = F.least(limit, weight * level)
     budget, size = F.least(F.round(target).cast("bigint"), F.floor(limit)), F.greatest("source_size", F.lit(1))
-    return sources.withColumns({"target": target, "epochs": F.call_function("div", budget, size), "rest": budget % size})
+    epochs = F.call_function("div", budget, size)
+    return sources.withColumns({"target": target, "epochs": epochs, "rest": budget % size})
 
 
 def _cut(size: Column) -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.files import Folder, literal_path
-from fleetwake.llm.batches import binary_array, bounds_of, places_within, slices, unpack_binary
+from fleetwake.llm.batches import binary_array, bounds_of, parts, places_within, unpack_binary
 from fleetwake.llm.offsets import with_offsets
 from fleetwake.llm.storage import MANIFEST, attempt_name, create_file, in_file_order, read_ranges, require_unwritten
 from fleetwake.llm.tokenizing import ID_TYPE
@@ -63,15 +63,14 @@ def write_token_files(tokens: DataFrame, path: str, frame_bytes: int = 1 << 20)
     rank_of_id[id_of_rank] = np.arange(len(id_of_rank))
 
     def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_code_documents(batch[rows], rank_of_id) for rows in slices(batch["ids"]))
+        return (_code_documents(part, rank_of_id) for part in parts(batches, "ids"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (batch[rows] for batch in batches for rows in slices(batch["data"], frame_bytes))
-        for first in parts:
+        left = parts(batches, "data", frame_bytes)
+        for first in left:
             name = attempt_name(".svb")
             with create_file(f"{root}/{name}") as file:
-                yield from (_write_frame(file, name, part) for part in chain([first], parts))
+                yield from (_write_frame(file, name, part) for part in chain([first], left))
 
     order = [F.col("doc_id"), F.xxhash64("n_tokens", "control", "data")]
     frames = (
@@ -130,8 +129,8 @@ def decode_numbers(control: np.ndarray, data: np.ndarray) -> np.ndarray:
 
 def _ids_by_frequency(tokens: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (batch["ids"][rows] for batch in batches for rows in slices(batch["ids"], 8 << 20)):
-            ids = unpack_binary(part, ID_TYPE)[0]
+        for part in parts(batches, "ids", 8 << 20):
+            ids = unpack_binary(part["ids"], ID_TYPE)[0]
             if ids.max(initial=0) > MAX_ID:
                 raise ValueError(f"token ids must not exceed {MAX_ID}")
             counts = np.bincount(ids)
@@ -147,7 +146,8 @@ def _code_documents(batch: pa.RecordBatch, rank_of_id: np.ndarray) -> pa.RecordB
     counts = np.diff(bounds)
     control, data = encode_numbers(np.insert(rank_of_id[ids], np.repeat(bounds[1:], -counts % 4), 0))
     groups = bounds_of((counts + 3) // 4)
-    coded = {"control": binary_array(control, groups), "data": binary_array(data, bounds_of(_DATA_BYTES[control])[groups])}
+    data_bounds = bounds_of(_DATA_BYTES[control])[groups]
+    coded = {"control": binary_array(control, groups), "data": binary_array(data, data_bounds)}
     return pa.record_batch({"doc_id": batch["doc_id"], "n_tokens": counts} | coded)
 
 

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from fleetwake.llm.batches import binary_array, bounds_of, slices
+from fleetwake.llm.batches import binary_array, bounds_of, parts, slices
 from fleetwake.llm.documents import Fields
 
 ID_TYPE = "<u4"
@@ -45,16 +45,14 @@ def tokenize(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        memory = None
-        for batch in batches:
-            memory = memory or _WordMemory(_load(shared.value))
-            for rows in slices(batch["text"], _SLICE_BYTES):
-                texts = batch["text"][rows]
-                encoded = memory.encode(texts) if by_word else _encode(memory.tokenizer, texts)
-                ids, bounds = encoded.values.to_numpy().astype(ID_TYPE), encoded.offsets.to_numpy()
-                if end_id is not None:
-                    ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
-                yield pa.record_batch({"doc_id": batch["doc_id"][rows], "ids": binary_array(ids, bounds)})
+        tokenizer = _load(shared.value)
+        memory = _WordMemory(tokenizer)
+        for part in parts(batches, "text", _SLICE_BYTES):
+            encoded = memory.encode(part["text"]) if by_word else _encode(tokenizer, part["text"])
+            ids, bounds = encoded.values.to_numpy().astype(ID_TYPE), encoded.offsets.to_numpy()
+            if end_id is not None:
+                ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
+            yield pa.record_batch({"doc_id": part["doc_id"], "ids": binary_array(ids, bounds)})
 
     return docs.select(fields.doc_id(), fields.whole_text()).mapInArrow(encode, "doc_id bigint, ids binary")
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.values import column_named
-from fleetwake.llm.batches import SPACE, Texts, bounds_of, octets, owners, slices, split_words, sums_within
+from fleetwake.llm.batches import SPACE, Texts, bounds_of, octets, owners, parts, slices, split_words, sums_within
 from fleetwake.llm.documents import Fields
 from fleetwake.workspace import materialize
 
@@ -141,7 +141,7 @@ def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         holders = np.zeros(2 << BUCKET_BITS, np.int32)
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
+        for part in parts(batches, "text", _SLICE_BYTES):
             texts, buckets, _ = _bags(part["text"])
             np.add.at(holders, 2 * buckets + part["label"].to_numpy()[texts], np.int32(1))
         clean, toxic = holders[0::2], holders[1::2]
@@ -167,7 +167,7 @@ def _collect_bags(examples: DataFrame, buckets: np.ndarray, training: Training)
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row_of = np.full(1 << BUCKET_BITS, -1, np.int32)
         row_of[buckets] = np.arange(len(buckets))
-        for part in (batch[rows] for batch in batches for rows in slices(batch["text"], _SLICE_BYTES)):
+        for part in parts(batches, "text", _SLICE_BYTES):
             texts, own, counts = _bags(part["text"])
             kept = np.flatnonzero(row_of[own] >= 0)
             shares = counts[kept] / np.bincount(texts, counts)[texts[kept]]

@@ -18,10 +18,9 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
 from fleetwake.files import Folder, literal_path
+from fleetwake.llm.batches import arrow_schema
 from fleetwake.llm.storage import MANIFEST, in_file_order, open_file, read_ranges
 from fleetwake.llm.warc_writing import base32_sha1
 from fleetwake.llm.zips import GZIP_STREAM, STORED, Member, inflate, read_directory, read_member
@@ -47,7 +46,7 @@ def find_packages(spark: SparkSession, path: str) -> DataFrame:
 
 def list_members(packages: DataFrame) -> DataFrame:
     """The ZIP directory of every package: each member's ``name``, and the ``position`` and size of its data."""
-    schema = to_arrow_schema(T.StructType.fromDDL(_MEMBER))
+    schema = arrow_schema(_MEMBER)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in _rows(batches):
@@ -97,7 +96,7 @@ def read_records(index: DataFrame) -> DataFrame:
     ``headers`` has the WARC headers by lower-case name. ``payload`` is what follows the HTTP headers, as
     archived, and ``payload_digest`` its SHA-1 in base 32; a revisit has neither.
     """
-    schema = to_arrow_schema(T.StructType.fromDDL(_RECORD))
+    schema = arrow_schema(_RECORD)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.files import Folder
 from fleetwake.functions.values import column_named
-from fleetwake.llm.batches import slices
+from fleetwake.llm.batches import parts
 from fleetwake.llm.documents import sha256
 from fleetwake.llm.storage import MANIFEST, attempt_name, create_file, require_unwritten
 from fleetwake.operators.joins import broadcast_if_small, join_totals
@@ -65,7 +65,7 @@ def write_packages(
     revisits = _revisits(rows.filter(F.col("page.id").isNotNull() & (F.length("payload") >= min_revisit_bytes)))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        left = (row for batch in batches for part in slices(batch["payload"]) for row in batch[part].to_pylist())
+        left = (row for part in parts(batches, "payload") for row in part.to_pylist())
         for first in left:
             name = attempt_name(".wacz")
             with create_file(f"{root}/{name}") as file, zipfile.ZipFile(file, "w") as package:

@@ -68,7 +68,8 @@ def read_directory(file: pa.NativeFile) -> Iterator[Member]:
         name = directory[at : at + n_name].decode("utf-8" if flags & _UTF8_NAME else "cp437")
         if flags & _ENCRYPTED:
             raise ValueError(f"member {name} is encrypted")
-        size, stored_size, header = _widened([size, stored_size, header], directory[at + n_name : at + n_name + n_extra])
+        extra = directory[at + n_name : at + n_name + n_extra]
+        size, stored_size, header = _widened([size, stored_size, header], extra)
         # The local header repeats the name, and its extra fields may differ from the directory's.
         skipped = sum(_LOCAL_HEADER.read(read_exactly(file, header, _LOCAL_HEADER.size)))
         yield Member(name, method, header + _LOCAL_HEADER.size + skipped, stored_size, size, crc32)
