@@ -21,7 +21,7 @@ from fleetwake.llm.ppm import score_documents, train_language_model
 from fleetwake.llm.token_files import read_token_files, write_token_files
 from fleetwake.llm.tokenizing import tokenize
 from fleetwake.llm.toxicity import SubwordClassifier, score_toxicity, train_classifier
-from fleetwake.llm.urls import ALLOW, BLOCK, apply_rules, judge_urls, train_url_model
+from fleetwake.llm.urls import ALLOW, BLOCK, apply_rules, judge_urls, seed_labels, train_url_model
 from fleetwake.llm.warc_reading import find_packages, list_members, read_index, read_records, with_originals
 from fleetwake.llm.warc_writing import write_packages
 from fleetwake.operators.joins import join_totals
@@ -104,9 +104,9 @@ EXACT_DUPLICATES_SQL = f"""
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. Those that a rule decides are the labelled examples for the trees."""
+    """Allow or block every page's URL. Where no rule fits, trees that were trained on seed labels decide."""
     ruled = apply_rules(read_table(spark, data_dir, "pages"), URL_RULES)
-    return judge_urls(ruled, train_url_model(ruled))
+    return judge_urls(ruled, train_url_model(seed_labels(ruled)))
 
 
 URL_RULES_SQL = f"""

@@ -23,7 +23,7 @@ from fleetwake.llm.batches import SPACE, Texts, bounds_of, octets, owners, parts
 from fleetwake.llm.documents import Fields
 from fleetwake.workspace import materialize
 
-NGRAM_BYTES = (3, 4, 5, 6)
+NGRAM_BYTES = range(3, 9)
 BUCKET_BITS = 22
 
 _FIBONACCI = np.uint64(0x9E3779B97F4A7C15)
@@ -36,16 +36,17 @@ class Training:
 
     Fewer are used if their bags hold more than ``entries_per_class`` subwords with an embedding; those entries
     are all that is collected. ``min_evidence`` is the G statistic, and ``min_ratio`` the ratio between the classes'
-    rates, that a subword needs to get an embedding.
+    rates, that a subword needs to get an embedding. In that test one text vouches for ``uses_per_text`` uses at most.
     """
 
     examples_per_class: int = 15_000
     entries_per_class: int = 1_000_000
-    min_evidence: float = 16.0
-    min_ratio: float = 2.0
+    min_evidence: float = 32.0
+    min_ratio: float = 4.0
+    uses_per_text: int = 5
     dimensions: int = 16
-    steps: int = 200
-    learning_rate: float = 0.1
+    steps: int = 300
+    learning_rate: float = 0.2
     seed: int = 0
 
 
@@ -71,8 +72,9 @@ class SubwordClassifier:
             for texts in batches:
                 margins = np.zeros(len(texts))
                 for rows in slices(texts, _SLICE_BYTES):
-                    kinds = [(sums_within(pull[own], bounds), np.diff(bounds)) for own, bounds in _subwords(texts[rows])]
-                    total, count = np.sum(kinds, axis=0)
+                    kinds = list(_subwords(texts[rows]))
+                    total = sum(sums_within(pull[buckets], bounds) for buckets, bounds in kinds)
+                    count = sum(np.diff(bounds) for _, bounds in kinds)
                     margins[rows] = total / np.maximum(count, 1) + bias
                 yield pa.array(np.exp(-np.logaddexp(0, -margins)))
 
@@ -137,14 +139,15 @@ def _examples(docs: DataFrame, labels: DataFrame, label_col: str, training: Trai
 
 
 def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
-    """The buckets that one class's texts hold clearly more often than the size of those texts explains."""
+    """The buckets that one class's texts use clearly more often than the size of those texts explains."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        holders = np.zeros(2 << BUCKET_BITS, np.int32)
+        uses = np.zeros(2 << BUCKET_BITS, np.int32)
         for part in parts(batches, "text", _SLICE_BYTES):
-            texts, buckets, _ = _bags(part["text"])
-            np.add.at(holders, 2 * buckets + part["label"].to_numpy()[texts], np.int32(1))
-        clean, toxic = holders[0::2], holders[1::2]
+            texts, buckets, counts = _bags(part["text"])
+            vouched = np.minimum(counts, training.uses_per_text).astype(np.int32)
+            np.add.at(uses, 2 * buckets + part["label"].to_numpy()[texts], vouched)
+        clean, toxic = uses[0::2], uses[1::2]
         used = np.flatnonzero(clean + toxic)
         yield pa.record_batch({"bucket": used, "clean": clean[used], "toxic": toxic[used]})
 

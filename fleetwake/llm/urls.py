@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +16,11 @@ from fleetwake.workspace import materialize
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 200_000
 
+# Words in a host name that mark gambling, adult, pharmacy, piracy, advertising and spam sites.
+ABUSE_TERMS = tuple(
+    "casino bets betting poker slots jackpot adult porn xxx escort pills viagra warez ads adserver spam".split()
+)
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
 # Features of a URL's spelling, as SQL over its url, host, path and query.
@@ -71,6 +76,16 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_
     return parsed.withColumns({"rule": best[0], "verdict": best[1]})
 
 
+def seed_labels(ruled: DataFrame, terms: Sequence[str] = ABUSE_TERMS) -> DataFrame:
+    """Labels to start from where nobody has judged URLs by hand, for the rows of :func:`apply_rules`.
+
+    A rule's verdict stands. Other URLs are blocked if a word of their host is one of the ``terms``, and
+    otherwise taken to be harmless, as most are. The trees never see the terms, only how such URLs are spelt.
+    """
+    marked = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(terms)))
+    return ruled.select("url", F.coalesce("verdict", F.when(marked, BLOCK).otherwise(ALLOW)).alias("verdict"))
+
+
 def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, trees: int = 10, depth: int = 3) -> UrlModel:
     """Learn from rows with a ``url`` and a ``verdict``; those without a verdict are skipped, and repeats count once.
 
