@@ -91,8 +91,8 @@ def find_leaks(
         block = items.filter(F.col("block") == number)
         own = latent.passage_matrix(block, weights)
         scaled = background.withColumn("scale", F.lit(math.sqrt(own.count() / n_background)))
-        basis = latent.right_singular_vectors(own.withColumn("scale", F.lit(1.0)).union(scaled), search.dimensions)
-        leaks.append(_search_block(texts, block.toArrow(), LatentSpace(weights, basis), search))
+        space = latent.fit_space(own.withColumn("scale", F.lit(1.0)).union(scaled), weights, search.dimensions)
+        leaks.append(_search_block(texts, block.toArrow(), space, search))
     return reduce(DataFrame.union, leaks)
 
 

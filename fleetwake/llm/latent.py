@@ -116,8 +116,10 @@ def passage_matrix(texts: DataFrame, weights: np.ndarray, share: float = 1.0) ->
     return materialize(texts.select("text").mapInArrow(describe, "terms binary, values binary").distinct(), "passages")
 
 
-def right_singular_vectors(matrix: DataFrame, dimensions: int, iterations: int = 2, seed: int = 0) -> np.ndarray:
-    """The leading ones, as columns, of a :func:`passage_matrix` whose rows have been given a ``scale``.
+def randomised_svd(
+    matrix: DataFrame, dimensions: int, iterations: int = 1, seed: int = 0
+) -> tuple[np.ndarray, np.ndarray]:
+    """The leading singular values and right vectors of a :func:`passage_matrix` whose rows have a ``scale``.
 
     There are fewer than ``dimensions`` if the matrix has a lower rank.
     """
@@ -125,8 +127,18 @@ def right_singular_vectors(matrix: DataFrame, dimensions: int, iterations: int =
     basis = np.random.default_rng(seed).standard_normal((TERMS, dimensions + _OVERSAMPLING), np.float32)
     for _ in range(iterations):
         basis = _orthonormal(_gram_times(matrix, basis))
-    _, rotation = np.linalg.eigh(basis.T @ _gram_times(matrix, basis))
-    return basis @ rotation[:, ::-1][:, :dimensions].copy()
+    squares, rotation = np.linalg.eigh(basis.T @ _gram_times(matrix, basis))
+    leading = np.argsort(-squares)[:dimensions]
+    return np.sqrt(np.maximum(squares[leading], 0)), basis @ rotation[:, leading]
+
+
+def fit_space(matrix: DataFrame, weights: np.ndarray, dimensions: int) -> LatentSpace:
+    """Passages are folded in by dividing by the singular values, but no weak direction is blown up.
+
+    Otherwise the few directions that most passages share, such as their language, would make them all look alike.
+    """
+    values, vectors = randomised_svd(matrix, dimensions)
+    return LatentSpace(weights, vectors / np.maximum(values, 1))
 
 
 def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
