@@ -49,7 +49,8 @@ class Words(NamedTuple):
         offset = 8 * places_within(pieces)
         surplus = np.maximum(offset + 8 - np.repeat(lengths, pieces), 0).astype(np.uint64)
         values = octets(self.letters)[np.repeat(self.edges[:-1], pieces) + offset] >> surplus * np.uint64(8)
-        return sums_within(scramble(values + scramble(offset.astype(np.uint64))), bounds_of(pieces))
+        reached = (offset + 8).astype(np.uint64) - surplus
+        return sums_within(scramble(values + scramble(reached)), bounds_of(pieces))
 
 
 def split_words(texts: Texts, separators: bytes = AT_WHITESPACE) -> Words:

@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.files import Folder
+from fleetwake.files import Folder, literal_path
 from fleetwake.llm.documents import Fields, lower_ascii, sha256
 from fleetwake.operators.joins import join_totals
 from fleetwake.workspace import materialize
@@ -32,6 +32,8 @@ class DigestIndex:
     ) -> None:
         self.spark, self.normalize = spark, normalize
         folder = Folder(spark, path)
+        if literal_path(folder.uri) != folder.uri:
+            raise ValueError(f"Spark would take the location of this table for a pattern: {folder.uri}")
         self._location = folder.create("digests")
         if not folder.exists(_LAYOUT):
             folder.write_bytes(_LAYOUT, json.dumps({"buckets": buckets}).encode())

@@ -97,9 +97,12 @@ def plan_mix(
 
 def fixed_weights(weights: Mapping[str | None, float]) -> Weighting:
     """Weigh sources by name. A source that is not named is left out of the mix."""
-    named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
-    weight = F.coalesce(*named, F.lit(0.0))
-    return lambda sources: sources.withColumn("weight", weight)
+
+    def weigh(sources: DataFrame) -> DataFrame:
+        named = (F.when(F.col("source").eqNullSafe(name), float(weight)) for name, weight in weights.items())
+        return sources.withColumn("weight", F.coalesce(*named, F.lit(0.0)))
+
+    return weigh
 
 
 def cycled_weights(weights: Sequence[float]) -> Weighting:
