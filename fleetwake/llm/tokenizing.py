@@ -18,10 +18,12 @@ from fleetwake.llm.documents import Fields
 
 ID_TYPE = "<u4"
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 6 << 20
 _ENCODED_AT_ONCE_BYTES = 256 << 10
-_REMEMBERED_BYTES = 48 << 20
-_PROBE = "It's  two\twords,\n 12 3\r\ńcafé ! ?"
+_REMEMBERED_BYTES = 40 << 20
+_WORDS_PER_CALL = 256
+_DIVIDER = "\x01"
+_PROBE = "It's  two\twords,\n 12 3\r\n\u0301café ! ? " + " ".join(map(hex, range(_WORDS_PER_CALL)))
 
 
 def tokenize(
@@ -31,7 +33,7 @@ def tokenize(
 
     No special tokens are added, nothing is cut or padded, and an empty text has just the end id.
 
-    Many tokenizers treat each whitespace-separated word on its own. ``by_word`` makes use of that: a task
+    Many tokenizers treat each whitespace-separated word on its own. ``by_word`` makes use of that: a worker
     encodes each distinct word once, which gives the same ids several times faster. It raises for a tokenizer
     that plainly keeps whitespace.
     """
@@ -40,15 +42,17 @@ def tokenize(
         probe, tokenizer = pa.array([_PROBE]), _load(definition)
         if not _WordMemory(tokenizer).encode(probe).equals(_encode(tokenizer, probe)):
             raise ValueError("this tokenizer does not treat words on their own; leave by_word off")
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = _load(shared.value)
-        memory = _WordMemory(tokenizer)
+        # A worker keeps its copy of a broadcast from task to task, and drops it when it turns to other work.
+        if "memory" not in shared.value:
+            shared.value["memory"] = _WordMemory(_load(shared.value["definition"]))
+        memory = shared.value["memory"]
         for part in parts(batches, "text", _SLICE_BYTES):
-            encoded = memory.encode(part["text"]) if by_word else _encode(tokenizer, part["text"])
+            encoded = memory.encode(part["text"]) if by_word else _encode(memory.tokenizer, part["text"])
             ids, bounds = encoded.values.to_numpy().astype(ID_TYPE), encoded.offsets.to_numpy()
             if end_id is not None:
                 ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
@@ -58,7 +62,7 @@ def tokenize(
 
 
 class _WordMemory:
-    """The ids of the words that a task has met. When full, it forgets the later half, which has the rarer words."""
+    """The ids of the words met so far. When full, it forgets the later half, which has the rarer words."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
         self.tokenizer = tokenizer
@@ -70,11 +74,28 @@ class _WordMemory:
             self.words, self.ids = self.words[: len(self.words) // 2], self.ids[: len(self.words) // 2]
         split, known = pc.ascii_split_whitespace(texts.cast(pa.string())), len(self.words)
         numbered = pa.concat_arrays([self.words, split.flatten()]).dictionary_encode()
-        self.words = numbered.dictionary
-        self.ids = pa.concat_arrays([self.ids, _encode(self.tokenizer, self.words[known:])])
+        learnt = self._encode_words(numbered.dictionary[known:])
+        self.words, self.ids = numbered.dictionary, pa.concat_arrays([self.ids, learnt])
         per_word = self.ids.take(numbered.indices[known:])
         return pa.LargeListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
 
+    def _encode_words(self, words: pa.Array) -> pa.LargeListArray:
+        """Each text costs the tokenizer more than a word does, so many words go in at once, each with a divider.
+
+        If the divider's id does not come back exactly once per word, the words are halved until it does.
+        """
+        divider = self.tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
+        if len(words) <= _WORDS_PER_CALL or len(divider) != 1:
+            return _encode(self.tokenizer, words)
+        runs = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        divided = pa.ListArray.from_arrays(runs, pc.binary_join_element_wise(words, _DIVIDER, " "))
+        ids = _encode(self.tokenizer, pc.binary_join(divided, " ")).values.to_numpy()
+        ends = np.flatnonzero(ids == divider[0])
+        if len(ends) != len(words):
+            middle = len(words) // 2
+            return pa.concat_arrays([self._encode_words(words[:middle]), self._encode_words(words[middle:])])
+        return pa.LargeListArray.from_arrays(np.append(0, ends - np.arange(len(ends))), np.delete(ids, ends))
+
 
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)

@@ -36,7 +36,7 @@ def test_any_numbers_survive_the_coding(quads):
 
 @pytest.mark.parametrize(("name", "by_word"), [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_ids_are_those_of_the_whole_text(spark, name, by_word):
-    rng, pieces = random.Random(1), [*"aZ9'sΣİ.\u0301 \t\n\v\x1c\x85\xa0\0🚋", "<|endoftext|>", "'ll", "the"]
+    rng, pieces = random.Random(1), [*"aZ9'sΣİ.\u0301 \t\n\v\x1c\x85\xa0\0\1🚋", "<|endoftext|>", "'ll", "the"]
     texts = [None, "", prose(1, 50_000), *("".join(rng.choices(pieces, k=30)) for _ in range(300))]
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     tokens = tokenize(documents(spark, enumerate(texts), True), tokenizer_file(name), 7, by_word)
