@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
 from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-_PARALLEL_MOVES = 16
+_PARALLEL_CALLS = 16
 
 
 def literal_path(path: str) -> str:
@@ -19,6 +19,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def in_parallel[Item, Result](call: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
+    """Make many small calls at once, which hides the latency of a remote file system."""
+    with ThreadPoolExecutor(_PARALLEL_CALLS) as pool:
+        return [started.result() for started in [pool.submit(call, item) for item in items]]
+
+
 class Folder:
     """A folder on a Hadoop file system. Methods take paths relative to it."""
 
@@ -54,6 +60,11 @@ class Folder:
             return []
         return self._visible(self._fs.listStatus(self._handle(name)), depth=1)
 
+    def entries(self, folders: Iterable[str]) -> list[str]:
+        """The visible entries of several folders, as ``<folder>/<entry>``."""
+        listed = in_parallel(lambda folder: [f"{folder}/{name}" for name in self.names(folder)], folders)
+        return [entry for entries in listed for entry in entries]
+
     def nested_names(self, name: str) -> list[str]:
         """The entries of all folders within a folder, as sorted ``<folder>/<entry>``, without hidden ones."""
         return self._visible(self._fs.globStatus(self._new_path(f"{literal_path(self.path(name))}/*/*")), depth=2)
@@ -62,10 +73,15 @@ class Folder:
         """The bytes of a file, or of everything below a folder."""
         return self._fs.getContentSummary(self._handle(name)).getLength()
 
-    def read_bytes(self, name: str) -> bytes:
+    def version(self, name: str) -> str:
+        """A text that changes when the file, or the folder's list of entries, does."""
+        status = self._fs.getFileStatus(self._handle(name))
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
+    def read_bytes(self, name: str, limit: int | None = None) -> bytes:
         stream = self._fs.open(self._handle(name))
         try:
-            return bytes(stream.readAllBytes())
+            return bytes(stream.readAllBytes() if limit is None else stream.readNBytes(limit))
         finally:
             stream.close()
 
@@ -86,10 +102,7 @@ class Folder:
             raise OSError(f"could not move {self.path(source)} to {self.path(destination)}")
 
     def move_all(self, moves: Iterable[tuple[str, str]], done_ok: bool = False) -> None:
-        """Rename many entries at once, which hides the latency of a remote file system.
-
-        With ``done_ok``, a move that another process has just made is no error.
-        """
+        """Rename many entries at once. With ``done_ok``, a move that another process has just made is no error."""
 
         def move(source: str, destination: str) -> None:
             try:
@@ -98,9 +111,7 @@ class Folder:
                 if not done_ok or self.exists(source) or not self.exists(destination):
                     raise
 
-        with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
-            for started in [pool.submit(move, *ends) for ends in moves]:
-                started.result()
+        in_parallel(lambda ends: move(*ends), moves)
 
     def _visible(self, statuses: JavaObject, depth: int) -> list[str]:
         # The paths cross over from the JVM as one text; one call per entry would take long in a large folder.

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from fleetwake.functions.values import column_named
+from fleetwake.functions.values import ColumnLike, column_named
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
@@ -49,6 +49,14 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     return sealed(sealed(rows).join(sealed(totals), list(keys), how))
 
 
+def spread_by(df: DataFrame, *keys: ColumnLike) -> DataFrame:
+    """Deal small rows that stand for much work over all shuffle partitions.
+
+    Adaptive execution judges by bytes and would put them in one task; it leaves a stated number alone.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def _field_bytes(field: T.StructField) -> Column:
     """The room that a value takes in a row. A nested value is measured by its JSON text."""
     value = column_named(field.name)

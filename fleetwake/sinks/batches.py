@@ -13,11 +13,12 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from itertools import compress
 from typing import Any
 
 from pyspark.sql import SparkSession
 
-from fleetwake.files import Folder, WorkFolder
+from fleetwake.files import Folder, WorkFolder, in_parallel
 
 Note = dict[str, Any]
 
@@ -38,8 +39,8 @@ class CommitLog:
     def last(self) -> Note | None:
         return self._read(self.length) if self.length else None
 
-    def notes(self) -> Iterator[Note]:
-        return map(self._read, range(1, self.length + 1))
+    def notes(self) -> list[Note]:
+        return in_parallel(self._read, range(1, self.length + 1))
 
     def append(self, note: Note) -> None:
         draft = f"{_COMMITS}/_{uuid.uuid4().hex}"
@@ -64,9 +65,20 @@ class BatchFolder:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.folder = Folder(spark, path).require()
         self._log = CommitLog(self.folder)
-        self._settings_by_source: dict[str, str] | None = None
-        if note := self._log.last():
-            self._publish(note)
+        self._notes: list[Note] | None = None
+        self.last_note = self._log.last() or {}
+        if self.last_note:
+            self._publish(self.last_note)
+
+    @property
+    def batches(self) -> int:
+        """How many batches have been committed."""
+        return self._log.length
+
+    def notes(self) -> list[Note]:
+        if self._notes is None:
+            self._notes = self._log.notes()
+        return self._notes
 
     def unseen(self, sources: Iterable[str], settings: str = "") -> list[str]:
         """Those of ``sources`` that no batch has taken in.
@@ -74,17 +86,17 @@ class BatchFolder:
         One taken in under other ``settings`` is an error: skipping it could lose rows, and taking it
         again could double them.
         """
-        if self._settings_by_source is None:
-            self._settings_by_source = {name: n["settings"] for n in self._log.notes() for name in n["sources"]}
-        sources, seen = list(sources), self._settings_by_source
+        sources, seen = list(sources), {name: note["settings"] for note in self.notes() for name in note["sources"]}
         for source in sources:
             if seen.get(source, settings) != settings:
                 raise ValueError(f"{self.folder.uri} holds {source} under other settings: {seen[source]}")
         return [source for source in sources if source not in seen]
 
     @contextmanager
-    def batch(self, sources: Iterable[str] = (), settings: str = "", replaces: Iterable[str] = ()) -> Iterator[str]:
-        """Give a path to write to; what it holds afterwards is merged into the folder.
+    def batch(
+        self, sources: Iterable[str] = (), settings: str = "", replaces: Iterable[str] = (), **details: Any
+    ) -> Iterator[str]:
+        """Give a path to write to; what it holds afterwards is merged into the folder. ``details`` go in the note.
 
         The files named by ``replaces`` leave only after the new ones have arrived. They are kept under
         ``_replaced`` until their owner clears that out.
@@ -96,30 +108,32 @@ class BatchFolder:
             staging.remove()
             raise
         note = {"staging": staging.name, "sources": list(sources), "settings": settings, "replaces": list(replaces)}
-        self._commit(note)
+        self._commit(note | details)
         self._publish(note)
         staging.remove()
 
     def _commit(self, note: Note) -> None:
         self._log.append(note)
-        if self._settings_by_source is not None:
-            self._settings_by_source |= dict.fromkeys(note["sources"], note["settings"])
+        self.last_note = note
+        if self._notes is not None:
+            self._notes.append(note)
 
     def _publish(self, note: Note) -> None:
         """Carry out a committed batch's moves. Safe to repeat, also while its own run is still at it."""
         if not self.folder.exists(note["staging"]):
             return
-        self.folder.move_all(list(self._merge_moves(f"{note['staging']}/files", "")), done_ok=True)
+        self.folder.move_all(self._merge_moves(f"{note['staging']}/files"), done_ok=True)
         shelf = f"{REPLACED}/{posixpath.basename(note['staging'])}"
-        leaving = [name for name in note["replaces"] if self.folder.exists(name)]
-        for parent in {posixpath.dirname(name) for name in leaving}:
-            self.folder.create(f"{shelf}/{parent}")
+        leaving = list(compress(note["replaces"], in_parallel(self.folder.exists, note["replaces"])))
+        in_parallel(self.folder.create, {f"{shelf}/{posixpath.dirname(name)}" for name in leaving})
         self.folder.move_all([(name, f"{shelf}/{name}") for name in leaving], done_ok=True)
 
-    def _merge_moves(self, source: str, destination: str) -> Iterator[tuple[str, str]]:
-        for name in self.folder.names(source):
-            old, new = posixpath.join(source, name), posixpath.join(destination, name)
-            if self.folder.exists(new):
-                yield from self._merge_moves(old, new)
-            else:
-                yield old, new
+    def _merge_moves(self, source: str) -> list[tuple[str, str]]:
+        """What the folder lacks moves as a whole. Folders that it has already are entered, level by level."""
+        moves, entered = [], [source]
+        while entered:
+            level = [(staged, staged.removeprefix(f"{source}/")) for staged in self.folder.entries(entered)]
+            taken = in_parallel(self.folder.exists, [name for _, name in level])
+            moves += [move for move, exists in zip(level, taken) if not exists]
+            entered = [staged for staged, _ in compress(level, taken)]
+        return moves
