@@ -1,4 +1,8 @@
-"""The fields of a dump line: how many there are, and which text is a value of which type."""
+"""The line format of dumps: where fields begin and end, and which text is a value of which type.
+
+Only spaces are padding. Tabs and other control characters are content, except for a carriage return at
+the very end of a line, which belongs to the line end.
+"""
 
 from __future__ import annotations
 
@@ -10,27 +14,42 @@ from fleetwake.functions.values import ColumnLike, as_column
 # A cast alone accepts too much ("1d", "0x1p3", "infinity", "yes"), so the characters are checked first.
 # These are SQL text because a projection of 44 of them is built far faster that way than call by call.
 _CONVERSIONS = {
-    "string": "{0}",
-    "int": "CASE WHEN {0} RLIKE '^[-+0-9]++$' THEN try_cast({0} AS INT) END",
-    "double": "CASE WHEN {0} RLIKE '^(?:[-+0-9.eE]++|NaN|-?Inf)$' THEN try_cast({0} AS DOUBLE) END",
-    "boolean": "CASE WHEN {0} RLIKE '^(?i:true|t|1|false|f|0)$' THEN try_cast({0} AS BOOLEAN) END",
+    "string": "CASE WHEN {0} NOT IN ('', 'NA') THEN {0} END",
+    "int": r"CASE WHEN {0} RLIKE r'^[-+0-9]++\z' THEN try_cast({0} AS INT) END",
+    "bigint": r"CASE WHEN {0} RLIKE r'^[-+0-9]++\z' THEN try_cast({0} AS BIGINT) END",
+    "double": r"CASE WHEN {0} RLIKE r'^(?:[-+0-9.eE]++|NaN|-?Inf)\z' THEN try_cast({0} AS DOUBLE) END",
+    "boolean": r"CASE WHEN {0} RLIKE r'^(?i:true|t|1|false|f|0)\z' THEN try_cast({0} AS BOOLEAN) END",
 }
 
-# A quote that opens a field, up to the quote that closes it.
-_QUOTED_FIELD = r'"(?<![^, ]")[^"]*+(?:""[^"]*+)*+"'
+# One field with the comma after it: quoted, with inner quotes doubled, or else all up to that comma.
+_FIELD = r'( *+"[^"]*+(?:""[^"]*+)*+" *+|[^,]*+),'
+
+
+def split_fields(line: ColumnLike, limit: int) -> Column:
+    """A line's fields without their padding and quotes. Of more than ``limit``, only that many are given."""
+    line = _without_line_end(as_column(line))
 
+    def bare(field: Column) -> Column:
+        field = F.trim(field)
+        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.like('"%"'), unquoted).otherwise(field)
 
-def parse_field(name: str, kind: str) -> Column:
-    """The text column ``name`` as a value of type ``kind``, or null where it is not one."""
-    return F.expr(_CONVERSIONS[kind].format(f"`{name}`"))
+    # Most lines have neither quotes nor padding, and are simply cut at their commas.
+    cut = F.split(line, ",", limit + 1)
+    padded = line.contains(" ,") | line.contains(", ") | line.startswith(" ") | line.endswith(" ")
+    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    careful = F.transform(F.slice(matched, 1, limit), bare)
+    return F.when(line.contains('"') | padded, careful).otherwise(F.slice(cut, 1, limit))
 
 
-def field_count(line: ColumnLike) -> Column:
-    """The number of comma-separated fields in a line. Commas inside a quoted field do not count."""
-    line = as_column(line)
-    bare = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.octet_length(bare) - F.octet_length(F.replace(bare, F.lit(","))) + 1
+def parse_field(field: str, kind: str) -> Column:
+    """The text that the SQL expression ``field`` gives as a value of type ``kind``, or null where it is not one."""
+    return F.expr(_CONVERSIONS[kind].format(field))
 
 
 def is_blank(line: ColumnLike) -> Column:
-    return F.ltrim(line, F.lit(" \t")) == ""
+    return F.ltrim(line).isin("", "\r")
+
+
+def _without_line_end(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

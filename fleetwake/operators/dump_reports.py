@@ -11,14 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetwake.functions.fields import field_count, is_blank, parse_field
+from fleetwake.functions.fields import is_blank, parse_field
 from fleetwake.functions.names import render_output_name
 from fleetwake.functions.times import HOUR_S, millis_to_date, millis_to_timestamp, slot_start, time_slot, utc_instant
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec, may_be_extracted
 from fleetwake.operators.joins import broadcast_if_small, sealed
 from fleetwake.operators.transforms import has_values, is_one_of, readable_times
 from fleetwake.schema import RAW_COLUMNS
-from fleetwake.sources.dumps import parse_lines
+from fleetwake.sources.dumps import parse_every_line, parse_lines
 
 
 def lines_of_dumps(dumps: DataFrame, blob_lines: DataFrame) -> DataFrame:
@@ -29,10 +29,9 @@ def lines_of_dumps(dumps: DataFrame, blob_lines: DataFrame) -> DataFrame:
 
 def stage_counts(dumps: DataFrame, lines: DataFrame, spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:
     """Per dump, the rows that an extract reads, those left after each filter, and the outputs they reach."""
-    # A line that names none of the routes only has to be counted, so a row of empty fields stands in for it.
-    needs_parsing = may_be_extracted(spec) | is_blank("line_text")
-    text = F.when(needs_parsing, F.col("line_text")).otherwise("," * (len(RAW_COLUMNS) - 1))
-    rows = parse_lines(sealed(lines.withColumn("line_text", text)), spec.columns_read)
+    # A line that names none of the routes only has to be counted, so it is not parsed.
+    text = F.when(may_be_extracted(spec), F.col("line_text"))
+    rows = parse_every_line(sealed(lines.filter(~is_blank("line_text")).withColumn("line_text", text)), spec.columns_read)
     on_route = is_one_of("route", spec.routes)
     of_type = on_route & is_one_of("event_type", spec.event_types)
     stages = {
@@ -147,13 +146,13 @@ def parse_problems(lines: DataFrame) -> DataFrame:
     taken apart afterwards, instead of making 44 rows of every line.
     """
     states = ("absent", "empty", "unparsable", "parsed")
-    fields = parse_lines(lines, dict.fromkeys(RAW_COLUMNS, "string")).withColumn("_fields", field_count("line_text"))
+    fields = parse_lines(lines, dict.fromkeys(RAW_COLUMNS, "string"), count_as="_fields")
     # Per field: null if it has no text, empty if its text parses, and else the text that does not.
     # One sealed step per type keeps the generated methods short.
     residues = fields.select("_fields", *RAW_COLUMNS)
     for kind in sorted(set(RAW_COLUMNS.values())):
         names = [name for name in RAW_COLUMNS if RAW_COLUMNS[name] == kind]
-        parsed = {name: F.when(parse_field(name, kind).isNull(), F.col(name)).otherwise("") for name in names}
+        parsed = {name: F.when(parse_field(f"`{name}`", kind).isNull(), F.col(name)).otherwise("") for name in names}
         residues = sealed(residues.withColumns(parsed))
     patterns = sealed(residues.select("_fields", F.array(*RAW_COLUMNS).alias("residues")))
     patterns = patterns.groupBy("_fields", "residues").count()

@@ -87,6 +87,12 @@ def extract_lines(lines: DataFrame, spec: ExtractSpec = STANDARD_EXTRACT, also:
     return extract_rows(parse_lines(candidates, spec.columns_read), spec, also)
 
 
+def is_extracted(raw: DataFrame, spec: ExtractSpec) -> Column:
+    """Whether :func:`extract_rows` keeps a row."""
+    chosen = transforms.is_one_of("route", spec.routes) & transforms.is_one_of("event_type", spec.event_types)
+    return chosen & transforms.has_values(raw, spec.required)
+
+
 def may_be_extracted(spec: ExtractSpec) -> Column:
     """False only for a ``line_text`` that cannot be on one of the routes, because it names none anywhere.
 

@@ -2,29 +2,44 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+from itertools import batched
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder
-from fleetwake.workspace import cached, collect_listing, materialize
+from fleetwake.workspace import cached, materialize
+
+OUTPUTS_PER_BATCH = 5000
 
 
-def compact_outputs(outputs: OutputFolder, spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:
-    """Rewrite each output that has duplicates with one copy of every row.
+def compact_outputs(
+    outputs: OutputFolder, spec: ExtractSpec = STANDARD_EXTRACT, outputs_per_batch: int = OUTPUTS_PER_BATCH
+) -> DataFrame:
+    """Rewrite each output that has duplicates with one copy of every row, committing batch by batch.
 
     Returns each output's ``rows_before``, ``rows_after`` as counted in the rewritten files, and
     ``max_copies`` of any row. The new files arrive before the old ones leave, so a stop loses nothing.
     """
-    rows = outputs.read(spec.schema)
+    batches = list(batched(outputs.folders(), outputs_per_batch)) or [()]
+    return reduce(DataFrame.union, [_compact(outputs, folders, spec) for folders in batches])
+
+
+def _compact(outputs: OutputFolder, folders: Sequence[str], spec: ExtractSpec) -> DataFrame:
+    rows = outputs.read(spec.schema, spec.template, folders)
     with cached(rows.groupBy(rows.columns).agg(F.count("*").alias("_copies"))) as distinct:
         counts = distinct.groupBy(OUTFILE).agg(
             F.sum("_copies").alias("rows_before"), F.max("_copies").alias("max_copies")
         )
         before = materialize(counts, "compaction")
         bloated = before.filter(F.col("max_copies") > 1).select(OUTFILE)
-        if names := [row[OUTFILE] for row in collect_listing(bloated)]:
-            outputs.replace(distinct.join(broadcast_if_small(bloated), OUTFILE, "left_semi").drop("_copies"), names)
-    after = outputs.read(spec.schema).groupBy(OUTFILE).agg(F.count("*").alias("rows_after"))
-    return before.join(after, OUTFILE).select(OUTFILE, "rows_before", "rows_after", "max_copies")
+        if rewritten := outputs.folders(bloated):
+            lean = distinct.join(broadcast_if_small(bloated), OUTFILE, "left_semi").drop("_copies")
+            outputs.replace(lean, outputs.parts(rewritten), spec.template)
+    after = outputs.read(spec.schema, spec.template, rewritten).groupBy(OUTFILE).count()
+    rows_after = F.coalesce("count", "rows_before").alias("rows_after")
+    return before.join(after, OUTFILE, "left").select(OUTFILE, "rows_before", rows_after, "max_copies")

@@ -1,8 +1,9 @@
 """The extract job: from hourly dumps to one gzip CSV output per operating day, route and direction.
 
 A row goes to the output of its own operating day, whichever file it came in, so a run may add to the
-outputs of other runs. The target remembers which dumps it holds: a rerun adds only the dumps that have
-appeared since, and a run that was stopped carries on where it left off.
+outputs of other runs. It adds rows by file date, then feed, then hour, then their place in the dump.
+The target remembers which dumps it holds: a rerun adds only the dumps that have appeared since, and a run
+that was stopped carries on where it left off.
 """
 
 from __future__ import annotations
@@ -14,10 +15,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.names import render_output_name
-from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec, extract_lines, extract_rows
+from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec, extract_rows
 from fleetwake.operators.requests import Day, Prefixes, check_request
 from fleetwake.plans.selection import DUMPS_PER_BATCH, DumpSelection
+from fleetwake.sinks.lineage import Versions, append_dumps, contributions, extract_notes, sift_lines
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder, write_partitioned
 from fleetwake.sources.stores import Store
 from fleetwake.workspace import listing_frame
@@ -27,9 +28,14 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ExtractReport:
+    """What one run did. ``changed`` names dumps that were extracted earlier and need a refresh."""
+
     dumps_tried: int
     dumps_available: int
     dumps_extracted: int
+    rows_read: int = 0
+    rows_kept: int = 0
+    changed: tuple[str, ...] = ()
 
 
 def daily_extract(
@@ -67,11 +73,23 @@ def extract_dumps(dumps: DumpSelection, outputs: OutputFolder, spec: ExtractSpec
     available = {dump.csv_name: dump for dump in dumps.available()}
     pending = outputs.unseen(available, spec.describe())
     log.info("%d of %d dumps are available, %d of them new", len(available), dumps.hours_expected(), len(pending))
+    versions = dumps.versions(list(available.values()))
+    if changed := changed_dumps(outputs, versions, spec):
+        log.warning("changed since they were extracted, and in need of a refresh: %s", ", ".join(changed))
+    rows_read = rows_kept = 0
     for batch in dumps.in_batches([available[name] for name in pending]):
-        names = [dump.csv_name for dump in batch]
-        outputs.append(extract_lines(dumps.store.lines(batch), spec), spec.template, names, spec.describe())
-        log.info("extracted %s to %s", names[0], names[-1])
-    return ExtractReport(dumps.hours_expected(), len(available), len(pending))
+        own = {dump.csv_name: versions[dump.csv_name] for dump in batch}
+        counts = append_dumps(outputs, sift_lines(dumps.store.lines(batch), spec), own, spec)
+        rows_read, rows_kept = rows_read + counts.rows_read, rows_kept + counts.rows_kept
+        log.info("%s to %s: read %d rows, kept %d", batch[0].csv_name, batch[-1].csv_name, *counts)
+    return ExtractReport(dumps.hours_expected(), len(available), len(pending), rows_read, rows_kept, tuple(changed))
+
+
+def changed_dumps(outputs: OutputFolder, versions: Versions, spec: ExtractSpec) -> list[str]:
+    """The dumps that were extracted from the same store in another version."""
+    held = {name: was for note in extract_notes(outputs).values() for name, was in note["versions"].items() if was}
+    extracted = held.keys() & versions.keys() - set(outputs.unseen(versions, spec.describe()))
+    return sorted(name for name in extracted if held[name][0] == versions[name][0] and held[name] != versions[name])
 
 
 def extract_archive(raw: DataFrame, target_dir: str, spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:
@@ -106,17 +124,17 @@ def output_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def output_sources(lines: DataFrame, new_names: Iterable[str], spec: ExtractSpec = STANDARD_EXTRACT) -> DataFrame:
-    """For each output that ``lines`` feed, the dumps that give it rows and the rows from ``new_names``."""
-    new = listing_frame(lines.sparkSession, csv_name=new_names).withColumn("new", F.lit(True))
+def output_sources(outputs: OutputFolder, new_names: Iterable[str]) -> DataFrame:
+    """From a target's log: each output's rows, those that ``new_names`` gave, and the number of its dumps."""
+    new = listing_frame(outputs.folder.spark, csv_name=new_names).withColumn("new", F.lit(True))
     return (
-        extract_lines(lines, spec, also=["csv_name"])
-        .groupBy(render_output_name(spec.template).alias(OUTFILE), "csv_name")
-        .count()
+        contributions(outputs)
+        .dropna(subset=OUTFILE)
         .join(new, "csv_name", "left")
         .groupBy(OUTFILE)
         .agg(
-            F.sum(F.when(F.col("new"), F.col("count")).otherwise(0)).alias("rows_from_new"),
+            F.sum("rows").alias("row_count"),
+            F.sum(F.when(F.col("new"), F.col("rows")).otherwise(0)).alias("rows_from_new"),
             F.count("*").alias("source_files"),
         )
     )

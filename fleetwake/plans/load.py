@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.files import literal_path
-from fleetwake.functions.fields import field_count
+from fleetwake.files import Folder, literal_path
+from fleetwake.operators.requests import Day, parse_day
 from fleetwake.operators.transforms import cast_datetime_columns
 from fleetwake.plans.selection import DumpSelection
 from fleetwake.schema import RAW_COLUMNS, event_schema
@@ -14,6 +16,7 @@ from fleetwake.sinks.batches import BatchFolder
 from fleetwake.sources.dumps import parse_lines
 
 LOADED = "loaded"
+EVENTS = "table=events"
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -23,12 +26,13 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     than the operating day or direction only becomes null.
     """
     verdict = (
-        F.when(field_count("line_text") != len(RAW_COLUMNS), "wrong_field_count")
+        F.when(F.col("fields") != len(RAW_COLUMNS), "wrong_field_count")
         .when(F.col("oday").isNull(), "missing_oday")
         .when(F.col("dir").isNull(), "missing_dir")
         .otherwise(LOADED)
     )
-    rows = cast_datetime_columns(parse_lines(lines.select("csv_name", "line_text"))).withColumn("verdict", verdict)
+    rows = cast_datetime_columns(parse_lines(lines.select("csv_name", "line_text"), count_as="fields"))
+    rows = rows.withColumn("verdict", verdict).drop("fields")
     return rows.withColumn("line_text", F.when(F.col("verdict") != LOADED, F.col("line_text")))
 
 
@@ -49,12 +53,22 @@ class EventWarehouse(BatchFolder):
         }
         for batch in dumps.in_batches([available[name] for name in pending]):
             judged = judge_lines(dumps.store.lines(batch)).withColumns(folders)
-            with self.batch([dump.csv_name for dump in batch]) as path:
+            with self.batch([dump.csv_name for dump in batch], days=(days := [])) as path:
                 judged.hint("rebalance", *folders).write.partitionBy(*folders).parquet(path)
+                days += _days_in(Folder(self.folder.spark, path))
         return len(pending)
 
-    def events(self) -> DataFrame:
-        return self._read().filter(F.col("table") == "events").select(*RAW_COLUMNS, "csv_name")
+    def events(self, days: Sequence[str] | None = None) -> DataFrame:
+        """The loaded rows, or those of some of the days held; no other day's folder is then even listed."""
+        folders = [""] if days is None else [f"{EVENTS}/oday={day}" for day in days]
+        return self._read(folders).filter(F.col("table") == "events").select(*RAW_COLUMNS, "csv_name")
+
+    def days_held(self, first_day: Day, last_day: Day) -> list[str]:
+        return [day for day in _days_in(self.folder) if str(parse_day(first_day)) <= day <= str(parse_day(last_day))]
+
+    def days_loaded(self, after_batch: int = 0) -> list[str]:
+        """The operating days that have gained rows since that many batches were loaded."""
+        return sorted({day for note in self.notes()[after_batch:] for day in note.get("days", ())})
 
     def quarantine(self) -> DataFrame:
         return self._read().filter(F.col("table") == "quarantine").select("csv_name", "verdict", "line_text")
@@ -63,8 +77,13 @@ class EventWarehouse(BatchFolder):
         """The lines of each dump by verdict, as counted in the two tables."""
         return self._read().groupBy("csv_name", "verdict").agg(F.count("*").alias("line_count"))
 
-    def _read(self) -> DataFrame:
+    def _read(self, folders: Sequence[str] = ("",)) -> DataFrame:
         schema = event_schema()
         for name in ("csv_name", "verdict", "line_text", "table"):
             schema.add(name, "string")
-        return self.folder.spark.read.schema(schema).parquet(literal_path(self.folder.uri))
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.uri)
+        return reader.parquet(*(literal_path(self.folder.path(name)) for name in folders))
+
+
+def _days_in(warehouse: Folder) -> list[str]:
+    return [name.removeprefix("oday=") for name in warehouse.names(EVENTS)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,21 @@ from fleetwake.operators.manifest import flag_local, manifest_status
 from fleetwake.operators.requests import Day, Prefixes, check_request
 from fleetwake.operators.transforms import cast_datetime_columns
 from fleetwake.plans.extract import extract_dumps, output_sources
-from fleetwake.plans.selection import DumpSelection
+from fleetwake.plans.selection import DUMPS_PER_BATCH, DumpSelection
 from fleetwake.schema import export_schema
 from fleetwake.sinks.delimited import read_csv, write_csv
-from fleetwake.sinks.mirror import Mirror
-from fleetwake.sinks.outputs import OUTFILE, OutputFolder
-from fleetwake.sources.dumps import DumpFile, is_read_failure, parse_lines, scan_lines, unreadable_files
+from fleetwake.sinks.mirror import Mirror, require_file_names
+from fleetwake.sinks.outputs import OutputFolder
+from fleetwake.sources.dumps import (
+    DumpFile,
+    is_read_failure,
+    parse_lines,
+    scan_exact_lines,
+    scan_lines,
+    unreadable_files,
+)
 from fleetwake.sources.stores import Store
+from fleetwake.sources.web import WebStore
 from fleetwake.workspace import collect_listing, listing_frame, materialize
 
 log = logging.getLogger(__name__)
@@ -59,16 +68,28 @@ def mirror_status(dumps: DumpSelection, mirror: Mirror) -> DataFrame:
 
 def update_mirror(dumps: DumpSelection, mirror: Mirror) -> MirrorReport:
     """Copy and compress the dumps that the mirror lacks. What it holds is never touched."""
+    require_file_names(feed.result_prefix for feed in dumps.feeds)
     hours = sorted(collect_listing(mirror_status(dumps, mirror)), key=lambda hour: hour.csv_name)
     report = MirrorReport(*([h.csv_name for h in hours if h.status == s] for s in ("missing", "present", "pending")))
     if report.missing:
         log.info("not in the store: %s", ", ".join(report.missing))
     log.info("%d dumps are mirrored already, %d are to be copied", len(report.present), len(report.copied))
     for batch in dumps.in_batches([hour for hour in hours if hour.status == "pending"]):
-        mirror.add(dumps.store.lines(batch), [dump.csv_name for dump in batch])
+        mirror.add(dumps.store.lines(batch, exact=True), [dump.csv_name for dump in batch])
     return report
 
 
+def fetch_from_web(store: WebStore, manifest: DataFrame, mirror: Mirror) -> DataFrame:
+    """Try every hour of a manifest that the mirror lacks. Unlike other jobs, this goes on past a bad address.
+
+    Returns each hour's outcome and tries, and the size of the copy that was saved, if one was.
+    """
+    require_file_names(prefix for (prefix,) in collect_listing(manifest.select("result_prefix").distinct()))
+    outcomes = store.download(flag_local(manifest, mirror.listing()).filter("NOT local_file_exists"), mirror.folder)
+    sizes = mirror.measure(name for (name,) in collect_listing(outcomes.select("csv_name")))
+    return outcomes.join(sizes, "csv_name", "left")
+
+
 def mirror_inventory(report: MirrorReport, mirror: Mirror) -> DataFrame:
     """Each hour's ``status`` before a run, and the size of its copy now; null if it has none."""
     by_status = {"missing": report.missing, "present": report.present, "pending": report.copied}
@@ -81,24 +102,28 @@ def verify_mirror(dumps: DumpSelection, mirror: Mirror, repair: bool = False) ->
     """Compare each copy with its dump, line by line, and with ``repair`` copy anew those not intact.
 
     The result describes the state before any repair. Hours that the store lacks are left alone. A gzip
-    copy that has all its lines but breaks off after them, which would fail other jobs, is ``unreadable``.
+    copy that has all its lines but breaks off after them is intact with a ``torn_end``; it is repaired too,
+    since it would fail other jobs.
     """
     available = {dump.csv_name: dump for dump in dumps.available()}
     copies = mirror.copies(available)
-    findings = _compare_copies(dumps.store.lines([available[copy.csv_name] for copy in copies]), copies)
+    findings = _compare_copies(dumps.store.lines([available[copy.csv_name] for copy in copies], exact=True), copies)
     if repair:
-        damaged = collect_listing(findings.filter(F.col("verdict") != "intact"))
+        damaged = collect_listing(findings.filter((F.col("verdict") != "intact") | F.col("torn_end")))
         for batch in dumps.in_batches([available[finding.csv_name] for finding in damaged]):
-            mirror.add(dumps.store.lines(batch), [dump.csv_name for dump in batch], replace=True)
+            mirror.add(dumps.store.lines(batch, exact=True), [dump.csv_name for dump in batch], replace=True)
     return findings
 
 
-def convert_mirror(mirror: Mirror, result_prefixes: Sequence[str], path: str) -> DataFrame:
+def convert_mirror(
+    mirror: Mirror, result_prefixes: Sequence[str], path: str, dumps_per_batch: int = DUMPS_PER_BATCH
+) -> DataFrame:
     """Save all mirrored rows of the feeds as CSV with a header and readable times, and read them back."""
     spark = mirror.folder.spark
-    lines = scan_lines(spark, mirror.copies(mirror.hours_held(result_prefixes))).select("line_text")
-    # A gzip copy is unpacked by one task however large it is, so its lines are spread out before they are parsed.
-    write_csv(cast_datetime_columns(parse_lines(lines.hint("rebalance")).drop("line_text")), path)
+    for copies in list(batched(mirror.copies(mirror.hours_held(result_prefixes)), dumps_per_batch)) or [()]:
+        # A gzip copy is unpacked by one task however large it is, so its lines are spread out before they are parsed.
+        lines = scan_lines(spark, copies).select("line_text").hint("rebalance")
+        write_csv(cast_datetime_columns(parse_lines(lines).drop("line_text")), path)
     return read_csv(spark, path, export_schema())
 
 
@@ -108,13 +133,11 @@ def mirror_then_extract(
     """Update the mirror, then extract from it, which also takes in hours that the store has lost.
 
     Returns each output's ``row_count``, its ``rows_from_new`` copies and its number of ``source_files``.
+    The counts come from the target's log, so no copy is read twice.
     """
     copied = update_mirror(dumps, mirror).copied
-    local = dumps.read_from(mirror)
-    extract_dumps(local, outputs, spec)
-    sources = output_sources(mirror.lines(local.available()), copied, spec)
-    written = outputs.read(spec.schema).groupBy(OUTFILE).agg(F.count("*").alias("row_count"))
-    return written.join(sources, OUTFILE, "left").fillna(0)
+    extract_dumps(dumps.read_from(mirror), outputs, spec)
+    return output_sources(outputs, copied)
 
 
 def _compare_copies(source_lines: DataFrame, copies: Sequence[DumpFile]) -> DataFrame:
@@ -123,11 +146,11 @@ def _compare_copies(source_lines: DataFrame, copies: Sequence[DumpFile]) -> Data
     names = listing_frame(spark, csv_name=[copy.csv_name for copy in copies])
 
     def compare(allow_broken_files: bool) -> DataFrame:
-        local_lines = scan_lines(spark, copies, allow_broken_files)
+        local_lines = scan_exact_lines(spark, copies, allow_broken_files)
         return materialize(compare_lines(names, source_lines, local_lines), "verification")
 
     try:
-        return compare(allow_broken_files=False)
+        return compare(allow_broken_files=False).withColumn("torn_end", F.lit(False))
     except Py4JJavaError as error:
         if not is_read_failure(error):
             raise
@@ -135,5 +158,4 @@ def _compare_copies(source_lines: DataFrame, copies: Sequence[DumpFile]) -> Data
     findings = compare(allow_broken_files=True)
     complete = {finding.csv_name for finding in collect_listing(findings.filter(F.col("verdict") == "intact"))}
     broken = unreadable_files(spark, [copy for copy in copies if copy.csv_name in complete])
-    is_broken = F.col("csv_name").isin([copy.csv_name for copy in broken])
-    return findings.withColumn("verdict", F.when(is_broken, "unreadable").otherwise(F.col("verdict")))
+    return findings.withColumn("torn_end", F.col("csv_name").isin([copy.csv_name for copy in broken]))

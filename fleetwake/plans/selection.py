@@ -59,9 +59,14 @@ class DumpSelection:
         return self.store.locate(hours, self.feeds)
 
     def available(self) -> list[Row]:
-        """The manifest rows of the dumps that exist, oldest first."""
+        """The manifest rows of the dumps that exist, by file date, then feed in the caller's order, then hour."""
         found = collect_listing(self.manifest().filter("remote_file_exists"))
-        return sorted(found, key=lambda dump: (dump.date_hour_str, dump.csv_name))
+        turn = {feed.result_prefix: number for number, feed in enumerate(self.feeds)}
+        return sorted(found, key=lambda dump: (dump.file_date, turn[dump.result_prefix], dump.hour))
+
+    def versions(self, dumps: list[Row]) -> dict[str, list[str]]:
+        """For each ``csv_name``, the store's address and the dump's version there."""
+        return {dump.csv_name: [self.store.url, version] for dump, version in zip(dumps, self.store.versions(dumps))}
 
     def rows(self, columns: ColumnChoice = None) -> DataFrame:
         """Chosen typed columns of all dumps that exist, with each row's ``csv_name``."""

@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import posixpath
 import re
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwake.files import literal_path
 from fleetwake.functions.values import column_named
+from fleetwake.operators.joins import sealed
 from fleetwake.operators.transforms import format_datetime_columns
 
 QUOTING_MODES = ("needed", "all", "none")
@@ -30,8 +35,8 @@ _NOTHING = "\uffff"
 def write_csv(df: DataFrame, path: str, delimiter: str = ",", null_marker: str = "", quote: str = "needed") -> None:
     """Create the target, or append to it if it exists. Its extension picks the compression.
 
-    Timestamps and dates are written as ISO text. ``quote`` is ``needed``, ``all`` (every field) or
-    ``none``, which fails on a value that could not be read back without quotes.
+    Timestamps and dates are written as ISO text. ``quote`` is ``needed``; ``all``, which quotes every text
+    but no number, boolean or null; or ``none``, which fails on a value that could not be read back without quotes.
     """
     csv_writer(df, compression_of(path), delimiter, null_marker, quote).mode("append").save(str(path))
 
@@ -48,9 +53,13 @@ def read_csv(
     The null marker and empty text both read as null. With ``null_marker=None`` only a bare empty field
     does, and a quoted one stays empty text.
     """
-    return spark.read.csv(
-        literal_path(str(path)),
-        schema,
+    return csv_reader(spark, schema, delimiter, null_marker).csv(literal_path(str(path)))
+
+
+def csv_reader(
+    spark: SparkSession, schema: T.StructType | str, delimiter: str = ",", null_marker: str | None = ""
+) -> DataFrameReader:
+    return spark.read.schema(schema).options(
         sep=delimiter,
         header=True,
         enforceSchema=False,
@@ -58,11 +67,33 @@ def read_csv(
         charToEscapeQuoteEscaping=_NOTHING,
         multiLine=True,
         nullValue=_NOTHING if null_marker is None else null_marker,
-        emptyValue=null_marker,
+        emptyValue=null_marker or "",
         mode="FAILFAST",
     )
 
 
+def read_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each ``record`` of a gzip target as it stands in its file. A line break within quotes belongs to its record.
+
+    A gzip part is read by one task from its start, so that task knows which line breaks are quoted.
+    """
+    if compression_of(path) != "gzip":
+        raise ValueError(f"records can only be told apart in a gzip target, not in {path}")
+
+    def join_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished, last_part = [], pa.array([""])
+        for batch in batches:
+            lines = pa.concat_batches([*unfinished, batch])
+            bounds = np.append(0, np.flatnonzero(np.cumsum(pc.count_substring(lines["value"], '"')) % 2 == 0) + 1)
+            records = pc.binary_join(pa.ListArray.from_arrays(bounds, lines["value"]), "\n")
+            parts = pa.concat_arrays([last_part, lines["file_name"].take(bounds[:-1])])
+            unfinished, last_part = [lines[bounds[-1] :]], parts[-1:]
+            yield pa.record_batch({"record": records.filter(pc.equal(parts[1:], parts[:-1]))})
+
+    lines = spark.read.text(literal_path(str(path)), lineSep="\n").select("_metadata.file_name", "value")
+    return lines.mapInArrow(join_lines, "record string")
+
+
 def compression_of(name: str) -> str:
     extension = posixpath.splitext(str(name).rstrip("/"))[1].lower()
     if extension in _UNSUPPORTED_EXTENSIONS:
@@ -76,7 +107,7 @@ def csv_writer(
     """A writer that doubles inner quotes and keeps outer spaces, unlike Spark's default."""
     if quote not in QUOTING_MODES:
         raise ValueError(f"quote must be one of {QUOTING_MODES}, not {quote!r}")
-    if len(df.columns) == 1 and not null_marker and quote != "all":
+    if len(df.columns) == 1 and not null_marker:
         # A lone empty field would make a blank line, which is no row.
         null_marker = '""'
     df = format_datetime_columns(df)
@@ -88,6 +119,10 @@ def csv_writer(
             texts[field.name] = F.upper(column_named(field.name).cast("string"))
         elif isinstance(field.dataType, T.StringType) and quote == "none":
             texts[field.name] = _needing_no_quotes(field.name, delimiter)
+        elif isinstance(field.dataType, T.StringType) and quote == "all":
+            texts[field.name] = _quoted(column_named(field.name))
+    if quote == "all":
+        return _record_writer(df.withColumns(texts), delimiter, null_marker).option("compression", compression)
     return (
         df.withColumns(texts)
         .write.format("csv")
@@ -96,7 +131,6 @@ def csv_writer(
             sep=delimiter,
             lineSep="\n",
             escape='"',
-            quoteAll=quote == "all",
             escapeQuotes=quote != "none",
             # Without another comment sign, a first field that begins with "#" would be quoted.
             comment=_NOTHING,
@@ -110,6 +144,22 @@ def csv_writer(
     )
 
 
+def _record_writer(fields: DataFrame, delimiter: str, null_marker: str) -> DataFrameWriter:
+    """Write fields that are quoted already. Spark's CSV writer can only quote all columns or none."""
+    values = (F.coalesce(column_named(name).cast("string"), F.lit(null_marker)) for name in fields.columns)
+    header = F.concat_ws(delimiter, *(_quoted(F.lit(name)) for name in fields.columns))
+    # The low 33 bits of this id count a task's rows, so they tell which rows open a file. The seal keeps the
+    # optimizer from numbering a literal table itself, before its rows are dealt to tasks.
+    opens_file = F.monotonically_increasing_id() % (1 << 33) % MAX_ROWS_PER_FILE == 0
+    records = sealed(fields.select(F.concat_ws(delimiter, *values).alias("record")))
+    lines = records.select(F.concat_ws("\n", F.when(opens_file, header), "record"))
+    return lines.write.format("text").options(lineSep="\n", maxRecordsPerFile=MAX_ROWS_PER_FILE)
+
+
+def _quoted(text: Column) -> Column:
+    return F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+
+
 def _plain_number(value: Column) -> Column:
     """Whole numbers without fraction or exponent: epoch seconds as 1730073999, not 1.730073999E9."""
     is_whole = (F.abs(value) < 1e15) & (value == F.rint(value)) & (value != 0)

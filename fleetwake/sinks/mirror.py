@@ -16,14 +16,14 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.files import Folder, WorkFolder
+from fleetwake.files import Folder, WorkFolder, in_parallel
 from fleetwake.functions.times import parse_date
 from fleetwake.operators.manifest import HOURLY_FILE, flag_local, mirrored_names
-from fleetwake.operators.requests import Feed
+from fleetwake.operators.requests import BadRequest, Feed
 from fleetwake.schema import ColumnChoice
 from fleetwake.sinks.batches import REPLACED
-from fleetwake.sources.dumps import DumpFile, scan_lines, scan_manifest
-from fleetwake.workspace import collect_listing, listing_frame
+from fleetwake.sources.dumps import DumpFile, scan_exact_lines, scan_lines, scan_manifest
+from fleetwake.workspace import listing_frame
 
 _CSV_NAME = rf"(?s)^(.*)_{HOURLY_FILE}"
 
@@ -38,8 +38,13 @@ class Mirror:
     def locate(self, manifest: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         return flag_local(manifest, self.listing()).withColumnRenamed("local_file_exists", "remote_file_exists")
 
-    def lines(self, dumps: Sequence[Row]) -> DataFrame:
-        return scan_lines(self.folder.spark, self.copies(dump.csv_name for dump in dumps))
+    def lines(self, dumps: Sequence[Row], exact: bool = False) -> DataFrame:
+        copies = self.copies(dump.csv_name for dump in dumps)
+        return (scan_exact_lines if exact else scan_lines)(self.folder.spark, copies)
+
+    def versions(self, dumps: Sequence[Row]) -> list[str]:
+        copies = self.copies(dump.csv_name for dump in dumps)
+        return in_parallel(self.folder.version, (posixpath.basename(copy.path) for copy in copies))
 
     def rows(self, dumps: Sequence[Row], columns: ColumnChoice = None) -> DataFrame:
         return scan_manifest(self.folder.spark, self.copies(dump.csv_name for dump in dumps), columns)
@@ -48,7 +53,7 @@ class Mirror:
         """The ``csv_name`` of every hour of the named feeds that has a copy, on any real date."""
         prefix, date = (F.regexp_extract("csv_name", _CSV_NAME, group) for group in (1, 2))
         held = mirrored_names(self.listing()).filter(prefix.isin(list(result_prefixes)) & parse_date(date).isNotNull())
-        return sorted({row.csv_name for row in collect_listing(held)})
+        return sorted(set(held.toArrow()["csv_name"].to_pylist()))
 
     def listing(self) -> DataFrame:
         """The ``file_name`` of everything that the mirror holds now."""
@@ -65,7 +70,7 @@ class Mirror:
         spark, copies = self.folder.spark, self.copies(csv_names)
         even_if_empty = listing_frame(spark, csv_name=[copy.csv_name for copy in copies])
         return (
-            scan_lines(spark, copies)
+            scan_exact_lines(spark, copies)
             .unionByName(even_if_empty, allowMissingColumns=True)
             .groupBy("csv_name")
             .agg(
@@ -97,6 +102,13 @@ class Mirror:
         self.folder.move_all(moves)
 
 
+def require_file_names(result_prefixes: Iterable[str]) -> None:
+    """Refuse prefixes under which a copy would be hidden from Spark, or would not be one file name."""
+    for prefix in result_prefixes:
+        if not prefix or prefix.startswith(("_", ".")) or {"/", ":"} & set(prefix):
+            raise BadRequest("unusable_prefix", f"a mirror cannot name its copies {prefix}_<hour>.csv.gz")
+
+
 def _compress_pieces(lines: DataFrame, staging: Folder) -> dict[str, list[str]]:
     """Write a gzip file per piece, and list each dump's files in the order of its lines."""
     label = F.concat_ws("/", "csv_name", "piece")

@@ -1,26 +1,34 @@
-"""Keyed CSV outputs: ``<target>/outfile=<name>/part-*.csv.gz``, with a header and all columns in each part."""
+"""Keyed CSV outputs: ``<target>/outfile=<name>/part-*.csv.gz``, with a header and all columns in each part.
+
+A part is named after its batch, so an output's parts in name order hold its rows in the order of writing.
+"""
 
 from __future__ import annotations
 
 import fnmatch
 import posixpath
+import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetwake.files import literal_path
 from fleetwake.functions.names import OUTPUT_TEMPLATE, render_output_name, template_columns
+from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.transforms import format_datetime_columns
 from fleetwake.sinks.batches import BatchFolder
-from fleetwake.sinks.delimited import compression_of, csv_writer, read_csv
+from fleetwake.sinks.delimited import compression_of, csv_reader, csv_writer
+from fleetwake.workspace import collect_listing, materialize
 
 OUTFILE = "outfile"
 
 # File systems allow 255 bytes in a name, of which "outfile=" and the wrapping of a checksum file take some.
 _MAX_NAME_BYTES = 240
+_SHORTENED = re.compile("~[0-9a-f]{40}~")
 
 
 class OutputFolder(BatchFolder):
@@ -29,23 +37,20 @@ class OutputFolder(BatchFolder):
     def append(
         self, rows: DataFrame, template: str = OUTPUT_TEMPLATE, sources: Iterable[str] = (), settings: str = ""
     ) -> None:
-        """Add each row to the output that ``template`` names for it, as one batch."""
+        """Add each row to the output that ``template`` names for it, as one batch. Parts are sorted by ``tst``."""
         if unknown := [name for name in template_columns(template) if name not in rows.columns]:
             raise ValueError(f"the template {template!r} names columns that the rows lack: {unknown}")
         named = format_datetime_columns(rows).withColumn(OUTFILE, render_output_name(template))
         with self.batch(sources, settings) as path:
-            _write_outputs(named.withColumn(OUTFILE, _fit_name(F.col(OUTFILE))), path, compression_of(template))
+            self._write_by_time(named, path, template)
 
-    def replace(self, rows: DataFrame, outfiles: Iterable[str]) -> None:
-        """Swap the content of ``outfiles`` for ``rows``, which name their output, as one batch."""
-        outfiles = set(outfiles)
-        folders = [name for name in self.folder.names() if unquote(name.removeprefix(f"{OUTFILE}=")) in outfiles]
-        old_parts = [f"{folder}/{part}" for folder in folders for part in self.folder.names(folder)]
-        with self.batch(replaces=old_parts) as path:
-            _write_outputs(rows, path, compression_of(min(outfiles)))
+    def replace(self, rows: DataFrame, parts: Sequence[str], template: str = OUTPUT_TEMPLATE) -> None:
+        """Swap ``parts`` for ``rows``, which name their output, as one batch."""
+        with self.batch(replaces=parts) as path:
+            self._write_by_time(rows, path, template)
 
     def adopt_single_files(self, template: str = OUTPUT_TEMPLATE) -> list[str]:
-        """Make each loose file named like an output a part of that output, and return their names.
+        """Make each loose file named like an output the first part of that output, and return their names.
 
         This carries on a target that was kept as one file per output.
         """
@@ -53,29 +58,87 @@ class OutputFolder(BatchFolder):
         loose = [name for name in fnmatch.filter(self.folder.names(), pattern) if not self.folder.is_folder(name)]
         for name in loose:
             self.folder.create(f"{OUTFILE}={name}")
-            self.folder.move(name, f"{OUTFILE}={name}/part-{uuid.uuid4()}{posixpath.splitext(name)[1]}")
+            self.folder.move(name, f"{OUTFILE}={name}/{_part_name(0)}-{uuid.uuid4()}{posixpath.splitext(name)[1]}")
         return loose
 
-    def read(self, schema: T.StructType) -> DataFrame:
-        """The rows that the outputs hold now, each with its ``outfile``. Later appends do not show in it."""
+    def folders(self, of: DataFrame | None = None) -> list[str]:
+        """The folder of every output, or of each ``outfile`` in a table."""
+        held = [name for name in self.folder.names() if name.startswith(f"{OUTFILE}=")]
+        if of is None:
+            return held
+        labels = {label for (label,) in collect_listing(of.select(_label(F.col(OUTFILE))).distinct())}
+        return [name for name in held if unquote(name.removeprefix(f"{OUTFILE}=")) in labels]
+
+    def parts(self, folders: Sequence[str], batch: int | None = None) -> list[str]:
+        """The files in some outputs' folders, or those of them that one batch wrote."""
+        start = "" if batch is None else f"{_part_name(batch)}-"
+        return [part for part in self.folder.entries(folders) if posixpath.basename(part).startswith(start)]
+
+    def read(
+        self, schema: T.StructType, template: str = OUTPUT_TEMPLATE, within: Sequence[str] | None = None
+    ) -> DataFrame:
+        """The rows held now, or those ``within`` some folders or parts, each with its ``outfile``."""
+        names = self.folders() if within is None else within
         with_name = T.StructType([*schema.fields, T.StructField(OUTFILE, T.StringType())])
-        return read_csv(self.folder.spark, self.folder.uri, with_name, null_marker=None)
+        paths = [self.folder.uri] if within is None else map(self.folder.path, within)
+        reader = csv_reader(self.folder.spark, with_name, null_marker=None).option("basePath", self.folder.uri)
+        rows = reader.csv(list(map(literal_path, paths)))
+        if not any(map(_SHORTENED.search, names)):
+            return rows
+        name = render_output_name(template)
+        return rows.withColumn(OUTFILE, F.when(_label(name) == F.col(OUTFILE), name).otherwise(F.col(OUTFILE)))
+
+    def read_numbered(
+        self, schema: T.StructType, template: str = OUTPUT_TEMPLATE, within: Sequence[str] | None = None
+    ) -> DataFrame:
+        """Like :meth:`read`, with each row's ``row_no`` in its output, from 1.
+
+        One task reads a whole part, and numbers its rows on. So only one row per part has to meet the others.
+        """
+        places = {"_part": F.col("_metadata.file_name"), "_id": F.monotonically_increasing_id()}
+        rows = materialize(self.read(schema, template, within).withColumns(places), "outputs")
+        earlier = F.sum("_rows").over(Window.partitionBy(OUTFILE).orderBy("_part")) - F.col("_rows")
+        shifts = (
+            rows.groupBy(OUTFILE, "_part")
+            .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first"))
+            .select(OUTFILE, "_part", (earlier + 1 - F.col("_first")).alias("_shift"))
+        )
+        row_no = (F.col("_id") + F.col("_shift")).alias("row_no")
+        return rows.join(broadcast_if_small(shifts), [OUTFILE, "_part"]).select(OUTFILE, row_no, *schema.names)
+
+    def _write_by_time(self, rows: DataFrame, path: str, template: str) -> None:
+        # Rebalancing gives a small output one file and spreads a very large one over many tasks.
+        dealt = rows.withColumn(OUTFILE, _label(F.col(OUTFILE))).hint("rebalance", OUTFILE)
+        _write_parts(dealt.sortWithinPartitions(OUTFILE, *{"tst"} & {*rows.columns}), path, template, self.batches + 1)
 
 
 def write_partitioned(rows: DataFrame, target_dir: str, template: str = OUTPUT_TEMPLATE) -> DataFrame:
     """Append rows to the outputs that ``template`` names for them, and return all outputs as read back."""
     outputs = OutputFolder(rows.sparkSession, target_dir)
     outputs.append(rows, template)
-    return outputs.read(format_datetime_columns(rows).schema)
+    return outputs.read(format_datetime_columns(rows).schema, template)
+
+
+def write_in_order(rows: DataFrame, order: Sequence[str], path: str, template: str, batch: int) -> None:
+    """Write the parts of a batch so that each ``outfile`` is sorted by the ``order`` columns, which are left out.
+
+    Rows are dealt out in ranges, so a very large output is written by many tasks and is still in order.
+    """
+    dealt = rows.withColumn(OUTFILE, _label(F.col(OUTFILE))).repartitionByRange(OUTFILE, *order)
+    _write_parts(dealt.sortWithinPartitions(OUTFILE, *order).drop(*order), path, template, batch)
+
+
+def _write_parts(rows: DataFrame, path: str, template: str, batch: int) -> None:
+    writer = csv_writer(rows, compression_of(template)).option("mapreduce.output.basename", _part_name(batch))
+    writer.partitionBy(OUTFILE).save(path)
 
 
-def _write_outputs(rows: DataFrame, path: str, compression: str) -> None:
-    # Rebalancing gives a small output one file and spreads a very large one over many tasks.
-    csv_writer(rows.hint("rebalance", OUTFILE), compression).partitionBy(OUTFILE).save(path)
+def _part_name(batch: int) -> str:
+    return f"part-{batch:08d}"
 
 
-def _fit_name(name: Column) -> Column:
-    """Shorten a name that no file system would take, so that one garbled key cannot fail the job."""
+def _label(name: Column) -> Column:
+    """What an output's folder is called: by its name, shortened if no file system would take that."""
     may_not_fit = F.octet_length(name) * 3 > _MAX_NAME_BYTES
     escaped_bytes = F.octet_length(F.regexp_replace(name, r"[\p{Cntrl}\p{Punct}&&[^-_.]]", "%00"))
     shortened = F.concat_ws("~", F.left(name, F.lit(36)), F.sha1(name), F.right(name, F.lit(12)))

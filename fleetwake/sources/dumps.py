@@ -1,36 +1,39 @@
 """Reading hourly dumps: headerless CSV files with 44 positional fields, plain or gzip.
 
-Damage never costs a row. Short lines are filled with nulls, surplus fields are ignored, and a field
-that is empty, ``NA`` or not of its type is null. Only blank lines are skipped.
+Damage never costs a row. Short lines are filled with nulls, surplus fields are ignored however many they
+are, and a field that is empty, ``NA`` or not of its type is null. Only blank lines are skipped. Files, web
+stores, streams and tables of lines all go through :func:`parse_lines`, so they cannot disagree.
 """
 
 from __future__ import annotations
 
+import codecs
+import posixpath
+import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import reduce
+from itertools import batched, compress
 from typing import NamedTuple
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from fleetwake.files import literal_path
-from fleetwake.functions.fields import is_blank, parse_field
+from fleetwake.files import Folder, in_parallel, literal_path
+from fleetwake.functions.fields import is_blank, parse_field, split_fields
 from fleetwake.operators.joins import sealed
-from fleetwake.schema import RAW_COLUMNS, ColumnChoice, column_types, raw_schema
+from fleetwake.schema import RAW_COLUMNS, ColumnChoice, column_types
 
-_WHOLE_NUMBERS = ("int", "bigint")
-_CSV_OPTIONS = {
-    "escape": '"',
-    "nullValue": "NA",
-    "emptyValue": "NA",
-    "ignoreLeadingWhiteSpace": "true",
-    "ignoreTrailingWhiteSpace": "true",
-    # A line with more fields than this fails the job, so leave room for lines that lost their ends.
-    "maxColumns": "200000",
-}
+# Only a line feed ends a line. Spark's default would also split one at a lone carriage return.
+LINE_END = "\n"
+
+# More conversions than this in one step would compile to a method too long for the JVM to optimise.
+_CONVERSIONS_PER_STEP = 18
+_FIRST_PIECE = "0" * 19
+_HEAD_BYTES = 4096
 
 
 class DumpFile(NamedTuple):
@@ -47,30 +50,54 @@ def scan_raw(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
 
 def scan_columns(spark: SparkSession, paths: str | Sequence[str], columns: ColumnChoice) -> DataFrame:
     """Chosen columns of the files at ``paths``, in the caller's order and types (see ``column_types``)."""
-    return _scan_fields(spark, paths, columns).select(_typed_fields(columns))
+    text = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep=LINE_END)
+    return parse_lines(text.select(F.col("value").alias("line_text")), columns).drop("line_text")
 
 
 def scan_manifest(spark: SparkSession, files: Iterable[DumpFile], columns: ColumnChoice = None) -> DataFrame:
     """Chosen columns of many feeds' dumps, with each row's ``csv_name``."""
-    fields = _scan_by_feed(files, lambda paths, name: _scan_fields(spark, paths, columns).select("*", name))
-    return fields.select(*_typed_fields(columns), "csv_name")
+    return parse_lines(scan_lines(spark, files).drop("piece"), columns).drop("line_text")
 
 
 def scan_lines(spark: SparkSession, files: Iterable[DumpFile], allow_broken_files: bool = False) -> DataFrame:
-    """The unparsed lines of dumps.
+    """The unparsed lines of dumps, without the byte order mark that a file may begin with.
 
     A ``piece`` is a stretch of a dump that one task reads in order; its label sorts as the stretches follow
     each other. With ``allow_broken_files``, a gzip file that breaks off gives the lines before the break.
     """
-    piece = F.concat("_metadata.file_name", piece_label("_metadata.file_block_start"))
 
     def scan(paths: list[str], name: Column) -> DataFrame:
-        text = spark.read.option("ignoreCorruptFiles", allow_broken_files).text(paths)
-        return text.select(name, piece.alias("piece"), F.col("value").alias("line_text"))
+        text = spark.read.option("ignoreCorruptFiles", allow_broken_files).text(paths, lineSep=LINE_END)
+        return text.select(name, piece_of_file(), F.col("value").alias("line_text"))
 
     return _scan_by_feed(files, scan)
 
 
+def scan_exact_lines(spark: SparkSession, files: Sequence[DumpFile], allow_broken_files: bool = False) -> DataFrame:
+    """Like :func:`scan_lines`, for copying and comparing: a byte order mark stays in its file's first line.
+
+    Spark's reader always drops the mark, so the files that have one are found by their first bytes.
+    """
+    folders = {parent: Folder(spark, parent) for parent in {posixpath.dirname(file.path) for file in files}}
+    has_mark = in_parallel(lambda file: _has_mark(folders[posixpath.dirname(file.path)], file.path), files)
+    lines = scan_lines(spark, [file for file, marked in zip(files, has_mark) if not marked], allow_broken_files)
+    if not any(has_mark):
+        return lines
+
+    def restore(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = pa.array([None], pa.string())
+        for batch in filter(len, batches):
+            opens, before = batch["opens"], pa.concat_arrays([previous, batch["opens"][:-1]])
+            mark = pc.if_else(pc.not_equal(opens, before.fill_null("")).fill_null(False), "\ufeff", "")
+            text, previous = pc.binary_join_element_wise(mark, batch["line_text"], ""), opens[-1:]
+            yield batch.select(["csv_name", "piece"]).append_column("line_text", text)
+
+    in_first_piece = F.col("piece").rlike(rf"(\.csv(\.gz)?|^part-0+\.gz){_FIRST_PIECE}$")
+    marked = scan_lines(spark, compress(files, has_mark), allow_broken_files)
+    marked = marked.withColumn("opens", F.when(in_first_piece, F.col("csv_name")))
+    return lines.union(marked.mapInArrow(restore, lines.schema))
+
+
 def is_read_failure(error: Py4JJavaError) -> bool:
     """Whether a job failed on the content of a file, rather than for want of executors, memory or room."""
     return "FAILED_READ_FILE" in str(error)
@@ -91,15 +118,30 @@ def unreadable_files(spark: SparkSession, files: Sequence[DumpFile]) -> list[Dum
 
 
 def piece_label(byte_offset: str) -> Column:
-    return F.lpad(F.col(byte_offset).cast("string"), 19, "0")
+    return F.lpad(F.col(byte_offset).cast("string"), len(_FIRST_PIECE), "0")
+
+
+def piece_of_file() -> Column:
+    return F.concat("_metadata.file_name", piece_label("_metadata.file_block_start")).alias("piece")
+
+
+def parse_lines(lines: DataFrame, columns: ColumnChoice = None, count_as: str | None = None) -> DataFrame:
+    """Chosen typed columns of each non-blank ``line_text``, followed by the columns of ``lines``.
+
+    ``count_as`` names a further column for the line's number of fields, which is 45 for any number above 44.
+    """
+    return parse_every_line(lines.filter(~is_blank("line_text")), columns, count_as)
 
 
-def parse_lines(lines: DataFrame, columns: ColumnChoice = None) -> DataFrame:
-    """Chosen typed columns of each non-blank ``line_text``, followed by the columns of ``lines``."""
-    fields = F.from_csv("line_text", _reader_schema(columns).simpleString(), _CSV_OPTIONS)
-    # Through a generator the line is parsed once; in a projection, every later filter would parse it again.
-    split = lines.filter(~is_blank("line_text")).select("*", F.inline(F.array(fields)))
-    return sealed(split.select(*_typed_fields(columns), *lines.columns))
+def parse_every_line(lines: DataFrame, columns: ColumnChoice = None, count_as: str | None = None) -> DataFrame:
+    """Like :func:`parse_lines`, but a blank or null line gives a row of nulls."""
+    chosen, position = column_types(columns), {name: place for place, name in enumerate(RAW_COLUMNS)}
+    # Behind a seal the line is split once; in a projection, every later filter would split it again.
+    rows = sealed(lines.withColumn("_fields", split_fields("line_text", len(RAW_COLUMNS) + 1)))
+    for names in batched(chosen, _CONVERSIONS_PER_STEP):
+        typed = {name: parse_field(f"get(_fields, {position[name]})", chosen[name]) for name in names}
+        rows = sealed(rows.withColumns(typed))
+    return rows.select(*chosen, *lines.columns, *([F.size("_fields").alias(count_as)] if count_as else []))
 
 
 def csv_name_of_file(result_prefix: str) -> Column:
@@ -111,24 +153,14 @@ def csv_name_of_file(result_prefix: str) -> Column:
     return F.concat(F.lit(f"{result_prefix}_"), hour, F.lit(".csv")).alias("csv_name")
 
 
-def _reader_schema(columns: ColumnChoice) -> T.StructType:
-    """All 44 fields, because they bind by position.
-
-    Spark's reader converts the whole numbers. It takes too much for a double and too little for a boolean,
-    so those come as text for :func:`_typed_fields` to convert.
-    """
-    chosen = column_types(columns)
-    return raw_schema({name: chosen[name] if chosen.get(name) in _WHOLE_NUMBERS else "string" for name in RAW_COLUMNS})
-
-
-def _typed_fields(columns: ColumnChoice) -> list[Column | str]:
-    chosen = column_types(columns).items()
-    return [name if kind in _WHOLE_NUMBERS else parse_field(name, kind).alias(name) for name, kind in chosen]
-
-
-def _scan_fields(spark: SparkSession, paths: str | Sequence[str], columns: ColumnChoice) -> DataFrame:
-    reader = spark.read.schema(_reader_schema(columns)).options(**_CSV_OPTIONS)
-    return reader.csv(paths if isinstance(paths, str) else list(paths))
+def _has_mark(folder: Folder, path: str) -> bool:
+    name = posixpath.basename(path)
+    first = next((f"{name}/{part}" for part in folder.names(name)), name) if name.endswith(".gz") else name
+    head = folder.read_bytes(first, _HEAD_BYTES if name.endswith(".gz") else len(codecs.BOM_UTF8))
+    try:
+        return (zlib.decompressobj(31).decompress(head, 3) if name.endswith(".gz") else head) == codecs.BOM_UTF8
+    except zlib.error:
+        return False
 
 
 def _scan_by_feed(files: Iterable[DumpFile], scan: Callable[[list[str], Column], DataFrame]) -> DataFrame:

@@ -2,52 +2,56 @@
 
 from __future__ import annotations
 
+import codecs
+import gzip
+import shutil
 import sys
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from http.client import HTTPException
-from typing import Any, NamedTuple
+from http.client import HTTPException, IncompleteRead
+from typing import Any
 from urllib.error import HTTPError
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyspark import cloudpickle
 
+from fleetwake.taskfiles import attempt_name, create_file
+
 # The client travels with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 FOUND, ABSENT, REFUSED, FAILED = "found", "absent", "refused", "failed"
 
-_ABSENT_STATUSES = (404, 410)
-_TRY_LATER_STATUSES = (408, 425, 429)
+_OK, _NOT_FOUND, _TOO_MANY_REQUESTS = 200, 404, 429
 _PARTIAL_CONTENT = 206
 _BATCH_BYTES = 4 << 20
 
 PROBE_SCHEMA = pa.schema(
     {"outcome": pa.string(), "http_status": pa.int32(), "size": pa.int64(), "ranged": pa.bool_(), "tries": pa.int32()}
 )
+DOWNLOAD_SCHEMA = pa.schema(
+    dict.fromkeys(["csv_name", "outcome", "saved_as"], pa.string()) | dict.fromkeys(["http_status", "tries"], pa.int32())
+)
 PIECE_SCHEMA = pa.schema(
     dict.fromkeys(["csv_name", "blob_path"], pa.string()) | dict.fromkeys(["size", "piece", "piece_end"], pa.int64())
 )
 
 
-class Probe(NamedTuple):
-    outcome: str
-    http_status: int | None = None
-    size: int | None = None
-    ranged: bool = False
-
-
 @dataclass(frozen=True)
 class HttpClient:
-    """Requests blobs below ``root_url``. A query in that URL, such as an access token, goes with each."""
+    """Requests blobs below ``root_url``. A query in that URL, such as an access token, goes with each.
+
+    Only a whole answer with status 200 succeeds. After a broken one, none at all, 429 or a server fault, a
+    request is tried again, and has ``failed`` after ``max_tries``. 404 means ``absent``, all else ``refused``.
+    """
 
     root_url: str
     open_url: Callable[..., Any] = urllib.request.urlopen
     timeout_s: float = 60.0
-    max_tries: int = 4
+    max_tries: int = 3
     first_pause_s: float = 0.5
 
     def probe_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,33 +60,60 @@ class HttpClient:
             probes = pa.RecordBatch.from_pylist(list(map(self._probe, batch["blob_path"].to_pylist())), PROBE_SCHEMA)
             yield pa.record_batch(batch.columns + probes.columns, batch.column_names + probes.column_names)
 
-    def fetch_all(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def download_all(self, folder: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stream each ``blob_path``, byte for byte, into a gzip file. Only a whole one is named in ``saved_as``."""
+
+        def save(response) -> dict[str, Any]:
+            name, promised = attempt_name(".gz"), response.headers.get("Content-Length")
+            with create_file(f"{folder}/{name}") as file, gzip.GzipFile("", "wb", 6, file) as copy:
+                shutil.copyfileobj(response, copy, _BATCH_BYTES)
+                if promised is not None and copy.tell() != int(promised):
+                    raise IncompleteRead(b"")
+            return {"saved_as": name}
+
+        for batch in batches:
+            outcomes = [dump | self._request(dump["blob_path"], "GET", save) for dump in batch.to_pylist()]
+            yield pa.RecordBatch.from_pylist(outcomes, DOWNLOAD_SCHEMA)
+
+    def fetch_all(self, batches: Iterator[pa.RecordBatch], exact: bool = True) -> Iterator[pa.RecordBatch]:
         """The lines, as bytes, that begin from ``piece`` up to ``piece_end`` in each ``blob_path``."""
         for batch in batches:
             for task in batch.to_pylist():
-                for lines in self._fetch(task["blob_path"], task["piece"], task["piece_end"], task["size"]):
+                blocks = self._fetch(task["blob_path"], task["piece"], task["piece_end"], task["size"])
+                for number, lines in enumerate(filter(None, blocks)):
+                    if not (exact or number or task["piece"]):
+                        lines[0] = lines[0].removeprefix(codecs.BOM_UTF8)
                     labels = {name: pa.repeat(task[name], len(lines)) for name in ("csv_name", "piece")}
                     yield pa.record_batch(labels | {"line_text": pa.array(lines, pa.binary())})
 
     def _probe(self, blob_path: str) -> dict[str, Any]:
+        def describe(response) -> dict[str, Any]:
+            response.read()
+            length, ranges = response.headers.get("Content-Length"), response.headers.get("Accept-Ranges")
+            return {"size": None if length is None else int(length), "ranged": ranges == "bytes"}
+
+        return self._request(blob_path, "HEAD", describe)
+
+    def _request(self, blob_path: str, method: str, receive: Callable[[Any], dict[str, Any]]) -> dict[str, Any]:
         tries = 1
-        while (probe := self._ask(blob_path)).outcome == FAILED and tries < self.max_tries:
+        while (result := self._try(blob_path, method, receive))["outcome"] == FAILED and tries < self.max_tries:
             time.sleep(self.first_pause_s * 2 ** (tries - 1))
             tries += 1
-        return probe._asdict() | {"tries": tries}
+        return result | {"tries": tries}
 
-    def _ask(self, blob_path: str) -> Probe:
+    def _try(self, blob_path: str, method: str, receive: Callable[[Any], dict[str, Any]]) -> dict[str, Any]:
+        status = None
         try:
-            with self._open(blob_path, "HEAD", {}) as response:
-                length, ranges = response.headers.get("Content-Length"), response.headers.get("Accept-Ranges")
-                return Probe(FOUND, response.status, None if length is None else int(length), ranges == "bytes")
+            with self._open(blob_path, method, {}) as response:
+                if (status := response.status) == _OK:
+                    return receive(response) | {"outcome": FOUND, "http_status": status}
         except HTTPError as error:
             error.close()
-            if error.code in _ABSENT_STATUSES:
-                return Probe(ABSENT, error.code)
-            return Probe(FAILED if error.code >= 500 or error.code in _TRY_LATER_STATUSES else REFUSED, error.code)
+            status = error.code
         except (OSError, HTTPException):
-            return Probe(FAILED)
+            return {"outcome": FAILED, "http_status": status}
+        passing = status == _TOO_MANY_REQUESTS or 500 <= status <= 599
+        return {"outcome": FAILED if passing else ABSENT if status == _NOT_FOUND else REFUSED, "http_status": status}
 
     def _fetch(self, blob_path: str, start: int, end: int | None, size: int | None) -> Iterator[list[bytes]]:
         """Errors are not caught here: Spark runs the failed task again from its start."""
@@ -100,7 +131,7 @@ class HttpClient:
                 at_the_end = not block.endswith(b"\n")
                 if at_the_end and size not in (None, position):
                     raise OSError(f"{blob_path} ended after {position} of {size} bytes")
-                yield block.splitlines()
+                yield block.removesuffix(b"\n").split(b"\n") if block else []
                 if at_the_end:
                     return
 

@@ -8,11 +8,11 @@ from typing import Protocol
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fleetwake.files import Folder
+from fleetwake.files import Folder, in_parallel
 from fleetwake.operators.manifest import flag_remote
 from fleetwake.operators.requests import Feed
 from fleetwake.schema import ColumnChoice
-from fleetwake.sources.dumps import DumpFile, scan_lines, scan_manifest
+from fleetwake.sources.dumps import DumpFile, scan_exact_lines, scan_lines, scan_manifest
 from fleetwake.sources.web import WebStore
 from fleetwake.workspace import listing_frame
 
@@ -25,8 +25,11 @@ class Store(Protocol):
     def locate(self, manifest: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         """Add ``remote_file_exists`` to a manifest of these feeds."""
 
-    def lines(self, dumps: Sequence[Row]) -> DataFrame:
-        """The unparsed lines of dumps, as ``csv_name``, ``piece`` and ``line_text``."""
+    def lines(self, dumps: Sequence[Row], exact: bool = False) -> DataFrame:
+        """The unparsed lines as ``csv_name``, ``piece`` and ``line_text``; if ``exact``, with any byte order mark."""
+
+    def versions(self, dumps: Sequence[Row]) -> list[str]:
+        """For each dump, a text that changes when the dump does. No content is read for it."""
 
     def rows(self, dumps: Sequence[Row], columns: ColumnChoice = None) -> DataFrame:
         """Chosen typed columns of dumps, with each row's ``csv_name``."""
@@ -47,8 +50,11 @@ class FolderStore:
     def locate(self, manifest: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
         return flag_remote(manifest, self.listing(feeds) if self._inventory is None else self._inventory)
 
-    def lines(self, dumps: Sequence[Row]) -> DataFrame:
-        return scan_lines(self._folder.spark, self._files(dumps))
+    def lines(self, dumps: Sequence[Row], exact: bool = False) -> DataFrame:
+        return (scan_exact_lines if exact else scan_lines)(self._folder.spark, self._files(dumps))
+
+    def versions(self, dumps: Sequence[Row]) -> list[str]:
+        return in_parallel(self._folder.version, (dump.blob_path for dump in dumps))
 
     def rows(self, dumps: Sequence[Row], columns: ColumnChoice = None) -> DataFrame:
         return scan_manifest(self._folder.spark, self._files(dumps), columns)

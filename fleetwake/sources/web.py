@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 from urllib.parse import urlsplit
 
 import pyarrow as pa
@@ -11,10 +12,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from fleetwake.files import Folder, WorkFolder
 from fleetwake.operators.requests import Feed
 from fleetwake.schema import ColumnChoice
 from fleetwake.sources.dumps import parse_lines, piece_label
-from fleetwake.sources.http import ABSENT, FOUND, PIECE_SCHEMA, PROBE_SCHEMA, HttpClient
+from fleetwake.sources.http import ABSENT, DOWNLOAD_SCHEMA, FOUND, PIECE_SCHEMA, PROBE_SCHEMA, HttpClient
 from fleetwake.workspace import collect_listing, materialize
 
 
@@ -54,32 +56,44 @@ class WebStore:
             raise StoreUnavailable(f"{doubt.full_url}: {doubt.outcome} (HTTP status {doubt.http_status})")
         return probed.withColumn("remote_file_exists", F.col("outcome") == FOUND)
 
-    def lines(self, dumps: Sequence[Row]) -> DataFrame:
+    def lines(self, dumps: Sequence[Row], exact: bool = False) -> DataFrame:
         pieces = [
             dump.asDict() | {"piece": start, "piece_end": end} for dump in dumps for start, end in self._spans(dump)
         ]
         total_bytes = sum(self._piece_bytes if dump.size is None else dump.size for dump in dumps)
         tasks = max(self._connections, total_bytes // self._piece_bytes)
         work = self._spark.createDataFrame(pa.Table.from_pylist(pieces, PIECE_SCHEMA)).repartition(tasks)
-        fetched = work.mapInArrow(self._client.fetch_all, "csv_name string, piece bigint, line_text binary")
+        fetch = partial(self._client.fetch_all, exact=exact)
+        fetched = work.mapInArrow(fetch, "csv_name string, piece bigint, line_text binary")
         return fetched.withColumns({"piece": piece_label("piece"), "line_text": F.col("line_text").cast("string")})
 
     def rows(self, dumps: Sequence[Row], columns: ColumnChoice = None) -> DataFrame:
         return parse_lines(self.lines(dumps), columns).drop("piece", "line_text")
 
-    def audit(self, manifest: DataFrame) -> DataFrame:
-        """Probe every address, fetch the dumps that are found, and report ``line_count`` for those."""
-        probed = self.probe(manifest)
-        found = F.col("outcome") == FOUND
-        counts = self.lines(collect_listing(probed.filter(found))).groupBy("csv_name").count()
-        return probed.join(counts, "csv_name", "left").select(
+    def versions(self, dumps: Sequence[Row]) -> list[str]:
+        return [f"{dump.size} bytes" for dump in dumps]
+
+    def download(self, manifest: DataFrame, target: Folder) -> DataFrame:
+        """Probe every address, and save each dump that can be fetched whole as ``<csv_name>.gz``.
+
+        Returns each ``outcome``, which is ``fetched`` or says why not, the tries made and the ``last_status``.
+        """
+        probed, staging = self.probe(manifest), WorkFolder(target)
+        found = probed.filter(F.col("outcome") == FOUND).select("csv_name", "blob_path").repartition(self._connections)
+        try:
+            fetch = partial(self._client.download_all, staging.uri)
+            fetched = materialize(found.mapInArrow(fetch, from_arrow_schema(DOWNLOAD_SCHEMA)), "downloads")
+            whole = collect_listing(fetched.dropna(subset="saved_as"))
+            target.move_all((f"{staging.name}/{copy.saved_as}", f"{copy.csv_name}.gz") for copy in whole)
+        finally:
+            staging.remove()
+        outcome = F.coalesce("fetch.outcome", "probe.outcome")
+        return probed.alias("probe").join(fetched.alias("fetch"), "csv_name", "left").select(
             "csv_name",
-            "full_url",
-            "outcome",
-            "http_status",
-            "tries",
-            "size",
-            F.when(found, F.coalesce("count", F.lit(0))).alias("line_count"),
+            F.when(outcome == FOUND, "fetched").otherwise(outcome).alias("outcome"),
+            F.col("probe.tries").alias("probe_tries"),
+            F.zeroifnull("fetch.tries").alias("fetch_tries"),
+            F.nvl2("fetch.tries", "fetch.http_status", "probe.http_status").alias("last_status"),
         )
 
     def _spans(self, dump: Row) -> list[tuple[int, int | None]]:

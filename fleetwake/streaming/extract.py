@@ -12,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwake.files import Folder, literal_path
 from fleetwake.functions.times import parse_date
-from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec, extract_lines
+from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
 from fleetwake.operators.requests import Feed, Prefixes, pair_feeds, require_distinct
+from fleetwake.sinks.lineage import append_dumps, sift_lines
 from fleetwake.sinks.outputs import OutputFolder
-from fleetwake.sources.dumps import csv_name_of_file
+from fleetwake.sources.dumps import LINE_END, csv_name_of_file, piece_of_file
 from fleetwake.streaming.common import file_stream, for_each_batch
-from fleetwake.workspace import cached, collect_listing
+from fleetwake.workspace import collect_listing
 
 log = logging.getLogger(__name__)
 
@@ -30,8 +31,8 @@ def dump_stream(spark: SparkSession, store_dir: str, feeds: Sequence[Feed], dump
 
     def lines_of(feed: Feed) -> DataFrame:
         folder = literal_path(store.path(feed.folder))
-        text = file_stream(spark, dumps_per_batch).text(f"{folder}/{_DUMP_GLOB}")
-        return text.select(csv_name_of_file(feed.result_prefix), F.col("value").alias("line_text"))
+        text = file_stream(spark, dumps_per_batch).text(f"{folder}/{_DUMP_GLOB}", lineSep=LINE_END)
+        return text.select(csv_name_of_file(feed.result_prefix), piece_of_file(), F.col("value").alias("line_text"))
 
     return reduce(DataFrame.union, map(lines_of, feeds))
 
@@ -53,14 +54,15 @@ def stream_extract(
     feeds = require_distinct(pair_feeds(blob_prefixes, result_prefixes))
     lines = dump_stream(spark, store_dir, feeds, dumps_per_batch)
     outputs = OutputFolder(spark, target_dir)
+    turn = {feed.result_prefix: number for number, feed in enumerate(feeds)}
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        file_date = parse_date(F.substring("csv_name", -len("yyyy-MM-dd-HH.csv"), len("yyyy-MM-dd")))
-        with cached(batch):
-            names = collect_listing(batch.select("csv_name").distinct().filter(file_date.isNotNull()))
-            if new := outputs.unseen((row.csv_name for row in names), spec.describe()):
-                rows = batch.filter(F.col("csv_name").isin(new)).drop("csv_name")
-                outputs.append(rows, spec.template, new, spec.describe())
-                log.info("extracted %d new dumps", len(new))
+        sifted = sift_lines(batch, spec)
+        file_date = F.substring("csv_name", -len("yyyy-MM-dd-HH.csv"), len("yyyy-MM-dd"))
+        found = sifted.select(file_date, "csv_name").distinct().filter(parse_date(file_date).isNotNull())
+        in_order = sorted((date, turn[name.rpartition("_")[0]], name) for date, name in collect_listing(found))
+        if new := outputs.unseen((name for _, _, name in in_order), spec.describe()):
+            counts = append_dumps(outputs, sifted, dict.fromkeys(new), spec)
+            log.info("%d new dumps: read %d rows, kept %d", len(new), *counts)
 
-    return for_each_batch(extract_lines(lines, spec, also=["csv_name"]), target_dir, append)
+    return for_each_batch(lines, target_dir, append)

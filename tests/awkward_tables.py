@@ -35,6 +35,7 @@ ODD_FIELDS = [
     *("1_000", "2147483647", "2147483648", "-2147483648"),
     *("T", "tRuE", "F", "yes", "n"),
     *('"1,5"', '"a ""b"", c"', "1056", "ä"),
+    *("2\t", "\t", "\x011056", "1056\t", "٢", "１２", "2\x85", "a\rb", "\ufeff2"),
 ]
 # Milliseconds between two messages, and how often each occurs.
 PAUSES = {0: 20, 0.5: 1, 5000: 50, 15_000: 20, 30_000: 6, 60_000: 3, 300_000: 1, 2 * HOUR_MS: 0.5}
@@ -46,7 +47,8 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
     messages = [row for _ in range(70) for row in _journey(rng)]
     rng.shuffle(messages)
     tables = {"vehicle_events": raw_table(messages), "run_requests": _requests(rng), **_files(rng, messages)}
-    tables["past_extracts"] = _past_extracts(rng, messages)
+    tables["past_extracts"] = tables["published_extracts"] = _past_extracts(rng, messages)
+    tables["store_responses"] = _responses(rng, tables["source_blobs"]["blob_path"].to_pylist())
     for name, table in tables.items():
         pq.write_table(table, folder / f"{name}.parquet", write_statistics=False)
     return str(folder)
@@ -102,7 +104,7 @@ def _line(rng: random.Random, message: dict) -> str:
 
     fields = [field(message.get(name)) for name in RAW_COLUMNS] + ["surplus", '"more, still"']
     if rng.random() < 0.03:
-        return rng.choice(["", "   ", ",", "# no data", '"x"'])
+        return rng.choice(["", "   ", ",", "# no data", '"x"', "\t", "\0\0", "\x1a"])
     return ",".join(fields[: rng.choice([44] * 12 + [1, 29, 43, 45, 46])])
 
 
@@ -156,6 +158,17 @@ def _past_extracts(rng: random.Random, messages: list[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows + rows[:3] * 2, to_arrow_schema(STANDARD_EXTRACT.schema))
 
 
+def _responses(rng: random.Random, blobs: list[str]) -> pa.Table:
+    choices = {
+        "blob_path": [*blobs, "csv/Positions/2024-10-30-07.csv", "csv/Nothing/2024-10-30-07.csv"],
+        "request": ["probe", "fetch", "fetch", "Fetch"],
+        "status": [200] * 8 + [None, None, 204, 301, 403, 404, 408, 410, 429, 500, 599, 600],
+        "broken": [None, False, True],
+    }
+    columns = {name: rng.choices(values, k=120) for name, values in choices.items()}
+    return pa.table({"response_id": range(120), **columns, "status": pa.array(columns["status"], pa.int32())})
+
+
 def _requests(rng: random.Random) -> pa.Table:
     lists = [None, "", ",", ",,", "a", "a,", "a,,", "a,b", "a,b", "a,a", "a,A", "//a/, b//", "/,//"]
     dates = ["2024-02-29"] * 8 + [None, "", "2023-02-29", "2024-2-09", " 2024-02-09", "2024-02-09\n", "２０２４-02-09"]

@@ -21,7 +21,10 @@ from fleetwake.files import Folder
 from fleetwake.operators.transforms import cast_datetime_columns
 from fleetwake.schema import RAW_COLUMNS, raw_schema
 
-TABLES = "vehicle_events dump_lines source_blobs mirror_files mirror_lines past_extracts feeds run_requests".split()
+TABLES = (
+    "vehicle_events dump_lines source_blobs store_responses mirror_files mirror_lines past_extracts "
+    "published_extracts feeds run_requests"
+).split()
 
 DAY_MS = 86_400_000
 ODAY_MS = 1_730_160_000_000  # 2024-10-29

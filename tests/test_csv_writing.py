@@ -4,7 +4,8 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from fleetwake.sinks.delimited import QUOTING_MODES, read_csv, write_csv
+from fleetwake.sinks import delimited
+from fleetwake.sinks.delimited import QUOTING_MODES, read_csv, read_records, write_csv
 from fleetwake.sinks.outputs import write_partitioned
 from tests.awkward_tables import ODD_TEXTS
 from tests.support import assert_same_table, events_frame, message, read_lines, rows_of, visible
@@ -57,13 +58,35 @@ def test_with_a_null_marker_empty_text_is_null_too(spark, target):
 
 
 @pytest.mark.parametrize(
-    ("quote", "line"), [("needed", '#1,"5"" gauge",2'), ("all", '"#1","5"" gauge","2"'), ("none", '#1,5" gauge,2')]
+    ("quote", "line"), [("needed", '#1,"5"" gauge",2'), ("all", '"#1","5"" gauge",2'), ("none", '#1,5" gauge,2')]
 )
 def test_quoting_modes(spark, target, quote, line):
     write_csv(spark.sql("""SELECT '#1' AS a, '5" gauge' AS b, 2 AS c"""), target / "out.csv", quote=quote)
     assert read_lines(target / "out.csv")[1] == line
 
 
+def test_only_text_is_quoted_and_every_part_has_its_header(spark, configure, monkeypatch, target):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 2})
+    monkeypatch.setattr(delimited, "MAX_ROWS_PER_FILE", 2)
+    records = {
+        (-1, "01056", True): '-1,"01056",TRUE',
+        (None, "", None): ',"",',
+        (2, None, False): "2,,FALSE",
+        (3, ' a"\n\n\r\nb\\', None): '3," a""\n\n\r\nb\\",',
+        (4, "n", None): '4,"n",',
+    }
+    df = spark.createDataFrame(list(records), "n int, text string, flag boolean").coalesce(1)
+    write_csv(df, target / "out.csv.gz", quote="all")
+    assert read_lines(target / "out.csv.gz").count('"n","text","flag"') == 3
+    assert rows_of(read_records(spark, target / "out.csv.gz")) == sorted((record,) for record in records.values())
+    assert_same_table(read_csv(spark, target / "out.csv.gz", df.schema, null_marker=None), df)
+
+
+def test_rows_from_a_table_are_written_in_time_order(spark, target):
+    write_partitioned(events_frame(spark, [message(n * 7 % 10) for n in range(10)]).select("dir", "tst"), target, "{dir}")
+    assert read_lines(target / "outfile=1")[1:] == [f"1,2024-10-29T12:00:0{n}.000Z" for n in range(10)]
+
+
 def test_a_value_that_needs_quotes_is_not_written_without(spark, target):
     with pytest.raises(Exception, match="cannot be written without quotes"):
         write_csv(spark.sql("SELECT 'a|b' AS text"), target / "out.csv", delimiter="|", quote="none")
@@ -72,12 +95,12 @@ def test_a_value_that_needs_quotes_is_not_written_without(spark, target):
 
 
 def test_each_key_has_its_own_output_and_stays_in_the_rows(spark, target):
-    routes = ["1056", "01056", *(text for text in ODD_TEXTS if text is not None), "../up", "ä" * 400, "ä" * 401]
+    routes = ["1056", "01056", *(text for text in ODD_TEXTS if text is not None), "../up", "+" * 75, "ä" * 300]
     df = spark.createDataFrame([(route, 1) for route in routes], "route string, dir int")
     back = write_partitioned(df, target, "r_{route}_{dir}.csv.gz")
     assert_same_table(back.drop("outfile"), df)
     names = dict(back.select("route", "outfile").collect())
-    assert all(name == f"r_{route}_1.csv.gz" for route, name in names.items() if len(route) < 100)
+    assert all(name == f"r_{route}_1.csv.gz" for route, name in names.items())
     assert len(set(names.values())) == len(visible(target)) == len(routes)
     assert read_lines(target / "outfile=r_01056_1.csv.gz") == ["route,dir", "01056,1"]
 

@@ -2,19 +2,23 @@
 
 import math
 
+import pyarrow as pa
 import pytest
 
-from fleetwake.functions.fields import field_count
+from fleetwake.functions.fields import split_fields
+from fleetwake.operators.dump_reports import parse_problems
 from fleetwake.schema import raw_schema
 from fleetwake.sources.dumps import DumpFile, parse_lines, scan_columns, scan_lines, scan_manifest, scan_raw
-from tests.support import dump_line, message, rows_of, write_lines
+from tests.support import dump_line, message, read_lines, rows_of, write_lines
 
 # Per column: a field as it stands in a line, and its value.
 FIELDS = {
     "desi": {"59": 59, " +7 ": 7, '"-0"': 0, "59B": None, "6.0": None, "2147483648": None, '" 2"': None, "NA": None},
+    "dir": dict.fromkeys(["2\t", "\t2", "\x012", "2\r", "2\x85", "٢", "１２", "1_0", "+-1"]),
+    "route": {text: text for text in ("1056\t", "\x011056", "\t", "a\rb", "\0", "\ufeff1")},
     "spd": {
         **{"1e3": 1000.0, ".5": 0.5, "5.": 5.0, "Inf": math.inf, "-Inf": -math.inf, "NaN": math.nan},
-        **dict.fromkeys(["1d", "0x1p3", "nan", "Infinity", "+Inf", "-", "1e", '"1,5"', "7.5 m/s", ""]),
+        **dict.fromkeys(["1d", "0x1p3", "nan", "Infinity", "+Inf", "-", "1e", '"1,5"', "7.5 m/s", "", "1\t", "1\r"]),
     },
     "drst": {"true": True, "T": True, "1": True, "FALSE": False, "f": False, "0": False, "yes": None, "n": None},
     "headsign": {
@@ -29,7 +33,12 @@ def read(request, spark):
     """Both ways of reading a dump, which must agree."""
     if request.param == "files":
         return lambda path: scan_raw(spark, str(path))
-    return lambda path: parse_lines(spark.read.text(str(path)).toDF("line_text")).drop("line_text")
+
+    def from_table(path):
+        lines = spark.createDataFrame(pa.table({"line_text": read_lines(path)}))
+        return parse_lines(lines).drop("line_text")
+
+    return from_table
 
 
 def test_a_field_that_is_not_of_its_type_is_null_and_the_row_stays(read, tmp_path):
@@ -42,7 +51,7 @@ def test_a_field_that_is_not_of_its_type_is_null_and_the_row_stays(read, tmp_pat
 
 def test_short_long_and_blank_lines(read, tmp_path):
     whole = dump_line({"acc": 1, "vehicle_number": 5, "version": 2})
-    lines = [whole, whole.rpartition(",")[0], f"{whole},surplus", "", "   ", "# junk", "2" + "," * 30_000]
+    lines = [whole, whole.rpartition(",")[0], f"{whole},surplus", "", "   ", "# junk", "2" + "," * 300_000]
     rows = read(write_lines(tmp_path / "dump.csv.gz", lines))
     assert rows.schema == raw_schema()
     assert rows_of(rows.select("acc", "vehicle_number", "version")) == [
@@ -54,6 +63,23 @@ def test_short_long_and_blank_lines(read, tmp_path):
     ]
 
 
+def test_only_spaces_make_a_line_blank(read, tmp_path):
+    lines = ["\t", "\0\0", "\x1a", " \t ", "1", "2\r", "", "  ", " \r"]
+    assert rows_of(read(write_lines(tmp_path / "dump.csv", lines)).select("acc")) == [(None,)] * 4 + [(1.0,), (2.0,)]
+
+
+def test_surplus_fields_are_ignored_however_many_and_however_quoted(read, tmp_path):
+    line = dump_line({"acc": 1, "headsign": '"a,b"', "version": 2}) + ',"x,y", z' * 150_000
+    rows = read(write_lines(tmp_path / "dump.csv", [line]))
+    assert rows_of(rows.select("acc", "headsign", "version")) == [(1.0, "a,b", 2)]
+
+
+def test_the_problem_report_calls_unparsable_just_what_the_reader_loses(spark):
+    lines = spark.createDataFrame([(dump_line({"dir": text}),) for text in [*FIELDS["dir"], " 2 "]], "line_text string")
+    report = parse_problems(lines).filter("column_name = 'dir'").first()
+    assert (report.unparsable, report.parsed) == (len(FIELDS["dir"]), 1)
+
+
 def test_chosen_types_save_values_that_the_defaults_lose(spark, tmp_path):
     path = write_lines(tmp_path / "dump.csv", [dump_line(message(desi="59B", odo=4294967295, dl="late"))])
     rows = scan_columns(spark, str(path), {"route": None, "odo": "bigint", "desi": "string"})
@@ -78,7 +104,7 @@ def test_no_files_give_no_rows(spark):
 
 
 def test_commas_inside_quotes_separate_no_fields(spark):
-    cases = {"": 1, "a,b": 2, ",,": 3, '"a,b","c,""d,"': 2, ' "a,b" ,c': 2, 'a"b,c"d': 2}
-    cases['"' + 'x,""' * 9000 + '",y'] = 2
+    cases = {"": [""], "a,b": ["a", "b"], ",,,,": [""] * 3, '"a,b","c,""d,"': ["a,b", 'c,"d,']}
+    cases |= {' "a,b" ,c': ["a,b", "c"], 'a"b,c"d': ['a"b', 'c"d'], '"' + 'x,""' * 9000 + '",y': ['x,"' * 9000, "y"]}
     lines = spark.createDataFrame([(line,) for line in cases], "line string")
-    assert dict(lines.select("line", field_count("line")).collect()) == cases
+    assert dict(lines.select("line", split_fields("line", 3)).collect()) == cases

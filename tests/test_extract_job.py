@@ -4,6 +4,9 @@ from fleetwake.operators.extract import EXTRACT_COLUMNS, STANDARD_EXTRACT, Extra
 from fleetwake.operators.requests import BadRequest
 from fleetwake.plans.compact import compact_outputs
 from fleetwake.plans.extract import ExtractReport, backfill, daily_extract, output_growth
+from fleetwake.plans.refresh import refresh_balance, refresh_extract
+from fleetwake.plans.selection import DumpSelection
+from fleetwake.sinks.lineage import run_log
 from fleetwake.sinks.outputs import OutputFolder
 from tests.support import (
     DAY_MS,
@@ -38,7 +41,7 @@ def held(spark, target) -> list[tuple]:
 
 
 def test_rows_go_to_the_output_of_their_own_operating_day(spark, store, target):
-    assert daily_extract(spark, "2024-10-29", *FEEDS, store, target) == ExtractReport(48, 3, 3)
+    assert daily_extract(spark, "2024-10-29", *FEEDS, store, target) == ExtractReport(48, 3, 3, 4, 3)
     assert held(spark, target) == [(EARLIER, 2), (MAIN, 1), (MAIN, 1)]
     assert read_lines(target / f"outfile={EARLIER}") == [
         ",".join(EXTRACT_COLUMNS),
@@ -46,6 +49,63 @@ def test_rows_go_to_the_output_of_their_own_operating_day(spark, store, target):
     ]
 
 
+def vehicles_in(target, outfile: str = MAIN) -> list[int]:
+    return [int(line.split(",")[4]) for line in read_lines(target / f"outfile={outfile}") if line.startswith("VP")]
+
+
+def test_the_run_logs_what_each_dump_gave(spark, store, target):
+    daily_extract(spark, "2024-10-29", *FEEDS, store, target)
+    assert rows_of(run_log(OutputFolder(spark, target))) == [
+        ("door_2024-10-29-00.csv", 2, 1, 1),
+        ("door_2024-10-29-01.csv", 0, 0, 0),
+        ("vp_2024-10-29-00.csv", 2, 2, 2),
+    ]
+
+
+def test_rows_keep_the_order_of_date_feed_hour_and_line_across_tasks_and_batches(spark, configure, store, target):
+    configure({"spark.sql.files.maxPartitionBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": False})
+    many = [10 + n * 37 % 101 for n in range(600)]
+    upload(store, "positions/2024-10-29-05", *(message(-n, veh=veh) for n, veh in enumerate(many)))
+    backfill(spark, "2024-10-29", "2024-10-30", *FEEDS, store, target, dumps_per_batch=4)
+    assert vehicles_in(target) == [1, *many, 1, 3] and len(visible(target / f"outfile={MAIN}")) > 4
+    numbered = OutputFolder(spark, target).read_numbered(STANDARD_EXTRACT.schema).filter(f"outfile = '{MAIN}'")
+    assert rows_of(numbered.select("row_no", "veh")) == list(enumerate([1, *many, 1, 3], 1))
+
+
+@pytest.mark.parametrize("move", [None, 0, 1, 3])
+def test_a_changed_dump_is_reported_and_refreshed_in_place_even_after_a_kill(spark, store, target, move):
+    def refresh():
+        return refresh_extract(DumpSelection(spark, store, *days, *FEEDS), OutputFolder(spark, target))
+
+    days, other = ("2024-10-29", "2024-10-30"), "hfp_2024-10-29_1056_2.csv.gz"
+    upload(store, "positions/2024-10-29-07", message(veh=70), message(veh=71), message(veh=72, route="1059"))
+    backfill(spark, *days, *FEEDS, store, target, dumps_per_batch=4)
+    untouched = snapshot(target / f"outfile={EARLIER}")
+    upload(store, "positions/2024-10-29-07", message(veh=75), message(veh=73, dir=2), *[message(veh=74)] * 2)
+    assert backfill(spark, *days, *FEEDS, store, target).changed == ("vp_2024-10-29-07.csv",)
+    if move is not None:
+        with killed_at_move(move):
+            refresh()
+    report = refresh()
+    assert (vehicles_in(target), vehicles_in(target, other)) == ([1, 75, 74, 74, 1, 3], [73])
+    assert len(held(spark, target)) == 8 and snapshot(target / f"outfile={EARLIER}") == untouched
+    if move is None:
+        balance = refresh_balance(report, OutputFolder(spark, target).read(STANDARD_EXTRACT.schema))
+        assert [row[1:] for row in rows_of(balance)] == [(1, 0, 0, 1), (5, 2, 3, 6), (0, 0, 1, 1), (1, 1, 0, 0)]
+        assert ("vp_2024-10-29-07.csv", 4, 4, 2) in rows_of(run_log(OutputFolder(spark, target)))
+    before = snapshot(target)
+    assert refresh().changed == [] and snapshot(target) == before
+
+
+def test_a_compacted_output_is_not_refreshed_by_guesswork(spark, store, target):
+    daily_extract(spark, "2024-10-29", *FEEDS, store, target)
+    compact_outputs(OutputFolder(spark, target))
+    upload(store, "doors/2024-10-29-00", message(veh=8))
+    with pytest.raises(ValueError, match="compacted or edited"):
+        refresh_extract(DumpSelection(spark, store, "2024-10-29", None, *FEEDS), OutputFolder(spark, target))
+    assert vehicles_in(target) == [1]
+
+
 def test_a_rerun_adds_only_the_dumps_that_have_appeared_since(spark, store, target):
     daily_extract(spark, "2024-10-30", *FEEDS, store, target)
     daily_extract(spark, "2024-10-29", *FEEDS, store, target)
@@ -128,7 +188,7 @@ def bloated(spark, target):
 def test_compaction_rewrites_only_outputs_with_duplicates(spark, target, bloated):
     clean = "hfp_2024-10-29_1056_2.csv.gz"
     untouched = snapshot(target / f"outfile={clean}")
-    assert rows_of(compact_outputs(bloated)) == [(MAIN, 4, 2, 3), (clean, 1, 1, 1)]
+    assert rows_of(compact_outputs(bloated, outputs_per_batch=1)) == [(MAIN, 4, 2, 3), (clean, 1, 1, 1)]
     assert snapshot(target / f"outfile={clean}") == untouched
     assert len(visible(target / f"outfile={MAIN}")) == 1
     assert rows_of(compact_outputs(bloated)) == [(MAIN, 2, 2, 1), (clean, 1, 1, 1)]
@@ -141,3 +201,9 @@ def test_a_killed_compaction_loses_no_row(spark, target, bloated, move):
     assert {line.split(",")[4] for line in read_lines(target / f"outfile={MAIN}")} == {"veh", "1", "2"}
     compact_outputs(OutputFolder(spark, target))
     assert [veh for _, veh in held(spark, target)] == [1, 2, 5]
+
+
+def test_an_output_whose_name_fits_no_file_system_is_compacted_under_that_name(spark, target):
+    outputs, route = OutputFolder(spark, target), "+" * 300
+    outputs.append(extract_rows(raw_frame(spark, [message(route=route)] * 2), ExtractSpec(routes=None)))
+    assert rows_of(compact_outputs(outputs)) == [(f"hfp_2024-10-29_{route}_1.csv.gz", 2, 1, 2)]

@@ -65,6 +65,26 @@ def test_bad_arguments_are_refused(spark, store, target):
         jobs.mirror_raw(spark, DAY, store, "csv", "vp", target / "absent")
 
 
+@pytest.mark.parametrize("prefixes", [",vp", "_a,vp", ".a,vp", "a/b,vp"])
+def test_a_prefix_that_would_hide_its_copies_is_refused_before_any_is_written(spark, store, target, prefixes):
+    put(store, 0, LINES)
+    with pytest.raises(BadRequest, match="unusable_prefix"):
+        jobs.mirror_raw(spark, DAY, store, ["csv/VehiclePosition"] * 2, prefixes, target)
+    assert list(target.iterdir()) == []
+
+
+def test_byte_order_marks_and_carriage_returns_are_copied_and_checked(configure, store, target, dumps, mirror):
+    configure({"spark.sql.files.maxPartitionBytes": "2k", "spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    dumped = [["\ufeffa\rb", "c\r", "\ufeffd"], ["\ufeff", *map(str, range(1500))], ["\ufeffa"]]
+    for hour, lines in enumerate(dumped):
+        put(store, hour, lines)
+    write_lines(target / name(2), ["a"])
+    jobs.update_mirror(dumps, mirror)
+    assert [row[5] for row in rows_of(jobs.verify_mirror(dumps, mirror, True))] == ["intact", "intact", "different"]
+    assert [read_lines(target / f"{name(hour)}.gz") for hour in range(3)] == dumped
+    assert rows_of(mirror.measure([name(0)])) == [(name(0), 3, 8)]
+
+
 def test_a_large_dump_is_copied_in_ordered_parts(spark, configure, tmp_path, store, target, dumps, mirror):
     configure({"spark.sql.files.maxPartitionBytes": "2k"})
     lines = [f"{number * 7919 % 1000} line" for number in range(3000)]
@@ -101,7 +121,7 @@ def test_damaged_copies_are_found_and_replaced(store, target, dumps, mirror):
     orphan = write_lines(target / name(9), ["the store has lost this hour"])
     before = snapshot(target)
 
-    assert rows_of(jobs.verify_mirror(dumps, mirror, repair=True)) == [
+    assert rows_of(jobs.verify_mirror(dumps, mirror, repair=True).drop("torn_end")) == [
         (name(0), 6, 6, 0, 0, "intact"),
         (name(1), 6, 4, 2, 0, "incomplete"),
         (name(2), 6, 7, 1, 2, "different"),
@@ -120,8 +140,8 @@ def test_a_copy_that_breaks_off_after_its_last_line_is_replaced(store, target, d
     (target / f"{name(1)}.gz").write_bytes(whole.read_bytes()[:-3])
 
     assert rows_of(jobs.verify_mirror(dumps, mirror, repair=True)) == [
-        (name(0), 6, 6, 0, 0, "intact"),
-        (name(1), 6, 6, 0, 0, "unreadable"),
+        (name(0), 6, 6, 0, 0, "intact", False),
+        (name(1), 6, 6, 0, 0, "intact", True),
     ]
     assert read_lines(target / f"{name(1)}.gz") == LINES
     assert [path.name for path in target.glob("_replaced/*/vp*")] == [f"{name(1)}.gz"]
@@ -140,13 +160,13 @@ def test_conversion_reads_one_copy_of_each_hour(tmp_path, target, mirror):
     files = [f"{name(0)}.gz", name(0), "vp_2020-02-29-23.csv", "vp_2021-02-29-23.csv", f"x{name(1)}", name(24)]
     for number, file_name in enumerate(files):
         write_lines(target / file_name, [dump_line(message(0.0019, veh=number, headsign='"Töölö, ""east"""')), ""])
-    converted = jobs.convert_mirror(mirror, ["vp"], tmp_path / "events.csv.gz")
+    converted = jobs.convert_mirror(mirror, ["vp"], tmp_path / "events.csv.gz", dumps_per_batch=1)
     assert rows_of(converted.select("veh", "oday", "tst", "headsign")) == [
         (veh, "2024-10-29", "2024-10-29T12:00:00.001Z", 'Töölö, "east"') for veh in (0, 2)
     ]
 
 
-def test_extracting_from_the_mirror_takes_old_copies_and_new(spark, tmp_path, store, target, dumps, mirror):
+def test_extracting_from_the_mirror_takes_old_copies_and_new(spark, monkeypatch, tmp_path, store, target, dumps, mirror):
     line = dump_line(message())
     put(store, 0, [line] * 4)
     put(store, 1, [line] * 8)
@@ -155,4 +175,5 @@ def test_extracting_from_the_mirror_takes_old_copies_and_new(spark, tmp_path, st
     (tmp_path / "out").mkdir()
     outputs = OutputFolder(spark, tmp_path / "out")
     assert rows_of(jobs.mirror_then_extract(dumps, mirror, outputs)) == [("hfp_2024-10-29_1056_1.csv.gz", 11, 8, 3)]
+    monkeypatch.delattr(Mirror, "lines")
     assert rows_of(jobs.mirror_then_extract(dumps, mirror, outputs)) == [("hfp_2024-10-29_1056_1.csv.gz", 11, 0, 3)]

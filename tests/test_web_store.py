@@ -1,5 +1,6 @@
 """A web store, with requests answered in the task itself: no server runs and no port is opened."""
 
+import gzip
 import io
 from urllib.error import HTTPError, URLError
 from urllib.parse import urlsplit
@@ -9,13 +10,13 @@ import pyarrow as pa
 import pytest
 
 from fleetwake.operators.manifest import hourly_manifest
-from fleetwake.plans.mirror import update_mirror
+from fleetwake.plans.mirror import fetch_from_web, update_mirror
 from fleetwake.plans.selection import DumpSelection
 from fleetwake.sinks.mirror import Mirror
 from fleetwake.sources.http import HttpClient
 from fleetwake.sources.stores import open_store
 from fleetwake.sources.web import StoreUnavailable, WebStore
-from tests.support import dump_line, message, read_lines, rows_of, visible
+from tests.support import dump_line, message, read_lines, rows_of, visible, write_lines
 
 # The access token is made up for the test.
 TOKEN = "sig=made-up"
@@ -49,17 +50,31 @@ def test_addresses_open_a_web_store_that_hides_its_token(spark):
     assert open_store(spark, URL).url == "https://store.example.invalid/dumps/"
 
 
-def test_absent_files_are_told_from_refused_and_failed_requests(spark):
-    store = web_store(spark, {0: b"a\n\nb", 1: b"", 2: 403, 3: 503, 4: 429, 5: None})
-    assert rows_of(store.audit(hourly_manifest(spark, DAY, store.url)).drop("full_url"))[:7] == [
-        (f"vp_{DAY}-00.csv", "found", 200, 1, 4, 3),
-        (f"vp_{DAY}-01.csv", "found", 200, 1, 0, 0),
-        (f"vp_{DAY}-02.csv", "refused", 403, 1, None, None),
-        (f"vp_{DAY}-03.csv", "failed", 503, 4, None, None),
-        (f"vp_{DAY}-04.csv", "failed", 429, 4, None, None),
-        (f"vp_{DAY}-05.csv", "failed", None, 4, None, None),
-        (f"vp_{DAY}-06.csv", "absent", 404, 1, None, None),
+def test_absent_files_are_told_from_refused_and_failed_requests(spark, target):
+    content = "\ufeffa\r\n\nb".encode()
+    store = web_store(spark, {0: content, 1: b"", 2: 403, 3: 503, 4: 429, 5: None, 7: b"held already"})
+    write_lines(target / f"vp_{DAY}-07.csv", [])
+    outcomes = rows_of(fetch_from_web(store, hourly_manifest(spark, DAY, store.url), Mirror(spark, target)))
+    assert [row[1:] for row in outcomes] == [
+        ("fetched", 1, 1, 200, 3, 4),
+        ("fetched", 1, 1, 200, 0, 0),
+        ("refused", 1, 0, 403, None, None),
+        ("failed", 3, 0, 503, None, None),
+        ("failed", 3, 0, 429, None, None),
+        ("failed", 3, 0, None, None, None),
+        *[("absent", 1, 0, 404, None, None)] * 17,
     ]
+    assert gzip.decompress((target / f"vp_{DAY}-00.csv.gz").read_bytes()) == content and len(visible(target)) == 3
+
+
+def test_a_transfer_that_keeps_breaking_off_leaves_no_copy(spark, target):
+    def cut_short(request, timeout):
+        return addinfourl(io.BytesIO(b"half"), {"Content-Length": "8"}, request.full_url, 200)
+
+    store = WebStore(spark, URL, connections=2, open_url=cut_short, first_pause_s=0)
+    outcomes = fetch_from_web(store, hourly_manifest(spark, DAY, store.url), Mirror(spark, target))
+    assert {row[1:] for row in rows_of(outcomes)} == {("failed", 1, 3, 200, None, None)}
+    assert [path for path in target.rglob("*") if path.is_file()] == []
 
 
 def test_a_job_stops_rather_than_take_an_outage_for_a_missing_hour(spark):
@@ -75,7 +90,7 @@ def test_jobs_read_a_large_dump_in_ranges(spark, target):
     assert rows_of(dumps.rows(["veh"])) == [(number, f"vp_{DAY}-05.csv") for number in range(40)]
     update_mirror(dumps, Mirror(spark, target))
     assert len(visible(target / f"vp_{DAY}-05.csv.gz")) > 3
-    assert read_lines(target / f"vp_{DAY}-05.csv.gz") == lines
+    assert read_lines(target / f"vp_{DAY}-05.csv.gz") == [f"{line}\r" for line in lines]
 
 
 def fetch(content: bytes, starts: list[int], size: int) -> list[bytes]:
@@ -89,8 +104,9 @@ def fetch(content: bytes, starts: list[int], size: int) -> list[bytes]:
 
 @pytest.mark.parametrize("content", [b"one\n\n\ntwo\r\na much longer line\nx\n", b"\nno final\nline end"])
 def test_every_line_is_fetched_once_wherever_the_ranges_are_cut(content):
+    lines = content.removesuffix(b"\n").split(b"\n")
     for width in range(1, len(content) + 1):
-        assert fetch(content, list(range(0, len(content), width)), len(content)) == content.splitlines()
+        assert fetch(content, list(range(0, len(content), width)), len(content)) == lines
 
 
 def test_a_download_that_breaks_off_is_an_error():
