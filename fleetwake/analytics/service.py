@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.basics import MAX_RIDE_S, hops, is_type, timed_rows, visits
-from fleetwake.functions.times import HOUR_S, add_seconds, seconds_between, time_slot
-from fleetwake.operators.joins import join_totals, sealed
+from fleetwake.analytics.basics import MAX_RIDE_S, hops, is_type, on_their_day, timed_rows, visits
+from fleetwake.functions.times import HOUR_S, MICROS_PER_SECOND, add_seconds, micros_between, seconds_between, time_slot
+from fleetwake.functions.values import floor_div
+from fleetwake.operators.joins import join_totals, sealed, spread_by
 from fleetwake.operators.quantiles import excess_over_percentile, percentile, rank_values, value_count
 from fleetwake.operators.sequences import (
     along_order,
@@ -18,7 +19,9 @@ from fleetwake.operators.sequences import (
     previous,
     row_number,
 )
+from fleetwake.operators.transforms import has_values
 from fleetwake.schema import JOURNEY, LINE
+from fleetwake.workspace import materialize
 
 _CALL = (*JOURNEY, "stop")
 
@@ -39,34 +42,101 @@ def link_run_times(events: DataFrame) -> DataFrame:
     )
 
 
-def stop_pair_travel_times(events: DataFrame, max_ride_s: int = MAX_RIDE_S) -> DataFrame:
+def stop_pair_travel_times(events: DataFrame, max_ride_s: int = MAX_RIDE_S, calls_per_lane: int = 200) -> DataFrame:
     """Observed ride times between every two stops that one journey connects.
 
     A departure meets only its journey's arrivals in the two time slots that a ride can end in. A journey
-    visits a stop once, so it never gives more rides than the result has rows.
+    visits a stop once, so it never gives more rides than the result has rows. One with very many calls has
+    its departures dealt into lanes, each with a copy of the arrivals, so that many tasks share its pairs.
     """
-    calls = visits(events)
+    calls = materialize(visits(events).drop("dwell_s"), "calls")
+    lanes = calls.groupBy(*JOURNEY).agg(F.ceil(F.count("*") / calls_per_lane).alias("lanes"))
+    calls = join_totals(calls, lanes.filter(F.col("lanes") > 1), JOURNEY, "left").fillna(1, "lanes")
     slots = F.array(time_slot("departure", max_ride_s), time_slot(add_seconds("departure", max_ride_s), max_ride_s))
-    leaving = calls.select(*JOURNEY, F.col("stop").alias("from_stop"), "departure", F.explode(slots).alias("slot"))
-    arriving = calls.select(
-        *JOURNEY, F.col("stop").alias("to_stop"), "arrival", time_slot("arrival", max_ride_s).alias("slot")
-    )
-    rides = sealed(
-        leaving.join(arriving, [*JOURNEY, "slot"])
+    leaving = calls.withColumns({"slot": F.explode(slots), "lane": F.pmod(F.xxhash64("stop"), "lanes")})
+    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    arriving = calls.withColumns({"slot": time_slot("arrival", max_ride_s), "lane": every_lane})
+    meeting, pair = [*JOURNEY, "slot", "lane"], ["from_stop", "to_stop"]
+    rides = (
+        spread_by(leaving.select(*meeting, F.col("stop").alias("from_stop"), "departure"), *meeting)
+        .join(arriving.select(*meeting, F.col("stop").alias("to_stop"), "arrival").hint("merge"), meeting)
         .withColumn("ride_s", seconds_between("departure", "arrival"))
         .filter((F.col("from_stop") != F.col("to_stop")) & (F.col("ride_s") > 0) & (F.col("ride_s") <= max_ride_s))
-        .select("from_stop", "to_stop", "route", "ride_s")
+        .groupBy(*pair, "route", "ride_s")
+        .count()
     )
-    pair = ["from_stop", "to_stop"]
+    rides = materialize(rides, "rides")
     times = (
-        rank_values(rides, pair, "ride_s", step=300)
+        rank_values(rides, pair, "ride_s", step=300, copies="count")
         .groupBy(*pair)
         .agg(F.min("value").alias("min_s"), percentile(0.5).alias("median_s"), percentile(0.95).alias("p95_s"))
     )
-    counts = rides.groupBy(*pair).agg(F.count("*").alias("rides"), F.count_distinct("route").alias("routes"))
+    counts = rides.groupBy(*pair).agg(F.sum("count").alias("rides"), F.count_distinct("route").alias("routes"))
     return counts.join(times, pair)
 
 
+def route_time_profile(events: DataFrame, section_m: int = 100, max_step_s: float = 30) -> DataFrame:
+    """Per section of each route, a journey's mean seconds with doors open, held up with doors closed, and driving.
+
+    The time between two odometer readings belongs to the section of the first. A journey whose odometer
+    ever runs backwards cannot be placed along its route, and is left out.
+    """
+    readings = (
+        timed_rows(on_their_day(events))
+        .filter(is_type("VP"))
+        .groupBy(*JOURNEY, "tst")
+        .agg(F.max("odo").cast("bigint").alias("odo"), F.bool_or("drst").alias("doors_open"))
+        .dropna(subset="odo")
+    )
+    step_us = micros_between("tst", "onward.tst")
+    step_us = F.when(step_us <= max_step_s * MICROS_PER_SECOND, step_us)
+    kind = F.when(F.col("doors_open"), "doors_s").when(F.col("odo") == F.col("onward.odo"), "held_s")
+    kinds = {name: kind.otherwise("driving_s") == name for name in ("doors_s", "held_s", "driving_s")}
+    sections = sealed(
+        along_time(readings, JOURNEY, onward=following(F.struct("tst", "odo")))
+        .groupBy(*JOURNEY, (floor_div(F.col("odo"), section_m) * section_m).alias("section_m"))
+        .agg(
+            F.count(step_us).alias("steps"),
+            F.bool_or(F.col("onward.odo") < F.col("odo")).alias("backwards"),
+            *(F.sum(F.when(is_kind, step_us)).alias(name) for name, is_kind in kinds.items()),
+        )
+    )
+    means = ((F.zeroifnull(F.sum(name)) / MICROS_PER_SECOND / F.count("*")).alias(name) for name in kinds)
+    return (
+        sections.filter(F.col("steps") > 0)
+        .join(sections.filter("backwards").select(*JOURNEY), list(JOURNEY), "left_anti")
+        .groupBy(*LINE, "section_m")
+        .agg(F.count("*").alias("journeys"), *means)
+    )
+
+
+def route_days(events: DataFrame, late_below_dl: int = -180) -> DataFrame:
+    """Per operating day and route: its rows, journeys and visits, and the journeys whose last reading is late.
+
+    Rows are summed up by stop, then by journey, then by route, so one scan serves all four figures.
+    """
+    in_journey = has_values(events, [*JOURNEY, "tst"])
+    reading = F.when(in_journey & is_type("VP") & F.col("dl").isNotNull(), F.struct("tst", "dl"))
+    return (
+        events.groupBy(*JOURNEY, F.when(in_journey & is_type("ARS", "PDE"), F.col("stop")).alias("visited"))
+        .agg(F.count("*").alias("rows"), F.bool_or(in_journey).alias("real"), F.max(reading).alias("latest"))
+        .groupBy(*JOURNEY)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.bool_or("real").alias("real"),
+            F.count("visited").alias("visits"),
+            F.max("latest").alias("latest"),
+        )
+        .groupBy("oday", "route")
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count_if("real").alias("journeys"),
+            F.sum("visits").alias("visits"),
+            F.count_if(F.col("latest.dl") < late_below_dl).alias("late_journeys"),
+        )
+    )
+
+
 def stop_headways(events: DataFrame, bunched_s: float = 120) -> DataFrame:
     """The intervals between a route's vehicles at each stop, and the mean wait of someone who just turns up."""
     keys = ["oday", *LINE, "stop"]

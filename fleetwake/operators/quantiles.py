@@ -18,14 +18,18 @@ from fleetwake.functions.values import ColumnLike, as_column
 from fleetwake.operators.sequences import group_sum, ordered_scan, running_sum
 
 
-def rank_values(df: DataFrame, keys: Sequence[str], value: ColumnLike, step: float, **extra: Column) -> DataFrame:
+def rank_values(
+    df: DataFrame, keys: Sequence[str], value: ColumnLike, step: float, copies: str | None = None, **extra: Column
+) -> DataFrame:
     """One row per group and distinct ``value``, with its ``weight``, highest ``rank`` and the ``total``.
 
     Values must be finite or null; nulls weigh nothing. ``step`` is the width of the value range that
-    one task ranks. ``extra`` aggregates are worked out per distinct value and passed along.
+    one task ranks. ``extra`` aggregates are worked out per distinct value and passed along. If rows are
+    counted already, ``copies`` names the column that says how many each stands for.
     """
+    weight = F.count(value) if copies is None else F.sum(F.nvl2(value, copies, F.lit(0)))
     counts = df.groupBy(*keys, as_column(value).alias("value")).agg(
-        F.count(value).alias("weight"), *(column.alias(name) for name, column in extra.items())
+        weight.alias("weight"), *(column.alias(name) for name, column in extra.items())
     )
     chunk = F.rint(F.col("value") / step)
     return ordered_scan(counts, keys, ["value"], chunk, rank=running_sum("weight"), total=group_sum("weight"))

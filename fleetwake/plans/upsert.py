@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetwake.files import Folder, literal_path
@@ -16,7 +16,8 @@ from fleetwake.plans.selection import DumpSelection
 from fleetwake.schema import RAW_COLUMNS, raw_schema
 from fleetwake.sinks.batches import BatchFolder
 from fleetwake.sinks.keyed import KeyedTable
-from fleetwake.workspace import cached
+from fleetwake.sinks.tables import write_table
+from fleetwake.workspace import cached, scratch_path
 
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
@@ -44,16 +45,18 @@ class MessageArchive:
     def merge(self, dumps: DumpSelection) -> int:
         """Merge the dumps that the archive lacks, one file date at a time, and return how many they were.
 
-        The order of dates is immaterial. A date without new dumps costs no read of dumps or messages.
+        The order of dates is immaterial. The archive is searched once for a whole batch of dumps, and each
+        date is then committed on its own. A run without new dumps reads neither dumps nor messages.
         """
         held = self._messages.sources()
         pending = [dump for dump in dumps.available() if dump.csv_name not in held]
-        for _, of_date in groupby(pending, key=lambda dump: dump.file_date):
-            of_date = list(of_date)
-            names = [dump.csv_name for dump in of_date]
-            with cached(dumps.store.rows(of_date)) as rows:
-                self._put_aside(rows, names)
-                self._messages.upsert(self._winners(rows), sources=names)
+        for batch in dumps.in_batches(pending):
+            with cached(dumps.store.rows(batch)) as rows:
+                self._put_aside(rows, [dump.csv_name for dump in batch])
+                winners = write_table(self._winners(rows), scratch_path(dumps.spark, "winners"), split_by="file_date")
+            for date, of_date in groupby(batch, key=lambda dump: dump.date_hour_str[:10]):
+                names = [dump.csv_name for dump in of_date]
+                self._messages.upsert(winners.filter(F.col("file_date") == date), sources=names)
         return len(pending)
 
     def messages(self) -> DataFrame:
@@ -64,14 +67,22 @@ class MessageArchive:
         return self._folder.spark.read.schema(schema).parquet(literal_path(self._set_aside.folder.uri))
 
     def _winners(self, rows: DataFrame) -> DataFrame:
-        """The deliveries that beat what the table holds. Only the table's ranking columns are read."""
+        """Each file date's deliveries that beat both the table and the earlier dates.
+
+        Only the table's ranking columns are read. A message has one row per date by then, so its window is small.
+        """
         known = self._messages.lookup(broadcast_if_small(rows.select("uuid").distinct()))
         held = known.select("uuid", "action", _precedence(F.col("action") == UNCHANGED).alias("held"))
+        dated = rows.withColumn("file_date", F.substring("csv_name", -len("yyyy-MM-dd-HH.csv"), len("yyyy-MM-dd")))
+        own, by_date = _precedence(F.lit(False)), Window.partitionBy("uuid").orderBy("file_date")
+        best = F.greatest("held", F.max(own).over(by_date.rowsBetween(Window.unboundedPreceding, -1)))
+        action = F.when(F.col("action") != INSERTED, UPDATED).otherwise(INSERTED)
         return (
-            latest_deliveries(rows)
+            first_per_key(dated.dropna(subset="uuid"), ["uuid", "file_date"], [own.desc()])
             .join(held, "uuid", "left")
-            .filter(F.col("held").isNull() | (_precedence(F.lit(False)) > F.col("held")))
-            .select(*RAW_COLUMNS, F.when(F.col("action") != INSERTED, UPDATED).otherwise(INSERTED).alias("action"))
+            .withColumn("best", best)
+            .filter(F.col("best").isNull() | (own > F.col("best")))
+            .select(*RAW_COLUMNS, action.alias("action"), "file_date")
         )
 
     def _put_aside(self, rows: DataFrame, csv_names: Sequence[str]) -> None:

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
+import posixpath
+from collections import Counter
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwake.analytics.basics import is_type, timed_rows
-from fleetwake.files import literal_path
 from fleetwake.functions.times import format_date
 from fleetwake.operators.joins import broadcast_if_small
 from fleetwake.operators.sequences import along_time, following, previous
 from fleetwake.schema import JOURNEY
-from fleetwake.sinks.keyed import KeyedTable
+from fleetwake.sinks.split import SplitTable
 from fleetwake.streaming.common import for_each_batch
-from fleetwake.workspace import cached, collect_listing
+from fleetwake.workspace import cached
 
 _SCHEMA = (
     "oday date, route string, dir int, start string, oper int, veh int, "
     "opened_at timestamp, closed_at timestamp, readings bigint, worst_dl int"
 )
+_READINGS = "oday date, route string, dir int, start string, oper int, veh int, tst timestamp, dl int, wave string"
+
+# A wave's readings are written anew, as one file, once they lie in more files than this.
+_MAX_FILES = 16
 
 
 def delay_alerts(readings: DataFrame, open_at_dl: int = -180, close_at_dl: int = -120) -> DataFrame:
@@ -38,8 +44,8 @@ def delay_alerts(readings: DataFrame, open_at_dl: int = -180, close_at_dl: int =
     )
 
 
-def alert_table(spark: SparkSession, target_dir: str) -> KeyedTable:
-    return KeyedTable(spark, f"{target_dir}/alerts", [*JOURNEY, "opened_at"])
+def alert_table(spark: SparkSession, target_dir: str) -> SplitTable:
+    return SplitTable(spark, f"{target_dir}/alerts", _SCHEMA, "oday")
 
 
 def stream_delay_alerts(
@@ -47,37 +53,35 @@ def stream_delay_alerts(
 ) -> DataStreamWriter:
     """Keep the alert table up to date.
 
-    One late reading can split, join or cancel alerts raised long before. So readings are kept in a table
-    by operating day, and a batch works out anew the alerts of just the journeys that it touches.
+    One late reading can split, join or cancel alerts raised long before. So readings are kept, and a batch
+    works out anew the alerts of just the journeys that it touches. They are split into waves: the journeys
+    of one operating day that start in one hour. A live batch thus reads the few waves that are on the road.
     """
-    alerts, history_dir = alert_table(events.sparkSession, target_dir), f"{target_dir}/readings"
-    alerts.create(_SCHEMA)
+    alerts = alert_table(events.sparkSession, target_dir)
+    history = SplitTable(events.sparkSession, f"{target_dir}/readings", _READINGS, "wave")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        if alerts.has_batch(batch_id):
+        if batch_id <= alerts.progress:
             return
         with cached(_one_per_instant(batch)) as new:
-            touched = broadcast_if_small(new.select(*JOURNEY).distinct())
-            readings = _one_per_instant(_extend_history(new, history_dir).join(touched, list(JOURNEY), "left_semi"))
-            current = delay_alerts(readings, open_at_dl, close_at_dl)
-            alerts.upsert(current, withdrawn=alerts.lookup(touched), batch_id=batch_id)
-
-    delays = timed_rows(events, [*JOURNEY, "dl"]).filter(is_type("VP")).select(*JOURNEY, "tst", "dl")
+            waves, touched = history.values_in(new), broadcast_if_small(new.select(*JOURNEY).distinct())
+            if batch_id > history.progress:
+                _extend(history, new, waves, batch_id)
+            readings = _one_per_instant(history.read(waves).join(touched, list(JOURNEY), "left_semi"))
+            days = sorted({wave.partition("_")[0] for wave in waves})
+            others = alerts.read(days).join(touched, list(JOURNEY), "left_anti")
+            alerts.write(delay_alerts(readings, open_at_dl, close_at_dl).unionByName(others), days, batch_id)
+
+    wave = F.concat_ws("_", format_date("oday"), F.regexp_extract("start", "^[0-9]{0,2}", 0)).alias("wave")
+    delays = timed_rows(events, [*JOURNEY, "dl"]).filter(is_type("VP")).select(*JOURNEY, "tst", "dl", wave)
     return for_each_batch(delays, target_dir, update)
 
 
-def _extend_history(new: DataFrame, history_dir: str) -> DataFrame:
-    """Store readings, and return all that are stored for their operating days.
-
-    A batch that is repeated after a crash stores its readings twice, which changes no maximum.
-    """
-    days = [day for (day,) in collect_listing(new.select(format_date("oday")).distinct())]
-    if not days:
-        return new
-    new.hint("rebalance", "oday").write.partitionBy("oday").mode("append").parquet(history_dir)
-    reader = new.sparkSession.read.schema(new.schema).option("basePath", history_dir)
-    return reader.parquet(*(literal_path(f"{history_dir}/oday={day}") for day in days))
+def _extend(history: SplitTable, new: DataFrame, waves: list[str], batch_id: int) -> None:
+    files = Counter(posixpath.dirname(file).partition("=")[2] for file in history.files(waves))
+    scattered = [wave for wave in waves if files[wave] > _MAX_FILES]
+    history.write(new.unionByName(history.read(scattered)), scattered, batch_id)
 
 
 def _one_per_instant(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*JOURNEY, "tst").agg(F.max("dl").alias("dl"))
+    return rows.groupBy(*JOURNEY, "tst", "wave").agg(F.max("dl").alias("dl"))

@@ -1,7 +1,8 @@
 """Sessions of vehicle activity, which a late message may extend or join.
 
-Spark's own session windows either drop late rows or write all sessions anew in every batch. Here a batch
-is merged with just the stored sessions that it comes near.
+Spark's own session windows either drop late rows or write all sessions anew in every batch. Here sessions
+are stored cut at midnight, in a table split by day, with a row for each of their routes. A batch reads and
+writes only the days of its own messages, and a reader joins the pieces that meet across midnight.
 """
 
 from __future__ import annotations
@@ -11,76 +12,78 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from fleetwake.analytics.basics import timed_rows
-from fleetwake.functions.times import add_seconds, seconds_between, time_slot
+from fleetwake.functions.times import add_seconds, time_slot, utc_date
+from fleetwake.operators.joins import join_totals
+from fleetwake.operators.sequences import ordered_scan, previous, running_sum
 from fleetwake.schema import VEHICLE
-from fleetwake.sinks.keyed import KeyedTable
+from fleetwake.sinks.split import SplitTable
 from fleetwake.streaming.common import for_each_batch
 from fleetwake.workspace import cached
 
-_SCHEMA = "oper int, veh int, first_tst timestamp, last_tst timestamp, row_count bigint, route_names array<string>"
+# A message until ``open_until`` would still belong to the piece.
+_SCHEMA = (
+    "oper int, veh int, day date, first_tst timestamp, last_tst timestamp, open_until timestamp, "
+    "route string, row_count bigint"
+)
 
 
 def read_vehicle_sessions(spark: SparkSession, target_dir: str) -> DataFrame:
     """Every session so far, each vehicle's unfinished one included."""
-    sessions = _table(spark, target_dir).read()
-    return sessions.withColumn("routes", F.size("route_names").cast("bigint")).drop("route_names")
+    rows, piece = _table(spark, target_dir).read(), [*VEHICLE, "first_tst"]
+    pieces = rows.select(*piece, "day", "open_until").distinct()
+    pieces = ordered_scan(pieces, VEHICLE, ["first_tst"], "day", was_open_until=previous("open_until"))
+    begins = F.when(F.col("first_tst") <= F.col("was_open_until"), 0).otherwise(1)
+    pieces = ordered_scan(pieces, VEHICLE, ["first_tst"], "day", session_no=running_sum(begins))
+    return (
+        join_totals(rows, pieces.select(*piece, "session_no"), piece)
+        .groupBy(*VEHICLE, "session_no")
+        .agg(
+            F.min("first_tst").alias("first_tst"),
+            F.max("last_tst").alias("last_tst"),
+            F.sum("row_count").alias("row_count"),
+            F.count_distinct("route").alias("routes"),
+        )
+        .drop("session_no")
+    )
 
 
 def stream_vehicle_sessions(events: DataFrame, target_dir: str, max_silence_s: int = 300) -> DataStreamWriter:
     """Keep each vehicle's sessions: its stretches of messages without a silence above ``max_silence_s``."""
     table = _table(events.sparkSession, target_dir)
-    table.create(_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if table.has_batch(batch_id):
-            return
-        with cached(_bursts(batch, max_silence_s)) as bursts:
-            near = _sessions_near(table.read(), bursts, max_silence_s)
-            table.upsert(_join_up(near.unionByName(bursts), max_silence_s), withdrawn=near, batch_id=batch_id)
+        if batch_id > table.progress:
+            with cached(_bursts(batch, max_silence_s)) as bursts:
+                days = table.values_in(bursts)
+                table.write(_join_up(bursts.unionByName(table.read(days))), days, batch_id)
 
     return for_each_batch(timed_rows(events, VEHICLE).select(*VEHICLE, "tst", "route"), target_dir, merge)
 
 
-def _table(spark: SparkSession, target_dir: str) -> KeyedTable:
-    return KeyedTable(spark, target_dir, [*VEHICLE, "first_tst"])
+def _table(spark: SparkSession, target_dir: str) -> SplitTable:
+    return SplitTable(spark, target_dir, _SCHEMA, "day")
 
 
 def _bursts(rows: DataFrame, max_silence_s: int) -> DataFrame:
-    """A vehicle's messages in one time slot, which is too short to hold a silence, as one small session."""
+    """A vehicle's messages in one time slot, which is too short to hold a silence, as one small piece."""
     return (
-        rows.groupBy(*VEHICLE, time_slot("tst", max_silence_s).alias("slot"))
-        .agg(
-            F.min("tst").alias("first_tst"),
-            F.max("tst").alias("last_tst"),
-            F.count("*").alias("row_count"),
-            F.collect_set("route").alias("route_names"),
-        )
+        rows.groupBy(*VEHICLE, utc_date("tst").alias("day"), "route", time_slot("tst", max_silence_s).alias("slot"))
+        .agg(F.min("tst").alias("first_tst"), F.max("tst").alias("last_tst"), F.count("*").alias("row_count"))
+        .withColumn("open_until", add_seconds("last_tst", max_silence_s))
         .drop("slot")
     )
 
 
-def _sessions_near(sessions: DataFrame, bursts: DataFrame, max_silence_s: int) -> DataFrame:
-    reach = bursts.groupBy(*VEHICLE).agg(
-        add_seconds(F.min("first_tst"), -max_silence_s).alias("reach_from"),
-        add_seconds(F.max("last_tst"), max_silence_s).alias("reach_to"),
-    )
-    touches = (F.col("last_tst") >= F.col("reach_from")) & (F.col("first_tst") <= F.col("reach_to"))
-    return sessions.join(reach, list(VEHICLE)).filter(touches).select(sessions.columns)
-
-
-def _join_up(sessions: DataFrame, max_silence_s: int) -> DataFrame:
-    """Merge sessions that overlap or nearly do. However busy a vehicle is, it has two at most per time slot."""
-    in_order = Window.partitionBy(*VEHICLE).orderBy("first_tst")
-    heard_until = F.max("last_tst").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+def _join_up(pieces: DataFrame) -> DataFrame:
+    """Merge a day's pieces that overlap or nearly do. A vehicle has two at most per time slot and route."""
+    in_order = Window.partitionBy(*VEHICLE, "day").orderBy("first_tst")
+    was_open_until = F.max("open_until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    merged = Window.partitionBy(*VEHICLE, "day", "piece_no")
+    ends = {"first_tst": F.min, "last_tst": F.max, "open_until": F.max}
     return (
-        sessions.withColumn("after_silence", seconds_between(heard_until, "first_tst") > max_silence_s)
-        .withColumn("session_no", F.count_if("after_silence").over(in_order))
-        .groupBy(*VEHICLE, "session_no")
-        .agg(
-            F.min("first_tst").alias("first_tst"),
-            F.max("last_tst").alias("last_tst"),
-            F.sum("row_count").alias("row_count"),
-            F.array_distinct(F.flatten(F.collect_set("route_names"))).alias("route_names"),
-        )
-        .drop("session_no")
+        pieces.withColumn("begins", F.col("first_tst") > was_open_until)
+        .withColumn("piece_no", F.count_if("begins").over(in_order))
+        .withColumns({name: pick(name).over(merged) for name, pick in ends.items()})
+        .groupBy(*VEHICLE, "day", *ends, "route")
+        .agg(F.sum("row_count").alias("row_count"))
     )

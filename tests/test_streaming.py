@@ -13,7 +13,7 @@ from fleetwake.sinks.outputs import OutputFolder
 from fleetwake.streaming import alerts, live_tables, messages, sessions
 from fleetwake.streaming.common import event_stream, run_available, streaming_session
 from fleetwake.streaming.extract import stream_extract
-from tests.support import NOON_MS, at, message, raw_table, rows_of, upload
+from tests.support import DAY_MS, NOON_MS, ODAY_MS, at, message, raw_table, rows_of, snapshot, upload, visible
 
 
 def forget_last_commit(target) -> None:
@@ -148,3 +148,38 @@ def test_late_readings_split_and_cancel_alerts(spark, feed):
         (1, at(40), None, 1, -400),
         (3, at(0), None, 1, -200),
     ]
+
+
+def test_a_session_goes_on_over_midnight(spark, feed):
+    first, later = [message(43_000), message(43_500, route="1059"), message(43_199, veh=2)], [message(43_200)]
+    found = sessions.read_vehicle_sessions(spark, feed(sessions.stream_vehicle_sessions, first, later))
+    assert rows_of(found.drop("oper")) == [(2, at(43_199), at(43_199), 1, 1), (101, at(43_000), at(43_500), 3, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "elsewhere", "folders"),
+    [
+        (sessions.stream_vehicle_sessions, {"tst": 5.0}, ["day=2024-10-29"]),
+        (alerts.stream_delay_alerts, {"start": "15:00"}, ["readings/wave=2024-10-29_14"]),
+        (alerts.stream_delay_alerts, {"oday": ODAY_MS - DAY_MS}, ["alerts/oday=2024-10-29"]),
+    ],
+)
+def test_a_batch_neither_reads_nor_writes_what_it_does_not_touch(spark, store, target, job, elsewhere, folders):
+    def deliver(name: str, rows: list[dict]) -> None:
+        pq.write_table(raw_table(rows), store / f"{name}.parquet")
+        run_available(job(event_stream(spark, str(store)), str(target)))
+
+    deliver("first", [message(dl=-200)])
+    # The stored files are made unreadable, so that reading them would fail the stream.
+    for folder in folders:
+        (target / folder / visible(target / folder)[0]).write_bytes(b"not to be read")
+    before = [snapshot(target / folder) for folder in folders]
+    deliver("later", [message(dl=-200) | elsewhere, message(3 * 86_400, oday=ODAY_MS + 3 * DAY_MS)])
+    assert [snapshot(target / folder) for folder in folders] == before
+
+
+def test_scattered_readings_are_written_anew_and_raise_the_same_alerts(spark, monkeypatch, target, feed):
+    monkeypatch.setattr(alerts, "_MAX_FILES", 1)
+    table = alerts.alert_table(spark, feed(alerts.stream_delay_alerts, *([message(n, dl=-200)] for n in range(3))))
+    assert rows_of(table.read().select("readings")) == [(3,)]
+    assert len(visible(target / "readings/wave=2024-10-29_14")) == 1

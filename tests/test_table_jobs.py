@@ -1,10 +1,12 @@
 """Jobs that keep or write Parquet tables. The damaged lines here are made up."""
 
 import math
+from unittest import mock
 
 import pytest
 
 from fleetwake.analytics.quality import violating_rows
+from fleetwake.plans.daily_report import DailyReport
 from fleetwake.plans.housekeeping import dedupe_events, thin_old_positions
 from fleetwake.plans.load import EventWarehouse
 from fleetwake.plans.selection import DumpSelection
@@ -33,6 +35,7 @@ def test_a_load_quarantines_unusable_lines_unchanged(spark, store, target):
     good = dump_line(message(spd="fast", headsign='"east, gate"'))
     bad = {f"{good},": "wrong_field_count", dump_line(message(oday="NaN", dir=None)): "missing_oday"}
     bad |= {dump_line(message(dir="N")): "missing_dir", " junk ": "wrong_field_count"}
+    bad |= {good + "," * 300_000: "wrong_field_count", "\t": "wrong_field_count"}
     write_lines(store / "feed/2024-10-29-12.csv", [good, "", good, *bad])
     warehouse, dumps = EventWarehouse(spark, target), DumpSelection(spark, store, "2024-10-29", blob_prefixes="feed")
 
@@ -48,6 +51,38 @@ def test_a_load_quarantines_unusable_lines_unchanged(spark, store, target):
     assert snapshot(target) == before
 
 
+def test_the_daily_report_renews_only_the_days_that_gained_rows(spark, tmp_path, store, target):
+    warehouse, dumps = EventWarehouse(spark, target), DumpSelection(spark, store, "2024-10-29", blob_prefixes="feed")
+    report = DailyReport(warehouse, str(tmp_path / "report"))
+    first = [message(0, dl=-200), message(5, "ARS", stop=1), message(veh=2, dl=-180), message(route=None)]
+    upload(store, "feed/2024-10-29-01", *first, message(oday=ODAY_MS - DAY_MS, dl=-181))
+    warehouse.load(dumps)
+    assert report.catch_up() == ["2024-10-28", "2024-10-29"]
+
+    # The earlier day is made unreadable, to show that it is not read again.
+    next(target.glob("table=events/oday=2024-10-28/*.parquet")).write_bytes(b"")
+    upload(store, "feed/2024-10-29-02", message(0, dl=0), message(9, "PDE", stop=1), message(9, "PDE", stop=2))
+    warehouse.load(dumps)
+    with killed_at_move(0):
+        report.catch_up()
+    assert report.catch_up() == ["2024-10-29"] and report.catch_up() == []
+    expected = [("1056", 1, 1, 0, 1, 1), (None, 1, 0, 0, 0, 2), ("1056", 6, 2, 2, 0, 2)]
+    assert [row[1:] for row in rows_of(report.read())] == expected
+    report.renew("2024-10-29", "2024-12-31", run=9)
+    assert [row[-1] for row in rows_of(report.read())] == [1, 9, 9]
+
+
+def test_a_merge_of_several_dates_searches_the_archive_once(spark, store, target):
+    for day, received in ((28, (5, 1)), (29, (4, 2)), (30, (5, 3))):
+        rows = (message(uuid=uuid, received_at=at, dl=-day) for uuid, at in zip("ab", received))
+        upload(store, f"feed/2024-10-{day}-00", *rows)
+    archive = MessageArchive(spark, target)
+    with mock.patch.object(KeyedTable, "lookup", autospec=True, side_effect=KeyedTable.lookup) as lookup:
+        archive.merge(DumpSelection(spark, store, "2024-10-28", "2024-10-30", "feed"))
+    assert lookup.call_count == 1
+    assert rows_of(archive.messages().select("uuid", "dl")) == [("a", -28), ("b", -30)]
+
+
 def test_the_latest_delivery_wins_in_any_order_and_after_a_kill(spark, store, target):
     def delivery(uuid, received_at, dl, version=1):
         return message(uuid=uuid, received_at=received_at, dl=dl, version=version)
