@@ -1,15 +1,20 @@
 """Douglas-Peucker simplification of tracks of any length.
 
 Once a track is split at its farthest fix, the two parts no longer depend on each other. So a track too
-long for one task is split by Spark aggregations until its sections fit, and each section is finished on
-arrays. The result is the same as for the whole track at once.
+long for one task is first cut into sections that fit, and each section is finished on arrays. The result
+is the same as for the whole track at once.
+
+The cuts take a fixed number of passes, however many there are. The track is stored once, in chunks. The
+fix of a chunk that lies farthest from a segment is a corner of its convex hull, so the hulls alone tell
+which chunk holds the next cut, and only that chunk is fetched.
 """
 
 from __future__ import annotations
 
 import sys
 from collections.abc import Iterator, Sequence
-from functools import reduce
+from functools import lru_cache
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,22 +24,22 @@ from pyspark.sql import functions as F
 
 from fleetwake.analytics.basics import fixes, timed_rows
 from fleetwake.functions.geo import METRES_PER_DEGREE
-from fleetwake.functions.values import clamp
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.functions.values import floor_div
+from fleetwake.operators.joins import broadcast_if_small, spread_by
 from fleetwake.operators.sequences import along_time, row_number
 from fleetwake.schema import JOURNEY
-from fleetwake.workspace import materialize
+from fleetwake.taskfiles import attempt_name, create_file, open_file
+from fleetwake.workspace import materialize, output_folder
 
 # The array functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Distances this close to the greatest count as tied, and the earliest such fix wins.
 _TIE_M = 1e-6
-
-_SECTION = [*JOURNEY, "section"]
+_MAX_CHUNK_FIXES = 8192
 
 
-def simplify_tracks(events: DataFrame, tolerance_m: float = 10, max_section_fixes: int = 500_000) -> DataFrame:
+def simplify_tracks(events: DataFrame, tolerance_m: float = 10, max_section_fixes: int = 100_000) -> DataFrame:
     """The fixes needed to draw each journey's track within ``tolerance_m``, numbered in time order.
 
     A track is laid in a plane at the latitude of its first fix.
@@ -48,13 +53,8 @@ def simplify_tracks(events: DataFrame, tolerance_m: float = 10, max_section_fixe
         return _simplify_whole(fixes(events), tolerance_m)
 
     points, long_tracks = materialize(fixes(events), "fixes"), broadcast_if_small(long_tracks)
-    origins = (
-        points.join(long_tracks, list(JOURNEY), "left_semi")
-        .groupBy(*JOURNEY)
-        .agg(F.min("tst").alias("section"), F.min_by("fix.lat", "tst").alias("origin_lat"))
-    )
-    sections = _short_sections(points.join(broadcast_if_small(origins), list(JOURNEY)), tolerance_m, max_section_fixes)
-    kept = _kept_fixes(reduce(DataFrame.unionByName, sections), [*_SECTION, "origin_lat"], "origin_lat", tolerance_m)
+    sections = _short_sections(points.join(long_tracks, list(JOURNEY), "left_semi"), tolerance_m, max_section_fixes)
+    kept = _kept_fixes(sections, [*JOURNEY, "section", "origin_lat"], "origin_lat", tolerance_m)
     numbered = along_time(kept.drop("point_no").distinct(), JOURNEY, point_no=row_number())
     whole = _simplify_whole(points.join(long_tracks, list(JOURNEY), "left_anti"), tolerance_m)
     return whole.union(numbered.withColumn("point_no", F.col("point_no").cast("int")).select(whole.columns))
@@ -64,53 +64,112 @@ def _simplify_whole(points: DataFrame, tolerance_m: float) -> DataFrame:
     return _kept_fixes(points, JOURNEY, F.col("track")[0]["lat"], tolerance_m)
 
 
-def _too_long(points: DataFrame, max_fixes: int) -> DataFrame:
-    """The sections with more than ``max_fixes``, each with its ``first`` and ``last`` fix."""
-    sizes = points.groupBy(*_SECTION).agg(
-        F.count("*").alias("fixes"), F.min("fix").alias("first"), F.max("fix").alias("last")
-    )
-    return materialize(sizes.filter(F.col("fixes") > max_fixes).drop("fixes"), "long-sections")
-
-
-def _short_sections(points: DataFrame, tolerance_m: float, max_fixes: int) -> Iterator[DataFrame]:
-    """Split sections until none is too long. A section is named by its first instant and has both its ends."""
-    while True:
-        points = materialize(points, "sections")
-        long_sections = _too_long(points, max_fixes)
-        if long_sections.isEmpty():
-            yield points
-            return
-        long_sections = broadcast_if_small(long_sections)
-        yield points.join(long_sections, _SECTION, "left_anti")
-        points = _split_once(points.join(long_sections, _SECTION), tolerance_m).select(points.columns)
-
-
-def _split_once(points: DataFrame, tolerance_m: float) -> DataFrame:
-    """Cut each section at its farthest fix, or reduce it to its ends if none is far enough."""
-    measured = points.withColumn("offset_m", _offset_m())
-    greatest = materialize(measured.groupBy(*_SECTION).agg(F.max("offset_m").alias("greatest_m")), "offsets")
-    is_farthest = (F.col("greatest_m") > tolerance_m) & (F.col("offset_m") >= F.col("greatest_m") - _TIE_M)
-    cuts = (
-        measured.join(broadcast_if_small(greatest), _SECTION)
-        .groupBy(*_SECTION)
-        .agg(F.min(F.when(is_farthest, F.col("tst"))).alias("cut"))
-    )
-    tst, cut = F.col("tst"), F.col("cut")
-    stays = F.coalesce(tst <= cut, (tst == F.col("first.tst")) | (tst == F.col("last.tst")))
-    homes = F.array_compact(F.array(F.when(stays, F.col("section")), F.when(tst >= cut, cut)))
-    return points.join(broadcast_if_small(materialize(cuts, "cuts")), _SECTION).withColumn("section", F.explode(homes))
+def _short_sections(points: DataFrame, tolerance_m: float, max_fixes: int) -> DataFrame:
+    """The fixes of long tracks by ``section``. Neighbouring sections share an end; a straight one has just its ends."""
+    chunk_fixes = min(max_fixes // 2, _MAX_CHUNK_FIXES)
+    origins = points.groupBy(*JOURNEY).agg(F.min_by("fix.lat", "tst").alias("origin_lat"))
+    tracks = broadcast_if_small(materialize(origins.withColumn("track", F.monotonically_increasing_id()), "origins"))
+    points = along_time(points.join(tracks, list(JOURNEY)), ["track"], fix_no=row_number())
+    points = materialize(points.withColumn("index", F.col("fix_no") - 1), "long-tracks")
+
+    def cut(hulls: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hulls = pa.Table.from_batches(hulls).sort_by("chunk")
+        for found in batched(_StoredTrack(hulls, chunk_fixes).sections(tolerance_m, max_fixes), _MAX_CHUNK_FIXES):
+            columns = [pa.repeat(hulls["track"][0], len(found)), *map(pa.array, zip(*found))]
+            yield pa.record_batch(columns, ["track", "section", "last", "straight"])
+
+    hulls = _store_chunks(points, chunk_fixes).groupBy("track")
+    sections = hulls.applyInArrow(cut, "track bigint, section bigint, last bigint, straight boolean")
+    indexes = F.when(F.col("straight"), F.array("section", "last")).otherwise(F.sequence("section", "last"))
+    members = spread_by(sections, "track", "section").withColumn("index", F.explode(indexes))
+    return points.join(members, ["track", "index"])
+
+
+def _store_chunks(points: DataFrame, chunk_fixes: int) -> DataFrame:
+    """Write each chunk's places in the plane, as complex numbers, and return where they lie and their ``hull``."""
+    folder = output_folder(points.sparkSession)
+
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uri = f"{folder}/{attempt_name('.places')}"
+        with create_file(uri) as file:
+            for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                lat, long = (chunk[name].flatten().to_numpy() for name in ("lat", "long"))
+                places = METRES_PER_DEGREE * (long * np.cos(np.radians(chunk["origin_lat"])) + 1j * lat)
+                stored = {"file": uri, "position": file.tell(), "fixes": len(places), "hull": _hull(places).tobytes()}
+                file.write(places.tobytes())
+                yield pa.RecordBatch.from_pylist([chunk.select(["track", "chunk"]).to_pylist()[0] | stored])
 
+    return (
+        points.groupBy("track", "origin_lat", floor_div(F.col("index"), chunk_fixes).alias("chunk"))
+        .agg(F.sort_array(F.collect_list("fix")).alias("fixes"))
+        .select("track", "chunk", "origin_lat", "fixes.lat", "fixes.long")
+        .mapInArrow(store, "track bigint, chunk bigint, file string, position bigint, fixes bigint, hull binary")
+    )
 
-def _offset_m() -> Column:
-    """The distance of ``fix`` from the segment between ``first`` and ``last``."""
-
-    def from_first(name: str) -> tuple[Column, Column]:
-        east = (F.col(name)["long"] - F.col("first.long")) * F.cos(F.radians("origin_lat"))
-        return METRES_PER_DEGREE * east, METRES_PER_DEGREE * (F.col(name)["lat"] - F.col("first.lat"))
 
-    (x, y), (end_x, end_y) = from_first("fix"), from_first("last")
-    along = clamp(F.try_divide(x * end_x + y * end_y, end_x * end_x + end_y * end_y), 0.0, 1.0)
-    return F.hypot(x - along * end_x, y - along * end_y)
+def _hull(places: np.ndarray) -> np.ndarray:
+    """The corners of the convex hull, by Andrew's monotone chain."""
+    ordered, corners = np.unique(places).tolist(), []
+    for side in (ordered, ordered[::-1]):
+        chain = []
+        for place in side:
+            while len(chain) > 1 and ((chain[-1] - chain[-2]).conjugate() * (place - chain[-2])).imag <= 0:
+                chain.pop()
+            chain.append(place)
+        corners += chain
+    return np.unique(corners)
+
+
+class _StoredTrack:
+    """A long track, of which only the hulls and a few chunks are in memory."""
+
+    def __init__(self, hulls: pa.Table, chunk_fixes: int) -> None:
+        self._chunks, self._chunk_fixes = hulls.drop_columns("hull").to_pylist(), chunk_fixes
+        corners = [np.frombuffer(hull, complex) for hull in hulls["hull"].to_pylist()]
+        self._corners, self._first_corner = np.concatenate(corners), np.cumsum([0, *map(len, corners)])
+        self._places = lru_cache(maxsize=16)(self._fetch)
+
+    def sections(self, tolerance_m: float, max_fixes: int) -> Iterator[tuple[int, int, bool]]:
+        """The first and last index of each section that is short, or too straight to be cut, and which of the two."""
+        waiting = [(0, sum(chunk["fixes"] for chunk in self._chunks) - 1)]
+        while waiting:
+            first, last = waiting.pop()
+            is_long = last - first >= max_fixes
+            offset_m, cut = self._farthest(first, last) if is_long else (0, None)
+            if is_long and offset_m > tolerance_m:
+                waiting += sorted([(first, cut), (cut, last)], key=lambda ends: ends[0] - ends[1])
+            else:
+                yield first, last, is_long
+
+    def _farthest(self, first: int, last: int) -> tuple[float, int]:
+        size = self._chunk_fixes
+        a, b = (self._places(index // size)[index % size] for index in (first, last))
+
+        def offsets(places: np.ndarray) -> np.ndarray:
+            return _offsets((places - a).real, (places - a).imag, (b - a).real, (b - a).imag)
+
+        def inner(chunk: int) -> np.ndarray:
+            indexes = chunk * size + np.arange(self._chunks[chunk]["fixes"])
+            return np.where((first < indexes) & (indexes < last), offsets(self._places(chunk)), -1)
+
+        low, high = (first + 1) // size, (last - 1) // size
+        bounds = self._first_corner[low : high + 2]
+        reach = np.maximum.reduceat(offsets(self._corners[bounds[0] : bounds[-1]]), bounds[:-1] - bounds[0])
+        reach[0], reach[-1] = inner(low).max(), inner(high).max()
+        chunk = low + int(np.argmax(reach >= reach.max() - _TIE_M))
+        return reach.max(), chunk * size + int(np.argmax(inner(chunk) >= reach.max() - _TIE_M))
+
+    def _fetch(self, number: int) -> np.ndarray:
+        chunk = self._chunks[number]
+        with open_file(chunk["file"]) as file:
+            return np.frombuffer(file.read_at(np.dtype(complex).itemsize * chunk["fixes"], chunk["position"]), complex)
+
+
+def _offsets(x: np.ndarray, y: np.ndarray, end_x: np.ndarray, end_y: np.ndarray) -> np.ndarray:
+    """The distance of each point from the segment that runs from the origin to its end."""
+    length2 = end_x * end_x + end_y * end_y
+    along = np.clip((x * end_x + y * end_y) / np.where(length2 > 0, length2, 1), 0, 1)
+    return np.hypot(x - along * end_x, y - along * end_y)
 
 
 def _kept_fixes(points: DataFrame, keys: Sequence[str], origin_lat: Column | str, tolerance_m: float) -> DataFrame:
@@ -146,11 +205,7 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.n
         a, b = np.repeat(first, sizes), np.repeat(last, sizes)
         inner = a + 1 + np.arange(len(a)) - np.repeat(starts, sizes)
 
-        px, py, ex, ey = x[inner] - x[a], y[inner] - y[a], x[b] - x[a], y[b] - y[a]
-        length2 = ex * ex + ey * ey
-        along = np.clip((px * ex + py * ey) / np.where(length2 > 0, length2, 1), 0, 1)
-        offset = np.hypot(px - along * ex, py - along * ey)
-
+        offset = _offsets(x[inner] - x[a], y[inner] - y[a], x[b] - x[a], y[b] - y[a])
         greatest = np.maximum.reduceat(offset, starts)
         cut = np.minimum.reduceat(np.where(offset >= np.repeat(greatest, sizes) - _TIE_M, inner, len(x)), starts)
         far = greatest > tolerance

@@ -1,9 +1,11 @@
 import math
 import random
 from collections import defaultdict
+from unittest import mock
 
 import pytest
 
+from fleetwake.analytics import simplify
 from fleetwake.analytics.simplify import simplify_tracks
 from fleetwake.queries import journeys
 from fleetwake.queries.sql_terms import EVENT_TERMS
@@ -57,6 +59,26 @@ def test_tracks_too_long_for_one_task_come_out_the_same(spark):
     ]
 
 
+def test_tracks_that_loop_at_ten_times_the_limit_take_a_fixed_number_of_passes(spark):
+    rng = random.Random(2)
+    circle = [(57.2 + 0.01 * math.sin(a), 25.6 + 0.02 * math.cos(a)) for a in map(math.radians, range(0, 360, 30))]
+    shapes = {
+        "laps": [circle[n % 12] for n in range(500)],
+        "noisy": [(circle[n % 12][0] + rng.gauss(0, 1e-4), circle[n % 12][1]) for n in range(500)],
+        "parked": [circle[0]] * 500,
+        "shuttle": [(57.2, 25.6 + abs(n % 10 - 5) * 1e-3) for n in range(500)],
+    }
+    rows = [message(10 * n, route=r, lat=lat, long=long) for r in shapes for n, (lat, long) in enumerate(shapes[r])]
+    with mock.patch.object(simplify, "materialize", side_effect=simplify.materialize) as written:
+        result = simplify_tracks(events_frame(spark, rows), max_section_fixes=50)
+    assert written.call_count == 4
+    assert rows_of(result.select("route", "tst", "point_no", "lat", "long")) == [
+        (route, *point)
+        for route, shape in shapes.items()
+        for point in douglas_peucker([(at(10 * n), *place) for n, place in enumerate(shape)])
+    ]
+
+
 def test_a_section_must_be_able_to_hold_its_ends(spark):
     with pytest.raises(ValueError):
         simplify_tracks(events_frame(spark, [message()]), max_section_fixes=1)
