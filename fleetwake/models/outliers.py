@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.analytics.basics import MAX_SPEED_M_S, is_on_its_day, is_type, timed_rows
+from fleetwake.analytics.basics import MAX_SPEED_M_S, fix_of_instant, is_on_its_day, is_type, timed_rows
 from fleetwake.analytics.journeys import track_lengths
 from fleetwake.functions.geo import grid_cell, is_located
 from fleetwake.functions.times import DAY_S, seconds_between
@@ -32,25 +32,31 @@ _NORMAL_IQR = 1.349
 
 
 def journey_measures(events: DataFrame) -> DataFrame:
-    """The ``MEASURES`` of each journey that sent positions."""
-    positions = timed_rows(events).filter(is_type("VP"))
-    sound_tst = F.when(is_on_its_day(), F.col("tst"))
-    sensors = (
-        positions.groupBy(*JOURNEY, "tst")
+    """The ``MEASURES`` of each journey. One that sent no position message at all is wholly unlocated."""
+    is_position, sound_tst = is_type("VP"), F.when(is_on_its_day(), F.col("tst"))
+    # A row per instant of position messages, and one without an instant for all of a journey's other messages.
+    instants = (
+        timed_rows(events)
+        .groupBy(*JOURNEY, F.when(is_position, F.col("tst")).alias("tst"))
         .agg(
-            F.max("dl").alias("dl"),
-            F.bool_or(is_located()).alias("located"),
-            F.bool_or(holds(F.col("spd").between(0, MAX_SPEED_M_S))).alias("credible"),
-        )
-        .groupBy(*JOURNEY)
-        .agg(
-            seconds_between(F.min(sound_tst), F.max(sound_tst)).alias("duration_s"),
-            (-F.avg("dl")).alias("mean_delay_s"),
-            F.avg((~F.col("located")).cast("int")).alias("unlocated_share"),
-            F.avg((~F.col("credible")).cast("int")).alias("bad_speed_share"),
-            F.avg(sound_tst.isNull().cast("int")).alias("wrong_clock_share"),
+            fix_of_instant().alias("fix"),
+            F.max(F.when(is_position, F.col("dl"))).alias("dl"),
+            F.bool_or(F.when(is_position, holds(F.col("spd").between(0, MAX_SPEED_M_S)))).alias("credible"),
         )
     )
+    instants = materialize(instants, "instants")
+
+    def share(condition: Column) -> Column:
+        return F.avg(F.when(F.col("tst").isNotNull(), condition.cast("int")))
+
+    sensors = instants.groupBy(*JOURNEY).agg(
+        seconds_between(F.min(sound_tst), F.max(sound_tst)).alias("duration_s"),
+        (-F.avg("dl")).alias("mean_delay_s"),
+        F.coalesce(share(F.col("fix").isNull()), F.lit(1.0)).alias("unlocated_share"),
+        share(~F.col("credible")).alias("bad_speed_share"),
+        share(sound_tst.isNull()).alias("wrong_clock_share"),
+    )
+    positions = instants.select(*JOURNEY, "fix.*", F.lit("VP").alias("event_type"))
     # A step of more than a day is a clock being reset, not a stretch that was driven.
     joined = sensors.join(track_lengths(positions, max_gap_s=DAY_S), list(JOURNEY), "left")
     return joined.join(_off_path_shares(positions), list(JOURNEY), "left").select(*JOURNEY, *MEASURES)

@@ -12,7 +12,7 @@ from fleetwake.schema import JOURNEY, LINE
 from fleetwake.workspace import materialize
 
 
-def infer_route_shapes(events: DataFrame, points: int = 51, min_length_m: float = 200) -> DataFrame:
+def infer_route_shapes(events: DataFrame, points: int = 51) -> DataFrame:
     """A line of evenly spaced ``points`` per route and direction, with ``along_m`` from its start.
 
     Every track is sampled at the same shares of its own length, which makes slow and fast journeys
@@ -41,8 +41,7 @@ def infer_route_shapes(events: DataFrame, points: int = 51, min_length_m: float
     low, middle, high = (place(F.col("lat")[i], F.col("long")[i]) for i in range(3))
     in_order = Window.partitionBy(*LINE).orderBy("point_no")
     return (
-        measured.filter(F.col("total_cm") >= 100 * min_length_m)
-        .withColumn("index", F.explode(F.when(first <= last, F.sequence(first, last))))
+        measured.withColumn("index", F.explode(F.when(first <= last, F.sequence(first, last))))
         .groupBy(*LINE, (F.col("index") + 1).cast("int").alias("point_no"))
         .agg(quartiles("lat"), quartiles("long"), F.count("*").alias("journeys"))
         .withColumns({"place": middle, "spread_m": distance_m(low, high)})

@@ -177,3 +177,16 @@ def test_planted_oddities_rank_first_each_for_its_own_reason(spark):
         (23, "wrong_clock_share"),
     ]
     assert rows_of(ranked.filter(F.col("score") < 3).select("unusual_rank")) == [(n,) for n in range(5, 17)]
+
+
+def test_a_journey_without_any_position_message_ranks_first(spark):
+    rng = random.Random(3)
+    rows = [row for veh in range(6) for row in noisy_journey(rng, veh)] + [message(0, "ARS", veh=9)]
+    ranked = rows_of(outliers.unusual_journeys(events_frame(spark, rows)).select("unusual_rank", "veh", "reason"))
+    assert len(ranked) == 7 and ranked[0] == (1, 9, "unlocated_share")
+
+
+def test_a_route_of_150_metres_gets_a_shape(spark):
+    rows = [message(30 * n, **on_the_road(50 * n)) for n in range(4)]
+    shape = sorted(route_shapes.infer_route_shapes(events_frame(spark, rows), points=4).collect())
+    assert [point.along_m for point in shape] == pytest.approx([0, 50, 100, 150], abs=1)
