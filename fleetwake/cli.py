@@ -13,22 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 import fleetwake.queries
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
-from fleetwake.operators.manifest import availability_report
-from fleetwake.operators.requests import DEFAULT_BLOB_PREFIX, DEFAULT_RESULT_PREFIX
+from fleetwake.operators.manifest import availability_report, hourly_manifest
+from fleetwake.operators.requests import DEFAULT_BLOB_PREFIX, DEFAULT_RESULT_PREFIX, pair_feeds, require_distinct
 from fleetwake.plans.compact import compact_outputs
+from fleetwake.plans.daily_report import DailyReport
 from fleetwake.plans.extract import extract_dumps
-from fleetwake.plans.load import EventWarehouse
-from fleetwake.plans.mirror import mirror_status, update_mirror, verify_mirror
+from fleetwake.plans.load import EVENTS, EventWarehouse
+from fleetwake.plans.mirror import convert_mirror, fetch_from_web, mirror_status, update_mirror, verify_mirror
+from fleetwake.plans.refresh import refresh_extract
 from fleetwake.plans.selection import DumpSelection
 from fleetwake.plans.upsert import MessageArchive
+from fleetwake.sinks.lineage import run_log
 from fleetwake.sinks.mirror import Mirror
 from fleetwake.sinks.outputs import OutputFolder
 from fleetwake.sinks.tables import write_table
+from fleetwake.sources.tables import Tables
+from fleetwake.sources.web import WebStore
 from fleetwake.streaming.common import run_available
 from fleetwake.streaming.extract import stream_extract
+from fleetwake.workspace import scratch_path
 
 _ROWS_SHOWN = 100
 
+# Options that only some reports take, by the name of the parameter that receives each.
+_REPORT_OPTIONS = {
+    "out_dir": "where a report that writes files or tables puts them",
+    "from_day": "the first operating day that a model predicts; it learns from those before",
+    "before": "the first operating day that thinning leaves whole",
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
@@ -57,7 +70,7 @@ def reports() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _status(spark: SparkSession, args: argparse.Namespace) -> None:
     """Count the dumps that are missing, mirrored and still to copy."""
     report = availability_report(mirror_status(_dumps(spark, args), Mirror(spark, args.target)))
-    _show(report.drop("missing_names", "present_names").orderBy("file_date", "result_prefix"))
+    _show(_saved(report, args).drop("missing_names", "present_names").orderBy("file_date", "result_prefix"))
 
 
 def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,16 +79,40 @@ def _mirror(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"{len(report.copied)} copied, {len(report.present)} present, {len(report.missing)} missing")
 
 
+def _fetch(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Fetch what a mirror lacks from a web store, going on past addresses that are refused or fail."""
+    store, feeds = WebStore(spark, args.store), require_distinct(pair_feeds(args.blob_prefixes, args.result_prefixes))
+    manifest = hourly_manifest(spark, args.date, store.url, args.target, feeds, args.until)
+    _show(_saved(fetch_from_web(store, manifest, Mirror(spark, args.target)), args).orderBy("csv_name"))
+
+
+def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Save a mirror's rows as CSV with a header and readable times."""
+    convert_mirror(Mirror(spark, args.from_mirror), args.result_prefixes, args.to)
+
+
 def _verify(spark: SparkSession, args: argparse.Namespace) -> None:
     """Compare a mirror with the store, line by line."""
     findings = verify_mirror(_dumps(spark, args), Mirror(spark, args.target), args.repair)
-    _show(findings.filter("verdict != 'intact'").orderBy("csv_name"))
+    _show(_saved(findings, args).filter("verdict != 'intact' OR torn_end").orderBy("csv_name"))
 
 
 def _extract(spark: SparkSession, args: argparse.Namespace) -> None:
     """Filter dumps into CSV outputs."""
     report = extract_dumps(_dumps(spark, args), OutputFolder(spark, args.target), _spec(args))
     print(f"{report.dumps_extracted} extracted, {report.dumps_available} available, {report.dumps_tried} tried")
+    print(f"{report.rows_read} rows read, {report.rows_kept} kept")
+
+
+def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Replace the extracted rows of dumps or mirror copies that have changed since."""
+    changed = refresh_extract(_dumps(spark, args), OutputFolder(spark, args.target), _spec(args)).changed
+    print(f"{len(changed)} extracted again", *changed, sep="\n")
+
+
+def _log(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the rows read, rows kept and outputs written for each dump that an extract's target holds."""
+    _show(_saved(run_log(OutputFolder(spark, args.target)), args).orderBy("csv_name"))
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -94,7 +131,10 @@ def _adopt(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load dumps into a typed table, with a quarantine for unusable lines."""
-    print(f"{EventWarehouse(spark, args.target).load(_dumps(spark, args))} dumps loaded")
+    warehouse = EventWarehouse(spark, args.target)
+    print(f"{warehouse.load(_dumps(spark, args))} dumps loaded")
+    if args.daily_report:
+        print(f"{len(DailyReport(warehouse, args.daily_report).catch_up())} days renewed")
 
 
 def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -104,13 +144,17 @@ def _merge(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite CSV outputs without their duplicate rows."""
-    _show(compact_outputs(OutputFolder(spark, args.target), _spec(args)).orderBy("outfile"))
+    _show(_saved(compact_outputs(OutputFolder(spark, args.target), _spec(args)), args).orderBy("outfile"))
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a ready-made report over a folder of Parquet tables."""
-    result = reports()[args.name](spark, args.tables)
-    _show(write_table(result, args.save) if args.save else result)
+    """Run a ready-made report over a folder of Parquet tables, or over the events that ``load`` has written."""
+    report = reports()[args.name]
+    options = {name: getattr(args, name) for name in _REPORT_OPTIONS if getattr(args, name)}
+    if unknown := sorted(options.keys() - inspect.signature(report).parameters.keys()):
+        raise ValueError(f"{args.name} does not take {', '.join(map(_option, unknown))}")
+    tables = Tables(args.tables, args.loaded and f"{args.loaded}/{EVENTS}", args.since, args.until)
+    _show(_saved(report(spark, tables, **options), args))
 
 
 def _dumps(spark: SparkSession, args: argparse.Namespace) -> DumpSelection:
@@ -122,10 +166,22 @@ def _spec(args: argparse.Namespace) -> ExtractSpec:
     return ExtractSpec(args.routes, args.event_types, args.required, args.columns, args.template)
 
 
+def _saved(result: DataFrame, args: argparse.Namespace) -> DataFrame:
+    """Write the whole result to ``--save``, or else to scratch, since only its first rows are shown."""
+    path = args.save or scratch_path(result.sparkSession, "result")
+    saved = write_table(result, path)
+    print(f"the whole result is in {path}")
+    return saved
+
+
 def _show(result: DataFrame) -> None:
     result.show(_ROWS_SHOWN, truncate=60)
 
 
+def _option(name: str) -> str:
+    return f"--{name.replace('_', '-')}"
+
+
 def _items(text: str) -> list[str]:
     return text.split(",") if text else []
 
@@ -138,7 +194,11 @@ def _parser() -> argparse.ArgumentParser:
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target", required=True, help="the existing folder to work on")
 
+    save = argparse.ArgumentParser(add_help=False)
+    save.add_argument("--save", metavar="PATH", help="where to write the whole result, as a new Parquet table")
+
     date = argparse.ArgumentParser(add_help=False)
+    date.add_argument("--until", metavar="DATE", help="the last file date of a range")
     date.add_argument("date", help="the file date, as yyyy-MM-dd")
 
     feeds = argparse.ArgumentParser(add_help=False)
@@ -146,14 +206,13 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("result_prefixes", nargs="?", default=DEFAULT_RESULT_PREFIX, help="the feeds' names: a,b,...")
 
     dumps = argparse.ArgumentParser(add_help=False, parents=[date, feeds, target])
-    dumps.add_argument("--until", metavar="DATE", help="the last file date of a range")
     origin = dumps.add_mutually_exclusive_group(required=True)
     origin.add_argument("--store", help="a folder or an http(s) address")
     origin.add_argument("--from-mirror", metavar="MIRROR", help="read a mirror in place of the store")
 
     spec = argparse.ArgumentParser(add_help=False)
     for name in ("routes", "event_types", "columns"):
-        option, default = f"--{name.replace('_', '-')}", getattr(STANDARD_EXTRACT, name)
+        option, default = _option(name), getattr(STANDARD_EXTRACT, name)
         spec.add_argument(option, type=_items_or_all, default=default, help=f"all, or a list: {','.join(default)}")
     spec.add_argument("--required", type=_items, default=STANDARD_EXTRACT.required, help="columns a row must have")
     spec.add_argument("--template", default=STANDARD_EXTRACT.template, help="the outputs' names: %(default)s")
@@ -168,18 +227,31 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(job=job)
         return subparser
 
-    for job in (_status, _mirror, _load, _merge):
-        command(job, dumps)
-    command(_verify, dumps).add_argument("--repair", action="store_true", help="copy anew what is not intact")
+    command(_status, dumps, save)
+    command(_mirror, dumps)
+    command(_fetch, date, feeds, target, save).add_argument("--store", required=True, help="an http(s) address")
+    command(_verify, dumps, save).add_argument("--repair", action="store_true", help="copy anew what is not intact")
+    convert = command(_convert)
+    convert.add_argument("result_prefixes", type=_items, help="the feeds' names: a,b,...")
+    convert.add_argument("--from-mirror", metavar="MIRROR", required=True, help="the mirror to read")
+    convert.add_argument("--to", metavar="PATH", required=True, help="the CSV target to create or append to")
     command(_extract, dumps, spec)
+    command(_refresh, dumps, spec)
+    command(_log, target, save)
+    command(_load, dumps).add_argument("--daily-report", metavar="PATH", help="a route report to keep up to date")
+    command(_merge, dumps)
     watch = command(_watch, feeds, target, spec)
     watch.add_argument("--store", required=True, help="a folder")
     watch.add_argument("--every", default="1 minute", help="how often to look for new dumps: %(default)s")
     watch.add_argument("--once", action="store_true", help="catch up and stop")
-    command(_compact, target, spec)
+    command(_compact, target, spec, save)
     command(_adopt, target, spec)
-    report = command(_report)
+    report = command(_report, save)
     report.add_argument("name", choices=sorted(reports()), metavar="name", help="one of: %(choices)s")
-    report.add_argument("--tables", required=True, help="the folder of Parquet tables")
-    report.add_argument("--save", metavar="PATH", help="write the whole result as a new Parquet table")
+    report.add_argument("--tables", help="the folder of Parquet tables")
+    report.add_argument("--loaded", metavar="FOLDER", help="take the events from the target of the load job")
+    report.add_argument("--since", metavar="DATE", help="the first operating day of the events to read")
+    report.add_argument("--until", metavar="DATE", help="the last operating day of the events to read")
+    for name, meaning in _REPORT_OPTIONS.items():
+        report.add_argument(_option(name), help=meaning)
     return parser

@@ -15,7 +15,7 @@ from fleetwake.operators.transforms import format_datetime_columns
 from fleetwake.plans.extract import extract_archive
 from fleetwake.queries.sql_terms import EVENT_TERMS, extract, instant, iso_date, iso_instant
 from fleetwake.schema import export_schema
-from fleetwake.sinks.delimited import read_csv, write_csv
+from fleetwake.sinks.delimited import read_csv, read_records, write_csv
 from fleetwake.sources.tables import read_archive, read_events, read_table
 from fleetwake.workspace import output_folder
 
@@ -47,16 +47,16 @@ WHERE reason IS NOT NULL GROUP BY ALL"""
 
 def extract_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per output of earlier runs, the rows that it shares with the archive, lacks, or alone holds."""
-    return reconcile(read_archive(spark, data_dir), read_table(spark, data_dir, "past_extracts"))
+    return reconcile(read_archive(spark, data_dir), read_table(spark, data_dir, "published_extracts"))
 
 
 EXTRACT_RECONCILIATION_SQL = f"""
 WITH due AS ({ARCHIVE_EXTRACT_SQL}),
 sorted AS (
-    SELECT *, 'both' AS side FROM (FROM due INTERSECT FROM past_extracts)
-    UNION ALL SELECT *, 'archive' FROM (FROM due EXCEPT FROM past_extracts)
-    UNION ALL SELECT *, 'output' FROM (FROM past_extracts EXCEPT FROM due)
-    UNION ALL SELECT *, 'repeat' FROM (FROM past_extracts EXCEPT ALL SELECT DISTINCT * FROM past_extracts))
+    SELECT *, 'both' AS side FROM (FROM due INTERSECT FROM published_extracts)
+    UNION ALL SELECT *, 'archive' FROM (FROM due EXCEPT FROM published_extracts)
+    UNION ALL SELECT *, 'output' FROM (FROM published_extracts EXCEPT FROM due)
+    UNION ALL SELECT *, 'repeat' FROM (FROM published_extracts EXCEPT ALL SELECT DISTINCT * FROM published_extracts))
 SELECT 'hfp_' || oday || '_' || route || '_' || dir || '.csv.gz' AS outfile,
     count(*) FILTER (side = 'both') AS in_both, count(*) FILTER (side = 'archive') AS only_in_archive,
     count(*) FILTER (side = 'output') AS only_in_output, count(*) FILTER (side = 'repeat') AS repeats
@@ -157,3 +157,21 @@ CSV_APPEND_ROUND_TRIP_SQL = f"""{EVENT_TERMS}
 SELECT nullif(nullif(uuid, ''), 'NA') AS uuid, {iso_instant("tst")} AS tst, {iso_date("oday")} AS oday,
     nullif(nullif(route, ''), 'NA') AS route, nullif(nullif(headsign, ''), 'NA') AS headsign, spd, drst
 FROM events"""
+
+
+def export_quoted_text(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Save events with every text in quotes and numbers bare, so that route 01056 stays text; return the records."""
+    columns = ["uuid", "route", "dir", "oper", "veh", "oday", "tst", "headsign", "dl"]
+    path = f"{output_folder(spark, out_dir)}/events.csv.gz"
+    write_csv(read_events(spark, data_dir).select(columns), path, quote="all")
+    return read_records(spark, path)
+
+
+def _quoted(text: str) -> str:
+    return f"""'"' || replace({text}, '"', '""') || '"'"""
+
+
+EXPORT_QUOTED_TEXT_SQL = f"""{EVENT_TERMS}
+SELECT concat({_quoted("uuid")}, ',', {_quoted("route")}, ',', dir, ',', oper, ',', veh, ',',
+    {_quoted(iso_date("oday"))}, ',', {_quoted(iso_instant("tst"))}, ',', {_quoted("headsign")}, ',', dl) AS record
+FROM events"""

@@ -151,3 +151,23 @@ marked AS (
 SELECT {JOURNEY}, count(*) AS slots, count(*) FILTER (bunched) AS bunched_slots,
     min(slot) FILTER (bunched) AS first_bunched
 FROM marked GROUP BY ALL"""
+
+
+def route_time_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where along each route the time goes: to open doors, to being held up, or to driving."""
+    return service.route_time_profile(read_events(spark, data_dir))
+
+
+ROUTE_TIME_PROFILE_SQL = f"""{EVENT_TERMS},
+readings AS (
+    SELECT {JOURNEY}, tst, max(odo) AS odo, coalesce(bool_or(drst), false) AS doors_open
+    FROM rows_on_their_day WHERE event_type = 'VP' GROUP BY ALL HAVING max(odo) IS NOT NULL),
+steps AS (
+    SELECT *, lead(odo) OVER w AS next_odo, {seconds("tst", "lead(tst) OVER w")} AS step_s
+    FROM readings WINDOW w AS (PARTITION BY {JOURNEY} ORDER BY tst))
+SELECT route, dir, floor(odo / 100)::BIGINT * 100 AS section_m, count(DISTINCT ({JOURNEY})) AS journeys,
+    sum(if(doors_open, step_s, 0)) / journeys AS doors_s,
+    sum(if(NOT doors_open AND next_odo = odo, step_s, 0)) / journeys AS held_s,
+    sum(if(NOT doors_open AND next_odo > odo, step_s, 0)) / journeys AS driving_s
+FROM steps ANTI JOIN (FROM steps WHERE next_odo < odo) USING ({JOURNEY})
+WHERE step_s <= 30 GROUP BY route, dir, section_m"""

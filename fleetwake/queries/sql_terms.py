@@ -143,6 +143,6 @@ statuses AS (
     SELECT *, CASE WHEN NOT remote_file_exists THEN 'missing' WHEN local_copy IS NULL THEN 'pending'
         ELSE 'present' END AS status
     FROM manifest),
-lines AS (SELECT dumps.*, line_text FROM dumps JOIN dump_lines USING (blob_path)),
+lines AS (SELECT dumps.*, line_id, line_text FROM dumps JOIN dump_lines USING (blob_path)),
 line_fields AS ({split_fields("lines")}),
 dump_rows AS (SELECT {typed_columns()}, csv_name, len(fields) AS field_count FROM line_fields)"""

@@ -2,20 +2,75 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime
+from dataclasses import dataclass
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from fleetwake.files import literal_path
+from fleetwake.functions.times import DAY_S
+from fleetwake.operators.requests import Day, day_literal, parse_day
 from fleetwake.operators.transforms import cast_datetime_columns
+from fleetwake.schema import DATE_COLUMNS, RAW_COLUMNS, TIMESTAMP_COLUMNS
+
+
+@dataclass(frozen=True)
+class Tables:
+    """What to pass as any report's ``data_dir`` to take its events from elsewhere, or from some days only.
+
+    ``events`` is the path of a table with the 44 columns, with times as epoch milliseconds or already cast,
+    such as a warehouse's. ``first_day`` and ``last_day`` are operating days; files of other days are skipped.
+    """
+
+    folder: str | None = None
+    events: str | None = None
+    first_day: Day | None = None
+    last_day: Day | None = None
+
+
+def read_table(spark: SparkSession, data_dir: str | Tables, name: str) -> DataFrame:
+    folder = data_dir.folder if isinstance(data_dir, Tables) else data_dir
+    if folder is None:
+        raise ValueError(f"name the folder that holds the table {name}")
+    return spark.read.parquet(f"{folder}/{name}.parquet")
+
+
+def read_archive(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
+    """The events with their times as epoch milliseconds."""
+    events = _stored_events(spark, data_dir)
+    if not _is_cast(events):
+        return events
+    instants = {name: F.unix_micros(name) / 1000 for name in TIMESTAMP_COLUMNS}
+    return events.withColumns(instants | {name: F.unix_date(name) * (DAY_S * 1000.0) for name in DATE_COLUMNS})
+
+
+def read_events(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
+    """The events with their times as instants and dates."""
+    events = _stored_events(spark, data_dir)
+    return events if _is_cast(events) else cast_datetime_columns(events)
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+def _stored_events(spark: SparkSession, data_dir: str | Tables) -> DataFrame:
+    """Days are chosen by the stored ``oday``, before any cast, so that the scan can do it."""
+    tables = data_dir if isinstance(data_dir, Tables) else Tables(data_dir)
+    if tables.events is None:
+        events = read_table(spark, tables, "vehicle_events")
+    else:
+        events = spark.read.parquet(literal_path(str(tables.events))).select(*RAW_COLUMNS)
 
+    def start_of(day: Day, days_later: int = 0) -> Column:
+        if _is_cast(events):
+            return F.date_add(day_literal(day), days_later)
+        return F.lit(((parse_day(day) - datetime.date(1970, 1, 1)).days + days_later) * DAY_S * 1000.0)
 
-def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive as stored, with times as epoch milliseconds."""
-    return read_table(spark, data_dir, "vehicle_events")
+    if tables.first_day is not None:
+        events = events.filter(F.col("oday") >= start_of(tables.first_day))
+    if tables.last_day is not None:
+        events = events.filter(F.col("oday") < start_of(tables.last_day, 1))
+    return events
 
 
-def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archive with its times as instants and dates."""
-    return cast_datetime_columns(read_archive(spark, data_dir))
+def _is_cast(events: DataFrame) -> bool:
+    return isinstance(events.schema["oday"].dataType, T.DateType)

@@ -1,7 +1,7 @@
 import pytest
 
 from fleetwake.cli import main
-from tests.support import message, read_lines, upload
+from tests.support import DAY_MS, ODAY_MS, message, read_lines, rows_of, upload, visible, write_lines
 
 
 def test_mirror_then_extract_with_options(spark, tmp_path, store, target, capsys):
@@ -11,7 +11,11 @@ def test_mirror_then_extract_with_options(spark, tmp_path, store, target, capsys
     main(["mirror", *hours, "--store", str(store), "--target", f"{tmp_path}/mirror"])
     choices = ["--routes", "2550", "--event-types", "all", "--columns", "route,tst", "--template", "{route}.csv"]
     main(["extract", *hours, "--from-mirror", f"{tmp_path}/mirror", "--target", str(target), *choices])
-    assert capsys.readouterr().out == "1 copied, 0 present, 47 missing\n1 extracted, 1 available, 48 tried\n"
+    assert capsys.readouterr().out.splitlines() == [
+        "1 copied, 0 present, 47 missing",
+        "1 extracted, 1 available, 48 tried",
+        "2 rows read, 1 kept",
+    ]
     assert read_lines(target / "outfile=2550.csv") == ["route,tst", "2550,2024-10-29T12:00:00.000Z"]
 
 
@@ -25,3 +29,28 @@ def test_a_bad_argument_ends_with_a_message(spark, store, target, capsys):
     with pytest.raises(SystemExit, match="2"):
         main(["extract", "2024-13-01", "--store", str(store), "--target", str(target)])
     assert "bad_date" in capsys.readouterr().err
+
+
+def test_findings_are_saved_whole_and_outlast_a_repair(spark, tmp_path, store, target):
+    upload(store, "feed/2024-10-29-05", message())
+    write_lines(target / "vp_2024-10-29-05.csv", [])
+    hours = ["2024-10-21", "feed", "vp", "--until", "2024-10-30", "--store", str(store), "--target", str(target)]
+    main(["verify", *hours, "--repair", "--save", f"{tmp_path}/findings"])
+    main(["status", *hours, "--save", f"{tmp_path}/status"])
+    main(["compact", "--target", str(store), "--save", f"{tmp_path}/compaction"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/findings").select("verdict")) == [("incomplete",)]
+    assert [spark.read.parquet(f"{tmp_path}/{name}").count() for name in ("status", "compaction")] == [10, 0]
+
+
+def test_reports_read_chosen_days_of_what_was_loaded(spark, tmp_path, store, target):
+    upload(store, "feed/2024-10-29-05", *(message(n, oday=ODAY_MS + n * DAY_MS) for n in (-1, 0, 0, 1)))
+    places = ["--store", str(store), "--target", str(target), "--daily-report", f"{tmp_path}/daily"]
+    main(["load", "2024-10-29", "feed", "vp", *places])
+    assert len(visible(tmp_path / "daily")) == 3
+    chosen = ["--loaded", str(target), "--since", "2024-10-29", "--until", "2024-10-29"]
+    main(["report", "output_group_names", *chosen, "--save", f"{tmp_path}/groups"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/groups").select("oday")) == [("2024-10-29",)]
+    main(["report", "dedupe_events", *chosen, "--out-dir", f"{tmp_path}/clean"])
+    assert rows_of(spark.read.parquet(f"{tmp_path}/clean/events").select("oday")) == [(ODAY_MS,)]
+    with pytest.raises(SystemExit, match="2"):
+        main(["report", "output_group_names", *chosen, "--from-day", "2024-10-29"])

@@ -13,6 +13,7 @@ from fleetwake.operators.ranking import first_per_key
 from fleetwake.plans.load import judge_lines
 from fleetwake.queries import exports, journeys, models, quality, service, stops
 from fleetwake.sources.dumps import DumpFile, scan_lines, scan_raw
+from fleetwake.sources.tables import Tables
 from tests.support import message, upload
 
 
@@ -27,18 +28,24 @@ def plan_of(configure, capsys):
     return explain
 
 
-def test_the_extract_prunes_pushes_down_and_never_shuffles(spark, plan_of, sample_dir, store):
-    from_files = extract_rows(scan_raw(spark, str(upload(store, "dump", message()))))
-    for plan in map(plan_of, (exports.archive_extract(spark, sample_dir), from_files)):
-        assert plan.partition("ReadSchema: ")[2].count(":") == len(EXTRACT_COLUMNS)
-        assert "In(route, [1056,1059])" in plan and "In(event_type, " in plan
-        assert "Exchange" not in plan and "Python" not in plan
+def test_the_extract_prunes_pushes_down_and_never_shuffles(spark, plan_of, sample_dir):
+    plan = plan_of(exports.archive_extract(spark, sample_dir))
+    assert plan.partition("ReadSchema: ")[2].count(":") == len(EXTRACT_COLUMNS)
+    assert "In(route, [1056,1059])" in plan and "In(event_type, " in plan
+    assert "Exchange" not in plan and "Python" not in plan
 
 
-def test_a_line_is_parsed_once_and_only_if_it_names_a_route(spark, plan_of, store):
+def test_a_line_is_parsed_once_in_the_jvm_and_only_if_it_names_a_route(spark, plan_of, store):
     plan = plan_of(extract_lines(spark.read.text(str(upload(store, "dump", message()))).toDF("line_text")))
-    assert plan.count("from_csv") == 1
-    assert "Contains(value" in plan.partition("from_csv")[2]
+    assert plan.count("regexp_extract_all") == 1
+    assert "Contains(value" in plan.partition("regexp_extract_all")[2]
+    assert "Exchange" not in plan and "Python" not in plan
+
+
+def test_a_range_of_days_reaches_the_scan(spark, plan_of, sample_dir):
+    report = service.route_punctuality(spark, Tables(sample_dir, first_day="2024-10-23", last_day="2024-10-24"))
+    pushed = plan_of(report).partition("PushedFilters: ")[2]
+    assert "GreaterThanOrEqual(oday,1.7296416E12)" in pushed and "LessThan(oday,1.7298144E12)" in pushed
 
 
 @pytest.mark.parametrize(
