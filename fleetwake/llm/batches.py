@@ -38,6 +38,13 @@ class Words(NamedTuple):
     def letter_bounds(self) -> np.ndarray:
         return self.edges[self.bounds]
 
+    def pieces(self, max_bytes: int) -> Iterator[Words]:
+        """Stretches of whole words, which may end within a text. Each has bounds for all the texts."""
+        cuts = [*np.flatnonzero(np.diff(self.edges[:-1] // max_bytes, prepend=0)), len(self.edges) - 1]
+        for first, end in zip([0, *cuts], cuts):
+            edges = self.edges[first : end + 1]
+            yield Words(self.letters[edges[0] : edges[-1]], edges - edges[0], self.bounds.clip(first, end) - first)
+
     def to_arrow(self) -> pa.BinaryArray:
         """One element per word, with its space."""
         return binary_array(self.letters, self.edges)

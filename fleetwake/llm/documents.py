@@ -28,6 +28,9 @@ class Fields(NamedTuple):
         """The text as valid UTF-8, empty for null."""
         return F.make_valid_utf8(F.coalesce(column_named(self.text), F.lit(""))).alias("text")
 
+    def source_name(self) -> Column:
+        return column_named(self.source).cast("string").alias("source")
+
     def digest(self) -> Column:
         return sha256(self.whole_text()).alias("digest")
 

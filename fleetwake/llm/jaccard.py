@@ -9,6 +9,8 @@
 5. Only then are texts fetched, for the pairs that are left, and compared exactly.
 
 Pairs never become rows: they pass from step 4 to 5 as bitmaps, and leave as counts and a spanning forest.
+Exact copies cost time in proportion to their number. Counting the links among n different near copies exactly
+takes n * n comparisons; the tiles spread those over the cluster, each task holding two blocks at most.
 """
 
 from __future__ import annotations
@@ -140,8 +142,8 @@ def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts of each tile that have a pair left: each with its ``slot``, and a bitmap of its later ``partners``."""
-    rounds = range(minhash.HASHES_PER_ROUND, HASHES + 1, minhash.HASHES_PER_ROUND)
-    needed = [minhash.least_matches(compared, similarity.threshold, similarity.tolerance) for compared in rounds]
+    steps = range(minhash.HASHES_PER_STEP, HASHES + 1, minhash.HASHES_PER_STEP)
+    needed = [minhash.least_matches(compared, similarity.threshold, similarity.tolerance) for compared in steps]
     passed_on = ["low", "high", "node", "doc_id", "digest", "copies"]
 
     def prune(tile: pa.Table) -> pa.Table:

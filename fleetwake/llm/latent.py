@@ -197,7 +197,10 @@ def _striped(values: np.ndarray) -> pa.RecordBatch:
 
 
 def _add_up(stripes: DataFrame, dtype: str) -> np.ndarray:
-    """The sum of the arrays that tasks have :func:`_striped`. Each stripe is summed as a stream, by its own task."""
+    """The sum of the arrays that tasks have :func:`_striped`.
+
+    Each stripe is summed as a stream: first in enough shares to keep every core busy, and then those shares.
+    """
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = 0
@@ -205,5 +208,8 @@ def _add_up(stripes: DataFrame, dtype: str) -> np.ndarray:
             total = sum((np.frombuffer(values.as_py(), dtype) for values in batch["values"]), total)
         yield pa.record_batch({"stripe": batch["stripe"][:1], "values": [total.tobytes()]})
 
+    if (shares := stripes.sparkSession.sparkContext.defaultParallelism // _STRIPES) > 1:
+        share = F.pmod(F.xxhash64("values"), F.lit(shares)).alias("share")
+        stripes = stripes.groupBy("stripe", share).applyInArrow(add, stripes.schema)
     sums = stripes.groupBy("stripe").applyInArrow(add, stripes.schema).toArrow()
     return unpack_binary(sums.sort_by("stripe")["values"], dtype)[0]

@@ -12,7 +12,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from fleetwake.llm.batches import Words, binary_array, bounds_of, places_within, scramble, sums_within
 
 HASHES = 192
-HASHES_PER_ROUND = 32
+HASHES_PER_STEP = 32
 
 # Two different minima agree in 16 bits once in 65,536 times, which can only keep a pair, never lose one.
 HASH_TYPE = "<u2"
@@ -53,16 +53,16 @@ def least_matches(compared: int, threshold: float, tolerance: float) -> int:
 
 
 def prune_pairs(rows: np.ndarray, pairs: np.ndarray, needed: list[int]) -> np.ndarray:
-    """Compare signatures round by round, and drop each pair as soon as it has fewer matches than ``needed``.
+    """Compare signatures a few hashes at a time, and drop a pair once it has fewer matches than ``needed``.
 
     This is BayesLSH-Lite, from Satuluri and Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast
     Similarity Search" (2012). ``pairs`` has two rows of row numbers, and so has the result.
     """
-    rounds = [np.ascontiguousarray(part) for part in np.split(rows, len(needed), axis=1)]
+    steps = [np.ascontiguousarray(part) for part in np.split(rows, len(needed), axis=1)]
     survivors = []
     for alive in np.array_split(pairs, pairs.shape[1] // _PAIRS_AT_ONCE + 1, axis=1):
         matches = np.zeros(alive.shape[1], np.uint8)
-        for hashes, least in zip(rounds, needed):
+        for hashes, least in zip(steps, needed):
             matches += (hashes.take(alive[0], axis=0) == hashes.take(alive[1], axis=0)).sum(axis=1, dtype=np.uint8)
             alive, matches = alive[:, matches >= least], matches[matches >= least]
         survivors.append(alive)

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.values import column_named
 from fleetwake.llm.documents import WHITESPACE, Fields, word_count
 from fleetwake.llm.offsets import with_offsets
 from fleetwake.operators.joins import broadcast_if_small
@@ -45,7 +44,7 @@ class Mix:
 
         The document in which a source's budget ends is cut after the last word that fits.
         """
-        text, source = self.fields.whole_text(), column_named(self.fields.source).alias("source")
+        text, source = self.fields.whole_text(), self.fields.source_name()
         rows = self.docs.select(F.struct("*").alias("row"), self.key, source, text)
         words = _cut(word_count("text")).cast("int")
         pieces = F.split("text", F.lit(f"(?<=[^{WHITESPACE}])(?=[{WHITESPACE}])"), words + 1)
@@ -80,7 +79,7 @@ def plan_mix(
         raise ValueError("share must not be negative, and max_epochs must be positive")
     key = F.xxhash64(F.lit(seed), fields.doc_id(), fields.whole_text()).alias("key")
     size = word_count(fields.whole_text()).alias("size")
-    sizes = materialize(docs.select(fields.doc_id(), column_named(fields.source).alias("source"), key, size), "sizes")
+    sizes = materialize(docs.select(fields.doc_id(), fields.source_name(), key, size), "sizes")
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     budgets = materialize(_budgets(materialize(weighting(totals), "weights"), share, max_epochs), "budgets")
 

@@ -7,22 +7,19 @@ speculative attempt is never read, and a folder without a manifest is a write th
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterable, Iterator
 from itertools import groupby
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.files import Folder
+from fleetwake.operators.joins import spread_by
+from fleetwake.taskfiles import open_file
 
 MANIFEST = "manifest"
 
-_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 _STRETCH_BYTES = 4 << 20
 _MAX_GAP_BYTES = 64 << 10
 
@@ -33,21 +30,6 @@ def require_unwritten(folder: Folder) -> Folder:
     return folder
 
 
-def attempt_name(suffix: str) -> str:
-    """A file name that no other attempt uses, and that sorts by the task's partition."""
-    return f"{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}{suffix}"
-
-
-def create_file(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
-    return system.open_output_stream(path, compression=None, buffer_size=1 << 20)
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    system, path = _locate(uri)
-    return system.open_input_file(path)
-
-
 def read_exactly(file: pa.NativeFile, position: int, length: int) -> bytes:
     if min(position, length) < 0 or position + length > file.size():
         raise ValueError(f"{length} bytes from byte {position} on lie outside the file")
@@ -55,13 +37,9 @@ def read_exactly(file: pa.NativeFile, position: int, length: int) -> bytes:
 
 
 def in_file_order(ranges: DataFrame) -> DataFrame:
-    """Deal ``(file, position, length)`` rows out by stretch of file, so that one large file keeps many tasks busy.
-
-    The number of tasks is given outright, since Spark would judge the work by the size of these small rows.
-    """
-    tasks = int(ranges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Deal ``(file, position, length)`` rows out by stretch of file, so that one large file keeps many tasks busy."""
     stretch = F.floor(F.col("position") / _STRETCH_BYTES)
-    return ranges.repartition(tasks, "file", stretch).sortWithinPartitions("file", "position")
+    return spread_by(ranges, "file", stretch).sortWithinPartitions("file", "position")
 
 
 def read_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
@@ -87,11 +65,3 @@ def _close_runs(rows: Iterable[dict]) -> Iterator[list[dict]]:
 
 def _end(row: dict) -> int:
     return row["position"] + row["length"]
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path for a path as Hadoop spells it, which escapes nothing."""
-    scheme, _, rest = uri.partition(":")
-    if scheme == "file":
-        return fs.LocalFileSystem(), "/" + rest.lstrip("/")
-    return fs.FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe='/:@')}")

@@ -29,9 +29,10 @@ from pyspark.sql import functions as F
 from fleetwake.files import Folder, literal_path
 from fleetwake.llm.batches import binary_array, bounds_of, parts, places_within, unpack_binary
 from fleetwake.llm.offsets import with_offsets
-from fleetwake.llm.storage import MANIFEST, attempt_name, create_file, in_file_order, read_ranges, require_unwritten
+from fleetwake.llm.storage import MANIFEST, in_file_order, read_ranges, require_unwritten
 from fleetwake.llm.tokenizing import ID_TYPE
 from fleetwake.sinks.tables import write_table
+from fleetwake.taskfiles import attempt_name, create_file
 from fleetwake.workspace import materialize
 
 MAX_ID = (1 << 24) - 1

@@ -70,13 +70,12 @@ class SubwordClassifier:
             pull = np.zeros(1 << BUCKET_BITS, np.float32)
             pull.put(*shared.value)
             for texts in batches:
-                margins = np.zeros(len(texts))
+                total, count = np.zeros((2, len(texts)))
                 for rows in slices(texts, _SLICE_BYTES):
-                    kinds = list(_subwords(texts[rows]))
-                    total = sum(sums_within(pull[buckets], bounds) for buckets, bounds in kinds)
-                    count = sum(np.diff(bounds) for _, bounds in kinds)
-                    margins[rows] = total / np.maximum(count, 1) + bias
-                yield pa.array(np.exp(-np.logaddexp(0, -margins)))
+                    for buckets, bounds in _subwords(texts[rows]):
+                        total[rows] += sums_within(pull[buckets], bounds)
+                        count[rows] += np.diff(bounds)
+                yield pa.array(np.exp(-np.logaddexp(0, -total / np.maximum(count, 1) - bias)))
 
         return toxicity(text)
 
@@ -105,21 +104,24 @@ def drop_toxic(docs: DataFrame, model: SubwordClassifier, threshold: float, fiel
 
 
 def _subwords(texts: Texts) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The buckets and bounds of whole words, and then of each size of n-gram. Spaces mark a word's ends."""
-    words, shift = split_words(texts), np.uint64(64 - BUCKET_BITS)
-    yield (words.hashes() >> shift).view(np.int64), words.bounds
-    spaced = octets(np.insert(words.letters, 0, SPACE)).astype(np.uint64)
-    room = np.repeat(words.edges[1:] + 1, np.diff(words.edges)) - np.arange(len(words.letters))
-    for size in NGRAM_BYTES:
-        starts = np.flatnonzero(room >= size)
-        grams = spaced[starts] >> np.uint64(8 * (8 - size))
-        yield (grams * _FIBONACCI >> shift).view(np.int64), np.searchsorted(starts, words.letter_bounds)
+    """All subwords' buckets, in arrays of bounded size, each with the texts' bounds. Spaces mark a word's ends."""
+    shift = np.uint64(64 - BUCKET_BITS)
+    for words in split_words(texts).pieces(2 * _SLICE_BYTES):
+        yield (words.hashes() >> shift).view(np.int64), words.bounds
+        spaced = octets(np.insert(words.letters, 0, SPACE)).astype(np.uint64)
+        room = np.repeat(words.edges[1:] + 1, np.diff(words.edges)) - np.arange(len(words.letters))
+        for size in NGRAM_BYTES:
+            starts = np.flatnonzero(room >= size)
+            grams = spaced[starts] >> np.uint64(8 * (8 - size))
+            yield (grams * _FIBONACCI >> shift).view(np.int64), np.searchsorted(starts, words.letter_bounds)
 
 
 def _bags(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, bucket and count of each distinct subword of each text, ordered by text."""
-    keys = np.concatenate([owners(bounds) << BUCKET_BITS | buckets for buckets, bounds in _subwords(texts)])
-    keys, counts = np.unique(keys, return_counts=True)
+    kind = np.min_scalar_type(len(texts) << BUCKET_BITS)
+    keys = [(owners(bounds) << BUCKET_BITS | buckets).astype(kind) for buckets, bounds in _subwords(texts)]
+    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    keys = keys.astype(np.int64)
     return keys >> BUCKET_BITS, keys & (1 << BUCKET_BITS) - 1, counts
 
 

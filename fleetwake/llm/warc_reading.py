@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from fleetwake.files import Folder, literal_path
 from fleetwake.llm.batches import arrow_schema
-from fleetwake.llm.storage import MANIFEST, in_file_order, open_file, read_ranges
+from fleetwake.llm.storage import MANIFEST, in_file_order, read_ranges
 from fleetwake.llm.warc_writing import base32_sha1
 from fleetwake.llm.zips import GZIP_STREAM, STORED, Member, inflate, read_directory, read_member
 from fleetwake.operators.joins import broadcast_if_small, join_totals
+from fleetwake.taskfiles import open_file
 from fleetwake.workspace import materialize
 
 _MEMBER = "file string, name string, method int, position bigint, stored_size bigint, size bigint, crc32 bigint"

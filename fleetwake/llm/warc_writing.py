@@ -23,9 +23,10 @@ from fleetwake.files import Folder
 from fleetwake.functions.values import column_named
 from fleetwake.llm.batches import parts
 from fleetwake.llm.documents import sha256
-from fleetwake.llm.storage import MANIFEST, attempt_name, create_file, require_unwritten
+from fleetwake.llm.storage import MANIFEST, require_unwritten
 from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.sinks.tables import write_table
+from fleetwake.taskfiles import attempt_name, create_file
 from fleetwake.workspace import materialize
 
 _ARCHIVE = "data.warc.gz"

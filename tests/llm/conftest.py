@@ -6,7 +6,8 @@ from tests.llm.support import TABLES, prose, reworded
 
 # Texts and addresses made up to sit on the edges of the definitions.
 ODD_TEXTS = [
-    *(None, "", " \t\r\n\v\f", "a", "A", "É", "é", "İstanbul ΟΔΟΣ", "a\0b c\x1cd e\xa0f\u2028g", "🚋 <|endoftext|> it's"),
+    *(None, "", " \t\r\n\v\f", "a", "A", "É", "é", "İstanbul ΟΔΟΣ"),
+    *("a\0b c\x1cd e\xa0f\u2028g", "🚋 <|endoftext|> it's"),
     *("MIT License mit-license", "general\npublic_LICENSE; Apache  license", "mit licensed émit license", "x" * 70_000),
     *(prose(1, 200), prose(1, 200).upper(), reworded(prose(1, 200), 2), prose(2, 30_000), "one two three four"),
     *("one two three four five", "one  two three four five\n", f"{prose(3, 50)} {prose(4, 30)} {prose(5, 50)}"),

@@ -46,9 +46,17 @@ def test_the_distributed_svd_finds_the_singular_values_of_the_dense_one(spark):
     assert np.linalg.norm(dense @ vectors, axis=0) == pytest.approx(values, rel=1e-3)
 
 
+def test_counts_are_the_same_when_a_large_cluster_adds_them_in_two_steps(spark, monkeypatch):
+    texts = documents(spark, [(n, prose(n, 50)) for n in range(30)]).repartition(5)
+    weights, passages = latent.term_weights(texts)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 128)
+    in_two_steps = latent.term_weights(texts)
+    assert np.array_equal(in_two_steps[0], weights) and in_two_steps[1] == passages == 90
+
+
 def test_quoted_and_reworded_items_are_found_with_fewer_dimensions_than_items(spark):
     items = [prose(n, random.Random(n).randint(8, 90)) for n in range(400)]
-    quoted = [(n, buried(items[n].title().replace(" ", ", ", 3).replace("Ä", "ä").replace("Ñ", "ñ"), n)) for n in range(400)]
+    quoted = [(n, buried(items[n].replace("a", "A").replace(" ", ", ", 3), n)) for n in range(400)]
     changed = [(400 + n, buried(reworded(items[n], len(items[n].split()) // 4, n), n)) for n in range(400)]
     shuffled = [(800 + n, buried(" ".join(sorted(items[n].split())), n)) for n in range(400) if len(items[n]) > 200]
     docs = documents(spark, [*quoted, *changed, *shuffled, *((2000 + n, prose(-1000 - n, 200)) for n in range(300))])

@@ -1,7 +1,5 @@
 import re
 
-import pytest
-
 from fleetwake.llm.licenses import Rule, scan_licenses, standard_rules
 from tests.llm.support import documents, prose
 from tests.support import rows_of
@@ -64,5 +62,5 @@ def test_overlaps_are_resolved_by_priority_then_length_then_order(spark):
 def test_odd_rows_and_the_very_end_of_a_long_text(spark):
     rows = [(None, None), (1, "..."), (1, "..."), (2, prose(1, 300_000) + " WTFPL"), (3, "MIT license " * 20_000)]
     scanned = scan_licenses(documents(spark, rows, True)).selectExpr("doc_id", "n_words", "size(detections)", "labels")
-    expected = [(None, 0, 0, []), (1, 0, 0, []), (1, 0, 0, []), (2, 300_001, 1, ["wtfpl"]), (3, 40_000, 39_999, ["mit"])]
+    expected = [(None, 0, 0, []), *[(1, 0, 0, [])] * 2, (2, 300_001, 1, ["wtfpl"]), (3, 40_000, 39_999, ["mit"])]
     assert rows_of(scanned) == expected

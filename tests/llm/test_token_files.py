@@ -62,6 +62,7 @@ def test_odd_rows_come_back_in_order_from_many_files_and_frames(spark, configure
     id_of_rank, frames = np.fromfile(folder / "ranks.u32", "<u4"), sorted(manifest.collect())
     assert id_of_rank[:2].tolist() == [9, 8] and len(frames) > len(list(folder.glob("*.svb"))) > 2
     stored = [(folder / frame.name).read_bytes()[frame.position :][: frame.length] for frame in frames]
-    assert b"".join(decode_frame(frame, id_of_rank)[1].tobytes() for frame in stored) == b"".join(ids for _, ids in rows)
+    stream = np.concatenate([decode_frame(frame, id_of_rank)[1] for frame in stored])
+    assert stream.tobytes() == b"".join(ids for _, ids in rows)
     with pytest.raises(ValueError, match="damaged"):
         decode_frame(stored[0][:-1], id_of_rank)
