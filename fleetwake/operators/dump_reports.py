@@ -31,7 +31,8 @@ def stage_counts(dumps: DataFrame, lines: DataFrame, spec: ExtractSpec = STANDAR
     """Per dump, the rows that an extract reads, those left after each filter, and the outputs they reach."""
     # A line that names none of the routes only has to be counted, so it is not parsed.
     text = F.when(may_be_extracted(spec), F.col("line_text"))
-    rows = parse_every_line(sealed(lines.filter(~is_blank("line_text")).withColumn("line_text", text)), spec.columns_read)
+    counted = sealed(lines.filter(~is_blank("line_text")).withColumn("line_text", text))
+    rows = parse_every_line(counted, spec.columns_read)
     on_route = is_one_of("route", spec.routes)
     of_type = on_route & is_one_of("event_type", spec.event_types)
     stages = {

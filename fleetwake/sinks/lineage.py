@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fleetwake.files import literal_path
@@ -113,9 +113,11 @@ def contributions(outputs: OutputFolder) -> DataFrame:
 
 def run_log(outputs: OutputFolder) -> DataFrame:
     """``rows_read``, ``rows_kept`` and ``outputs_written`` of every dump that the target holds, even an empty one."""
-    kept = F.when(F.col(OUTFILE).isNotNull(), F.col("rows")).otherwise(0)
-    figures = F.sum("rows").alias("rows_read"), F.sum(kept).alias("rows_kept"), F.count(OUTFILE).alias("outputs_written")
-    return contributions(outputs).groupBy("csv_name").agg(*figures)
+    return contributions(outputs).groupBy("csv_name").agg(*_row_counts(), F.count(OUTFILE).alias("outputs_written"))
+
+
+def _row_counts() -> list[Column]:
+    return [F.sum("rows").alias("rows_read"), F.sum(F.nvl2(OUTFILE, "rows", F.lit(0))).alias("rows_kept")]
 
 
 def _numbered(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -135,8 +137,8 @@ def _new_log() -> str:
 
 
 def _write_log(log: DataFrame, path: str) -> RowCounts:
-    totals, kept = Observation(), F.when(F.col(OUTFILE).isNotNull(), F.col("rows")).otherwise(0)
-    log.observe(totals, F.sum("rows").alias("rows_read"), F.sum(kept).alias("rows_kept")).write.parquet(path)
+    totals = Observation()
+    log.observe(totals, *_row_counts()).write.parquet(path)
     return RowCounts(**totals.get)
 
 

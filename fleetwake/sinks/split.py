@@ -35,7 +35,8 @@ class SplitTable(BatchFolder):
 
     def write(self, rows: DataFrame, replacing: Sequence[str] = (), progress: int | None = None) -> None:
         """Add rows in place of all that the ``replacing`` folders hold, and note the ``progress``, in one commit."""
-        with self.batch(replaces=self.files(replacing), progress=self.progress if progress is None else progress) as path:
+        progress = self.progress if progress is None else progress
+        with self.batch(replaces=self.files(replacing), progress=progress) as path:
             rows.to(self._schema).hint("rebalance", self._column).write.partitionBy(self._column).parquet(path)
 
     @property

@@ -33,7 +33,8 @@ PROBE_SCHEMA = pa.schema(
     {"outcome": pa.string(), "http_status": pa.int32(), "size": pa.int64(), "ranged": pa.bool_(), "tries": pa.int32()}
 )
 DOWNLOAD_SCHEMA = pa.schema(
-    dict.fromkeys(["csv_name", "outcome", "saved_as"], pa.string()) | dict.fromkeys(["http_status", "tries"], pa.int32())
+    dict.fromkeys(["csv_name", "outcome", "saved_as"], pa.string())
+    | dict.fromkeys(["http_status", "tries"], pa.int32())
 )
 PIECE_SCHEMA = pa.schema(
     dict.fromkeys(["csv_name", "blob_path"], pa.string()) | dict.fromkeys(["size", "piece", "piece_end"], pa.int64())

@@ -83,7 +83,8 @@ def test_only_text_is_quoted_and_every_part_has_its_header(spark, configure, mon
 
 
 def test_rows_from_a_table_are_written_in_time_order(spark, target):
-    write_partitioned(events_frame(spark, [message(n * 7 % 10) for n in range(10)]).select("dir", "tst"), target, "{dir}")
+    events = events_frame(spark, [message(n * 7 % 10) for n in range(10)])
+    write_partitioned(events.select("dir", "tst"), target, "{dir}")
     assert read_lines(target / "outfile=1")[1:] == [f"1,2024-10-29T12:00:0{n}.000Z" for n in range(10)]
 
 

@@ -166,7 +166,7 @@ def test_conversion_reads_one_copy_of_each_hour(tmp_path, target, mirror):
     ]
 
 
-def test_extracting_from_the_mirror_takes_old_copies_and_new(spark, monkeypatch, tmp_path, store, target, dumps, mirror):
+def test_extracting_reads_old_copies_and_new_ones_once(spark, monkeypatch, tmp_path, store, target, dumps, mirror):
     line = dump_line(message())
     put(store, 0, [line] * 4)
     put(store, 1, [line] * 8)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetwake import workspace
 from fleetwake.operators.dump_reports import parse_problems
-from fleetwake.operators.extract import EXTRACT_COLUMNS, WHOLE_ARCHIVE, extract_lines, extract_rows
+from fleetwake.operators.extract import EXTRACT_COLUMNS, WHOLE_ARCHIVE, extract_lines
 from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.operators.ranking import first_per_key
 from fleetwake.plans.load import judge_lines

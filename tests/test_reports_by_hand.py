@@ -65,7 +65,8 @@ CASES = {
     "stage_counts": Case(
         store(
             {
-                "a/29-00": ["", " ", "\t", "1056", m(route="01056"), m(0, "vp"), m(oday="NaN"), m(), m(oday=ODAY_MS + 1)],
+                "a/29-00": ["", " ", "\t", "1056", m(route="01056"), m(0, "vp"), m(oday="NaN")]
+                + [m(), m(oday=ODAY_MS + 1)],
                 "a/29-01": [],
                 "a/29-02": [m(route=' "1059" '), m(route="1059\t"), m(dir=2), m(dir="2.0")],
                 "a/29-24": [m()],
@@ -106,8 +107,8 @@ CASES = {
         [*[(24, 0, 24, 0, 0, "")] * 2, (24, 2, 22, 1, 1, "a_2024-10-29-01.csv")],
     ),
     "output_group_names": Case(
-        [m(), m(oday=ODAY_MS + 1), m(oday=ODAY_MS - 1), m(dir=10), m(dir=2), m(route="01056"), m(route="1056 3", dir=-1)]
-        + [m(oday=math.nan), m(route=None)],
+        [m(), m(oday=ODAY_MS + 1), m(oday=ODAY_MS - 1), m(dir=10), m(dir=2), m(route="01056")]
+        + [m(route="1056 3", dir=-1), m(oday=math.nan), m(route=None)],
         "group_no outfile",
         [
             (number, f"hfp_2024-10-{name}.csv.gz")
@@ -117,7 +118,7 @@ CASES = {
         ],
     ),
     "extract_reconciliation": Case(
-        {"vehicle_events": raw_table(m(veh=veh) for veh in (1, 1, 2, 3)), "published_extracts": published(1, 1, 1, 4, 4)},
+        {"vehicle_events": raw_table(m(veh=n) for n in (1, 1, 2, 3)), "published_extracts": published(1, 1, 1, 4, 4)},
         "in_both only_in_archive only_in_output repeats",
         [(1, 2, 1, 3)],
     ),
@@ -161,7 +162,7 @@ CASES = {
         [(300, 2, True), (900, 2, True), (900.001, None, False)],
     ),
     "repair_event_times": Case(
-        [m(received_at=NOON_MS + 2000), m(tst=5, received_at=NOON_MS + 302_000), m(tst=None, received_at=NOON_MS + 302_001)],
+        [m(tst=tst, received_at=NOON_MS + ms) for tst, ms in ((NOON_MS, 2000), (5, 302_000), (None, 302_001))],
         "repaired_tst latency_ms",
         [(300, 2000), (302.001, None)],
     ),
@@ -310,7 +311,8 @@ CASES = {
         [(4, 2, 30, 60)],
     ),
     "occupancy_profile": Case(
-        [m(0, "PDE", stop=s, veh=v, occu=o) for s, v, o in ((1, 1, 80), (1, 1, 101), (1, 2, 79), (2, 1, 100), (2, 2, 59))],
+        [m(0, "PDE", stop=s, veh=v, occu=o) for s, v, o in ((1, 1, 80), (1, 1, 101), (1, 2, 79))]
+        + [m(0, "PDE", stop=2, veh=1, occu=100), m(0, "PDE", stop=2, veh=2, occu=59)],
         "stop departures mean_occu max_occu crowded_share is_peak",
         [(1, 2, 79.5, 80, 0.5, True), (2, 2, 79.5, 100, 0.5, False)],
     ),
