@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.basics import is_type, timed_rows, vehicle_id, visits
 from fleetwake.functions.geo import cube_of, cubes_near, distance_m, is_located
 from fleetwake.functions.times import add_seconds, seconds_between, slot_start, time_slot
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import join_in_lanes, join_totals
 from fleetwake.schema import JOURNEY, LINE
 from fleetwake.workspace import materialize
 
@@ -21,7 +21,7 @@ def transfer_waits(events: DataFrame, min_wait_s: int = 60, max_wait_s: int = 18
     Arrivals are never paired with all departures. Each asks once per line that leaves its stop about
     then, and one sorted pass over that line's departures in that time slot gives the answer.
     """
-    calls = visits(events)
+    calls = materialize(visits(events).select(*LINE, "stop", "arrival", "departure"), "calls")
     # A passenger who is ready in one slot can only catch a departure in that slot or the next.
     slot = time_slot("departure", max_wait_s)
     departures = (
@@ -31,15 +31,15 @@ def transfer_waits(events: DataFrame, min_wait_s: int = 60, max_wait_s: int = 18
         .distinct()
     )
     queue = ["stop", "slot", "to_route", "to_dir"]
-    questions = (
+    arrivals = (
         calls.dropna(subset="arrival")
         .groupBy("stop", F.col("route").alias("from_route"), F.col("dir").alias("from_dir"), "arrival")
         .agg(F.count("*").alias("arrivals"))
         .withColumn("ready", add_seconds("arrival", min_wait_s))
         .withColumn("slot", time_slot("ready", max_wait_s))
-        .join(departures.select(*queue).distinct(), ["stop", "slot"])
-        .filter(F.col("from_route") != F.col("to_route"))
     )
+    questions = join_in_lanes(arrivals, departures.select(*queue).distinct(), ["stop", "slot"])
+    questions = questions.filter(F.col("from_route") != F.col("to_route"))
     latest_first = (
         Window.partitionBy(*queue)
         .orderBy(F.coalesce("departure", "ready").desc(), F.col("departure").isNull())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.basics import MAX_RIDE_S, hops, is_type, on_their_day, timed_rows, visits
 from fleetwake.functions.times import HOUR_S, MICROS_PER_SECOND, add_seconds, micros_between, seconds_between, time_slot
 from fleetwake.functions.values import floor_div
-from fleetwake.operators.joins import join_totals, sealed, spread_by
+from fleetwake.operators.joins import join_in_lanes, join_totals, sealed
 from fleetwake.operators.quantiles import excess_over_percentile, percentile, rank_values, value_count
 from fleetwake.operators.sequences import (
     along_order,
@@ -46,20 +46,18 @@ def stop_pair_travel_times(events: DataFrame, max_ride_s: int = MAX_RIDE_S, call
     """Observed ride times between every two stops that one journey connects.
 
     A departure meets only its journey's arrivals in the two time slots that a ride can end in. A journey
-    visits a stop once, so it never gives more rides than the result has rows. One with very many calls has
-    its departures dealt into lanes, each with a copy of the arrivals, so that many tasks share its pairs.
+    visits a stop once, so it never gives more rides than the result has rows, and many tasks share those of
+    a journey with very many calls. Equal rides are counted at once, and all figures come from those counts.
     """
     calls = materialize(visits(events).drop("dwell_s"), "calls")
-    lanes = calls.groupBy(*JOURNEY).agg(F.ceil(F.count("*") / calls_per_lane).alias("lanes"))
-    calls = join_totals(calls, lanes.filter(F.col("lanes") > 1), JOURNEY, "left").fillna(1, "lanes")
     slots = F.array(time_slot("departure", max_ride_s), time_slot(add_seconds("departure", max_ride_s), max_ride_s))
-    leaving = calls.withColumns({"slot": F.explode(slots), "lane": F.pmod(F.xxhash64("stop"), "lanes")})
-    every_lane = F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    arriving = calls.withColumns({"slot": time_slot("arrival", max_ride_s), "lane": every_lane})
-    meeting, pair = [*JOURNEY, "slot", "lane"], ["from_stop", "to_stop"]
+    leaving = calls.select(*JOURNEY, F.col("stop").alias("from_stop"), "departure", F.explode(slots).alias("slot"))
+    arriving = calls.select(
+        *JOURNEY, F.col("stop").alias("to_stop"), "arrival", time_slot("arrival", max_ride_s).alias("slot")
+    )
+    pair = ["from_stop", "to_stop"]
     rides = (
-        spread_by(leaving.select(*meeting, F.col("stop").alias("from_stop"), "departure"), *meeting)
-        .join(arriving.select(*meeting, F.col("stop").alias("to_stop"), "arrival").hint("merge"), meeting)
+        join_in_lanes(leaving, arriving, [*JOURNEY, "slot"], calls_per_lane)
         .withColumn("ride_s", seconds_between("departure", "arrival"))
         .filter((F.col("from_stop") != F.col("to_stop")) & (F.col("ride_s") > 0) & (F.col("ride_s") <= max_ride_s))
         .groupBy(*pair, "route", "ride_s")

@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.workspace import materialize
 
 # The block functions travel with the job, so executors need no copy of this package.
@@ -45,20 +45,17 @@ def shortest_paths(links: DataFrame, sources: DataFrame, keep_together: Sequence
     """The least total ``cost`` from any source ``node`` to each node it reaches over ``(src, dst, cost)``.
 
     Costs must be positive. Links with the same ``keep_together`` values are placed in the same block
-    where they fit; naming something that runs along paths, such as a route, saves passes.
+    where they fit; naming something that runs along paths, such as a route, saves passes. Links are sorted
+    once, and stay where they are for as long as the costs found are few enough to broadcast.
     """
-    links = links.withColumns({end: F.col(end).cast("bigint") for end in ("src", "dst")})
+    order = [*keep_together, "src", "dst"]
+    links = links.repartitionByRange(*order).sortWithinPartitions(*order)
+    links = materialize(links.selectExpr("bigint(src) src", "bigint(dst) dst", "double(cost) cost"), "links")
     best = materialize(sources.select(F.col("node").cast("bigint"), F.lit(0.0).alias("cost")).distinct(), "paths")
     while True:
-        known = best.select(F.col("node").alias("src"), F.col("cost").alias("reached"))
-        order = [*keep_together, "src", "dst"]
-        offers = (
-            links.join(known, "src", "left")
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-            .select("src", "dst", F.col("cost").cast("double"), F.coalesce("reached", F.lit(np.inf)).alias("reached"))
-            .mapInArrow(_relax, "node bigint, cost double")
-        )
+        known = broadcast_if_small(best.select(F.col("node").alias("src"), F.col("cost").alias("reached")))
+        with_costs = links.join(known, "src", "left").fillna(np.inf, "reached")
+        offers = with_costs.mapInArrow(_relax, "node bigint, cost double")
         merged = (
             best.select("node", "cost", F.col("cost").alias("before"))
             .unionByName(offers, allowMissingColumns=True)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwake.functions.values import ColumnLike, column_named
+from fleetwake.workspace import materialize
 
 MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
@@ -49,6 +50,20 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: Sequence[str], how: st
     return sealed(sealed(rows).join(sealed(totals), list(keys), how))
 
 
+def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_per_lane: int = 200) -> DataFrame:
+    """An inner join in which a key may give far more rows than it reads. ``left`` is read twice.
+
+    Adaptive execution goes by the bytes read and would not split such a key. So a key's left rows are dealt
+    into as many lanes as they need, each with a copy of its right rows.
+    """
+    lanes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_lane).alias("_lanes"))
+    crowded, count = broadcast_if_small(materialize(lanes.filter("_lanes > 1"), "lanes")), F.nvl("_lanes", F.lit(1))
+    left = left.join(crowded, list(keys), "left").withColumn("_lane", F.pmod(F.xxhash64(*left.columns), count))
+    right = right.join(crowded, list(keys), "left").withColumn("_lane", F.explode(F.sequence(F.lit(0), count - 1)))
+    meeting = [*keys, "_lane"]
+    return spread_by(left.drop("_lanes"), *meeting).join(right.drop("_lanes").hint("merge"), meeting).drop("_lane")
+
+
 def spread_by(df: DataFrame, *keys: ColumnLike) -> DataFrame:
     """Deal small rows that stand for much work over all shuffle partitions.
 
