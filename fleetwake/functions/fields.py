@@ -21,25 +21,37 @@ _CONVERSIONS = {
     "boolean": r"CASE WHEN {0} RLIKE r'^(?i:true|t|1|false|f|0)\z' THEN try_cast({0} AS BOOLEAN) END",
 }
 
-# One field with the comma after it: quoted, with inner quotes doubled, or else all up to that comma.
-_FIELD = r'( *+"[^"]*+(?:""[^"]*+)*+" *+|[^,]*+),'
+# A line cannot hold a line feed, so that can stand in for the commas that separate fields.
+_SEPARATOR = "\n"
 
 
 def split_fields(line: ColumnLike, limit: int) -> Column:
-    """A line's fields without their padding and quotes. Of more than ``limit``, only that many are given."""
-    line = _without_line_end(as_column(line))
+    """The first ``limit`` fields of a line, without their padding and quotes.
 
-    def bare(field: Column) -> Column:
-        field = F.trim(field)
-        unquoted = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.like('"%"'), unquoted).otherwise(field)
+    Cut at its quotes, a line's stretches lie outside and inside of them in turn. That takes a few steps per
+    line, where a pattern for fields would take 44. A quote that nothing closes is an ordinary character.
+    """
 
-    # Most lines have neither quotes nor padding, and are simply cut at their commas.
-    cut = F.split(line, ",", limit + 1)
-    padded = line.contains(" ,") | line.contains(", ") | line.startswith(" ") | line.endswith(" ")
-    matched = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
-    careful = F.transform(F.slice(matched, 1, limit), bare)
-    return F.when(line.contains('"') | padded, careful).otherwise(F.slice(cut, 1, limit))
+    def separated(outside: Column) -> Column:
+        padded = F.regexp_replace(outside, "(?:(?<! ) ++)?, *+", _SEPARATOR)
+        return F.when(_has_padded_comma(outside), padded).otherwise(F.replace(outside, F.lit(","), F.lit(_SEPARATOR)))
+
+    def joined(stretches: Column) -> Column:
+        def resolved(stretch: Column, number: Column) -> Column:
+            is_last = number == F.size(stretches) - 1
+            return (
+                F.when(number % 2 == 1, F.when(is_last, F.concat(F.lit('"'), separated(stretch))).otherwise(stretch))
+                .when((stretch == "") & (number > 0) & ~is_last, '"')
+                .otherwise(F.trim(separated(stretch)))
+            )
+
+        return F.array_join(F.transform(stretches, resolved), "")
+
+    line = F.trim(_without_line_end(as_column(line)))
+    # As the one element of an array, the line is cut only once, however often its stretches are referred to.
+    careful = F.split(F.transform(F.array(F.split(line, '"')), joined)[0], _SEPARATOR, limit + 1)
+    plain = F.split(line, ",", limit + 1)
+    return F.slice(F.when(line.contains('"') | _has_padded_comma(line), careful).otherwise(plain), 1, limit)
 
 
 def parse_field(field: str, kind: str) -> Column:
@@ -51,5 +63,9 @@ def is_blank(line: ColumnLike) -> Column:
     return F.ltrim(line).isin("", "\r")
 
 
+def _has_padded_comma(text: Column) -> Column:
+    return text.contains(" ,") | text.contains(", ")
+
+
 def _without_line_end(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)

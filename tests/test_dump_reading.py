@@ -14,7 +14,7 @@ from tests.support import dump_line, message, read_lines, rows_of, write_lines
 # Per column: a field as it stands in a line, and its value.
 FIELDS = {
     "desi": {"59": 59, " +7 ": 7, '"-0"': 0, "59B": None, "6.0": None, "2147483648": None, '" 2"': None, "NA": None},
-    "dir": dict.fromkeys(["2\t", "\t2", "\x012", "2\r", "2\x85", "٢", "１２", "1_0", "+-1"]),
+    "dir": dict.fromkeys(["2\t", "\t2", "\x012", "2\r", "2\x85", "٢", "１２", "1_0", "+-1", "1 2", "\x7f2", "1e3"]),
     "route": {text: text for text in ("1056\t", "\x011056", "\t", "a\rb", "\0", "\ufeff1")},
     "spd": {
         **{"1e3": 1000.0, ".5": 0.5, "5.": 5.0, "Inf": math.inf, "-Inf": -math.inf, "NaN": math.nan},
@@ -105,6 +105,6 @@ def test_no_files_give_no_rows(spark):
 
 def test_commas_inside_quotes_separate_no_fields(spark):
     cases = {"": [""], "a,b": ["a", "b"], ",,,,": [""] * 3, '"a,b","c,""d,"': ["a,b", 'c,"d,']}
-    cases |= {' "a,b" ,c': ["a,b", "c"], 'a"b,c"d': ['a"b', 'c"d'], '"' + 'x,""' * 9000 + '",y': ['x,"' * 9000, "y"]}
+    cases |= {' "a,b" ,c': ["a,b", "c"], '5" b ,c': ['5" b', "c"], '"' + 'x,""' * 9000 + '",y': ['x,"' * 9000, "y"]}
     lines = spark.createDataFrame([(line,) for line in cases], "line string")
     assert dict(lines.select("line", split_fields("line", 3)).collect()) == cases

@@ -37,8 +37,8 @@ def test_the_extract_prunes_pushes_down_and_never_shuffles(spark, plan_of, sampl
 
 def test_a_line_is_parsed_once_in_the_jvm_and_only_if_it_names_a_route(spark, plan_of, store):
     plan = plan_of(extract_lines(spark.read.text(str(upload(store, "dump", message()))).toDF("line_text")))
-    assert plan.count("regexp_extract_all") == 1
-    assert "Contains(value" in plan.partition("regexp_extract_all")[2]
+    assert plan.count("array_join") == 1
+    assert "Contains(value" in plan.partition("array_join")[2]
     assert "Exchange" not in plan and "Python" not in plan
 
 
