@@ -79,7 +79,8 @@ def extract_dumps(dumps: DumpSelection, outputs: OutputFolder, spec: ExtractSpec
     rows_read = rows_kept = 0
     for batch in dumps.in_batches([available[name] for name in pending]):
         own = {dump.csv_name: versions[dump.csv_name] for dump in batch}
-        counts = append_dumps(outputs, sift_lines(dumps.store.lines(batch), spec), own, spec)
+        with sift_lines(outputs, dumps.store.lines(batch), spec) as sifted:
+            counts = append_dumps(outputs, sifted, own, spec)
         rows_read, rows_kept = rows_read + counts.rows_read, rows_kept + counts.rows_kept
         log.info("%s to %s: read %d rows, kept %d", batch[0].csv_name, batch[-1].csv_name, *counts)
     return ExtractReport(dumps.hours_expected(), len(available), len(pending), rows_read, rows_kept, tuple(changed))

@@ -43,8 +43,8 @@ def refresh_extract(dumps: DumpSelection, outputs: OutputFolder, spec: ExtractSp
     withdrawn = given()
     for extract, note in extract_notes(outputs).items():
         if names := sorted(note["versions"].keys() & changed):
-            sifted = sift_lines(dumps.store.lines([available[name] for name in names]), spec)
-            replace_dumps(outputs, extract, sifted, {name: versions[name] for name in names}, spec)
+            with sift_lines(outputs, dumps.store.lines([available[name] for name in names]), spec) as sifted:
+                replace_dumps(outputs, extract, sifted, {name: versions[name] for name in names}, spec)
             log.info("extracted again: %s", ", ".join(names))
     return RefreshReport(changed, withdrawn, given())
 

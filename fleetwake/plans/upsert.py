@@ -16,8 +16,7 @@ from fleetwake.plans.selection import DumpSelection
 from fleetwake.schema import RAW_COLUMNS, raw_schema
 from fleetwake.sinks.batches import BatchFolder
 from fleetwake.sinks.keyed import KeyedTable
-from fleetwake.sinks.tables import write_table
-from fleetwake.workspace import cached, scratch_path
+from fleetwake.workspace import cached, written_for_now
 
 UNCHANGED, UPDATED, INSERTED = "unchanged", "updated", "inserted"
 
@@ -51,12 +50,14 @@ class MessageArchive:
         held = self._messages.sources()
         pending = [dump for dump in dumps.available() if dump.csv_name not in held]
         for batch in dumps.in_batches(pending):
-            with cached(dumps.store.rows(batch)) as rows:
+            with (
+                cached(dumps.store.rows(batch)) as rows,
+                written_for_now(self._winners(rows), self._folder, split_by="file_date") as winners,
+            ):
                 self._put_aside(rows, [dump.csv_name for dump in batch])
-                winners = write_table(self._winners(rows), scratch_path(dumps.spark, "winners"), split_by="file_date")
-            for date, of_date in groupby(batch, key=lambda dump: dump.date_hour_str[:10]):
-                names = [dump.csv_name for dump in of_date]
-                self._messages.upsert(winners.filter(F.col("file_date") == date), sources=names)
+                for date, of_date in groupby(batch, key=lambda dump: dump.date_hour_str[:10]):
+                    names = [dump.csv_name for dump in of_date]
+                    self._messages.upsert(winners.filter(F.col("file_date") == date), sources=names)
         return len(pending)
 
     def messages(self) -> DataFrame:

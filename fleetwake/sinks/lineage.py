@@ -7,7 +7,8 @@ counts also say which rows of an output came from which dump, and the outputs ne
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
@@ -21,7 +22,7 @@ from fleetwake.operators.joins import broadcast_if_small, sealed
 from fleetwake.operators.transforms import readable_times
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder, write_in_order
 from fleetwake.sources.dumps import parse_every_line
-from fleetwake.workspace import listing_frame, materialize
+from fleetwake.workspace import listing_frame, materialize, written_for_now
 
 # By ``csv_name``, the store that a dump was read from and its version there, where these are known.
 Versions = Mapping[str, list[str] | None]
@@ -35,7 +36,8 @@ class RowCounts(NamedTuple):
     rows_kept: int = 0
 
 
-def sift_lines(lines: DataFrame, spec: ExtractSpec) -> DataFrame:
+@contextmanager
+def sift_lines(outputs: OutputFolder, lines: DataFrame, spec: ExtractSpec) -> Iterator[DataFrame]:
     """Read the lines once, and write down a row for each: extracted, with its ``outfile``, or else empty.
 
     The empty rows take next to no room, and let the log count what was read without a second pass.
@@ -46,8 +48,8 @@ def sift_lines(lines: DataFrame, spec: ExtractSpec) -> DataFrame:
     rows = parse_every_line(sealed(numbered), spec.columns_read)
     rows = readable_times(rows.withColumn("_kept", is_extracted(rows, spec)))
     kept = F.struct(*spec.schema.names, render_output_name(spec.template).alias(OUTFILE), "piece", "line_no")
-    sifted = materialize(rows.select("csv_name", F.when(F.col("_kept"), kept).alias("row")), "extract")
-    return sifted.select("csv_name", "row.*")
+    with written_for_now(rows.select("csv_name", F.when(F.col("_kept"), kept).alias("row")), outputs.folder) as sifted:
+        yield sifted.select("csv_name", "row.*")
 
 
 def append_dumps(

@@ -57,12 +57,12 @@ def stream_extract(
     turn = {feed.result_prefix: number for number, feed in enumerate(feeds)}
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        sifted = sift_lines(batch, spec)
         file_date = F.substring("csv_name", -len("yyyy-MM-dd-HH.csv"), len("yyyy-MM-dd"))
-        found = sifted.select(file_date, "csv_name").distinct().filter(parse_date(file_date).isNotNull())
-        in_order = sorted((date, turn[name.rpartition("_")[0]], name) for date, name in collect_listing(found))
-        if new := outputs.unseen((name for _, _, name in in_order), spec.describe()):
-            counts = append_dumps(outputs, sifted, dict.fromkeys(new), spec)
-            log.info("%d new dumps: read %d rows, kept %d", len(new), *counts)
+        with sift_lines(outputs, batch, spec) as sifted:
+            found = sifted.select(file_date, "csv_name").distinct().filter(parse_date(file_date).isNotNull())
+            in_order = sorted((date, turn[name.rpartition("_")[0]], name) for date, name in collect_listing(found))
+            if new := outputs.unseen((name for _, _, name in in_order), spec.describe()):
+                counts = append_dumps(outputs, sifted, dict.fromkeys(new), spec)
+                log.info("%d new dumps: read %d rows, kept %d", len(new), *counts)
 
     return for_each_batch(lines, target_dir, append)

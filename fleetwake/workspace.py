@@ -10,7 +10,7 @@ from contextlib import contextmanager
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from fleetwake.files import Folder
+from fleetwake.files import Folder, WorkFolder
 from fleetwake.sinks.tables import write_table
 
 MAX_LISTED_FILES = 2_000_000
@@ -50,6 +50,16 @@ def materialize(df: DataFrame, label: str, compression: str | None = None) -> Da
     return write_table(df, scratch_path(df.sparkSession, label), compression=compression)
 
 
+@contextmanager
+def written_for_now(df: DataFrame, parent: Folder, split_by: str | None = None) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, in a hidden folder that goes when the block ends, so long jobs pile nothing up."""
+    work = WorkFolder(parent)
+    try:
+        yield write_table(df, work.path("rows"), split_by)
+    finally:
+        work.remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep ``df`` for the several actions in a block. What a lost executor held is computed again."""
