@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.values import holds
@@ -20,7 +20,7 @@ from fleetwake.llm.mixing import Mix, cycled_weights, plan_mix
 from fleetwake.llm.ppm import score_documents, train_language_model
 from fleetwake.llm.token_files import read_token_files, write_token_files
 from fleetwake.llm.tokenizing import tokenize
-from fleetwake.llm.toxicity import SubwordClassifier, score_toxicity, train_classifier
+from fleetwake.llm.toxicity import score_toxicity, train_classifier
 from fleetwake.llm.urls import ALLOW, BLOCK, apply_rules, judge_urls, seed_labels, train_url_model
 from fleetwake.llm.warc_reading import find_packages, list_members, read_index, read_records, with_originals
 from fleetwake.llm.warc_writing import write_packages
@@ -146,17 +146,12 @@ SOURCE_TARGETS_SQL = f"""
     FROM sized JOIN sources ON sized.source IS NOT DISTINCT FROM sources.source"""
 
 
-def toxicity_model(docs: DataFrame, labels: DataFrame) -> SubwordClassifier:
-    """A classifier that has learnt from two thirds of the labels; the rest are kept to judge it by."""
-    return train_classifier(docs, labels.filter(~_label_held_out()), "toxic")
-
-
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely every document is to be toxic."""
-    docs = read_table(spark, data_dir, "documents")
-    scores = score_toxicity(docs, toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    """How likely every document is to be toxic. A third of the labels is held out, to measure the scores by."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 3) == 1
+    model = train_classifier(docs, read_table(spark, data_dir, "labels").filter(~held_out), "toxic")
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return scores.select("doc_id", _label_held_out().alias("held_out"), "score", predicted)
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,7 +222,3 @@ JACCARD_LINKS_SQL = f"""
         SELECT a.doc_id FROM sets a JOIN sets b USING (shingle) GROUP BY a.doc_id, b.doc_id, a.size, b.size
         HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*)))
     SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id"""
-
-
-def _label_held_out() -> Column:
-    return fold("doc_id", 3) == 1
