@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 from fleetwake.functions.values import column_named, floor_div
 from fleetwake.llm import latent
 from fleetwake.llm.batches import arrow_schema, parts
-from fleetwake.llm.documents import Fields, match_rows
+from fleetwake.llm.documents import Fields, name_of, named_rows
 from fleetwake.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, cut_passages
 from fleetwake.llm.offsets import with_offsets
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.workspace import materialize
 
 _LEAK = (
@@ -98,15 +98,15 @@ def find_leaks(
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame, fields: Fields = Fields()) -> DataFrame:
     """Per input row: whether it is ``contaminated``, and if so the evidence for the item that overlaps most."""
-    name, evidence = F.struct("doc_id", "digest").alias("name"), ["overlap", "cosine", "answer_found", "item_id"]
-    worst = leaks.groupBy(name).agg(F.max(F.struct(*evidence)).alias("worst"))
-    flagged = join_totals(docs.select(fields.doc_id(), fields.digest()).select(name), worst, ["name"], "left")
+    worst = leaks.groupBy(name_of()).agg(F.max(F.struct("overlap", "cosine", "answer_found", "item_id")).alias("worst"))
+    flagged = join_totals(named_rows(docs, fields).select("name"), worst, ["name"], "left")
     return flagged.select("name.doc_id", F.col("worst").isNotNull().alias("contaminated"), "worst.*")
 
 
 def drop_contaminated(docs: DataFrame, leaks: DataFrame, fields: Fields = Fields()) -> DataFrame:
     """The rows without a leak, in the input's columns."""
-    return match_rows(docs, leaks, "left_anti", fields).select("row.*")
+    leaked = broadcast_if_small(leaks.select(name_of()))
+    return named_rows(docs, fields).join(leaked, "name", "left_anti").select("row.*")
 
 
 class Subsequences:

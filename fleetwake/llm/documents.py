@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.values import ColumnLike, column_named
-from fleetwake.operators.joins import broadcast_if_small
 
 WHITESPACE = r"\x20\x09-\x0D"
 
@@ -53,10 +52,11 @@ def fold(doc_id: ColumnLike, folds: int) -> Column:
     return F.crc32(F.concat_ws("", doc_id).cast("binary")) % folds
 
 
-def match_rows(docs: DataFrame, named: DataFrame, how: str, fields: Fields) -> DataFrame:
-    """Semi- or anti-join documents with a written table that names some by ``doc_id`` and ``digest``.
+def name_of(doc_id: ColumnLike = "doc_id", digest: ColumnLike = "digest") -> Column:
+    """An id with the digest of its text, which tells documents apart even where ids are null or repeat."""
+    return F.struct(doc_id, digest).alias("name")
 
-    Both together tell rows apart even where ids are null or repeat. Returns that ``name``, and the whole ``row``.
-    """
-    rows = docs.select(F.struct(fields.doc_id(), fields.digest()).alias("name"), F.struct("*").alias("row"))
-    return rows.join(broadcast_if_small(named.select(F.struct("doc_id", "digest").alias("name"))), "name", how)
+
+def named_rows(docs: DataFrame, fields: Fields = Fields()) -> DataFrame:
+    """Each document's ``name``, and its whole ``row``, where no column can clash with those of a join."""
+    return docs.select(name_of(fields.doc_id(), fields.digest()), F.struct("*").alias("row"))

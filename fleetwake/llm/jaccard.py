@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from fleetwake.functions.values import floor_div, nulls_last
 from fleetwake.llm import minhash
 from fleetwake.llm.batches import binary_array, parts, split_words, unpack_binary
-from fleetwake.llm.documents import Fields, match_rows
+from fleetwake.llm.documents import Fields, name_of, named_rows
 from fleetwake.llm.minhash import HASH_TYPE, HASHES, exact_similarities, prune_pairs, signatures
 from fleetwake.llm.offsets import with_offsets
 from fleetwake.operators.graphs import connected_components, least_reached
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.operators.ranking import first_per_key
 from fleetwake.workspace import materialize
 
@@ -91,8 +91,9 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), fields: Fields = Fields()
 ) -> DataFrame:
     """Exactly one row of each class of :func:`similarity_classes`, in the input's columns."""
-    kept = materialize(similarity_classes(docs, similarity, fields).filter("kept"), "kept")
-    return first_per_key(match_rows(docs, kept, "left_semi", fields), ["name"], ["name"]).select("row.*")
+    kept = materialize(similarity_classes(docs, similarity, fields).filter("kept").select(name_of()), "kept")
+    kept = broadcast_if_small(kept)
+    return first_per_key(named_rows(docs, fields).join(kept, "name", "left_semi"), ["name"], ["name"]).select("row.*")
 
 
 def _sign_texts(docs: DataFrame, similarity: Similarity, fields: Fields) -> DataFrame:
@@ -179,7 +180,8 @@ def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity, fiel
         np.minimum.at(roots, group, nodes)
         return pa.table({"node": nodes, "root": roots[group], "links": links}).filter(links > 0)
 
-    needed = match_rows(docs.select(fields.doc_id(), fields.whole_text()), candidates, "left_semi", Fields())
+    wanted = broadcast_if_small(candidates.select(name_of()))
+    needed = named_rows(docs.select(fields.doc_id(), fields.whole_text())).join(wanted, "name", "left_semi")
     texts = first_per_key(needed.select("name.digest", "row.text"), ["digest"], ["digest"])
     tiles = candidates.join(texts, "digest").drop("digest", "doc_id").groupBy("low", "high")
     return materialize(tiles.applyInArrow(verify, "node bigint, root bigint, links bigint"), "links")
