@@ -9,8 +9,10 @@
 5. Only then are texts fetched, for the pairs that are left, and compared exactly.
 
 Pairs never become rows: they pass from step 4 to 5 as bitmaps, and leave as counts and a spanning forest.
-Exact copies cost time in proportion to their number. Counting the links among n different near copies exactly
-takes n * n comparisons; the tiles spread those over the cluster, each task holding two blocks at most.
+
+A crowded bucket would need tiles in proportion to the square of its size. But Jaccard distance obeys the triangle
+inequality, so the texts within half the allowed distance of one central text are all linked with each other.
+Such a clique is counted, not compared; its texts meet in tiles only with those outside it.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetwake.functions.values import floor_div, nulls_last
@@ -35,6 +37,7 @@ from fleetwake.operators.ranking import first_per_key
 from fleetwake.workspace import materialize
 
 _SLICE_BYTES = 512 << 10
+_NO_CLIQUE = -1
 
 
 @dataclass(frozen=True)
@@ -66,9 +69,12 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), f
     class: that with the least id, null last, and then the least ``digest`` of its text. Rows that repeat both
     id and text are copies of each other and share that mark.
     """
-    texts = _sign_texts(docs, similarity, fields)
-    candidates = _prune(_tiles(texts, similarity).join(texts, "node"), similarity)
-    links = _verify(docs, candidates, similarity, fields)
+    docs = docs.select(fields.doc_id(), fields.digest(), fields.whole_text())
+    texts = _sign_texts(docs, similarity)
+    members = _shared_buckets(texts, similarity)
+    cliques = _cliques(docs, texts, members, similarity)
+    candidates = _prune(_tiles(texts, members, cliques, similarity).join(texts, "node"), similarity)
+    links = _verify(docs, candidates, similarity).unionByName(cliques)
     components = connected_components(links.select(F.col("node").alias("src"), F.col("root").alias("dst")))
 
     texts = texts.select("node", "digest", "copies", F.struct(*nulls_last("doc_id"), "digest").alias("own"))
@@ -77,7 +83,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), f
     classes = linked.groupBy("component").agg(F.min("own").alias("least"), F.sum("copies").alias("members"))
     classed = join_totals(linked, classes, ["component"]).select("node", "links", "least", "members")
     per_text = texts.join(classed, "node", "left").withColumn("least", F.coalesce("least", "own"))
-    return join_totals(docs.select(fields.doc_id(), fields.digest()), per_text, ["digest"]).select(
+    return join_totals(docs.drop("text"), per_text, ["digest"]).select(
         "doc_id",
         F.col("least.doc_id").alias("class_id"),
         (F.col("copies") - 1 + F.zeroifnull("links")).alias("n_links"),
@@ -96,7 +102,7 @@ def drop_near_duplicates(
     return first_per_key(named_rows(docs, fields).join(kept, "name", "left_semi"), ["name"], ["name"]).select("row.*")
 
 
-def _sign_texts(docs: DataFrame, similarity: Similarity, fields: Fields) -> DataFrame:
+def _sign_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text as a numbered ``node``, with its signature, its ``copies`` and their least id."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,36 +114,78 @@ def _sign_texts(docs: DataFrame, similarity: Similarity, fields: Fields) -> Data
             yield pa.record_batch(columns, ["doc_id", "digest", "n_words", "signature"])
 
     texts = (
-        docs.select(fields.doc_id(), fields.digest(), fields.whole_text())
-        .mapInArrow(sign, "doc_id bigint, digest binary, n_words bigint, signature binary")
+        docs.mapInArrow(sign, "doc_id bigint, digest binary, n_words bigint, signature binary")
         .groupBy("digest", "n_words", "signature")
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
     )
     return materialize(texts.withColumn("node", F.monotonically_increasing_id()), "signatures")
 
 
-def _tiles(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``node``, its ``block`` and the tiles ``(low, high)`` in which it may have a partner."""
+def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``bucket`` that a ``node`` shares with others, and the size of that ``crowd``."""
     width = minhash.hashes_per_band(similarity.threshold, similarity.tolerance)
     step = width * np.dtype(HASH_TYPE).itemsize
     bands = ", ".join(f"xxhash64({n}, substring(signature, {n * step + 1}, {step}))" for n in range(HASHES // width))
     members = texts.select("node", F.expr(f"explode(array({bands}))").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("crowd")).filter(F.col("crowd") > 1)
-    members = materialize(join_totals(members, shared, ["bucket"]), "buckets")
+    return materialize(join_totals(members, shared, ["bucket"]), "buckets")
+
+
+def _cliques(docs: DataFrame, texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``node`` of a clique, with the clique's least node as its ``root``, and its ``links`` within the clique.
+
+    A text in buckets larger than a block is measured against one centre: of all that share those buckets,
+    the text that is in the largest crowds.
+    """
 
-    homes = members.groupBy("node").agg(F.max(F.struct("crowd", "bucket")).alias("home"))
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches, "text", _SLICE_BYTES):
+            words = split_words(pa.concat_arrays([part["text"], part["central_text"]]))
+            found = exact_similarities(words, similarity.shingle_words, np.arange(2 * len(part)).reshape(2, -1))
+            yield part.select(["node", "centre", "copies"]).filter(found > (1 + similarity.threshold) / 2)
+
+    crowded = members.filter(F.col("crowd") > similarity.block_texts)
+    if crowded.isEmpty():
+        return crowded.selectExpr("node", "node AS root", "crowd AS links").limit(0)
+    ranks = crowded.groupBy("node").agg(F.struct(F.sum("crowd"), "node").alias("rank"))
+    best = crowded.join(ranks, "node").groupBy("bucket").agg(F.max("rank").alias("rank"))
+    centres = join_totals(crowded, best, ["bucket"]).groupBy("node").agg(F.max("rank")["node"].alias("centre"))
+    centres = materialize(centres.join(texts.drop("signature"), "node"), "centres")
+    own = materialize(_with_texts(centres, docs), "crowds")
+    pairs = join_totals(own, own.selectExpr("node AS centre", "text AS central_text"), ["centre"])
+    close = materialize(pairs.mapInArrow(measure, "node bigint, centre bigint, copies bigint"), "close")
+    sizes = close.groupBy("centre").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
+    cliques = join_totals(close, sizes, ["centre"]).selectExpr("node", "root", "size - copies AS links")
+    return materialize(cliques, "cliques")
+
+
+def _tiles(texts: DataFrame, members: DataFrame, cliques: DataFrame, similarity: Similarity) -> DataFrame:
+    """For each ``node``, its ``block`` and the tiles ``(low, high)`` that may hold a partner outside its ``clique``."""
+    homes = (
+        members.groupBy("node")
+        .agg(F.max(F.struct("crowd", "bucket")).alias("home"))
+        .join(texts.select("node", "n_words"), "node")
+        .join(cliques.selectExpr("node", "root AS clique"), "node", "left")
+        .fillna(_NO_CLIQUE, "clique")
+    )
     weight = F.greatest("n_words", F.lit(-(-similarity.block_words // similarity.block_texts)))
-    placed = with_offsets(homes.join(texts.select("node", "n_words"), "node"), weight, order=["home", "node"])
-    placed = placed.select("node", floor_div(F.col("offset"), similarity.block_words).alias("block"))
+    placed = with_offsets(homes, weight, order=["clique", "home", "node"])
+    placed = placed.select("node", "clique", floor_div(F.col("offset"), similarity.block_words).alias("block"))
     members = materialize(members.join(placed, "node").drop("crowd"), "blocks")
 
-    spread = members.groupBy("bucket").agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+    outside = F.filter("groups", lambda group: (group.clique == _NO_CLIQUE) | (group.clique != F.col("clique")))
+    spread = (
+        members.groupBy("bucket", "clique")
+        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
+        .withColumn("groups", F.collect_list(F.struct("clique", "blocks")).over(Window.partitionBy("bucket")))
+        .select("bucket", "clique", F.flatten(outside["blocks"]).alias("blocks"))
+    )
     return (
-        join_totals(members, spread, ["bucket"])
-        .groupBy("node", "block")
+        join_totals(members, spread, ["bucket", "clique"])
+        .groupBy("node", "block", "clique")
         .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
-        .withColumn("other", F.explode("blocks"))
-        .select("node", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
+        .select("node", "block", "clique", F.explode("blocks").alias("other"))
+        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
     )
 
 
@@ -148,8 +196,9 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     passed_on = ["low", "high", "node", "doc_id", "digest", "copies"]
 
     def prune(tile: pa.Table) -> pa.Table:
-        block = tile["block"].to_numpy()
+        block, clique = tile["block"].to_numpy(), tile["clique"].to_numpy()
         open_pairs = np.triu((block[:, None] != block) | (tile["low"][0] == tile["high"][0]), 1)
+        open_pairs &= (clique[:, None] != clique) | (clique == _NO_CLIQUE)
         rows = unpack_binary(tile["signature"], HASH_TYPE)[0].reshape(-1, HASHES)
         pairs = prune_pairs(rows, np.array(np.nonzero(open_pairs)), needed)
         left, slots = np.unique(pairs, return_inverse=True)
@@ -160,11 +209,11 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         return survivors.append_column("slot", pa.array(np.arange(len(left)))).append_column("partners", bitmaps)
 
     schema = f"{tiles.select(*passed_on).schema.toNullable().toDDL()}, slot bigint, partners binary"
-    grouped = tiles.select(*passed_on, "block", "signature").groupBy("low", "high")
+    grouped = tiles.select(*passed_on, "block", "clique", "signature").groupBy("low", "high")
     return materialize(grouped.applyInArrow(prune, schema), "candidates")
 
 
-def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity, fields: Fields) -> DataFrame:
+def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Per tile and linked ``node``: the documents that it ``links`` with there, and a ``root`` that it reaches."""
 
     def verify(tile: pa.Table) -> pa.Table:
@@ -180,8 +229,12 @@ def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity, fiel
         np.minimum.at(roots, group, nodes)
         return pa.table({"node": nodes, "root": roots[group], "links": links}).filter(links > 0)
 
-    wanted = broadcast_if_small(candidates.select(name_of()))
-    needed = named_rows(docs.select(fields.doc_id(), fields.whole_text())).join(wanted, "name", "left_semi")
-    texts = first_per_key(needed.select("name.digest", "row.text"), ["digest"], ["digest"])
-    tiles = candidates.join(texts, "digest").drop("digest", "doc_id").groupBy("low", "high")
+    tiles = _with_texts(candidates, docs).groupBy("low", "high")
     return materialize(tiles.applyInArrow(verify, "node bigint, root bigint, links bigint"), "links")
+
+
+def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Swap the ``doc_id`` and ``digest`` of a written table's rows for their ``text``."""
+    needed = docs.withColumn("name", name_of()).join(broadcast_if_small(rows.select(name_of())), "name", "left_semi")
+    texts = first_per_key(needed.select("digest", "text"), ["digest"], ["digest"])
+    return rows.join(texts, "digest").drop("digest", "doc_id")

@@ -1,8 +1,10 @@
+from unittest import mock
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetwake.llm import minhash
+from fleetwake.llm import jaccard, minhash
 from fleetwake.llm.batches import split_words
 from fleetwake.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from tests.llm.support import documents, prose, reworded
@@ -29,6 +31,7 @@ def numbered(first: int, count: int) -> str:
 
 def test_a_large_group_of_near_copies_spread_over_many_tiles_loses_no_link(spark):
     texts = [reworded(prose(1, 150), n % 4, n) for n in range(200)]
+    texts += texts[:30] + [reworded(reworded(prose(1, 150), 3, 7), n % 2, n) for n in range(300, 360)]
     texts += [numbered(8 * n, 100) for n in range(20)]
     texts += [numbered(1000, 104), numbered(1000, 84), numbered(2000, 104), numbered(2000, 83)]
     texts += [f"{prose(2, 60)} {prose(n, n % 40)}" for n in range(100, 160)]
@@ -36,6 +39,14 @@ def test_a_large_group_of_near_copies_spread_over_many_tiles_loses_no_link(spark
     assert rows_of(classes.select("doc_id", "class_id", "n_links")) == brute_force(texts)
 
 
+def test_a_crowd_of_close_copies_is_counted_exactly_without_comparing_its_pairs(spark):
+    texts = [f"{prose(group, 200)} serial{n % 290}" for group in (1, 2) for n in range(300)]
+    with mock.patch.object(jaccard, "_prune", side_effect=jaccard._prune) as prune:
+        classes = similarity_classes(documents(spark, enumerate(texts)), Similarity(block_texts=24))
+    assert rows_of(classes.select("doc_id", "class_id", "n_links")) == [(n, n // 300 * 300, 299) for n in range(600)]
+    assert prune.call_args.args[0].isEmpty()
+
+
 def test_exactly_one_row_of_each_class_stays_whatever_the_ids(spark):
     long = prose(1, 100_000)
     kept = [(None, "only one"), (1, "A b"), (2, None), (2, long), (3, "a b c")]
