@@ -15,12 +15,13 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.values import column_named
 from fleetwake.llm.batches import SPACE, Texts, bounds_of, octets, owners, parts, slices, split_words, sums_within
 from fleetwake.llm.documents import Fields
+from fleetwake.llm.offsets import with_offsets
 from fleetwake.workspace import materialize
 
 NGRAM_BYTES = range(3, 9)
@@ -181,8 +182,9 @@ def _collect_bags(examples: DataFrame, buckets: np.ndarray, training: Training)
             yield pa.record_batch([part["label"], part["draw"], *lists], ["label", "draw", "rows", "shares"])
 
     bags = examples.mapInArrow(describe, "label int, draw bigint, rows array<int>, shares array<double>")
-    entries = F.sum(F.size("rows") + 1).over(Window.partitionBy("label").orderBy("draw"))
-    return bags.withColumn("entries", entries).filter(F.col("entries") <= training.entries_per_class).toArrow()
+    entries = F.size("rows") + 1
+    bags = with_offsets(materialize(bags, "bags"), entries, order=["draw"], within=["label"])
+    return bags.filter(F.col("offset") + entries <= training.entries_per_class).toArrow()
 
 
 def _fit(buckets: np.ndarray, bags: pa.Table, training: Training) -> SubwordClassifier:
