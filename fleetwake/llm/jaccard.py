@@ -98,7 +98,6 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row of each class of :func:`similarity_classes`, in the input's columns."""
     kept = materialize(similarity_classes(docs, similarity, fields).filter("kept").select(name_of()), "kept")
-    kept = broadcast_if_small(kept)
     return first_per_key(named_rows(docs, fields).join(kept, "name", "left_semi"), ["name"], ["name"]).select("row.*")
 
 
