@@ -12,6 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +26,7 @@ AT_PUNCTUATION = bytes(byte if byte > 0x7F or bytes([byte]).isalnum() else SPACE
 Texts = pa.Array | pa.ChunkedArray
 
 _ROW_OVERHEAD = 64
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -79,8 +81,20 @@ def slices(values: Texts, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 
 def parts(batches: Iterable[pa.RecordBatch], column: str, max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """A task's rows, in :func:`slices` of one column."""
-    return (batch[rows] for batch in batches for rows in slices(batch[column], max_bytes))
+    """A task's rows, in :func:`slices` of one column. At the end the worker gives back the memory that it has freed."""
+    for batch in batches:
+        yield from (batch[rows] for rows in slices(batch[column], max_bytes))
+    pa.default_memory_pool().release_unused()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, unless it has been given a limit already.
+
+    Spark's default of 10,000 rows is tens of megabytes of documents, and each task holds several copies of its
+    batch outside the heap, where they count against the executor's small memory overhead.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
 
 
 def arrow_schema(ddl: str) -> pa.Schema:

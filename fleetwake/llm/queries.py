@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetwake.functions.values import holds
+from fleetwake.llm.batches import use_small_batches
 from fleetwake.llm.decontamination import find_leaks, flag_contaminated
 from fleetwake.llm.digest_index import DigestIndex
 from fleetwake.llm.documents import fold
@@ -148,6 +149,7 @@ SOURCE_TARGETS_SQL = f"""
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely every document is to be toxic. A third of the labels is held out, to measure the scores by."""
+    use_small_batches(spark)
     docs, held_out = read_table(spark, data_dir, "documents"), fold("doc_id", 3) == 1
     model = train_classifier(docs, read_table(spark, data_dir, "labels").filter(~held_out), "toxic")
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
@@ -186,6 +188,7 @@ LICENSE_PHRASES_SQL = rf"""
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds an item of the benchmark, word for word or reworded."""
+    use_small_batches(spark)
     docs = read_table(spark, data_dir, "documents")
     return flag_contaminated(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
 
@@ -193,6 +196,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_and_verify_tokens(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token files, and return each one's place, length and checksum as read back."""
     spark, folder = docs.sparkSession, output_folder(docs.sparkSession, out_dir)
+    use_small_batches(spark)
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER)
     write_token_files(tokenize(docs, tokenizer, END_ID, by_word=True), folder)
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
@@ -205,6 +209,7 @@ def token_file_round_trip(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class and number of links, at a Jaccard similarity of 0.8 between five-word shingles."""
+    use_small_batches(spark)
     return similarity_classes(read_table(spark, data_dir, "documents")).drop("digest")
 
 
