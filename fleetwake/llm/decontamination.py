@@ -1,8 +1,9 @@
 """Finding benchmark items in a corpus, also where they have been reworded.
 
 Every passage of every document is placed in a latent semantic space and compared by cosine with the passages
-of the benchmark. Close passages only make candidates. What decides is the longest common subsequence (LCS) of
-words between the item and that part of the document, and whether the item's answer stands there too.
+of the benchmark. That alone overlooks short and much-quoted items, so passages that share enough rare words with an
+item join the close ones, by a count that every leak reaches. Both only make candidates. What decides is the longest
+common subsequence (LCS) of words between the item and that part of the document, and whether its answer is there too.
 Documents are never shuffled: the benchmark comes to them, one block of bounded size at a time.
 """
 
@@ -12,7 +13,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import chain, groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +23,10 @@ from pyspark.sql import functions as F
 
 from fleetwake.functions.values import column_named, floor_div
 from fleetwake.llm import latent
-from fleetwake.llm.batches import arrow_schema, parts
+from fleetwake.llm.batches import arrow_schema, parts, places_within
 from fleetwake.llm.documents import Fields, name_of, named_rows
-from fleetwake.llm.latent import PASSAGE_WORDS, LatentSpace, Passages, cut_passages
+from fleetwake.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, cut_passages
+from fleetwake.llm.matching import SharedWords
 from fleetwake.llm.offsets import with_offsets
 from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.workspace import materialize
@@ -49,6 +51,7 @@ class Search:
     A passage is a candidate if its latent vector is within ``min_cosine`` of an item passage's, and extends at least
     ``min_reach`` of the way along it. Each block of about ``block_bytes`` of items gets a space of ``dimensions``,
     fitted on all its passages and, with equal weight, about ``corpus_passages`` of the corpus, chosen by hash.
+    Shared words make candidates too, so these settings bear on the ``cosine`` that is reported but lose no leak.
     """
 
     min_overlap: float = 0.7
@@ -124,10 +127,10 @@ class Subsequences:
             unmatched = (unmatched + matched | unmatched - matched) & everything
         return self.size - unmatched.bit_count()
 
-    def stretches(self, text: np.ndarray, likely_starts: list[int]) -> Iterator[tuple[float, slice]]:
-        """The overlap of each stretch that begins within a passage of a likely start. They lie on a fixed grid."""
-        length, step = math.ceil(1.5 * self.size), math.ceil(self.size / 4)
-        ends = ((max(at - PASSAGE_WORDS - step, 0), max(at + PASSAGE_WORDS, 0)) for at in likely_starts)
+    def stretches(self, text: np.ndarray, starts: list[int]) -> Iterator[tuple[float, slice]]:
+        """The overlap of each stretch that reaches into a passage at one of the starts. They lie on a fixed grid."""
+        length, step = _stretch_words(self.size), math.ceil(self.size / 4)
+        ends = ((max(at - length + step, 0), at + PASSAGE_WORDS - 1) for at in starts)
         for number in {number for low, high in ends for number in range(low // step, high // step + 1)}:
             stretch = slice(number * step, number * step + length)
             yield self.longest(text[stretch].tolist()) / self.size, stretch
@@ -150,6 +153,20 @@ class _Block:
         vectors = space.embed(self.items)
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
         self.gauges = np.ascontiguousarray(vectors.T / self.lengths**2)
+        self.patterns, self.shared = self._patterns()
+
+    def _patterns(self) -> tuple[np.ndarray, SharedWords]:
+        """A search for whole items and for their excerpts, and the item passage at which each pattern begins."""
+        items, search = self.items, self.search
+        n_words = np.diff(items.bounds)[items.text]
+        wholes, excerpts = np.flatnonzero(items.start == 0), np.flatnonzero(n_words > PASSAGE_WORDS)
+        passage, is_whole = np.append(wholes, excerpts), np.repeat([True, False], [len(wholes), len(excerpts)])
+        judged = np.where(is_whole, n_words[passage], PASSAGE_WORDS)
+        share = np.where(is_whole, min(search.min_overlap, search.min_overlap_with_answer), search.min_excerpt)
+        needed = np.maximum(np.ceil(share * judged - 1e-6), 1).astype(np.int64)
+        start, sizes = np.minimum(items.start[passage], n_words[passage] - judged), judged
+        hashes = items.hashes[np.repeat(items.bounds[items.text[passage]] + start, sizes) + places_within(sizes)]
+        return passage, SharedWords(hashes, sizes, needed, _stretch_words(judged), np.abs(self.space.weights))
 
     def leaks(self, part: pa.RecordBatch) -> Iterator[dict]:
         passages = cut_passages(part["text"])
@@ -159,25 +176,42 @@ class _Block:
                 yield named | evidence | {"item_id": self.ids[item]}
 
     def _candidates(self, passages: Passages) -> Iterator[_Candidate]:
-        vectors, step = self.space.embed(passages), max(_SCORES_AT_ONCE // len(self.lengths), 1)
+        vectors = self.space.embed(passages)
+        for own, theirs, cosine in chain(self._close(vectors), self._sharing_words(passages, vectors)):
+            columns = passages.text[own], self.items.text[theirs], passages.start[own], self.items.start[theirs], cosine
+            yield from map(_Candidate, *(column.tolist() for column in columns))
+
+    def _close(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        step = max(_SCORES_AT_ONCE // len(self.lengths), 1)
         for first in range(0, len(vectors), step):
             reach = (vectors[first : first + step] @ self.gauges).ravel()
             hits = np.flatnonzero(reach >= self.search.min_reach)
             own, theirs = first + hits // len(self.lengths), hits % len(self.lengths)
             cosine = reach[hits] * self.lengths[theirs] / np.linalg.norm(vectors[own], axis=1)
             close = cosine >= self.search.min_cosine
-            own, theirs, cosine = own[close], theirs[close], np.minimum(cosine[close], 1)
-            columns = passages.text[own], self.items.text[theirs], passages.start[own], self.items.start[theirs], cosine
-            yield from map(_Candidate, *(column.tolist() for column in columns))
+            yield own[close], theirs[close], np.minimum(cosine[close], 1)
+
+    def _sharing_words(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+        firsts, step = passages.bounds[passages.text] + passages.start, _SCORES_AT_ONCE // self.search.dimensions
+        for patterns, places in self.shared.places(passages.hashes):
+            holding = np.searchsorted(firsts, places, "right") - 1
+            pairs = np.unique(holding * len(self.lengths) + self.patterns[patterns])
+            for first in range(0, len(pairs), step):
+                own, theirs = np.divmod(pairs[first : first + step], len(self.lengths))
+                along = np.vecdot(vectors[own], self.gauges.T[theirs]) * self.lengths[theirs]
+                yield own, theirs, np.minimum(along / np.maximum(np.linalg.norm(vectors[own], axis=1), 1e-6), 1)
 
     def _check(self, text: np.ndarray, item: int, candidates: list[_Candidate]) -> dict | None:
         """The evidence that the item has leaked into the text, if it is enough."""
         search, words = self.search, _words(self.items, item).tolist()
-        stretches = list(Subsequences(words).stretches(text, [one.start - one.item_start for one in candidates]))
-        overlap = max(share for share, _ in stretches)
-
         answer = _words(self.answers, item)
         answer = (answer if len(answer) else _words(self.items, item)[-search.closing_words :]).tobytes()
+        starts = sorted({one.start for one in candidates})
+        if not any(_may_leak(words, answer, text, start, search) for start in starts):
+            return None
+
+        stretches = list(Subsequences(words).stretches(text, starts))
+        overlap = max(share for share, _ in stretches)
         likely = (where for share, where in stretches if share >= search.min_overlap_with_answer)
         answer_found = any(answer in text[where.start : where.stop + PASSAGE_WORDS].tobytes() for where in likely)
 
@@ -192,10 +226,26 @@ class _Block:
         return {"cosine": cosine, "overlap": overlap, "excerpt": excerpt, "answer_found": answer_found}
 
 
+def _stretch_words(size: int | np.ndarray) -> int | np.ndarray:
+    return (3 * size + 1) // 2
+
+
 def _words(passages: Passages, text: int) -> np.ndarray:
     return passages.hashes[passages.bounds[text] : passages.bounds[text + 1]]
 
 
+def _may_leak(words: list[int], answer: bytes, text: np.ndarray, start: int, search: Search) -> bool:
+    """Whether enough of an item's words stand around a passage, in any order, for one of the rules to hold."""
+    margin = _stretch_words(len(words))
+    nearby = text[max(start - margin, 0) : start + margin + 2 * PASSAGE_WORDS]
+    present = sum(map(set(nearby.tolist()).__contains__, words))
+    return (
+        present / len(words) >= search.min_overlap
+        or (present / len(words) >= search.min_overlap_with_answer and answer in nearby.tobytes())
+        or present / PASSAGE_WORDS >= search.min_excerpt
+    )
+
+
 def _search_block(texts: DataFrame, items: pa.Table, space: LatentSpace, search: Search) -> DataFrame:
     shared, schema = texts.sparkSession.sparkContext.broadcast((items, *space)), arrow_schema(_LEAK)
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.llm import latent
 from fleetwake.llm.decontamination import Search, Subsequences, drop_contaminated, find_leaks, flag_contaminated
+from fleetwake.llm.matching import SharedWords
 from tests.llm.support import documents, prose, reworded
 from tests.support import rows_of
 
@@ -83,3 +84,24 @@ def test_answers_and_excerpts_decide_doubtful_cases_and_odd_rows_pass(spark):
     ]
     assert flags.count() == docs.count()
     assert rows_of(drop_contaminated(docs, leaks)) == rows_of(documents(spark, clean, True))
+
+
+@given(st.lists(WORDS.filter(len), min_size=1, max_size=4), WORDS, st.integers(1, 9), st.integers(1, 15))
+@settings(deadline=None, database=None)
+def test_shared_words_point_into_every_window_that_holds_enough_of_a_pattern(patterns, text, needed, window):
+    sizes, each = np.array([*map(len, patterns)]), np.ones(len(patterns), int)
+    shared = SharedWords(np.array(sum(patterns, []), np.uint64), sizes, needed * each, window * each, np.arange(4.0))
+    offered = {pair for found in shared.places(np.array(text, np.uint64)) for pair in zip(*found)}
+    for number, pattern in enumerate(patterns):
+        for start in range(len(text)):
+            if Subsequences(pattern).longest(text[start : start + window]) >= needed:
+                assert offered & {(number, place) for place in range(start, start + window)}
+
+
+def test_short_items_are_found_among_thousands_and_when_a_third_of_the_rows_quote_one(spark):
+    items = [prose(30_000 + n, 8 + n % 15 if n < 300 else 40) for n in range(4000)]
+    quotes = [(0, items[0])] * 300 + [(n, items[n]) for n in range(300)]
+    quotes += [(n, reworded(items[n], len(items[n].split()) // 4, n)) for n in range(300)]
+    docs = documents(spark, [(n, buried(quote, n)) for n, (_, quote) in enumerate(quotes)])
+    leaks = find_leaks(docs, benchmark(spark, enumerate(items)))
+    assert sorted(rows_of(leaks.select("doc_id", "item_id"))) == [(n, item) for n, (item, _) in enumerate(quotes)]
