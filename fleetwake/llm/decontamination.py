@@ -44,7 +44,7 @@ class Search:
 
     An item's ``overlap`` is the share of its words that stand, in order, within a stretch of the document half
     as long again as the item. It has leaked if that reaches ``min_overlap``; or ``min_overlap_with_answer``, and
-    its answer stands word for word in or just after that stretch; or if one whole passage of it reaches
+    its answer stands word for word in or just after that stretch; or if any run of 32 of its words reaches
     ``min_excerpt``. An item without an answer has its last ``closing_words`` as one. Items of fewer than
     ``min_item_words`` words are found in clean texts too, and are not searched for.
 
@@ -164,7 +164,9 @@ class _Block:
         judged = np.where(is_whole, n_words[passage], PASSAGE_WORDS)
         share = np.where(is_whole, min(search.min_overlap, search.min_overlap_with_answer), search.min_excerpt)
         needed = np.maximum(np.ceil(share * judged - 1e-6), 1).astype(np.int64)
-        start, sizes = np.minimum(items.start[passage], n_words[passage] - judged), judged
+        # One pattern holds all the excerpts that begin within a stride.
+        start = np.minimum(items.start[passage], n_words[passage] - judged)
+        sizes = np.minimum(judged + STRIDE - 1, n_words[passage] - start)
         hashes = items.hashes[np.repeat(items.bounds[items.text[passage]] + start, sizes) + places_within(sizes)]
         return passage, SharedWords(hashes, sizes, needed, _stretch_words(judged), np.abs(self.space.weights))
 
@@ -215,17 +217,37 @@ class _Block:
         likely = (where for share, where in stretches if share >= search.min_overlap_with_answer)
         answer_found = any(answer in text[where.start : where.stop + PASSAGE_WORDS].tobytes() for where in likely)
 
-        excerpt = 0.0
-        if len(words) > PASSAGE_WORDS and overlap * len(words) >= search.min_excerpt * PASSAGE_WORDS:
-            for one in candidates:
-                passage = Subsequences(words[: one.item_start + PASSAGE_WORDS][-PASSAGE_WORDS:])
-                excerpt = max(excerpt, *(share for share, _ in passage.stretches(text, [one.start])))
-        if overlap < search.min_overlap and not answer_found and excerpt < search.min_excerpt:
+        leaked = overlap >= search.min_overlap or answer_found
+        excerpt = _best_excerpt(words, text, candidates, 0 if leaked else search.min_excerpt)
+        if not leaked and excerpt < search.min_excerpt:
             return None
         cosine = round(max(one.cosine for one in candidates), 3)
         return {"cosine": cosine, "overlap": overlap, "excerpt": excerpt, "answer_found": answer_found}
 
 
+def _best_excerpt(words: list[int], text: np.ndarray, candidates: list[_Candidate], least: float) -> float:
+    """The greatest overlap of a passage-long run of an item's words, at any offset, provided it reaches ``least``.
+
+    A run overlaps no more than it has words that stand nearby at all, so few runs need their subsequence worked out.
+    """
+    if len(words) <= PASSAGE_WORDS:
+        return 0.0
+    best, margin = 0.0, _stretch_words(PASSAGE_WORDS)
+    for one in sorted(candidates, key=lambda one: -one.cosine):
+        nearby = set(text[max(one.start - margin, 0) : one.start + PASSAGE_WORDS + margin].tolist())
+        first = min(one.item_start, len(words) - PASSAGE_WORDS)
+        own = words[first : first + PASSAGE_WORDS + STRIDE - 1]
+        at_most = np.convolve([word in nearby for word in own], np.ones(PASSAGE_WORDS), "valid") / PASSAGE_WORDS
+        for offset in np.argsort(-at_most):
+            if at_most[offset] < least or at_most[offset] <= best:
+                break
+            run = Subsequences(own[offset : offset + PASSAGE_WORDS])
+            best = max(best, *(share for share, _ in run.stretches(text, [one.start])))
+        if best == 1:
+            break
+    return best
+
+
 def _stretch_words(size: int | np.ndarray) -> int | np.ndarray:
     return (3 * size + 1) // 2
 

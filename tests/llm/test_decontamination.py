@@ -105,3 +105,18 @@ def test_short_items_are_found_among_thousands_and_when_a_third_of_the_rows_quot
     docs = documents(spark, [(n, buried(quote, n)) for n, (_, quote) in enumerate(quotes)])
     leaks = find_leaks(docs, benchmark(spark, enumerate(items)))
     assert sorted(rows_of(leaks.select("doc_id", "item_id"))) == [(n, item) for n, (item, _) in enumerate(quotes)]
+
+
+def test_the_verdict_on_an_excerpt_does_not_depend_on_where_it_starts(spark):
+    words = prose(5, 59).split()
+    runs = [words[start : start + size] for size in (25, 26, 32) for start in range(60 - size)]
+    docs = documents(spark, [(n, buried(" ".join(run), n)) for n, run in enumerate(runs)])
+    leaks = find_leaks(docs, benchmark(spark, [(0, " ".join(words))]))
+    excerpts = [Subsequences(words[start : start + 32]) for start in range(28)]
+
+    def brute_force(text: list[str]) -> float:
+        return max(one.longest(text[at : at + 48]) for one in excerpts for at in range(0, len(text), 8)) / 32
+
+    scores = [(n, brute_force(buried(" ".join(run), n).split())) for n, run in enumerate(runs)]
+    assert all(score >= 0.8 for n, score in scores if len(runs[n]) > 25)
+    assert sorted(rows_of(leaks.select("doc_id", "excerpt"))) == [(n, score) for n, score in scores if score >= 0.8]
