@@ -18,15 +18,16 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.values import column_named, floor_div
 from fleetwake.llm import latent
-from fleetwake.llm.batches import arrow_schema, parts, places_within
-from fleetwake.llm.documents import Fields, name_of, named_rows
+from fleetwake.llm.batches import AT_PUNCTUATION, AT_WHITESPACE, arrow_schema, parts, places_within, split_words
+from fleetwake.llm.documents import WHITESPACE, Fields, name_of, named_rows
 from fleetwake.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, cut_passages
-from fleetwake.llm.matching import SharedWords
+from fleetwake.llm.matching import SharedWords, Verbatim
 from fleetwake.llm.offsets import with_offsets
 from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.workspace import materialize
@@ -45,8 +46,11 @@ class Search:
     An item's ``overlap`` is the share of its words that stand, in order, within a stretch of the document half
     as long again as the item. It has leaked if that reaches ``min_overlap``; or ``min_overlap_with_answer``, and
     its answer stands word for word in or just after that stretch; or if any run of 32 of its words reaches
-    ``min_excerpt``. An item without an answer has its last ``closing_words`` as one. Items of fewer than
-    ``min_item_words`` words are found in clean texts too, and are not searched for.
+    ``min_excerpt``. An item without an answer has its last ``closing_words`` as one.
+
+    Parts of items with fewer than ``min_item_words`` words stand in clean texts too, so those must be quoted in full:
+    anywhere in a document if they have ``min_item_bytes``, as a sentence written without spaces does, and else as the
+    whole document. Such a leak has no ``cosine``.
 
     A passage is a candidate if its latent vector is within ``min_cosine`` of an item passage's, and extends at least
     ``min_reach`` of the way along it. Each block of about ``block_bytes`` of items gets a space of ``dimensions``,
@@ -64,6 +68,7 @@ class Search:
     dimensions: int = 128
     corpus_passages: int = 20_000
     block_bytes: int = 2 << 20
+    min_item_bytes: int = 30
 
 
 def find_leaks(
@@ -82,7 +87,7 @@ def find_leaks(
     texts = docs.select(fields.doc_id(), fields.digest(), fields.whole_text())
     answer = F.coalesce(column_named(answer_col).cast("string"), F.lit("")) if answer_col else F.lit("")
     items = benchmark.select(item_fields.doc_id().alias("item_id"), item_fields.whole_text(), answer.alias("answer"))
-    items = items.filter(F.regexp_count("text", F.lit(_WORD)) >= max(search.min_item_words, 1))
+    items = items.filter(F.col("text").rlike(f"[^{WHITESPACE}]"))
     items = with_offsets(items, F.octet_length(F.concat("text", "answer")), order=["item_id", "text", "answer"])
     items = materialize(items.withColumn("block", floor_div(F.col("offset"), search.block_bytes)), "items")
 
@@ -92,9 +97,11 @@ def find_leaks(
     leaks = [spark.createDataFrame(arrow_schema(_LEAK).empty_table(), _LEAK)]
     for (number,) in sorted(items.select("block").distinct().collect()):
         block = items.filter(F.col("block") == number)
-        own = latent.passage_matrix(block, weights)
-        scaled = background.withColumn("scale", F.lit(math.sqrt(own.count() / n_background)))
-        space = latent.fit_space(own.withColumn("scale", F.lit(1.0)).union(scaled), weights, search.dimensions)
+        wordy = block.filter(F.regexp_count("text", F.lit(_WORD)) >= search.min_item_words)
+        own, space = latent.passage_matrix(wordy, weights), LatentSpace(weights, np.empty((latent.TERMS, 0), "f4"))
+        if n_own := own.count():
+            scaled = background.withColumn("scale", F.lit(math.sqrt(n_own / n_background)))
+            space = latent.fit_space(own.withColumn("scale", F.lit(1.0)).union(scaled), weights, search.dimensions)
         leaks.append(_search_block(texts, block.toArrow(), space, search))
     return reduce(DataFrame.union, leaks)
 
@@ -149,7 +156,12 @@ class _Block:
 
     def __init__(self, items: pa.Table, space: LatentSpace, search: Search) -> None:
         self.ids, self.space, self.search = items["item_id"].to_pylist(), space, search
-        self.items, self.answers = cut_passages(items["text"]), cut_passages(items["answer"])
+        n_words = np.diff(split_words(items["text"], AT_PUNCTUATION).bounds)
+        short, encoded = n_words < search.min_item_words, items["text"].cast(pa.large_binary()).to_pylist()
+        # Where no spaces are written, a quote's first and last word merge with their neighbours and count as changed.
+        brief = {n: encoded[n] for n in np.flatnonzero(short | (n_words - 2 < search.min_overlap * n_words)).tolist()}
+        self.verbatim = [Verbatim(brief, at, search.min_item_bytes) for at in (AT_PUNCTUATION, AT_WHITESPACE)]
+        self.items, self.answers = cut_passages(pc.if_else(short, "", items["text"])), cut_passages(items["answer"])
         vectors = space.embed(self.items)
         self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
         self.gauges = np.ascontiguousarray(vectors.T / self.lengths**2)
@@ -172,12 +184,22 @@ class _Block:
 
     def leaks(self, part: pa.RecordBatch) -> Iterator[dict]:
         passages = cut_passages(part["text"])
+        quoted = {pair for verbatim in self.verbatim for pair in verbatim.matches(part["text"])}
+
+        def named(text: int, item: int) -> dict:
+            return {name: part[name][text].as_py() for name in ("doc_id", "digest")} | {"item_id": self.ids[item]}
+
         for (text, item), own in groupby(sorted(self._candidates(passages)), lambda candidate: candidate[:2]):
             if evidence := self._check(_words(passages, text), item, list(own)):
-                named = {name: part[name][text].as_py() for name in ("doc_id", "digest")}
-                yield named | evidence | {"item_id": self.ids[item]}
+                quoted.discard((text, item))
+                yield named(text, item) | evidence
+        for text, item in sorted(quoted):
+            answer_found = _words(self.answers, item).tobytes() in _words(passages, text).tobytes()
+            yield named(text, item) | {"cosine": None, "overlap": 1.0, "excerpt": 0.0, "answer_found": answer_found}
 
     def _candidates(self, passages: Passages) -> Iterator[_Candidate]:
+        if not len(self.lengths):
+            return
         vectors = self.space.embed(passages)
         for own, theirs, cosine in chain(self._close(vectors), self._sharing_words(passages, vectors)):
             columns = passages.text[own], self.items.text[theirs], passages.start[own], self.items.start[theirs], cosine

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
-from fleetwake.llm.batches import bounds_of, owners, places_within
+from fleetwake.llm.batches import SLICE_BYTES, Texts, bounds_of, octets, owners, places_within, scramble
 
 _HITS_AT_ONCE = 1 << 18
 _FEWEST_HITS = 3
@@ -70,6 +72,58 @@ class SharedWords:
             yield self._confirmed(pattern[enough], at[enough], bucket)
 
 
+class Verbatim:
+    """Finds numbered patterns word for word: from ``min_bytes`` on anywhere in a text, below that as the whole text.
+
+    Both sides are split at ``separators``, and a pattern of nothing else matches nothing. Patterns are looked up by
+    a hash of their opening bytes, so the texts are not read once for each.
+    """
+
+    def __init__(self, patterns: dict[int, bytes], separators: bytes, min_bytes: int) -> None:
+        self._separators, self._width = separators, max(min_bytes, 1)
+        self._numbers, self._lengths = defaultdict(list), defaultdict(set)
+        for number, pattern in patterns.items():
+            if plain := self._plain(pattern):
+                self._numbers[plain].append(number)
+        long = [plain for plain in self._numbers if len(plain) >= self._width]
+        openings = self._openings(b"".join(plain[: self._width] for plain in long))[:: self._width]
+        for opening, plain in zip(openings.tolist(), long):
+            self._lengths[opening].add(len(plain))
+        self._known = np.unique(openings)
+
+    def matches(self, texts: Texts) -> set[tuple[int, int]]:
+        """The numbers of each text and of each pattern that it holds."""
+        if not self._numbers:
+            return set()
+        plain = [self._plain(text) for text in texts.cast(pa.large_binary()).to_pylist()]
+        found = {*enumerate(plain), *self._within(plain)}
+        return {(text, number) for text, piece in found for number in self._numbers.get(piece, ())}
+
+    def _within(self, texts: list[bytes]) -> Iterator[tuple[int, bytes]]:
+        if not self._lengths:
+            return
+        # No pattern holds a line break, so none is found across two texts.
+        data, bounds = b"\n".join(texts), bounds_of([len(text) + 1 for text in texts])
+        for first in range(0, len(data), SLICE_BYTES):
+            openings = self._openings(data[first : first + SLICE_BYTES + self._width])[:SLICE_BYTES]
+            hits = np.flatnonzero(self._known.take(np.searchsorted(self._known, openings), mode="clip") == openings)
+            holders = np.searchsorted(bounds, first + hits, "right") - 1
+            for text, at, opening in zip(holders.tolist(), (first + hits).tolist(), openings[hits].tolist()):
+                pieces = (data[at : at + length] for length in self._lengths[opening])
+                yield from ((text, piece) for piece in pieces if piece in self._numbers)
+
+    def _plain(self, text: bytes) -> bytes:
+        return b" ".join(text.translate(self._separators).split())
+
+    def _openings(self, data: bytes) -> np.ndarray:
+        """At each position, the hash that a pattern beginning there is looked up by."""
+        eights, hashes = octets(np.frombuffer(data + bytes(self._width), np.uint8)), np.zeros(len(data), np.uint64)
+        for offset in range(0, self._width, 8):
+            surplus = np.uint64(8 * max(offset + 8 - self._width, 0))
+            hashes = scramble(hashes + (eights[offset : offset + len(data)] >> surplus))
+        return hashes
+
+
 def _sorted_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     keys = np.sort(major << 32 | minor)
     return keys >> 32, keys & 0xFFFFFFFF

@@ -70,9 +70,9 @@ def test_quoted_and_reworded_items_are_found_with_fewer_dimensions_than_items(sp
 def test_answers_and_excerpts_decide_doubtful_cases_and_odd_rows_pass(spark):
     question, essay = prose(1, 30), prose(2, 400)
     half_new = reworded(question, 12)
-    clean = [(None, None), (1, ""), (1, ""), (2, buried(half_new, 2)), (3, "forty two"), (4, "tiny item")]
+    clean = [(None, None), (1, ""), (1, ""), (2, buried(half_new, 2)), (3, "forty two"), (4, "a tiny item")]
     leaked = [(None, f"{half_new}? Answer: Forty-two."), (2, " ".join(essay.split()[100:170]))]
-    leaked += [(5, f"{prose(3, 100_000)} {question}")] * 2
+    leaked += [(5, f"{prose(3, 100_000)} {question}")] * 2 + [(4, "tiny item")]
     docs = documents(spark, clean + leaked, True)
     items = benchmark(spark, [(7, question, "forty two"), (None, essay), (None, essay), (8, "tiny item"), (9, None)])
     leaks = find_leaks(docs, items, "answer")
@@ -80,6 +80,7 @@ def test_answers_and_excerpts_decide_doubtful_cases_and_odd_rows_pass(spark):
     assert rows_of(flags.filter("contaminated").select("doc_id", "item_id", "answer_found")) == [
         (None, 7, True),
         (2, None, False),
+        (4, 8, True),
         *[(5, 7, False)] * 2,
     ]
     assert flags.count() == docs.count()
@@ -120,3 +121,15 @@ def test_the_verdict_on_an_excerpt_does_not_depend_on_where_it_starts(spark):
     scores = [(n, brute_force(buried(" ".join(run), n).split())) for n, run in enumerate(runs)]
     assert all(score >= 0.8 for n, score in scores if len(runs[n]) > 25)
     assert sorted(rows_of(leaks.select("doc_id", "excerpt"))) == [(n, score) for n, score in scores if score >= 0.8]
+
+
+@pytest.mark.parametrize("with_longer_item", [False, True])
+def test_items_of_few_words_are_found_word_for_word(spark, with_longer_item):
+    # The questions and the row of signs are made up for the test.
+    riddle, sums, signs = "架空の港町で毎朝灯台に登る猫の名前は何でしょう", "小明有 3 个苹果又买了 4 个一共几个", "+[>-<]" * 6
+    items = [riddle, riddle, "tiny item", signs, "?!", " ", *[sums] * with_longer_item]
+    leaked = [riddle, f"問題です{riddle}答えは明日", "Tiny, item!", f"run {signs} now", "?!", f"请问{sums}呢", sums]
+    clean = [riddle[:-1], riddle[-1:], "a tiny item", "", " ", "!?"]
+    leaks = find_leaks(documents(spark, enumerate(leaked + clean)), benchmark(spark, enumerate(items)))
+    expected = [(0, 0), (0, 1), (1, 0), (1, 1), (2, 2), (3, 3), (4, 4), *[(5, 6), (6, 6)] * with_longer_item]
+    assert sorted(rows_of(leaks.select("doc_id", "item_id"))) == expected
