@@ -4,17 +4,19 @@ Once a track is split at its farthest fix, the two parts no longer depend on eac
 long for one task is first cut into sections that fit, and each section is finished on arrays. The result
 is the same as for the whole track at once.
 
-The cuts take a fixed number of passes, however many there are. The track is stored once, in chunks. The
-fix of a chunk that lies farthest from a segment is a corner of its convex hull, so the hulls alone tell
-which chunk holds the next cut, and only that chunk is fetched.
+The track is stored once, as a table of chunks. The fix of a chunk that lies farthest from a segment is a corner
+of its convex hull, so hulls tell where the next cut is. In each pass, every open section gets a task with the
+chunks near its ends and one hull for the rest. The task cuts until a cut falls into that rest. Such a cut is found
+by all the section's chunks in parallel, and the two parts go to separate tasks in the next pass.
 """
 
 from __future__ import annotations
 
+import itertools
 import sys
-from collections.abc import Iterator, Sequence
-from functools import lru_cache
-from itertools import batched
+from bisect import bisect_left
+from collections.abc import Iterable, Iterator, Sequence
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +27,10 @@ from pyspark.sql import functions as F
 from fleetwake.analytics.basics import fixes, timed_rows
 from fleetwake.functions.geo import METRES_PER_DEGREE
 from fleetwake.functions.values import floor_div
-from fleetwake.operators.joins import broadcast_if_small, spread_by
+from fleetwake.operators.joins import broadcast_if_small, join_totals, spread_by
 from fleetwake.operators.sequences import along_time, row_number
 from fleetwake.schema import JOURNEY
-from fleetwake.taskfiles import attempt_name, create_file, open_file
-from fleetwake.workspace import materialize, output_folder
+from fleetwake.workspace import materialize
 
 # The array functions travel with the job, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -37,6 +38,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Distances this close to the greatest count as tied, and the earliest such fix wins.
 _TIE_M = 1e-6
 _MAX_CHUNK_FIXES = 8192
+# A task holds so many chunks from each end of its section: 16 MB of places at most.
+_END_CHUNKS = 64
+_SECTION = ["track", "section", "last"]
 
 
 def simplify_tracks(events: DataFrame, tolerance_m: float = 10, max_section_fixes: int = 100_000) -> DataFrame:
@@ -67,44 +71,111 @@ def _simplify_whole(points: DataFrame, tolerance_m: float) -> DataFrame:
 def _short_sections(points: DataFrame, tolerance_m: float, max_fixes: int) -> DataFrame:
     """The fixes of long tracks by ``section``. Neighbouring sections share an end; a straight one has just its ends."""
     chunk_fixes = min(max_fixes // 2, _MAX_CHUNK_FIXES)
-    origins = points.groupBy(*JOURNEY).agg(F.min_by("fix.lat", "tst").alias("origin_lat"))
-    tracks = broadcast_if_small(materialize(origins.withColumn("track", F.monotonically_increasing_id()), "origins"))
-    points = along_time(points.join(tracks, list(JOURNEY)), ["track"], fix_no=row_number())
-    points = materialize(points.withColumn("index", F.col("fix_no") - 1), "long-tracks")
-
-    def cut(hulls: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hulls = pa.Table.from_batches(hulls).sort_by("chunk")
-        for found in batched(_StoredTrack(hulls, chunk_fixes).sections(tolerance_m, max_fixes), _MAX_CHUNK_FIXES):
-            columns = [pa.repeat(hulls["track"][0], len(found)), *map(pa.array, zip(*found))]
-            yield pa.record_batch(columns, ["track", "section", "last", "straight"])
-
-    hulls = _store_chunks(points, chunk_fixes).groupBy("track")
-    sections = hulls.applyInArrow(cut, "track bigint, section bigint, last bigint, straight boolean")
-    indexes = F.when(F.col("straight"), F.array("section", "last")).otherwise(F.sequence("section", "last"))
-    members = spread_by(sections, "track", "section").withColumn("index", F.explode(indexes))
-    return points.join(members, ["track", "index"])
-
-
-def _store_chunks(points: DataFrame, chunk_fixes: int) -> DataFrame:
-    """Write each chunk's places in the plane, as complex numbers, and return where they lie and their ``hull``."""
-    folder = output_folder(points.sparkSession)
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        uri = f"{folder}/{attempt_name('.places')}"
-        with create_file(uri) as file:
-            for chunk in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-                lat, long = (chunk[name].flatten().to_numpy() for name in ("lat", "long"))
-                places = METRES_PER_DEGREE * (long * np.cos(np.radians(chunk["origin_lat"])) + 1j * lat)
-                stored = {"file": uri, "position": file.tell(), "fixes": len(places), "hull": _hull(places).tobytes()}
-                file.write(places.tobytes())
-                yield pa.RecordBatch.from_pylist([chunk.select(["track", "chunk"]).to_pylist()[0] | stored])
+    chunks = materialize(_chunks(points, chunk_fixes), "chunks")
+    ends = F.lit(0).cast("bigint").alias("section"), (F.sum("n_fixes") - 1).alias("last")
+    waiting, finished = chunks.groupBy("track").agg(*ends), []
+    while True:
+        parts = materialize(_cut_near_ends(waiting, chunks, chunk_fixes, tolerance_m, max_fixes), "sections")
+        finished.append(parts.filter(F.col("segment").isNull()))
+        unfinished = parts.filter(F.col("segment").isNotNull())
+        if unfinished.isEmpty():
+            break
+        waiting = _cut_once(unfinished, chunks, chunk_fixes)
+
+    indexes = F.when(F.col("is_long"), F.array("section", "last")).otherwise(F.sequence("section", "last"))
+    members = spread_by(reduce(DataFrame.union, finished), "track", "section").withColumn("index", F.explode(indexes))
+    points = chunks.select("track", "track.*", "origin_lat", "chunk", F.posexplode("fixes").alias("index", "fix"))
+    return points.withColumn("index", F.col("chunk") * chunk_fixes + F.col("index")).join(members, ["track", "index"])
+
+
+def _chunks(points: DataFrame, chunk_fixes: int) -> DataFrame:
+    """Each chunk's ``fixes``, their ``places`` in the plane as complex numbers, and the ``hull`` of those."""
+
+    @F.arrow_udf("binary")
+    def in_plane(lats: pa.Array, longs: pa.Array, origin_lats: pa.Array) -> pa.Array:
+        rows = zip(lats, longs, np.cos(np.radians(origin_lats)))
+        degrees = (long.values.to_numpy() * shrink + 1j * lat.values.to_numpy() for lat, long, shrink in rows)
+        return pa.array([(METRES_PER_DEGREE * places).tobytes() for places in degrees], pa.binary())
 
+    origins = points.groupBy(*JOURNEY).agg(F.min_by("fix.lat", "tst").alias("origin_lat"))
+    chunk = floor_div(F.col("fix_no") - 1, chunk_fixes).alias("chunk")
     return (
-        points.groupBy("track", "origin_lat", floor_div(F.col("index"), chunk_fixes).alias("chunk"))
-        .agg(F.sort_array(F.collect_list("fix")).alias("fixes"))
-        .select("track", "chunk", "origin_lat", "fixes.lat", "fixes.long")
-        .mapInArrow(store, "track bigint, chunk bigint, file string, position bigint, fixes bigint, hull binary")
+        along_time(points, JOURNEY, fix_no=row_number())
+        .join(broadcast_if_small(origins), list(JOURNEY))
+        .groupBy(F.struct(*JOURNEY).alias("track"), "origin_lat", chunk)
+        .agg(F.sort_array(F.collect_list("fix")).alias("fixes"), F.count("*").alias("n_fixes"))
+        .withColumn("places", in_plane("fixes.lat", "fixes.long", "origin_lat"))
+        .withColumn("hull", _joint_hull(F.array("places")))
+    )
+
+
+def _with_chunks(sections: DataFrame, chunks: DataFrame, chunk_fixes: int) -> DataFrame:
+    numbers = F.sequence(floor_div(F.col("section"), chunk_fixes), floor_div(F.col("last"), chunk_fixes))
+    wanted = broadcast_if_small(sections.withColumn("chunk", F.explode(numbers)))
+    return chunks.select("track", "chunk", "places", "hull").join(wanted, ["track", "chunk"])
+
+
+def _cut_near_ends(
+    sections: DataFrame, chunks: DataFrame, chunk_fixes: int, tolerance_m: float, max_fixes: int
+) -> DataFrame:
+    """The parts of each section. One that has yet to be cut has a ``segment``: the places of its ends."""
+    schema = sections.select(
+        *_SECTION, F.lit(None).cast("boolean").alias("is_long"), F.lit(None).cast("binary").alias("segment")
+    ).schema
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        head, types = next(batches), (pa.int64(), pa.int64(), pa.bool_(), pa.binary())
+        held = _HeldSection((row for batch in itertools.chain([head], batches) for row in _rows(batch)), chunk_fixes)
+        parts = held.parts(head["section"][0].as_py(), head["last"][0].as_py(), tolerance_m, max_fixes)
+        for found in itertools.batched(parts, _MAX_CHUNK_FIXES):
+            track = head["track"].take([0] * len(found))
+            yield pa.record_batch([track, *map(pa.array, zip(*found), types)], schema.names)
+
+    rows, middle = _with_chunks(sections, chunks, chunk_fixes), floor_div(F.col("section"), chunk_fixes) + _END_CHUNKS
+    is_far = F.col("chunk").between(middle, floor_div(F.col("last"), chunk_fixes) - _END_CHUNKS)
+    far = (
+        rows.filter(is_far)
+        .groupBy(*_SECTION, floor_div(F.col("chunk"), _END_CHUNKS))
+        .agg(F.collect_list("hull").alias("hulls"))
+        .select(*_SECTION, middle, F.lit(None), _joint_hull(F.col("hulls")))
     )
+    rows = rows.filter(~is_far).select(*_SECTION, "chunk", "places", "hull").union(far)
+    return spread_by(rows, "track", "section").groupBy("track", "section").applyInArrow(cut, schema)
+
+
+def _cut_once(sections: DataFrame, chunks: DataFrame, chunk_fixes: int) -> DataFrame:
+    """The two parts of each section, either side of the fix that lies farthest from its ``segment``."""
+    schema = sections.select(*_SECTION, F.col("last").alias("cut"), F.lit(None).cast("double").alias("offset")).schema
+
+    def farthest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, row in enumerate(_rows(batch)):
+                indexes = row["chunk"] * chunk_fixes + np.arange(len(places := np.frombuffer(row["places"], complex)))
+                is_inner = (row["section"] < indexes) & (indexes < row["last"])
+                offsets = np.where(is_inner, _offsets_from(*np.frombuffer(row["segment"], complex), places), -1)
+                # Only a fix that is farther than all before it can be the earliest of a tie.
+                records, at = np.unique(np.maximum.accumulate(offsets), return_index=True)
+                at = at[records >= records[-1] - _TIE_M]
+                keys = batch.select(_SECTION).take([number] * len(at)).columns
+                yield pa.record_batch([*keys, pa.array(indexes[at]), pa.array(offsets[at])], schema.names)
+
+    peaks = materialize(_with_chunks(sections, chunks, chunk_fixes).drop("hull").mapInArrow(farthest, schema), "peaks")
+    greatest = peaks.groupBy(_SECTION).agg(F.max("offset").alias("greatest"))
+    tied = join_totals(peaks, greatest, _SECTION).filter(F.col("offset") >= F.col("greatest") - _TIE_M)
+    cuts = tied.groupBy(_SECTION).agg(F.min("cut").alias("cut"))
+    return cuts.select("track", F.stack(F.lit(2), "section", "cut", "cut", "last").alias("section", "last"))
+
+
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    return (batch.slice(number, 1).drop_columns("track").to_pylist()[0] for number in range(len(batch)))
+
+
+def _joint_hull(packed_places: Column) -> Column:
+    @F.arrow_udf("binary")
+    def hulls(lists: pa.Array) -> pa.Array:
+        return pa.array([_hull(np.frombuffer(b"".join(row.as_py()), complex)).tobytes() for row in lists], pa.binary())
+
+    return hulls(packed_places)
 
 
 def _hull(places: np.ndarray) -> np.ndarray:
@@ -120,49 +191,57 @@ def _hull(places: np.ndarray) -> np.ndarray:
     return np.unique(corners)
 
 
-class _StoredTrack:
-    """A long track, of which only the hulls and a few chunks are in memory."""
+class _HeldSection:
+    """A section of which only the chunks near the ends are in memory. Those between count as one, without places."""
 
-    def __init__(self, hulls: pa.Table, chunk_fixes: int) -> None:
-        self._chunks, self._chunk_fixes = hulls.drop_columns("hull").to_pylist(), chunk_fixes
-        corners = [np.frombuffer(hull, complex) for hull in hulls["hull"].to_pylist()]
+    def __init__(self, chunks: Iterable[dict], chunk_fixes: int) -> None:
+        self._places, self._chunk_fixes, hulls = {}, chunk_fixes, {}
+        for chunk in chunks:
+            number, hull = chunk["chunk"], np.frombuffer(chunk["hull"], complex)
+            hulls[number] = _hull(np.append(hulls[number], hull)) if number in hulls else hull
+            if chunk["places"] is not None:
+                self._places[number] = np.frombuffer(chunk["places"], complex)
+        self._numbers = sorted(hulls)
+        corners = [hulls[number] for number in self._numbers]
         self._corners, self._first_corner = np.concatenate(corners), np.cumsum([0, *map(len, corners)])
-        self._places = lru_cache(maxsize=16)(self._fetch)
 
-    def sections(self, tolerance_m: float, max_fixes: int) -> Iterator[tuple[int, int, bool]]:
-        """The first and last index of each section that is short, or too straight to be cut, and which of the two."""
-        waiting = [(0, sum(chunk["fixes"] for chunk in self._chunks) - 1)]
+    def parts(self, first: int, last: int, tolerance_m: float, max_fixes: int) -> Iterator[tuple]:
+        """Each part's first and last index, whether it is long, and its segment if its cut is not among the places."""
+        waiting = [(first, last)]
         while waiting:
             first, last = waiting.pop()
             is_long = last - first >= max_fixes
             offset_m, cut = self._farthest(first, last) if is_long else (0, None)
-            if is_long and offset_m > tolerance_m:
-                waiting += sorted([(first, cut), (cut, last)], key=lambda ends: ends[0] - ends[1])
+            if not (is_long and offset_m > tolerance_m):
+                yield first, last, is_long, None
+            elif cut is None:
+                yield first, last, is_long, self._segment(first, last).tobytes()
             else:
-                yield first, last, is_long
+                waiting += sorted([(first, cut), (cut, last)], key=lambda ends: ends[0] - ends[1])
 
-    def _farthest(self, first: int, last: int) -> tuple[float, int]:
+    def _segment(self, first: int, last: int) -> np.ndarray:
         size = self._chunk_fixes
-        a, b = (self._places(index // size)[index % size] for index in (first, last))
+        return np.array([self._places[index // size][index % size] for index in (first, last)])
 
-        def offsets(places: np.ndarray) -> np.ndarray:
-            return _offsets((places - a).real, (places - a).imag, (b - a).real, (b - a).imag)
+    def _farthest(self, first: int, last: int) -> tuple[float, int | None]:
+        size, (a, b) = self._chunk_fixes, self._segment(first, last)
 
         def inner(chunk: int) -> np.ndarray:
-            indexes = chunk * size + np.arange(self._chunks[chunk]["fixes"])
-            return np.where((first < indexes) & (indexes < last), offsets(self._places(chunk)), -1)
+            indexes = chunk * size + np.arange(len(self._places[chunk]))
+            return np.where((first < indexes) & (indexes < last), _offsets_from(a, b, self._places[chunk]), -1)
 
-        low, high = (first + 1) // size, (last - 1) // size
+        low, high = (bisect_left(self._numbers, index // size) for index in (first, last))
         bounds = self._first_corner[low : high + 2]
-        reach = np.maximum.reduceat(offsets(self._corners[bounds[0] : bounds[-1]]), bounds[:-1] - bounds[0])
-        reach[0], reach[-1] = inner(low).max(), inner(high).max()
-        chunk = low + int(np.argmax(reach >= reach.max() - _TIE_M))
+        reach = np.maximum.reduceat(_offsets_from(a, b, self._corners[bounds[0] : bounds[-1]]), bounds[:-1] - bounds[0])
+        reach[0], reach[-1] = inner(first // size).max(), inner(last // size).max()
+        chunk = self._numbers[low + int(np.argmax(reach >= reach.max() - _TIE_M))]
+        if chunk not in self._places:
+            return reach.max(), None
         return reach.max(), chunk * size + int(np.argmax(inner(chunk) >= reach.max() - _TIE_M))
 
-    def _fetch(self, number: int) -> np.ndarray:
-        chunk = self._chunks[number]
-        with open_file(chunk["file"]) as file:
-            return np.frombuffer(file.read_at(np.dtype(complex).itemsize * chunk["fixes"], chunk["position"]), complex)
+
+def _offsets_from(a: complex, b: complex, places: np.ndarray) -> np.ndarray:
+    return _offsets((places - a).real, (places - a).imag, (b - a).real, (b - a).imag)
 
 
 def _offsets(x: np.ndarray, y: np.ndarray, end_x: np.ndarray, end_y: np.ndarray) -> np.ndarray:

@@ -4,6 +4,7 @@ from collections import defaultdict
 from unittest import mock
 
 import pytest
+from pyspark.sql import GroupedData
 
 from fleetwake.analytics import simplify
 from fleetwake.analytics.simplify import simplify_tracks
@@ -79,6 +80,27 @@ def test_tracks_that_loop_at_ten_times_the_limit_take_a_fixed_number_of_passes(s
     ]
 
 
+def test_the_parts_of_a_very_long_track_are_cut_apart_from_each_other_with_few_chunks_each(spark):
+    rng = random.Random(3)
+    circle = [(57.2 + 0.01 * math.sin(a), 25.6 + 0.02 * math.cos(a)) for a in map(math.radians, range(0, 360, 30))]
+    shapes = {
+        "arc": [(57.2 + 0.05 * math.sin(n / 160) + rng.gauss(0, 1e-4), 25.6 + n * 2e-4) for n in range(501)],
+        "laps": [circle[n % 12] for n in range(400)],
+        "parked": [circle[0]] * 600,
+        "plateau": [(57.2 + 0.001 * (201 <= n < 300), 25.6 + n * 2e-4) for n in range(450)],
+    }
+    rows = [message(10 * n, route=r, lat=lat, long=long) for r in shapes for n, (lat, long) in enumerate(shapes[r])]
+    with mock.patch.object(GroupedData, "applyInArrow", autospec=True, side_effect=GroupedData.applyInArrow) as passes:
+        result = simplify_tracks(events_frame(spark, rows), max_section_fixes=4)
+    group_sizes = [row["count"] for call in passes.call_args_list for row in call.args[0].count().collect()]
+    assert len(group_sizes) > len(shapes) and max(group_sizes) <= 132
+    assert rows_of(result.select("route", "tst", "point_no", "lat", "long")) == [
+        (route, *point)
+        for route, shape in shapes.items()
+        for point in douglas_peucker([(at(10 * n), *place) for n, place in enumerate(shape)])
+    ]
+
+
 def test_a_section_must_be_able_to_hold_its_ends(spark):
     with pytest.raises(ValueError):
         simplify_tracks(events_frame(spark, [message()]), max_section_fixes=1)
