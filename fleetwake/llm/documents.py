@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from fleetwake.functions.values import ColumnLike, column_named
 
 WHITESPACE = r"\x20\x09-\x0D"
+SHORT_DIGEST_BYTES = 16
 
 
 class Fields(NamedTuple):
@@ -38,6 +39,11 @@ def sha256(value: ColumnLike) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
+def short_digest(value: ColumnLike) -> Column:
+    """128 bits of SHA-256: enough that no two of a trillion values collide."""
+    return F.substring(sha256(value), 1, SHORT_DIGEST_BYTES)
+
+
 def lower_ascii(text: ColumnLike) -> Column:
     """The text with A to Z in lower case, and every other letter as it is."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)

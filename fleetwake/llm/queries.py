@@ -1,4 +1,4 @@
-"""Ready-made corpus reports over a folder with the tables documents, pages, labels and benchmark.
+"""Ready-made corpus reports over a folder with the tables documents, pages, labels, benchmark and conversations.
 
 Where SQL can state a report, or its exact columns, a statement for DuckDB stands beside it.
 """
@@ -10,15 +10,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.functions.values import holds
+from fleetwake.functions.values import floor_div, holds
 from fleetwake.llm.batches import use_small_batches
+from fleetwake.llm.checksums import EMPTY_SHA256, sha256_of_pieces
+from fleetwake.llm.conversations import TurnFields
 from fleetwake.llm.decontamination import find_leaks, flag_contaminated
 from fleetwake.llm.digest_index import DigestIndex
 from fleetwake.llm.documents import fold
 from fleetwake.llm.jaccard import similarity_classes
 from fleetwake.llm.licenses import phrase_rule, scan_licenses, sorted_labels, standard_rules
+from fleetwake.llm.lines import LineIndex
 from fleetwake.llm.mixing import Mix, cycled_weights, plan_mix
 from fleetwake.llm.ppm import score_documents, train_language_model
+from fleetwake.llm.prefix_trie import build_prefix_trie
+from fleetwake.llm.repair import repair_conversations
 from fleetwake.llm.token_files import read_token_files, write_token_files
 from fleetwake.llm.tokenizing import tokenize
 from fleetwake.llm.toxicity import score_toxicity, train_classifier
@@ -227,3 +232,60 @@ JACCARD_LINKS_SQL = f"""
         SELECT a.doc_id FROM sets a JOIN sets b USING (shingle) GROUP BY a.doc_id, b.doc_id, a.size, b.size
         HAVING 5 * count(*) >= 4 * (a.size + b.size - count(*)))
     SELECT doc_id, count(*) - 1 AS n_links FROM links GROUP BY doc_id"""
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
+    """What is left of every document without the lines of 40 characters or more that five documents share.
+
+    The document with the largest id keeps such a line. The corpus goes into a new index in ranges of ids.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    buckets = max(spark.sparkContext.defaultParallelism, docs.count() // 1_000_000)
+    index = LineIndex(spark, output_folder(spark, index_dir), min_chars=40, buckets=buckets)
+    report = index.backfill(docs, "documents", min_docs=5).report()
+    return report.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+_LINE_KEY = _LOWER.format(r"regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g')")
+
+SHARED_LINE_REMOVAL_SQL = f"""
+    WITH own AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS lines FROM documents),
+    lines AS (SELECT doc_id, unnest(lines) AS line, generate_subscripts(lines, 1) AS line_no FROM own),
+    keyed AS (SELECT *, {_LINE_KEY} AS key FROM lines),
+    common AS (
+        SELECT key, max(doc_id) AS keep_id FROM keyed WHERE length(key) >= 40
+        GROUP BY key HAVING count(DISTINCT doc_id) >= 5),
+    judged AS (SELECT *, coalesce(doc_id <> keep_id, false) AS dropped FROM keyed LEFT JOIN common USING (key))
+    SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+           sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
+    FROM judged GROUP BY doc_id"""
+
+
+def describe_prefix_trie(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each node of the conversations' trie, with the SHA-256 of the ids that end there, ascending and comma-joined."""
+    trie = build_prefix_trie(turns, conversations)
+    ids = F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("piece")
+    pieces = trie.endings.dropna().groupBy("node_id", floor_div(F.col("conv_id"), 1 << 16).alias("piece_no")).agg(ids)
+    counts = pieces.groupBy("node_id").agg((F.count("*") == 1).alias("is_whole"))
+    ends = sha256_of_pieces(materialize(join_totals(pieces, counts, ["node_id"]), "endings"), "node_id", ",")
+    nodes = trie.nodes.drop("parent_id", "turn_id").join(ends, "node_id", "left").drop("node_id")
+    return nodes.fillna(EMPTY_SHA256, "sha256").withColumnRenamed("sha256", "ends_sha256")
+
+
+def describe_repairs(turns: DataFrame, conversations: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults and repair, with the SHA-256 of its mended ``role:text`` lines.
+
+    Ids that only ``conversations`` holds have no turns, and so nothing to mend.
+    """
+    use_small_batches(turns.sparkSession)
+    repairs, conv = repair_conversations(turns), TurnFields().conv()
+    lines = F.transform("mended", lambda turn: F.concat_ws(":", turn.role, turn.text))
+    piece = F.when(F.size("mended") > 0, F.array_join(lines, "\n"))
+    pieces = repairs.sections.select("conv", F.col("section").alias("piece_no"), "is_whole", piece.alias("piece"))
+    report = repairs.report().withColumn("conv", conv).drop("conv_id")
+    report = report.join(sha256_of_pieces(pieces, "conv", "\n").toDF("conv", "repaired_sha256"), "conv")
+    if conversations is not None:
+        report = report.join(conversations.select(conv).distinct(), "conv", "full")
+    untouched = {"audit": "", "repaired_sha256": EMPTY_SHA256}
+    figures = (F.nvl2("audit", name, F.lit(untouched.get(name, 0))).alias(name) for name in report.columns[1:])
+    return report.select("conv.conv_id", *figures)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import hashlib
 import random
 import zlib
 from collections.abc import Iterable
@@ -15,7 +16,10 @@ from pyspark.sql import functions as F
 TABLES = ("documents", "pages", "labels", "benchmark")
 
 # Names that the operators use for columns of their own.
-CLASHING = "row name digest key size offset block node score label draw unit count epochs verdict _place _range".split()
+CLASHING = (
+    "row name digest key size offset block node score label draw unit count epochs verdict _place _range "
+    "doc lines dropped n_dropped conv rows section"
+).split()
 
 _SYLLABLES = "ka lo mi ne su ta ri vo che dan ell ist ung äö ñe".split()
 
@@ -44,6 +48,16 @@ def pages(spark: SparkSession, rows: Iterable[tuple], clashing: bool = False) ->
     return _frame(spark, rows, pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()}), clashing)
 
 
+def turns(spark: SparkSession, rows: Iterable[tuple], clashing: bool = False) -> DataFrame:
+    """Rows of ``(conv_id, turn, role, text)``."""
+    schema = pa.schema({"conv_id": pa.int64(), "turn": pa.int64(), "role": pa.string(), "text": pa.string()})
+    return _frame(spark, rows, schema, clashing)
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.create_function("crc32", lambda text: zlib.crc32(text.encode()), ["VARCHAR"], "BIGINT")

@@ -21,6 +21,7 @@ STATEMENTS = {
     "source_mix": queries.SOURCE_TARGETS_SQL,
     "license_labels": queries.LICENSE_PHRASES_SQL,
     "near_duplicates": queries.JACCARD_LINKS_SQL,
+    "shared_line_removal": queries.SHARED_LINE_REMOVAL_SQL,
 }
 REPORTS = [*STATEMENTS, "toxicity_scores", "benchmark_contamination", "token_file_round_trip"]
 
