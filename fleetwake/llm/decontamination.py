@@ -1,74 +1,70 @@
 """Finding benchmark items in a corpus, also where they have been reworded.
 
-Every passage of every document is placed in a latent semantic space and compared by cosine with the passages
-of the benchmark. That alone overlooks short and much-quoted items, so passages that share enough rare words with an
-item join the close ones, by a count that every leak reaches. Both only make candidates. What decides is the longest
-common subsequence (LCS) of words between the item and that part of the document, and whether its answer is there too.
-Documents are never shuffled: the benchmark comes to them, one block of bounded size at a time.
+One latent semantic space is fitted for the whole benchmark, and the items' passages go into partitioned vector
+indexes, one for each length of passage. Documents are cut into passages of those same lengths, so that a short item
+meets short passages, and each probes a few partitions for close vectors. That only makes candidates. What decides is
+the longest common subsequence of words between the item and that part of the document, and whether its answer is there.
+
+Tasks build the indexes, a block of items each, and leave them on shared storage. Documents are never shuffled and are
+searched once: each task takes its texts past all the blocks.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain, groupby
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.values import column_named, floor_div
+from fleetwake.functions.values import column_named, floor_div, nulls_last
 from fleetwake.llm import latent
-from fleetwake.llm.batches import AT_PUNCTUATION, AT_WHITESPACE, arrow_schema, parts, places_within, split_words
+from fleetwake.llm.batches import Texts, arrow_schema, parts, split_words
 from fleetwake.llm.documents import WHITESPACE, Fields, name_of, named_rows
-from fleetwake.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, cut_passages
-from fleetwake.llm.matching import SharedWords, Verbatim
+from fleetwake.llm.latent import PASSAGE_WORDS, Frequencies, LatentSpace, Terms, Tokens, cut_passages, hash_words
+from fleetwake.llm.matching import Candidate, LeakRules, Quotes
 from fleetwake.llm.offsets import with_offsets
-from fleetwake.operators.joins import broadcast_if_small, join_totals
-from fleetwake.workspace import materialize
+from fleetwake.llm.vector_index import VectorIndex
+from fleetwake.operators.joins import broadcast_if_small, join_totals, spread_by
+from fleetwake.taskfiles import attempt_name, create_file, open_file
+from fleetwake.workspace import collect_listing, materialize, output_folder
 
 _LEAK = (
     "doc_id bigint, digest binary, item_id bigint, cosine double, overlap double, excerpt double, answer_found boolean"
 )
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
-_SCORES_AT_ONCE = 1 << 20
+_PASSAGES_AT_ONCE = 8192
+_ITEM_OVERHEAD_BYTES = 64
+_BLOCKS_HELD = 4
+# A word is common only if it would still be so among this many more documents without it.
+_UNSEEN_TEXTS = 1000
 
 
 @dataclass(frozen=True)
 class Search:
-    """What counts as a leak, and how candidates are found. Words ignore ASCII punctuation and the case of A to Z.
-
-    An item's ``overlap`` is the share of its words that stand, in order, within a stretch of the document half
-    as long again as the item. It has leaked if that reaches ``min_overlap``; or ``min_overlap_with_answer``, and
-    its answer stands word for word in or just after that stretch; or if any run of 32 of its words reaches
-    ``min_excerpt``. An item without an answer has its last ``closing_words`` as one.
-
-    Parts of items with fewer than ``min_item_words`` words stand in clean texts too, so those must be quoted in full:
-    anywhere in a document if they have ``min_item_bytes``, as a sentence written without spaces does, and else as the
-    whole document. Such a leak has no ``cosine``.
+    """How candidates are found, and the ``rules`` that they are then held to.
 
     A passage is a candidate if its latent vector is within ``min_cosine`` of an item passage's, and extends at least
-    ``min_reach`` of the way along it. Each block of about ``block_bytes`` of items gets a space of ``dimensions``,
-    fitted on all its passages and, with equal weight, about ``corpus_passages`` of the corpus, chosen by hash.
-    Shared words make candidates too, so these settings bear on the ``cosine`` that is reported but lose no leak.
+    ``min_reach`` of the way along it. It is looked for in ``probes`` partitions. The space is fitted on all items and
+    about ``sample_bytes`` of documents, chosen by hash; its ``dimensions`` follow the benchmark's size unless given.
+    ``block_bytes`` bounds the items in one index, and so the memory of a task.
+
+    An index may miss a close vector. With ``exact_quotes``, word-for-word quotes become candidates all the same,
+    so only a reworded item can be missed.
     """
 
-    min_overlap: float = 0.7
-    min_overlap_with_answer: float = 0.5
-    min_excerpt: float = 0.8
-    closing_words: int = 8
-    min_item_words: int = 5
+    rules: LeakRules = LeakRules()
     min_cosine: float = 0.4
     min_reach: float = 0.3
-    dimensions: int = 128
-    corpus_passages: int = 20_000
+    probes: int = 8
+    dimensions: int | None = None
+    sample_bytes: int = 2 << 20
     block_bytes: int = 2 << 20
-    min_item_bytes: int = 30
+    exact_quotes: bool = True
 
 
 def find_leaks(
@@ -81,35 +77,33 @@ def find_leaks(
 ) -> DataFrame:
     """A row for each document row and benchmark row that has leaked into it, whatever their ids, with the evidence.
 
-    Documents are named by ``doc_id`` and the ``digest`` of their text. Null and empty texts match nothing.
+    Documents are named by ``doc_id`` and the ``digest`` of their text, and searched whole however long they are.
+    ``cosine`` is null for a quote that the latent search missed. Null and empty texts match nothing, and if either
+    table is empty there are no leaks. An item of nothing but punctuation has its runs of signs for words.
     """
-    spark = docs.sparkSession
     texts = docs.select(fields.doc_id(), fields.digest(), fields.whole_text())
     answer = F.coalesce(column_named(answer_col).cast("string"), F.lit("")) if answer_col else F.lit("")
     items = benchmark.select(item_fields.doc_id().alias("item_id"), item_fields.whole_text(), answer.alias("answer"))
     items = items.filter(F.col("text").rlike(f"[^{WHITESPACE}]"))
-    items = with_offsets(items, F.octet_length(F.concat("text", "answer")), order=["item_id", "text", "answer"])
+    size = F.octet_length(F.concat("text", "answer")) + _ITEM_OVERHEAD_BYTES
+    items = with_offsets(items, size, order=["item_id", "text", "answer"])
     items = materialize(items.withColumn("block", floor_div(F.col("offset"), search.block_bytes)), "items")
 
-    weights, n_passages = latent.term_weights(texts)
-    background = latent.passage_matrix(texts, weights, search.corpus_passages / max(n_passages, 1))
-    n_background = max(background.count(), search.corpus_passages, 1)
-    leaks = [spark.createDataFrame(arrow_schema(_LEAK).empty_table(), _LEAK)]
-    for (number,) in sorted(items.select("block").distinct().collect()):
-        block = items.filter(F.col("block") == number)
-        wordy = block.filter(F.regexp_count("text", F.lit(_WORD)) >= search.min_item_words)
-        own, space = latent.passage_matrix(wordy, weights), LatentSpace(weights, np.empty((latent.TERMS, 0), "f4"))
-        if n_own := own.count():
-            scaled = background.withColumn("scale", F.lit(math.sqrt(n_own / n_background)))
-            space = latent.fit_space(own.withColumn("scale", F.lit(1.0)).union(scaled), weights, search.dimensions)
-        leaks.append(_search_block(texts, block.toArrow(), space, search))
-    return reduce(DataFrame.union, leaks)
+    corpus = latent.count_holders(texts)
+    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 60)) < 2.0**60 * search.sample_bytes / max(corpus.n_bytes, 1)
+    terms = latent.choose_terms(latent.count_holders(items), corpus)
+    space = latent.fit_space(items, texts.filter(drawn), terms, search.dimensions)
+    return _search(texts, _write_blocks(items, corpus, space, search), space, search)
 
 
 def flag_contaminated(docs: DataFrame, leaks: DataFrame, fields: Fields = Fields()) -> DataFrame:
-    """Per input row: whether it is ``contaminated``, and if so the evidence for the item that overlaps most."""
-    worst = leaks.groupBy(name_of()).agg(F.max(F.struct("overlap", "cosine", "answer_found", "item_id")).alias("worst"))
-    flagged = join_totals(named_rows(docs, fields).select("name"), worst, ["name"], "left")
+    """Per input row: whether it is ``contaminated``, and if so the evidence for the item that overlaps most.
+
+    Of items that overlap equally, that with the least id is named, null last.
+    """
+    evidence = F.struct("overlap", "cosine", "answer_found", "item_id").alias("evidence")
+    worst = F.min(F.struct(-F.col("overlap"), *nulls_last("item_id"), evidence))["evidence"].alias("worst")
+    flagged = join_totals(named_rows(docs, fields).select("name"), leaks.groupBy(name_of()).agg(worst), ["name"], "left")
     return flagged.select("name.doc_id", F.col("worst").isNotNull().alias("contaminated"), "worst.*")
 
 
@@ -119,184 +113,84 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame, fields: Fields = Fields
     return named_rows(docs, fields).join(leaked, "name", "left_anti").select("row.*")
 
 
-class Subsequences:
-    """Lengths of longest common subsequences with fixed ``words``, by the bit vectors of Crochemore et al. (2001)."""
-
-    def __init__(self, words: list[int]) -> None:
-        self.size, self._places = len(words), {}
-        for place, word in enumerate(words):
-            self._places[word] = self._places.get(word, 0) | 1 << place
-
-    def longest(self, others: list[int]) -> int:
-        unmatched = everything = (1 << self.size) - 1
-        for places in filter(None, map(self._places.get, others)):
-            matched = unmatched & places
-            unmatched = (unmatched + matched | unmatched - matched) & everything
-        return self.size - unmatched.bit_count()
-
-    def stretches(self, text: np.ndarray, starts: list[int]) -> Iterator[tuple[float, slice]]:
-        """The overlap of each stretch that reaches into a passage at one of the starts. They lie on a fixed grid."""
-        length, step = _stretch_words(self.size), math.ceil(self.size / 4)
-        ends = ((max(at - length + step, 0), at + PASSAGE_WORDS - 1) for at in starts)
-        for number in {number for low, high in ends for number in range(low // step, high // step + 1)}:
-            stretch = slice(number * step, number * step + length)
-            yield self.longest(text[stretch].tolist()) / self.size, stretch
-
-
-class _Candidate(NamedTuple):
-    text: int
-    item: int
-    start: int
-    item_start: int
-    cosine: float
-
-
-class _Block:
-    """A block of the benchmark, as one task searches with it."""
-
-    def __init__(self, items: pa.Table, space: LatentSpace, search: Search) -> None:
-        self.ids, self.space, self.search = items["item_id"].to_pylist(), space, search
-        n_words = np.diff(split_words(items["text"], AT_PUNCTUATION).bounds)
-        short, encoded = n_words < search.min_item_words, items["text"].cast(pa.large_binary()).to_pylist()
-        # Where no spaces are written, a quote's first and last word merge with their neighbours and count as changed.
-        brief = {n: encoded[n] for n in np.flatnonzero(short | (n_words - 2 < search.min_overlap * n_words)).tolist()}
-        self.verbatim = [Verbatim(brief, at, search.min_item_bytes) for at in (AT_PUNCTUATION, AT_WHITESPACE)]
-        self.items, self.answers = cut_passages(pc.if_else(short, "", items["text"])), cut_passages(items["answer"])
-        vectors = space.embed(self.items)
-        self.lengths = np.maximum(np.linalg.norm(vectors, axis=1), 1e-6)
-        self.gauges = np.ascontiguousarray(vectors.T / self.lengths**2)
-        self.patterns, self.shared = self._patterns()
-
-    def _patterns(self) -> tuple[np.ndarray, SharedWords]:
-        """A search for whole items and for their excerpts, and the item passage at which each pattern begins."""
-        items, search = self.items, self.search
-        n_words = np.diff(items.bounds)[items.text]
-        wholes, excerpts = np.flatnonzero(items.start == 0), np.flatnonzero(n_words > PASSAGE_WORDS)
-        passage, is_whole = np.append(wholes, excerpts), np.repeat([True, False], [len(wholes), len(excerpts)])
-        judged = np.where(is_whole, n_words[passage], PASSAGE_WORDS)
-        share = np.where(is_whole, min(search.min_overlap, search.min_overlap_with_answer), search.min_excerpt)
-        needed = np.maximum(np.ceil(share * judged - 1e-6), 1).astype(np.int64)
-        # One pattern holds all the excerpts that begin within a stride.
-        start = np.minimum(items.start[passage], n_words[passage] - judged)
-        sizes = np.minimum(judged + STRIDE - 1, n_words[passage] - start)
-        hashes = items.hashes[np.repeat(items.bounds[items.text[passage]] + start, sizes) + places_within(sizes)]
-        return passage, SharedWords(hashes, sizes, needed, _stretch_words(judged), np.abs(self.space.weights))
-
-    def leaks(self, part: pa.RecordBatch) -> Iterator[dict]:
-        passages = cut_passages(part["text"])
-        quoted = {pair for verbatim in self.verbatim for pair in verbatim.matches(part["text"])}
-
-        def named(text: int, item: int) -> dict:
-            return {name: part[name][text].as_py() for name in ("doc_id", "digest")} | {"item_id": self.ids[item]}
-
-        for (text, item), own in groupby(sorted(self._candidates(passages)), lambda candidate: candidate[:2]):
-            if evidence := self._check(_words(passages, text), item, list(own)):
-                quoted.discard((text, item))
-                yield named(text, item) | evidence
-        for text, item in sorted(quoted):
-            answer_found = _words(self.answers, item).tobytes() in _words(passages, text).tobytes()
-            yield named(text, item) | {"cosine": None, "overlap": 1.0, "excerpt": 0.0, "answer_found": answer_found}
-
-    def _candidates(self, passages: Passages) -> Iterator[_Candidate]:
-        if not len(self.lengths):
-            return
-        vectors = self.space.embed(passages)
-        for own, theirs, cosine in chain(self._close(vectors), self._sharing_words(passages, vectors)):
-            columns = passages.text[own], self.items.text[theirs], passages.start[own], self.items.start[theirs], cosine
-            yield from map(_Candidate, *(column.tolist() for column in columns))
-
-    def _close(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        step = max(_SCORES_AT_ONCE // len(self.lengths), 1)
-        for first in range(0, len(vectors), step):
-            reach = (vectors[first : first + step] @ self.gauges).ravel()
-            hits = np.flatnonzero(reach >= self.search.min_reach)
-            own, theirs = first + hits // len(self.lengths), hits % len(self.lengths)
-            cosine = reach[hits] * self.lengths[theirs] / np.linalg.norm(vectors[own], axis=1)
-            close = cosine >= self.search.min_cosine
-            yield own[close], theirs[close], np.minimum(cosine[close], 1)
-
-    def _sharing_words(self, passages: Passages, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        firsts, step = passages.bounds[passages.text] + passages.start, _SCORES_AT_ONCE // self.search.dimensions
-        for patterns, places in self.shared.places(passages.hashes):
-            holding = np.searchsorted(firsts, places, "right") - 1
-            pairs = np.unique(holding * len(self.lengths) + self.patterns[patterns])
-            for first in range(0, len(pairs), step):
-                own, theirs = np.divmod(pairs[first : first + step], len(self.lengths))
-                along = np.vecdot(vectors[own], self.gauges.T[theirs]) * self.lengths[theirs]
-                yield own, theirs, np.minimum(along / np.maximum(np.linalg.norm(vectors[own], axis=1), 1e-6), 1)
-
-    def _check(self, text: np.ndarray, item: int, candidates: list[_Candidate]) -> dict | None:
-        """The evidence that the item has leaked into the text, if it is enough."""
-        search, words = self.search, _words(self.items, item).tolist()
-        answer = _words(self.answers, item)
-        answer = (answer if len(answer) else _words(self.items, item)[-search.closing_words :]).tobytes()
-        starts = sorted({one.start for one in candidates})
-        if not any(_may_leak(words, answer, text, start, search) for start in starts):
-            return None
-
-        stretches = list(Subsequences(words).stretches(text, starts))
-        overlap = max(share for share, _ in stretches)
-        likely = (where for share, where in stretches if share >= search.min_overlap_with_answer)
-        answer_found = any(answer in text[where.start : where.stop + PASSAGE_WORDS].tobytes() for where in likely)
-
-        leaked = overlap >= search.min_overlap or answer_found
-        excerpt = _best_excerpt(words, text, candidates, 0 if leaked else search.min_excerpt)
-        if not leaked and excerpt < search.min_excerpt:
-            return None
-        cosine = round(max(one.cosine for one in candidates), 3)
-        return {"cosine": cosine, "overlap": overlap, "excerpt": excerpt, "answer_found": answer_found}
-
-
-def _best_excerpt(words: list[int], text: np.ndarray, candidates: list[_Candidate], least: float) -> float:
-    """The greatest overlap of a passage-long run of an item's words, at any offset, provided it reaches ``least``.
-
-    A run overlaps no more than it has words that stand nearby at all, so few runs need their subsequence worked out.
-    """
-    if len(words) <= PASSAGE_WORDS:
-        return 0.0
-    best, margin = 0.0, _stretch_words(PASSAGE_WORDS)
-    for one in sorted(candidates, key=lambda one: -one.cosine):
-        nearby = set(text[max(one.start - margin, 0) : one.start + PASSAGE_WORDS + margin].tolist())
-        first = min(one.item_start, len(words) - PASSAGE_WORDS)
-        own = words[first : first + PASSAGE_WORDS + STRIDE - 1]
-        at_most = np.convolve([word in nearby for word in own], np.ones(PASSAGE_WORDS), "valid") / PASSAGE_WORDS
-        for offset in np.argsort(-at_most):
-            if at_most[offset] < least or at_most[offset] <= best:
-                break
-            run = Subsequences(own[offset : offset + PASSAGE_WORDS])
-            best = max(best, *(share for share, _ in run.stretches(text, [one.start])))
-        if best == 1:
-            break
-    return best
-
-
-def _stretch_words(size: int | np.ndarray) -> int | np.ndarray:
-    return (3 * size + 1) // 2
-
-
-def _words(passages: Passages, text: int) -> np.ndarray:
-    return passages.hashes[passages.bounds[text] : passages.bounds[text + 1]]
-
-
-def _may_leak(words: list[int], answer: bytes, text: np.ndarray, start: int, search: Search) -> bool:
-    """Whether enough of an item's words stand around a passage, in any order, for one of the rules to hold."""
-    margin = _stretch_words(len(words))
-    nearby = text[max(start - margin, 0) : start + margin + 2 * PASSAGE_WORDS]
-    present = sum(map(set(nearby.tolist()).__contains__, words))
-    return (
-        present / len(words) >= search.min_overlap
-        or (present / len(words) >= search.min_overlap_with_answer and answer in nearby.tobytes())
-        or present / PASSAGE_WORDS >= search.min_excerpt
-    )
-
-
-def _search_block(texts: DataFrame, items: pa.Table, space: LatentSpace, search: Search) -> DataFrame:
-    shared, schema = texts.sparkSession.sparkContext.broadcast((items, *space)), arrow_schema(_LEAK)
+class _Items:
+    """Items that ``split`` cuts into words, ready to be searched for."""
+
+    def __init__(self, rows: pa.Table, split: Callable[[Texts], Tokens], exact_quotes: bool) -> None:
+        self.ids, self.words, self.answers = rows["item_id"].to_pylist(), split(rows["text"]), split(rows["answer"])
+        self.quotes, self.indexes = Quotes(self.words) if exact_quotes else None, {}
+
+    def index(self, space: LatentSpace, probes: int) -> _Items:
+        """Index each item by passages of the least power of two that holds it, or else by several of the longest."""
+        n_words = np.diff(self.words.bounds)
+        lengths = 1 << np.ceil(np.log2(n_words.clip(2, PASSAGE_WORDS))).astype(int)
+        for length in np.unique(lengths).tolist():
+            chosen = lengths == length
+            own = Tokens(self.words.hashes[np.repeat(chosen, n_words)], np.append(0, np.cumsum(n_words * chosen)))
+            passages = cut_passages(own, length)
+            self.indexes[length] = passages.text, passages.start, VectorIndex(space.embed(passages), probes)
+        return self
+
+    def leaks(self, texts: Tokens, space: LatentSpace, search: Search) -> Iterator[tuple[int, dict]]:
+        """The number of each text that an item has leaked into, with the evidence."""
+        found = chain(self._close(texts, space, search), self.quotes.candidates(texts) if self.quotes else ())
+        for (text, item), candidates in groupby(sorted(found), lambda candidate: candidate[:2]):
+            own = list(candidates)
+            if evidence := search.rules.evidence(texts.of(text), self.words.of(item), self.answers.of(item), own):
+                cosine = max((round(one.cosine, 3) for one in own if math.isfinite(one.cosine)), default=None)
+                yield text, {"item_id": self.ids[item], "cosine": cosine} | evidence._asdict()
+
+    def _close(self, texts: Tokens, space: LatentSpace, search: Search) -> Iterator[Candidate]:
+        for length, (item, item_start, index) in self.indexes.items():
+            passages = cut_passages(texts, length)
+            for first in range(0, len(passages.text), _PASSAGES_AT_ONCE):
+                some = passages.take(slice(first, first + _PASSAGES_AT_ONCE))
+                for own, theirs, cosine in index.search(space.embed(some), search.min_cosine, search.min_reach):
+                    columns = some.text[own], item[theirs], some.start[own], item_start[theirs], cosine
+                    yield from map(Candidate, *(column.tolist() for column in columns))
+
+
+def _hash_signs(texts: Texts) -> Tokens:
+    words = split_words(texts)
+    return Tokens(words.hashes(), words.bounds)
+
+
+def _write_blocks(items: DataFrame, corpus: Frequencies, space: LatentSpace, search: Search) -> list[str]:
+    """A file for each block, with its items that have words and those that have only signs."""
+    folder, rarity = output_folder(items.sparkSession), corpus.rarity(_UNSEEN_TEXTS)
+
+    def write(rows: pa.Table) -> pa.Table:
+        words = hash_words(rows["text"])
+        item, bucket = words.distinct_buckets()
+        chance, has_words = np.exp(-np.bincount(item, rarity[bucket], len(rows))), np.diff(words.bounds) > 0
+        worded = _Items(rows.filter(has_words & (chance <= search.rules.max_chance)), hash_words, search.exact_quotes)
+        block = worded.index(space, search.probes), _Items(rows.filter(~has_words), _hash_signs, exact_quotes=True)
+        with create_file(path := f"{folder}/{attempt_name('.index')}") as file:
+            file.write(cloudpickle.dumps(block))
+        return pa.table({"path": [path]})
+
+    files = spread_by(items, "block").groupBy("block").applyInArrow(write, "path string")
+    return [path for (path,) in collect_listing(materialize(files, "item-blocks"))]
+
+
+def _read_block(path: str) -> tuple[_Items, _Items]:
+    with open_file(path) as file:
+        return cloudpickle.loads(file.read())
+
+
+def _search(texts: DataFrame, paths: list[str], space: LatentSpace, search: Search) -> DataFrame:
+    shared, schema = texts.sparkSession.sparkContext.broadcast((*space.terms, space.basis)), arrow_schema(_LEAK)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        block = _Block(shared.value[0], LatentSpace(*shared.value[1:]), search)
+        # Reading a block takes far less time than searching it, so only a few stay in memory.
+        *terms, basis = shared.value
+        own_space, held = LatentSpace(Terms(*terms), basis), list(map(_read_block, paths[:_BLOCKS_HELD]))
         for part in parts(batches, "text"):
-            yield pa.RecordBatch.from_pylist(list(block.leaks(part)), schema)
+            words, names = hash_words(part["text"]), part.drop_columns("text").to_pylist()
+            for worded, signs in chain(held, map(_read_block, paths[_BLOCKS_HELD:])):
+                leaks = list(worded.leaks(words, own_space, search))
+                leaks += signs.leaks(_hash_signs(part["text"]), own_space, search) if signs.ids else ()
+                yield pa.RecordBatch.from_pylist([names[text] | evidence for text, evidence in leaks], schema)
 
     leaks = materialize(texts.mapInArrow(scan, _LEAK), "leaks")
     shared.destroy()

@@ -2,7 +2,9 @@
 
 The SVD is the subspace iteration of Halko, Martinsson and Tropp, "Finding Structure with Randomness" (2011).
 Tasks multiply their own rows of the passage matrix, and Spark adds their results up. What is collected or
-broadcast has one row per hashed term, so its size is fixed whatever the data.
+broadcast has one row per hashed term, so its size is bounded whatever the data.
+
+A space is made for finding certain texts in a corpus. Only their words are terms, so other words cannot drown them.
 """
 
 from __future__ import annotations
@@ -13,6 +15,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,11 +34,15 @@ from fleetwake.llm.batches import (
 from fleetwake.workspace import materialize
 
 PASSAGE_WORDS = 32
-STRIDE = PASSAGE_WORDS // 2
 
-# Frequencies are counted in fine buckets. With a random sign each, those fold into the matrix's columns.
+# Frequencies are counted in fine buckets. Beyond MAX_TERMS, buckets share columns, each with a random sign.
 FREQUENCY_BUCKETS = 1 << 20
-TERMS = 1 << 14
+MAX_TERMS = 1 << 15
+
+# Punctuation and spaces beyond ASCII: Latin-1, general, CJK and full-width.
+_WIDE_PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}\x{FF01}-\x{FF0F}\x{FF1A}-\x{FF20}]"
+# Scripts that are written without spaces: Thai, Lao, Myanmar, Khmer, kana and Han.
+_UNSPACED = r"[\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3040}-\x{9FFF}\x{20000}-\x{323AF}]"
 
 _OVERSAMPLING = 16
 _STRIPES = 32
@@ -43,88 +50,146 @@ _PASSAGES_PER_TASK = 8_000
 _ROWS_AT_ONCE = 64
 
 
+class Tokens(NamedTuple):
+    """The hashes of several texts' words."""
+
+    hashes: np.ndarray
+    bounds: np.ndarray
+
+    def of(self, text: int) -> np.ndarray:
+        return self.hashes[self.bounds[text] : self.bounds[text + 1]]
+
+    def distinct_buckets(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each text with each frequency bucket that it has a word in."""
+        keys = np.sort(owners(self.bounds) * FREQUENCY_BUCKETS + _bucket(self.hashes))
+        keys = keys[np.diff(keys, prepend=-1) > 0]
+        return keys // FREQUENCY_BUCKETS, keys & FREQUENCY_BUCKETS - 1
+
+
 class Passages(NamedTuple):
-    """Texts cut into passages that overlap by half. A text without words has none.
+    """Texts cut into passages of one length that overlap by half. A text without words has none.
 
-    ``hashes`` and ``bounds`` are the texts' words. ``halves`` has the same hashes in rows of ``STRIDE``, filled up
-    with zeros. A passage is the row ``first_half`` and the next one, from word ``start`` of its ``text`` on.
+    ``halves`` has the words' hashes in rows of half that length, filled up with zeros. A passage is the
+    row ``first_half`` and the next one, from word ``start`` of its ``text`` on.
     """
 
-    hashes: np.ndarray
-    bounds: np.ndarray
     halves: np.ndarray
     first_half: np.ndarray
     text: np.ndarray
     start: np.ndarray
 
+    def take(self, chosen: slice | np.ndarray) -> Passages:
+        return Passages(self.halves, self.first_half[chosen], self.text[chosen], self.start[chosen])
+
     def rows(self) -> np.ndarray:
         return np.hstack([self.halves[self.first_half], self.halves[self.first_half + 1]])
 
 
-class LatentSpace(NamedTuple):
-    """The signed inverse document frequency of each bucket, and the latent vector of each term."""
+class Frequencies(NamedTuple):
+    """For each bucket of words, how many of ``n_texts`` texts are its ``holders``; and those texts' size."""
+
+    holders: np.ndarray
+    n_texts: int = 0
+    n_bytes: int = 0
+
+    def rarity(self, unseen_texts: int = 2) -> np.ndarray:
+        """The inverse document frequency of each bucket, had one more of some ``unseen_texts`` held it."""
+        return np.log((self.n_texts + unseen_texts) / (self.holders + 1)).astype(np.float32)
+
 
+class Terms(NamedTuple):
+    """Each bucket's column in the passage matrix, and its signed weight, which is 0 unless its words are terms."""
+
+    columns: np.ndarray
     weights: np.ndarray
+
+    @property
+    def size(self) -> int:
+        return int(self.columns.max()) + 1
+
+    def tf_idf(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The column and value of each word. Repeats of a word add up when the row is multiplied."""
+        buckets = _bucket(hashes)
+        return self.columns[buckets], self.weights[buckets] * (hashes > 0)
+
+
+class LatentSpace(NamedTuple):
+    """The terms, and the latent vector of each."""
+
+    terms: Terms
     basis: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
-        halves = _times(*_tf_idf(passages.halves, self.weights), self.basis)
-        return halves[passages.first_half] + halves[passages.first_half + 1]
+        """The vectors of one or more passages, which are in order."""
+        first, own = passages.first_half[0], passages.first_half - passages.first_half[0]
+        halves = _times(*self.terms.tf_idf(passages.halves[first : first + own[-1] + 2]), self.basis)
+        return halves[own] + halves[own + 1]
+
 
+def hash_words(texts: Texts) -> Tokens:
+    """Words end at punctuation and spaces, and ignore the case of A to Z. In unspaced scripts each sign is one."""
+    spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "), _UNSPACED, r" \0 ")
+    words = split_words(spaced, AT_PUNCTUATION)
+    return Tokens(words.hashes(), words.bounds)
 
-def cut_passages(texts: Texts) -> Passages:
-    words = split_words(texts, AT_PUNCTUATION)
-    hashes, n_words = words.hashes(), np.diff(words.bounds)
-    n_passages = np.maximum(-(-n_words // STRIDE) - 1, n_words > 0)
+
+def cut_passages(tokens: Tokens, length: int = PASSAGE_WORDS) -> Passages:
+    stride, n_words = length // 2, np.diff(tokens.bounds)
+    n_passages = np.maximum(-(-n_words // stride) - 1, n_words > 0)
     half_bounds = bounds_of(n_passages + (n_words > 0))
-    halves = np.zeros((half_bounds[-1], STRIDE), np.uint64)
-    halves.ravel()[np.repeat(STRIDE * half_bounds[:-1], n_words) + places_within(n_words)] = hashes
+    halves = np.zeros((half_bounds[-1], stride), np.uint64)
+    halves.ravel()[np.repeat(stride * half_bounds[:-1], n_words) + places_within(n_words)] = tokens.hashes
     text, place = owners(bounds_of(n_passages)), places_within(n_passages)
-    return Passages(hashes, words.bounds, halves, half_bounds[text] + place, text, STRIDE * place)
+    return Passages(halves, half_bounds[text] + place, text, stride * place)
 
 
-def term_weights(texts: DataFrame) -> tuple[np.ndarray, int]:
-    """The ``weights`` of a space, from how many of all texts hold each word; and the texts' number of passages."""
+def count_holders(texts: DataFrame) -> Frequencies:
+    """The frequencies of the words in every ``text``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The two entries after the buckets count texts and passages.
-        counts = np.zeros(FREQUENCY_BUCKETS + _STRIPES, np.int64)
-        for passages in _all_passages(batches):
-            keys = np.sort(owners(passages.bounds) * FREQUENCY_BUCKETS + _bucket(passages.hashes))
-            np.add.at(counts, keys[np.diff(keys, prepend=-1) > 0] & FREQUENCY_BUCKETS - 1, 1)
-            counts[-2:] += len(passages.bounds) - 1, len(passages.text)
-        yield _striped(counts)
+        # The two entries after the buckets count the texts and their bytes.
+        counts = np.zeros(FREQUENCY_BUCKETS + 2, np.int64)
+        for part in parts(batches, "text"):
+            np.add.at(counts, hash_words(part["text"]).distinct_buckets()[1], 1)
+            counts[-2:] += len(part), pc.sum(pc.binary_length(part["text"])).as_py()
+        if counts[-2]:
+            yield _striped(counts)
 
     counts = _add_up(texts.select("text").mapInArrow(count, "stripe bigint, values binary"), "i8")
-    idf = np.log((counts[-2] + 2) / (counts[:FREQUENCY_BUCKETS] + 1))
+    return Frequencies(counts[:-2], *counts[-2:].tolist()) if len(counts) else Frequencies(np.zeros(FREQUENCY_BUCKETS))
+
+
+def choose_terms(sought: Frequencies, corpus: Frequencies) -> Terms:
+    """The words of the sought texts. Each weighs its greater rarity, so that being quoted often costs it little."""
+    is_term, weights = sought.holders > 0, np.maximum(sought.rarity(), corpus.rarity())
     positive = scramble(np.arange(FREQUENCY_BUCKETS, dtype=np.uint64)) & np.uint64(1)
-    return np.where(positive, idf, -idf).astype(np.float32), int(counts[-1])
+    columns = (np.cumsum(is_term) - 1) % MAX_TERMS * is_term
+    return Terms(columns.astype(np.uint16), np.where(positive, weights, -weights) * is_term)
 
 
-def passage_matrix(texts: DataFrame, weights: np.ndarray, share: float = 1.0) -> DataFrame:
-    """The distinct passages of the texts, or a ``share`` of them by hash, as sparse TF-IDF rows of length 1."""
+def passage_matrix(texts: DataFrame, terms: Terms) -> DataFrame:
+    """The distinct passages of the texts that hold a term, as sparse TF-IDF rows of length 1."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for passages in _all_passages(batches):
-            rows = passages.rows()
-            terms, values = _tf_idf(rows[scramble(rows.sum(axis=1)) <= share * 2.0**64], weights)
-            values /= np.linalg.norm(values, axis=1, keepdims=True)
-            bounds = PASSAGE_WORDS * np.arange(len(terms) + 1)
-            packed = [binary_array(part.ravel(), bounds) for part in (terms.astype(np.int32), values)]
-            yield pa.record_batch(packed, ["terms", "values"])
+        for part in parts(batches, "text"):
+            columns, values = terms.tf_idf(cut_passages(hash_words(part["text"])).rows())
+            lengths = np.linalg.norm(values, axis=1)
+            columns, values = columns[lengths > 0], values[lengths > 0] / lengths[lengths > 0, None]
+            bounds = PASSAGE_WORDS * np.arange(len(columns) + 1)
+            yield pa.record_batch([binary_array(rows.ravel(), bounds) for rows in (columns, values)], ["terms", "values"])
 
     return materialize(texts.select("text").mapInArrow(describe, "terms binary, values binary").distinct(), "passages")
 
 
 def randomised_svd(
-    matrix: DataFrame, dimensions: int, iterations: int = 1, seed: int = 0
+    matrix: DataFrame, n_terms: int, dimensions: int, iterations: int = 1, seed: int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """The leading singular values and right vectors of a :func:`passage_matrix` whose rows have a ``scale``.
 
     There are fewer than ``dimensions`` if the matrix has a lower rank.
     """
     matrix = matrix.repartition(math.ceil((matrix.count() + 1) / _PASSAGES_PER_TASK))
-    basis = np.random.default_rng(seed).standard_normal((TERMS, dimensions + _OVERSAMPLING), np.float32)
+    basis = np.random.default_rng(seed).standard_normal((n_terms, dimensions + _OVERSAMPLING), np.float32)
     for _ in range(iterations):
         basis = _orthonormal(_gram_times(matrix, basis))
     squares, rotation = np.linalg.eigh(basis.T @ _gram_times(matrix, basis))
@@ -132,13 +197,20 @@ def randomised_svd(
     return np.sqrt(np.maximum(squares[leading], 0)), basis @ rotation[:, leading]
 
 
-def fit_space(matrix: DataFrame, weights: np.ndarray, dimensions: int) -> LatentSpace:
-    """Passages are folded in by dividing by the singular values, but no weak direction is blown up.
+def fit_space(sought: DataFrame, others: DataFrame, terms: Terms, dimensions: int | None = None) -> LatentSpace:
+    """A space for the passages of the ``sought`` texts. Those of ``others`` weigh as much in all, but no more each.
 
-    Otherwise the few directions that most passages share, such as their language, would make them all look alike.
+    By default the dimensions grow with the logarithm of the sought passages, which keeps the closest of them to an
+    unrelated passage equally far away. Every term's vector is made of length 1: the SVD gives rare terms short ones,
+    and it is those terms that tell one passage from another.
     """
-    values, vectors = randomised_svd(matrix, dimensions)
-    return LatentSpace(weights, vectors / np.maximum(values, 1))
+    own, background = passage_matrix(sought, terms), passage_matrix(others, terms)
+    if not (n_own := own.count()):
+        return LatentSpace(terms, np.zeros((terms.size, 1), np.float32))
+    scale = math.sqrt(n_own / max(background.count(), n_own))
+    matrix = own.withColumn("scale", F.lit(1.0)).union(background.withColumn("scale", F.lit(scale)))
+    _, vectors = randomised_svd(matrix, terms.size, dimensions or 16 * max(n_own.bit_length(), 8))
+    return LatentSpace(terms, vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12))
 
 
 def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
@@ -148,16 +220,16 @@ def _gram_times(matrix: DataFrame, basis: np.ndarray) -> np.ndarray:
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         product = np.zeros(shared.value.shape[::-1], np.float32)
         for batch in batches:
-            terms = unpack_binary(batch["terms"], "i4")[0].astype(np.int64).reshape(-1, PASSAGE_WORDS)
+            terms = unpack_binary(batch["terms"], "u2")[0].astype(np.int64).reshape(-1, PASSAGE_WORDS)
             values = unpack_binary(batch["values"], "f4")[0].reshape(terms.shape)
             values = values * batch["scale"].to_numpy().astype(np.float32)[:, None]
             for column, projected in zip(product, _times(terms, values, shared.value).T):
-                column += np.bincount(terms.ravel(), (values * projected[:, None]).ravel(), TERMS)
+                column += np.bincount(terms.ravel(), (values * projected[:, None]).ravel(), len(column))
         yield _striped(product)
 
     product = _add_up(matrix.mapInArrow(multiply, "stripe bigint, values binary"), "f4")
     shared.destroy()
-    return product.reshape(-1, TERMS).T
+    return product.reshape(-1, len(basis)).T
 
 
 def _orthonormal(columns: np.ndarray) -> np.ndarray:
@@ -177,22 +249,12 @@ def _times(terms: np.ndarray, values: np.ndarray, basis: np.ndarray) -> np.ndarr
     return product[:, 0]
 
 
-def _tf_idf(hashes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The column and value of each word. Repeats of a word add up when the row is multiplied."""
-    buckets = _bucket(hashes)
-    return buckets & TERMS - 1, weights[buckets] * (hashes > 0)
-
-
 def _bucket(hashes: np.ndarray) -> np.ndarray:
     return hashes.view(np.int64) & FREQUENCY_BUCKETS - 1
 
 
-def _all_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[Passages]:
-    return (cut_passages(part["text"]) for part in parts(batches, "text"))
-
-
 def _striped(values: np.ndarray) -> pa.RecordBatch:
-    bounds = values.size // _STRIPES * np.arange(_STRIPES + 1)
+    bounds = values.size * np.arange(_STRIPES + 1) // _STRIPES
     return pa.record_batch({"stripe": np.arange(_STRIPES), "values": binary_array(values.ravel(), bounds)})
 
 

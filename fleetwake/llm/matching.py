@@ -1,129 +1,176 @@
-"""Searches for many patterns at once that miss no match, however many patterns there are."""
+"""Exact comparisons of word sequences: whether an item has leaked into a place in a text, and where it is quoted."""
 
 from __future__ import annotations
 
-from collections import defaultdict
+import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from fleetwake.llm.batches import SLICE_BYTES, Texts, bounds_of, octets, owners, places_within, scramble
+from fleetwake.llm.batches import places_within
+from fleetwake.llm.latent import PASSAGE_WORDS, Tokens
 
-_HITS_AT_ONCE = 1 << 18
-_FEWEST_HITS = 3
-_ODD_FACTOR = 0x9E3779B1
+SEED_WORDS = 8
 
+_ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
+_FILTER_BITS = 20
 
-class SharedWords:
-    """Finds where ``needed`` words of a pattern may stand within ``window`` words of a text, by prefix filtering.
 
-    Patterns are runs of ``sizes`` word hashes. If a pattern's k commonest words are left out, a match still holds
-    ``needed - k`` of the others, so only those are looked up. ``rarity`` has a value for each bucket of hashes, of
-    which there are a power of two. It bears on how many places are offered in vain, never on which matches are found.
+class Candidate(NamedTuple):
+    """The passage from word ``start`` of a text may hold that from ``item_start`` of an item. A quote has no cosine."""
+
+    text: int
+    item: int
+    start: int
+    item_start: int
+    cosine: float = -math.inf
+
+
+class Evidence(NamedTuple):
+    overlap: float
+    excerpt: float
+    answer_found: bool
+
+
+class Subsequences:
+    """Lengths of longest common subsequences with fixed ``words``, by the bit vectors of Crochemore et al. (2001)."""
+
+    def __init__(self, words: list[int]) -> None:
+        self.size, self._places = len(words), {}
+        for place, word in enumerate(words):
+            self._places[word] = self._places.get(word, 0) | 1 << place
+
+    def longest(self, others: list[int]) -> int:
+        unmatched = everything = (1 << self.size) - 1
+        for places in filter(None, map(self._places.get, others)):
+            matched = unmatched & places
+            unmatched = (unmatched + matched | unmatched - matched) & everything
+        return self.size - unmatched.bit_count()
+
+    def stretches(self, text: np.ndarray, starts: list[int]) -> Iterator[tuple[float, slice]]:
+        """The overlap of each stretch that reaches into a passage at one of the starts. They lie on a fixed grid."""
+        length, step = _stretch_words(self.size), math.ceil(self.size / 4)
+        ends = ((max(at - length + step, 0), at + PASSAGE_WORDS - 1) for at in starts)
+        for number in {number for low, high in ends for number in range(low // step, high // step + 1)}:
+            stretch = slice(number * step, number * step + length)
+            yield self.longest(text[stretch].tolist()) / self.size, stretch
+
+
+@dataclass(frozen=True)
+class LeakRules:
+    """What counts as a leak, for items of every length.
+
+    An item's ``overlap`` is the share of its words that stand, in order, within a stretch of the document half as long
+    again as the item. Stretches begin at every quarter of the item's length. It has leaked if that reaches
+    ``min_overlap``; or ``min_overlap_with_answer``, and its answer stands word for word in or just after that stretch;
+    or if any run of 32 of its words reaches ``min_excerpt``. An item without an answer has its last ``closing_words``.
+
+    Finding an item proves nothing if clean documents hold its words anyway. So it counts only if the chance of that,
+    the product of its words' shares of the corpus's documents, is at most ``max_chance``. Set 1 to count every item.
     """
 
-    def __init__(
-        self, hashes: np.ndarray, sizes: np.ndarray, needed: np.ndarray, window: np.ndarray, rarity: np.ndarray
-    ) -> None:
-        self._window, self._hits = window, np.minimum(needed, np.maximum(-(-needed // 4), _FEWEST_HITS))
-        pattern, bucket = owners(bounds_of(sizes)), hashes.view(np.int64) & len(rarity) - 1
-        self._all_buckets, self._bounds, self._sizes, self._needed = bucket, bounds_of(sizes), sizes, needed
-        rare = np.lexsort((rarity[bucket], pattern))[places_within(sizes) >= (needed - self._hits)[pattern]]
-        self._pattern, bucket = np.divmod(np.unique(pattern[rare] * len(rarity) + bucket[rare]), len(rarity))
-        self._buckets, self._word = np.unique(bucket, return_inverse=True)
-        self._wanted = np.zeros(len(rarity), bool)
-        self._wanted[self._buckets] = True
-
-    def _confirmed(self, patterns: np.ndarray, at: np.ndarray, bucket: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The places with ``needed`` of all the pattern's words nearby, which one word that repeats does not give."""
-        starts = at - at % self._window[patterns]
-        is_new = (np.diff(patterns, prepend=-1) != 0) | (np.diff(starts, prepend=-1) != 0)
-        pattern, start = patterns[is_new], starts[is_new]
-        window, size, present = self._window[pattern], self._sizes[pattern], np.zeros(len(pattern), np.int64)
-        cuts = [*np.flatnonzero(np.diff(bounds_of(3 * window)[:-1] // _HITS_AT_ONCE, prepend=-1)), len(pattern)]
-        for own in map(slice, cuts, cuts[1:]):
-            # The neighbourhoods share one table, each with a shift of its own. A collision can only keep a place.
-            seen, span = np.zeros(16 * _HITS_AT_ONCE, bool), 3 * window[own]
-            shift = _ODD_FACTOR * np.arange(len(span))
-            nearby = bucket.take(np.repeat(start[own] - window[own], span) + places_within(span), mode="clip")
-            seen[nearby + np.repeat(shift, span) & len(seen) - 1] = True
-            words = self._all_buckets[np.repeat(self._bounds[pattern[own]], size[own]) + places_within(size[own])]
-            is_seen = seen[words + np.repeat(shift, size[own]) & len(seen) - 1]
-            present[own] = np.add.reduceat(is_seen, bounds_of(size[own])[:-1], dtype=np.int64)
-        keep = (present >= self._needed[pattern])[np.cumsum(is_new) - 1]
-        return patterns[keep], at[keep]
-
-    def places(self, hashes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Patterns and places in ``hashes``, a few patterns at a time. Every match has a word at one of the places."""
-        bucket = hashes.view(np.int64) & len(self._wanted) - 1
-        places = np.flatnonzero(self._wanted[bucket])
-        found, places = _sorted_pairs(bucket[places], places)
-        bounds = np.append(np.searchsorted(found, self._buckets), len(found))
-        firsts, counts = bounds[self._word], np.diff(bounds)[self._word]
-        heads = np.flatnonzero(np.diff(self._pattern, prepend=-1))
-        cuts = [*heads[np.diff(bounds_of(counts)[heads] // _HITS_AT_ONCE, prepend=-1) > 0], len(counts)]
-        for own in map(slice, cuts, cuts[1:]):
-            at = places[np.repeat(firsts[own], counts[own]) + places_within(counts[own])]
-            pattern, at = _sorted_pairs(np.repeat(self._pattern[own], counts[own]), at)
-            last = np.arange(len(at)) + self._hits[pattern] - 1
-            enough = (last < len(at)) & (pattern.take(last, mode="clip") == pattern)
-            enough &= at.take(last, mode="clip") - at < self._window[pattern]
-            yield self._confirmed(pattern[enough], at[enough], bucket)
-
-
-class Verbatim:
-    """Finds numbered patterns word for word: from ``min_bytes`` on anywhere in a text, below that as the whole text.
-
-    Both sides are split at ``separators``, and a pattern of nothing else matches nothing. Patterns are looked up by
-    a hash of their opening bytes, so the texts are not read once for each.
+    min_overlap: float = 0.7
+    min_overlap_with_answer: float = 0.5
+    min_excerpt: float = 0.8
+    closing_words: int = 8
+    max_chance: float = 0.05
+
+    def evidence(
+        self, text: np.ndarray, item: np.ndarray, answer: np.ndarray, candidates: list[Candidate]
+    ) -> Evidence | None:
+        """The evidence that the item has leaked into the text near one of the candidates, if it is enough."""
+        words, answer = item.tolist(), (answer if len(answer) else item[-self.closing_words :]).tobytes()
+        starts = sorted({one.start for one in candidates})
+        if not any(self._may_hold(words, answer, text, start) for start in starts):
+            return None
+
+        stretches = list(Subsequences(words).stretches(text, starts))
+        overlap = max(share for share, _ in stretches)
+        likely = (where for share, where in stretches if share >= self.min_overlap_with_answer)
+        answer_found = any(answer in text[where.start : where.stop + PASSAGE_WORDS].tobytes() for where in likely)
+
+        leaked = overlap >= self.min_overlap or answer_found
+        excerpt = _best_excerpt(words, text, candidates, 0 if leaked else self.min_excerpt)
+        return Evidence(overlap, excerpt, answer_found) if leaked or excerpt >= self.min_excerpt else None
+
+    def _may_hold(self, words: list[int], answer: bytes, text: np.ndarray, start: int) -> bool:
+        """Whether enough of an item's words stand around a passage, in any order, for one of the rules to hold."""
+        margin = _stretch_words(len(words))
+        nearby = text[max(start - margin, 0) : start + margin + 2 * PASSAGE_WORDS]
+        present = sum(map(set(nearby.tolist()).__contains__, words))
+        return (
+            present / len(words) >= self.min_overlap
+            or (present / len(words) >= self.min_overlap_with_answer and answer in nearby.tobytes())
+            or present / PASSAGE_WORDS >= self.min_excerpt
+        )
+
+
+class Quotes:
+    """Finds every place where an item, or any 15 of its words in a row, stands word for word.
+
+    Items are covered with *seeds* of eight words; a shorter item is one seed. All are looked up by hash at once.
     """
 
-    def __init__(self, patterns: dict[int, bytes], separators: bytes, min_bytes: int) -> None:
-        self._separators, self._width = separators, max(min_bytes, 1)
-        self._numbers, self._lengths = defaultdict(list), defaultdict(set)
-        for number, pattern in patterns.items():
-            if plain := self._plain(pattern):
-                self._numbers[plain].append(number)
-        long = [plain for plain in self._numbers if len(plain) >= self._width]
-        openings = self._openings(b"".join(plain[: self._width] for plain in long))[:: self._width]
-        for opening, plain in zip(openings.tolist(), long):
-            self._lengths[opening].add(len(plain))
-        self._known = np.unique(openings)
-
-    def matches(self, texts: Texts) -> set[tuple[int, int]]:
-        """The numbers of each text and of each pattern that it holds."""
-        if not self._numbers:
-            return set()
-        plain = [self._plain(text) for text in texts.cast(pa.large_binary()).to_pylist()]
-        found = {*enumerate(plain), *self._within(plain)}
-        return {(text, number) for text, piece in found for number in self._numbers.get(piece, ())}
-
-    def _within(self, texts: list[bytes]) -> Iterator[tuple[int, bytes]]:
-        if not self._lengths:
-            return
-        # No pattern holds a line break, so none is found across two texts.
-        data, bounds = b"\n".join(texts), bounds_of([len(text) + 1 for text in texts])
-        for first in range(0, len(data), SLICE_BYTES):
-            openings = self._openings(data[first : first + SLICE_BYTES + self._width])[:SLICE_BYTES]
-            hits = np.flatnonzero(self._known.take(np.searchsorted(self._known, openings), mode="clip") == openings)
-            holders = np.searchsorted(bounds, first + hits, "right") - 1
-            for text, at, opening in zip(holders.tolist(), (first + hits).tolist(), openings[hits].tolist()):
-                pieces = (data[at : at + length] for length in self._lengths[opening])
-                yield from ((text, piece) for piece in pieces if piece in self._numbers)
-
-    def _plain(self, text: bytes) -> bytes:
-        return b" ".join(text.translate(self._separators).split())
-
-    def _openings(self, data: bytes) -> np.ndarray:
-        """At each position, the hash that a pattern beginning there is looked up by."""
-        eights, hashes = octets(np.frombuffer(data + bytes(self._width), np.uint8)), np.zeros(len(data), np.uint64)
-        for offset in range(0, self._width, 8):
-            surplus = np.uint64(8 * max(offset + 8 - self._width, 0))
-            hashes = scramble(hashes + (eights[offset : offset + len(data)] >> surplus))
-        return hashes
-
-
-def _sorted_pairs(major: np.ndarray, minor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys = np.sort(major << 32 | minor)
-    return keys >> 32, keys & 0xFFFFFFFF
+    def __init__(self, items: Tokens) -> None:
+        n_words = np.diff(items.bounds)
+        n_seeds = -(-n_words // SEED_WORDS)
+        item = np.repeat(np.arange(len(n_words)), n_seeds)
+        length = np.minimum(n_words[item], SEED_WORDS)
+        start = np.minimum(SEED_WORDS * places_within(n_seeds), n_words[item] - length)
+        self._lengths, seeds = set(length.tolist()), np.zeros(len(item), np.uint64)
+        for size, runs in self._runs(items.hashes):
+            seeds[length == size] = runs[(items.bounds[item] + start)[length == size]]
+        order = np.argsort(seeds)
+        self._seeds, self._item, self._start = seeds[order], item[order], start[order]
+        self._may_be_seed = np.zeros(1 << _FILTER_BITS, bool)
+        self._may_be_seed[_filter_slot(seeds)] = True
+
+    def candidates(self, texts: Tokens) -> Iterator[Candidate]:
+        for _, runs in self._runs(texts.hashes):
+            places = np.flatnonzero(self._may_be_seed[_filter_slot(runs)])
+            low, high = (np.searchsorted(self._seeds, runs[places], side) for side in ("left", "right"))
+            places, seeds = np.repeat(places, high - low), np.repeat(low, high - low) + places_within(high - low)
+            text = np.searchsorted(texts.bounds, places, "right") - 1
+            columns = text, self._item[seeds], places - texts.bounds[text], self._start[seeds]
+            yield from map(Candidate, *(column.tolist() for column in columns))
+
+    def _runs(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+        """For each length that seeds have, a hash of so many words from each place on."""
+        runs = hashes
+        for size in range(1, max(self._lengths, default=0) + 1):
+            if size in self._lengths:
+                yield size, runs
+            runs = runs[:-1] * _ODD_FACTOR + hashes[size:]
+
+
+def _filter_slot(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - _FILTER_BITS)).view(np.int64)
+
+
+def _best_excerpt(words: list[int], text: np.ndarray, candidates: list[Candidate], least: float) -> float:
+    """The greatest overlap of a passage-long run of an item's words, at any offset, provided it reaches ``least``.
+
+    A run overlaps no more than it has words that stand nearby at all, so few runs need their subsequence worked out.
+    """
+    if len(words) <= PASSAGE_WORDS:
+        return 0.0
+    best, margin = 0.0, _stretch_words(PASSAGE_WORDS)
+    for one in sorted(candidates, key=lambda one: -one.cosine):
+        nearby = set(text[max(one.start - margin, 0) : one.start + PASSAGE_WORDS + margin].tolist())
+        first = min(max(one.item_start - PASSAGE_WORDS // 2, 0), len(words) - PASSAGE_WORDS)
+        own = words[first : first + 2 * PASSAGE_WORDS]
+        at_most = np.convolve([word in nearby for word in own], np.ones(PASSAGE_WORDS), "valid") / PASSAGE_WORDS
+        for offset in np.argsort(-at_most):
+            if at_most[offset] < least or at_most[offset] <= best:
+                break
+            run = Subsequences(own[offset : offset + PASSAGE_WORDS])
+            best = max(best, *(share for share, _ in run.stretches(text, [one.start])))
+        if best == 1:
+            break
+    return best
+
+
+def _stretch_words(size: int) -> int:
+    return (3 * size + 1) // 2

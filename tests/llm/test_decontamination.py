@@ -1,6 +1,8 @@
 """The benchmark items here are made up."""
 
+import math
 import random
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -8,9 +10,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from fleetwake.llm import latent
-from fleetwake.llm.decontamination import Search, Subsequences, drop_contaminated, find_leaks, flag_contaminated
-from fleetwake.llm.matching import SharedWords
+from fleetwake.llm import decontamination, latent
+from fleetwake.llm.decontamination import Search, drop_contaminated, find_leaks, flag_contaminated
+from fleetwake.llm.matching import LeakRules, Quotes, Subsequences
+from fleetwake.llm.vector_index import VectorIndex
 from tests.llm.support import documents, prose, reworded
 from tests.support import rows_of
 
@@ -25,6 +28,39 @@ def buried(passage: str, seed: int) -> str:
     return f"{prose(10_000 + seed, seed % 90)} {passage} {prose(20_000 + seed, seed % 70)}"
 
 
+def every_fifth_word_changed(text: str) -> str:
+    return " ".join(word if place % 5 != 4 else "other" for place, word in enumerate(text.split()))
+
+
+def brute_force(texts: list[str], items: list[tuple[str, str | None]]) -> set[tuple[int, int]]:
+    """Every text against every item at every stretch, by the default rules. Words are separated by spaces only."""
+
+    def stretches(words: list[str], text: list[str]) -> list[tuple[float, list[str]]]:
+        length, compared = math.ceil(1.5 * len(words)), Subsequences(words)
+        starts = range(0, len(text), math.ceil(len(words) / 4))
+        return [(compared.longest(text[at : at + length]) / len(words), text[at : at + length + 32]) for at in starts]
+
+    def has_leaked(words: list[str], answer: str | None, text: list[str]) -> bool:
+        answer = f" {answer or ' '.join(words[-8:])} "
+        excerpts = [words[at : at + 32] for at in range(len(words) - 31)] * (len(words) > 32)
+        return any(
+            share >= 0.7 or (share >= 0.5 and answer in f" {' '.join(near)} ") for share, near in stretches(words, text)
+        ) or any(share >= 0.8 for excerpt in excerpts for share, _ in stretches(excerpt, text))
+
+    split, leaks = [(item.split(), answer) for item, answer in items], set()
+    for doc_id, text in enumerate(map(str.split, texts)):
+        held = set(text)
+        for item_id, (words, answer) in enumerate(split):
+            if sum(map(held.__contains__, words)) >= min(len(words) / 2, 26) and has_leaked(words, answer, text):
+                leaks.add((doc_id, item_id))
+    return leaks
+
+
+def leaks_among(spark, texts: list[str], items: list[str], **settings) -> list[tuple[int, int]]:
+    docs, search = documents(spark, enumerate(texts)), Search(**settings)
+    return rows_of(find_leaks(docs, benchmark(spark, enumerate(items)), search=search).select("doc_id", "item_id"))
+
+
 @given(WORDS, WORDS)
 @settings(deadline=None, database=None)
 def test_subsequence_lengths_match_the_dynamic_programme(one, other):
@@ -38,21 +74,22 @@ def test_subsequence_lengths_match_the_dynamic_programme(one, other):
 
 def test_the_distributed_svd_finds_the_singular_values_of_the_dense_one(spark):
     texts = documents(spark, [(n, f"{prose(n % 4, 25)} {prose(100 + n, 7)}") for n in range(120)])
-    matrix = latent.passage_matrix(texts, latent.term_weights(texts)[0]).withColumn("scale", F.lit(1.0))
-    dense = np.zeros((120, latent.TERMS))
-    for row, (terms, values, _) in zip(dense, matrix.collect()):
-        np.add.at(row, np.frombuffer(terms, "i4"), np.frombuffer(values, "f4"))
-    values, vectors = latent.randomised_svd(matrix, 4, iterations=2)
+    terms = latent.choose_terms(*[latent.count_holders(texts)] * 2)
+    matrix = latent.passage_matrix(texts, terms).withColumn("scale", F.lit(1.0))
+    dense = np.zeros((120, terms.size))
+    for row, (columns, values, _) in zip(dense, matrix.collect()):
+        np.add.at(row, np.frombuffer(columns, "u2"), np.frombuffer(values, "f4"))
+    values, vectors = latent.randomised_svd(matrix, terms.size, 4, iterations=2)
     assert values == pytest.approx(np.linalg.svd(dense, compute_uv=False)[:4], rel=1e-3)
     assert np.linalg.norm(dense @ vectors, axis=0) == pytest.approx(values, rel=1e-3)
 
 
 def test_counts_are_the_same_when_a_large_cluster_adds_them_in_two_steps(spark, monkeypatch):
     texts = documents(spark, [(n, prose(n, 50)) for n in range(30)]).repartition(5)
-    weights, passages = latent.term_weights(texts)
+    holders, *totals = latent.count_holders(texts)
     monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 128)
-    in_two_steps = latent.term_weights(texts)
-    assert np.array_equal(in_two_steps[0], weights) and in_two_steps[1] == passages == 90
+    in_two_steps = latent.count_holders(texts)
+    assert np.array_equal(in_two_steps.holders, holders) and [30, in_two_steps.n_bytes] == totals
 
 
 def test_quoted_and_reworded_items_are_found_with_fewer_dimensions_than_items(spark):
@@ -70,9 +107,9 @@ def test_quoted_and_reworded_items_are_found_with_fewer_dimensions_than_items(sp
 def test_answers_and_excerpts_decide_doubtful_cases_and_odd_rows_pass(spark):
     question, essay = prose(1, 30), prose(2, 400)
     half_new = reworded(question, 12)
-    clean = [(None, None), (1, ""), (1, ""), (2, buried(half_new, 2)), (3, "forty two"), (4, "a tiny item")]
+    clean = [(None, None), (1, ""), (1, ""), (2, buried(half_new, 2)), (3, "forty two"), (4, "an item so tiny")]
     leaked = [(None, f"{half_new}? Answer: Forty-two."), (2, " ".join(essay.split()[100:170]))]
-    leaked += [(5, f"{prose(3, 100_000)} {question}")] * 2 + [(4, "tiny item")]
+    leaked += [(5, f"{prose(3, 100_000)} {question}")] * 2 + [(4, "a tiny item")]
     docs = documents(spark, clean + leaked, True)
     items = benchmark(spark, [(7, question, "forty two"), (None, essay), (None, essay), (8, "tiny item"), (9, None)])
     leaks = find_leaks(docs, items, "answer")
@@ -87,16 +124,77 @@ def test_answers_and_excerpts_decide_doubtful_cases_and_odd_rows_pass(spark):
     assert rows_of(drop_contaminated(docs, leaks)) == rows_of(documents(spark, clean, True))
 
 
-@given(st.lists(WORDS.filter(len), min_size=1, max_size=4), WORDS, st.integers(1, 9), st.integers(1, 15))
+@given(st.lists(st.lists(st.integers(1, 2), max_size=20), max_size=4), st.data())
 @settings(deadline=None, database=None)
-def test_shared_words_point_into_every_window_that_holds_enough_of_a_pattern(patterns, text, needed, window):
-    sizes, each = np.array([*map(len, patterns)]), np.ones(len(patterns), int)
-    shared = SharedWords(np.array(sum(patterns, []), np.uint64), sizes, needed * each, window * each, np.arange(4.0))
-    offered = {pair for found in shared.places(np.array(text, np.uint64)) for pair in zip(*found)}
-    for number, pattern in enumerate(patterns):
-        for start in range(len(text)):
-            if Subsequences(pattern).longest(text[start : start + window]) >= needed:
-                assert offered & {(number, place) for place in range(start, start + window)}
+def test_quotes_point_into_every_place_that_holds_an_item_or_fifteen_of_its_words(items, data):
+    def tokens(texts: list[list[int]]) -> latent.Tokens:
+        return latent.Tokens(np.array(sum(texts, []), np.uint64), np.cumsum([0, *map(len, texts)]))
+
+    texts = [data.draw(WORDS) + item[data.draw(st.integers(0, 3)) :] + data.draw(WORDS) for item in items]
+    offered = {candidate[:3] for candidate in Quotes(tokens(items)).candidates(tokens(texts))}
+    for number, item in enumerate(items):
+        size = min(len(item), 15)
+        runs = [item[at : at + size] for at in range(len(item) - size + 1)] * bool(item)
+        for text, words in enumerate(texts):
+            for start in (start for start in range(len(words)) if words[start : start + size] in runs):
+                assert offered & {(text, number, place) for place in range(start, start + size)}
+
+
+def test_probing_a_few_partitions_finds_nearly_all_that_comparing_every_vector_finds():
+    rng = np.random.default_rng(0)
+    vectors = rng.standard_normal((8000, 208), np.float32)
+    queries = vectors[:1000] + 0.6 * rng.standard_normal((1000, 208), np.float32)
+    index = VectorIndex(vectors)
+    found = {pair for hits in index.search(queries, 0.4, 0.3) for pair in zip(hits.query, hits.vector)}
+    cosines = queries @ vectors.T / np.outer(*(np.linalg.norm(rows, axis=1) for rows in (queries, vectors)))
+    close = set(zip(*np.nonzero(cosines >= 0.4)))
+    assert found <= close and len(found) >= 0.97 * len(close) > 0
+    assert len(index.partitions) == 250 and max(map(len, index.partitions)) < 200
+
+
+def test_the_latent_search_alone_finds_what_brute_force_finds_among_thousands_of_items(spark):
+    items = [(prose(30_000 + n, 4 + n % 60 if n < 600 else 40), f"answer{n}" if n % 2 else None) for n in range(4000)]
+    quotes = [items[4][0]] * 300
+    for n, (item, answer) in enumerate(items[:600]):
+        words, kind = item.split(), n // 60 % 5
+        changed = reworded(item, (0, len(words) // 4, len(words) // 4, len(words) * 2 // 5, 0)[kind], n)
+        quotes.append(" ".join(words[n % 7 :][:28]) if kind == 4 else f"{changed} {answer or ''}")
+    texts = [buried(quote, n) for n, quote in enumerate(quotes)]
+    numbered = benchmark(spark, [(n, *item) for n, item in enumerate(items)])
+    leaks = find_leaks(documents(spark, enumerate(texts)), numbered, "answer", Search(exact_quotes=False))
+    found, expected = set(rows_of(leaks.dropna().select("doc_id", "item_id"))), brute_force(texts, items)
+    assert {(n, 4) for n in range(300)} <= found <= expected and len(found) >= 0.97 * len(expected)
+
+
+def test_reworded_items_come_only_through_the_latent_search(spark):
+    items = [prose(n, 20 + n) for n in range(30)]
+    texts = [buried(quote, n) for n, item in enumerate(items) for quote in (item, every_fifth_word_changed(item))]
+    assert leaks_among(spark, texts, items) == [(n, n // 2) for n in range(60)]
+    assert leaks_among(spark, texts, items, min_cosine=2) == [(n, n // 2) for n in range(0, 60, 2)]
+
+
+def test_a_benchmark_of_many_blocks_takes_one_space_and_one_search(spark):
+    items = [prose(n, 12) for n in range(40)]
+    with (
+        mock.patch.object(latent, "randomised_svd", side_effect=latent.randomised_svd) as fits,
+        mock.patch.object(decontamination, "_search", side_effect=decontamination._search) as searches,
+    ):
+        found = leaks_among(spark, [*map(every_fifth_word_changed, items)], items, block_bytes=500)
+    assert found == [(n, n) for n in range(40)]
+    assert fits.call_count == searches.call_count == 1 and len(searches.call_args.args[1]) > 10
+
+
+def test_an_item_whose_words_clean_documents_hold_anyway_does_not_count(spark):
+    texts = [f"{prose(n, 20)} of the {prose(-n, 20)}" for n in range(1500)] + ["ask of zyx"]
+    assert leaks_among(spark, texts, ["of the", "of zyx"]) == [(1500, 1)]
+    assert len(leaks_among(spark, texts, ["of the", "of zyx"], rules=LeakRules(max_chance=1))) == 1501
+
+
+def test_of_equally_good_items_the_least_id_is_named_and_an_empty_benchmark_flags_nothing(spark):
+    docs = documents(spark, [(1, f"{prose(1, 20)} {prose(2, 9)}"), (2, prose(3, 50))])
+    items = benchmark(spark, [(None, prose(1, 20)), (8, prose(1, 20)), (7, prose(2, 9)), (0, prose(2, 10))])
+    for rows, named in ((items, [(1, True, 7), (2, False, None)]), (items.limit(0), [(1, False, None), (2, False, None)])):
+        assert rows_of(flag_contaminated(docs, find_leaks(docs, rows))["doc_id", "contaminated", "item_id"]) == named
 
 
 def test_short_items_are_found_among_thousands_and_when_a_third_of_the_rows_quote_one(spark):
@@ -123,13 +221,13 @@ def test_the_verdict_on_an_excerpt_does_not_depend_on_where_it_starts(spark):
     assert sorted(rows_of(leaks.select("doc_id", "excerpt"))) == [(n, score) for n, score in scores if score >= 0.8]
 
 
-@pytest.mark.parametrize("with_longer_item", [False, True])
-def test_items_of_few_words_are_found_word_for_word(spark, with_longer_item):
+@pytest.mark.parametrize("exact_quotes", [False, True])
+def test_items_of_few_words_are_found_anywhere_in_a_text(spark, exact_quotes):
     # The questions and the row of signs are made up for the test.
     riddle, sums, signs = "架空の港町で毎朝灯台に登る猫の名前は何でしょう", "小明有 3 个苹果又买了 4 个一共几个", "+[>-<]" * 6
-    items = [riddle, riddle, "tiny item", signs, "?!", " ", *[sums] * with_longer_item]
+    items = [riddle, riddle, "tiny item", signs, "?!", " ", sums, "Who wrote Rain, Thunder?", "谁写了雨和雷声？", "zyx"]
     leaked = [riddle, f"問題です{riddle}答えは明日", "Tiny, item!", f"run {signs} now", "?!", f"请问{sums}呢", sums]
-    clean = [riddle[:-1], riddle[-1:], "a tiny item", "", " ", "!?"]
-    leaks = find_leaks(documents(spark, enumerate(leaked + clean)), benchmark(spark, enumerate(items)))
-    expected = [(0, 0), (0, 1), (1, 0), (1, 1), (2, 2), (3, 3), (4, 4), *[(5, 6), (6, 6)] * with_longer_item]
-    assert sorted(rows_of(leaks.select("doc_id", "item_id"))) == expected
+    leaked += [buried("“Who wrote Rain, Thunder?”", 50), "他问谁写了雨和雷声？没人知道", buried("a tiny item", 61), "(Zyx)"]
+    clean = [riddle[:9], riddle[-1:], "an item so tiny", "", " ", "!?", "who wrote it", "zyxw", prose(1, 500)]
+    expected = [(0, 0), (0, 1), (1, 0), (1, 1), (2, 2), (3, 3), (4, 4), (5, 6), (6, 6), (7, 7), (8, 8), (9, 2), (10, 9)]
+    assert leaks_among(spark, leaked + clean, items, exact_quotes=exact_quotes) == expected

@@ -88,7 +88,8 @@ def test_toxicity_is_told_on_labels_that_were_held_out(result, sample_dir):
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(result, folders, tables):
     quoting = """SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)
         WHERE len(string_split(b.text, ' ')) >= 5
-        UNION SELECT doc_id FROM documents d JOIN benchmark b ON lower(d.text) = lower(b.text) AND len(b.text) > 0"""
+        UNION SELECT doc_id FROM documents d JOIN benchmark b
+            ON len(b.text) > 0 AND b.text IN regexp_split_to_array(lower(d.text), '[^\\pL\\pN]')"""
     flags = result("benchmark_contamination", tables)
     assert rows_of(flags.filter(flags["contaminated"]).select(["doc_id"])) == rows_of(run_sql(quoting, folders[tables]))
 
