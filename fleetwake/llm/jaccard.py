@@ -2,63 +2,38 @@
 
 1. Copies are folded into one text, so a group of copies costs no more than one document.
 2. Texts that agree in a band of their MinHash signatures share a bucket. Texts in no shared bucket are done.
-3. The others are packed into blocks of bounded size, those of one bucket side by side. Two blocks that meet
-   in a bucket form a tile, as does a block with itself. Each pair of texts belongs to just one tile, and
-   a bucket of any size is spread over as many tiles as it needs.
+3. The others meet in :mod:`tiles` of bounded size.
 4. Each tile compares signatures, and drops the pairs that are unlikely to reach the threshold.
 5. Only then are texts fetched, for the pairs that are left, and compared exactly.
 
 Pairs never become rows: they pass from step 4 to 5 as bitmaps, and leave as counts and a spanning forest.
 
-A crowded bucket would need tiles in proportion to the square of its size. But Jaccard distance obeys the triangle
-inequality, so the texts within half the allowed distance of one central text are all linked with each other.
-Such a clique is counted, not compared; its texts meet in tiles only with those outside it.
+A very large bucket would need tiles in proportion to the square of its size, and pruning cannot help where nearly all
+pairs are close. So its texts form :mod:`crowds`, whose links are counted; in tiles they meet only texts from outside.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetwake.functions.values import floor_div, nulls_last
+from fleetwake.functions.values import nulls_last
 from fleetwake.llm import minhash
 from fleetwake.llm.batches import binary_array, parts, split_words, unpack_binary
+from fleetwake.llm.crowds import find_crowds, link_crowds
 from fleetwake.llm.documents import Fields, name_of, named_rows
-from fleetwake.llm.minhash import HASH_TYPE, HASHES, exact_similarities, prune_pairs, signatures
-from fleetwake.llm.offsets import with_offsets
-from fleetwake.operators.graphs import connected_components, least_reached
+from fleetwake.llm.minhash import HASH_TYPE, HASHES, Similarity, exact_similarities, prune_pairs, signatures
+from fleetwake.llm.tiles import LINKS, UNSETTLED, deal_into_tiles, open_pairs, sum_up_links
+from fleetwake.operators.graphs import connected_components
 from fleetwake.operators.joins import broadcast_if_small, join_totals
 from fleetwake.operators.ranking import first_per_key
 from fleetwake.workspace import materialize
 
 _SLICE_BYTES = 512 << 10
-_NO_CLIQUE = -1
-
-
-@dataclass(frozen=True)
-class Similarity:
-    """Texts are linked if their sets of ``shingle_words`` consecutive words reach the Jaccard ``threshold``.
-
-    Words are separated by whitespace and compared with A to Z in lower case. A shorter text is one shingle,
-    so all texts without words are linked with each other. No link is ever false. ``tolerance`` is both the
-    posterior chance below which a pair is dropped, and the most that the bands may miss of pairs at the threshold.
-    ``block_texts`` and ``block_words`` bound the memory of a task and do not change the result.
-    """
-
-    threshold: float = 0.8
-    shingle_words: int = 5
-    tolerance: float = 1e-6
-    block_texts: int = 512
-    block_words: int = 400_000
-
-    def __post_init__(self) -> None:
-        if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1 and self.shingle_words > 0):
-            raise ValueError("threshold and tolerance must lie between 0 and 1, and shingles must have words")
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), fields: Fields = Fields()) -> DataFrame:
@@ -71,10 +46,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), f
     """
     docs = docs.select(fields.doc_id(), fields.digest(), fields.whole_text())
     texts = _sign_texts(docs, similarity)
-    members = _shared_buckets(texts, similarity)
-    cliques = _cliques(docs, texts, members, similarity)
-    candidates = _prune(_tiles(texts, members, cliques, similarity).join(texts, "node"), similarity)
-    links = _verify(docs, candidates, similarity).unionByName(cliques)
+    links = _links(docs, texts, similarity)
     components = connected_components(links.select(F.col("node").alias("src"), F.col("root").alias("dst")))
 
     texts = texts.select("node", "digest", "copies", F.struct(*nulls_last("doc_id"), "digest").alias("own"))
@@ -121,71 +93,30 @@ def _sign_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``bucket`` that a ``node`` shares with others, and the size of that ``crowd``."""
+    """Each ``bucket`` that a ``node`` shares with others, and its number of ``holders``."""
     width = minhash.hashes_per_band(similarity.threshold, similarity.tolerance)
     step = width * np.dtype(HASH_TYPE).itemsize
     bands = ", ".join(f"xxhash64({n}, substring(signature, {n * step + 1}, {step}))" for n in range(HASHES // width))
     members = texts.select("node", F.expr(f"explode(array({bands}))").alias("bucket"))
-    shared = members.groupBy("bucket").agg(F.count("*").alias("crowd")).filter(F.col("crowd") > 1)
+    shared = members.groupBy("bucket").agg(F.count("*").alias("holders")).filter(F.col("holders") > 1)
     return materialize(join_totals(members, shared, ["bucket"]), "buckets")
 
 
-def _cliques(docs: DataFrame, texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``node`` of a clique, with the clique's least node as its ``root``, and its ``links`` within the clique.
-
-    A text in buckets larger than a block is measured against one centre: of all that share those buckets,
-    the text that is in the largest crowds.
-    """
+def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Rows of ``node``, a ``root`` that it reaches, and ``links``, which add up to its links with other texts."""
+    members = _shared_buckets(texts, similarity)
+    crowded = members.filter(2 * F.col("holders") > similarity.block_texts)
+    nodes = texts.select("node", F.greatest("n_words", F.lit(similarity.least_weight)).alias("weight"))
 
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in parts(batches, "text", _SLICE_BYTES):
-            words = split_words(pa.concat_arrays([part["text"], part["central_text"]]))
-            found = exact_similarities(words, similarity.shingle_words, np.arange(2 * len(part)).reshape(2, -1))
-            yield part.select(["node", "centre", "copies"]).filter(found > (1 + similarity.threshold) / 2)
+    def pair_by_pair(placed: DataFrame) -> DataFrame:
+        tiles = deal_into_tiles(members, placed.withColumn("group", F.col("settled_in")), similarity.block_words)
+        return _verify(docs, _prune(tiles.join(texts, "node"), similarity), similarity)
 
-    crowded = members.filter(F.col("crowd") > similarity.block_texts)
     if crowded.isEmpty():
-        return crowded.selectExpr("node", "node AS root", "crowd AS links").limit(0)
-    ranks = crowded.groupBy("node").agg(F.struct(F.sum("crowd"), "node").alias("rank"))
-    best = crowded.join(ranks, "node").groupBy("bucket").agg(F.max("rank").alias("rank"))
-    centres = join_totals(crowded, best, ["bucket"]).groupBy("node").agg(F.max("rank")["node"].alias("centre"))
-    centres = materialize(centres.join(texts.drop("signature"), "node"), "centres")
-    own = materialize(_with_texts(centres, docs), "crowds")
-    pairs = join_totals(own, own.selectExpr("node AS centre", "text AS central_text"), ["centre"])
-    close = materialize(pairs.mapInArrow(measure, "node bigint, centre bigint, copies bigint"), "close")
-    sizes = close.groupBy("centre").agg(F.min("node").alias("root"), F.sum("copies").alias("size"))
-    cliques = join_totals(close, sizes, ["centre"]).selectExpr("node", "root", "size - copies AS links")
-    return materialize(cliques, "cliques")
-
-
-def _tiles(texts: DataFrame, members: DataFrame, cliques: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each ``node``, its ``block`` and the tiles ``(low, high)`` that may hold a partner outside its ``clique``."""
-    homes = (
-        members.groupBy("node")
-        .agg(F.max(F.struct("crowd", "bucket")).alias("home"))
-        .join(texts.select("node", "n_words"), "node")
-        .join(cliques.selectExpr("node", "root AS clique"), "node", "left")
-        .fillna(_NO_CLIQUE, "clique")
-    )
-    weight = F.greatest("n_words", F.lit(-(-similarity.block_words // similarity.block_texts)))
-    placed = with_offsets(homes, weight, order=["clique", "home", "node"])
-    placed = placed.select("node", "clique", floor_div(F.col("offset"), similarity.block_words).alias("block"))
-    members = materialize(members.join(placed, "node").drop("crowd"), "blocks")
-
-    outside = F.filter("groups", lambda group: (group.clique == _NO_CLIQUE) | (group.clique != F.col("clique")))
-    spread = (
-        members.groupBy("bucket", "clique")
-        .agg(F.sort_array(F.collect_set("block")).alias("blocks"))
-        .withColumn("groups", F.collect_list(F.struct("clique", "blocks")).over(Window.partitionBy("bucket")))
-        .select("bucket", "clique", F.flatten(outside["blocks"]).alias("blocks"))
-    )
-    return (
-        join_totals(members, spread, ["bucket", "clique"])
-        .groupBy("node", "block", "clique")
-        .agg(F.array_distinct(F.flatten(F.collect_set("blocks"))).alias("blocks"))
-        .select("node", "block", "clique", F.explode("blocks").alias("other"))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    )
+        return pair_by_pair(nodes.withColumn("settled_in", F.lit(UNSETTLED)))
+    crowds = materialize(find_crowds(crowded).join(texts.drop("signature", "n_words"), "node"), "crowds")
+    nodes = nodes.join(crowds.selectExpr("node", "crowd AS settled_in"), "node", "left").fillna(UNSETTLED, "settled_in")
+    return materialize(link_crowds(_with_texts(crowds, docs), similarity).union(pair_by_pair(nodes)), "all-links")
 
 
 def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -195,11 +126,8 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     passed_on = ["low", "high", "node", "doc_id", "digest", "copies"]
 
     def prune(tile: pa.Table) -> pa.Table:
-        block, clique = tile["block"].to_numpy(), tile["clique"].to_numpy()
-        open_pairs = np.triu((block[:, None] != block) | (tile["low"][0] == tile["high"][0]), 1)
-        open_pairs &= (clique[:, None] != clique) | (clique == _NO_CLIQUE)
         rows = unpack_binary(tile["signature"], HASH_TYPE)[0].reshape(-1, HASHES)
-        pairs = prune_pairs(rows, np.array(np.nonzero(open_pairs)), needed)
+        pairs = prune_pairs(rows, np.array(np.nonzero(open_pairs(tile))), needed)
         left, slots = np.unique(pairs, return_inverse=True)
         partners = np.zeros((len(left), len(left)), bool)
         partners[tuple(slots.reshape(2, -1))] = True
@@ -208,7 +136,7 @@ def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:
         return survivors.append_column("slot", pa.array(np.arange(len(left)))).append_column("partners", bitmaps)
 
     schema = f"{tiles.select(*passed_on).schema.toNullable().toDDL()}, slot bigint, partners binary"
-    grouped = tiles.select(*passed_on, "block", "clique", "signature").groupBy("low", "high")
+    grouped = tiles.select(*passed_on, "block", "settled_in", "signature").groupBy("low", "high")
     return materialize(grouped.applyInArrow(prune, schema), "candidates")
 
 
@@ -217,19 +145,13 @@ def _verify(docs: DataFrame, candidates: DataFrame, similarity: Similarity) -> D
 
     def verify(tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("slot")
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         bitmaps = unpack_binary(tile["partners"], "u1")[0].reshape(len(tile), -1)
         pairs = np.array(np.nonzero(np.unpackbits(bitmaps, axis=1)))
         found = exact_similarities(split_words(tile["text"]), similarity.shingle_words, pairs)
-        pairs = pairs[:, found >= similarity.threshold]
-        links = np.bincount(pairs.ravel(), copies[pairs[::-1]].ravel(), len(tile)).astype(np.int64)
-        group = least_reached(len(tile), *pairs)
-        roots = nodes.copy()
-        np.minimum.at(roots, group, nodes)
-        return pa.table({"node": nodes, "root": roots[group], "links": links}).filter(links > 0)
+        return sum_up_links(tile, pairs[:, found >= similarity.threshold])
 
     tiles = _with_texts(candidates, docs).groupBy("low", "high")
-    return materialize(tiles.applyInArrow(verify, "node bigint, root bigint, links bigint"), "links")
+    return materialize(tiles.applyInArrow(verify, LINKS), "links")
 
 
 def _with_texts(rows: DataFrame, docs: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
@@ -20,15 +21,47 @@ HASH_TYPE = "<u2"
 _PAIRS_AT_ONCE = 1 << 16
 
 
+@dataclass(frozen=True)
+class Similarity:
+    """Texts are linked if their sets of ``shingle_words`` consecutive words reach the Jaccard ``threshold``.
+
+    Words are separated by whitespace and compared with A to Z in lower case. A shorter text is one shingle,
+    so all texts without words are linked with each other. No link is ever false. ``tolerance`` is both the
+    posterior chance below which a pair is dropped, and the most that the bands may miss of pairs at the threshold.
+    ``block_texts`` and ``block_words`` bound the memory of a task and do not change the result.
+    """
+
+    threshold: float = 0.8
+    shingle_words: int = 5
+    tolerance: float = 1e-6
+    block_texts: int = 512
+    block_words: int = 400_000
+
+    def __post_init__(self) -> None:
+        if not (0 < self.threshold <= 1 and 0 < self.tolerance < 1 and self.shingle_words > 0):
+            raise ValueError("threshold and tolerance must lie between 0 and 1, and shingles must have words")
+
+    @property
+    def least_weight(self) -> int:
+        """The words that even the shortest text counts for in a block."""
+        return -(-self.block_words // self.block_texts)
+
+
+def shingle_sets(words: Words, size: int) -> pa.ListArray:
+    """The distinct 64-bit hashes of each text's shingles."""
+    hashes, bounds = _shingle_hashes(words, size)
+    sets = [np.unique(own) for own in np.split(hashes.view(np.int64), bounds[1:-1])]
+    return pa.ListArray.from_arrays(bounds_of([*map(len, sets)]), np.concatenate(sets))
+
+
 def signatures(words: Words, size: int) -> np.ndarray:
     """One row of ``HASHES`` values per text. Two rows agree in each with the texts' Jaccard similarity."""
-    factors = scramble(np.arange(1, HASHES + size + 1, dtype=np.uint64)) | np.uint64(1)
-    windows, bounds = _shingles(words.hashes(), words.bounds, size)
-    shingles = scramble(windows @ factors[HASHES:]).astype(np.uint32)
+    hashes, bounds = _shingle_hashes(words, size)
+    shingles = hashes.astype(np.uint32)
     permuted = np.empty_like(shingles)
     minima = [
         np.minimum.reduceat(np.multiply(shingles, factor, out=permuted), bounds[:-1])
-        for factor in factors[:HASHES].astype(np.uint32)
+        for factor in _odd_factors(HASHES).astype(np.uint32)
     ]
     return scramble(np.stack(minima, axis=1).astype(np.uint64)).astype(HASH_TYPE)
 
@@ -89,6 +122,15 @@ def exact_similarities(words: Words, size: int, pairs: np.ndarray) -> np.ndarray
     return common / (sizes[pairs].sum(axis=0) - common)
 
 
+def _odd_factors(count: int) -> np.ndarray:
+    return scramble(np.arange(1, count + 1, dtype=np.uint64)) | np.uint64(1)
+
+
+def _shingle_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    windows, bounds = _shingles(words.hashes(), words.bounds, size)
+    return scramble(windows @ _odd_factors(HASHES + size)[HASHES:]), bounds
+
+
 def _shingles(values: np.ndarray, bounds: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """A row for each ``size`` consecutive words of a text. A shorter text has one row, filled up with zeros."""
     lacking = np.maximum(size - np.diff(bounds), 0)

@@ -4,7 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetwake.llm import jaccard, minhash
+from fleetwake.llm import crowds, jaccard, minhash
 from fleetwake.llm.batches import split_words
 from fleetwake.llm.jaccard import Similarity, drop_near_duplicates, similarity_classes
 from tests.llm.support import documents, prose, reworded
@@ -16,9 +16,9 @@ def shingles(text: str) -> set[tuple]:
     return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
 
-def brute_force(texts: list[str]) -> list[tuple[int, int, int]]:
+def brute_force(texts: list[str], fifths: int = 4) -> list[tuple[int, int, int]]:
     sets = list(map(shingles, texts))
-    linked = [[n for n, other in enumerate(sets) if 5 * len(own & other) >= 4 * len(own | other)] for own in sets]
+    linked = [[n for n, other in enumerate(sets) if 5 * len(own & other) >= fifths * len(own | other)] for own in sets]
     classes = list(range(len(texts)))
     while classes != (lower := [min(classes[n] for n in partners) for partners in linked]):
         classes = lower
@@ -47,6 +47,31 @@ def test_a_crowd_of_close_copies_is_counted_exactly_without_comparing_its_pairs(
     assert prune.call_args.args[0].isEmpty()
 
 
+def test_each_text_of_a_crowd_of_two_word_variants_is_moved_once_and_none_is_compared(spark):
+    texts = [reworded(prose(1, 200), 2, n) for n in range(4000)]
+    with (
+        mock.patch.object(jaccard, "_with_texts", side_effect=jaccard._with_texts) as fetched,
+        mock.patch.object(crowds, "_compare", side_effect=crowds._compare) as compared,
+    ):
+        classes = similarity_classes(documents(spark, enumerate(texts)))
+    assert rows_of(classes.select("doc_id", "class_id", "n_links")) == [(n, 0, 3999) for n in range(4000)]
+    assert sum(call.args[0].count() for call in fetched.call_args_list) == 4000
+    assert compared.call_args.args[0].isEmpty()
+
+
+@pytest.mark.parametrize("fifths", [3, 4])
+def test_loose_and_mixed_crowds_have_the_links_of_brute_force(spark, fifths):
+    base, notice = prose(1, 90), prose(2, 70)
+    texts = [reworded(base, n % 7, n) for n in range(300)]
+    texts += [reworded(reworded(base, 4, 1000 + n % 5), n % 3, n) for n in range(100)]
+    texts += [" ".join(base.split()[n % 20 : 90 - n // 3]) for n in range(90)] + texts[:40]
+    texts += [f"{notice} {reworded(prose(100 + n // 3, 5 + n // 3), n % 2, n)}" for n in range(200)]
+    texts += [f"{base} {notice}", *(f"{prose(3, 12)} serial{n}" for n in range(60))]
+    texts += [f"{prose(4, 11)} serial{n}" for n in range(60)] + [" " * n for n in range(30)]
+    classes = similarity_classes(documents(spark, enumerate(texts)), Similarity(fifths / 5, block_texts=24))
+    assert rows_of(classes.select("doc_id", "class_id", "n_links")) == brute_force(texts, fifths)
+
+
 def test_exactly_one_row_of_each_class_stays_whatever_the_ids(spark):
     long = prose(1, 100_000)
     kept = [(None, "only one"), (1, "A b"), (2, None), (2, long), (3, "a b c")]
