@@ -27,7 +27,7 @@ from fleetwake.llm.repair import repair_conversations
 from fleetwake.llm.token_files import read_token_files, write_token_files
 from fleetwake.llm.tokenizing import tokenize
 from fleetwake.llm.toxicity import score_toxicity, train_classifier
-from fleetwake.llm.urls import ALLOW, BLOCK, apply_rules, judge_urls, seed_labels, train_url_model
+from fleetwake.llm.urls import ALLOW, BLOCK, apply_rules, judge_urls, label_by_content, train_url_model
 from fleetwake.llm.warc_reading import find_packages, list_members, read_index, read_records, with_originals
 from fleetwake.llm.warc_writing import write_packages
 from fleetwake.operators.joins import join_totals
@@ -109,10 +109,14 @@ EXACT_DUPLICATES_SQL = f"""
     FROM own WINDOW same AS (PARTITION BY text_sha256)"""
 
 
-def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Allow or block every page's URL. Where no rule fits, trees that were trained on seed labels decide."""
-    ruled = apply_rules(read_table(spark, data_dir, "pages"), URL_RULES)
-    return judge_urls(ruled, train_url_model(seed_labels(ruled)))
+def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None = None) -> DataFrame:
+    """Allow or block every page's URL. Where no rule fits, trees decide.
+
+    They learn from ``labelled``, a table of ``url`` and ``verdict``, or else from which of the pages are junk.
+    """
+    pages = read_table(spark, data_dir, "pages")
+    model = train_url_model(label_by_content(pages) if labelled is None else labelled)
+    return judge_urls(apply_rules(pages, URL_RULES), model)
 
 
 URL_RULES_SQL = f"""

@@ -2,27 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetwake.functions.values import column_named
 from fleetwake.llm.boosting import BoostedTrees, fit_boosted_trees
-from fleetwake.llm.documents import lower_ascii
+from fleetwake.llm.documents import WHITESPACE, lower_ascii
+from fleetwake.operators.joins import sealed
 from fleetwake.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
 MAX_EXAMPLES = 200_000
 
-# Words in a host name that mark gambling, adult, pharmacy, piracy, advertising and spam sites.
-ABUSE_TERMS = tuple(
-    "casino bets betting poker slots jackpot adult porn xxx escort pills viagra warez ads adserver spam".split()
-)
-
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 
+# What a reader of a page does not see: scripts, styles, comments, tags and entities. An unclosed one runs to the end.
+_MARKUP = r"(?is)<(script|style)\b.*?(?:</\1\s*>|\z)|<!--.*?(?:-->|\z)|<[a-z/!][^>]*>?|&#?\w{1,10};"
+
 # Features of a URL's spelling, as SQL over its url, host, path and query.
 _SPELLING = {
     "url_length": "length(url)",
@@ -56,6 +56,21 @@ class UrlModel:
     statistics: DataFrame
 
 
+@dataclass(frozen=True)
+class JunkLimits:
+    """A page is junk if its visible text breaks one of these limits.
+
+    Signs are the characters that are neither letters nor whitespace, as a share of all but whitespace; capitals are
+    a share of the letters. Variety is the number of distinct words over the square root of all words, which for
+    prose hardly falls with length.
+    """
+
+    min_letters: int = 100
+    max_signs: float = 0.15
+    max_capitals: float = 0.5
+    min_variety: float = 3.0
+
+
 def apply_rules(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_id", url_col: str = "url") -> DataFrame:
     """Per input row: ``page_id``, ``url``, ``host``, ``path``, and the ``rule`` that fits with its ``verdict``.
 
@@ -76,28 +91,44 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_
     return parsed.withColumns({"rule": best[0], "verdict": best[1]})
 
 
-def seed_labels(ruled: DataFrame, terms: Sequence[str] = ABUSE_TERMS) -> DataFrame:
-    """Labels to start from where nobody has judged URLs by hand, for the rows of :func:`apply_rules`.
+def label_by_content(
+    pages: DataFrame, limits: JunkLimits = JunkLimits(), url_col: str = "url", html_col: str = "html"
+) -> DataFrame:
+    """A ``url`` and ``verdict`` for each fetched page, from what it shows and never from how its address is spelt.
 
-    A rule's verdict stands. Other URLs are blocked if a word of their host is one of the ``terms``, and
-    otherwise taken to be harmless, as most are. The trees never see the terms, only how such URLs are spelt.
+    Trees trained on these tell which addresses are not worth fetching. A null page was not fetched, and has no verdict.
     """
-    marked = F.arrays_overlap(F.split("host", "[^a-z]+"), F.lit(list(terms)))
-    return ruled.select("url", F.coalesce("verdict", F.when(marked, BLOCK).otherwise(ALLOW)).alias("verdict"))
+    shown = pages.select(column_named(url_col).alias("url"), F.regexp_replace(column_named(html_col), _MARKUP, " "))
+    shown = sealed(shown.toDF("url", "text"))
+    words = F.regexp_extract_all("text", F.lit(f"[^{WHITESPACE}]+"), 0)
+    letters, capitals = (F.length(F.regexp_replace("text", others, "")) for others in (r"[^\pL\pM]+", r"\P{Lu}+"))
+    shown = sealed(shown.select("url", words.alias("words"), letters.alias("letters"), capitals.alias("capitals")))
+    letters, n_words = F.col("letters"), F.array_size("words")
+    # A text of very few words, as in a script without spaces, cannot show any variety.
+    least_distinct = F.least(limits.min_variety * F.sqrt(n_words), n_words / 2)
+    is_junk = (
+        (letters < limits.min_letters)
+        | (letters < (1 - limits.max_signs) * F.length(F.array_join("words", "")))
+        | (F.col("capitals") > limits.max_capitals * letters)
+        | (F.array_size(F.array_distinct("words")) < least_distinct)
+    )
+    return shown.select("url", F.when(is_junk, BLOCK).when(letters.isNotNull(), ALLOW).alias("verdict"))
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = MAX_EXAMPLES, trees: int = 10, depth: int = 3) -> UrlModel:
     """Learn from rows with a ``url`` and a ``verdict``; those without a verdict are skipped, and repeats count once.
 
+    A URL that is labelled both ways counts as blocked. Of splits that gain equally, the first in ``FEATURES`` is made.
     At most ``max_examples`` URLs are used, chosen by hash, so the statistics have at most five rows of three
     numbers for each of them. A third of the URLs give the statistics and the others grow the trees, which would
     otherwise learn to trust figures that hold their own labels.
     """
     examples = (
-        labelled.filter(F.col("verdict").isin(ALLOW, BLOCK))
-        .select("url", (F.col("verdict") == BLOCK).alias("blocked"), F.xxhash64("url").alias("draw"))
-        .distinct()
-        .orderBy("draw", "blocked")
+        sealed(labelled.select("url", "verdict"))
+        .filter(F.col("verdict").isin(ALLOW, BLOCK))
+        .groupBy("url")
+        .agg(F.bool_or(F.col("verdict") == BLOCK).alias("blocked"), F.xxhash64("url").alias("draw"))
+        .orderBy("draw", "url")
         .limit(max_examples)
     )
     examples = _parsed(materialize(examples, "urls"))
@@ -128,6 +159,31 @@ def judge_urls(ruled: DataFrame, model: UrlModel, threshold: float = 0.5) -> Dat
     )
 
 
+def validate_by_host(labelled: DataFrame, folds: int = 3, threshold: float = 0.5, **training) -> DataFrame:
+    """One row on how well the trees judge hosts that they have never seen. ``training`` goes to the models.
+
+    Hosts are dealt into folds, and each fold is judged by a model of the others. ``precision`` and ``recall`` are
+    those of blocking, null where undefined. ``majority_accuracy`` is what giving all URLs one verdict would reach.
+    """
+    labelled = materialize(labelled.select("url", "verdict"), "labels").filter(F.col("verdict").isin(ALLOW, BLOCK))
+    fold = F.pmod(F.xxhash64("host"), F.lit(folds))
+
+    def judge(number: int) -> DataFrame:
+        model = train_url_model(_parsed(labelled).filter(fold != number), **training)
+        unseen = _with_features(_parsed(labelled).filter(fold == number), model.statistics)
+        return unseen.select("verdict", model.trees.probability().alias("block_score"))
+
+    is_bad, is_blocked = F.col("verdict") == BLOCK, F.col("block_score") > threshold
+    urls, bad, caught = F.count("*"), F.count_if(is_bad), F.count_if(is_bad & is_blocked)
+    return reduce(DataFrame.union, map(judge, range(folds))).agg(
+        urls.alias("urls"),
+        F.try_divide(caught, F.count_if(is_blocked)).alias("precision"),
+        F.try_divide(caught, bad).alias("recall"),
+        F.try_divide(F.count_if(is_bad == is_blocked), urls).alias("accuracy"),
+        F.try_divide(F.greatest(bad, urls - bad), urls).alias("majority_accuracy"),
+    )
+
+
 def entropy(text: Column) -> Column:
     """The entropy of a text's characters, in bits per character; 0 for an empty text."""
 

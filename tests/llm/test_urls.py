@@ -1,12 +1,13 @@
-"""The addresses here are made up."""
+"""The addresses and pages here are made up."""
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetwake.llm.boosting import fit_boosted_trees
-from fleetwake.llm.urls import apply_rules, entropy, judge_urls, seed_labels, train_url_model
+from fleetwake.llm.urls import apply_rules, entropy, judge_urls, label_by_content, train_url_model, validate_by_host
 from tests.llm.support import pages, prose
 from tests.support import rows_of
 
@@ -34,9 +35,40 @@ def test_the_longest_fitting_rule_wins(spark):
         apply_rules(pages(spark, []), {"com/": "maybe"})
 
 
-def test_seed_labels_take_whole_words_of_the_host_and_yield_to_rules(spark):
-    cases = {"http://best-casino7.net/": "block", "http://roads.net/casino": "allow", "http://casino.com/": "allow"}
-    assert dict(seed_labels(apply_rules(pages(spark, enumerate(cases)), {"com/": "allow"})).collect()) == cases
+def test_of_equally_long_rules_that_with_the_longer_host_wins(spark):
+    for rules in ({"org/en/": "block", "ab.org/": "allow"}, {"ab.org/": "allow", "org/en/": "block"}):
+        assert rows_of(apply_rules(pages(spark, [(1, "http://ab.org/en/")]), rules).select("rule")) == [("ab.org/",)]
+
+
+def test_pages_are_labelled_by_what_they_show(spark):
+    hidden = "<script>if (a<b) {$$$}</script><STYLE>p{}</STYLE><!-- ### -->" * 50
+    cases = [
+        (f"{hidden}<p class='x'>{prose(1, 100)}&nbsp;</p>", "allow"),
+        (prose(2, 100_000), "allow"),
+        ("架空の港町で毎朝灯台に登る猫" * 20, "allow"),
+        (f"<p>{prose(1, 5)}</p><script>{prose(1, 100)}", "block"),
+        (prose(1, 100).replace(" ", "$$$ "), "block"),
+        (prose(1, 100).upper(), "block"),
+        ("buy this now " * 100, "block"),
+        ("", "block"),
+        (None, None),
+    ]
+    labels = label_by_content(pages(spark, [(None, str(n), html) for n, (html, _) in enumerate(cases)], True))
+    assert rows_of(labels) == [(str(n), verdict) for n, (_, verdict) in enumerate(cases)]
+
+
+def test_trees_that_learn_from_content_beat_the_majority_on_hosts_that_they_never_saw(spark):
+    fetched = [(n, url, prose(n, 60) if verdict == "allow" else "$$$") for n, url, verdict in map(address, range(2000))]
+    quality = validate_by_host(label_by_content(pages(spark, fetched)), folds=2, trees=3).first()
+    assert quality.urls == 2000 and quality.majority_accuracy < 0.75
+    assert min(quality.precision, quality.recall, quality.accuracy) >= 0.95
+
+
+def test_a_url_that_is_labelled_both_ways_counts_once_as_blocked(spark):
+    rows = [(n, f"http://a.org/{n}", verdict) for n in range(30) for verdict in ("allow", "block", "allow")]
+    labelled = pages(spark, rows).withColumnRenamed("html", "verdict")
+    both, blocked = (train_url_model(own, trees=0) for own in (labelled, labelled.filter("verdict = 'block'")))
+    assert both.trees == blocked.trees and rows_of(both.statistics) == rows_of(blocked.statistics)
 
 
 def test_unseen_addresses_are_judged_by_their_spelling_without_python(spark, capsys):
@@ -61,6 +93,34 @@ def test_a_stump_takes_the_newton_step_worked_out_by_hand(spark):
     assert (stump.splits, stump.values) == ({1: ("x", 1.0)}, {2: -1.0, 3: 1.0})
 
 
+def test_the_trees_score_like_a_plain_booster_and_ties_go_to_the_first_feature(spark):
+    rng = np.random.default_rng(0)
+    x = rng.integers(0, 5, (400, 3)).astype(float)
+    y = rng.random(400) < 1 / (1 + np.exp(2 - x[:, 0] * (x[:, 1] > 1) - (x[:, 2] == 3)))
+
+    def grow(rows: np.ndarray, pull: np.ndarray, mass: np.ndarray, depth: int) -> np.ndarray:
+        def worth(some: np.ndarray) -> float:
+            return pull[some].sum() ** 2 / (mass[some].sum() + 1)
+
+        lows = [rows & (column <= cut) for column in x.T for cut in np.unique(column[rows])[:-1]] * (depth > 0)
+        low = max(lows, key=lambda low: worth(low) + worth(rows & ~low), default=None)
+        if low is None or worth(low) + worth(rows & ~low) - worth(rows) <= 1e-3:
+            return rows * pull[rows].sum() / (mass[rows].sum() + 1)
+        return grow(low, pull, mass, depth - 1) + grow(rows & ~low, pull, mass, depth - 1)
+
+    logits = np.full(400, np.log((y.sum() + 1) / ((~y).sum() + 1)))
+    for _ in range(3):
+        chance = 1 / (1 + np.exp(-logits))
+        logits += 0.5 * grow(np.full(400, True), y - chance, chance * (1 - chance), depth=3)
+
+    rows = [(n, *own, own[0], label) for n, (own, label) in enumerate(zip(x.tolist(), y.tolist()))]
+    examples = spark.createDataFrame(rows, "n int, a double, b double, c double, twin double, y boolean")
+    model = fit_boosted_trees(examples, ["a", "b", "c", "twin"], "y", trees=3)
+    scores = [score for _, score in rows_of(examples.select("n", model.probability()))]
+    assert scores == pytest.approx(1 / (1 + np.exp(-logits)))
+    assert {feature for tree in model.trees for feature, _ in tree.splits.values()} == {"a", "b", "c"}
+
+
 def test_entropy_in_bits_per_character(spark):
     found = spark.range(1).select([entropy(F.lit(text)) for text in ("", "aaa", "a.🚋*", "aabc")]).first()
     assert list(found) == pytest.approx([0, 0, 2, 1.5])
