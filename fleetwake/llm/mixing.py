@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetwake.functions.values import holds
 from fleetwake.llm.documents import WHITESPACE, Fields, word_count
 from fleetwake.llm.offsets import with_offsets
 from fleetwake.operators.joins import broadcast_if_small
@@ -37,7 +38,7 @@ class Mix:
         size = F.col("size")
         last_epoch = F.when(F.col("key") < F.col("cut_key"), size).when(F.col("key") == F.col("cut_key"), _cut(size))
         taken = (F.col("epochs") * size + F.zeroifnull(last_epoch)).alias("taken")
-        return _with_source(self.sizes, self.sources).select("doc_id", "size", "source_size", "target", taken, "source")
+        return self._placed(self.sizes).select("doc_id", "size", "source_size", "target", taken, "source")
 
     def documents(self) -> DataFrame:
         """The mix itself, in the input's columns: a row for each time that words of a document are taken.
@@ -52,13 +53,23 @@ class Mix:
         at_cut = F.col("key") == F.col("cut_key")
         once_more = F.when(at_cut, words > 0).otherwise(F.col("key") < F.col("cut_key"))
         return (
-            _with_source(rows.filter(F.col("text").rlike(f"[^{WHITESPACE}]")), self.sources)
+            self._placed(rows.filter(F.col("text").rlike(f"[^{WHITESPACE}]")))
             .withColumn("times", F.col("epochs") + F.zeroifnull(once_more.cast("int")))
             .withColumn("epoch", F.explode(F.when(F.col("times") > 0, F.sequence(F.lit(1), "times"))))
             .select(F.when(at_cut & (F.col("epoch") > F.col("epochs")), shortened).otherwise(F.col("row")).alias("row"))
             .select("row.*")
         )
 
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        """Rows with their source's figures. Repeats that cannot divide a cut evenly are numbered by ``offset``."""
+        rows, is_uneven = _with_source(rows, self.sources), F.col("spare_words") > 0
+        if self.sources.filter(is_uneven).isEmpty():
+            return rows.withColumn("offset", F.lit(0))
+        at_cut = holds(is_uneven & (F.col("key") == F.col("cut_key")))
+        repeats = materialize(rows.filter(at_cut).withColumn("repeat", F.monotonically_increasing_id()), "repeats")
+        numbered = with_offsets(repeats, F.lit(1), order=["repeat"], within=["source"]).drop("repeat")
+        return rows.filter(~at_cut).withColumn("offset", F.lit(0)).unionByName(numbered)
+
 
 def plan_mix(
     docs: DataFrame,
@@ -73,7 +84,7 @@ def plan_mix(
     No target exceeds ``max_epochs`` times its source's size; the excess goes to the other sources by weight.
     Each source gives exactly its target, rounded to a whole word. Null is a source like any other, and a text
     without words adds nothing. Rows that repeat both id and text share a key; if the budget ends there, they
-    divide the rest equally, rounded down. The same documents and seed always give the same mix.
+    divide the rest equally, and some give one word more. The same documents and seed always give the same mix.
     """
     if share < 0 or max_epochs <= 0:
         raise ValueError("share must not be negative, and max_epochs must be positive")
@@ -83,12 +94,14 @@ def plan_mix(
     totals = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     budgets = materialize(_budgets(materialize(weighting(totals), "weights"), share, max_epochs), "budgets")
 
-    keys = sizes.filter(F.col("size") > 0).groupBy("source", "key").agg(F.sum("size").alias("size"))
+    keys = sizes.filter(F.col("size") > 0).groupBy("source", "key")
+    keys = keys.agg(F.sum("size").alias("size"), F.count("*").alias("repeats"))
     cuts = (
         _with_source(with_offsets(keys, "size", order=["key"], within=["source"]), budgets)
         .withColumn("cut_words", F.col("rest") - F.col("offset"))
         .filter((F.col("cut_words") >= 0) & (F.col("cut_words") < F.col("size")))
-        .selectExpr("source AS cut_source", "key AS cut_key", "size AS cut_size", "cut_words")
+        .withColumn("spare_words", F.col("cut_words") % F.col("repeats"))
+        .selectExpr("source AS cut_source", "key AS cut_key", "size AS cut_size", "cut_words", "spare_words")
     )
     sources = budgets.join(cuts, F.col("source").eqNullSafe(F.col("cut_source")), "left").drop("cut_source")
     return Mix(docs, sizes, materialize(sources, "mix"), key, fields)
@@ -136,7 +149,8 @@ def _budgets(sources: DataFrame, share: float, max_epochs: float) -> DataFrame:
 
 def _cut(size: Column) -> Column:
     """The words that a document at the cut gives in the last epoch."""
-    return F.call_function("div", size * F.col("cut_words"), F.col("cut_size"))
+    one_more = (F.col("offset") < F.col("spare_words")).cast("int")
+    return F.call_function("div", size * F.col("cut_words"), F.col("cut_size")) + one_more
 
 
 def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:

@@ -33,6 +33,18 @@ def test_what_a_full_source_cannot_give_goes_to_the_others(mix):
     ]
 
 
+def test_each_document_gives_what_walking_its_source_in_key_order_gives(mix):
+    budgets, expected = {None: 1200, "large": 1500, "small": 300}, []
+    keyed = sorted(mix.docs.select(mix.key, "doc_id", "text", "source").collect(), key=lambda row: row.key)
+    for source, budget in budgets.items():
+        own = [row for row in keyed if row.source == source]
+        taken = dict.fromkeys(own, 0)
+        for row in own * 3:
+            taken[row] += min(len(row.text.split()), budget - sum(taken.values()))
+        expected += [(source, row.doc_id, words) for row, words in taken.items() if words]
+    assert Counter(rows_of(mix.shares().filter("taken > 0")["source", "doc_id", "taken"])) == Counter(expected)
+
+
 def test_the_mixed_documents_hold_exactly_those_words(mix, capsys):
     mixed, words = mix.documents(), Counter()
     rows = rows_of(mixed.select("doc_id", "text", "source"))
@@ -58,6 +70,13 @@ def test_repeated_rows_share_the_last_epoch(spark):
     assert sorted(len(row.text.split()) for row in mix.documents().collect()) == [25_000, 25_000, 50_000, 50_000]
 
 
+@pytest.mark.parametrize(("text", "taken"), [("word", {1: 90, 0: 10}), ("three plain words", {3: 70, 2: 30})])
+def test_a_hundred_identical_rows_give_their_whole_budget(spark, text, taken):
+    mix = plan_mix(documents(spark, [(1, text, "a")] * 100, True), fixed_weights({"a": 1}), share=0.9)
+    assert Counter(row.taken for row in mix.shares().collect()) == taken
+    assert Counter(len(row.text.split()) for row in mix.documents().collect()) == {n: taken[n] for n in taken if n}
+
+
 def test_negative_weights_are_refused(spark):
     with pytest.raises(ValueError, match="negative"):
         plan_mix(documents(spark, [(1, "a", "a")]), fixed_weights({"a": -1}))
