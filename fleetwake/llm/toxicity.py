@@ -22,6 +22,7 @@ from fleetwake.functions.values import column_named
 from fleetwake.llm.batches import SPACE, Texts, bounds_of, octets, owners, parts, slices, split_words, sums_within
 from fleetwake.llm.documents import Fields
 from fleetwake.llm.offsets import with_offsets
+from fleetwake.operators.ranking import first_per_key
 from fleetwake.workspace import materialize
 
 NGRAM_BYTES = range(3, 9)
@@ -86,8 +87,8 @@ def train_classifier(
 ) -> SubwordClassifier:
     """Learn from the documents whose id has a label of 0 or 1. Only their texts are inputs.
 
-    Other labels, and null ids, are skipped. An id labelled both ways counts as toxic. Without any examples
-    every score is one half.
+    Other labels, and null ids, are skipped. An id labelled both ways counts as toxic. Of rows that share an id, only
+    that with the least text is an example. Without any examples every score is one half.
     """
     examples = _examples(docs, labels, label_col, training, fields)
     buckets = _telling_buckets(examples, training)
@@ -138,7 +139,10 @@ def _examples(docs: DataFrame, labels: DataFrame, label_col: str, training: Trai
     known = materialize(known, "labels")
     classes = (known.filter(F.col("label") == n).orderBy("draw").limit(training.examples_per_class) for n in (0, 1))
     chosen = F.broadcast(reduce(DataFrame.union, classes))
-    return materialize(docs.select(fields.doc_id(), fields.whole_text()).join(chosen, "doc_id"), "examples")
+    examples = materialize(docs.select(fields.doc_id(), fields.whole_text()).join(chosen, "doc_id"), "examples")
+    if examples.groupBy("doc_id").count().filter("count > 1").isEmpty():
+        return examples
+    return materialize(first_per_key(examples, ["doc_id"], ["text"]), "examples")
 
 
 def _telling_buckets(examples: DataFrame, training: Training) -> np.ndarray:
@@ -187,25 +191,34 @@ def _collect_bags(examples: DataFrame, buckets: np.ndarray, training: Training)
     return bags.filter(F.col("offset") + entries <= training.entries_per_class).toArrow()
 
 
+class _Sample:
+    """The collected bags as a sparse matrix, with their labels."""
+
+    def __init__(self, bags: pa.Table) -> None:
+        row_lists, share_lists = bags["rows"].combine_chunks(), bags["shares"].combine_chunks()
+        self.rows, self.shares = row_lists.flatten().to_numpy().astype(np.int64), share_lists.flatten().to_numpy()
+        self.sizes, self.wanted = row_lists.value_lengths().to_numpy(), np.eye(2)[bags["label"].to_numpy()]
+
+    def gradients(self, embeddings: np.ndarray, weights: np.ndarray, bias: np.ndarray) -> list[np.ndarray]:
+        """Those of the summed cross-entropy, for each of the three parameters."""
+        rows, shares, sizes = self.rows, self.shares, self.sizes
+        logits = np.stack([sums_within(own[rows] * shares, bounds_of(sizes)) for own in weights.T @ embeddings.T], 1)
+        logits += bias
+        errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - self.wanted
+        per_row = np.stack([np.bincount(rows, np.repeat(own, sizes) * shares, len(embeddings)) for own in errors.T], 1)
+        return [per_row @ weights.T, embeddings.T @ per_row, errors.sum(axis=0)]
+
+
 def _fit(buckets: np.ndarray, bags: pa.Table, training: Training) -> SubwordClassifier:
     """Minimise the cross-entropy over embeddings, weights and bias at once, with Adam on the whole sample."""
-    bags, random = bags.sort_by("draw"), np.random.default_rng(training.seed)
-    row_lists, share_lists = bags["rows"].combine_chunks(), bags["shares"].combine_chunks()
-    rows, shares = row_lists.flatten().to_numpy().astype(np.int64), share_lists.flatten().to_numpy()
-    sizes, wanted = row_lists.value_lengths().to_numpy(), np.eye(2)[bags["label"].to_numpy()]
-
+    sample, random = _Sample(bags.sort_by("draw")), np.random.default_rng(training.seed)
     shape = (len(buckets), training.dimensions)
-    embeddings, weights, bias = parameters = [np.zeros(shape), random.normal(0, 1, (shape[1], 2)), np.zeros(2)]
+    parameters = [np.zeros(shape), random.normal(0, 1, (shape[1], 2)), np.zeros(2)]
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, training.steps + 1):
-        logits = np.stack([sums_within(own[rows] * shares, bounds_of(sizes)) for own in weights.T @ embeddings.T], 1)
-        logits += bias
-        errors = np.exp(logits - np.logaddexp.reduce(logits, axis=1, keepdims=True)) - wanted
-        per_row = np.stack([np.bincount(rows, np.repeat(own, sizes) * shares, shape[0]) for own in errors.T], 1)
-        gradients = [per_row @ weights.T, embeddings.T @ per_row, errors.sum(axis=0)]
-        for parameter, gradient, mean, square in zip(parameters, gradients, means, squares):
+        for parameter, gradient, mean, square in zip(parameters, sample.gradients(*parameters), means, squares):
             mean += 0.1 * (gradient - mean)
             square += 0.001 * (gradient**2 - square)
             spread = np.sqrt(square / (1 - 0.999**step)) + 1e-8
             parameter -= training.learning_rate * mean / (1 - 0.9**step) / spread
-    return SubwordClassifier(buckets, embeddings, weights, bias)
+    return SubwordClassifier(buckets, *parameters)

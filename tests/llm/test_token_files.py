@@ -66,3 +66,9 @@ def test_odd_rows_come_back_in_order_from_many_files_and_frames(spark, configure
     assert stream.tobytes() == b"".join(ids for _, ids in rows)
     with pytest.raises(ValueError, match="damaged"):
         decode_frame(stored[0][:-1], id_of_rank)
+
+
+def test_of_equally_frequent_ids_the_smaller_ranks_first(spark, target):
+    rows = [(1, packed([70, 4, 9, 300])), (2, packed([300, 2, 9, 9, 70]))]
+    write_token_files(spark.createDataFrame(rows, "doc_id bigint, ids binary"), str(target))
+    assert np.fromfile(target / "ranks.u32", "<u4").tolist() == [9, 70, 300, 2, 4]

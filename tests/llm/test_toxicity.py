@@ -3,8 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from fleetwake.llm import toxicity
+from fleetwake.llm.batches import split_words
 from fleetwake.llm.toxicity import Training, drop_toxic, score_toxicity, train_classifier
 from tests.llm.support import documents, prose
 from tests.support import rows_of
@@ -37,6 +40,43 @@ def test_unseen_misspellings_are_caught_and_clean_texts_are_not(spark, model):
     assert [doc_id for doc_id, score in scores if score >= 0.7] == list(range(1001, 1200, 2))
 
 
+def test_scores_are_the_softmax_of_the_mean_embedding(spark, model):
+    rows = [*ROWS[:20], (20, "Blockhead é"), (21, "")]
+    embedding_of, expected = dict(zip(model.buckets.tolist(), model.embeddings)), []
+    for _, own in rows:
+        padded = [b" %s " % word for word in own.encode().lower().split()]
+        grams = [word[at : at + size] for word in padded for size in range(3, 9) for at in range(len(word) - size + 1)]
+        hashes = [int.from_bytes(gram) * 0x9E3779B97F4A7C15 % 2**64 for gram in grams]
+        hashes += split_words(pa.array([own])).hashes().tolist()
+        total = sum((embedding_of.get(value >> 42, 0) for value in hashes), np.zeros(16))
+        clean, toxic = total / max(len(hashes), 1) @ model.weights + model.bias
+        expected.append(1 / (1 + np.exp(clean - toxic)))
+    scores = [score for _, score in rows_of(score_toxicity(documents(spark, rows), model))]
+    assert scores == pytest.approx(expected, rel=1e-3)
+
+
+def test_gradients_are_those_of_the_dense_cross_entropy():
+    rng = np.random.default_rng(0)
+    bags, labels = rng.random((9, 6)) * (rng.random((9, 6)) < 0.4), rng.integers(0, 2, 9)
+    parameters = [rng.normal(size=shape) for shape in ((6, 3), (3, 2), 2)]
+    sparse = pa.table({"label": labels, "rows": [*map(np.flatnonzero, bags)], "shares": [bag[bag > 0] for bag in bags]})
+
+    def loss(parameter: np.ndarray, at: tuple, nudge: float) -> float:
+        parameter[at] += nudge
+        logits = bags @ parameters[0] @ parameters[1] + parameters[2]
+        parameter[at] -= nudge
+        return (np.log(np.exp(logits).sum(axis=1)) - logits[np.arange(9), labels]).sum()
+
+    for parameter, gradient in zip(parameters, toxicity._Sample(sparse).gradients(*parameters)):
+        slopes = [(loss(parameter, at, 1e-6) - loss(parameter, at, -1e-6)) / 2e-6 for at in np.ndindex(parameter.shape)]
+        assert gradient.ravel() == pytest.approx(slopes, abs=1e-6)
+
+
+def test_rows_that_share_an_id_are_one_example(spark, model):
+    again = train(spark, [*ROWS, *ROWS[:50], *[(5, "ÿ another text")] * 500], LABELS, examples_per_class=200)
+    assert np.array_equal(again.embeddings, model.embeddings)
+
+
 def test_odd_rows_are_scored_whole_and_clean_ones_pass_unchanged(spark, model):
     clean = [(None, None), (1, ""), (1, ""), (2, "🚋\0"), (3, prose(3, 100_000))]
     docs = documents(spark, [*clean, (4, prose(3, 100_000) + " blockhead" * 6000), (None, "blockhead")], True)
