@@ -8,6 +8,9 @@ The track is stored once, as a table of chunks. The fix of a chunk that lies far
 of its convex hull, so hulls tell where the next cut is. In each pass, every open section gets a task with the
 chunks near its ends and one hull for the rest. The task cuts until a cut falls into that rest. Such a cut is found
 by all the section's chunks in parallel, and the two parts go to separate tasks in the next pass.
+
+Within a section, most cuts halve what they split, and measuring all fixes at once is fastest. On laps each cut
+takes off just one lap, so what is still long after many rounds is searched through a tree of ever smaller hulls.
 """
 
 from __future__ import annotations
@@ -40,6 +43,9 @@ _TIE_M = 1e-6
 _MAX_CHUNK_FIXES = 8192
 # A task holds so many chunks from each end of its section: 16 MB of places at most.
 _END_CHUNKS = 64
+_ROUNDS_BEFORE_HULLS = 24
+_FEWEST_FIXES_FOR_HULLS = 256
+_HULL_FAN = 32
 _SECTION = ["track", "section", "last"]
 
 
@@ -240,6 +246,59 @@ class _HeldSection:
         return reach.max(), chunk * size + int(np.argmax(inner(chunk) >= reach.max() - _TIE_M))
 
 
+class _HullTree:
+    """The hull of every 32 places, of every 32 such hulls, and so on. A level is its hulls' corners and bounds."""
+
+    def __init__(self, places: np.ndarray) -> None:
+        self._places, self._levels = places, [(places, np.arange(len(places) + 1))]
+        while len(self._levels[-1][1]) > _HULL_FAN:
+            corners, bounds = self._levels[-1]
+            hulls = list(map(_hull, np.split(corners, bounds[_HULL_FAN:-1:_HULL_FAN])))
+            self._levels.append((np.concatenate(hulls), np.cumsum([0, *map(len, hulls)])))
+
+    def parts(self, tolerance_m: float) -> Iterator[tuple[int, int, bool]]:
+        """Cut until every part is short or straight. Gives its first and last index, and whether it is short."""
+        waiting = [(0, len(self._places) - 1)]
+        while waiting:
+            first, last = waiting.pop()
+            is_short = last - first < _FEWEST_FIXES_FOR_HULLS
+            offset_m, cut = (0, None) if is_short else self._farthest(first, last)
+            if is_short or offset_m <= tolerance_m:
+                yield first, last, is_short
+            else:
+                waiting += [(first, cut), (cut, last)]
+
+    def _farthest(self, first: int, last: int) -> tuple[float, int]:
+        """Find the earliest hull that reaches farthest among those that cover the places between, and descend it."""
+        spans, greatest = self._cover(0, first + 1, last), None
+        while True:
+            corners = [self._corners(*span) for span in spans]
+            offsets = _offsets_from(self._places[first], self._places[last], np.concatenate(corners))
+            greatest = offsets.max() if greatest is None else greatest
+            corner = int(np.argmax(offsets >= greatest - _TIE_M))
+            for (level, low, _), own in zip(spans, corners):
+                if corner < len(own):
+                    break
+                corner -= len(own)
+            if level == 0:
+                return greatest, low + corner
+            bounds = self._levels[level][1]
+            child = _HULL_FAN * (int(bounds.searchsorted(bounds[low] + corner, "right")) - 1)
+            spans = [(level - 1, child, child + _HULL_FAN)]
+
+    def _cover(self, level: int, low: int, high: int) -> list[tuple[int, int, int]]:
+        """Spans of hulls, as large as possible and in order, that hold those of a level from ``low`` up to ``high``."""
+        inner_low, inner_high = -(-low // _HULL_FAN), high // _HULL_FAN
+        if inner_low >= inner_high:
+            return [(level, low, high)]
+        inner = self._cover(level + 1, inner_low, inner_high)
+        return [(level, low, inner_low * _HULL_FAN), *inner, (level, inner_high * _HULL_FAN, high)]
+
+    def _corners(self, level: int, low: int, high: int) -> np.ndarray:
+        corners, bounds = self._levels[level]
+        return corners[bounds[low] : bounds[high]]
+
+
 def _offsets_from(a: complex, b: complex, places: np.ndarray) -> np.ndarray:
     return _offsets((places - a).real, (places - a).imag, (b - a).real, (b - a).imag)
 
@@ -275,7 +334,7 @@ def _kept_fixes(points: DataFrame, keys: Sequence[str], origin_lat: Column | str
 
 def _douglas_peucker(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float) -> np.ndarray:
     """Which points to keep. All open segments of all tracks in the arrays are split together."""
-    keep = np.zeros(len(x), dtype=bool)
+    keep, rounds = np.zeros(len(x), dtype=bool), 0
     keep[first] = keep[last] = True
     while (has_inner := last - first > 1).any():
         first, last = first[has_inner], last[has_inner]
@@ -290,4 +349,19 @@ def _douglas_peucker(x: np.ndarray, y: np.ndarray, first: np.ndarray, last: np.n
         far = greatest > tolerance
         keep[cut[far]] = True
         first, last = np.concatenate([first[far], cut[far]]), np.concatenate([cut[far], last[far]])
+        if (rounds := rounds + 1) == _ROUNDS_BEFORE_HULLS:
+            first, last = _cut_by_hulls(x + 1j * y, first, last, tolerance, keep)
     return keep
+
+
+def _cut_by_hulls(
+    places: np.ndarray, first: np.ndarray, last: np.ndarray, tolerance: float, keep: np.ndarray
+) -> np.ndarray:
+    """Cut the long ones of some open segments and mark the cuts in ``keep``. Gives the ends of those still open."""
+    is_long = last - first >= _FEWEST_FIXES_FOR_HULLS
+    still_open = [np.stack([first, last])[:, ~is_long]]
+    for start, end in zip(first[is_long], last[is_long]):
+        *ends, is_short = np.array(list(_HullTree(places[start : end + 1]).parts(tolerance))).T
+        keep[start + ends[0]] = True
+        still_open.append(start + np.stack(ends)[:, is_short > 0])
+    return np.hstack(still_open)

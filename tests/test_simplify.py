@@ -3,6 +3,7 @@ import random
 from collections import defaultdict
 from unittest import mock
 
+import numpy as np
 import pytest
 from pyspark.sql import GroupedData
 
@@ -101,6 +102,37 @@ def test_the_parts_of_a_very_long_track_are_cut_apart_from_each_other_with_few_c
     ]
 
 
+def laps(fixes: int, per_lap: int, noise: float = 0, shrink: float = 0) -> list[tuple]:
+    rng, track = random.Random(fixes), []
+    for n in range(fixes):
+        angle, radius = 2 * math.pi * (n % per_lap) / per_lap, 0.01 * (1 - shrink * n / fixes)
+        track.append((n, 57.2 + radius * math.sin(angle) + rng.gauss(0, noise), 25.6 + 2 * radius * math.cos(angle)))
+    return track
+
+
+def kept_by_the_array_routine(track: list[tuple]) -> list[int]:
+    _, lat, long = np.array(track).T
+    x, y = 111195 * long * math.cos(math.radians(lat[0])), 111195 * lat
+    return np.flatnonzero(simplify._douglas_peucker(x, y, np.array([0]), np.array([len(x) - 1]), 10)).tolist()
+
+
+@pytest.mark.parametrize("rounds", [1, 24])
+def test_cuts_found_through_the_tree_of_hulls_are_those_of_the_textbook(monkeypatch, rounds):
+    monkeypatch.setattr(simplify, "_ROUNDS_BEFORE_HULLS", rounds)
+    parked = [*laps(1500, 30), *((n, 57.2, 25.6) for n in range(1500, 2200))]
+    for track in (laps(2500, 25), laps(2200, 40, noise=1e-4), laps(2300, 37, shrink=0.9), laps(600, 2), parked):
+        assert kept_by_the_array_routine(track) == [number for number, *_ in douglas_peucker(track)]
+
+
+def test_the_distances_measured_per_fix_grow_only_with_the_levels_of_the_tree():
+    measured = []
+    for fixes in (10_000, 320_000):
+        with mock.patch.object(simplify, "_offsets", side_effect=simplify._offsets) as offsets:
+            kept_by_the_array_routine(laps(fixes, 25))
+        measured.append(sum(len(call.args[0]) for call in offsets.call_args_list) / fixes)
+    assert measured[1] < 2.5 * measured[0]
+
+
 def test_a_section_must_be_able_to_hold_its_ends(spark):
     with pytest.raises(ValueError):
         simplify_tracks(events_frame(spark, [message()]), max_section_fixes=1)
