@@ -11,6 +11,9 @@ from py4j.java_gateway import JavaClass, JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
+# A file's version, from its size and the epoch milliseconds of its last change.
+VERSION_FORMAT = "%d bytes at %d"
+
 _PARALLEL_CALLS = 16
 
 
@@ -76,7 +79,7 @@ class Folder:
     def version(self, name: str) -> str:
         """A text that changes when the file, or the folder's list of entries, does."""
         status = self._fs.getFileStatus(self._handle(name))
-        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+        return VERSION_FORMAT % (status.getLen(), status.getModificationTime())
 
     def read_bytes(self, name: str, limit: int | None = None) -> bytes:
         stream = self._fs.open(self._handle(name))

@@ -93,15 +93,20 @@ def is_extracted(raw: DataFrame, spec: ExtractSpec) -> Column:
     return chosen & transforms.has_values(raw, spec.required)
 
 
+def searches_routes(spec: ExtractSpec) -> bool:
+    """Whether the routes are few enough to look for in a raw line, and would stand there as they are."""
+    routes = spec.routes
+    return routes is not None and len(routes) <= _MAX_ROUTES_SEARCHED and not any('"' in route for route in routes)
+
+
 def may_be_extracted(spec: ExtractSpec) -> Column:
     """False only for a ``line_text`` that cannot be on one of the routes, because it names none anywhere.
 
     Parsing is most of an extract's cost, and this search spares it for most lines.
     """
-    routes = spec.routes
-    if routes is None or len(routes) > _MAX_ROUTES_SEARCHED or any('"' in route for route in routes):
+    if not searches_routes(spec):
         return F.lit(True)
-    return reduce(operator.or_, (F.col("line_text").contains(route) for route in routes), F.lit(False))
+    return reduce(operator.or_, (F.col("line_text").contains(route) for route in spec.routes), F.lit(False))
 
 
 def group_keys(events: DataFrame, keys: Sequence[str] = OUTPUT_KEYS, template: str = OUTPUT_TEMPLATE) -> DataFrame:

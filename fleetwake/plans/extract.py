@@ -9,8 +9,9 @@ that was stopped carries on where it left off.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from fleetwake.plans.selection import DUMPS_PER_BATCH, DumpSelection
 from fleetwake.sinks.lineage import Versions, append_dumps, contributions, extract_notes, sift_lines
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder, write_partitioned
 from fleetwake.sources.stores import Store
-from fleetwake.workspace import listing_frame
+from fleetwake.workspace import listing_frame, materialize
 
 log = logging.getLogger(__name__)
 
@@ -125,6 +126,20 @@ def output_growth(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def output_history(
+    spark: SparkSession, target_dir: str, jobs: Mapping[str, Callable[[], object]], spec: ExtractSpec = STANDARD_EXTRACT
+) -> DataFrame:
+    """Run jobs that take turns on one target, and give each output's ``rows_after_<job>``, counted in its files."""
+
+    def rows_after(name: str) -> DataFrame:
+        jobs[name]()
+        held = OutputFolder(spark, target_dir).read(spec.schema, spec.template)
+        return materialize(held.groupBy(OUTFILE, F.lit(f"rows_after_{name}").alias("moment")).count(), "output-rows")
+
+    counts = reduce(DataFrame.union, map(rows_after, jobs))
+    return counts.groupBy(OUTFILE).pivot("moment", [f"rows_after_{name}" for name in jobs]).sum("count").fillna(0)
+
+
 def output_sources(outputs: OutputFolder, new_names: Iterable[str]) -> DataFrame:
     """From a target's log: each output's rows, those that ``new_names`` gave, and the number of its dumps."""
     new = listing_frame(outputs.folder.spark, csv_name=new_names).withColumn("new", F.lit(True))

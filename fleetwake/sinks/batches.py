@@ -2,7 +2,10 @@
 
 A batch is written to a hidden staging folder, committed by one small note, and then moved into place.
 Without the note the batch never happened. With it, whoever opens the folder next finishes the moves.
-Readers need to know nothing of this: they see plain files, and never a half-written or doubled one.
+
+Any reader sees plain files, and never a half-written one. But the moves are not one step. While they last, or after
+a stop among them, a reader that does not open the folder through this module may see only part of a batch, or new
+files beside those that they replace.
 """
 
 from __future__ import annotations

@@ -17,15 +17,15 @@ from pyspark.sql import functions as F
 from fleetwake.files import literal_path
 from fleetwake.functions.fields import is_blank
 from fleetwake.functions.names import render_output_name
-from fleetwake.operators.extract import ExtractSpec, is_extracted, may_be_extracted
+from fleetwake.operators.extract import ExtractSpec, is_extracted, may_be_extracted, searches_routes
 from fleetwake.operators.joins import broadcast_if_small, sealed
 from fleetwake.operators.transforms import readable_times
 from fleetwake.sinks.outputs import OUTFILE, OutputFolder, write_in_order
 from fleetwake.sources.dumps import parse_every_line
 from fleetwake.workspace import listing_frame, materialize, written_for_now
 
-# By ``csv_name``, the store that a dump was read from and its version there, where these are known.
-Versions = Mapping[str, list[str] | None]
+# By ``csv_name``, the store that a dump was read from and its version there.
+Versions = Mapping[str, list[str]]
 
 _LOG_SCHEMA = "csv_name string, dump_no int, outfile string, rows bigint"
 _PLACE = ["dump_no", "piece", "line_no"]
@@ -38,26 +38,30 @@ class RowCounts(NamedTuple):
 
 @contextmanager
 def sift_lines(outputs: OutputFolder, lines: DataFrame, spec: ExtractSpec) -> Iterator[DataFrame]:
-    """Read the lines once, and write down a row for each: extracted, with its ``outfile``, or else empty.
+    """Read the lines once, and write down the extracted rows, each with its ``outfile``, and a tally of the others.
 
-    The empty rows take next to no room, and let the log count what was read without a second pass.
+    ``rows`` says how many lines an entry stands for, so the log can count what was read without a second pass. Lines
+    that name none of the routes become one entry per dump before anything is parsed. Further columns of ``lines``
+    must be the same throughout a dump, and are passed on.
     """
-    candidate = F.when(may_be_extracted(spec), F.col("line_text")).alias("line_text")
-    line_no = F.monotonically_increasing_id().alias("line_no")
-    numbered = lines.filter(~is_blank("line_text")).select("csv_name", "piece", line_no, candidate)
-    rows = parse_every_line(sealed(numbered), spec.columns_read)
-    rows = readable_times(rows.withColumn("_kept", is_extracted(rows, spec)))
+    of_dump, is_row = lines.drop("piece", "line_text").columns, ~is_blank("line_text")
+    candidate = F.when(is_row & may_be_extracted(spec), F.struct("piece", "line_no", "line_text")).alias("line")
+    numbered = lines.withColumn("line_no", F.monotonically_increasing_id())
+    entries = numbered.select(*of_dump, candidate, is_row.cast("bigint").alias("rows"))
+    if searches_routes(spec):
+        entries = entries.groupBy(*of_dump, "line").agg(F.sum("rows").alias("rows"))
+    rows = parse_every_line(sealed(entries.select(*of_dump, "rows", "line.*")), spec.columns_read)
+    rows = readable_times(rows.withColumn("_kept", F.col("line_no").isNotNull() & is_extracted(rows, spec)))
     kept = F.struct(*spec.schema.names, render_output_name(spec.template).alias(OUTFILE), "piece", "line_no")
-    with written_for_now(rows.select("csv_name", F.when(F.col("_kept"), kept).alias("row")), outputs.folder) as sifted:
-        yield sifted.select("csv_name", "row.*")
+    rows = rows.select(*of_dump, "rows", F.when(F.col("_kept"), kept).alias("row"))
+    with written_for_now(rows, outputs.folder) as sifted:
+        yield sifted.select(*of_dump, "rows", "row.*")
 
 
-def append_dumps(
-    outputs: OutputFolder, sifted: DataFrame, versions: Versions, spec: ExtractSpec
-) -> RowCounts:
+def append_dumps(outputs: OutputFolder, sifted: DataFrame, versions: Versions, spec: ExtractSpec) -> RowCounts:
     """Add the dumps that ``versions`` names, in its order, to the outputs and to their log, as one batch."""
     names, log = list(versions), _new_log()
-    rows = _numbered(sifted.dropna(subset=OUTFILE), names).drop("csv_name")
+    rows = _numbered(_extracted(sifted, spec), names).drop("csv_name")
     with outputs.batch(names, spec.describe(), log=log, extract=outputs.batches + 1, versions=versions) as path:
         write_in_order(rows, _PLACE, path, spec.template, outputs.batches + 1)
         return _write_log(_count(sifted, names, names), outputs.folder.path(log))
@@ -95,7 +99,8 @@ def replace_dumps(
     withdrawn = F.exists("gaps", lambda gap: F.col("row_no").between(gap.row_no + 1, gap["last"]))
     staying = old.join(gaps, OUTFILE).filter(~withdrawn).drop("gaps")
     # A new row takes the number of the last row before its stretch; that row's null dump_no sorts first.
-    added = sifted.join(broadcast_if_small(stretches.drop("rows", "last")), [OUTFILE, "csv_name"]).drop("csv_name")
+    places = broadcast_if_small(stretches.drop("rows", "last"))
+    added = _extracted(sifted, spec).join(places, [OUTFILE, "csv_name"]).drop("csv_name")
     rows = staying.unionByName(added, allowMissingColumns=True)
     details = {"log": log, "extract": extract, "versions": note["versions"] | versions}
     with outputs.batch(names, spec.describe(), parts, **details) as path:
@@ -122,6 +127,10 @@ def _row_counts() -> list[Column]:
     return [F.sum("rows").alias("rows_read"), F.sum(F.nvl2(OUTFILE, "rows", F.lit(0))).alias("rows_kept")]
 
 
+def _extracted(sifted: DataFrame, spec: ExtractSpec) -> DataFrame:
+    return sifted.dropna(subset=OUTFILE).select("csv_name", *spec.schema.names, OUTFILE, "piece", "line_no")
+
+
 def _numbered(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """Add each row's ``dump_no``. The names are those of one batch, so they are few enough to broadcast."""
     numbers = listing_frame(rows.sparkSession, csv_name=names, dump_no=map(str, range(len(names))))
@@ -130,7 +139,7 @@ def _numbered(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def _count(sifted: DataFrame, counted: Sequence[str], names: Sequence[str]) -> DataFrame:
     even_if_empty = listing_frame(sifted.sparkSession, csv_name=counted).select("csv_name", F.lit(None), F.lit(0))
-    rows = sifted.select("csv_name", OUTFILE, F.lit(1).alias("rows")).union(even_if_empty)
+    rows = sifted.select("csv_name", OUTFILE, "rows").union(even_if_empty)
     return _numbered(rows, names).groupBy("csv_name", "dump_no", OUTFILE).agg(F.sum("rows").alias("rows"))
 
 

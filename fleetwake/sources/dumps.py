@@ -19,10 +19,10 @@ from typing import NamedTuple
 import pyarrow as pa
 import pyarrow.compute as pc
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fleetwake.files import Folder, in_parallel, literal_path
+from fleetwake.files import VERSION_FORMAT, Folder, in_parallel, literal_path
 from fleetwake.functions.fields import is_blank, parse_field, split_fields
 from fleetwake.operators.joins import sealed
 from fleetwake.schema import RAW_COLUMNS, ColumnChoice, column_types
@@ -125,6 +125,16 @@ def piece_of_file() -> Column:
     return F.concat("_metadata.file_name", piece_label("_metadata.file_block_start")).alias("piece")
 
 
+def state_of_file() -> Column:
+    """The size and time that a row's file had when it was read, for :func:`version_of`."""
+    return F.struct("_metadata.file_size", F.unix_millis("_metadata.file_modification_time").alias("changed_at"))
+
+
+def version_of(state: Row) -> str:
+    """The version that a store reports for a file in this state."""
+    return VERSION_FORMAT % tuple(state)
+
+
 def parse_lines(lines: DataFrame, columns: ColumnChoice = None, count_as: str | None = None) -> DataFrame:
     """Chosen typed columns of each non-blank ``line_text``, followed by the columns of ``lines``.
 

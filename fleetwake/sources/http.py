@@ -30,7 +30,8 @@ _PARTIAL_CONTENT = 206
 _BATCH_BYTES = 4 << 20
 
 PROBE_SCHEMA = pa.schema(
-    {"outcome": pa.string(), "http_status": pa.int32(), "size": pa.int64(), "ranged": pa.bool_(), "tries": pa.int32()}
+    {"outcome": pa.string(), "http_status": pa.int32(), "tries": pa.int32()}
+    | {"size": pa.int64(), "ranged": pa.bool_(), "validator": pa.string()}
 )
 DOWNLOAD_SCHEMA = pa.schema(
     dict.fromkeys(["csv_name", "outcome", "saved_as"], pa.string())
@@ -91,7 +92,8 @@ class HttpClient:
         def describe(response) -> dict[str, Any]:
             response.read()
             length, ranges = response.headers.get("Content-Length"), response.headers.get("Accept-Ranges")
-            return {"size": None if length is None else int(length), "ranged": ranges == "bytes"}
+            validator = response.headers.get("ETag") or response.headers.get("Last-Modified")
+            return {"size": length and int(length), "ranged": ranges == "bytes", "validator": validator}
 
         return self._request(blob_path, "HEAD", describe)
 

@@ -71,7 +71,8 @@ class WebStore:
         return parse_lines(self.lines(dumps), columns).drop("piece", "line_text")
 
     def versions(self, dumps: Sequence[Row]) -> list[str]:
-        return [f"{dump.size} bytes" for dump in dumps]
+        """The size with the ETag, or else the time of the last change. A store that sends neither shows only sizes."""
+        return [f"{dump.size} bytes" + (f", {dump.validator}" if dump.validator else "") for dump in dumps]
 
     def download(self, manifest: DataFrame, target: Folder) -> DataFrame:
         """Probe every address, and save each dump that can be fetched whole as ``<csv_name>.gz``.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime
 import logging
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -10,19 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from fleetwake.files import Folder, literal_path
-from fleetwake.functions.times import parse_date
+from fleetwake.files import Folder, in_parallel, literal_path
 from fleetwake.operators.extract import STANDARD_EXTRACT, ExtractSpec
 from fleetwake.operators.requests import Feed, Prefixes, pair_feeds, require_distinct
 from fleetwake.sinks.lineage import append_dumps, sift_lines
 from fleetwake.sinks.outputs import OutputFolder
-from fleetwake.sources.dumps import LINE_END, csv_name_of_file, piece_of_file
+from fleetwake.sources.dumps import LINE_END, csv_name_of_file, piece_of_file, state_of_file, version_of
 from fleetwake.streaming.common import file_stream, for_each_batch
 from fleetwake.workspace import collect_listing
 
 log = logging.getLogger(__name__)
 
 _DUMP_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]-{[01][0-9],2[0-3]}.csv"
+_DUMP = re.compile(r"[0-9]{4}-[01][0-9]-[0-3][0-9]-([01][0-9]|2[0-3])\.csv\Z")
 
 
 def dump_stream(spark: SparkSession, store_dir: str, feeds: Sequence[Feed], dumps_per_batch: int) -> DataFrame:
@@ -32,7 +34,8 @@ def dump_stream(spark: SparkSession, store_dir: str, feeds: Sequence[Feed], dump
     def lines_of(feed: Feed) -> DataFrame:
         folder = literal_path(store.path(feed.folder))
         text = file_stream(spark, dumps_per_batch).text(f"{folder}/{_DUMP_GLOB}", lineSep=LINE_END)
-        return text.select(csv_name_of_file(feed.result_prefix), piece_of_file(), F.col("value").alias("line_text"))
+        of_file = csv_name_of_file(feed.result_prefix), state_of_file().alias("state"), piece_of_file()
+        return text.select(*of_file, F.col("value").alias("line_text"))
 
     return reduce(DataFrame.union, map(lines_of, feeds))
 
@@ -49,20 +52,44 @@ def stream_extract(
     """Keep the outputs in ``target_dir`` up to date with a store folder.
 
     The target's own record of dumps decides what is new. So a batch that Spark repeats after a crash adds
-    nothing, and a stream can take over a target that a backfill has filled.
+    nothing, and a stream can take over a target that a backfill has filled. A stream reads each dump only once,
+    but records the version that it read, so a refresh finds those that are corrected later.
     """
     feeds = require_distinct(pair_feeds(blob_prefixes, result_prefixes))
     lines = dump_stream(spark, store_dir, feeds, dumps_per_batch)
-    outputs = OutputFolder(spark, target_dir)
-    turn = {feed.result_prefix: number for number, feed in enumerate(feeds)}
+    outputs, store = OutputFolder(spark, target_dir), Folder(spark, store_dir)
+    turn, empty = {feed.result_prefix: number for number, feed in enumerate(feeds)}, _EmptyDumps(store, feeds, outputs)
 
     def append(batch: DataFrame, _batch_id: int) -> None:
-        file_date = F.substring("csv_name", -len("yyyy-MM-dd-HH.csv"), len("yyyy-MM-dd"))
         with sift_lines(outputs, batch, spec) as sifted:
-            found = sifted.select(file_date, "csv_name").distinct().filter(parse_date(file_date).isNotNull())
-            in_order = sorted((date, turn[name.rpartition("_")[0]], name) for date, name in collect_listing(found))
-            if new := outputs.unseen((name for _, _, name in in_order), spec.describe()):
-                counts = append_dumps(outputs, sifted, dict.fromkeys(new), spec)
+            states = collect_listing(sifted.select("csv_name", "state").distinct())
+            found = empty.versions(spec) | {name: version_of(state) for name, state in states}
+            dated = ((date, turn[name.rpartition("_")[0]], name) for name in found if (date := _file_date(name)))
+            if new := outputs.unseen((name for _, _, name in sorted(dated)), spec.describe()):
+                counts = append_dumps(outputs, sifted, {name: [store.uri, found[name]] for name in new}, spec)
                 log.info("%d new dumps: read %d rows, kept %d", len(new), *counts)
 
     return for_each_batch(lines, target_dir, append)
+
+
+class _EmptyDumps:
+    """A dump without bytes shows in no batch. It must be recorded all the same, in case it is filled later."""
+
+    def __init__(self, store: Folder, feeds: Sequence[Feed], outputs: OutputFolder) -> None:
+        self._store, self._feeds, self._outputs, self._filled = store, feeds, outputs, set()
+
+    def versions(self, spec: ExtractSpec) -> dict[str, str]:
+        """Those that the target lacks, by ``csv_name``. No dump with content is looked at twice."""
+        listed = ((feed, name) for feed in self._feeds for name in self._store.names(feed.folder))
+        paths = {f"{feed.result_prefix}_{name}": f"{feed.folder}/{name}" for feed, name in listed if _DUMP.match(name)}
+        names = self._outputs.unseen(paths.keys() - self._filled, spec.describe())
+        versions = dict(zip(names, in_parallel(self._store.version, map(paths.get, names))))
+        self._filled |= {name for name in names if not versions[name].startswith("0 ")}
+        return {name: version for name, version in versions.items() if name not in self._filled}
+
+
+def _file_date(csv_name: str) -> datetime.date | None:
+    try:
+        return datetime.date.fromisoformat(csv_name.rpartition("_")[2][: len("yyyy-MM-dd")])
+    except ValueError:
+        return None

@@ -6,8 +6,10 @@ from fleetwake.plans.compact import compact_outputs
 from fleetwake.plans.extract import ExtractReport, backfill, daily_extract, output_growth
 from fleetwake.plans.refresh import refresh_balance, refresh_extract
 from fleetwake.plans.selection import DumpSelection
-from fleetwake.sinks.lineage import run_log
+from fleetwake.sinks.lineage import run_log, sift_lines
 from fleetwake.sinks.outputs import OutputFolder
+from fleetwake.streaming.common import run_available
+from fleetwake.streaming.extract import stream_extract
 from tests.support import (
     DAY_MS,
     ODAY_MS,
@@ -97,6 +99,33 @@ def test_a_changed_dump_is_reported_and_refreshed_in_place_even_after_a_kill(spa
     assert refresh().changed == [] and snapshot(target) == before
 
 
+def test_a_refresh_takes_in_corrections_whichever_job_extracted_the_dump(spark, store, target):
+    def run_all() -> list[str]:
+        backfill(spark, "2024-10-29", "2024-10-29", *FEEDS, store, target)
+        run_available(stream_extract(spark, *FEEDS, str(store), str(target), dumps_per_batch=2))
+        dumps = DumpSelection(spark, store, "2024-10-29", "2024-10-30", *FEEDS)
+        return refresh_extract(dumps, OutputFolder(spark, target)).changed
+
+    upload(store, "doors/2024-10-30-01")
+    write_lines(store / "doors/2024-10-30-02.csv", ["", "  "])
+    assert run_all() == [] and vehicles_in(target) == [1, 1, 3]
+
+    # The first two corrections keep their dump's size, and the others fill dumps that had no rows.
+    upload(store, "doors/2024-10-29-00", message(veh=4), message(veh=9, route="2550"))
+    for veh, dump in enumerate(["positions/2024-10-30-00", "doors/2024-10-30-01", "doors/2024-10-30-02"], 5):
+        upload(store, dump, message(veh=veh))
+    assert len(run_all()) == 4 and sorted(vehicles_in(target)) == [1, 4, 5, 6, 7]
+    before = snapshot(target)
+    assert run_all() == [] and snapshot(target) == before
+
+
+def test_lines_that_name_no_route_are_only_counted(spark, store, target):
+    upload(store, "positions/2024-10-31-00", message(), *(message(n, route="2550") for n in range(500)))
+    dumps = DumpSelection(spark, store, "2024-10-31", None, *FEEDS)
+    with sift_lines(OutputFolder(spark, target), dumps.store.lines(dumps.available()), STANDARD_EXTRACT) as sifted:
+        assert rows_of(sifted.select("outfile", "rows")) == [(None, 500), (MAIN, 1)]
+
+
 def test_a_compacted_output_is_not_refreshed_by_guesswork(spark, store, target):
     daily_extract(spark, "2024-10-29", *FEEDS, store, target)
     compact_outputs(OutputFolder(spark, target))
@@ -203,6 +232,14 @@ def test_a_killed_compaction_loses_no_row(spark, target, bloated, move):
     assert [veh for _, veh in held(spark, target)] == [1, 2, 5]
 
 
+def test_after_a_stop_between_the_moves_the_library_reads_no_row_twice(spark, target, bloated):
+    with killed_at_move(2):
+        compact_outputs(bloated)
+    assert len(vehicles_in(target)) == 6
+    assert [veh for _, veh in held(spark, target)] == [1, 2, 5]
+    assert len(vehicles_in(target)) == 2
+
+
 def test_an_output_whose_name_fits_no_file_system_is_compacted_under_that_name(spark, target):
     outputs, route = OutputFolder(spark, target), "+" * 300
     outputs.append(extract_rows(raw_frame(spark, [message(route=route)] * 2), ExtractSpec(routes=None)))

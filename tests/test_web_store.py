@@ -9,10 +9,14 @@ from urllib.response import addinfourl
 import pyarrow as pa
 import pytest
 
+from fleetwake.operators.extract import STANDARD_EXTRACT
 from fleetwake.operators.manifest import hourly_manifest
+from fleetwake.plans.extract import extract_dumps
 from fleetwake.plans.mirror import fetch_from_web, update_mirror
+from fleetwake.plans.refresh import refresh_extract
 from fleetwake.plans.selection import DumpSelection
 from fleetwake.sinks.mirror import Mirror
+from fleetwake.sinks.outputs import OutputFolder
 from fleetwake.sources.http import HttpClient
 from fleetwake.sources.stores import open_store
 from fleetwake.sources.web import StoreUnavailable, WebStore
@@ -93,6 +97,24 @@ def test_jobs_read_a_large_dump_in_ranges(spark, target):
     assert read_lines(target / f"vp_{DAY}-05.csv.gz") == [f"{line}\r" for line in lines]
 
 
+@pytest.mark.parametrize("header", ["ETag", "Last-Modified"])
+def test_a_correction_of_equal_length_is_refreshed(spark, target, header):
+    def dumps(veh: int) -> DumpSelection:
+        plain = answering({5: dump_line(message(veh=veh)).encode()})
+
+        def open_url(request, timeout):
+            response = plain(request, timeout)
+            response.headers[header] = f"version {veh}"
+            return response
+
+        return DumpSelection(spark, WebStore(spark, URL, connections=2, open_url=open_url), DAY)
+
+    outputs = OutputFolder(spark, target)
+    extract_dumps(dumps(1), outputs)
+    assert [len(refresh_extract(dumps(veh), outputs).changed) for veh in (1, 2, 2)] == [0, 1, 0]
+    assert rows_of(outputs.read(STANDARD_EXTRACT.schema).select("veh")) == [(2,)]
+
+
 def fetch(content: bytes, starts: list[int], size: int) -> list[bytes]:
     pieces = [
         {"csv_name": "vp", "blob_path": "00.csv", "size": size, "piece": start, "piece_end": end}
