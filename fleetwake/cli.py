@@ -40,6 +40,7 @@ _REPORT_OPTIONS = {
     "out_dir": "where a report that writes files or tables puts them",
     "from_day": "the first operating day that a model predicts; it learns from those before",
     "before": "the first operating day that thinning leaves whole",
+    "zone_file": "a GeoJSON file of named polygons to time passages through",
 }
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 import operator
 from collections import defaultdict
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -62,6 +62,12 @@ def running_min(value: ColumnLike) -> Step:
     return _running(F.min, value)
 
 
+def greatest_before(value: ColumnLike) -> Step:
+    """The greatest value before the row."""
+    running = _running(F.max, value)
+    return replace(running, within_chunk=running.across_chunks)
+
+
 def row_number() -> Step:
     """The row's position in its group, from 1."""
     return running_sum(F.lit(1))

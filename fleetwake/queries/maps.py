@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetwake.analytics import estimates, maps
-from fleetwake.queries.sql_terms import EVENT_TERMS, JOURNEY, cell
+from fleetwake.analytics import estimates, maps, zones
+from fleetwake.queries.sql_terms import EVENT_TERMS, JOURNEY, cell, metres, seconds
 from fleetwake.sources.tables import read_events
 
+# Two example zones around the network's centre, as corners of latitude and longitude. The first is concave.
+EXAMPLE_ZONES = {
+    "hub": [
+        (57.1968137, 25.5941219),
+        (57.1972411, 25.6093127),
+        (57.2049253, 25.6087331),
+        (57.2027149, 25.6016423),
+        (57.2046317, 25.5946113),
+    ],
+    "east": [(57.1931213, 25.6051327), (57.2003119, 25.6312241), (57.2091331, 25.6042117)],
+}
+
 
 def speed_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Driving speeds per map cell and direction of travel."""
@@ -45,6 +57,50 @@ SELECT cell_lat, cell_long, journeys, min(other_lat) AS hotspot_lat,
 FROM reach GROUP BY ALL"""
 
 
+def zone_passages(spark: SparkSession, data_dir: str, zone_file: str | None = None) -> DataFrame:
+    """Every passage of a journey through the polygons of a GeoJSON file, or else the example zones, and its time."""
+    drawn = zones.read_zones(spark, zone_file) if zone_file else zones.zone_table(spark, EXAMPLE_ZONES)
+    return zones.zone_passages(read_events(spark, data_dir), drawn)
+
+
+_EDGES = ", ".join(
+    f"('{zone}', {', '.join(f'{degrees}e0' for degrees in (*corner, *onward))})"
+    for zone, corners in EXAMPLE_ZONES.items()
+    for corner, onward in zip(corners, [*corners[1:], corners[0]])
+)
+
+# No fix lies exactly on a border of the example zones, so this statement need not say what happens there.
+ZONE_PASSAGES_SQL = f"""{EVENT_TERMS},
+edges(zone, a_lat, a_long, b_lat, b_long) AS (VALUES {_EDGES}),
+numbered AS (SELECT *, row_number() OVER (PARTITION BY {JOURNEY} ORDER BY tst) AS fix_no FROM journey_fixes),
+inside AS (
+    SELECT zone, {JOURNEY}, tst, fix_no FROM numbered JOIN edges
+        ON (a_long > long) <> (b_long > long) AND lat < a_lat + (long - a_long) / (b_long - a_long) * (b_lat - a_lat)
+    GROUP BY ALL HAVING count(*) % 2 = 1),
+passages AS (
+    SELECT zone, {JOURNEY}, min(tst) AS first_tst, max(tst) AS last_tst, count(*) AS fixes,
+        unnest([min(fix_no), max(fix_no)]) AS fix_no, unnest([min(fix_no) - 1, max(fix_no) + 1]) AS outer_no
+    FROM (SELECT *, fix_no - row_number() OVER (PARTITION BY zone, {JOURNEY} ORDER BY tst) AS run FROM inside)
+    GROUP BY zone, {JOURNEY}, run),
+steps AS (
+    SELECT passages.*, lat, long, to_lat - lat AS d_lat, to_long - long AS d_long,
+        abs({seconds("tst", "to_tst")}) AS step_s, {metres("lat", "long", "to_lat", "to_long")} AS step_m
+    FROM passages JOIN numbered USING ({JOURNEY}, fix_no)
+        LEFT JOIN numbered AS others({JOURNEY}, to_tst, to_lat, to_long, outer_no) USING ({JOURNEY}, outer_no)),
+crossings AS (
+    SELECT steps.*, d_lat * (b_long - a_long) - d_long * (b_lat - a_lat) AS area,
+        ((a_lat - lat) * (b_long - a_long) - (a_long - long) * (b_lat - a_lat)) / area AS along_step,
+        ((a_lat - lat) * d_long - (a_long - long) * d_lat) / area AS along_edge
+    FROM steps JOIN edges USING (zone)),
+margins AS (
+    SELECT zone, {JOURNEY}, first_tst, last_tst, fixes, outer_no, min(along_step * step_s)
+        FILTER (along_step >= 0 AND along_edge BETWEEN 0 AND 1 AND step_s <= 60 AND step_m / step_s <= 60) AS margin_s
+    FROM crossings GROUP BY ALL)
+SELECT zone, {JOURNEY}, first_tst, last_tst, fixes,
+    CASE WHEN count(margin_s) = 2 THEN {seconds("first_tst", "last_tst")} + sum(margin_s) END AS inside_s
+FROM margins GROUP BY zone, {JOURNEY}, first_tst, last_tst, fixes"""
+
+
 def overlapping_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of route codes that share at least half their ground, such as variants of one route."""
     return maps.overlapping_routes(read_events(spark, data_dir))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetwake.analytics import encounters, service
+from fleetwake.plans.timetable import publish_timetable
 from fleetwake.queries.sql_terms import EVENT_TERMS, JOURNEY, metres, seconds
 from fleetwake.sources.tables import read_events
+from fleetwake.workspace import output_folder
 
 
 def link_run_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,3 +173,34 @@ SELECT route, dir, floor(odo / 100)::BIGINT * 100 AS section_m, count(DISTINCT (
     sum(if(NOT doors_open AND next_odo > odo, step_s, 0)) / journeys AS driving_s
 FROM steps ANTI JOIN (FROM steps WHERE next_odo < odo) USING ({JOURNEY})
 WHERE step_s <= 30 GROUP BY route, dir, section_m"""
+
+
+def publish_observed_timetable(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the service that was really driven as stops, trips and stop times, and return each call as read back."""
+    return publish_timetable(read_events(spark, data_dir), f"{output_folder(spark, out_dir)}/timetable").calls()
+
+
+PUBLISH_OBSERVED_TIMETABLE_SQL = f"""{EVENT_TERMS},
+positions AS (
+    SELECT stop, median(lat) AS stop_lat, median(long) AS stop_long
+    FROM (SELECT DISTINCT stop, lat, long FROM events
+        WHERE event_type IN ('ARS', 'PDE') AND located AND tst::DATE - oday IN (0, 1))
+    GROUP BY stop),
+calls AS (
+    SELECT {JOURNEY}, stop, stop_lat, stop_long, min(tst) FILTER (event_type = 'ARS') AS came,
+        max(tst) FILTER (event_type = 'PDE') AS went, coalesce(came, went) AS arrival, coalesce(went, came) AS departure
+    FROM rows_on_their_day JOIN positions USING (stop) WHERE event_type IN ('ARS', 'PDE')
+    GROUP BY {JOURNEY}, stop, stop_lat, stop_long),
+timed AS (
+    SELECT *, row_number() OVER trip AS stop_sequence,
+        epoch(timezone('Europe/Riga', oday + INTERVAL 12 HOUR))::BIGINT - 43200 AS zero,
+        floor(epoch(greatest(arrival, max(greatest(arrival, departure)) OVER earlier)))::BIGINT - zero AS a,
+        greatest(a, floor(epoch(departure))::BIGINT - zero) AS d
+    FROM calls
+    WINDOW trip AS (PARTITION BY {JOURNEY} ORDER BY arrival, stop),
+        earlier AS (PARTITION BY {JOURNEY} ORDER BY arrival, stop ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER (PARTITION BY {JOURNEY}) >= 2)
+SELECT {JOURNEY}, stop_sequence::INT AS stop_sequence, stop,
+    printf('%02d:%02d:%02d', a // 3600, a // 60 % 60, a % 60) AS arrival_time,
+    printf('%02d:%02d:%02d', d // 3600, d // 60 % 60, d % 60) AS departure_time, stop_lat, stop_long
+FROM timed"""

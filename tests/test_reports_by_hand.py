@@ -339,6 +339,40 @@ CASES = {
         "cell_lat cell_long heading samples vehicles mean_spd slow_share",
         [(-1, 12_800, "E", 1, 1, 60, 0), (57_200, 12_800, "N", 2, 2, 1.95, 0.5)],
     ),
+    "overlapping_routes": Case(
+        [
+            m(route=route, lat=57.2 + 0.002 * cell)
+            for route, cells in {"A": [0, 1], "B": [0, 1, 2, 3], "C": [1, 2, 4], "D": [0] * 100 + [9]}.items()
+            for cell in cells
+        ],
+        "route_a route_b similarity",
+        [("A", "B", 0.5), ("A", "D", 0.5)],
+    ),
+    "approx_busiest_cells": Case(
+        [*[m()] * 991, *[m(lat=57.2011)] * 5, *[m(long=25.6021)] * 4, *[m(lat=0, long=0)] * 900],
+        "cell_lat cell_long estimated_rows total_rows",
+        [(57_200, 12_800, 991, 1000), (57_201, 12_800, 5, 1000)],
+    ),
+    "request_manifests": Case(
+        {
+            "run_requests": pa.table(
+                {
+                    "request_id": [1, 2, 3],
+                    "run_date": ["2024-02-29", "2023-02-29", "2024-02-29"],
+                    "blob_prefixes": ["/a/,b//", "a", "a,b"],
+                    "result_prefixes": ["x,y", "x", "x"],
+                    "storage_url": ["s/"] * 3,
+                    "target_dir": ["/t/"] * 3,
+                }
+            )
+        },
+        "request_id feed_no local_path full_url",
+        [
+            (1, 1, "/t/x_2024-02-29-23.csv", "s/a/2024-02-29-23.csv"),
+            (1, 2, "/t/y_2024-02-29-23.csv", "s/b//2024-02-29-23.csv"),
+        ],
+        "date_hour_str >= '2024-02-29-23' OR request_id > 1",
+    ),
     "slow_traffic_hotspots": Case(
         [
             m(veh=veh, spd=2 if (up, veh) == (2, 1) else 1.9, lat=57.2 + up * 2e-4, long=25.6 + east * 4e-4)
