@@ -11,6 +11,7 @@ have o shingles in common. Then they share c - m - n + o, and reach the threshol
   and difference have the same links, and go on as one *profile*.
 * Profiles are compared only where their differences could make up for what their slacks lack. Such pairs share one
   of their rarest shingles, by the prefix filter of Chaudhuri, Ganti and Kaushik (2006).
+* Where only classes are wanted, a few passes over neighbours find the large ones first, and their profiles never meet.
 
 So a text is moved once, however large its crowd. Shingles are told apart by 64-bit hashes here.
 """
@@ -29,6 +30,7 @@ from fleetwake.functions.values import floor_div
 from fleetwake.llm.batches import bounds_of, owners, parts, split_words
 from fleetwake.llm.documents import short_digest
 from fleetwake.llm.minhash import Similarity, shingle_sets
+from fleetwake.llm.offsets import with_offsets
 from fleetwake.llm.tiles import LINKS, UNSETTLED, deal_into_tiles, open_pairs, sum_up_links
 from fleetwake.operators.graphs import connected_components
 from fleetwake.operators.joins import broadcast_if_small, join_totals, spread_by
@@ -36,6 +38,7 @@ from fleetwake.workspace import materialize
 
 _SLICE_BYTES = 512 << 10
 _MAX_BROADCAST_SHINGLES = 100_000
+_BLOCKS_WORTH_SETTLING = 8
 
 
 def find_crowds(members: DataFrame) -> DataFrame:
@@ -50,10 +53,11 @@ def find_crowds(members: DataFrame) -> DataFrame:
     return connected_components(followed).select("node", F.col("component").alias("crowd"))
 
 
-def link_crowds(texts: DataFrame, similarity: Similarity) -> DataFrame:
+def link_crowds(texts: DataFrame, similarity: Similarity, count_links: bool = True) -> DataFrame:
     """From rows of ``node``, ``crowd``, ``copies`` and ``text``: rows of ``node``, ``root`` and ``links``.
 
-    A node's ``links`` add up to the documents of other texts in its crowd that it is linked with. It reaches each root.
+    Nodes reach each other over roots exactly if they do over links. With ``count_links``, a node's ``links`` add up
+    to the documents of other texts in its crowd that it is linked with; without, they may fall short of that.
     """
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     per_shingle = 2 * (threshold.numerator + threshold.denominator)
@@ -61,17 +65,15 @@ def link_crowds(texts: DataFrame, similarity: Similarity) -> DataFrame:
     alike = differences.groupBy("profile", "crowd", "slack", "shared")
     profiles = alike.agg(F.min("node").alias("node"), F.sum("copies").alias("copies"))
     profiles = materialize(join_totals(profiles, _standings(differences), ["crowd", "slack"]), "profiles")
-    compared = materialize(_compare(_tiles(profiles, per_shingle, similarity), per_shingle), "crowd-links")
 
-    slack, copies = F.col("slack"), F.col("copies")
-    holds_together = (2 * slack + per_shingle * F.size("shared").cast("bigint") >= 0).alias("holds_together")
-    reach = F.col("sure_links") + F.zeroifnull("links") + F.when(holds_together & (slack < 0), copies).otherwise(0)
-    totals = profiles.join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
-    totals = totals.select("profile", F.col("node").alias("root"), holds_together, reach.alias("reach"))
-    links = (F.col("reach") - F.when(F.col("holds_together"), copies).otherwise(0)).alias("links")
-    counted = join_totals(differences.drop("shared"), totals, ["profile"]).select("node", "root", links)
-    to_closest = profiles.filter(F.col("sure_links") > 0).select("node", "closest.node", F.lit(0))
-    return counted.filter(F.col("links") > 0).union(to_closest).union(compared.withColumn("links", F.lit(0)))
+    doubtful = _doubtful(profiles, per_shingle, similarity)
+    roots = profiles.filter(F.col("sure_links") > 0).selectExpr("node", "closest.node AS root")
+    if not count_links and doubtful.count() > _BLOCKS_WORTH_SETTLING * similarity.block_texts:
+        roots = roots.union(_link_neighbours(doubtful, per_shingle, similarity).drop("links"))
+        doubtful = _settle_classes(doubtful, roots, similarity)
+    compared = _compare(_tiles(doubtful, similarity), per_shingle)
+    roots = roots.union(compared.drop("links")).withColumn("links", F.lit(0))
+    return _links_of_texts(differences, profiles, compared, per_shingle).union(roots)
 
 
 def _differences(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -124,21 +126,43 @@ def _standings(differences: DataFrame) -> DataFrame:
     return levels.filter(F.col("copies").isNull()).select("crowd", "slack", *standings)
 
 
-def _tiles(profiles: DataFrame, per_shingle: int, similarity: Similarity) -> DataFrame:
-    """The profiles that some overlap of differences could link, in tiles. Two without negative slack need none."""
+def _doubtful(profiles: DataFrame, per_shingle: int, similarity: Similarity) -> DataFrame:
+    """The profiles that some overlap of differences could link, with the ``rarest`` shingles of which it needs one.
+
+    Two without negative slack are linked anyway, and so are settled in one set.
+    """
     slack, n_shared = F.col("slack"), F.size("shared")
     least_overlap = F.greatest(-floor_div(slack + F.col("closest.slack"), per_shingle), F.lit(1))
-    doubtful = profiles.filter((slack + F.col("least_slack") < 0) & (n_shared >= least_overlap))
-    rarest = F.slice("shared", 1, (n_shared - least_overlap + 1).cast("int"))
-    members = doubtful.select("node", "crowd", F.inline(rarest)).withColumn("bucket", F.xxhash64("crowd", "shingle"))
-    nodes = doubtful.select(
-        "node",
+    return profiles.filter((slack + F.col("least_slack") < 0) & (n_shared >= least_overlap)).select(
+        *("node", "crowd", "copies", "slack", "shared.shingle"),
+        F.slice("shared", 1, (n_shared - least_overlap + 1).cast("int")).alias("rarest"),
         F.greatest(n_shared, F.lit(similarity.least_weight // 2 + 1)).alias("weight"),
-        F.col("crowd").alias("group"),
         F.when(slack >= 0, F.col("crowd")).otherwise(UNSETTLED).alias("settled_in"),
     )
-    tiles = deal_into_tiles(members.select("node", "bucket", "holders"), nodes, similarity.block_words)
-    return tiles.join(doubtful.select("node", "crowd", "copies", "slack", "shared.shingle"), "node")
+
+
+def _link_neighbours(doubtful: DataFrame, per_shingle: int, similarity: Similarity) -> DataFrame:
+    """The links within blocks of profiles, in three orders: two put similar ones together, and one mixes them."""
+    orders = F.array("shingle", F.reverse("shingle"), F.array(F.xxhash64("node")))
+    lined_up = doubtful.drop("rarest").select("*", F.posexplode(orders).alias("order", "key"))
+    placed = with_offsets(lined_up, "weight", order=["order", "crowd", "key", "node"]).drop("key")
+    block = floor_div(F.col("offset"), similarity.block_words)
+    return _compare(placed.withColumns(dict.fromkeys(["block", "low", "high"], block)), per_shingle)
+
+
+def _settle_classes(doubtful: DataFrame, roots: DataFrame, similarity: Similarity) -> DataFrame:
+    """Settle the profiles that are known to be of one class, if they are enough to fill a block."""
+    large = connected_components(roots.toDF("src", "dst")).filter(F.col("size") >= similarity.block_texts)
+    settled = doubtful.drop("settled_in").join(large.selectExpr("node", "component AS settled_in"), "node", "left")
+    return materialize(settled.fillna(UNSETTLED, "settled_in"), "settled")
+
+
+def _tiles(doubtful: DataFrame, similarity: Similarity) -> DataFrame:
+    members = doubtful.select("node", "crowd", F.inline("rarest"))
+    members = members.select("node", "holders", F.xxhash64("crowd", "shingle").alias("bucket"))
+    nodes = doubtful.selectExpr("node", "weight", "crowd AS group", "settled_in")
+    tiles = deal_into_tiles(members, nodes, similarity.block_words)
+    return tiles.join(doubtful.drop("rarest", "weight", "settled_in"), "node")
 
 
 def _compare(tiles: DataFrame, per_shingle: int) -> DataFrame:
@@ -155,4 +179,16 @@ def _compare(tiles: DataFrame, per_shingle: int) -> DataFrame:
             linked[row] &= slack[row] + slack + per_shingle * overlap >= 0
         return sum_up_links(tile, np.array(np.nonzero(linked)))
 
-    return spread_by(tiles, "low", "high").groupBy("low", "high").applyInArrow(compare, LINKS)
+    links = spread_by(tiles, "low", "high").groupBy("low", "high").applyInArrow(compare, LINKS)
+    return materialize(links, "crowd-links")
+
+
+def _links_of_texts(differences: DataFrame, profiles: DataFrame, compared: DataFrame, per_shingle: int) -> DataFrame:
+    """Each linked text with its profile as ``root``. A profile that holds together counts the text's own copies too."""
+    slack, copies = F.col("slack"), F.col("copies")
+    holds_together = 2 * slack + per_shingle * F.size("shared").cast("bigint") >= 0
+    reach = F.col("sure_links") + F.zeroifnull("links") + F.when(holds_together & (slack < 0), copies).otherwise(0)
+    totals = profiles.join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    totals = totals.select("profile", F.col("node").alias("root"), holds_together.alias("whole"), reach.alias("reach"))
+    links = (F.col("reach") - F.when(F.col("whole"), copies).otherwise(0)).alias("links")
+    return join_totals(differences.drop("shared"), totals, ["profile"]).select("node", "root", links).filter("links > 0")

@@ -44,9 +44,21 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), f
     class: that with the least id, null last, and then the least ``digest`` of its text. Rows that repeat both
     id and text are copies of each other and share that mark.
     """
+    return _classes(docs, similarity, fields, count_links=True)
+
+
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), fields: Fields = Fields()
+) -> DataFrame:
+    """Exactly one row of each class of :func:`similarity_classes`, in the input's columns. No links are counted."""
+    kept = materialize(_classes(docs, similarity, fields, count_links=False).filter("kept").select(name_of()), "kept")
+    return first_per_key(named_rows(docs, fields).join(kept, "name", "left_semi"), ["name"], ["name"]).select("row.*")
+
+
+def _classes(docs: DataFrame, similarity: Similarity, fields: Fields, count_links: bool) -> DataFrame:
     docs = docs.select(fields.doc_id(), fields.digest(), fields.whole_text())
     texts = _sign_texts(docs, similarity)
-    links = _links(docs, texts, similarity)
+    links = _links(docs, texts, similarity, count_links)
     components = connected_components(links.select(F.col("node").alias("src"), F.col("root").alias("dst")))
 
     texts = texts.select("node", "digest", "copies", F.struct(*nulls_last("doc_id"), "digest").alias("own"))
@@ -65,14 +77,6 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), f
     )
 
 
-def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), fields: Fields = Fields()
-) -> DataFrame:
-    """Exactly one row of each class of :func:`similarity_classes`, in the input's columns."""
-    kept = materialize(similarity_classes(docs, similarity, fields).filter("kept").select(name_of()), "kept")
-    return first_per_key(named_rows(docs, fields).join(kept, "name", "left_semi"), ["name"], ["name"]).select("row.*")
-
-
 def _sign_texts(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each distinct text as a numbered ``node``, with its signature, its ``copies`` and their least id."""
 
@@ -102,7 +106,7 @@ def _shared_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return materialize(join_totals(members, shared, ["bucket"]), "buckets")
 
 
-def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity, count_links: bool) -> DataFrame:
     """Rows of ``node``, a ``root`` that it reaches, and ``links``, which add up to its links with other texts."""
     members = _shared_buckets(texts, similarity)
     crowded = members.filter(2 * F.col("holders") > similarity.block_texts)
@@ -116,7 +120,8 @@ def _links(docs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         return pair_by_pair(nodes.withColumn("settled_in", F.lit(UNSETTLED)))
     crowds = materialize(find_crowds(crowded).join(texts.drop("signature", "n_words"), "node"), "crowds")
     nodes = nodes.join(crowds.selectExpr("node", "crowd AS settled_in"), "node", "left").fillna(UNSETTLED, "settled_in")
-    return materialize(link_crowds(_with_texts(crowds, docs), similarity).union(pair_by_pair(nodes)), "all-links")
+    within_crowds = link_crowds(_with_texts(crowds, docs), similarity, count_links)
+    return materialize(within_crowds.union(pair_by_pair(nodes)), "all-links")
 
 
 def _prune(tiles: DataFrame, similarity: Similarity) -> DataFrame:

@@ -1,3 +1,5 @@
+from collections import Counter
+from itertools import chain
 from unittest import mock
 
 import numpy as np
@@ -17,12 +19,17 @@ def shingles(text: str) -> set[tuple]:
 
 
 def brute_force(texts: list[str], fifths: int = 4) -> list[tuple[int, int, int]]:
+    """Each text's number, class and links, from the shingles that every two texts have in common."""
     sets = list(map(shingles, texts))
-    linked = [[n for n, other in enumerate(sets) if 5 * len(own & other) >= fifths * len(own | other)] for own in sets]
-    classes = list(range(len(texts)))
-    while classes != (lower := [min(classes[n] for n in partners) for partners in linked]):
+    repeated = [shingle for shingle, count in Counter(chain(*sets)).items() if count > 1]
+    holds, sizes = np.array([[one in own for one in repeated] for own in sets], "f4"), np.array([*map(len, sets)], "f4")
+    common = holds @ holds.T
+    np.fill_diagonal(common, sizes)
+    linked = [np.flatnonzero(5 * own >= fifths * (size + sizes - own)) for own, size in zip(common, sizes)]
+    classes = np.arange(len(texts))
+    while (classes != (lower := np.array([classes[partners].min() for partners in linked]))).any():
         classes = lower
-    return [(n, classes[n], len(partners) - 1) for n, partners in enumerate(linked)]
+    return [(n, int(classes[n]), len(partners) - 1) for n, partners in enumerate(linked)]
 
 
 def numbered(first: int, count: int) -> str:
@@ -68,8 +75,18 @@ def test_loose_and_mixed_crowds_have_the_links_of_brute_force(spark, fifths):
     texts += [f"{notice} {reworded(prose(100 + n // 3, 5 + n // 3), n % 2, n)}" for n in range(200)]
     texts += [f"{base} {notice}", *(f"{prose(3, 12)} serial{n}" for n in range(60))]
     texts += [f"{prose(4, 11)} serial{n}" for n in range(60)] + [" " * n for n in range(30)]
-    classes = similarity_classes(documents(spark, enumerate(texts)), Similarity(fifths / 5, block_texts=24))
-    assert rows_of(classes.select("doc_id", "class_id", "n_links")) == brute_force(texts, fifths)
+    docs, similarity = documents(spark, enumerate(texts)), Similarity(fifths / 5, block_texts=24)
+    expected = brute_force(texts, fifths)
+    assert rows_of(similarity_classes(docs, similarity).select("doc_id", "class_id", "n_links")) == expected
+    assert rows_of(drop_near_duplicates(docs, similarity).select("doc_id")) == sorted({row[1:2] for row in expected})
+
+
+def test_a_loose_crowd_is_deduplicated_without_comparing_most_of_its_pairs(spark):
+    texts = [reworded(prose(1, 200), 3 if n % 500 else 5, n) for n in range(6000)]
+    with mock.patch.object(crowds, "_compare", side_effect=crowds._compare) as compared:
+        kept = drop_near_duplicates(documents(spark, enumerate(texts)), Similarity(block_texts=128))
+    assert rows_of(kept.select("doc_id")) == sorted({row[1:2] for row in brute_force(texts)})
+    assert sum(call.args[0].count() for call in compared.call_args_list) < 5 * len(texts)
 
 
 def test_exactly_one_row_of_each_class_stays_whatever_the_ids(spark):
