@@ -128,7 +128,7 @@ class LatentSpace(NamedTuple):
 
 def hash_words(texts: Texts) -> Tokens:
     """Words end at punctuation and spaces, and ignore the case of A to Z. In unspaced scripts each sign is one."""
-    spaced = pc.replace_substring_regex(pc.replace_substring_regex(texts, _WIDE_PUNCTUATION, " "), _UNSPACED, r" \0 ")
+    spaced = pc.replace_substring_regex(texts, f"{_WIDE_PUNCTUATION}|({_UNSPACED})", r" \1 ")
     words = split_words(spaced, AT_PUNCTUATION)
     return Tokens(words.hashes(), words.bounds)
 

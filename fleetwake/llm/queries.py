@@ -27,7 +27,7 @@ from fleetwake.llm.repair import repair_conversations
 from fleetwake.llm.token_files import read_token_files, write_token_files
 from fleetwake.llm.tokenizing import tokenize
 from fleetwake.llm.toxicity import score_toxicity, train_classifier
-from fleetwake.llm.urls import ALLOW, BLOCK, apply_rules, judge_urls, label_by_content, train_url_model
+from fleetwake.llm.urls import ALLOW, BLOCK, apply_rules, judge_urls, label_by_content, train_url_model, training_pages
 from fleetwake.llm.warc_reading import find_packages, list_members, read_index, read_records, with_originals
 from fleetwake.llm.warc_writing import write_packages
 from fleetwake.operators.joins import join_totals
@@ -115,10 +115,24 @@ def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame | None
     They learn from ``labelled``, a table of ``url`` and ``verdict``, or else from which of the pages are junk.
     """
     pages = read_table(spark, data_dir, "pages")
-    model = train_url_model(label_by_content(pages) if labelled is None else labelled)
+    model = train_url_model(label_by_content(training_pages(pages)) if labelled is None else labelled)
     return judge_urls(apply_rules(pages, URL_RULES), model)
 
 
+CONTENT_LABELS_SQL = r"""
+    WITH shown AS (
+        SELECT url, regexp_replace(html, '(?is)<script\b.*?(</script\s*>|$)|<style\b.*?(</style\s*>|$)'
+            || '|<!--.*?(-->|$)|<[a-z/!][^>]*>?|&#?\w{1,10};', ' ', 'g') AS text
+        FROM pages),
+    counted AS (
+        SELECT url, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words,
+               len(regexp_extract_all(text, '[\pL\pM]')) AS letters, len(regexp_extract_all(text, '\p{Lu}')) AS capitals
+        FROM shown)
+    SELECT url, CASE WHEN letters < 100 OR letters < 0.85 * length(array_to_string(words, '')) OR 2 * capitals > letters
+            OR list_unique(words) < least(3 * sqrt(len(words)), len(words) / 2) THEN 'block'
+        WHEN letters IS NOT NULL THEN 'allow' END AS verdict
+    FROM counted"""
+
 URL_RULES_SQL = f"""
     WITH rules(rule) AS (VALUES {", ".join(f"('{rule}')" for rule in URL_RULES)}),
     own AS (
@@ -202,6 +216,15 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_contaminated(docs, find_leaks(docs, read_table(spark, data_dir, "benchmark")))
 
 
+_BARE_WORDS = rf"trim(regexp_replace({_TEXT}, '[\x00-\x2F\x3A-\x60\x7B-\x7F]+', ' ', 'g'))"
+
+# The word-for-word leaks, in scripts that are written with spaces.
+QUOTING_DOCUMENTS_SQL = f"""
+    WITH texts AS (SELECT doc_id, {_BARE_WORDS} AS words FROM documents),
+    items AS (SELECT {_BARE_WORDS} AS item FROM benchmark WHERE item <> '')
+    SELECT DISTINCT doc_id FROM texts JOIN items ON contains(' ' || words || ' ', ' ' || item || ' ')"""
+
+
 def write_and_verify_tokens(docs: DataFrame, out_dir: str | None = None, tokenizer_dir: str | None = None) -> DataFrame:
     """Write the documents as token files, and return each one's place, length and checksum as read back."""
     spark, folder = docs.sparkSession, output_folder(docs.sparkSession, out_dir)

@@ -91,6 +91,13 @@ def apply_rules(pages: DataFrame, rules: Mapping[str, str], id_col: str = "page_
     return parsed.withColumns({"rule": best[0], "verdict": best[1]})
 
 
+def training_pages(pages: DataFrame, max_examples: int = MAX_EXAMPLES, url_col: str = "url") -> DataFrame:
+    """The pages whose URLs :func:`train_url_model` would draw, so that no others need be labelled."""
+    draw = F.xxhash64(column_named(url_col))
+    drawn = pages.select(draw.alias("draw")).distinct().orderBy("draw").limit(max_examples)
+    return pages.filter(draw <= drawn.agg(F.max("draw")).first()[0])
+
+
 def label_by_content(
     pages: DataFrame, limits: JunkLimits = JunkLimits(), url_col: str = "url", html_col: str = "html"
 ) -> DataFrame:

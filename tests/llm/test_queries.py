@@ -10,6 +10,8 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetwake.llm import queries
+from fleetwake.llm.urls import label_by_content
+from fleetwake.sources.tables import read_table
 from tests.llm.support import run_sql
 from tests.support import assert_same_table, rows_of
 
@@ -86,12 +88,16 @@ def test_toxicity_is_told_on_labels_that_were_held_out(result, sample_dir):
 
 @pytest.mark.parametrize("tables", ["sample", "odd"])
 def test_exactly_the_documents_that_quote_an_item_are_contaminated(result, folders, tables):
-    quoting = """SELECT DISTINCT doc_id FROM documents d JOIN benchmark b ON contains(d.text, b.text)
-        WHERE len(string_split(b.text, ' ')) >= 5
-        UNION SELECT doc_id FROM documents d JOIN benchmark b
-            ON len(b.text) > 0 AND b.text IN regexp_split_to_array(lower(d.text), '[^\\pL\\pN]')"""
-    flags = result("benchmark_contamination", tables)
-    assert rows_of(flags.filter(flags["contaminated"]).select(["doc_id"])) == rows_of(run_sql(quoting, folders[tables]))
+    flags, quoting = result("benchmark_contamination", tables), run_sql(queries.QUOTING_DOCUMENTS_SQL, folders[tables])
+    contaminated = flags.filter(flags["contaminated"])
+    assert rows_of(contaminated.select(["doc_id"])) == rows_of(quoting)
+    assert contaminated["cosine"].null_count == 0
+
+
+@pytest.mark.parametrize("tables", ["sample", "odd"])
+def test_the_labels_of_pages_match_their_sql(spark, folders, tables):
+    labels = label_by_content(read_table(spark, folders[tables], "pages"))
+    assert_same_table(labels, run_sql(queries.CONTENT_LABELS_SQL, folders[tables]))
 
 
 def test_rules_decide_where_they_fit_and_the_trees_elsewhere(result):

@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetwake.llm.boosting import fit_boosted_trees
-from fleetwake.llm.urls import apply_rules, entropy, judge_urls, label_by_content, train_url_model, validate_by_host
+from fleetwake.llm.urls import (
+    apply_rules,
+    entropy,
+    judge_urls,
+    label_by_content,
+    train_url_model,
+    training_pages,
+    validate_by_host,
+)
 from tests.llm.support import pages, prose
 from tests.support import rows_of
 
@@ -64,6 +72,13 @@ def test_trees_that_learn_from_content_beat_the_majority_on_hosts_that_they_neve
     assert min(quality.precision, quality.recall, quality.accuracy) >= 0.95
 
 
+def test_the_training_pages_give_the_model_of_all_pages(spark):
+    labelled = pages(spark, [*map(address, range(200))] * 2).withColumnRenamed("html", "verdict")
+    drawn = training_pages(labelled, 60)
+    few, whole = (train_url_model(own, 60, trees=0) for own in (drawn, labelled))
+    assert drawn.count() == 120 and few.trees == whole.trees and rows_of(few.statistics) == rows_of(whole.statistics)
+
+
 def test_a_url_that_is_labelled_both_ways_counts_once_as_blocked(spark):
     rows = [(n, f"http://a.org/{n}", verdict) for n in range(30) for verdict in ("allow", "block", "allow")]
     labelled = pages(spark, rows).withColumnRenamed("html", "verdict")
