@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.files import Folder, literal_path
 from fleetwake.llm.documents import Fields, lower_ascii, sha256
-from fleetwake.operators.joins import join_totals
+from fleetwake.operators.joins import join_totals, sealed
 from fleetwake.workspace import materialize
 
 _LAYOUT = "layout.json"
@@ -46,7 +46,7 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """The rows whose ``digest`` the index lacks, by a sort-merge anti-join."""
-        return digests.repartition(self.buckets, "digest").join(self.entries().hint("merge"), "digest", "left_anti")
+        return self._merge(digests, self.entries(), "left_anti")
 
     def add(self, docs: DataFrame, fields: Fields = Fields()) -> DataFrame:
         """Index a batch's new texts. Returns ``doc_id``, ``digest``, ``keep_id`` and ``kept`` for each of its rows.
@@ -58,13 +58,17 @@ class DigestIndex:
         digest = sha256(self.normalize(fields.whole_text())).alias("digest")
         rows = materialize(docs.select(fields.doc_id(), digest), "digests")
         texts = rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # The index is read once, for the entries that concern this batch. Copies never meet its buckets:
+        # a join on a bucket cannot be split, however many rows a text has.
+        known = materialize(self._merge(texts.select("digest"), self.entries(), "inner"), "known")
+        new = sealed(self._merge(texts, known, "left_anti"))
         with self._as_table() as name:
-            self.unseen(texts).write.insertInto(name)
-        # Copies never meet the buckets: a join on a bucket cannot be split, however many rows a text has.
-        asked = texts.select("digest").repartition(self.buckets, "digest")
-        keepers = asked.join(self.entries().hint("merge"), "digest")
+            new.write.insertInto(name)
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
-        return join_totals(rows, keepers, ["digest"]).select("doc_id", "digest", "keep_id", kept)
+        return join_totals(rows, known.union(new), ["digest"]).select("doc_id", "digest", "keep_id", kept)
+
+    def _merge(self, digests: DataFrame, entries: DataFrame, how: str) -> DataFrame:
+        return digests.repartition(self.buckets, "digest").join(entries.hint("merge"), "digest", how)
 
     @contextmanager
     def _as_table(self) -> Iterator[str]:

@@ -1,3 +1,6 @@
+import random
+from unittest import mock
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -37,6 +40,17 @@ def test_the_index_is_sorted_and_never_shuffled(spark, configure, capsys, target
     assert plan.count("Exchange") == 1
 
 
+def test_each_batch_reads_the_index_once_and_is_judged_as_a_dictionary_would(spark, target):
+    index, keepers, rng = DigestIndex(spark, str(target), buckets=3), {}, random.Random(0)
+    for _ in range(3):
+        rows = [(rng.randrange(10**9), f"{rng.choice('aAéÉ')}{rng.randrange(30)}") for _ in range(60)]
+        keepers = {text.encode().lower(): doc_id for doc_id, text in sorted(rows)} | keepers
+        with mock.patch.object(index, "entries", side_effect=index.entries) as reads:
+            verdicts = rows_of(index.add(documents(spark, rows)).select("doc_id", "keep_id"))
+        assert verdicts == sorted((doc_id, keepers[text.encode().lower()]) for doc_id, text in rows)
+        assert reads.call_count == 1
+
+
 def test_a_folder_named_like_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         DigestIndex(spark, str(tmp_path / "index [1]"))
