@@ -112,21 +112,25 @@ class BatchFolder:
             raise
         note = {"staging": staging.name, "sources": list(sources), "settings": settings, "replaces": list(replaces)}
         self._commit(note | details)
-        self._publish(note)
+        self._publish(note, discard=self._is_disposable(note["replaces"]))
         staging.remove()
 
+    def _is_disposable(self, files: list[str]) -> bool:
+        """Whether replaced files may go at once. That can only be so for files that this very run wrote."""
+        return False
+
     def _commit(self, note: Note) -> None:
         self._log.append(note)
         self.last_note = note
         if self._notes is not None:
             self._notes.append(note)
 
-    def _publish(self, note: Note) -> None:
+    def _publish(self, note: Note, discard: bool = False) -> None:
         """Carry out a committed batch's moves. Safe to repeat, also while its own run is still at it."""
         if not self.folder.exists(note["staging"]):
             return
         self.folder.move_all(self._merge_moves(f"{note['staging']}/files"), done_ok=True)
-        shelf = f"{REPLACED}/{posixpath.basename(note['staging'])}"
+        shelf = f"{note['staging']}/replaced" if discard else f"{REPLACED}/{posixpath.basename(note['staging'])}"
         leaving = list(compress(note["replaces"], in_parallel(self.folder.exists, note["replaces"])))
         in_parallel(self.folder.create, {f"{shelf}/{posixpath.dirname(name)}" for name in leaving})
         self.folder.move_all([(name, f"{shelf}/{name}") for name in leaving], done_ok=True)

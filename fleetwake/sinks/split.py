@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import posixpath
+import uuid
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +16,15 @@ from fleetwake.workspace import collect_listing
 
 
 class SplitTable(BatchFolder):
-    """The values of ``column`` are dates, or texts that need no escaping in a file name. None is null."""
+    """The values of ``column`` are dates, or texts that need no escaping in a file name. None is null.
+
+    An earlier state that the same run wrote is removed when it is replaced, so a long stream piles nothing up.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, column: str) -> None:
         super().__init__(spark, Folder(spark, path).create())
         self._schema, self._column = T.StructType.fromDDL(schema), column
+        self._part_name = f"part-{uuid.uuid4().hex}"
 
     def values_in(self, rows: DataFrame) -> list[str]:
         """The folders that ``rows`` belong in."""
@@ -37,9 +43,13 @@ class SplitTable(BatchFolder):
         """Add rows in place of all that the ``replacing`` folders hold, and note the ``progress``, in one commit."""
         progress = self.progress if progress is None else progress
         with self.batch(replaces=self.files(replacing), progress=progress) as path:
-            rows.to(self._schema).hint("rebalance", self._column).write.partitionBy(self._column).parquet(path)
+            writer = rows.to(self._schema).hint("rebalance", self._column).write.partitionBy(self._column)
+            writer.option("mapreduce.output.basename", self._part_name).parquet(path)
 
     @property
     def progress(self) -> int:
         """How far the table has followed its source, such as the last batch of a stream; -1 at first."""
         return self.last_note.get("progress", -1)
+
+    def _is_disposable(self, files: list[str]) -> bool:
+        return all(posixpath.basename(file).startswith(self._part_name) for file in files)

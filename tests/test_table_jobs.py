@@ -13,6 +13,7 @@ from fleetwake.plans.selection import DumpSelection
 from fleetwake.plans.upsert import MessageArchive
 from fleetwake.schema import RAW_COLUMNS
 from fleetwake.sinks.keyed import KeyedTable
+from fleetwake.sinks.split import SplitTable
 from tests.support import (
     DAY_MS,
     ODAY_MS,
@@ -190,3 +191,12 @@ def test_a_violating_row_is_listed_once_with_all_its_rules(spark):
     rows = [message(veh=1, spd=60.0), message(veh=2, spd=math.nan), message(veh=3, dir=0, spd=-1.0, lat=0.0, long=0.0)]
     found = violating_rows(raw_frame(spark, rows)).select("veh", "broken_rules")
     assert rows_of(found) == [(3, ["bad_dir", "no_position", "bad_speed"])]
+
+
+def test_a_split_table_shelves_what_earlier_runs_wrote_and_removes_its_own_old_states(spark, target):
+    for states in ([1], [2, 3, 4]):
+        table = SplitTable(spark, str(target), "day string, state int", "day")
+        for state in states:
+            table.write(spark.sql(f"SELECT 'monday' AS day, {state} AS state"), replacing=["monday"])
+    shelved = [str(file) for file in target.glob("_*/**/*.parquet")]
+    assert rows_of(table.read()) == [("monday", 4)] and rows_of(spark.read.parquet(*shelved)) == [(1,)]
