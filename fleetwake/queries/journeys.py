@@ -155,3 +155,27 @@ FROM episodes JOIN journey_rows USING ({JOURNEY}) WHERE tst BETWEEN began AND en
 def simplify_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points needed to draw each journey's track within ten metres."""
     return simplify.simplify_tracks(read_events(spark, data_dir))
+
+
+# Each step of the recursion cuts every open segment at its farthest fix, if that is more than ten metres away.
+SIMPLIFY_TRACKS_SQL = f"""{EVENT_TERMS},
+points AS MATERIALIZED (
+    SELECT *, dense_rank() OVER (ORDER BY {JOURNEY}) AS track, row_number() OVER w AS i, 111195 * lat AS y,
+        111195 * long * cos(radians(first(lat) OVER w)) AS x
+    FROM journey_fixes WINDOW w AS (PARTITION BY {JOURNEY} ORDER BY tst)),
+segments(track, low, high) AS (
+    SELECT track, min(i), max(i) FROM points GROUP BY track
+    UNION ALL
+    SELECT track, unnest([low, cut]), unnest([cut, high]) FROM (
+        SELECT track, low, high, min(i) AS cut FROM (
+            SELECT track, low, high, i, p.x - a.x AS px, p.y - a.y AS py, b.x - a.x AS ex, b.y - a.y AS ey,
+                IF(ex = 0 AND ey = 0, 0, least(greatest((px * ex + py * ey) / (ex * ex + ey * ey), 0), 1)) AS along,
+                sqrt(pow(px - along * ex, 2) + pow(py - along * ey, 2)) AS away_m
+            FROM (SELECT *, unnest(range(low + 1, high)) AS i FROM segments) JOIN points p USING (track, i)
+                JOIN (SELECT track, i AS low, x, y FROM points) a USING (track, low)
+                JOIN (SELECT track, i AS high, x, y FROM points) b USING (track, high)
+            WINDOW own AS (PARTITION BY track, low)
+            QUALIFY away_m >= max(away_m) OVER own - 1e-6 AND max(away_m) OVER own > 10)
+        GROUP BY ALL))
+SELECT {JOURNEY}, tst, (row_number() OVER (PARTITION BY track ORDER BY i))::INT AS point_no, lat, long
+FROM points SEMI JOIN (SELECT track, unnest([low, high]) AS i FROM segments) USING (track, i)"""
