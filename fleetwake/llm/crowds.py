@@ -191,4 +191,5 @@ def _links_of_texts(differences: DataFrame, profiles: DataFrame, compared: DataF
     totals = profiles.join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     totals = totals.select("profile", F.col("node").alias("root"), holds_together.alias("whole"), reach.alias("reach"))
     links = (F.col("reach") - F.when(F.col("whole"), copies).otherwise(0)).alias("links")
-    return join_totals(differences.drop("shared"), totals, ["profile"]).select("node", "root", links).filter("links > 0")
+    texts = join_totals(differences.drop("shared"), totals, ["profile"])
+    return texts.select("node", "root", links).filter("links > 0")

@@ -102,8 +102,9 @@ def flag_contaminated(docs: DataFrame, leaks: DataFrame, fields: Fields = Fields
     Of items that overlap equally, that with the least id is named, null last.
     """
     evidence = F.struct("overlap", "cosine", "answer_found", "item_id").alias("evidence")
-    worst = F.min(F.struct(-F.col("overlap"), *nulls_last("item_id"), evidence))["evidence"].alias("worst")
-    flagged = join_totals(named_rows(docs, fields).select("name"), leaks.groupBy(name_of()).agg(worst), ["name"], "left")
+    ranked = F.struct(-F.col("overlap"), *nulls_last("item_id"), evidence)
+    worst = leaks.groupBy(name_of()).agg(F.min(ranked)["evidence"].alias("worst"))
+    flagged = join_totals(named_rows(docs, fields).select("name"), worst, ["name"], "left")
     return flagged.select("name.doc_id", F.col("worst").isNotNull().alias("contaminated"), "worst.*")
 
 

@@ -176,7 +176,8 @@ def passage_matrix(texts: DataFrame, terms: Terms) -> DataFrame:
             lengths = np.linalg.norm(values, axis=1)
             columns, values = columns[lengths > 0], values[lengths > 0] / lengths[lengths > 0, None]
             bounds = PASSAGE_WORDS * np.arange(len(columns) + 1)
-            yield pa.record_batch([binary_array(rows.ravel(), bounds) for rows in (columns, values)], ["terms", "values"])
+            packed = [binary_array(rows.ravel(), bounds) for rows in (columns, values)]
+            yield pa.record_batch(packed, ["terms", "values"])
 
     return materialize(texts.select("text").mapInArrow(describe, "terms binary, values binary").distinct(), "passages")
 

@@ -60,7 +60,7 @@ def repair_conversations(
 
     Roles are known by their first letter. A row has the first fault that fits: it is *blank* if it holds only
     whitespace, a *duplicate* if an earlier row has its role and text, and *truncated* unless it ends in ``.``, ``!``
-    or ``?``. Blank and duplicate rows are always deleted. Of equally cheap repairs, the first audit in the alphabet wins.
+    or ``?``. Blank and duplicate rows are always deleted. Of equally cheap repairs, that with the least audit wins.
 
     Rows count in the order of their turn numbers, null first, and then of role and text; a repeated row is a
     duplicate. A null role or text is empty, and rows without a conversation id form one conversation. Texts of any

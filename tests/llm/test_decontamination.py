@@ -193,8 +193,9 @@ def test_an_item_whose_words_clean_documents_hold_anyway_does_not_count(spark):
 def test_of_equally_good_items_the_least_id_is_named_and_an_empty_benchmark_flags_nothing(spark):
     docs = documents(spark, [(1, f"{prose(1, 20)} {prose(2, 9)}"), (2, prose(3, 50))])
     items = benchmark(spark, [(None, prose(1, 20)), (8, prose(1, 20)), (7, prose(2, 9)), (0, prose(2, 10))])
-    for rows, named in ((items, [(1, True, 7), (2, False, None)]), (items.limit(0), [(1, False, None), (2, False, None)])):
-        assert rows_of(flag_contaminated(docs, find_leaks(docs, rows))["doc_id", "contaminated", "item_id"]) == named
+    for rows, first in ((items, (1, True, 7)), (items.limit(0), (1, False, None))):
+        flags = flag_contaminated(docs, find_leaks(docs, rows)).select("doc_id", "contaminated", "item_id")
+        assert rows_of(flags) == [first, (2, False, None)]
 
 
 def test_short_items_are_found_among_thousands_and_when_a_third_of_the_rows_quote_one(spark):

@@ -97,7 +97,7 @@ def test_no_script_at_all_beats_the_plan_of_a_short_conversation():
         valid = []
         for script in (script for script in scripts if sum(map(str.isupper, script)) == len(initials)):
             rows = iter(initials)
-            result = (letter if letter.islower() else {"K": next(rows), "D": ""}.get(letter, letter) for letter in script)
+            result = (edit if edit.islower() else {"K": next(rows), "D": ""}.get(edit, edit) for edit in script)
             if is_valid("".join(result).lower()):
                 valid.append((sum(map(prices.get, script)), script.translate(AUDIT)))
         cost, script = planner.plan(initials, "-" * len(initials))
