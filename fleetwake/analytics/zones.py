@@ -43,7 +43,8 @@ def read_zones(spark: SparkSession, path: str) -> DataFrame:
     parts = F.when(kind == "Polygon", F.format_string("[%s]", coordinates)).when(kind == "MultiPolygon", coordinates)
     rings = F.flatten(F.from_json(parts, "array<array<array<array<double>>>>"))
     as_places = F.transform(rings, lambda ring: F.transform(ring, lambda xy: place(F.get(xy, 1), F.get(xy, 0))))
-    return features.select(F.inline("features")).select(F.col("properties.name").alias("zone"), as_places.alias("rings"))
+    name = F.col("properties.name").alias("zone")
+    return features.select(F.inline("features")).select(name, as_places.alias("rings"))
 
 
 def zone_passages(events: DataFrame, zones: DataFrame, max_step_s: float = 60) -> DataFrame:

@@ -47,7 +47,8 @@ class Timetable(NamedTuple):
     def check(self) -> None:
         """Raise unless the stops and the trips are exactly those that the stop times name, each listed once."""
         for key, listed in (("stop_id", self.stops), ("trip_id", self.trips)):
-            mentions = listed.selectExpr(key, "1 AS rows", "0 AS calls").union(self.stop_times.selectExpr(key, "0", "1"))
+            named = self.stop_times.selectExpr(key, "0 AS rows", "1 AS calls")
+            mentions = listed.selectExpr(key, "1 AS rows", "0 AS calls").union(named)
             totals = mentions.groupBy(key).agg(F.sum("rows").alias("rows"), F.sum("calls").alias("calls"))
             if odd := totals.filter(f"rows != 1 OR calls = 0 OR {key} IS NULL").first():
                 raise ValueError(f"{key} {odd[key]} is listed {odd.rows} times and has {odd.calls} stop times")

@@ -90,7 +90,7 @@ def test_walks_through_many_overlapping_zones_match_exact_arithmetic(spark):
         seconds = sorted(rng.sample(range(0, 8000, 5), 250))
         tracks[veh] = [(s, rng.randint(-3, 3) + s // 900 - 4, rng.randint(-4, 4) + 3 * veh) for s in seconds]
     assert passages(spark, tracks, zones) == [
-        (zone, veh, *passage) for zone in zones for veh in tracks for passage in exact_passages(tracks[veh], zones[zone])
+        (zone, veh, *found) for zone in zones for veh in tracks for found in exact_passages(tracks[veh], zones[zone])
     ]
 
 
