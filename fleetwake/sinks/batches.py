@@ -83,13 +83,17 @@ class BatchFolder:
             self._notes = self._log.notes()
         return self._notes
 
+    def held(self) -> dict[str, str]:
+        """Every source that a batch has taken in, with the settings of that batch."""
+        return {name: note["settings"] for note in self.notes() for name in note["sources"]}
+
     def unseen(self, sources: Iterable[str], settings: str = "") -> list[str]:
         """Those of ``sources`` that no batch has taken in.
 
         One taken in under other ``settings`` is an error: skipping it could lose rows, and taking it
         again could double them.
         """
-        sources, seen = list(sources), {name: note["settings"] for note in self.notes() for name in note["sources"]}
+        sources, seen = list(sources), self.held()
         for source in sources:
             if seen.get(source, settings) != settings:
                 raise ValueError(f"{self.folder.uri} holds {source} under other settings: {seen[source]}")

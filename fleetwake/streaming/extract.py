@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,13 +27,21 @@ _DUMP_GLOB = "[0-9][0-9][0-9][0-9]-[01][0-9]-[0-3][0-9]-{[01][0-9],2[0-3]}.csv"
 _DUMP = re.compile(r"[0-9]{4}-[01][0-9]-[0-3][0-9]-([01][0-9]|2[0-3])\.csv\Z")
 
 
-def dump_stream(spark: SparkSession, store_dir: str, feeds: Sequence[Feed], dumps_per_batch: int) -> DataFrame:
-    """The lines of the files named like dumps, oldest upload first, up to ``dumps_per_batch`` of each feed."""
+def dump_stream(
+    spark: SparkSession, store_dir: str, feeds: Sequence[Feed], dumps_per_batch: int, skip: Collection[str] = ()
+) -> DataFrame:
+    """The lines of the files named like dumps, oldest upload first, up to ``dumps_per_batch`` of each feed.
+
+    A dump whose ``csv_name`` is in ``skip`` is listed, but never opened.
+    """
     store = Folder(spark, store_dir).require()
 
     def lines_of(feed: Feed) -> DataFrame:
         folder = literal_path(store.path(feed.folder))
         text = file_stream(spark, dumps_per_batch).text(f"{folder}/{_DUMP_GLOB}", lineSep=LINE_END)
+        skipped = [hour for prefix, _, hour in (name.rpartition("_") for name in skip) if prefix == feed.result_prefix]
+        if listed := ", ".join(f"'{hour}'" for hour in filter(_DUMP.match, skipped)):
+            text = text.filter(f"_metadata.file_name NOT IN ({listed})")
         of_file = csv_name_of_file(feed.result_prefix), state_of_file().alias("state"), piece_of_file()
         return text.select(*of_file, F.col("value").alias("line_text"))
 
@@ -52,20 +60,21 @@ def stream_extract(
     """Keep the outputs in ``target_dir`` up to date with a store folder.
 
     The target's own record of dumps decides what is new. So a batch that Spark repeats after a crash adds
-    nothing, and a stream can take over a target that a backfill has filled. A stream reads each dump only once,
-    but records the version that it read, so a refresh finds those that are corrected later.
+    nothing, and a stream can take over a target that a backfill has filled, without reading those dumps again.
+    It reads a dump only once, but records the version that it read, so a refresh finds any later correction.
     """
     feeds = require_distinct(pair_feeds(blob_prefixes, result_prefixes))
-    lines = dump_stream(spark, store_dir, feeds, dumps_per_batch)
-    outputs, store = OutputFolder(spark, target_dir), Folder(spark, store_dir)
+    outputs, store, settings = OutputFolder(spark, target_dir), Folder(spark, store_dir), spec.describe()
+    taken = [name for name, held_under in outputs.held().items() if held_under == settings]
+    lines = dump_stream(spark, store_dir, feeds, dumps_per_batch, skip=taken)
     turn, empty = {feed.result_prefix: number for number, feed in enumerate(feeds)}, _EmptyDumps(store, feeds, outputs)
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         with sift_lines(outputs, batch, spec) as sifted:
             states = collect_listing(sifted.select("csv_name", "state").distinct())
-            found = empty.versions(spec) | {name: version_of(state) for name, state in states}
+            found = empty.versions() | {name: version_of(state) for name, state in states}
             dated = ((date, turn[name.rpartition("_")[0]], name) for name in found if (date := _file_date(name)))
-            if new := outputs.unseen((name for _, _, name in sorted(dated)), spec.describe()):
+            if new := outputs.unseen((name for _, _, name in sorted(dated)), settings):
                 counts = append_dumps(outputs, sifted, {name: [store.uri, found[name]] for name in new}, spec)
                 log.info("%d new dumps: read %d rows, kept %d", len(new), *counts)
 
@@ -78,11 +87,11 @@ class _EmptyDumps:
     def __init__(self, store: Folder, feeds: Sequence[Feed], outputs: OutputFolder) -> None:
         self._store, self._feeds, self._outputs, self._filled = store, feeds, outputs, set()
 
-    def versions(self, spec: ExtractSpec) -> dict[str, str]:
+    def versions(self) -> dict[str, str]:
         """Those that the target lacks, by ``csv_name``. No dump with content is looked at twice."""
         listed = ((feed, name) for feed in self._feeds for name in self._store.names(feed.folder))
         paths = {f"{feed.result_prefix}_{name}": f"{feed.folder}/{name}" for feed, name in listed if _DUMP.match(name)}
-        names = self._outputs.unseen(paths.keys() - self._filled, spec.describe())
+        names = list(paths.keys() - self._filled - self._outputs.held().keys())
         versions = dict(zip(names, in_parallel(self._store.version, map(paths.get, names))))
         self._filled |= {name for name in names if not versions[name].startswith("0 ")}
         return {name: version for name, version in versions.items() if name not in self._filled}

@@ -119,6 +119,16 @@ def test_a_refresh_takes_in_corrections_whichever_job_extracted_the_dump(spark,
     assert run_all() == [] and snapshot(target) == before
 
 
+def test_a_stream_does_not_open_the_dumps_that_a_backfill_took(spark, store, target):
+    daily_extract(spark, "2024-10-29", *FEEDS, store, target)
+    # A made-up checksum, with which any reading of the dump would fail.
+    (store / "positions" / ".2024-10-29-00.csv.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    with pytest.raises(Exception, match="Checksum"):
+        spark.read.text(f"{store}/positions/2024-10-29-00.csv").collect()
+    run_available(stream_extract(spark, *FEEDS, str(store), str(target)))
+    assert vehicles_in(target) == [1, 1, 3]
+
+
 def test_lines_that_name_no_route_are_only_counted(spark, store, target):
     upload(store, "positions/2024-10-31-00", message(), *(message(n, route="2550") for n in range(500)))
     dumps = DumpSelection(spark, store, "2024-10-31", None, *FEEDS)
