@@ -86,7 +86,8 @@ def find_leaks(
     items = benchmark.select(item_fields.doc_id().alias("item_id"), item_fields.whole_text(), answer.alias("answer"))
     items = items.filter(F.col("text").rlike(f"[^{WHITESPACE}]"))
     size = F.octet_length(F.concat("text", "answer")) + _ITEM_OVERHEAD_BYTES
-    items = with_offsets(items, size, order=["item_id", "text", "answer"])
+    # In order of length, so that most blocks need the documents cut into passages of one length only.
+    items = with_offsets(items, size, order=[F.octet_length("text"), "item_id", "text", "answer"])
     items = materialize(items.withColumn("block", floor_div(F.col("offset"), search.block_bytes)), "items")
 
     corpus = latent.count_holders(texts)

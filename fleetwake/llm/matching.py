@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -152,21 +153,27 @@ def _filter_slot(hashes: np.ndarray) -> np.ndarray:
 def _best_excerpt(words: list[int], text: np.ndarray, candidates: list[Candidate], least: float) -> float:
     """The greatest overlap of a passage-long run of an item's words, at any offset, provided it reaches ``least``.
 
-    A run overlaps no more than it has words that stand nearby at all, so few runs need their subsequence worked out.
+    A run overlaps no more than the whole item does, nor more than it has words that stand nearby at all. So few runs
+    need their own subsequence worked out.
     """
     if len(words) <= PASSAGE_WORDS:
         return 0.0
-    best, margin = 0.0, _stretch_words(PASSAGE_WORDS)
+    best, margin, whole, passages = 0.0, _stretch_words(PASSAGE_WORDS), Subsequences(words), defaultdict(list)
     for one in sorted(candidates, key=lambda one: -one.cosine):
-        nearby = set(text[max(one.start - margin, 0) : one.start + PASSAGE_WORDS + margin].tolist())
-        first = min(max(one.item_start - PASSAGE_WORDS // 2, 0), len(words) - PASSAGE_WORDS)
-        own = words[first : first + 2 * PASSAGE_WORDS]
-        at_most = np.convolve([word in nearby for word in own], np.ones(PASSAGE_WORDS), "valid") / PASSAGE_WORDS
-        for offset in np.argsort(-at_most):
-            if at_most[offset] < least or at_most[offset] <= best:
+        passages[one.start].append(min(max(one.item_start - PASSAGE_WORDS // 2, 0), len(words) - PASSAGE_WORDS))
+    for start, firsts in passages.items():
+        nearby = text[max(start - margin, 0) : start + PASSAGE_WORDS + margin].tolist()
+        reach, is_nearby = min(whole.longest(nearby) / PASSAGE_WORDS, 1), set(nearby).__contains__
+        for first in dict.fromkeys(firsts):
+            if reach < least or reach <= best:
                 break
-            run = Subsequences(own[offset : offset + PASSAGE_WORDS])
-            best = max(best, *(share for share, _ in run.stretches(text, [one.start])))
+            own = words[first : first + 2 * PASSAGE_WORDS]
+            at_most = np.convolve([*map(is_nearby, own)], np.ones(PASSAGE_WORDS), "valid") / PASSAGE_WORDS
+            for offset in np.argsort(-at_most):
+                if at_most[offset] < least or min(at_most[offset], reach) <= best:
+                    break
+                run = Subsequences(own[offset : offset + PASSAGE_WORDS])
+                best = max(best, *(share for share, _ in run.stretches(text, [start])))
         if best == 1:
             break
     return best
