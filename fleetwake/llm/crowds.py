@@ -57,7 +57,7 @@ def link_crowds(texts: DataFrame, similarity: Similarity, count_links: bool = Tr
     """From rows of ``node``, ``crowd``, ``copies`` and ``text``: rows of ``node``, ``root`` and ``links``.
 
     Nodes reach each other over roots exactly if they do over links. With ``count_links``, a node's ``links`` add up
-    to the documents of other texts in its crowd that it is linked with; without, they may fall short of that.
+    to the documents of other texts in its crowd that it is linked with; without, they say nothing.
     """
     threshold = Fraction(similarity.threshold).limit_denominator(10**6)
     per_shingle = 2 * (threshold.numerator + threshold.denominator)
@@ -67,13 +67,12 @@ def link_crowds(texts: DataFrame, similarity: Similarity, count_links: bool = Tr
     profiles = materialize(join_totals(profiles, _standings(differences), ["crowd", "slack"]), "profiles")
 
     doubtful = _doubtful(profiles, per_shingle, similarity)
-    roots = profiles.filter(F.col("sure_links") > 0).selectExpr("node", "closest.node AS root")
+    found = profiles.filter(F.col("sure_links") > 0).selectExpr("node", "closest.node AS root", "0L AS links")
     if not count_links and doubtful.count() > _BLOCKS_WORTH_SETTLING * similarity.block_texts:
-        roots = roots.union(_link_neighbours(doubtful, per_shingle, similarity).drop("links"))
-        doubtful = _settle_classes(doubtful, roots, similarity)
-    compared = _compare(_tiles(doubtful, similarity), per_shingle)
-    roots = roots.union(compared.drop("links")).withColumn("links", F.lit(0))
-    return _links_of_texts(differences, profiles, compared, per_shingle).union(roots)
+        found = found.union(_link_neighbours(doubtful, per_shingle, similarity))
+        doubtful = _settle_classes(doubtful, found.drop("links"), similarity)
+    found = found.union(_compare(_tiles(doubtful, similarity), per_shingle))
+    return _links_of_texts(differences, profiles, found, per_shingle).union(found.withColumn("links", F.lit(0)))
 
 
 def _differences(texts: DataFrame, shingle_words: int, threshold: Fraction) -> DataFrame:
@@ -183,12 +182,12 @@ def _compare(tiles: DataFrame, per_shingle: int) -> DataFrame:
     return materialize(links, "crowd-links")
 
 
-def _links_of_texts(differences: DataFrame, profiles: DataFrame, compared: DataFrame, per_shingle: int) -> DataFrame:
+def _links_of_texts(differences: DataFrame, profiles: DataFrame, found: DataFrame, per_shingle: int) -> DataFrame:
     """Each linked text with its profile as ``root``. A profile that holds together counts the text's own copies too."""
     slack, copies = F.col("slack"), F.col("copies")
     holds_together = 2 * slack + per_shingle * F.size("shared").cast("bigint") >= 0
     reach = F.col("sure_links") + F.zeroifnull("links") + F.when(holds_together & (slack < 0), copies).otherwise(0)
-    totals = profiles.join(compared.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
+    totals = profiles.join(found.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
     totals = totals.select("profile", F.col("node").alias("root"), holds_together.alias("whole"), reach.alias("reach"))
     links = (F.col("reach") - F.when(F.col("whole"), copies).otherwise(0)).alias("links")
     texts = join_totals(differences.drop("shared"), totals, ["profile"])

@@ -42,7 +42,8 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity(), f
     ``class_id`` is the class's least id and ``class_size`` its number of rows. ``n_links`` counts the other
     rows that are linked with this one, its copies included. ``kept`` marks the document that stands for the
     class: that with the least id, null last, and then the least ``digest`` of its text. Rows that repeat both
-    id and text are copies of each other and share that mark.
+    id and text are copies of each other and share that mark. A null text is empty, and a text of any length is
+    compared whole. Other columns are ignored, and an empty table gives no rows.
     """
     return _classes(docs, similarity, fields, count_links=True)
 

@@ -83,6 +83,8 @@ def test_loose_and_mixed_crowds_have_the_links_of_brute_force(spark, fifths):
 
 def test_a_loose_crowd_is_deduplicated_without_comparing_most_of_its_pairs(spark):
     texts = [reworded(prose(1, 200), 3 if n % 500 else 5, n) for n in range(6000)]
+    # These have one profile, and are linked with none but the text that they prolong.
+    texts += [f"{texts[1]} {numbered(100 * n, 45)}" for n in range(5)]
     with mock.patch.object(crowds, "_compare", side_effect=crowds._compare) as compared:
         kept = drop_near_duplicates(documents(spark, enumerate(texts)), Similarity(block_texts=128))
     assert rows_of(kept.select("doc_id")) == sorted({row[1:2] for row in brute_force(texts)})
