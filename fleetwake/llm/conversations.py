@@ -47,25 +47,26 @@ class Sections(NamedTuple):
         return self.whole if self.split is None else self.whole.unionByName(self.split)
 
 
-def gather_sections(turns: DataFrame, section_turns: int = SECTION_TURNS) -> Sections:
+def gather_sections(turns: DataFrame, section_turns: int = SECTION_TURNS, weight: Column | None = None) -> Sections:
     """Sort each ``conv`` by its ``row`` values, nulls first, and gather them ``section_turns`` at a time.
 
     An ordinary conversation takes one shuffle. A longer one is numbered by a range sort over many tasks.
+    With a ``weight``, a row counts as so many turns, and section numbers may leave gaps.
     """
     if section_turns < 1:
         raise ValueError("a section must have room for a turn")
-    in_order = F.sort_array(F.collect_list("row")).alias("rows")
+    in_order, weight = F.sort_array(F.collect_list("row")).alias("rows"), F.lit(1) if weight is None else weight
 
     def gather_whole(rows: DataFrame) -> DataFrame:
         return rows.groupBy("conv").agg(F.lit(0).cast("bigint").alias("section"), in_order)
 
-    sizes = turns.groupBy("conv").count()
-    long = materialize(sizes.filter(F.col("count") > section_turns).select("conv"), "long-conversations")
+    sizes = turns.groupBy("conv").agg(F.sum(weight).alias("size"))
+    long = materialize(sizes.filter(F.col("size") > section_turns).select("conv"), "long-conversations")
     if long.isEmpty():
         return Sections(gather_whole(turns), None)
     long = broadcast_if_small(long)
     # Equal rows may stand in any order, so a number of their own lets a great many of them span several ranges.
     rows = turns.join(long, "conv", "left_semi").withColumn("copy", F.monotonically_increasing_id())
-    numbered = with_offsets(materialize(rows, "long-turns"), F.lit(1), order=["row", "copy"], within=["conv"])
+    numbered = with_offsets(materialize(rows, "long-turns"), weight, order=["row", "copy"], within=["conv"])
     split = numbered.groupBy("conv", floor_div(F.col("offset"), section_turns).alias("section")).agg(in_order)
     return Sections(gather_whole(turns.join(long, "conv", "left_anti")), materialize(split, "sections"))

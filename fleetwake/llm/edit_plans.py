@@ -11,7 +11,7 @@ an assistant turn, and ``u`` and ``a`` insert an empty one.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import astuple, dataclass
 from itertools import groupby
 from operator import add
@@ -30,7 +30,8 @@ _NEXT = {
 _DUE = "uuau"
 _CLOSING = ("", "ua", "a", "")
 
-Symbol = tuple[str, str]
+# The initial of a row's role and its fault; and the same for many rows, as two strings.
+Symbol = Section = tuple[str, str]
 Vector = tuple[float, ...]
 Matrix = tuple[Vector, ...]
 
@@ -58,24 +59,36 @@ class Planner:
         self._advanced: dict[tuple, tuple[int, Vector]] = {}
         self._unrolled: dict[tuple, tuple[str, int]] = {}
 
-    def plan(self, initials: str, faults: str) -> tuple[int, str]:
-        """The least cost, and its script, for rows with these role initials and faults.
+    def plan(self, sections: Sequence[Section]) -> tuple[int, list[str]]:
+        """The least cost for a conversation in one or more sections, and the script of each.
 
         Of equally cheap plans, that one wins which at their first difference deletes; else inserts; else keeps.
+        Only the costs ahead of each section are kept on the way back, so one section's runs are in memory at a time.
         """
-        runs = [(symbol, sum(1 for _ in rows)) for symbol, rows in groupby(zip(initials, faults))]
-        total, ahead, stretches = 0, tuple(self._costs.insert * len(letters) for letters in _CLOSING), []
+        aheads = [tuple(self._costs.insert * len(letters) for letters in _CLOSING)]
+        for section in reversed(sections[1:]):
+            aheads.append(self._go_back(section, aheads[-1])[1])
+        total, state, scripts = 0, _START, []
+        for section in sections:
+            cost, ahead, stretches = self._go_back(section, aheads.pop())
+            total, pieces = total + cost + (0 if scripts else ahead[_START]), []
+            for stretch in reversed(stretches):
+                piece, state = self._unroll(*stretch, state)
+                pieces.append(piece)
+            scripts.append("".join(pieces))
+        scripts[-1] += _CLOSING[state]
+        return total, scripts
+
+    def _go_back(self, section: Section, ahead: Vector) -> tuple[int, Vector, list[tuple]]:
+        """Like :meth:`_advance` for a section. Also gives the powers of two that its runs fall into, last first."""
+        runs, total, stretches = [(symbol, len(list(rows))) for symbol, rows in groupby(zip(*section))], 0, []
         for symbol, length in reversed(runs):
             for exponent in range(length.bit_length()):
                 if length >> exponent & 1:
                     stretches.append((symbol, exponent, ahead))
                     cost, ahead = self._advance(symbol, exponent, ahead)
                     total += cost
-        state, scripts = _START, []
-        for stretch in reversed(stretches):
-            script, state = self._unroll(*stretch, state)
-            scripts.append(script)
-        return total + ahead[_START], "".join(scripts) + _CLOSING[state]
+        return total, ahead, stretches
 
     def _advance(self, symbol: Symbol, exponent: int, ahead: Vector) -> tuple[int, Vector]:
         """From the costs ``ahead`` of each state after ``2 ** exponent`` rows, those before them.

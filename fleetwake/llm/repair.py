@@ -1,13 +1,12 @@
 """Finding the faults in conversations, and mending their structure with the cheapest edits.
 
-Turns are gathered once, in sections of bounded length, and Spark reduces each to two letters: the initial of its role,
+Turns are gathered once, in sections of bounded size, and Spark reduces each to two letters: the initial of its role,
 and its fault. Only those letters reach Python, where :mod:`edit_plans` turns them into a script that Spark applies.
-Of a conversation with several sections only the letters ever meet, in a row no longer than its audit.
+Of a conversation with several sections only the letters ever meet, in a row about twice as long as its audit.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -15,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fleetwake.functions.values import floor_div
 from fleetwake.llm.conversations import SECTION_TURNS, TurnFields, gather_sections
 from fleetwake.llm.documents import short_digest
 from fleetwake.llm.edit_plans import BLANK, DUPLICATE, SOUND, TRUNCATED, Costs, Planner
@@ -23,6 +23,8 @@ from fleetwake.workspace import materialize
 
 _FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 _SECTION = ["conv", "section"]
+# A text counts as one more turn of its section for every so many bytes.
+_BYTES_PER_TURN = 16 << 10
 _PLAN = pa.struct({"cost": pa.int64(), "scripts": pa.list_(pa.string())})
 
 
@@ -67,20 +69,21 @@ def repair_conversations(
     length are compared whole, other columns are ignored, and an empty table gives no rows. ``section_turns`` bounds
     a task's memory and changes no result.
     """
-    sections = gather_sections(turns.select(fields.conv(), fields.row()), section_turns)
+    weight = 1 + floor_div(F.octet_length("row.text"), _BYTES_PER_TURN)
+    sections = gather_sections(turns.select(fields.conv(), fields.row()), section_turns, weight)
     whole = _diagnosed(_with_digests(sections.whole).withColumn("seen", F.array().cast("array<binary>")))
-    whole = whole.withColumn("plan", _plan(F.col("initials"), F.col("faults"), costs, section_turns))
+    whole = whole.withColumn("plan", _plan(F.array(F.struct("initials", "faults")), costs))
     mended = _mended(
         whole.selectExpr("*", "plan.cost", "plan.scripts[0] AS script", "true AS is_whole").withColumns(
             {"turns_before": F.lit(0).cast("bigint"), "previous_turn": F.lit(None).cast("bigint")}
         )
     )
     if sections.split is not None:
-        mended = mended.union(_mended(_planned_together(sections.split, costs, section_turns)))
+        mended = mended.union(_mended(_planned_together(sections.split, costs)))
     return Repairs(materialize(mended, "repairs"))
 
 
-def _planned_together(sections: DataFrame, costs: Costs, section_turns: int) -> DataFrame:
+def _planned_together(sections: DataFrame, costs: Costs) -> DataFrame:
     """The sections of long conversations, each with its part of one plan for them all."""
     sections = _with_digests(sections)
     said = sections.select(*_SECTION, F.explode("digests").alias("digest"))
@@ -90,11 +93,12 @@ def _planned_together(sections: DataFrame, costs: Costs, section_turns: int) ->
     sections = sections.join(seen, _SECTION, "left").withColumn("seen", F.coalesce("seen", F.array()))
     sections = materialize(_diagnosed(sections), "diagnoses")
 
-    letters = sections.groupBy("conv").agg(_joined("initials").alias("initials"), _joined("faults").alias("faults"))
-    plans = letters.select("conv", _plan(F.col("initials"), F.col("faults"), costs, section_turns).alias("plan"))
+    letters = F.sort_array(F.collect_list(F.struct("section", "initials", "faults"))).alias("letters")
+    plans = sections.groupBy("conv").agg(letters).withColumn("plan", _plan(F.col("letters"), costs))
+    by_section = F.inline(F.arrays_zip("letters.section", "plan.scripts")).alias("section", "script")
     along, n_turns = Window.partitionBy("conv").orderBy("section"), F.regexp_count("script", F.lit("[^D]"))
     scripts = (
-        plans.select("conv", "plan.cost", F.posexplode("plan.scripts").alias("section", "script"))
+        plans.select("conv", "plan.cost", by_section)
         .join(sections.select(*_SECTION, F.array_max("rows.turn").alias("last_turn")), _SECTION)
         .withColumn("turns_before", F.sum(n_turns).over(along) - n_turns)
         .withColumn("previous_turn", F.lag("last_turn").over(along))
@@ -124,18 +128,17 @@ def _diagnosed(sections: DataFrame) -> DataFrame:
     return sealed(sections).select(*_SECTION, "rows", initials.alias("initials"), faults.alias("faults"))
 
 
-def _plan(initials: Column, faults: Column, costs: Costs, section_turns: int) -> Column:
-    """A conversation's least ``cost``, and the ``scripts`` of its sections."""
-    of_section = re.compile(f"(?:[ua]*[KDUA]){{1,{section_turns}}}(?:[ua]+$)?")
+def _plan(sections: Column, costs: Costs) -> Column:
+    """From the letters of a conversation's sections: its least ``cost``, and their ``scripts``."""
 
     @F.arrow_udf("cost bigint, scripts array<string>")
     def cheapest_edits(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         planner = Planner(costs)
-        for batch in batches:
-            plans = map(planner.plan, *(letters.to_pylist() for letters in batch))
-            yield pa.array([(cost, of_section.findall(script)) for cost, script in plans], _PLAN)
+        for initials, faults in batches:
+            conversations = map(zip, initials.to_pylist(), faults.to_pylist())
+            yield pa.array([planner.plan(list(own)) for own in conversations], _PLAN)
 
-    return cheapest_edits(initials, faults)
+    return cheapest_edits(sections["initials"], sections["faults"])
 
 
 def _mended(sections: DataFrame) -> DataFrame:

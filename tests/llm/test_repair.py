@@ -4,7 +4,7 @@ import random
 import re
 from collections import defaultdict
 from functools import cache
-from itertools import pairwise, product
+from itertools import batched, pairwise, product
 
 import pytest
 from hypothesis import given, settings
@@ -75,8 +75,10 @@ def brute_force_repairs(rows: list[tuple]) -> tuple[dict[int, tuple], list[tuple
     return reports, mended_turns
 
 
-def plan(planner: Planner, symbols: list[tuple[str, str]]) -> tuple[int, str]:
-    return planner.plan("".join(initial for initial, _ in symbols), "".join(fault for _, fault in symbols))
+def plan(planner: Planner, symbols: list[tuple[str, str]], section_turns: int = 2**20) -> tuple[int, str]:
+    sections = [tuple(map("".join, zip(*section))) for section in batched(symbols, section_turns)]
+    cost, scripts = planner.plan(sections or [("", "")])
+    return cost, "".join(scripts)
 
 
 @given(
@@ -87,7 +89,7 @@ def plan(planner: Planner, symbols: list[tuple[str, str]]) -> tuple[int, str]:
 def test_plans_by_runs_are_those_found_row_by_row(runs, costs):
     symbols = [symbol for symbol, length in runs for _ in range(length)]
     cost, _, script = row_by_row(symbols, costs)
-    assert plan(Planner(costs), symbols) == (cost, script)
+    assert plan(Planner(costs), symbols) == plan(Planner(costs), symbols, 5) == (cost, script)
 
 
 def test_no_script_at_all_beats_the_plan_of_a_short_conversation():
@@ -100,13 +102,13 @@ def test_no_script_at_all_beats_the_plan_of_a_short_conversation():
             result = (edit if edit.islower() else {"K": next(rows), "D": ""}.get(edit, edit) for edit in script)
             if is_valid("".join(result).lower()):
                 valid.append((sum(map(prices.get, script)), script.translate(AUDIT)))
-        cost, script = planner.plan(initials, "-" * len(initials))
+        cost, script = plan(planner, [(initial, "-") for initial in initials])
         assert (cost, script.translate(AUDIT)) == min(valid)
 
 
 def test_a_run_of_a_million_rows_takes_few_steps():
     planner = Planner()
-    assert planner.plan("u" * 1_000_001, "-" * 1_000_001) == (1_500_003, "Ka" + "KA" * 500_000)
+    assert plan(planner, [("u", "-")] * 1_000_001) == (1_500_003, "Ka" + "KA" * 500_000)
     assert len(planner._advanced) + len(planner._unrolled) < 200
 
 
@@ -121,6 +123,7 @@ def test_reports_and_mended_turns_match_brute_force_on_odd_rows(spark, monkeypat
         for n in range(rng.choice([1, 2, 3, 4, 5, 8, 9, 60]))
     ]
     rows += [(100, 0, "user", f"{prose(1, 100_000)}."), *[(101, None, "user", "Again?")] * 30, (102, 1, "user", " ")]
+    rows += [(100, n, "assistant", "Quite." * 9000 * (n % 3)) for n in range(1, 9)]
     reports, mended = brute_force_repairs(rows)
 
     repairs = repair_conversations(turns(spark, rows, True), section_turns=section_turns)
