@@ -92,7 +92,7 @@ def train_classifier(
     """
     examples = _examples(docs, labels, label_col, training, fields)
     buckets = _telling_buckets(examples, training)
-    return _fit(buckets, _collect_bags(examples, buckets, training), training)
+    return _fit(buckets, _Sample(_collect_bags(examples, buckets, training).sort_by("draw")), training)
 
 
 def score_toxicity(docs: DataFrame, model: SubwordClassifier, fields: Fields = Fields()) -> DataFrame:
@@ -209,10 +209,10 @@ class _Sample:
         return [per_row @ weights.T, embeddings.T @ per_row, errors.sum(axis=0)]
 
 
-def _fit(buckets: np.ndarray, bags: pa.Table, training: Training) -> SubwordClassifier:
+def _fit(buckets: np.ndarray, sample: _Sample, training: Training) -> SubwordClassifier:
     """Minimise the cross-entropy over embeddings, weights and bias at once, with Adam on the whole sample."""
-    sample, random = _Sample(bags.sort_by("draw")), np.random.default_rng(training.seed)
-    shape = (len(buckets), training.dimensions)
+    pa.default_memory_pool().release_unused()
+    shape, random = (len(buckets), training.dimensions), np.random.default_rng(training.seed)
     parameters = [np.zeros(shape), random.normal(0, 1, (shape[1], 2)), np.zeros(2)]
     means, squares = ([np.zeros_like(parameter) for parameter in parameters] for _ in range(2))
     for step in range(1, training.steps + 1):
