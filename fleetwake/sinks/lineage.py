@@ -6,15 +6,17 @@ counts also say which rows of an output came from which dump, and the outputs ne
 
 from __future__ import annotations
 
+import operator
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from fleetwake.files import literal_path
+from fleetwake.files import in_parallel, literal_path
 from fleetwake.functions.fields import is_blank
 from fleetwake.functions.names import render_output_name
 from fleetwake.operators.extract import ExtractSpec, is_extracted, may_be_extracted, searches_routes
@@ -63,8 +65,10 @@ def append_dumps(outputs: OutputFolder, sifted: DataFrame, versions: Versions, s
     names, log = list(versions), _new_log()
     rows = _numbered(_extracted(sifted, spec), names).drop("csv_name")
     with outputs.batch(names, spec.describe(), log=log, extract=outputs.batches + 1, versions=versions) as path:
-        write_in_order(rows, _PLACE, path, spec.template, outputs.batches + 1)
-        return _write_log(_count(sifted, names, names), outputs.folder.path(log))
+        # The log is a small job that does not depend on the outputs, so it fills the gaps between their stages.
+        write_rows = partial(write_in_order, rows, _PLACE, path, spec.template, outputs.batches + 1)
+        write_log = partial(_write_log, _count(sifted, names, names), outputs.folder.path(log))
+        return in_parallel(operator.call, [write_rows, write_log])[1]
 
 
 def replace_dumps(
