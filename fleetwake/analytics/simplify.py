@@ -9,8 +9,8 @@ of its convex hull, so hulls tell where the next cut is. In each pass, every ope
 chunks near its ends and one hull for the rest. The task cuts until a cut falls into that rest. Such a cut is found
 by all the section's chunks in parallel, and the two parts go to separate tasks in the next pass.
 
-Within a section, most cuts halve what they split, and measuring all fixes at once is fastest. On laps each cut
-takes off just one lap, so what is still long after many rounds is searched through a tree of ever smaller hulls.
+Most cuts halve what they split, and measuring all fixes at once is fastest. On laps each cut takes off just one lap,
+so what is still long after many rounds is searched through a tree of ever smaller hulls, in a section of any size.
 """
 
 from __future__ import annotations
@@ -46,6 +46,8 @@ _END_CHUNKS = 64
 _ROUNDS_BEFORE_HULLS = 24
 _FEWEST_FIXES_FOR_HULLS = 256
 _HULL_FAN = 32
+# In place of an index, for the corners that stand for the far chunks of a section.
+_FAR = -1
 _SECTION = ["track", "section", "last"]
 
 
@@ -143,9 +145,9 @@ def _cut_near_ends(
         rows.filter(is_far)
         .groupBy(*_SECTION, floor_div(F.col("chunk"), _END_CHUNKS))
         .agg(F.collect_list("hull").alias("hulls"))
-        .select(*_SECTION, middle, F.lit(None), _joint_hull(F.col("hulls")))
+        .select(*_SECTION, middle, _joint_hull(F.col("hulls")), F.lit(True))
     )
-    rows = rows.filter(~is_far).select(*_SECTION, "chunk", "places", "hull").union(far)
+    rows = rows.filter(~is_far).select(*_SECTION, "chunk", "places", F.lit(False).alias("is_far")).union(far)
     return spread_by(rows, "track", "section").groupBy("track", "section").applyInArrow(cut, schema)
 
 
@@ -198,63 +200,42 @@ def _hull(places: np.ndarray) -> np.ndarray:
 
 
 class _HeldSection:
-    """A section of which only the chunks near the ends are in memory. Those between count as one, without places."""
+    """A section of which only the chunks near the ends are in memory. The corners of one hull stand for the rest."""
 
     def __init__(self, chunks: Iterable[dict], chunk_fixes: int) -> None:
-        self._places, self._chunk_fixes, hulls = {}, chunk_fixes, {}
+        places, indexes = {}, {}
         for chunk in chunks:
-            number, hull = chunk["chunk"], np.frombuffer(chunk["hull"], complex)
-            hulls[number] = _hull(np.append(hulls[number], hull)) if number in hulls else hull
-            if chunk["places"] is not None:
-                self._places[number] = np.frombuffer(chunk["places"], complex)
-        self._numbers = sorted(hulls)
-        corners = [hulls[number] for number in self._numbers]
-        self._corners, self._first_corner = np.concatenate(corners), np.cumsum([0, *map(len, corners)])
+            number, own = chunk["chunk"], np.frombuffer(chunk["places"], complex)
+            places[number] = own = _hull(np.append(places[number], own)) if number in places else own
+            indexes[number] = np.full(len(own), _FAR) if chunk["is_far"] else number * chunk_fixes + np.arange(len(own))
+        self._places, self._indexes = (np.concatenate([held[n] for n in sorted(held)]) for held in (places, indexes))
 
     def parts(self, first: int, last: int, tolerance_m: float, max_fixes: int) -> Iterator[tuple]:
         """Each part's first and last index, whether it is long, and its segment if its cut is not among the places."""
-        waiting = [(first, last)]
+        tree = _HullTree(self._places, rounds_without=_ROUNDS_BEFORE_HULLS)
+        waiting = [[int(np.argmax(self._indexes == index)) for index in (first, last)]]
         while waiting:
-            first, last = waiting.pop()
+            low, high = ends = waiting.pop()
+            first, last = self._indexes[ends].tolist()
             is_long = last - first >= max_fixes
-            offset_m, cut = self._farthest(first, last) if is_long else (0, None)
+            offset_m, cut = tree.farthest(low, high) if is_long else (0, None)
             if not (is_long and offset_m > tolerance_m):
                 yield first, last, is_long, None
-            elif cut is None:
-                yield first, last, is_long, self._segment(first, last).tobytes()
+            elif self._indexes[cut] == _FAR:
+                yield first, last, is_long, self._places[ends].tobytes()
             else:
-                waiting += sorted([(first, cut), (cut, last)], key=lambda ends: ends[0] - ends[1])
-
-    def _segment(self, first: int, last: int) -> np.ndarray:
-        size = self._chunk_fixes
-        return np.array([self._places[index // size][index % size] for index in (first, last)])
-
-    def _farthest(self, first: int, last: int) -> tuple[float, int | None]:
-        size, (a, b) = self._chunk_fixes, self._segment(first, last)
-
-        def inner(chunk: int) -> np.ndarray:
-            indexes = chunk * size + np.arange(len(self._places[chunk]))
-            return np.where((first < indexes) & (indexes < last), _offsets_from(a, b, self._places[chunk]), -1)
-
-        low, high = (bisect_left(self._numbers, index // size) for index in (first, last))
-        bounds = self._first_corner[low : high + 2]
-        reach = np.maximum.reduceat(_offsets_from(a, b, self._corners[bounds[0] : bounds[-1]]), bounds[:-1] - bounds[0])
-        reach[0], reach[-1] = inner(first // size).max(), inner(last // size).max()
-        chunk = self._numbers[low + int(np.argmax(reach >= reach.max() - _TIE_M))]
-        if chunk not in self._places:
-            return reach.max(), None
-        return reach.max(), chunk * size + int(np.argmax(inner(chunk) >= reach.max() - _TIE_M))
+                waiting += sorted([[low, cut], [cut, high]], key=lambda part: part[0] - part[1])
 
 
 class _HullTree:
-    """The hull of every 32 places, of every 32 such hulls, and so on. A level is its hulls' corners and bounds."""
+    """The hull of every 32 places, of every 32 such hulls, and so on. A level is its hulls' corners and bounds.
+
+    Hulls pay only for many cuts. They are built once searches have measured all places ``rounds_without`` times.
+    """
 
-    def __init__(self, places: np.ndarray) -> None:
+    def __init__(self, places: np.ndarray, rounds_without: int = 0) -> None:
         self._places, self._levels = places, [(places, np.arange(len(places) + 1))]
-        while len(self._levels[-1][1]) > _HULL_FAN:
-            corners, bounds = self._levels[-1]
-            hulls = list(map(_hull, np.split(corners, bounds[_HULL_FAN:-1:_HULL_FAN])))
-            self._levels.append((np.concatenate(hulls), np.cumsum([0, *map(len, hulls)])))
+        self._patience = rounds_without * len(places)
 
     def parts(self, tolerance_m: float) -> Iterator[tuple[int, int, bool]]:
         """Cut until every part is short or straight. Gives its first and last index, and whether it is short."""
@@ -262,14 +243,17 @@ class _HullTree:
         while waiting:
             first, last = waiting.pop()
             is_short = last - first < _FEWEST_FIXES_FOR_HULLS
-            offset_m, cut = (0, None) if is_short else self._farthest(first, last)
+            offset_m, cut = (0, None) if is_short else self.farthest(first, last)
             if is_short or offset_m <= tolerance_m:
                 yield first, last, is_short
             else:
                 waiting += [(first, cut), (cut, last)]
 
-    def _farthest(self, first: int, last: int) -> tuple[float, int]:
+    def farthest(self, first: int, last: int) -> tuple[float, int]:
         """Find the earliest hull that reaches farthest among those that cover the places between, and descend it."""
+        self._patience -= last - first
+        if self._patience < 0:
+            self._add_levels()
         spans, greatest = self._cover(0, first + 1, last), None
         while True:
             corners = [self._corners(*span) for span in spans]
@@ -286,10 +270,16 @@ class _HullTree:
             child = _HULL_FAN * (int(bounds.searchsorted(bounds[low] + corner, "right")) - 1)
             spans = [(level - 1, child, child + _HULL_FAN)]
 
+    def _add_levels(self) -> None:
+        while len(self._levels[-1][1]) > _HULL_FAN:
+            corners, bounds = self._levels[-1]
+            hulls = list(map(_hull, np.split(corners, bounds[_HULL_FAN:-1:_HULL_FAN])))
+            self._levels.append((np.concatenate(hulls), np.cumsum([0, *map(len, hulls)])))
+
     def _cover(self, level: int, low: int, high: int) -> list[tuple[int, int, int]]:
         """Spans of hulls, as large as possible and in order, that hold those of a level from ``low`` up to ``high``."""
         inner_low, inner_high = -(-low // _HULL_FAN), high // _HULL_FAN
-        if inner_low >= inner_high:
+        if inner_low >= inner_high or level + 1 == len(self._levels):
             return [(level, low, high)]
         inner = self._cover(level + 1, inner_low, inner_high)
         return [(level, low, inner_low * _HULL_FAN), *inner, (level, inner_high * _HULL_FAN, high)]

@@ -133,6 +133,32 @@ def test_the_distances_measured_per_fix_grow_only_with_the_levels_of_the_tree():
     assert measured[1] < 2.5 * measured[0]
 
 
+def sections_of(track: list[tuple], max_fixes: int, chunk_fixes: int = 8192) -> list[int]:
+    """Where the sections begin that one task cuts a track into."""
+    _, lat, long = np.array(track).T
+    places = 111195 * (long * math.cos(math.radians(lat[0])) + 1j * lat)
+    chunks = enumerate(np.split(places, range(chunk_fixes, len(places), chunk_fixes)))
+    held = simplify._HeldSection(({"chunk": n, "places": c.tobytes(), "is_far": False} for n, c in chunks), chunk_fixes)
+    return sorted(first for first, *_ in held.parts(0, len(track) - 1, 10, max_fixes))
+
+
+def test_a_track_cut_into_the_smallest_sections_has_the_cuts_of_the_textbook():
+    for track in (laps(2500, 25), laps(2200, 40, noise=1e-4), laps(2300, 37, shrink=0.9)):
+        assert sections_of(track, 2, chunk_fixes=300) == [number for number, *_ in douglas_peucker(track)][:-1]
+
+
+def test_cutting_laps_into_sections_measures_far_less_than_a_chunk_per_cut():
+    with mock.patch.object(simplify, "_offsets", side_effect=simplify._offsets) as offsets:
+        cuts = len(sections_of(laps(40_000, 25), 16_384))
+    assert cuts > 1000 and sum(len(call.args[0]) for call in offsets.call_args_list) / cuts < 8192 / 2
+
+
+def test_a_track_that_few_cuts_divide_needs_no_hulls():
+    with mock.patch.object(simplify, "_hull") as hulls:
+        assert len(sections_of(laps(40_000, 50_000), 5000)) > 4
+    hulls.assert_not_called()
+
+
 def test_a_section_must_be_able_to_hold_its_ends(spark):
     with pytest.raises(ValueError):
         simplify_tracks(events_frame(spark, [message()]), max_section_fixes=1)
