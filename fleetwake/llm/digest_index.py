@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from fleetwake.files import Folder, literal_path
 from fleetwake.llm.documents import Fields, lower_ascii, sha256
 from fleetwake.operators.joins import join_totals, sealed
+from fleetwake.sinks.batches import CommitLog
 from fleetwake.workspace import materialize
 
 _LAYOUT = "layout.json"
+_TABLE = "digests"
 
 
 class DigestIndex:
@@ -24,24 +26,31 @@ class DigestIndex:
     The table is bucketed and sorted by digest, so joining a batch with it shuffles the batch and never
     the index. ``buckets`` counts only when the index is created; allow one per 20 million texts expected.
     Texts are equal if they are identical after ``normalize``, which must be the same for every batch.
-    Add one batch at a time.
+    Each batch adds a file to the buckets, and beyond ``files_per_bucket`` on average the index is compacted.
+    Add or compact in one job at a time.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, buckets: int = 64, normalize: Callable[[Column], Column] = lower_ascii
+        self,
+        spark: SparkSession,
+        path: str,
+        buckets: int = 64,
+        normalize: Callable[[Column], Column] = lower_ascii,
+        files_per_bucket: int = 16,
     ) -> None:
-        self.spark, self.normalize = spark, normalize
-        folder = Folder(spark, path)
+        if files_per_bucket < 1:
+            raise ValueError("a bucket must have room for a file")
+        self.spark, self.normalize, self.files_per_bucket = spark, normalize, files_per_bucket
+        self._folder = folder = Folder(spark, path)
         if literal_path(folder.uri) != folder.uri:
             raise ValueError(f"Spark would take the location of this table for a pattern: {folder.uri}")
-        self._location = folder.create("digests")
         if not folder.exists(_LAYOUT):
             folder.write_bytes(_LAYOUT, json.dumps({"buckets": buckets}).encode())
         self.buckets = int(json.loads(folder.read_bytes(_LAYOUT))["buckets"])
 
     def entries(self) -> DataFrame:
         """The index as it is now."""
-        with self._as_table() as name:
+        with self._as_table(self._current()) as name:
             return self.spark.table(name)
 
     def unseen(self, digests: DataFrame) -> DataFrame:
@@ -62,19 +71,42 @@ class DigestIndex:
         # a join on a bucket cannot be split, however many rows a text has.
         known = materialize(self._merge(texts.select("digest"), self.entries(), "inner"), "known")
         new = sealed(self._merge(texts, known, "left_anti"))
-        with self._as_table() as name:
+        with self._as_table(current := self._current()) as name:
             new.write.insertInto(name)
+        if len(self._folder.names(current)) > self.files_per_bucket * self.buckets:
+            self.compact()
         kept = F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
         return join_totals(rows, known.union(new), ["digest"]).select("doc_id", "digest", "keep_id", kept)
 
+    def compact(self) -> None:
+        """Copy the index into a new folder, as one sorted file per bucket. Each bucket is merged where it is read.
+
+        The copy counts from the note that names it, so a stop at any point leaves a whole index.
+        """
+        log, copy = CommitLog(self._folder), f"{_TABLE}-{uuid.uuid4().hex}"
+        # Grouping is what makes Spark give all files of a bucket to one task.
+        merged = self.entries().groupBy("digest").agg(F.max("keep_id"))
+        with self._as_table(copy) as name:
+            merged.write.insertInto(name)
+        log.append({"table": copy})
+
+    def superseded(self) -> list[str]:
+        """The folders of earlier or unfinished copies, for their owner to clear out while no job is running."""
+        current = self._current()
+        return [self._folder.path(name) for name in self._folder.names() if name.startswith(_TABLE) and name != current]
+
+    def _current(self) -> str:
+        """The folder that holds the index. It is looked up each time, since another job may have compacted it."""
+        return (CommitLog(self._folder).last() or {"table": _TABLE})["table"]
+
     def _merge(self, digests: DataFrame, entries: DataFrame, how: str) -> DataFrame:
         return digests.repartition(self.buckets, "digest").join(entries.hint("merge"), "digest", how)
 
     @contextmanager
-    def _as_table(self) -> Iterator[str]:
+    def _as_table(self, folder: str) -> Iterator[str]:
         """Spark learns of buckets only from its catalog. The entry is external, so dropping it leaves the files."""
         name = f"digest_index_{uuid.uuid4().hex}"
-        location = self._location.replace("\\", "\\\\").replace("'", "\\'")
+        location = self._folder.create(folder).replace("\\", "\\\\").replace("'", "\\'")
         self.spark.sql(
             f"""CREATE TABLE {name} (digest BINARY, keep_id BIGINT) USING parquet
             CLUSTERED BY (digest) SORTED BY (digest) INTO {self.buckets} BUCKETS LOCATION '{location}'"""

@@ -6,7 +6,7 @@ import pytest
 
 from fleetwake.llm.digest_index import DigestIndex
 from tests.llm.support import documents
-from tests.support import rows_of
+from tests.support import killed_at_move, rows_of
 
 
 def test_later_batches_are_judged_against_earlier_ones_and_a_repeat_adds_nothing(spark, tmp_path):
@@ -51,6 +51,55 @@ def test_each_batch_reads_the_index_once_and_is_judged_as_a_dictionary_would(spa
         assert reads.call_count == 1
 
 
+def numbered(spark, ids: range):
+    return documents(spark, [(n, f"text {n % 100}") for n in ids])
+
+
+def test_full_buckets_are_merged_into_one_sorted_file_each_and_later_batches_go_by_those(spark, target):
+    index = DigestIndex(spark, str(target), buckets=3, files_per_bucket=1)
+    opened_earlier = DigestIndex(spark, str(target))
+    index.add(numbered(spark, range(40)).union(documents(spark, [(None, "no id")])))
+    assert index.superseded() == []
+
+    verdicts = index.add(numbered(spark, range(120, 180)))
+    files = [pq.read_table(path)["digest"].to_pylist() for path in target.glob("digests-*/*.parquet")]
+    assert len(files) == 3 and all(digests == sorted(digests) for digests in files)
+    assert index.superseded() == [f"file:{target}/digests"]
+    assert rows_of(verdicts.filter("kept").select("doc_id")) == [(n,) for n in range(140, 180)]
+
+    opened_earlier.add(numbered(spark, range(279, 281)))
+    assert rows_of(index.entries().select("keep_id")) == [(n,) for n in (None, *range(40), *range(140, 180), 280)]
+
+
+def test_a_stopped_compaction_leaves_the_index_as_it_was(spark, target):
+    index = DigestIndex(spark, str(target), buckets=2)
+    index.compact()
+    index.add(numbered(spark, range(10)))
+    before = rows_of(index.entries())
+    with killed_at_move(0):
+        index.compact()
+    assert rows_of(index.entries()) == before and len(before) == 10 and len(index.superseded()) == 2
+
+
+def test_a_compacted_index_need_not_be_sorted_again(spark, configure, capsys, target):
+    index = DigestIndex(spark, str(target), buckets=2)
+    batch = [index.add(numbered(spark, ids)) for ids in (range(20), range(20, 40))][0].select("digest").toArrow()
+    configure({"spark.sql.adaptive.enabled": False, "spark.sql.legacy.bucketedTableScan.outputOrdering": True})
+
+    def sorts() -> int:
+        index.unseen(spark.createDataFrame(batch)).explain()
+        return capsys.readouterr().out.count("Sort [")
+
+    assert sorts() == 2
+    index.compact()
+    assert sorts() == 1
+
+
 def test_a_folder_named_like_a_pattern_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="pattern"):
         DigestIndex(spark, str(tmp_path / "index [1]"))
+
+
+def test_buckets_without_room_for_a_file_are_refused(spark, target):
+    with pytest.raises(ValueError, match="room for a file"):
+        DigestIndex(spark, str(target), files_per_bucket=0)
