@@ -1,13 +1,17 @@
 """WACZ packages. The pages, and the damage done to some files, are made up."""
 
+import base64
 import gzip
+import hashlib
 import json
+import random
 import shutil
 import zipfile
 
 import pyarrow as pa
 import pytest
 
+from fleetwake.llm.queries import web_archive_round_trip
 from fleetwake.llm.warc_reading import find_packages, list_members, read_index, read_records, with_originals
 from fleetwake.llm.warc_writing import write_packages
 from fleetwake.llm.zips import read_directory, read_member
@@ -79,6 +83,36 @@ def test_odd_pages_survive_and_equal_payloads_are_stored_once(spark, tmp_path):
         write_packages(pages(spark, rows), str(folder))
 
 
+def records_in_sequence(package) -> list[tuple[dict, bytes]]:
+    """Each record's headers and payload, read from front to back with the standard library and no index."""
+    left, records = gzip.decompress(zipfile.ZipFile(package).read("archive/data.warc.gz")), []
+    while left:
+        head, _, left = left.partition(b"\r\n\r\n")
+        headers = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
+        length = int(headers["Content-Length"])
+        records.append((headers, left[:length].partition(b"\r\n\r\n")[2]))
+        left = left[length + 4 :]
+    return records
+
+
+def test_the_round_trip_agrees_with_a_dictionary_and_with_reading_the_archives_in_sequence(spark, tmp_path):
+    rng, bodies = random.Random(0), [None, "", "é🚋", (RECORD % 1).decode(), *(prose(n, 9 * n) for n in range(1, 40))]
+    rows = sorted((n, f"http://host{n % 7}.example/{n}", rng.choice(bodies)) for n in rng.sample(range(-50, 900), 150))
+    pages(spark, rng.sample(rows, len(rows))).write.parquet(str(tmp_path / "pages.parquet"))
+    report = web_archive_round_trip(spark, str(tmp_path), str(tmp_path / "archives"))
+
+    expected, stored, firsts = [], [], {}
+    for page_id, url, html in rows:
+        payload = (html or "").encode()
+        first, digest = firsts.setdefault(payload, page_id), base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        kind, refers_to, held = ("response", None, payload) if first == page_id else ("revisit", first, b"")
+        expected.append((page_id, len(payload), digest, kind, refers_to))
+        stored.append((page_id, url, kind, held))
+    assert rows_of(report) == expected
+    records = [record for package in tmp_path.glob("archives/*.wacz") for record in records_in_sequence(package)]
+    assert sorted((int(h["WARC-Page-ID"]), h["WARC-Target-URI"], h["WARC-Type"], body) for h, body in records) == stored
+
+
 def test_only_the_chosen_records_of_a_foreign_package_are_read(spark, tmp_path):
     plain, packed = RECORD % 1, gzip.compress(RECORD % 2)
     lines = [b"!meta 0 {}\n", entry("a.warc", 0, 4), entry("a.warc", 4, len(plain)), entry("b.warc.gz", 1, len(packed))]
