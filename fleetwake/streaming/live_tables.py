@@ -12,7 +12,7 @@ from fleetwake.functions.times import seconds_between, slot_start
 from fleetwake.functions.values import holds, nulls_last
 from fleetwake.schema import VEHICLE
 from fleetwake.sinks.keyed import KeyedTable
-from fleetwake.streaming.common import first_sightings, for_each_batch
+from fleetwake.streaming.common import READ_AT, first_sightings, for_each_batch
 
 _ACTIVITY_KEYS = ["window_start", "route"]
 
@@ -39,11 +39,13 @@ def route_activity(spark: SparkSession, target_dir: str) -> KeyedTable:
 
 
 def stream_route_activity(
-    events: DataFrame, target_dir: str, window_s: int = 300, late_after_s: float = 600
+    events: DataFrame, target_dir: str, window_s: int = 300, late_after_s: float = 600, memory_s: int | None = None
 ) -> DataStreamWriter:
     """Keep each route's messages, vehicles and mean speed per time window, counting late deliveries apart.
 
     A stream cannot count distinct values, so each vehicle's first sighting in a window is counted instead.
+    Those sightings are most of the state. With ``memory_s`` they are forgotten after that time, and only a row per
+    window and route stays. A vehicle whose timely rows of one window are read further apart may then count twice.
     """
     rows = (
         timed_rows(events, ["route"])
@@ -51,11 +53,11 @@ def stream_route_activity(
         .withColumn("window_start", slot_start("tst", window_s))
         .withColumn("timely", ~holds(seconds_between("tst", "received_at") > late_after_s))
     )
-    sightings = first_sightings(rows.filter("timely").select(*_ACTIVITY_KEYS, *VEHICLE).dropna())
+    sightings = first_sightings(rows.filter("timely").select(*_ACTIVITY_KEYS, *VEHICLE).dropna(), memory_s=memory_s)
     credible_speed = F.when(F.col("timely") & F.col("spd").between(0, MAX_SPEED_M_S), F.col("spd"))
     activity = (
         rows.select(*_ACTIVITY_KEYS, "timely", "spd")
-        .unionByName(sightings, allowMissingColumns=True)
+        .unionByName(sightings.drop(READ_AT), allowMissingColumns=True)
         .groupBy(*_ACTIVITY_KEYS)
         .agg(
             F.count_if("timely").alias("timely_rows"),

@@ -120,13 +120,32 @@ def test_an_older_position_never_replaces_a_newer(spark, feed):
     assert rows_of(table.read().select("veh", "tst", "dl")) == [(1, at(10), 1), (2, at(11), 2), (3, at(10), 2)]
 
 
-def test_route_activity_counts_a_vehicle_once_across_batches(spark, feed):
+@pytest.mark.parametrize("memory_s", [None, 3600])
+def test_route_activity_counts_a_vehicle_once_across_batches(spark, feed, memory_s):
     first = [message(0, spd=10.0), message(300, spd=math.nan, veh=None)]
     later = [message(299, spd=20.0), message(1, veh=2), message(2, veh=3, spd=1.0, received_at=NOON_MS + 602_001)]
-    table = live_tables.route_activity(spark, feed(live_tables.stream_route_activity, first, later))
+    job = partial(live_tables.stream_route_activity, memory_s=memory_s)
+    table = live_tables.route_activity(spark, feed(job, first, later))
     assert rows_of(table.read().drop("route")) == [(at(0), 3, 1, 2, 15.0), (at(300), 1, 0, 0, None)]
 
 
+def test_route_activity_with_a_bounded_memory_forgets_vehicles_and_keeps_their_counts(spark, store, target):
+    events = event_stream(streaming_session(spark, state_partitions=1), str(store))
+
+    def deliver(vehicles: range) -> list[int]:
+        pq.write_table(raw_table([message(0, veh=veh) for veh in vehicles]), store / f"{vehicles.start}.parquet")
+        query = live_tables.stream_route_activity(events, str(target), memory_s=1).trigger(once=True).start()
+        query.awaitTermination()
+        return sorted(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
+
+    assert deliver(range(20)) == [1, 20]
+    time.sleep(3)
+    deliver(range(20, 21))
+    assert max(deliver(range(21, 22))) <= 2
+    figures = live_tables.route_activity(spark, str(target)).read()
+    assert rows_of(figures.select("timely_rows", "vehicles")) == [(22, 22)]
+
+
 def test_a_late_message_joins_two_sessions(spark, feed):
     first = [message(0), message(600, route="1059"), message(901), message(9000)]
     later = [message(300, route=None), message(300), message(-5)]
