@@ -118,9 +118,9 @@ def drop_contaminated(docs: DataFrame, leaks: DataFrame, fields: Fields = Fields
 class _Items:
     """Items that ``split`` cuts into words, ready to be searched for."""
 
-    def __init__(self, rows: pa.Table, split: Callable[[Texts], Tokens], exact_quotes: bool) -> None:
+    def __init__(self, rows: pa.Table, split: Callable[[Texts], Tokens], rules: LeakRules, exact_quotes: bool) -> None:
         self.ids, self.words, self.answers = rows["item_id"].to_pylist(), split(rows["text"]), split(rows["answer"])
-        self.quotes, self.indexes = Quotes(self.words) if exact_quotes else None, {}
+        self.quotes, self.indexes = Quotes(self.words, rules) if exact_quotes else None, {}
 
     def index(self, space: LatentSpace, probes: int) -> _Items:
         """Index each item by passages of the least power of two that holds it, or else by several of the longest."""
@@ -159,14 +159,15 @@ def _hash_signs(texts: Texts) -> Tokens:
 
 def _write_blocks(items: DataFrame, corpus: Frequencies, space: LatentSpace, search: Search) -> list[str]:
     """A file for each block, with its items that have words and those that have only signs."""
-    folder, rarity = output_folder(items.sparkSession), corpus.rarity(_UNSEEN_TEXTS)
+    folder, rarity, rules = output_folder(items.sparkSession), corpus.rarity(_UNSEEN_TEXTS), search.rules
 
     def write(rows: pa.Table) -> pa.Table:
         words = hash_words(rows["text"])
         item, bucket = words.distinct_buckets()
         chance, has_words = np.exp(-np.bincount(item, rarity[bucket], len(rows))), np.diff(words.bounds) > 0
-        worded = _Items(rows.filter(has_words & (chance <= search.rules.max_chance)), hash_words, search.exact_quotes)
-        block = worded.index(space, search.probes), _Items(rows.filter(~has_words), _hash_signs, exact_quotes=True)
+        worded = _Items(rows.filter(has_words & (chance <= rules.max_chance)), hash_words, rules, search.exact_quotes)
+        signs = _Items(rows.filter(~has_words), _hash_signs, rules, exact_quotes=True)
+        block = worded.index(space, search.probes), signs
         with create_file(path := f"{folder}/{attempt_name('.index')}") as file:
             file.write(cloudpickle.dumps(block))
         return pa.table({"path": [path]})

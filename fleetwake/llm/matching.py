@@ -96,6 +96,11 @@ class LeakRules:
         excerpt = _best_excerpt(words, text, candidates, 0 if leaked else self.min_excerpt)
         return Evidence(overlap, excerpt, answer_found) if leaked or excerpt >= self.min_excerpt else None
 
+    def shortest_quote(self, n_words: np.ndarray) -> np.ndarray:
+        """For items of so many words, a length below which no quote is a leak by itself."""
+        share = min(self.min_overlap, self.min_overlap_with_answer)
+        return np.minimum(share * n_words, self.min_excerpt * PASSAGE_WORDS).astype(int)
+
     def _may_hold(self, words: list[int], answer: bytes, text: np.ndarray, start: int) -> bool:
         """Whether enough of an item's words stand around a passage, in any order, for one of the rules to hold."""
         margin = _stretch_words(len(words))
@@ -112,24 +117,26 @@ class Quotes:
     """Finds every place where an item, or any 15 of its words in a row, stands word for word.
 
     Items are covered with *seeds* of eight words; a shorter item is one seed. All are looked up by hash at once.
+
+    A seed of more than ``max_sharers`` items is a stock phrase, such as "which of the following statements is true",
+    and would make each text that has it a candidate for all of them. It gives way to every run around it that is
+    long enough to be a leak by the ``rules``. So a quote that rests on a stock phrase is found from that length on.
     """
 
-    def __init__(self, items: Tokens) -> None:
+    def __init__(self, items: Tokens, rules: LeakRules = LeakRules(), max_sharers: int = 16) -> None:
         n_words = np.diff(items.bounds)
-        n_seeds = -(-n_words // SEED_WORDS)
-        item = np.repeat(np.arange(len(n_words)), n_seeds)
-        length = np.minimum(n_words[item], SEED_WORDS)
-        start = np.minimum(SEED_WORDS * places_within(n_seeds), n_words[item] - length)
-        self._lengths, seeds = set(length.tolist()), np.zeros(len(item), np.uint64)
-        for size, runs in self._runs(items.hashes):
-            seeds[length == size] = runs[(items.bounds[item] + start)[length == size]]
-        order = np.argsort(seeds)
+        spans = _covering_spans(n_words)
+        is_stock = _sharers(_hash_spans(items, spans), spans[0]) > max_sharers
+        widths = np.minimum(np.maximum(rules.shortest_quote(n_words), 2 * SEED_WORDS - 1), n_words)
+        spans = np.hstack([spans[:, ~is_stock], _spans_around(spans[:, is_stock], n_words, widths)])
+        seeds, (item, start, length) = _hash_spans(items, spans), spans
+        order, self._lengths = np.argsort(seeds), set(length.tolist())
         self._seeds, self._item, self._start = seeds[order], item[order], start[order]
         self._may_be_seed = np.zeros(1 << _FILTER_BITS, bool)
         self._may_be_seed[_filter_slot(seeds)] = True
 
     def candidates(self, texts: Tokens) -> Iterator[Candidate]:
-        for _, runs in self._runs(texts.hashes):
+        for _, runs in _runs(texts.hashes, self._lengths):
             places = np.flatnonzero(self._may_be_seed[_filter_slot(runs)])
             low, high = (np.searchsorted(self._seeds, runs[places], side) for side in ("left", "right"))
             places, seeds = np.repeat(places, high - low), np.repeat(low, high - low) + places_within(high - low)
@@ -137,13 +144,45 @@ class Quotes:
             columns = text, self._item[seeds], places - texts.bounds[text], self._start[seeds]
             yield from map(Candidate, *(column.tolist() for column in columns))
 
-    def _runs(self, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """For each length that seeds have, a hash of so many words from each place on."""
-        runs = hashes
-        for size in range(1, max(self._lengths, default=0) + 1):
-            if size in self._lengths:
-                yield size, runs
-            runs = runs[:-1] * _ODD_FACTOR + hashes[size:]
+
+def _covering_spans(n_words: np.ndarray) -> np.ndarray:
+    """The seeds that cover items of so many words. Spans are three rows: item, start and length."""
+    n_seeds = -(-n_words // SEED_WORDS)
+    item = np.repeat(np.arange(len(n_words)), n_seeds)
+    length = np.minimum(n_words[item], SEED_WORDS)
+    return np.stack([item, np.minimum(SEED_WORDS * places_within(n_seeds), n_words[item] - length), length])
+
+
+def _spans_around(spans: np.ndarray, n_words: np.ndarray, widths: np.ndarray) -> np.ndarray:
+    """Every span of its item's width that holds one of the given ones."""
+    item, start, length = spans
+    first, last = np.maximum(start + length - widths[item], 0), np.minimum(start, (n_words - widths)[item])
+    counts = last - first + 1
+    item, first = np.repeat(item, counts), np.repeat(first, counts)
+    return np.unique([item, first + places_within(counts), widths[item]], axis=1)
+
+
+def _hash_spans(items: Tokens, spans: np.ndarray) -> np.ndarray:
+    item, start, length = spans
+    seeds = np.zeros(len(item), np.uint64)
+    for size, runs in _runs(items.hashes, set(length.tolist())):
+        seeds[length == size] = runs[(items.bounds[item] + start)[length == size]]
+    return seeds
+
+
+def _sharers(seeds: np.ndarray, item: np.ndarray) -> np.ndarray:
+    """For each seed, how many items have it."""
+    numbers = np.unique(seeds, return_inverse=True)[1]
+    return np.bincount(np.unique([numbers, item], axis=1)[0])[numbers]
+
+
+def _runs(hashes: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each of the lengths, a hash of so many words from each place on."""
+    runs = hashes
+    for size in range(1, max(lengths, default=0) + 1):
+        if size in lengths:
+            yield size, runs
+        runs = runs[:-1] * _ODD_FACTOR + hashes[size:]
 
 
 def _filter_slot(hashes: np.ndarray) -> np.ndarray:

@@ -5,6 +5,7 @@ import random
 from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -24,6 +25,10 @@ def benchmark(spark, rows):
     return documents(spark, rows).toDF("item_id", "text", "answer")
 
 
+def tokens(texts: list[list[int]]) -> latent.Tokens:
+    return latent.Tokens(np.array(sum(texts, []), np.uint64), np.cumsum([0, *map(len, texts)]))
+
+
 def buried(passage: str, seed: int) -> str:
     return f"{prose(10_000 + seed, seed % 90)} {passage} {prose(20_000 + seed, seed % 70)}"
 
@@ -127,9 +132,6 @@ def test_answers_and_excerpts_decide_doubtful_cases_and_odd_rows_pass(spark):
 @given(st.lists(st.lists(st.integers(1, 2), max_size=20), max_size=4), st.data())
 @settings(deadline=None, database=None)
 def test_quotes_point_into_every_place_that_holds_an_item_or_fifteen_of_its_words(items, data):
-    def tokens(texts: list[list[int]]) -> latent.Tokens:
-        return latent.Tokens(np.array(sum(texts, []), np.uint64), np.cumsum([0, *map(len, texts)]))
-
     texts = [data.draw(WORDS) + item[data.draw(st.integers(0, 3)) :] + data.draw(WORDS) for item in items]
     offered = {candidate[:3] for candidate in Quotes(tokens(items)).candidates(tokens(texts))}
     for number, item in enumerate(items):
@@ -140,6 +142,30 @@ def test_quotes_point_into_every_place_that_holds_an_item_or_fifteen_of_its_word
                 assert offered & {(text, number, place) for place in range(start, start + size)}
 
 
+@pytest.mark.parametrize("rules", [LeakRules(), LeakRules(min_overlap_with_answer=0.7, min_excerpt=0.6)])
+def test_every_quote_that_is_a_leak_is_found_even_if_all_seeds_are_stock_phrases(rules):
+    for size in (1, 8, 9, 15, 16, 30, 33, 47, 70):
+        item = list(range(1, size + 1))
+        runs = [item[start:end] for end in range(size + 1) for start in range(end)]
+        found = {one.text for one in Quotes(tokens([item]), rules, 0).candidates(tokens([[0, *run] for run in runs]))}
+        for number, length in enumerate(map(len, runs)):
+            leaks = length / size >= rules.min_overlap_with_answer or length / 32 >= rules.min_excerpt
+            assert number in found or not leaks or length < min(size, 15)
+
+
+def test_a_phrase_that_all_items_open_with_makes_no_candidates_and_hides_no_leak(spark):
+    opening = prose(77, 14)
+    items = [f"{opening} {prose(40_000 + n, 16 + n % 50)}" for n in range(200)] + [prose(78, 45)] * 20
+    clean = [buried(opening, n) for n in range(100)]
+    quotes = [items[3], items[-1], " ".join(items[40].split()[:27]), " ".join(items[-1].split()[9:36])]
+    hashed = [latent.hash_words(pa.array(texts)) for texts in (items, clean)]
+    assert list(Quotes(hashed[0]).candidates(hashed[1])) == []
+
+    texts = clean + [buried(quote, n) for n, quote in enumerate(quotes, 100)]
+    expected = sorted(brute_force(texts, [(item, None) for item in items]))
+    assert leaks_among(spark, texts, items, min_cosine=2) == expected and len(expected) == 42
+
+
 def test_probing_a_few_partitions_finds_nearly_all_that_comparing_every_vector_finds():
     rng = np.random.default_rng(0)
     vectors = rng.standard_normal((8000, 208), np.float32)
