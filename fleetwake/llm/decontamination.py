@@ -1,12 +1,12 @@
 """Finding benchmark items in a corpus, also where they have been reworded.
 
-One latent semantic space is fitted for the whole benchmark, and the items' passages go into partitioned vector
+One latent semantic space is fitted on the whole benchmark and corpus. The items' passages go into partitioned vector
 indexes, one for each length of passage. Documents are cut into passages of those same lengths, so that a short item
 meets short passages, and each probes a few partitions for close vectors. That only makes candidates. What decides is
 the longest common subsequence of words between the item and that part of the document, and whether its answer is there.
 
-Tasks build the indexes, a block of items each, and leave them on shared storage. Documents are never shuffled and are
-searched once: each task takes its texts past all the blocks.
+Tasks build the indexes, a block of items each, and leave them on shared storage. The fit shuffles the term numbers
+of the documents' passages, never their texts. Those are searched once: each task takes its own past all the blocks.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ class Search:
 
     A passage is a candidate if its latent vector is within ``min_cosine`` of an item passage's, and extends at least
     ``min_reach`` of the way along it. It is looked for in ``probes`` partitions. The space is fitted on all items and
-    about ``sample_bytes`` of documents, chosen by hash; its ``dimensions`` follow the benchmark's size unless given.
+    all documents; its ``dimensions`` follow the benchmark's size unless given.
     ``block_bytes`` bounds the items in one index, and so the memory of a task.
 
     An index may miss a close vector. With ``exact_quotes``, word-for-word quotes become candidates all the same,
@@ -62,7 +62,6 @@ class Search:
     min_reach: float = 0.3
     probes: int = 8
     dimensions: int | None = None
-    sample_bytes: int = 2 << 20
     block_bytes: int = 2 << 20
     exact_quotes: bool = True
 
@@ -91,9 +90,8 @@ def find_leaks(
     items = materialize(items.withColumn("block", floor_div(F.col("offset"), search.block_bytes)), "items")
 
     corpus = latent.count_holders(texts)
-    drawn = F.pmod(F.xxhash64("text"), F.lit(1 << 60)) < 2.0**60 * search.sample_bytes / max(corpus.n_bytes, 1)
     terms = latent.choose_terms(latent.count_holders(items), corpus)
-    space = latent.fit_space(items, texts.filter(drawn), terms, search.dimensions)
+    space = latent.fit_space(items, texts, terms, search.dimensions)
     return _search(texts, _write_blocks(items, corpus, space, search), space, search)
 
 

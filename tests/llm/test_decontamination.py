@@ -89,6 +89,37 @@ def test_the_distributed_svd_finds_the_singular_values_of_the_dense_one(spark):
     assert np.linalg.norm(dense @ vectors, axis=0) == pytest.approx(values, rel=1e-3)
 
 
+def test_every_document_of_a_large_corpus_shapes_the_space(spark):
+    # Each made-up word stands alone in one document, and only that document can tell it from the item's other words.
+    words = [f"marker{n}" for n in range(24)]
+    texts = [f"{word} {'padding ' * 40_000}" for word in words]
+    with mock.patch.object(decontamination, "_search", side_effect=decontamination._search) as searches:
+        assert leaks_among(spark, texts, [" ".join(words)]) == []
+    basis = searches.call_args.args[2].basis
+    assert basis @ basis.T == pytest.approx(np.eye(len(words)), abs=1e-3)
+
+
+@pytest.mark.parametrize("max_terms", [latent.MAX_TERMS, 64])
+def test_the_space_is_that_of_the_dense_matrix_of_all_distinct_passages(spark, monkeypatch, max_terms):
+    monkeypatch.setattr(latent, "MAX_TERMS", max_terms)
+    items = documents(spark, [(n, prose(n, 40)) for n in range(10)])
+    texts = [buried(reworded(prose(n % 10, 40), 15, n), n) for n in range(60)]
+    docs = documents(spark, enumerate([*texts, *[texts[7]] * 50, "", "zyx"])).repartition(3)
+    terms = latent.choose_terms(latent.count_holders(items), latent.count_holders(docs))
+
+    def dense(table) -> np.ndarray:
+        rows = latent.passage_matrix(table, terms).collect()
+        return np.array([np.bincount(np.frombuffer(at, "u2"), np.frombuffer(of, "f4"), terms.size) for at, of in rows])
+
+    own, others = dense(items), dense(docs)
+    whole = np.vstack([own, others * math.sqrt(len(own) / len(others))])
+    span = np.linalg.qr(whole.T @ whole @ np.random.default_rng(0).standard_normal((terms.size, 24), np.float32)).Q
+    vectors = span @ np.linalg.svd(whole @ span).Vh[:8].T
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    basis = latent.fit_space(items, docs, terms, 8).basis
+    assert np.allclose(basis @ basis.T, vectors @ vectors.T, atol=1e-3)
+
+
 def test_counts_are_the_same_when_a_large_cluster_adds_them_in_two_steps(spark, monkeypatch):
     texts = documents(spark, [(n, prose(n, 50)) for n in range(30)]).repartition(5)
     holders, *totals = latent.count_holders(texts)
