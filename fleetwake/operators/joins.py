@@ -15,6 +15,7 @@ MAX_BROADCAST_ROWS = 500_000
 MAX_BROADCAST_BYTES = 64 << 20
 
 _FIELD_BYTES = 8
+_SIEVE_BLOCK_BITS, _SIEVE_WORDS = 19, 4
 
 
 def broadcast_if_small(
@@ -64,6 +65,35 @@ def join_in_lanes(left: DataFrame, right: DataFrame, keys: Sequence[str], rows_p
     return spread_by(left.drop("_lanes"), *meeting).join(right.drop("_lanes").hint("merge"), meeting).drop("_lane")
 
 
+def sift(
+    rows: DataFrame, others: DataFrame, keys: Sequence[str], repeated: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be among those of ``others``, and the rest, whose key is not. Neither is shuffled.
+
+    With ``repeated``, only keys that ``others`` has more than once count. Null is a key like any other.
+
+    The keys' hashes are grouped into a Bloom filter, which is a table of at most 21 MB however many they are, and so
+    can always be broadcast. The first rows still need an exact join: of those that it will reject, the filter lets
+    through under 1 in 100 with ten million keys, and more with more.
+    """
+
+    def place(key_hash: Column) -> tuple[Column, dict[str, Column]]:
+        one, positions = F.lit(1).cast("bigint"), (F.shiftright(key_hash, 6 * n) for n in range(_SIEVE_WORDS))
+        bits = (F.call_function("shiftleft", one, position.bitwiseAND(63).cast("int")) for position in positions)
+        return F.shiftrightunsigned(key_hash, 64 - _SIEVE_BLOCK_BITS), {f"_word{n}": bit for n, bit in enumerate(bits)}
+
+    hashes = others.to(rows.select(*keys).schema.toNullable()).select(F.xxhash64(*keys).alias("hash"))
+    if repeated:
+        hashes = hashes.groupBy("hash").count().filter(F.col("count") > 1)
+    block, bits = place(F.col("hash"))
+    # Words that cannot be null get no filter from the optimizer, so both joins can share one broadcast.
+    words = (F.coalesce(F.bit_or(bit), F.lit(0)).alias(word) for word, bit in bits.items())
+    sieve = F.broadcast(hashes.groupBy(block.alias("_block")).agg(*words))
+    block, bits = place(F.xxhash64(*keys))
+    passes = [block == F.col("_block"), *(F.col(word).bitwiseAND(bit) != 0 for word, bit in bits.items())]
+    return rows.join(sieve, passes, "left_semi"), rows.join(sieve, passes, "left_anti")
+
+
 def spread_by(df: DataFrame, *keys: ColumnLike) -> DataFrame:
     """Deal small rows that stand for much work over all shuffle partitions.
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetwake.files import Folder, literal_path
 from fleetwake.functions.times import millis_to_timestamp
-from fleetwake.operators.joins import broadcast_if_small
+from fleetwake.operators.joins import sift
 from fleetwake.operators.ranking import first_per_key
 from fleetwake.plans.selection import DumpSelection
 from fleetwake.schema import RAW_COLUMNS, raw_schema
@@ -52,7 +52,8 @@ class MessageArchive:
         for batch in dumps.in_batches(pending):
             with (
                 cached(dumps.store.rows(batch)) as rows,
-                written_for_now(self._winners(rows), self._folder, split_by="file_date") as winners,
+                written_for_now(self._standing(rows), self._folder) as standing,
+                written_for_now(_winners(rows, standing), self._folder, "file_date", rebalance=False) as winners,
             ):
                 self._put_aside(rows, [dump.csv_name for dump in batch])
                 for date, of_date in groupby(batch, key=lambda dump: dump.date_hour_str[:10]):
@@ -67,24 +68,10 @@ class MessageArchive:
         schema = raw_schema().add("csv_name", "string")
         return self._folder.spark.read.schema(schema).parquet(literal_path(self._set_aside.folder.uri))
 
-    def _winners(self, rows: DataFrame) -> DataFrame:
-        """Each file date's deliveries that beat both the table and the earlier dates.
-
-        Only the table's ranking columns are read. A message has one row per date by then, so its window is small.
-        """
-        known = self._messages.lookup(broadcast_if_small(rows.select("uuid").distinct()))
-        held = known.select("uuid", "action", _precedence(F.col("action") == UNCHANGED).alias("held"))
-        dated = rows.withColumn("file_date", F.substring("csv_name", -len("yyyy-MM-dd-HH.csv"), len("yyyy-MM-dd")))
-        own, by_date = _precedence(F.lit(False)), Window.partitionBy("uuid").orderBy("file_date")
-        best = F.greatest("held", F.max(own).over(by_date.rowsBetween(Window.unboundedPreceding, -1)))
-        action = F.when(F.col("action") != INSERTED, UPDATED).otherwise(INSERTED)
-        return (
-            first_per_key(dated.dropna(subset="uuid"), ["uuid", "file_date"], [own.desc()])
-            .join(held, "uuid", "left")
-            .withColumn("best", best)
-            .filter(F.col("best").isNull() | (own > F.col("best")))
-            .select(*RAW_COLUMNS, action.alias("action"), "file_date")
-        )
+    def _standing(self, rows: DataFrame) -> DataFrame:
+        """The action and precedence of those of the rows' messages that the table has. It reads no other columns."""
+        known = self._messages.lookup(rows.select("uuid").dropna(), many=True)
+        return known.select("uuid", "action", _precedence(F.col("action") == UNCHANGED).alias("held"))
 
     def _put_aside(self, rows: DataFrame, csv_names: Sequence[str]) -> None:
         if unseen := self._set_aside.unseen(csv_names):
@@ -95,7 +82,30 @@ class MessageArchive:
 def latest_deliveries(raw: DataFrame) -> DataFrame:
     """For each message id, the row that was received last; then the greatest ``version``, then ``dl``."""
     identified = raw.dropna(subset="uuid").select(*RAW_COLUMNS)
-    return first_per_key(identified, ["uuid"], [_precedence(F.lit(False)).desc()])
+    rivals, alone = sift(identified, identified, ["uuid"], repeated=True)
+    return alone.unionByName(first_per_key(rivals, ["uuid"], [_precedence(F.lit(False)).desc()]))
+
+
+def _winners(rows: DataFrame, standing: DataFrame) -> DataFrame:
+    """Each file date's deliveries that beat both the table and the earlier dates.
+
+    The only delivery of a new message wins where it lies, so only rows that may have a rival are shuffled.
+    A message has one row per date by the time that dates are compared, so its window is small.
+    """
+    file_date = F.substring("csv_name", -len("yyyy-MM-dd-HH.csv"), len("yyyy-MM-dd"))
+    dated = rows.dropna(subset="uuid").select(*RAW_COLUMNS, file_date.alias("file_date"))
+    rivals, alone = sift(dated, dated.select("uuid").union(standing.select("uuid")), ["uuid"], repeated=True)
+    own, by_date = _precedence(F.lit(False)), Window.partitionBy("uuid").orderBy("file_date")
+    best = F.greatest("held", F.max(own).over(by_date.rowsBetween(Window.unboundedPreceding, -1)))
+    action = F.when(F.col("action") != INSERTED, UPDATED).otherwise(INSERTED)
+    return (
+        first_per_key(rivals, ["uuid", "file_date"], [own.desc()])
+        .join(standing, "uuid", "left")
+        .withColumn("best", best)
+        .filter(F.col("best").isNull() | (own > F.col("best")))
+        .select(*RAW_COLUMNS, action.alias("action"), "file_date")
+        .unionByName(alone.withColumn("action", F.lit(INSERTED)))
+    )
 
 
 def _precedence(from_initial_archive: Column) -> Column:

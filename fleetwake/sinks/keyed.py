@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetwake.files import Folder, WorkFolder, literal_path
+from fleetwake.operators.joins import sift
 from fleetwake.operators.ranking import first_per_key
 from fleetwake.sinks.batches import CommitLog
 
@@ -22,6 +23,8 @@ _VERSION, _WITHDRAWN = "_version", "_withdrawn"
 
 # Changes are folded in at this share of the full copy, so a fold writes at most six bytes per changed byte.
 _FOLD_SHARE = 0.2
+# Spark broadcasts the keys of changes up to this size. For larger ones it would shuffle the whole full copy.
+_SMALL_CHANGES_BYTES = 10 << 20
 
 
 class KeyedTable:
@@ -56,12 +59,23 @@ class KeyedTable:
         full, changes = self._scan(layers[:1]), self._scan(layers[1:])
         if len(layers) < 2:
             return full.select(columns)
-        untouched = full.join(changes.select(*self._keys), self._keys, "left_anti")
+        changed = changes.select(*self._keys)
+        if sum(map(self._folder.size, layers[1:])) <= _SMALL_CHANGES_BYTES:
+            untouched = full.join(changed, self._keys, "left_anti")
+        else:
+            doubtful, clear = sift(full, changed, self._keys)
+            untouched = clear.unionByName(doubtful.join(changed, self._keys, "left_anti"))
         return untouched.select(columns).union(self._newest(changes))
 
-    def lookup(self, wanted: DataFrame) -> DataFrame:
-        """The rows that match ``wanted``, which holds some or all of the key columns."""
-        return self._newest(self._scan(self._state["layers"]).join(wanted, wanted.columns, "left_semi"))
+    def lookup(self, wanted: DataFrame, many: bool = False) -> DataFrame:
+        """The rows that match ``wanted``, which holds some or all of the key columns.
+
+        If they may be too ``many`` to broadcast, the table is sifted first, so that little of it is shuffled.
+        """
+        rows = self._scan(self._state["layers"])
+        if many:
+            rows, wanted = sift(rows, wanted, wanted.columns)[0], wanted.distinct()
+        return self._newest(rows.join(wanted, wanted.columns, "left_semi"))
 
     def upsert(
         self,

@@ -7,12 +7,15 @@ from pyspark.sql import DataFrame
 from fleetwake.files import literal_path
 
 
-def write_table(df: DataFrame, path: str, split_by: str | None = None, compression: str | None = None) -> DataFrame:
+def write_table(
+    df: DataFrame, path: str, split_by: str | None = None, compression: str | None = None, rebalance: bool = True
+) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing ``path`` is an error.
 
     With ``split_by`` the table has a folder per value. Rebalancing gathers each value's rows into few
-    files, and still spreads a very large value over many tasks.
+    files, and still spreads a very large value over many tasks. Rows that come grouped by value can do without it.
     """
-    writer = df.hint("rebalance", split_by).write.partitionBy(split_by) if split_by else df.write
+    rows = df.hint("rebalance", split_by) if split_by and rebalance else df
+    writer = rows.write.partitionBy(split_by) if split_by else rows.write
     writer.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(literal_path(path))

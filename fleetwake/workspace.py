@@ -51,11 +51,13 @@ def materialize(df: DataFrame, label: str, compression: str | None = None) -> Da
 
 
 @contextmanager
-def written_for_now(df: DataFrame, parent: Folder, split_by: str | None = None) -> Iterator[DataFrame]:
+def written_for_now(
+    df: DataFrame, parent: Folder, split_by: str | None = None, rebalance: bool = True
+) -> Iterator[DataFrame]:
     """Like :func:`materialize`, in a hidden folder that goes when the block ends, so long jobs pile nothing up."""
     work = WorkFolder(parent)
     try:
-        yield write_table(df, work.path("rows"), split_by)
+        yield write_table(df, work.path("rows"), split_by, rebalance=rebalance)
     finally:
         work.remove()
 

@@ -4,14 +4,18 @@ import math
 from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetwake.analytics.quality import violating_rows
+from fleetwake.operators import joins
+from fleetwake.plans import upsert
 from fleetwake.plans.daily_report import DailyReport
 from fleetwake.plans.housekeeping import dedupe_events, thin_old_positions
 from fleetwake.plans.load import EventWarehouse
 from fleetwake.plans.selection import DumpSelection
 from fleetwake.plans.upsert import MessageArchive
 from fleetwake.schema import RAW_COLUMNS
+from fleetwake.sinks import keyed
 from fleetwake.sinks.keyed import KeyedTable
 from fleetwake.sinks.split import SplitTable
 from tests.support import (
@@ -109,6 +113,50 @@ def test_the_latest_delivery_wins_in_any_order_and_after_a_kill(spark, store, ta
     assert rows_of(MessageArchive(spark, target).set_aside().select("dl")) == [(1,), (2,)]
 
 
+@pytest.mark.parametrize("overfull_sieve", [False, True])
+def test_only_deliveries_with_a_rival_are_ranked(spark, store, target, monkeypatch, overfull_sieve):
+    def deliveries(first, end, received_at):
+        return [message(uuid=f"m{n:04d}", received_at=received_at, veh=n) for n in range(first, end)]
+
+    def rank(rows, *how, first_per_key=upsert.first_per_key):
+        ranked.append(rows.count())
+        return first_per_key(rows, *how)
+
+    ranked = []
+    monkeypatch.setattr(upsert, "first_per_key", rank)
+    if overfull_sieve:
+        monkeypatch.setattr(joins, "_SIEVE_BLOCK_BITS", 1)
+        monkeypatch.setattr(joins, "_SIEVE_WORDS", 1)
+    upload(store, "feed/2024-10-29-00", *deliveries(0, 5, 1), *deliveries(190, 400, 3))
+    upload(store, "feed/2024-10-30-00", *deliveries(390, 500, 4))
+    archive = MessageArchive(spark, target)
+    archive.seed(raw_frame(spark, deliveries(0, 200, 1) + deliveries(0, 10, 2)))
+    archive.merge(DumpSelection(spark, store, "2024-10-29", "2024-10-30", "feed"))
+
+    assert sum(ranked) > 100 if overfull_sieve else ranked == [20, 35]
+    spans = [(0, 10, 2, "unchanged"), (10, 190, 1, "unchanged"), (190, 200, 3, "updated")]
+    spans += [(200, 390, 3, "inserted"), (390, 500, 4, "inserted")]
+    expected = [(f"m{n:04d}", n, *winner) for first, end, *winner in spans for n in range(first, end)]
+    assert rows_of(archive.messages().select("uuid", "veh", "received_at", "action")) == expected
+
+
+@pytest.mark.parametrize("block_bits", [19, 1])
+def test_a_sifted_table_gives_the_same_rows(spark, target, monkeypatch, block_bits):
+    def rows(first, end, value):
+        return spark.range(first, end).select(F.nullif("id", F.lit(250)).alias("key"), F.lit(value).alias("value"))
+
+    table = KeyedTable(spark, target, ["key"])
+    table.create("value string, key bigint")
+    table.upsert(rows(0, 300, "a"))
+    table.upsert(rows(200, 400, "b"), withdrawn=rows(0, 50, None))
+    wanted = spark.range(0, 500, 3).select(F.col("id").cast("int").alias("key"))
+    whole, found = rows_of(table.read()), rows_of(table.lookup(wanted))
+    monkeypatch.setattr(keyed, "_SMALL_CHANGES_BYTES", 0)
+    monkeypatch.setattr(joins, "_SIEVE_BLOCK_BITS", block_bits)
+    assert rows_of(table.read()) == whole and len(whole) == 351
+    assert rows_of(table.lookup(wanted, many=True)) == found and len(found) == 117
+
+
 def test_a_merge_takes_in_only_the_dumps_that_are_new(spark, store, target):
     dumps = DumpSelection(spark, store, "2024-10-29", blob_prefixes="feed")
     upload(store, "feed/2024-10-29-05", message(uuid="a"))
